@@ -1,15 +1,6 @@
-"""Column expressions: text, times, numbers, encodings and JSON documents."""
+"""Scalar expressions for text, times, numbers, encodings and JSON.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def to_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
-def quoted(*parts: str) -> str:
-    """A possibly qualified name, quoted so that dots and other signs in it mean nothing."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+They take and return Spark SQL text, so one definition serves ``selectExpr``, ``where`` and the
+DDL of a view alike. A projection of forty converted columns also reaches the JVM in one call
+that way, where the same tree of ``Column`` objects takes thousands.
+"""

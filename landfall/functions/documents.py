@@ -1,231 +1,105 @@
-"""Strict JSON parsing, and conversion of the parsed values to column types.
+"""Whole JSON documents: strict parsing, and editing without parsing more than is needed."""
 
-A caller declares the *shape* it needs: the objects and lists on the way to its values. The
-values themselves stay variants, so one of the wrong type spoils only its own column. Keys
-outside the shape are checked for syntax and skipped, which is about three times as fast as
-turning the whole document into a variant.
-"""
+import secrets
+from collections.abc import Mapping
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from landfall.functions import ColumnOrName
-from landfall.functions.text import strip_blanks
-from landfall.functions.times import parse_iso_time
+from landfall.functions.sql import Sql, literal, struct
+from landfall.functions.text import matches, occurrences, strip_blanks
+from landfall.functions.variants import read_as
 
+ANY_OBJECT = "struct<>"
 OPEN_OBJECT = "map<string, variant>"
 
-_STRICT_SYNTAX = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
-_LOSSLESS_OUTPUT = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-}
-_INTEGER = r"\A\s*[+-]?\d+\s*\z"
-_NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-# A variant types 21.0 as a decimal without fraction digits, as it does integers beyond 64 bits.
-_WHOLE_FLOAT_TYPE = r"\ADECIMAL\((?:\d|1[0-8]),0\)"
-_INTEGER_TYPE = r"\A(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
+# Two keys that no sender can know.
+_BEFORE, _AFTER = secrets.token_hex(8), secrets.token_hex(8)
+_STRICT_SYNTAX = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'damage')"""
+_ASCII_ESCAPE = r"\\u00[4-7]"
+_WITH_COMMA = r"{0}\s*,|,\s*{0}|{0}"
+_LOSSLESS_OUTPUT = r"""map(
+    'ignoreNullFields', 'false',
+    'timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS\'Z\'')"""
 
 
-def shape(*values: str, **nested: str) -> str:
-    """The shape of an object: keys read as plain values, and keys with a shape of their own."""
-    members = {**dict.fromkeys(values, "variant"), **nested}
-    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in members.items()) + ">"
+def _enclosed(text: Sql, shape: str) -> Sql:
+    """A map that holds the text's value; null unless it is exactly one value of that shape.
 
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed
+    between two secret keys, and finding just those two shows that nothing was left over.
+    """
+    enclosed = f"""concat('{{"parts":{{"{_BEFORE}":', {text}, ',"{_AFTER}":null}}}}')"""
+    layout = literal(f"parts map<string, {shape}>, damage string")
+    is_intact = f"_it.damage IS NULL AND map_keys(_it.parts) = array('{_BEFORE}', '{_AFTER}')"
+    parsed = f"from_json({enclosed}, {layout}, {_STRICT_SYNTAX})"
+    return f"get(filter(array({parsed}), _it -> {is_intact}), 0).parts"
 
-def list_of(element: str) -> str:
-    return f"array<{element}>"
 
+def parse_value(text: Sql) -> Sql:
+    """Text that is exactly one JSON value as a variant, else null."""
+    return f"{_enclosed(text, 'variant')}['{_BEFORE}']"
 
-def _whole_text_as(text: ColumnOrName, expected: str) -> Column:
-    """A one-element array with the JSON value that makes up all of ``text``, else null.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed
-    as the content of a list, and the text's own hash after that list shows that the parser
-    got to the end.
-    """
-    seal = F.xxhash64(text)
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}")),
-        f"items array<{expected}>, seal bigint, damage string",
-        _STRICT_SYNTAX,
-    )
-    intact = F.filter(
-        F.array(parsed),
-        lambda it: F.isnull(it["damage"]) & (it["seal"] == seal) & (F.size(it["items"]) == 1),
-    )
-    return F.get(intact, 0)["items"]
-
-
-def parse_document(text: ColumnOrName, expected: str) -> Column:
+def parse_document(text: Sql, shape: str) -> Sql:
     """Read text that is exactly one JSON value; null if it isn't, or is of another kind.
 
-    A nested part that doesn't fit the shape is null while the rest is kept. Only such
-    documents take the slower way through a variant.
+    ``shape`` is a Spark type. Keys outside it are checked for syntax and skipped. A nested part
+    that doesn't fit is null while the rest is kept; only such documents are parsed twice.
     """
-    fitting = F.get(_whole_text_as(text, expected), 0)
-    misshapen = F.try_variant_get(F.get(_whole_text_as(text, "variant"), 0), "$", expected)
-    return F.coalesce(fitting, misshapen)
+    return f"coalesce({_enclosed(text, shape)}['{_BEFORE}'], {read_as(parse_value(text), shape)})"
 
 
-def is_json(text: ColumnOrName) -> Column:
+def is_json(text: Sql) -> Sql:
     """Whether the text is exactly one JSON value of any kind."""
-    return F.isnotnull(_whole_text_as(text, "string"))
+    return f"isnotnull({_enclosed(text, 'string')})"
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    return F.isnotnull(F.get(_whole_text_as(text, shape()), 0))
+def is_json_object(text: Sql) -> Sql:
+    return f"isnotnull({_enclosed(text, ANY_OBJECT)}['{_BEFORE}'])"
 
 
-def object_keys(text: ColumnOrName) -> Column:
+def object_keys(text: Sql) -> Sql:
     """The top-level keys, also those with a null value; null if the text is no JSON object."""
-    return F.when(is_json_object(text), F.json_object_keys(text))
+    return f"map_keys({parse_document(text, OPEN_OBJECT)})"
 
 
-def absent_keys(keys: ColumnOrName, required: Sequence[str]) -> Column:
-    """Those of the ``required`` keys that an array of keys lacks, in their given order."""
-    return F.array_except(F.lit(list(required)).cast("array<string>"), keys)
-
-
-def member_json(text: ColumnOrName, path: str, is_object: Column) -> Column:
-    """The value at ``path`` of a valid document as JSON; null if absent or null.
-
-    Objects are copied as they are read. That shortcut would strip a string of its quotes,
-    hence the caller says which values are objects.
-    """
-    any_value = F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(is_object, F.get_json_object(text, path)).otherwise(
-        F.nullif(any_value, F.lit("null"))
-    )
+def on_one_line(json_text: Sql) -> Sql:
+    """Valid JSON without line breaks. They only occur between tokens, so no value changes."""
+    return strip_blanks(rf"replace(replace({json_text}, '\n'), '\r')")
 
 
-def on_one_line(json_text: ColumnOrName) -> Column:
-    """Valid JSON without line breaks. They only occur between tokens, so no value changes."""
-    return strip_blanks(F.replace(F.replace(json_text, F.lit("\n")), F.lit("\r")))
+def _unclosed_object(values: Mapping[str, Sql]) -> Sql:
+    return f"btrim(to_json({struct(**values)}, {_LOSSLESS_OUTPUT}), '}}')"
 
 
-def json_object(values: Mapping[str, ColumnOrName], **documents: ColumnOrName) -> Column:
+def json_object(values: Mapping[str, Sql], **documents: Sql) -> Sql:
     """One line of JSON: scalar ``values``, then ``documents`` whose text is JSON already."""
-    members = [part for key, value in values.items() for part in (F.lit(key), value)]
-    parts = [F.rtrim(F.to_json(F.named_struct(*members), _LOSSLESS_OUTPUT), F.lit("}"))]
-    for key, document in documents.items():
-        parts += [F.lit(f',"{key}":'), on_one_line(document)]
-    return F.concat(*parts, F.lit("}"))
+    nested = [f"""',"{key}":', {on_one_line(text)}""" for key, text in documents.items()]
+    return f"concat({', '.join([_unclosed_object(values), *nested])}, '}}')"
 
 
-def without_member(object_text: ColumnOrName, key: str) -> Column:
-    """A JSON object, compact and without one of its top-level keys."""
+def _rebuilt_without(object_text: Sql, key: str) -> Sql:
     members = parse_document(object_text, OPEN_OBJECT)
-    return F.to_json(F.map_filter(members, lambda name, _: name != key))
-
-
-def with_member(object_text: ColumnOrName, key: str, value: ColumnOrName) -> Column:
-    """A JSON object on one line, with a top-level key added or replaced."""
-    has_key = F.array_contains(F.json_object_keys(object_text), key)
-    rest = F.when(has_key, without_member(object_text, key)).otherwise(on_one_line(object_text))
-    continued = F.ltrim(F.regexp_replace(rest, r'\A\{(?=\s*")', ","), F.lit("{"))
-    return F.concat(F.rtrim(json_object({key: value}), F.lit("}")), continued)
-
-
-def _spelling(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def _has_type(value: ColumnOrName, pattern: str) -> Column:
-    return F.rlike(F.schema_of_variant(value), F.lit(pattern))
-
-
-def _is(value: ColumnOrName, type_name: str) -> Column:
-    return F.startswith(F.schema_of_variant(value), F.lit(type_name))
-
+    return f"to_json(map_filter({members}, (_key, _value) -> _key != {literal(key)}))"
 
-def is_present(value: ColumnOrName) -> Column:
-    """False for a value that is absent or JSON null."""
-    return F.isnotnull(value) & ~F.is_variant_null(value)
 
+def without_string(object_text: Sql, key: str) -> Sql:
+    """A JSON object that has a string under a top-level key of letters, without that member.
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", shape()))
-
-
-def only_string(value: ColumnOrName) -> Column:
-    """The value if it was sent as a string, else null."""
-    return F.when(_is(value, "STRING"), _spelling(value))
-
-
-def only_integer(value: ColumnOrName) -> Column:
-    """The value if it was sent as a 64-bit integer, else null."""
-    return F.when(_is(value, "BIGINT"), F.try_variant_get(value, "$", "bigint"))
-
-
-def as_any_text(value: ColumnOrName) -> Column:
-    """Any value as text: strings unchanged, the rest as compact JSON."""
-    text = _spelling(value)
-    return (
-        F.when(_is(value, "STRING"), text)
-        .when(_has_type(value, _WHOLE_FLOAT_TYPE), F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
-
-
-def as_text(value: ColumnOrName) -> Column:
-    """A string, number or boolean as text; null for lists and objects."""
-    return F.when(_is(value, "STRING"), _spelling(value)).when(
-        _has_type(value, r"\A(?!OBJECT|ARRAY)"), as_any_text(value)
-    )
-
-
-def as_bigint(value: ColumnOrName) -> Column:
-    """A whole number, or one in text. Fractions are not cut off but give null."""
-    digits = F.regexp_replace(_spelling(value), r"\.0*\z", "")
-    return F.coalesce(
-        only_integer(value), F.regexp_substr(digits, F.lit(_INTEGER)).try_cast("bigint")
-    )
-
-
-def as_double(value: ColumnOrName) -> Column:
-    """A number, or one in text."""
-    return F.regexp_substr(_spelling(value), F.lit(_NUMBER)).try_cast("double")
-
-
-def as_boolean(value: ColumnOrName) -> Column:
-    """True or false, or one of these two words."""
-    return F.regexp_substr(_spelling(value), F.lit(r"\A(?:true|false)\z")).try_cast("boolean")
-
-
-def as_time(value: ColumnOrName) -> Column:
-    return parse_iso_time(_spelling(value))
-
-
-_CONVERSIONS = {
-    "string": as_text,
-    "bigint": as_bigint,
-    "double": as_double,
-    "boolean": as_boolean,
-    "timestamp_ntz": as_time,
-}
-
-
-def as_type(value: ColumnOrName, column_type: DataType) -> Column:
-    """Convert a parsed value to a column's type; null if it can't be converted."""
-    return _CONVERSIONS[column_type.simpleString()](value)
+    The member is cut out, so the rest stays as it was sent. Only where the key occurs again, or
+    might do so in escapes, is the object rebuilt.
+    """
+    member = rf'"{key}"\s*:\s*"(?:[^"\\]++|\\.)*+"'
+    cut = f"regexp_replace({object_text}, {literal(_WITH_COMMA.format(member))}, '')"
+    is_plain = f"{occurrences(object_text, key)} = 1 AND NOT {matches(object_text, _ASCII_ESCAPE)}"
+    return f"IF({is_plain}, {cut}, {_rebuilt_without(object_text, key)})"
 
 
-def value_kind(value: ColumnOrName) -> Column:
-    """One of ``str``, ``int``, ``float``, ``bool``, ``list``, ``dict`` and ``null``."""
-    return (
-        F.when(~is_present(value), "null")
-        .when(is_object(value), "dict")
-        .when(_is(value, "STRING"), "str")
-        .when(_is(value, "ARRAY"), "list")
-        .when(_is(value, "BOOLEAN"), "bool")
-        .when(_has_type(value, _INTEGER_TYPE), "int")
-        .otherwise("float")
-    )
+def with_member(object_text: Sql, key: str, value: Sql) -> Sql:
+    """A JSON object on one line, with a top-level key added or replaced."""
+    has_key = f"array_contains(json_object_keys({object_text}), {literal(key)})"
+    others = f"IF({has_key}, {_rebuilt_without(object_text, key)}, {on_one_line(object_text)})"
+    before_first_key = literal(r'\A(?=\s*")')
+    continued = f"regexp_replace(substring({others}, 2), {before_first_key}, ',')"
+    return f"concat({_unclosed_object({key: value})}, {continued})"

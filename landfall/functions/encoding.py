@@ -8,37 +8,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from landfall.functions import ColumnOrName, to_column
+from landfall.functions.sql import Sql, let
 
-GZIP_MAGIC = b"\x1f\x8b"
 
-
-def from_base64(text: ColumnOrName) -> Column:
+def from_base64(text: Sql) -> Sql:
     """The bytes of padded base64, ignoring white space."""
-    is_padded = F.octet_length(F.regexp_replace(text, r"\s", "")) % 4 == 0
-    return F.when(is_padded, F.try_to_binary(text, F.lit("base64")))
+    if_padded = f"IF(length(_bytes) % 3 = 0 OR contains({text}, '='), _bytes, NULL)"
+    return let("_bytes", f"try_to_binary({text}, 'base64')", if_padded)
 
 
-def to_base64(text: ColumnOrName) -> Column:
+def to_base64(text: Sql) -> Sql:
     """UTF-8 text as base64 without line breaks."""
-    return F.replace(F.base64(to_column(text).cast("binary")), F.lit("\r\n"))
+    return rf"replace(base64(binary({text})), '\r\n')"
 
 
-def utf8_text(data: ColumnOrName) -> Column:
-    return F.try_validate_utf8(to_column(data).cast("string"))
+def utf8_text(data: Sql) -> Sql:
+    return f"try_validate_utf8(string({data}))"
 
 
-def any_text(data: ColumnOrName) -> Column:
+def lenient_text(data: Sql) -> Sql:
     """Bytes as UTF-8 or, where that is invalid, as ISO 8859-1, which reads any bytes."""
-    return F.coalesce(utf8_text(data), F.decode(data, "ISO-8859-1"))
+    return f"coalesce({utf8_text(data)}, decode({data}, 'ISO-8859-1'))"
 
 
-def is_gzip(data: ColumnOrName) -> Column:
-    return F.substring(data, 1, len(GZIP_MAGIC)) == F.lit(GZIP_MAGIC)
+def is_gzip(data: Sql) -> Sql:
+    return f"startswith({data}, X'1F8B')"
 
 
-def gunzip(data: ColumnOrName) -> Column:
-    """The content of complete gzip data; null for anything else.
+def gunzip(data: Sql) -> Column:
+    """A column with the content of complete gzip data; null for anything else.
 
     Spark unpacks gzip files but not gzip values, so this runs in Python. Only values that
     start like gzip are sent there.
@@ -54,4 +52,4 @@ def gunzip(data: ColumnOrName) -> Column:
     def unpack_all(values: pa.Array) -> pa.Array:
         return pa.array([unpack(value) for value in values.to_pylist()], pa.binary())
 
-    return unpack_all(F.when(is_gzip(data), to_column(data)))
+    return unpack_all(F.expr(f"IF({is_gzip(data)}, {data}, NULL)"))

@@ -15,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from landfall.functions import ColumnOrName
-
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,8 +58,8 @@ def _walk(members: dict, prefix: str = "") -> Iterator[tuple[str, str | None]]:
             yield prefix + key, _storable(value if isinstance(value, str) else _compact(value))
 
 
-def json_leaves(text: ColumnOrName, snake_names: bool = True) -> Column:
-    """A map from each leaf's path, joined by ``_``, to its text; null for other than an object.
+def json_leaves(column: str, snake_names: bool = True) -> Column:
+    """A map column from each leaf's path, joined by ``_``, to its text; null for a non-object.
 
     Lists stay whole, as compact JSON. Of two leaves with one name the later wins.
     """
@@ -88,4 +86,4 @@ def json_leaves(text: ColumnOrName, snake_names: bool = True) -> Column:
 
         return pa.array(map(leaves_of, texts.to_pylist()), pa.map_(pa.string(), pa.string()))
 
-    return leaves_of_all(text)
+    return leaves_of_all(column)

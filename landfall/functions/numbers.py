@@ -1,19 +1,18 @@
 """Numeric expressions."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from landfall.functions.sql import Sql
 
-from landfall.functions import ColumnOrName, to_column
 
-
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: Sql, whole: Sql) -> Sql:
     """``part`` in percent of ``whole``; null if there is no whole."""
-    return F.try_divide(to_column(part) * 100.0, whole)
+    return f"try_divide(double({part}) * 100, {whole})"
+
 
+def fahrenheit(celsius: Sql) -> Sql:
+    """Degrees Fahrenheit to two decimals, halves away from zero."""
+    return f"round({denoised(f'({celsius}) * 9 / 5 + 32')}, 2)"
 
-def fahrenheit(celsius: ColumnOrName) -> Column:
-    """Degrees Fahrenheit to two decimals, halves away from zero.
 
-    The inner step drops binary noise, which would otherwise decide which way a half goes.
-    """
-    return F.round(F.round(to_column(celsius) * 9 / 5 + 32, 10), 2)
+def denoised(number: Sql) -> Sql:
+    """A double without the binary noise that would otherwise decide ties and roundings."""
+    return f"round({number}, 10)"

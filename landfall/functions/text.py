@@ -1,42 +1,39 @@
 """Text expressions. Blank text is empty or holds only spaces, tabs, CR and LF."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from landfall.functions.sql import Sql, literal
 
-from landfall.functions import ColumnOrName
+_BLANKS = r" \t\r\n"
 
-BLANK_CHARACTERS = " \t\r\n"
 
+def matches(text: Sql, pattern: str) -> Sql:
+    return f"rlike({text}, {literal(pattern)})"
 
-def is_blank(text: ColumnOrName) -> Column:
-    """True for blank text, null for null."""
-    return F.rlike(text, F.lit(rf"\A[{BLANK_CHARACTERS}]*+\z"))
+
+def first_group(text: Sql, pattern: str) -> Sql:
+    """What the pattern's first group matches, or empty text."""
+    return f"regexp_extract({text}, {literal(pattern)})"
 
 
-def strip_blanks(text: ColumnOrName) -> Column:
-    return F.btrim(text, F.lit(BLANK_CHARACTERS))
+def is_blank(text: Sql) -> Sql:
+    """True for blank text, null for null."""
+    return matches(text, rf"\A[{_BLANKS}]*+\z")
 
 
-def empty_to_null(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
+def strip_blanks(text: Sql) -> Sql:
+    return f"btrim({text}, '{_BLANKS}')"
 
 
-def fit_text(text: ColumnOrName, length: int) -> Column:
+def fit_text(text: Sql, length: int) -> Sql:
     """Text as a bounded column stores it: null if blank, else its first ``length`` characters."""
-    return F.when(~is_blank(text), F.substring(text, 1, length))
+    return f"IF({is_blank(text)}, NULL, substring({text}, 1, {length}))"
 
 
-def split_lines(text: ColumnOrName) -> Column:
+def split_lines(text: Sql) -> Sql:
     """The lines of a text. A line that ended in CRLF keeps its CR, which counts as blank."""
-    return F.split(text, "\n")
+    return rf"split({text}, '\n')"
 
 
-def occurrences(text: ColumnOrName, needle: str) -> Column:
+def occurrences(text: Sql, needle: str) -> Sql:
     """How often ``needle`` occurs without overlapping itself; 0 in null text."""
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(needle)))
-    return F.coalesce((removed / len(needle.encode())).cast("bigint"), F.lit(0))
-
-
-def zero_padded(number: ColumnOrName, digits: int) -> Column:
-    """An integer with at least ``digits`` digits. Unlike ``lpad``, it never cuts any off."""
-    return F.when(F.isnotnull(number), F.format_string(f"%0{digits}d", number))
+    removed = f"octet_length({text}) - octet_length(replace({text}, {literal(needle)}))"
+    return f"coalesce(({removed}) DIV {len(needle.encode())}, 0)"

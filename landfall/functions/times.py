@@ -1,79 +1,75 @@
 """Dates and UTC times.
 
 Times are ``timestamp_ntz``. Several built-ins (``date_trunc``, ``date_format``,
-``timestamp_diff``) pass such values through the session's time zone and go wrong around a
+``timestampdiff``) pass such values through the session's time zone and go wrong around a
 change of clocks; the expressions here give the same result in every session.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from landfall.functions import ColumnOrName, to_column
+from landfall.functions.sql import Sql, literal
+from landfall.functions.text import first_group, matches
 
 EPOCH = datetime(1970, 1, 1)
 
 # Matched against the text with a "Z" added, which stands in where the text has no zone.
 _ZONED_ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-    r"(?:Z|[+-]\d\d(?::?\d\d)?)(?=Z?\z)"
+    r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?(?=Z)))Z?\z"
 )
 _MONTH_DAY_YEAR = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
+_FIRST_SECOND = int((datetime.min - EPOCH).total_seconds())
+_LAST_SECOND = int((datetime.max.replace(microsecond=0) - EPOCH).total_seconds())
 
 
-def moment(value: datetime) -> Column:
-    """A naive UTC ``datetime`` as a literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
-
-
-def from_epoch_micros(micros: ColumnOrName) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
+def from_epoch_micros(micros: Sql) -> Sql:
+    return f"timestampadd(MICROSECOND, {micros}, {literal(EPOCH)})"
 
 
-def from_epoch_millis(millis: ColumnOrName) -> Column:
-    return from_epoch_micros(F.try_multiply(millis, F.lit(1000)))
+def from_epoch_millis(millis: Sql) -> Sql:
+    return from_epoch_micros(f"try_multiply({millis}, 1000)")
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """Fractional epoch seconds to the nearest millisecond; null if absurdly far from 1970."""
-    return from_epoch_millis((to_column(seconds).try_cast("decimal(14,3)") * 1000).cast("bigint"))
+def from_epoch_seconds(seconds: Sql) -> Sql:
+    """Fractional epoch seconds to the nearest millisecond; null outside the years 1 to 9999."""
+    time = from_epoch_millis(f"bigint(try_cast({seconds} AS decimal(15, 3)) * 1000)")
+    return f"IF({seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}, {time}, NULL)"
 
 
-def to_utc(instant: ColumnOrName) -> Column:
+def to_utc(instant: Sql) -> Sql:
     """A zoned ``timestamp`` as a UTC time."""
-    return from_epoch_micros(F.unix_micros(instant))
+    return from_epoch_micros(f"unix_micros({instant})")
 
 
-def utc_now() -> Column:
-    return to_utc(F.current_timestamp())
+def utc_now() -> Sql:
+    return to_utc("current_timestamp()")
 
 
-def parse_iso_time(text: ColumnOrName) -> Column:
+def parse_iso_time(text: Sql) -> Sql:
     """An ISO date and time as UTC, else null. Text without a zone is taken to be UTC."""
-    zoned = F.regexp_substr(F.concat(text, F.lit("Z")), F.lit(_ZONED_ISO_TIME))
-    return to_utc(zoned.try_cast("timestamp"))
+    zoned = first_group(f"concat({text}, 'Z')", _ZONED_ISO_TIME)
+    return to_utc(f"try_cast({zoned} AS timestamp_ltz)")
 
 
-def parse_month_day_year(text: ColumnOrName) -> Column:
+def parse_month_day_year(text: Sql) -> Sql:
     """A real, zero-padded ``MM-DD-YYYY`` as a date, else null."""
-    return F.try_to_date(F.regexp_substr(text, F.lit(_MONTH_DAY_YEAR)), "MM-dd-yyyy")
+    year_first = f"concat(substring({text}, 7), '-', substring({text}, 1, 5))"
+    return f"IF({matches(text, _MONTH_DAY_YEAR)}, try_cast({year_first} AS date), NULL)"
 
 
-def iso_text(time: ColumnOrName, zone: str = "Z") -> Column:
+def iso_text(time: Sql, zone: str = "Z") -> Sql:
     """A time like ``2025-12-19T08:05:09.120000Z``, always with six fraction digits."""
-    shortest = F.replace(to_column(time).cast("string"), F.lit(" "), F.lit("T"))
-    return F.overlay(F.lit(f"0000-00-00T00:00:00.000000{zone}"), shortest, 1)
+    shortest = f"replace(string({time}), ' ', 'T')"
+    return f"overlay('0000-00-00T00:00:00.000000{zone}', {shortest}, 1)"
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def seconds_between(start: Sql, end: Sql) -> Sql:
     """Seconds from ``start`` to ``end`` as an exact decimal."""
-    return (to_column(end) - to_column(start)).cast("decimal(20,6)")
+    return f"CAST({end} - {start} AS decimal(18, 6))"
 
 
-def interval_start(time: ColumnOrName, length: str) -> Column:
+def interval_start(time: Sql, length: str) -> Sql:
     """Start of the clock interval, such as ``"5 minutes"``, that holds a time.
 
     Spark leaves rows with a null time out of any projection that uses this expression.
     """
-    return F.window(time, length)["start"]
+    return f"window({time}, {literal(length)}).start"

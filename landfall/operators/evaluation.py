@@ -1,29 +1,61 @@
-"""Control over how often, and how widely in parallel, Spark evaluates a plan."""
+"""Control over how often, and how much at a time, Spark evaluates a plan."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.sql import Sql, named, struct
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+Step = Callable[[DataFrame], DataFrame]
+
+_CONFIGURING = threading.RLock()
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def with_columns(rows: DataFrame, /, **columns: Sql) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def evaluate_once(rows: DataFrame, /, **columns: Sql) -> DataFrame:
     """Add costly columns, such as parsed documents, so that each is computed once per row.
 
     After ``withColumn``, Spark copies the expression into every later filter on that column.
     It can't do so with the output of a generator.
     """
-    added = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(added)))
+    return rows.selectExpr("*", f"inline(array({struct(**columns)}))")
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for something that reads them as it starts, then put them back."""
+    with _CONFIGURING:
+        before = {name: spark.conf.get(name) for name in options}
+        try:
+            for name, value in options.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes. A lost executor's share is recomputed from its lineage."""
-    rows.persist()
+    """Keep rows for several actions. A lost executor's share is recomputed from its lineage."""
+    # Without this, a cache keeps all shuffle partitions however small, and each becomes a file.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with configured(rows.sparkSession, merge_small):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -37,11 +69,11 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in pending]
 
 
-def totals(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+def totals(rows: DataFrame, /, **aggregates: Sql) -> dict[str, Any]:
     """Aggregate all rows into one, and fetch it."""
-    return rows.agg(*(column.alias(name) for name, column in aggregates.items())).first().asDict()
+    return rows.agg(*named(**aggregates)).first().asDict()
 
 
-def row_count(rows: DataFrame) -> Column:
-    """The number of rows as a scalar subquery, for use in another DataFrame."""
-    return rows.agg(F.count("*")).scalar()
+def with_row_count(rows: DataFrame, name: str, counted: DataFrame) -> DataFrame:
+    """Add the number of rows of another DataFrame, as a scalar subquery."""
+    return rows.withColumn(name, counted.selectExpr("count(*)").scalar())

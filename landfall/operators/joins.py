@@ -1,6 +1,7 @@
 """Joins by key in which either side may be large and any key may be hot.
 
-Nothing is broadcast by force: Spark broadcasts a side once it has measured it as small.
+Nothing is broadcast by force: Spark broadcasts a side only if its size is below the threshold,
+and otherwise shuffles both.
 """
 
 from collections.abc import Sequence
@@ -8,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.evaluation import with_columns
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -18,21 +21,24 @@ def lookup_join(
     and a lookup that was just grouped by the key does not. Passing it through a generator
     hides its partitioning, so that it gets a shuffle of its own.
     """
-    reshuffled = lookup.select(F.inline(F.array(F.struct("*"))))
-    return rows.join(reshuffled, list(keys), how)
+    return rows.join(lookup.selectExpr("inline(array(struct(*)))"), list(keys), how)
+
+
+def _keys_of(known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return known.selectExpr(*keys).distinct()
 
 
 def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``known``."""
-    return lookup_join(rows, known.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(rows, _keys_of(known, keys), keys, "left_anti").to(rows.schema)
 
 
 def present_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key occurs in ``known``."""
-    return lookup_join(rows, known.select(*keys).distinct(), keys, "left_semi")
+    return lookup_join(rows, _keys_of(known, keys), keys, "left_semi").to(rows.schema)
 
 
 def flag_present(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column that tells whether their key occurs in ``known``."""
-    marks = known.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, marks, keys).fillna({flag: False})
+    marks = _keys_of(known, keys).withColumn(flag, F.lit(True))
+    return with_columns(lookup_join(rows, marks, keys), **{flag: f"isnotnull({flag})"})

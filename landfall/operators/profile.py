@@ -2,22 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions import ColumnOrName
-from landfall.functions.documents import value_kind
+from landfall.functions import variants
 from landfall.functions.numbers import percent
+from landfall.functions.sql import Sql, literals, named, struct
+from landfall.operators.evaluation import with_columns
 
 # A field is optional if fewer than this percentage of the documents hold it.
 OPTIONAL_BELOW_PCT = 95
 
 
 def tally(
-    documents: DataFrame,
-    traits: ColumnOrName,
-    weight: str | None = None,
-    expected: Sequence[str] = (),
+    documents: DataFrame, traits: Sql, weight: Sql = "1", expected: Sequence[str] = ()
 ) -> DataFrame:
     """Count the documents that have each trait: ``trait``, ``holders`` and ``documents`` in all.
 
@@ -25,59 +22,55 @@ def tally(
     document has them. The total is counted as one more trait that every document has, so both
     numbers come from one pass over the documents.
     """
-    marked = documents.select(
-        F.explode(F.array_append(traits, F.lit(None))).alias("trait"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+    marked = documents.selectExpr(
+        f"explode(array_append({traits}, NULL)) AS trait", f"{weight} AS weight"
     )
     if expected:
-        one_row = documents.sparkSession.range(1, numPartitions=1)
-        marked = marked.union(one_row.select(F.explode(F.lit([*expected, None])), F.lit(0)))
-    counts = marked.groupBy("trait").agg(F.sum("weight").alias("holders"))
+        unseen = f"SELECT explode(array({literals(expected)}, NULL)), 0"
+        marked = marked.union(documents.sparkSession.sql(unseen))
     # A filter on the trait would be pushed below the shuffle, which could then not be shared.
-    split = counts.select(
-        "trait",
-        F.when(F.isnotnull("trait"), F.col("holders")).alias("holders"),
-        F.when(F.isnull("trait"), F.col("holders")).alias("documents"),
+    counts = marked.groupBy("trait").agg(
+        *named(
+            holders="IF(trait IS NULL, NULL, sum(weight))",
+            documents="IF(trait IS NULL, sum(weight), NULL)",
+        )
     )
-    total = split.agg(F.sum("documents")).scalar()
-    return split.where(F.isnotnull("holders")).withColumn("documents", total)
+    total = counts.selectExpr("sum(documents)").scalar()
+    return counts.where("holders IS NOT NULL").withColumn("documents", total)
 
 
-def _is_optional(present: str) -> Column:
-    return F.col(present) * 100 < F.col("documents") * OPTIONAL_BELOW_PCT
+def _is_optional(present: Sql) -> Sql:
+    return f"{present} * 100 < documents * {OPTIONAL_BELOW_PCT}"
 
 
-def field_presence(documents: DataFrame, keys: ColumnOrName, required: Sequence[str]) -> DataFrame:
+def field_presence(documents: DataFrame, keys: Sql, required: Sequence[str]) -> DataFrame:
     """How many documents hold each key. A required key gets a row even if none does."""
     return tally(documents, keys, expected=required).select(
-        F.col("trait").alias("field"),
-        F.col("holders").alias("present_count"),
-        (F.col("documents") - F.col("holders")).alias("missing_count"),
-        percent("holders", "documents").alias("present_pct"),
-        _is_optional("holders").alias("is_optional"),
-        F.col("trait").isin(*required).alias("is_required"),
+        *named(
+            field="trait",
+            present_count="holders",
+            missing_count="documents - holders",
+            present_pct=percent("holders", "documents"),
+            is_optional=_is_optional("holders"),
+            is_required=f"array_contains(array({literals(required)}), trait)",
+        )
     )
 
 
-def field_kinds(documents: DataFrame, members: str) -> DataFrame:
-    """For each key of the map column ``members``, how often it holds each kind of value."""
-    traits = F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            member["key"].alias("field"), value_kind(member["value"]).alias("kind")
-        ),
-    )
-    all_kinds = Window.partitionBy("field")
-    return (
-        tally(documents, traits)
-        .select("trait.*", F.col("holders").alias("kind_count"), "documents")
-        .withColumn("present_count", F.sum("kind_count").over(all_kinds))
-        .withColumns(
-            {
-                "present_pct": percent("present_count", "documents"),
-                "is_optional": _is_optional("present_count"),
-                "is_nested": F.bool_or(F.col("kind") == "dict").over(all_kinds),
-            }
-        )
-        .drop("documents")
-    )
+def field_kinds(documents: DataFrame, kinds: Sql) -> DataFrame:
+    """How often each key holds each kind of value, from a column of :func:`member_kinds`."""
+    present = "sum(holders) OVER (PARTITION BY field)"
+    return with_columns(
+        tally(documents, kinds).selectExpr("trait.*", "holders", "documents"),
+        kind_count="holders",
+        present_count=present,
+        present_pct=percent(present, "documents"),
+        is_optional=_is_optional(present),
+        is_nested="bool_or(kind = 'dict') OVER (PARTITION BY field)",
+    ).drop("holders", "documents")
+
+
+def member_kinds(members: Sql) -> Sql:
+    """An array with the ``field`` and ``kind`` of each entry in a map of variants."""
+    described = struct(field="_member.key", kind=variants.kind("_member.value"))
+    return f"transform(map_entries({members}), _member -> {described})"

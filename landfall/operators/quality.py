@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from landfall.functions.numbers import percent
+from landfall.functions.sql import Sql, literal, named, quoted
 from landfall.operators.evaluation import totals
 
 
@@ -36,33 +36,32 @@ def require_layout(rows: DataFrame, expected: StructType) -> None:
 
 def require_values(rows: DataFrame, *columns: str) -> None:
     """Raise if any of the columns holds a null."""
-    nulls = totals(rows, **{name: F.count_if(F.isnull(name)) for name in columns})
+    nulls = totals(rows, **{name: f"count_if({quoted(name)} IS NULL)" for name in columns})
     problems = {name: count for name, count in nulls.items() if count}
     if problems:
         raise LayoutError(f"required columns hold nulls: {problems}")
 
 
-def fill_rates(rows: DataFrame, **overall: Column) -> DataFrame:
+def fill_rates(rows: DataFrame, /, **overall: Sql) -> DataFrame:
     """One row per column with its number and share of non-null values, from a single scan.
 
     The ``overall`` aggregates are computed in the same scan and repeated on every row.
     """
-    counts = [part for name in rows.columns for part in (F.lit(name), F.count(name))]
-    summary = rows.agg(
-        F.create_map(*counts).alias("filled"),
-        F.count("*").alias("total_records"),
-        *(column.alias(name) for name, column in overall.items()),
-    )
-    return summary.select(F.explode("filled").alias("column_name", "filled_count"), "*").select(
-        "column_name",
-        "filled_count",
-        percent("filled_count", "total_records").alias("filled_pct"),
-        "total_records",
-        *overall,
+    counts = ", ".join(f"{literal(name)}, count({quoted(name)})" for name in rows.columns)
+    return (
+        rows.agg(*named(filled=f"map({counts})", total_records="count(*)", **overall))
+        .selectExpr("explode(filled) AS (column_name, filled_count)", "*")
+        .selectExpr(
+            "column_name",
+            "filled_count",
+            f"{percent('filled_count', 'total_records')} AS filled_pct",
+            "total_records",
+            *overall,
+        )
     )
 
 
 def labelled_union(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All parts under one another, with their name in a first column. Absent columns are null."""
-    labelled = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
+    labelled = [part.selectExpr(f"{literal(name)} AS {label}", "*") for name, part in parts.items()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

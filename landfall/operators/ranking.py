@@ -1,53 +1,37 @@
-"""Winners and top lists. Every task reduces its own rows before anything is shuffled."""
+"""Winners and top lists. Every task reduces its own rows before anything is shuffled.
 
-from collections.abc import Callable, Sequence
+An ``order`` is a list of ``ORDER BY`` terms. Null is the least value in both directions.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from landfall.functions import ColumnOrName
+from pyspark.sql import DataFrame
 
-
-def _winner_per_key(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """For each key, the whole row that sorts first by ``order``; null sorts before any value."""
-    return _winner_per_key(F.min_by, rows, keys, order)
+from landfall.functions.sql import Sql
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """For each key, the whole row that sorts last by ``order``; null sorts before any value."""
-    return _winner_per_key(F.max_by, rows, keys, order)
+def descending(columns: Sequence[str]) -> list[Sql]:
+    return [f"{column} DESC" for column in columns]
 
 
 def top_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], count: int, place: str = "place"
-) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1."""
-    leaders = rows.orderBy(*order).limit(count)
-    return leaders.withColumn(place, F.row_number().over(Window.orderBy(*order)))
-
-
-def top_rows_per_key(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
+    order: Sequence[Sql],
     count: int,
+    per: Sequence[str] = (),
     place: str = "place",
 ) -> DataFrame:
-    """The first ``count`` rows of each key by ``order``, numbered from 1.
+    """The first ``count`` rows by ``order``, overall or ``per`` key, numbered from 1.
 
-    Spark applies the limit in each input task too (``WindowGroupLimit``, for counts up to
-    1,000), so a hot key sends only ``count`` rows per task into the shuffle.
+    For counts below 1,000 Spark applies the limit in each input task too (as
+    ``TakeOrderedAndProject`` or ``WindowGroupLimit``), so even a hot key sends only ``count``
+    rows per task onward.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(place, number).where(F.col(place) <= count)
+    groups = f"PARTITION BY {', '.join(per)}" if per else ""
+    number = f"row_number() OVER ({groups} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {place}").where(f"{place} <= {count:d}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """For each key, the whole row that sorts first by ``order``."""
+    return top_rows(rows, order, 1, per=keys, place="_place").drop("_place")

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from landfall.functions import quoted
 from landfall.functions.leaves import snake_case
-from landfall.schemas import TEXT, TEXTS, layout
+from landfall.functions.sql import literal, literals, quoted
+from landfall.schemas import LOAD_COLUMN, TEXT, TEXTS, layout
 
 MAX_WIDE_COLUMNS = 1000
 
 # Beside its columns, a wide row lists the keys it came with and holds those without a column.
 WIDE_BOOKKEEPING = layout(_keys=TEXTS, _overflow=MapType(TEXT, TEXT))
+_RESERVED_NAMES = ("", *WIDE_BOOKKEEPING.names, *LOAD_COLUMN.names)
 
 
 def flatten_structs(
@@ -51,16 +52,11 @@ def grow_columns(
     The most frequent keys get a column first. None is made beyond ``limit`` columns, or under
     a name that Spark could not tell from another; :func:`widen` still keeps those values.
     """
-    frequent = (
-        rows.select(F.explode(F.map_keys(entries)).alias("name"))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-        .limit(limit)
-    )
-    taken = {name.lower() for name in ["", *known, *rows.columns, *WIDE_BOOKKEEPING.names]}
+    names = rows.selectExpr(f"explode(map_keys({entries})) AS name").groupBy("name").count()
+    others = [name for name in rows.columns if name != entries]
+    taken = {name.lower() for name in [*_RESERVED_NAMES, *known, *others]}
     added = []
-    for name, _ in frequent.collect():
+    for name, _ in names.orderBy(F.desc("count"), "name").take(limit):
         if name.lower() not in taken and len(known) + len(added) < limit:
             taken.add(name.lower())
             added.append(name)
@@ -69,12 +65,14 @@ def grow_columns(
 
 def widen(rows: DataFrame, entries: str, columns: Sequence[str]) -> DataFrame:
     """Spread a map of text over the given columns, without a shuffle and without loss."""
-    return rows.select(
-        *(name for name in rows.columns if name != entries),
-        F.map_keys(entries).alias("_keys"),
-        F.map_filter(entries, lambda key, _: ~key.isin(*columns)).alias("_overflow"),
-        *(F.try_element_at(entries, F.lit(name)).alias(name) for name in columns),
-    )
+    others = [name for name in rows.columns if name != entries]
+    has_column = f"_key IN ({literals(columns)})" if columns else "false"
+    return rows.selectExpr(
+        *others,
+        f"map_keys({entries})",
+        f"map_filter({entries}, (_key, _value) -> NOT {has_column})",
+        *(f"try_element_at({entries}, {literal(name)})" for name in columns),
+    ).toDF(*others, *WIDE_BOOKKEEPING.names, *columns)
 
 
 def wide_columns(wide: StructType) -> list[str]:
@@ -82,11 +80,17 @@ def wide_columns(wide: StructType) -> list[str]:
     return wide.names[wide.names.index("_overflow") + 1 :]
 
 
-def narrow(wide: DataFrame, entries: str) -> DataFrame:
-    """Undo :func:`widen`: gather each row's own keys and their values in a map again."""
+def cells(wide: DataFrame) -> DataFrame:
+    """A ``column_name`` and ``value`` for each key that a row of :func:`widen` came with."""
+    others = wide.columns[: wide.columns.index("_keys")]
     columns = wide_columns(wide.schema)
-    pairs = [part for name in columns for part in (F.lit(name), quoted(name))]
-    in_columns = F.create_map(*pairs).cast(MapType(TEXT, TEXT))
-    own = F.map_filter(in_columns, lambda key, _: F.array_contains("_keys", key))
-    kept = wide.columns[: wide.columns.index("_keys")]
-    return wide.select(*kept, F.map_concat(own, "_overflow").alias(entries))
+    # The names come from the data, so the columns are addressed by position.
+    plain = [f"_column{place}" for place in range(len(columns))]
+    places = [f"{literal(name)}, {place}" for place, name in enumerate(columns)]
+    in_column = f"get(_values, map({', '.join(places)})[column_name])" if columns else "NULL"
+    return (
+        wide.toDF(*others, *WIDE_BOOKKEEPING.names, *plain)
+        .selectExpr(*others, "_keys", "_overflow", f"array({', '.join(plain)}) AS _values")
+        .selectExpr("*", "explode(_keys) AS column_name")
+        .selectExpr(*others, "column_name", f"coalesce({in_column}, _overflow[column_name]) value")
+    )

@@ -1,12 +1,13 @@
 """Operations on the order of a key's rows that never sort the whole key in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.sql import Sql, literal, named
 from landfall.functions.times import interval_start
+from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import lookup_join
 
 TIME_SLICE = "10 minutes"
@@ -14,29 +15,23 @@ BANDS_PER_DOUBLING = 64
 
 
 def _with_neighbour(
-    shift: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    carried: Sequence[str],
-    name: str,
+    shift: str, name: str, rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str]
 ) -> DataFrame:
     """Find neighbours within slices of time first, and then across the slices.
 
     Only the first and last row of each slice meet the rest of their key, so the clock and
-    not the amount of data bounds the largest window.
+    not the amount of data bounds that window.
     """
-    values = F.struct(time, *carried)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    is_inner = F.isnotnull(F.lag(time).over(in_slice)) & F.isnotnull(F.lead(time).over(in_slice))
-    across_slices = Window.partitionBy(*keys, "_inner_of").orderBy(time)
+    neighbour = f"{shift}(struct({', '.join([time, *carried])}))"
+    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {time})"
+    across_slices = f"OVER (PARTITION BY {', '.join(keys)}, _inside ORDER BY {time})"
+    is_inside = f"isnotnull(lag({time}) {in_slice}) AND isnotnull(lead({time}) {in_slice})"
     return (
-        rows.withColumn("_slice", interval_start(time, TIME_SLICE))
-        .withColumns(
-            {"_near": shift(values).over(in_slice), "_inner_of": F.when(is_inner, F.col("_slice"))}
+        rows.selectExpr("*", f"{interval_start(time, TIME_SLICE)} AS _slice")
+        .selectExpr(
+            "*", f"{neighbour} {in_slice} AS _near", f"IF({is_inside}, _slice, NULL) AS _inside"
         )
-        .withColumn(name, F.coalesce("_near", shift(values).over(across_slices)))
-        .drop("_slice", "_near", "_inner_of")
+        .selectExpr(*rows.columns, f"coalesce(_near, {neighbour} {across_slices}) AS {name}")
     )
 
 
@@ -47,14 +42,14 @@ def with_previous(
 
     It is null on a key's first row. Times must be distinct within a key, and not null.
     """
-    return _with_neighbour(F.lag, rows, keys, time, carried, "previous")
+    return _with_neighbour("lag", "previous", rows, keys, time, carried)
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Add the struct ``next``, the counterpart of :func:`with_previous`."""
-    return _with_neighbour(F.lead, rows, keys, time, carried, "next")
+    return _with_neighbour("lead", "next", rows, keys, time, carried)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -64,36 +59,32 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     histogram finds the one or two bands, each about 1 % wide, that hold the middle ranks, and
     only their distinct values are sorted.
     """
-    band = F.signum(value) * F.floor(F.log2(1 + F.abs(value) * 1e6) * BANDS_PER_DOUBLING)
+
+    def holds_middle(ranks_before: str, size: str) -> Sql:
+        return f"{ranks_before} * 2 <= total AND ({ranks_before} + {size}) * 2 >= total"
+
+    key = ", ".join(keys)
+    band = f"int(sign({value}) * floor(log2(1 + abs({value}) * 1e6) * {BANDS_PER_DOUBLING}))"
     tallies = (
-        rows.where(F.isnotnull(value))
+        rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", band)
+        .agg(*named(copies="count(*)", band=band))
     )
-
-    def holds_middle(before: Column, size: str) -> Column:
-        return (before * 2 <= F.col("total")) & ((before + F.col(size)) * 2 >= F.col("total"))
-
-    whole_key = Window.partitionBy(*keys)
-    middle_bands = (
-        tallies.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("size"))
-        .withColumn("below", F.sum("size").over(whole_key.orderBy("band")) - F.col("size"))
-        .withColumn("total", F.sum("size").over(whole_key))
-        .where(holds_middle(F.col("below"), "size"))
+    bands = with_columns(
+        tallies.groupBy(*keys, "band").agg(*named(size="sum(copies)")),
+        below=f"sum(size) OVER (PARTITION BY {key} ORDER BY band) - size",
+        total=f"sum(size) OVER (PARTITION BY {key})",
     )
-    running = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
-    return (
-        lookup_join(tallies, middle_bands, [*keys, "band"], "inner")
-        .withColumn("before", F.col("below") + running - F.col("copies"))
-        .where(holds_middle(F.col("before"), "copies"))
-        .groupBy(*keys)
-        .agg(F.avg(value).cast("double").alias(name))
+    middle_bands = bands.where(holds_middle("below", "size"))
+    ranked = with_columns(
+        lookup_join(tallies, middle_bands, [*keys, "band"], "inner"),
+        lesser=f"below + sum(copies) OVER (PARTITION BY {key}, band ORDER BY {value}) - copies",
     )
+    middle = ranked.where(holds_middle("lesser", "copies"))
+    return middle.groupBy(*keys).agg(*named(**{name: f"double(avg({value}))"}))
 
 
 def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row for each day from ``first`` through ``last``."""
     days = spark.range(max((last - first).days + 1, 0), numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+    return days.selectExpr(f"date_add({literal(first)}, int(id)) AS {name}")

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.functions.times import moment
+from landfall.functions.sql import literal, named
+from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import lookup_join
-from landfall.operators.ranking import last_per_key
+from landfall.operators.ranking import descending, first_per_key
 from landfall.operators.sequences import with_next
 
 
@@ -18,15 +18,9 @@ def effective_changes(source: DataFrame, target: DataFrame, key: str, modified:
     ``is_known`` tells updates from inserts. An update needs a strictly later ``modified``
     than some stored row of its key, so a null on either side never updates.
     """
-    stored = target.groupBy(key).agg(
-        F.min(modified).alias("_oldest"), F.lit(True).alias("is_known")
-    )
-    return (
-        lookup_join(source, stored, [key])
-        .fillna({"is_known": False})
-        .where(~F.col("is_known") | (F.col(modified) > F.col("_oldest")))
-        .drop("_oldest")
-    )
+    stored = target.groupBy(key).agg(*named(_oldest=f"min({modified})", is_known="true"))
+    matched = with_columns(lookup_join(source, stored, [key]), is_known="isnotnull(is_known)")
+    return matched.where(f"NOT is_known OR {modified} > _oldest").drop("_oldest")
 
 
 def merged_rows(changes: DataFrame, target: DataFrame, key: str, modified: str) -> DataFrame:
@@ -35,18 +29,16 @@ def merged_rows(changes: DataFrame, target: DataFrame, key: str, modified: str)
     ``action`` is ``inserted``, ``updated``, or ``kept`` for a stored row that shares its key
     with an updated one but is not older than the change itself.
     """
-    values = F.struct(*(name for name in target.columns if name != key))
-    updates = changes.where("is_known").select(key, values.alias("_new"))
-    is_newer = F.col("_new")[modified] > F.col(modified)
-    rewritten = lookup_join(target, updates, [key], "inner").select(
+    values = f"struct({', '.join(name for name in target.columns if name != key)})"
+    is_newer = f"_new.{modified} > {modified}"
+    updates = changes.where("is_known").selectExpr(key, f"{values} AS _new")
+    rewritten = lookup_join(target, updates, [key], "inner").selectExpr(
         key,
-        F.when(is_newer, F.col("_new")).otherwise(values).alias("_row"),
-        F.when(is_newer, "updated").otherwise("kept").alias("action"),
-    )
-    inserted = changes.where(~F.col("is_known")).select(
-        key, values.alias("_row"), F.lit("inserted").alias("action")
+        f"IF({is_newer}, _new, {values}) AS _row",
+        f"IF({is_newer}, 'updated', 'kept') AS action",
     )
-    return rewritten.unionByName(inserted).select(key, "_row.*", "action")
+    inserted = changes.where("NOT is_known").selectExpr(key, values, "'inserted'")
+    return rewritten.union(inserted).selectExpr(key, "_row.*", "action")
 
 
 def validity_periods(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -55,17 +47,18 @@ def validity_periods(rows: DataFrame, key: str, precedence: Sequence[str]) -> Da
     Among rows for the same moment, the greatest by ``precedence`` stands. Adds ``valid_to``
     and ``is_current``; rows without ``valid_from`` are left out.
     """
-    dated = rows.where(F.isnotnull("valid_from"))
-    versions = with_next(last_per_key(dated, [key, "valid_from"], precedence), [key], "valid_from")
-    return versions.withColumns(
-        {"valid_to": F.col("next.valid_from"), "is_current": F.isnull("next")}
-    ).drop("next")
+    dated = rows.where("valid_from IS NOT NULL")
+    versions = first_per_key(dated, [key, "valid_from"], descending(precedence))
+    return with_next(versions, [key], "valid_from").selectExpr(
+        *rows.columns, "next.valid_from AS valid_to", "isnull(next) AS is_current"
+    )
 
 
 def valid_between(periods: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The versions that were in force at some moment from ``start`` through ``end``."""
-    ends_later = F.col("is_current") | (F.col("valid_to") > moment(start))
-    return periods.where((F.col("valid_from") <= moment(end)) & ends_later)
+    return periods.where(
+        f"valid_from <= {literal(end)} AND (is_current OR valid_to > {literal(start)})"
+    )
 
 
 def state_as_of(rows: DataFrame, key: str, precedence: Sequence[str], at: datetime) -> DataFrame:
@@ -74,9 +67,11 @@ def state_as_of(rows: DataFrame, key: str, precedence: Sequence[str], at: dateti
     The first of those columns is the time of modification. ``changed_later`` tells whether
     the key has a version after the moment.
     """
-    modified = F.col(precedence[0])
+    modified = precedence[0]
     states = rows.groupBy(key).agg(
-        F.max(F.when(modified <= moment(at), F.struct(*precedence))).alias("state"),
-        (F.max(modified) > moment(at)).alias("changed_later"),
+        *named(
+            state=f"max(IF({modified} <= {literal(at)}, struct({', '.join(precedence)}), NULL))",
+            changed_later=f"max({modified}) > {literal(at)}",
+        )
     )
-    return states.where(F.isnotnull("state")).select(key, "state.*", "changed_later")
+    return states.where("state IS NOT NULL").selectExpr(key, "state.*", "changed_later")

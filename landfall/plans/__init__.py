@@ -1,6 +1,6 @@
 """The batch work of each subject area.
 
-In every area, ``jobs`` holds the entry points that take a session and a data folder. The other
-modules hold the logic as functions of DataFrames, and ``sql`` states the expected results in
-DuckDB's SQL for the tests.
+In every area, ``jobs`` holds the entry points, which take a session and a data folder. The other
+modules hold the logic as functions of DataFrames. ``expected`` states each job's result under
+the default settings once more, as DuckDB SQL for the tests to compare with.
 """

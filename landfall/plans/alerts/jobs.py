@@ -4,22 +4,26 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.evaluation import row_count
+from landfall.functions.encoding import gunzip
+from landfall.operators.evaluation import with_row_count
 from landfall.plans.alerts import loads, reports, staging, trends, warehouse
+from landfall.plans.alerts.payloads import fit_to_table
 from landfall.plans.alerts.reports import RECENT_DAYS
+from landfall.plans.alerts.staging import STAGING_FOLDER
 from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS, alert_table
 from landfall.plans.archive.payloads import ARCHIVE_FOLDER
+from landfall.schemas import LOAD_COLUMN
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import read_objects, read_table
-from landfall.sources.objects import LINE_ORIGIN, file_errors, in_folder, modified_since
-from landfall.sources.tables import LOAD_COLUMN, loaded_by
+from landfall.sources.datasets import Inputs
+from landfall.sources.objects import LINE_ORIGIN, in_folder, modified_since, non_empty
+from landfall.sources.tables import loaded_by
 from landfall.sources.workspace import Workspace
 
 BACKUP_FOLDER = "backup"
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "network_alerts")
+    return Inputs(spark, data_dir).table("network_alerts")
 
 
 def alert_warehouse_setup(
@@ -30,8 +34,8 @@ def alert_warehouse_setup(
     With ``rolling``, the view of recent alerts follows the clock instead of ``settings.now``.
     """
     work = Workspace(spark, "alert_warehouse_setup", settings)
-    warehouse.set_up(_alerts(spark, data_dir), work, None if rolling else settings.now)
-    return warehouse.describe(spark, work.catalog_schema)
+    schema = warehouse.set_up(_alerts(spark, data_dir), work, None if rolling else settings.now)
+    return warehouse.describe(spark, schema)
 
 
 def alert_history_load(
@@ -39,12 +43,12 @@ def alert_history_load(
 ) -> DataFrame:
     """Load the webhook archive into the alert table, so that reports reach back before it began.
 
-    Returns the loaded alerts with the file and line that each came from.
+    Each file is loaded once. Returns its alerts with the file and line that each came from.
     """
-    work = Workspace(spark, "alert_history_load", settings)
-    work.report("load", **loads.append_history(read_objects(spark, data_dir, ARCHIVE_FOLDER), work))
-    loaded = work.own_rows(alert_table(work), LINE_ORIGIN)
-    return loaded.select(
+    work, inputs = Workspace(spark, "alert_history_load", settings), Inputs(spark, data_dir)
+    files = loads.unloaded(non_empty(inputs.objects(ARCHIVE_FOLDER)), work)
+    loads.load(loads.historical_alerts(inputs.lines(files), settings.environment), work)
+    return work.own_rows(alert_table(work), LINE_ORIGIN).selectExpr(
         "object_key", "line_no", "source", "environment", *SHOWN_PAYLOAD_COLUMNS, "payload_json"
     )
 
@@ -52,14 +56,17 @@ def alert_history_load(
 def alert_backup_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add the gzip backups of the delivery stream to the alert table.
+    """Add the gzip backups of the delivery stream to the alert table, each file once.
 
-    Returns the main columns of the added alerts, each with the table's new size.
+    A damaged file gives no rows at all. Returns the main columns of the added alerts, each with
+    the table's new size.
     """
-    work = Workspace(spark, "alert_backup_load", settings)
-    table = alert_table(work).create_from(_alerts(spark, data_dir))
-    work.report("load", **loads.append_backups(read_objects(spark, data_dir, BACKUP_FOLDER), work))
-    return work.own_rows(table, LINE_ORIGIN).select(
+    work, inputs = Workspace(spark, "alert_backup_load", settings), Inputs(spark, data_dir)
+    files = loads.unloaded(inputs.objects(BACKUP_FOLDER), work)
+    checked = staging.staged_alerts(inputs.lines(files.withColumn("content", gunzip("content"))))
+    loads.load(checked, work, initial=inputs.table("network_alerts"))
+    table = alert_table(work)
+    added = work.own_rows(table, LINE_ORIGIN).selectExpr(
         "object_key",
         "line_no",
         "lambda_request_id",
@@ -72,20 +79,21 @@ def alert_backup_load(
         "started_alerting",
         "trigger_type",
         "trigger_sensor_value",
-        row_count(table.read()).alias("total_rows"),
     )
+    return with_row_count(added, "total_rows", table.read())
 
 
 def alert_table_reload(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the alert table from the staged files, as after a faulty load, and check it."""
-    work = Workspace(spark, "alert_table_reload", settings)
-    table = alert_table(work).create_from(_alerts(spark, data_dir))
-    staged = read_objects(spark, data_dir, staging.STAGING_FOLDER)
-    work.report("load", **loads.reload_staged(staged, work))
-    removed = row_count(table.read(before=work.label)).alias("rows_removed")
-    return reports.load_check(table.read()).select(removed, "*")
+    work, inputs = Workspace(spark, "alert_table_reload", settings), Inputs(spark, data_dir)
+    checked = fit_to_table(staging.staged_alerts(inputs.lines(inputs.objects(STAGING_FOLDER))))
+    loads.load(checked, work, replace=True, initial=inputs.table("network_alerts"))
+    table = alert_table(work)
+    check = reports.load_check(table.read())
+    compared = with_row_count(check, "rows_removed", table.read(before=work.label))
+    return compared.selectExpr("rows_removed", *check.columns)
 
 
 def alert_field_backfill(
@@ -95,8 +103,8 @@ def alert_field_backfill(
     work = Workspace(spark, "alert_field_backfill", settings)
     table = alert_table(work).create_from(_alerts(spark, data_dir))
     work.report("repair", **loads.repair_fields(work))
-    repaired = loaded_by(work.label).alias("repaired")
-    return table.read(extra=LOAD_COLUMN).select("id", repaired, *SHOWN_PAYLOAD_COLUMNS)
+    repaired = f"{loaded_by(work.label)} AS repaired"
+    return table.read(extra=LOAD_COLUMN).selectExpr("id", repaired, *SHOWN_PAYLOAD_COLUMNS)
 
 
 def staging_load_errors(
@@ -108,20 +116,19 @@ def staging_load_errors(
     count: int = 20,
 ) -> DataFrame:
     """Record what can't be loaded from the last week's staged files, and show the newest cases."""
-    work = Workspace(spark, "staging_load_errors", settings)
+    work, inputs = Workspace(spark, "staging_load_errors", settings), Inputs(spark, data_dir)
     start = settings.midnight(days)
-    files = modified_since(read_objects(spark, data_dir, staging.STAGING_FOLDER), start)
-    errors = loads.error_table(work)
-    found = file_errors(staging.check_staged_files(files))
-    errors.append_missing(found, work.label, ["object_key"])
-    stored = in_folder(errors.read(), staging.STAGING_FOLDER)
+    lines = inputs.lines(modified_since(inputs.objects(STAGING_FOLDER), start))
+    loads.record_errors(staging.check_staged(lines), work, work.label)
+    stored = in_folder(loads.error_table(work).read(), STAGING_FOLDER)
     return staging.newest_errors(modified_since(stored, start), count)
 
 
 def staging_sync_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each five-minute sync takes from staging, and the table size it leads to."""
-    files = read_objects(spark, data_dir, staging.STAGING_FOLDER)
-    return staging.sync_cycles(files, _alerts(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.lines(inputs.objects(STAGING_FOLDER))
+    return staging.sync_cycles(lines, inputs.table("network_alerts"))
 
 
 def recent_alerts(
@@ -129,7 +136,7 @@ def recent_alerts(
 ) -> DataFrame:
     """Give the alerts that occurred in the week up to now, or are dated later."""
     recent = reports.occurred_since(_alerts(spark, data_dir), settings.now - timedelta(days=days))
-    return recent.select("id", *reports.RECENT_COLUMNS)
+    return recent.selectExpr("id", *reports.RECENT_COLUMNS)
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """Fill the alert table from files, and repair rows that were stored incomplete."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.functions.documents import parse_document
-from landfall.functions.encoding import gunzip
+from landfall.functions.fields import extract
+from landfall.functions.sql import literal, named
 from landfall.functions.times import iso_text, utc_now
 from landfall.operators.evaluation import cached, evaluate_once, together, totals
-from landfall.plans.alerts.payloads import ALERT_SHAPE, fit_to_table, payload_columns
-from landfall.plans.alerts.staging import STAGED, check_staged_files, staged_alerts
+from landfall.plans.alerts.payloads import payload_fields
+from landfall.plans.alerts.staging import STAGED
 from landfall.plans.alerts.table import alert_table
-from landfall.plans.archive.payloads import archived_payloads, payload_json
+from landfall.plans.archive.payloads import extract_payload, with_payload_json
+from landfall.schemas import ALERT_PAYLOAD
 from landfall.sources.identity import as_new_rows
-from landfall.sources.objects import FILE_ERRORS, LINE_ORIGIN, check_files, file_errors, non_empty
-from landfall.sources.tables import Load, StoredTable
+from landfall.sources.objects import FILE_ERRORS, LINE_ORIGIN, STARTS_FILE, line_errors
+from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
 HISTORICAL_SOURCE = "alert_webhook_historical"
@@ -26,95 +24,93 @@ def error_table(work: Workspace) -> StoredTable:
     return work.table("alert_load_errors", FILE_ERRORS)
 
 
-def _store(
-    write: Callable[[DataFrame, str], Load],
-    alerts: DataFrame,
-    checks: DataFrame,
-    work: Workspace,
-    label: str,
-) -> dict[str, int]:
-    """Write alerts and their files' errors; returns the numbers of files, rows and errors.
-
-    The checks are a second, much lighter pass over the files, so that only one small row per
-    file is ever cached.
-    """
-    with cached(checks):
-        *_, counts = together(
-            work.spark,
-            lambda: write(as_new_rows(alerts, alert_table(work)), label),
-            lambda: error_table(work).append_missing(file_errors(checks), label, ["object_key"]),
-            lambda: totals(
-                checks, files=F.count("*"), rows=F.sum("rows"), errors=F.sum(F.size("errors"))
-            ),
-        )
-    return {name: count or 0 for name, count in counts.items()}
-
-
-def append_staged(objects: DataFrame, work: Workspace, label: str) -> dict[str, int]:
-    """Append staged files, fitting their values to the declared columns."""
-    alerts = fit_to_table(staged_alerts(objects))
-    return _store(alert_table(work).append, alerts, check_staged_files(objects), work, label)
-
-
-def reload_staged(objects: DataFrame, work: Workspace) -> dict[str, int]:
-    """Replace the table's rows by those of the staged files. Readers never find it empty."""
-    alerts = fit_to_table(staged_alerts(objects))
-    return _store(alert_table(work).replace, alerts, check_staged_files(objects), work, work.label)
+def record_errors(checked: DataFrame, work: Workspace, label: str) -> None:
+    """Store the ``errors`` of checked lines, but for files whose errors are known already."""
+    errors = checked.selectExpr(*LINE_ORIGIN.names, "inline(errors)")
+    error_table(work).append_missing(errors, label, ["object_key"])
 
 
-def _unloaded(objects: DataFrame, work: Workspace) -> DataFrame:
-    return alert_table(work).unseen(non_empty(objects), ["object_key"], before=work.label)
+def unloaded(objects: DataFrame, work: Workspace) -> DataFrame:
+    """The files from which no earlier run has put rows into the alert table."""
+    return alert_table(work).unseen(objects, ["object_key"], before=work.label)
 
 
-def append_backups(objects: DataFrame, work: Workspace) -> dict[str, int]:
-    """Append gzip files of staged lines, each once. A damaged file gives no rows at all."""
-    unpacked = _unloaded(objects, work).withColumn("content", gunzip("content"))
-    alerts = staged_alerts(unpacked)
-    return _store(alert_table(work).append, alerts, check_staged_files(unpacked), work, work.label)
-
+def store(
+    checked: DataFrame,
+    work: Workspace,
+    label: str,
+    *,
+    replace: bool = False,
+    initial: DataFrame | None = None,
+) -> dict[str, int]:
+    """Store the alerts and errors of cached, checked lines; counts the files, rows and errors.
 
-def historical_alerts(objects: DataFrame, environment: str) -> DataFrame:
-    """One alert per archived payload. Its metadata describes this load, not the envelope."""
-    no_text = F.lit(None).cast("string")
-    columns = {
-        "timestamp": iso_text(utc_now()),
-        "source": F.lit(HISTORICAL_SOURCE),
-        "lambda_request_id": no_text,
-        "environment": F.lit(environment),
-        "s3_raw_location": no_text,
-        **payload_columns("payload"),
-        "payload_json": payload_json(),
-    }
-    alerts = archived_payloads(objects, ALERT_SHAPE).withColumns(columns)
-    return alerts.select(*STAGED.names, "payload_json", *LINE_ORIGIN.names)
+    A table that doesn't exist yet starts with the ``initial`` rows. With ``replace`` the alerts
+    take the place of all others at once, so readers never find the table empty.
+    """
+    table = alert_table(work)
 
+    def store_alerts() -> None:
+        if initial is not None:
+            table.create_from(initial)
+        columns = [*STAGED.names, "payload_json", *LINE_ORIGIN.names]
+        alerts = as_new_rows(checked.where("is_alert").selectExpr(*columns), table)
+        (table.replace if replace else table.append)(alerts, label)
+
+    def count() -> dict[str, int]:
+        return totals(
+            checked,
+            files=f"count_if({STARTS_FILE})",
+            rows="count_if(is_alert)",
+            errors="coalesce(sum(size(errors)), 0)",
+        )
 
-def append_history(objects: DataFrame, work: Workspace) -> dict[str, int]:
-    """Append archived webhook files, each once."""
-    files = _unloaded(objects, work)
-    alerts = historical_alerts(files, work.settings.environment)
-    return _store(alert_table(work).append, alerts, check_files(files), work, work.label)
+    return together(work.spark, count, store_alerts, lambda: record_errors(checked, work, label))[0]
+
+
+def load(
+    checked: DataFrame, work: Workspace, *, replace: bool = False, initial: DataFrame | None = None
+) -> None:
+    """Parse the lines once, :func:`store` them as this run's load and report the counts."""
+    with cached(checked):
+        work.report("load", **store(checked, work, work.label, replace=replace, initial=initial))
+
+
+def historical_alerts(lines: DataFrame, environment: str) -> DataFrame:
+    """Archived lines, checked for :func:`load`. The metadata is this load's, not the envelope's."""
+    alert = extract_payload("line", payload_fields())
+    parsed = evaluate_once(with_payload_json(lines), alert=alert)
+    about = named(
+        timestamp=iso_text(utc_now()),
+        source=literal(HISTORICAL_SOURCE),
+        lambda_request_id="string(NULL)",
+        environment=literal(environment),
+        s3_raw_location="string(NULL)",
+        is_alert="alert IS NOT NULL",
+        errors=line_errors("alert IS NOT NULL"),
+    )
+    return parsed.select(*LINE_ORIGIN.names, *about, "alert.*", "payload_json")
 
 
 def unfilled(alerts: DataFrame) -> DataFrame:
     """The rows that lack a device name or alert type but have a raw payload."""
-    lacks_fields = F.isnull("device_name") | F.isnull("alert_type")
-    return alerts.where(lacks_fields & F.isnotnull("payload_json"))
+    return alerts.where("(device_name IS NULL OR alert_type IS NULL) AND payload_json IS NOT NULL")
 
 
 def refilled(alerts: DataFrame) -> DataFrame:
     """The rows whose raw payload is readable, with all payload columns taken from it anew."""
-    parsed = evaluate_once(alerts, payload=parse_document("payload_json", ALERT_SHAPE))
-    repaired = parsed.where(F.isnotnull("payload")).withColumns(dict(payload_columns("payload")))
-    return repaired.select(*alerts.columns)
+    parsed = evaluate_once(alerts, alert=extract("payload_json", payload_fields()))
+    columns = (f"alert.{name}" if name in ALERT_PAYLOAD.names else name for name in alerts.columns)
+    return parsed.where("alert IS NOT NULL").selectExpr(*columns)
 
 
 def repair_fields(work: Workspace) -> dict[str, int]:
     """Refill the unfilled rows of the stored table. Only these rows are written again."""
     table = alert_table(work)
     candidates = unfilled(table.read(before=work.label, extra=LINE_ORIGIN))
-    load, found = together(
-        work.spark, lambda: table.upsert(refilled(candidates), work.label), candidates.count
-    )
-    updated = table.scan([load]).count()
+
+    def repair() -> int:
+        return table.scan([table.upsert(refilled(candidates), work.label)]).count()
+
+    found, updated = together(work.spark, candidates.count, repair)
     return {"found": found, "updated": updated, "unreadable": found - updated}

@@ -1,16 +1,12 @@
 """From an alert payload to the columns of the alert table."""
 
-from collections.abc import Mapping
-from functools import cache
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions import ColumnOrName
-from landfall.functions.documents import as_any_text, as_type, list_of, shape
+from landfall.functions import fields
+from landfall.functions.fields import Field
 from landfall.functions.leaves import camel_case
 from landfall.functions.text import fit_text
-from landfall.schemas import ALERT_HEADER, ALERT_RULE, ALERT_TEXT_LENGTHS, ALERT_TRIGGER
+from landfall.schemas import ALERT_HEADER, ALERT_PAYLOAD, ALERT_RULE, ALERT_TEXT_LENGTHS
 
 TAG_COLUMNS = ("network_tags", "device_tags")
 
@@ -18,58 +14,36 @@ TAG_COLUMNS = ("network_tags", "device_tags")
 IDENTIFYING_KEYS = ("organizationId", "networkId", "deviceSerial", "alertType")
 REQUIRED_KEYS = ("version", *IDENTIFYING_KEYS)
 
-TRIGGERS_SHAPE = list_of(shape("conditionId", trigger=shape("ts", "type", "nodeId", "sensorValue")))
-ALERT_SHAPE = shape(
-    *map(camel_case, ALERT_HEADER.names),
-    alertData=shape(*map(camel_case, ALERT_RULE.names), triggerData=TRIGGERS_SHAPE),
-)
-
-
-def first_trigger(payload: str) -> Column:
-    """The first element of ``alertData.triggerData`` in the parsed column ``payload``."""
-    return F.get(f"{payload}.alertData.triggerData", 0)
-
-
-def trigger_columns(element: Column) -> dict[str, Column]:
-    """The five trigger columns, from one element of ``triggerData``."""
-    trigger = element["trigger"]
-    values = {
-        "condition_id": element["conditionId"],
-        "trigger_ts": trigger["ts"],
-        "trigger_type": trigger["type"],
-        "trigger_node_id": trigger["nodeId"],
-        "trigger_sensor_value": trigger["sensorValue"],
-    }
-    return {name: as_type(value, ALERT_TRIGGER[name].dataType) for name, value in values.items()}
-
-
-def _tags(value: ColumnOrName) -> Column:
-    return F.coalesce(F.when(F.isnotnull(as_any_text(value)), F.to_json(value)), F.lit("[]"))
-
-
-@cache
-def alert_columns(payload: str) -> Mapping[str, Column]:
-    """All payload columns but the trigger's, from a column parsed with :data:`ALERT_SHAPE`."""
-    columns = {}
-    for parent, fields in ((payload, ALERT_HEADER), (f"{payload}.alertData", ALERT_RULE)):
-        for field in fields:
-            value = f"{parent}.{camel_case(field.name)}"
-            is_tags = field.name in TAG_COLUMNS
-            columns[field.name] = _tags(value) if is_tags else as_type(value, field.dataType)
-    return columns
+TRIGGERS = "alertData.triggerData"
+# Where each trigger column is found within one element of the triggers.
+TRIGGER_PATHS = {
+    "condition_id": "conditionId",
+    "trigger_ts": "trigger.ts",
+    "trigger_type": "trigger.type",
+    "trigger_node_id": "trigger.nodeId",
+    "trigger_sensor_value": "trigger.sensorValue",
+}
+# Where each payload column is found. Of several triggers, the alert table keeps the first.
+PAYLOAD_PATHS = {
+    **{name: camel_case(name) for name in ALERT_HEADER.names},
+    **{name: f"alertData.{camel_case(name)}" for name in ALERT_RULE.names},
+    **{name: f"{TRIGGERS}[0].{path}" for name, path in TRIGGER_PATHS.items()},
+}
 
 
-@cache
-def payload_columns(payload: str) -> Mapping[str, Column]:
-    """The 29 payload columns of the alert table. Of several triggers, the first is kept."""
-    return {**alert_columns(payload), **trigger_columns(first_trigger(payload))}
+def payload_fields(*columns: str) -> dict[str, Field]:
+    """How to read some payload columns, or all 29."""
 
+    def field(name: str) -> Field:
+        path = PAYLOAD_PATHS[name]
+        if name in TAG_COLUMNS:
+            return fields.value(path, lambda tags: f"nvl(nullif(to_json({tags}), 'null'), '[]')")
+        return fields.typed(path, ALERT_PAYLOAD[name].dataType)
 
-@cache
-def _fitted_columns() -> Mapping[str, Column]:
-    return {name: fit_text(name, length) for name, length in ALERT_TEXT_LENGTHS.items()}
+    return {name: field(name) for name in columns or ALERT_PAYLOAD.names}
 
 
 def fit_to_table(alerts: DataFrame) -> DataFrame:
     """Turn blank text into null, and cut long text to its column's declared length."""
-    return alerts.withColumns(dict(_fitted_columns()))
+    fitted = {name: fit_text(name, length) for name, length in ALERT_TEXT_LENGTHS.items()}
+    return alerts.selectExpr(*(f"{fitted.get(name, name)} AS {name}" for name in alerts.columns))

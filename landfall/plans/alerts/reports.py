@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from landfall.functions.numbers import fahrenheit
-from landfall.functions.times import interval_start, moment, parse_iso_time
+from landfall.functions.sql import literal, named
+from landfall.functions.times import interval_start, parse_iso_time
+from landfall.operators.evaluation import evaluate_once
 from landfall.operators.quality import fill_rates
 from landfall.operators.ranking import top_rows
 
 RECENT_DAYS = 7
 WARM_FAHRENHEIT = 70
+IS_TEMPERATURE = "trigger_type = 'temperature'"
 RECENT_COLUMNS = (
     "device_name",
     "device_model",
@@ -26,23 +28,19 @@ RECENT_COLUMNS = (
 
 
 def occurred_since(alerts: DataFrame, start: datetime) -> DataFrame:
-    return alerts.where(F.col("occurred_at") >= moment(start))
-
-
-def of_temperature(alerts: DataFrame) -> DataFrame:
-    return alerts.where(F.col("trigger_type") == "temperature")
+    return alerts.where(f"occurred_at >= {literal(start)}")
 
 
 def temperatures(alerts: DataFrame) -> DataFrame:
     """Each temperature reading on both scales, marked if it is too warm."""
     degrees = fahrenheit("trigger_sensor_value")
-    return of_temperature(alerts).select(
+    return alerts.where(IS_TEMPERATURE).selectExpr(
         "id",
         "device_name",
         "network_name",
-        F.col("trigger_sensor_value").alias("temperature_celsius"),
-        degrees.alias("temperature_fahrenheit"),
-        F.coalesce(degrees > WARM_FAHRENHEIT, F.lit(False)).alias(f"above_{WARM_FAHRENHEIT}"),
+        "trigger_sensor_value AS temperature_celsius",
+        f"{degrees} AS temperature_fahrenheit",
+        f"({degrees} > {WARM_FAHRENHEIT}) IS TRUE AS above_{WARM_FAHRENHEIT}",
         "occurred_at",
         "alert_config_name",
         "started_alerting",
@@ -52,12 +50,14 @@ def temperatures(alerts: DataFrame) -> DataFrame:
 def hourly_temperatures(alerts: DataFrame) -> DataFrame:
     """Mean, lowest and highest temperature per device name and clock hour."""
     return (
-        of_temperature(alerts)
-        .groupBy("device_name", interval_start("occurred_at", "1 hour").alias("hour"))
+        alerts.where(IS_TEMPERATURE)
+        .groupBy("device_name", *named(hour=interval_start("occurred_at", "1 hour")))
         .agg(
-            F.avg("trigger_sensor_value").alias("avg_temp_celsius"),
-            F.min("trigger_sensor_value").alias("min_temp_celsius"),
-            F.max("trigger_sensor_value").alias("max_temp_celsius"),
+            *named(
+                avg_temp_celsius="avg(trigger_sensor_value)",
+                min_temp_celsius="min(trigger_sensor_value)",
+                max_temp_celsius="max(trigger_sensor_value)",
+            )
         )
     )
 
@@ -65,59 +65,65 @@ def hourly_temperatures(alerts: DataFrame) -> DataFrame:
 def type_summary(alerts: DataFrame) -> DataFrame:
     """Count and time range of each alert type. Only the few summary rows are ranked."""
     types = alerts.groupBy("alert_type").agg(
-        F.count("*").alias("alert_count"),
-        F.min("occurred_at").alias("first_seen"),
-        F.max("occurred_at").alias("last_seen"),
+        *named(alert_count="count(*)", first_seen="min(occurred_at)", last_seen="max(occurred_at)")
     )
-    most_frequent = Window.orderBy(F.desc("alert_count"), F.asc_nulls_last("alert_type"))
-    return types.withColumn("count_rank", F.row_number().over(most_frequent))
+    rank = "row_number() OVER (ORDER BY alert_count DESC, alert_type NULLS LAST)"
+    return types.selectExpr("*", f"{rank} AS count_rank")
 
 
 def device_activity(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("device_name", "device_model", "network_name").agg(
-        F.count("*").alias("alert_count"), F.max("occurred_at").alias("last_alert")
+        *named(alert_count="count(*)", last_alert="max(occurred_at)")
     )
 
 
 def counts_by_device(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("device_name").agg(F.count("*").alias("alert_count"))
+    return alerts.groupBy("device_name").agg(*named(alert_count="count(*)"))
 
 
 def counts_by_day(alerts: DataFrame) -> DataFrame:
-    day = F.to_date("occurred_at").alias("alert_date")
-    return alerts.groupBy(day).agg(F.count("*").alias("record_count"))
+    days = alerts.groupBy(*named(alert_date="date(occurred_at)"))
+    return days.agg(*named(record_count="count(*)"))
 
 
 def newest(alerts: DataFrame, count: int) -> DataFrame:
     """The alerts that occurred last, numbered from 1; ties go to the greater id."""
-    shown = ["occurred_at", "alert_type", "device_name", "device_model"]
-    shown += ["organization_name", "network_name"]
-    timed = alerts.where(F.isnotnull("occurred_at")).select("id", *shown)
-    leaders = top_rows(timed, [F.desc("occurred_at"), F.desc("id")], count)
-    return leaders.select("id", "place", *shown)
+    timed = alerts.where("occurred_at IS NOT NULL")
+    return top_rows(timed, ["occurred_at DESC", "id DESC"], count).selectExpr(
+        "id",
+        "place",
+        "occurred_at",
+        "alert_type",
+        "device_name",
+        "device_model",
+        "organization_name",
+        "network_name",
+    )
 
 
 def column_quality(alerts: DataFrame) -> DataFrame:
-    return fill_rates(alerts, earliest=F.min("occurred_at"), latest=F.max("occurred_at"))
+    return fill_rates(alerts, earliest="min(occurred_at)", latest="max(occurred_at)")
 
 
 def load_check(alerts: DataFrame) -> DataFrame:
     """One row that shows whether a load filled the columns that reports depend on."""
-    return alerts.agg(
-        F.count("*").alias("total_records"),
-        F.count("device_name").alias("with_device_name"),
-        F.count("alert_type").alias("with_alert_type"),
-        F.count("trigger_sensor_value").alias("with_sensor_value"),
-        F.min("occurred_at").alias("earliest"),
-        F.max("occurred_at").alias("latest"),
+    return alerts.selectExpr(
+        "count(*) AS total_records",
+        "count(device_name) AS with_device_name",
+        "count(alert_type) AS with_alert_type",
+        "count(trigger_sensor_value) AS with_sensor_value",
+        "min(occurred_at) AS earliest",
+        "max(occurred_at) AS latest",
     )
 
 
 def received_since(alerts: DataFrame, start: datetime) -> DataFrame:
     """Number and time range of the alerts whose receipt time, kept as text, is not earlier."""
-    times = alerts.select(parse_iso_time("timestamp").alias("received_at"))
-    return times.where(F.col("received_at") >= moment(start)).agg(
-        F.count("*").alias("total_records"),
-        F.min("received_at").alias("earliest_timestamp"),
-        F.max("received_at").alias("latest_timestamp"),
+    # No zone is a day behind UTC, so the scan can skip older dates by their text alone.
+    candidates = alerts.where(f"timestamp >= string(date_sub({literal(start.date())}, 1))")
+    times = evaluate_once(candidates, received_at=parse_iso_time("timestamp"))
+    return times.where(f"received_at >= {literal(start)}").selectExpr(
+        "count(*) AS total_records",
+        "min(received_at) AS earliest_timestamp",
+        "max(received_at) AS latest_timestamp",
     )

@@ -1,86 +1,95 @@
 """Staged alerts: JSON lines keyed by the alert table's column names, plus the ``payload``."""
 
 from collections.abc import Mapping
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions.documents import as_any_text, as_type, json_object, member_json, shape
+from landfall.functions import fields
+from landfall.functions.conversions import to_type
+from landfall.functions.documents import is_json_object, json_object
+from landfall.functions.fields import Field, extract
+from landfall.functions.sql import Sql, named
 from landfall.functions.text import is_blank
 from landfall.functions.times import interval_start
-from landfall.operators.evaluation import row_count
+from landfall.functions.variants import spelling
+from landfall.operators.evaluation import evaluate_once, with_row_count
 from landfall.operators.ranking import top_rows
 from landfall.plans.alerts.payloads import TAG_COLUMNS
 from landfall.schemas import ALERT_METADATA, ALERT_PAYLOAD, TEXT, layout
-from landfall.sources.objects import LINE_ORIGIN, check_files, json_lines, object_lines
+from landfall.sources.objects import LINE_ORIGIN, STARTS_FILE, line_errors
 
 STAGING_FOLDER = "copy-job"
 SYNC_SECONDS = 300
 
 STAGED = layout(ALERT_METADATA, ALERT_PAYLOAD)
-_TYPED = [field for field in STAGED if field.dataType != TEXT]
+_TYPES = {column.name: column.dataType for column in STAGED if column.dataType != TEXT}
 
 
-def staged_line() -> Column:
+def staged_line() -> Sql:
     """A row of the alert table as the line that :func:`staged_alerts` reads."""
     return json_object({name: name for name in STAGED.names}, payload="payload_json")
 
 
-@cache
-def _staged_columns() -> Mapping[str, Column]:
-    columns = {field.name: as_type(f"document.{field.name}", field.dataType) for field in STAGED}
-    columns |= {name: as_any_text(f"document.{name}") for name in TAG_COLUMNS}
-    columns["payload_json"] = member_json("line", "$.payload", F.isnotnull("document.payload"))
-    return columns
-
+def _checked(lines: DataFrame, texts: Mapping[str, Field]) -> DataFrame:
+    """The ``texts`` and typed columns of each line, with ``is_alert`` and its ``errors``."""
+    as_sent = {name: fields.value(name, spelling) for name in _TYPES}
+    parsed = evaluate_once(lines, sent=extract("line", {**texts, **as_sent}))
+    typed = evaluate_once(
+        parsed, **{name: to_type(f"sent.{name}", kind) for name, kind in _TYPES.items()}
+    )
+    unconvertible = ", ".join(
+        f"IF({name} IS NULL AND NOT {is_blank(f'sent.{name}')}, '{name}', NULL)" for name in _TYPES
+    )
+    errors = line_errors("sent IS NOT NULL", f"array_compact(array({unconvertible}))")
+    return typed.selectExpr(
+        *LINE_ORIGIN.names,
+        *(f"sent.{name}" for name in texts),
+        *_TYPES,
+        "sent IS NOT NULL AS is_alert",
+        f"{errors} AS errors",
+    )
 
-def staged_alerts(objects: DataFrame) -> DataFrame:
-    """One alert per line that is a JSON object. A value that won't convert becomes null."""
-    lines = json_lines(object_lines(objects), shape(*STAGED.names, payload=shape()))
-    columns = _staged_columns()
-    return lines.withColumns(dict(columns)).select(*columns, *LINE_ORIGIN.names)
 
+def staged_alerts(lines: DataFrame) -> DataFrame:
+    """Each line's alert columns, whether it ``is_alert`` at all, and its ``errors``.
 
-@cache
-def _bad_values() -> Column:
-    names = []
-    for field in _TYPED:
-        value = f"document.{field.name}"
-        is_bad = F.isnull(as_type(value, field.dataType)) & ~is_blank(as_any_text(value))
-        names.append(F.when(is_bad, field.name))
-    return F.array_compact(F.array(*names))
+    A value that won't convert becomes null and is listed as an error; its row stays.
+    """
+    texts = {name: fields.text(name) for name in STAGED.names if name not in _TYPES}
+    texts |= {name: fields.value(name, spelling) for name in TAG_COLUMNS}
+    return _checked(lines, {**texts, "payload_json": fields.json("payload")})
 
 
-def check_staged_files(objects: DataFrame) -> DataFrame:
-    """Rows and errors of each file, including the values that aren't of their column's type."""
-    return check_files(objects, shape(*(field.name for field in _TYPED)), _bad_values())
+def check_staged(lines: DataFrame) -> DataFrame:
+    """The ``errors`` that :func:`staged_alerts` would find, without reading the text columns."""
+    return _checked(lines, {})
 
 
 def newest_errors(errors: DataFrame, count: int) -> DataFrame:
     """The errors of the most recently written files, in the order of their lines."""
     position = ["object_key", "line_no", "column_name"]
-    dated = errors.select(*position, "reason", F.col("last_modified").alias("failed_at"))
-    return top_rows(dated, [F.desc("failed_at"), *position], count)
+    dated = errors.selectExpr(*position, "reason", "last_modified AS failed_at")
+    return top_rows(dated, ["failed_at DESC", *position], count)
 
 
-def sync_cycles(objects: DataFrame, alerts: DataFrame, seconds: int = SYNC_SECONDS) -> DataFrame:
+def sync_cycles(lines: DataFrame, alerts: DataFrame, seconds: int = SYNC_SECONDS) -> DataFrame:
     """What each cycle of a periodic sync loads, and how many rows ``alerts`` has afterwards.
 
     A file is loaded by the first cycle strictly after it was written. The running total is
-    taken over one row per cycle, of which there are at most 288 a day.
+    taken over one row per cycle, of which there are 288 a day however many files arrive.
     """
-    length = f"{seconds} seconds"
-    cycle_at = interval_start("last_modified", length) + F.expr(f"INTERVAL {length}")
-    bad_lines = F.size(F.filter("errors", lambda error: error["reason"] == "bad_line"))
+    length = f"{seconds:d} seconds"
     cycles = (
-        check_files(objects)
-        .groupBy(cycle_at.alias("cycle_at"))
+        evaluate_once(lines, is_alert=is_json_object("line"))
+        .groupBy(*named(cycle_at=f"{interval_start('last_modified', length)} + INTERVAL {length}"))
         .agg(
-            F.count("*").alias("files"),
-            F.sum("rows").alias("rows_loaded"),
-            F.sum(bad_lines).alias("bad_lines"),
+            *named(
+                files=f"count_if({STARTS_FILE})",
+                rows_loaded="count_if(is_alert)",
+                bad_lines="count_if(line IS NOT NULL AND NOT is_alert)",
+            )
         )
     )
-    loaded_so_far = F.sum("rows_loaded").over(Window.orderBy("cycle_at"))
-    return cycles.withColumn("total_records", row_count(alerts) + loaded_so_far)
+    return with_row_count(cycles, "at_start", alerts).selectExpr(
+        *cycles.columns, "at_start + sum(rows_loaded) OVER (ORDER BY cycle_at) AS total_records"
+    )

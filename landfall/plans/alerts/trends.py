@@ -1,38 +1,48 @@
 """Analyses over the whole alert history."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions.text import empty_to_null
+from landfall.functions.sql import named
 from landfall.functions.times import interval_start, seconds_between
 from landfall.operators.ranking import first_per_key
 from landfall.operators.sequences import exact_median, with_previous
-from landfall.plans.alerts.reports import of_temperature
+from landfall.plans.alerts.reports import IS_TEMPERATURE
 
+# Seconds from an alert's occurrence to its load; negative if the sender's clock is ahead.
+LOAD_LAG = seconds_between("occurred_at", "ingestion_timestamp")
 LAG_PERCENTILES = (50, 95, 99)
 # Estimated ranks are off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 
 
-def load_lag() -> Column:
-    """Seconds from an alert's occurrence to its load; negative if the sender's clock is ahead."""
-    return seconds_between("occurred_at", "ingestion_timestamp")
-
-
 def lag_percentiles(alerts: DataFrame) -> DataFrame:
     """Estimated percentiles of the load lag, from sketches that tasks build and then merge."""
-    shares = [percentile / 100 for percentile in LAG_PERCENTILES]
-    groups = (
-        alerts.where(F.isnotnull("occurred_at"))
-        .select("source", "alert_type", load_lag().cast("double").alias("lag"))
+    shares = ", ".join(str(percentile / 100) for percentile in LAG_PERCENTILES)
+    estimates = f"percentile_approx(double({LOAD_LAG}), array({shares}), {PERCENTILE_ACCURACY})"
+    return (
+        alerts.where("occurred_at IS NOT NULL")
         .groupBy("source", "alert_type")
-        .agg(
-            F.count("*").alias("records"),
-            F.percentile_approx("lag", shares, PERCENTILE_ACCURACY).alias("lags"),
+        .agg(*named(records="count(*)", lags=estimates))
+        .selectExpr(
+            "* EXCEPT (lags)",
+            *(f"lags[{place}] AS p{rank}_seconds" for place, rank in enumerate(LAG_PERCENTILES)),
+        )
+    )
+
+
+def lag_by_interval(alerts: DataFrame, length: str) -> DataFrame:
+    """Mean and longest lag of the alerts loaded in each clock interval. Takes a stream too."""
+    lags = alerts.select(
+        *named(window_start=interval_start("ingestion_timestamp", length), lag=LOAD_LAG)
+    )
+    return lags.groupBy("window_start").agg(
+        *named(
+            records="count(*)",
+            timed_records="count(lag)",
+            avg_lag_seconds="try_divide(double(sum(lag)), count(lag))",
+            max_lag_seconds="double(max(lag))",
         )
     )
-    named = {f"p{percentile}_seconds": F.get("lags", i) for i, percentile in enumerate(LAG_PERCENTILES)}
-    return groups.withColumns(named).drop("lags")
 
 
 def daily_temperatures(alerts: DataFrame) -> DataFrame:
@@ -40,35 +50,35 @@ def daily_temperatures(alerts: DataFrame) -> DataFrame:
 
     Rows that share an alert id are one reading, for which the row with the least id stands.
     """
-    alert_id = empty_to_null("alert_id")
-    rows = (
-        of_temperature(alerts)
-        .where(F.isnotnull("trigger_sensor_value") & F.isnotnull("occurred_at"))
-        .select(
-            alert_id.alias("alert_id"),
-            F.when(F.isnull(alert_id), F.col("id")).alias("own_id"),
-            "id",
-            "network_id",
-            "device_serial",
-            F.to_date("occurred_at").alias("reading_date"),
-            F.col("trigger_sensor_value").alias("celsius"),
-        )
+    rows = alerts.where(
+        f"{IS_TEMPERATURE} AND trigger_sensor_value IS NOT NULL AND occurred_at IS NOT NULL"
+    ).selectExpr(
+        "alert_id",
+        "IF(alert_id != '', NULL, id) AS own_id",
+        "id",
+        "network_id",
+        "device_serial",
+        "date(occurred_at) AS reading_date",
+        "trigger_sensor_value AS celsius",
     )
     days = (
         first_per_key(rows, ["alert_id", "own_id"], ["id"])
         .groupBy("network_id", "reading_date")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("device_serial").alias("devices"),
-            F.avg("celsius").alias("avg_celsius"),
-            F.min("celsius").alias("min_celsius"),
-            F.max("celsius").alias("max_celsius"),
-            F.sum("celsius").alias("sum_celsius"),
+            *named(
+                readings="count(*)",
+                devices="count(DISTINCT device_serial)",
+                avg_celsius="avg(celsius)",
+                min_celsius="min(celsius)",
+                max_celsius="max(celsius)",
+                total="sum(celsius)",
+            )
         )
     )
-    week = Window.partitionBy("network_id").orderBy(F.unix_date("reading_date")).rangeBetween(-6, 0)
-    week_mean = F.sum("sum_celsius").over(week) / F.sum("readings").over(week)
-    return days.withColumn("week_avg_celsius", week_mean).drop("sum_celsius")
+    week = "OVER (PARTITION BY network_id ORDER BY unix_date(reading_date) RANGE 6 PRECEDING)"
+    return days.selectExpr(
+        "* EXCEPT (total)", f"sum(total) {week} / sum(readings) {week} AS week_avg_celsius"
+    )
 
 
 def alert_frequency(alerts: DataFrame) -> DataFrame:
@@ -78,31 +88,25 @@ def alert_frequency(alerts: DataFrame) -> DataFrame:
     computed from all of a device's alerts in one place.
     """
     series = ["device_serial", "alert_type"]
-    distinct = alerts.select(*series, "occurred_at")
-    for name in distinct.columns:
-        distinct = distinct.where(F.isnotnull(name))
-    spaced = with_previous(distinct.distinct(), series, "occurred_at").select(
-        *series,
-        "occurred_at",
-        seconds_between("previous.occurred_at", "occurred_at").cast("double").alias("gap"),
-    )
+    moment = [*series, "occurred_at"]
+    known = alerts.where(" AND ".join(f"{name} IS NOT NULL" for name in moment))
+    distinct = known.selectExpr(*moment).distinct()
+    gap = seconds_between("previous.occurred_at", "occurred_at")
+    spaced = with_previous(distinct, series, "occurred_at").selectExpr(*moment, f"{gap} AS gap")
     activity = (
-        spaced.groupBy(*series, interval_start("occurred_at", "1 hour").alias("hour"))
-        .agg(F.count("*").alias("alerts"), F.max("gap").alias("gap"))
+        spaced.groupBy(*series, *named(day="date(occurred_at)", hour="hour(occurred_at)"))
+        .agg(*named(alerts="count(*)", gap="max(gap)"))
         .groupBy(*series)
         .agg(
-            F.sum("alerts").alias("alerts"),
-            F.count_distinct(F.to_date("hour")).alias("active_days"),
-            F.max("alerts").alias("busiest_hour_alerts"),
-            F.max("gap").alias("max_gap_seconds"),
+            *named(
+                alerts="sum(alerts)",
+                active_days="count(DISTINCT day)",
+                busiest_hour_alerts="max(alerts)",
+                longest_gap="double(max(gap))",
+            )
         )
     )
     medians = exact_median(spaced, series, "gap", "median_gap_seconds")
-    return activity.join(medians, series, "left").select(
-        *series,
-        "alerts",
-        "active_days",
-        "busiest_hour_alerts",
-        "median_gap_seconds",
-        "max_gap_seconds",
+    return activity.join(medians, series, "left").selectExpr(
+        "* EXCEPT (longest_gap)", "longest_gap AS max_gap_seconds"
     )

@@ -3,68 +3,62 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.functions import quoted
+from landfall.functions.numbers import fahrenheit
+from landfall.functions.sql import Sql, literal, literals
+from landfall.functions.times import utc_now
 from landfall.operators.joins import missing_from
 from landfall.operators.quality import labelled_union
-from landfall.plans.alerts.reports import RECENT_COLUMNS, RECENT_DAYS
+from landfall.plans.alerts.reports import IS_TEMPERATURE, RECENT_COLUMNS, RECENT_DAYS
 from landfall.plans.alerts.table import SORT_ORDER
 from landfall.schemas import NETWORK_ALERTS
-from landfall.sources.catalog import create_external_table, create_schema
+from landfall.sources.catalog import create_external_table
 from landfall.sources.workspace import Workspace
 
 OBJECTS = ("alerts", "recent_alerts", "temperature_alerts")
 
-_RECENT_VIEW = """
-CREATE OR REPLACE VIEW {schema}.recent_alerts AS
-SELECT {columns}
-FROM {schema}.alerts
-WHERE occurred_at >= {now} - INTERVAL {days} DAYS
-"""
-_TEMPERATURE_VIEW = """
-CREATE OR REPLACE VIEW {schema}.temperature_alerts AS
-SELECT device_name, network_name,
-       trigger_sensor_value AS temperature_celsius,
-       round(round(trigger_sensor_value * 9 / 5 + 32, 10), 2) AS temperature_fahrenheit,
-       occurred_at, alert_config_name, started_alerting
-FROM {schema}.alerts
-WHERE trigger_type = 'temperature'
-"""
 
-
-def set_up(alerts: DataFrame, work: Workspace, now: datetime | None) -> None:
+def set_up(alerts: DataFrame, work: Workspace, now: datetime | None) -> Sql:
     """Create what is absent, add the alerts that the table lacks, and renew both views.
 
     The view of recent alerts looks back from ``now`` or, without it, from when it is queried.
+    Returns the schema's name.
     """
-    spark = work.spark
-    schema = quoted(work.catalog_schema)
-    location = f"{work.folder.uri}/catalog"
-    create_schema(spark, work.catalog_schema, location)
-    create_external_table(spark, f"{schema}.alerts", NETWORK_ALERTS, f"{location}/alerts")
-
-    stored = spark.table(f"{schema}.alerts")
-    new = missing_from(alerts, stored, ["id"]) if stored.inputFiles() else alerts
-    new.select(*NETWORK_ALERTS.names).orderBy(*SORT_ORDER).write.insertInto(f"{schema}.alerts")
+    spark, schema = work.spark, work.create_schema()
+    table = f"{schema}.alerts"
+    is_new = not work.folder.contains("catalog/alerts")
+    create_external_table(spark, table, NETWORK_ALERTS, f"{work.folder.uri}/catalog/alerts")
+    absent = alerts if is_new else missing_from(alerts, spark.table(table), ["id"])
+    absent.orderBy(*SORT_ORDER).write.insertInto(table)
 
-    clock = f"TIMESTAMP_NTZ '{now}'" if now else "convert_timezone('UTC', localtimestamp())"
-    columns = ", ".join(RECENT_COLUMNS)
-    spark.sql(_RECENT_VIEW.format(schema=schema, columns=columns, now=clock, days=RECENT_DAYS))
-    spark.sql(_TEMPERATURE_VIEW.format(schema=schema))
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {schema}.recent_alerts AS
+        SELECT {", ".join(RECENT_COLUMNS)}
+        FROM {table}
+        WHERE occurred_at >= {literal(now) if now else utc_now()} - INTERVAL {RECENT_DAYS} DAYS
+    """)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {schema}.temperature_alerts AS
+        SELECT device_name, network_name,
+               trigger_sensor_value AS temperature_celsius,
+               {fahrenheit("trigger_sensor_value")} AS temperature_fahrenheit,
+               occurred_at, alert_config_name, started_alerting
+        FROM {table}
+        WHERE {IS_TEMPERATURE}
+    """)
+    return schema
 
 
-def describe(spark: SparkSession, schema: str) -> DataFrame:
+def describe(spark: SparkSession, schema: Sql) -> DataFrame:
     """Kind, columns and size of the table and the views, as the catalog has them."""
 
-    def entry(name: str) -> DataFrame:
+    def entry(name: Sql) -> DataFrame:
         rows = spark.table(name)
         kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
-        return rows.agg(
-            F.lit(kind).alias("kind"),
-            F.lit(rows.columns).alias("column_names"),
-            F.count("*").alias("row_count"),
+        return rows.selectExpr(
+            f"'{kind}' AS kind",
+            f"array({literals(rows.columns)}) AS column_names",
+            "count(*) AS row_count",
         )
 
-    entries = {name: entry(quoted(schema, name)) for name in OBJECTS}
-    return labelled_union(entries, "object_name")
+    return labelled_union({name: entry(f"{schema}.{name}") for name in OBJECTS}, "object_name")

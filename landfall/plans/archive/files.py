@@ -3,41 +3,45 @@
 import hashlib
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from landfall.functions.sql import literal, named
+from landfall.functions.text import first_group
 from landfall.schemas import BIGINT, TEXT, layout
 
 COPIES = layout(source_key=TEXT, dest_key=TEXT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
+# A task spends its time waiting for a remote store, so it keeps this many files under way.
+REMOTE_COPIES_AT_ONCE = 16
 
 
 def inventory(objects: DataFrame) -> DataFrame:
     """Files and bytes per top-level folder and day of modification."""
-    size = F.length("content")
-    return objects.groupBy(
-        F.regexp_extract("object_key", r"\A([^/]*)/", 1).alias("folder"),
-        F.to_date("last_modified").alias("modified_date"),
-    ).agg(
-        F.count_if(size > 0).alias("files"),
-        F.count_if(size == 0).alias("empty_files"),
-        F.sum(size).alias("total_bytes"),
-        F.min(F.when(size > 0, F.col("object_key"))).alias("first_key"),
-        F.max("last_modified").alias("newest"),
+    folder = first_group("object_key", r"\A([^/]*)/")
+    return (
+        objects.selectExpr("object_key", "last_modified", "length(content) AS size")
+        .groupBy(*named(folder=folder, modified_date="date(last_modified)"))
+        .agg(
+            *named(
+                files="count_if(size > 0)",
+                empty_files="count_if(size = 0)",
+                total_bytes="sum(size)",
+                first_key="min(IF(size > 0, object_key, NULL))",
+                newest="max(last_modified)",
+            )
+        )
     )
 
 
 def moved_keys(objects: DataFrame, source_folder: str, dest_folder: str) -> DataFrame:
     """Each object of a folder with the ``dest_key`` of the same relative path in another."""
-    relative = F.substr("object_key", F.lit(len(source_folder) + 1))
-    return objects.select(
-        F.col("object_key").alias("source_key"),
-        F.concat(F.lit(dest_folder), relative).alias("dest_key"),
-        "content",
-    )
+    dest_key = f"concat({literal(dest_folder)}, substring(object_key, {len(source_folder) + 1}))"
+    return objects.selectExpr("object_key AS source_key", f"{dest_key} AS dest_key", "content")
 
 
 def write_files(objects: DataFrame, root_uri: str) -> DataFrame:
@@ -46,31 +50,34 @@ def write_files(objects: DataFrame, root_uri: str) -> DataFrame:
     Gives one row of :data:`COPIES` per file: size and digest of what was read back, or the
     error. Spark's writers can't name their files, so tasks write them through Arrow. A task
     that is repeated writes the same bytes to the same names.
+
+    A part of a key that is empty or only dots can't be a file name and could lead out of the
+    root, so it is stored with a ``%`` in front.
     """
     schema = to_arrow_schema(COPIES)
-    arrow_uri = re.sub(r"\As3[an]:", "s3:", root_uri)
+    arrow_uri = quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe=":/@")
+    at_once = REMOTE_COPIES_AT_ONCE
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(arrow_uri)
 
-        def copy(key: str, content: bytes) -> dict:
-            if {"", ".", ".."} & set(key.split("/")):
-                return {"error": "the key is not a plain relative path"}
-            path = f"{root}/{key}"
+        def copy(row: dict) -> dict:
+            path = root + re.sub(r"/(?=%*\.{0,2}(?:/|\Z))", "/%", f"/{row['dest_key']}")
             try:
                 files.create_dir(path.rsplit("/", 1)[0])
                 with files.open_output_stream(path, compression=None) as target:
-                    target.write(content)
-                with files.open_input_stream(path, compression=None) as stored:
+                    target.write(row["content"])
+                with files.open_input_file(path) as stored:
                     written = stored.read()
             except (OSError, pa.ArrowInvalid) as error:
-                return {"error": str(error)}
-            if written != content:
-                return {"error": "the copy differs from its source"}
-            return {"size_bytes": len(written), "sha256": hashlib.sha256(written).hexdigest()}
+                return row | {"error": str(error)}
+            if written != row["content"]:
+                return row | {"error": "the copy differs from its source"}
+            return row | {"size_bytes": len(written), "sha256": hashlib.sha256(written).hexdigest()}
 
-        for batch in batches:
-            rows = [row | copy(row["dest_key"], row["content"]) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        with ThreadPoolExecutor(at_once) as pool:
+            for_each = map if isinstance(files, LocalFileSystem) else pool.map
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(for_each(copy, batch.to_pylist())), schema)
 
-    return objects.select("source_key", "dest_key", "content").mapInArrow(copy_all, COPIES)
+    return objects.selectExpr("source_key", "dest_key", "content").mapInArrow(copy_all, COPIES)

@@ -1,26 +1,33 @@
 """Entry points for the object store and the webhook archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from landfall.functions import fields
 from landfall.functions.documents import json_object
+from landfall.functions.sql import literals
 from landfall.operators.evaluation import cached, together, totals
+from landfall.operators.joins import missing_from
+from landfall.operators.profile import field_kinds
 from landfall.plans.archive import files, profiles
-from landfall.plans.archive.payloads import ARCHIVE_FOLDER
+from landfall.plans.archive.payloads import ARCHIVE_FOLDER, payload_keys
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import read_objects, read_table
+from landfall.sources.datasets import OBJECTS, Inputs
 from landfall.sources.folders import Folder
 from landfall.sources.objects import non_empty
-from landfall.sources.tables import LINES
 from landfall.sources.workspace import Workspace
 
 RAW_FOLDER = "raw"
 COPY_FOLDER = "historical"
 
 
+def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return inputs.lines(inputs.objects(ARCHIVE_FOLDER))
+
+
 def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the object store, to see which folders receive files and how many."""
-    return files.inventory(read_table(spark, data_dir, "bucket_objects"))
+    return files.inventory(Inputs(spark, data_dir).table(OBJECTS))
 
 
 def history_archive_copy(
@@ -35,20 +42,21 @@ def history_archive_copy(
     Returns size and digest of each copy as read back. A file that fails is recorded, and the
     next run tries it again. The default destination is ``store`` in the work folder.
     """
-    work = Workspace(spark, "history_archive_copy", settings)
+    work, inputs = Workspace(spark, "history_archive_copy", settings), Inputs(spark, data_dir)
     root = Folder(spark, destination or work.folder.child("store")).uri
     manifest = work.table("archive_copies", files.COPIES, key=["source_key"])
-    archive = non_empty(read_objects(spark, data_dir, ARCHIVE_FOLDER))
-    done = manifest.read(before=work.label).where(F.isnull("error"))
-    pending = files.moved_keys(archive, ARCHIVE_FOLDER, COPY_FOLDER).join(done, "source_key", "anti")
-    tried = manifest.scan([manifest.upsert(files.write_files(pending, root), work.label)])
-    work.report("copy", **totals(tried, copied=F.count("sha256"), errors=F.count("error")))
-    return manifest.read().where(F.isnull("error")).drop("error")
+    archive = inputs.spread(non_empty(inputs.objects(ARCHIVE_FOLDER)), OBJECTS)
+    done = manifest.read(before=work.label).where("error IS NULL")
+    wanted = files.moved_keys(archive, ARCHIVE_FOLDER, COPY_FOLDER)
+    outcomes = files.write_files(missing_from(wanted, done, ["source_key"]), root)
+    tried = manifest.scan([manifest.upsert(outcomes, work.label)])
+    work.report("copy", **totals(tried, copied="count(sha256)", errors="count(error)"))
+    return manifest.read().where("error IS NULL").drop("error")
 
 
 def history_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archived payloads that hold each field, so that gaps are known before a load."""
-    return profiles.field_profile(read_objects(spark, data_dir, ARCHIVE_FOLDER))
+    return profiles.field_profile(_archived_lines(spark, data_dir))
 
 
 def history_sampled_profile(
@@ -59,13 +67,13 @@ def history_sampled_profile(
     sample_files: int = profiles.SAMPLE_FILES,
 ) -> DataFrame:
     """Estimate how common each field is while parsing only a few thousand archive files."""
-    work = Workspace(spark, "history_sampled_profile", settings)
-    archive = read_objects(spark, data_dir, ARCHIVE_FOLDER)
-    whole = totals(archive, files=F.count("*"), size=F.sum(F.length("content")))
-    sample = profiles.sample_files(archive, whole["files"], whole["size"] or 0, sample_files)
-    payloads = work.keep("sampled_payload_keys", profiles.weighted_keys(sample))
+    work, inputs = Workspace(spark, "history_sampled_profile", settings), Inputs(spark, data_dir)
+    archive = inputs.objects(ARCHIVE_FOLDER)
+    whole = totals(archive, files="count(*)", size="coalesce(sum(length(content)), 0)")
+    sample = profiles.sample_files(archive, whole["files"], whole["size"], sample_files)
+    payloads = work.keep("sampled_payload_keys", payload_keys(inputs.lines(sample)).drop("line"))
     drawn = totals(
-        payloads, files_sampled=F.count_distinct("object_key"), payloads_sampled=F.count("*")
+        payloads, files_sampled="count(DISTINCT object_key)", payloads_sampled="count(*)"
     )
     work.report("sample", files_in_all=whole["files"], **drawn)
     return profiles.estimated_presence(payloads)
@@ -73,7 +81,7 @@ def history_sampled_profile(
 
 def history_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the archived payloads down by alert type and by trigger type."""
-    return profiles.type_shares(read_objects(spark, data_dir, ARCHIVE_FOLDER))
+    return profiles.type_shares(_archived_lines(spark, data_dir))
 
 
 def history_sample_payloads(
@@ -81,13 +89,14 @@ def history_sample_payloads(
 ) -> DataFrame:
     """Keep one example payload per alert type as JSON, to document the shapes that occur."""
     work = Workspace(spark, "history_sample_payloads", settings)
-    firsts = profiles.first_of_each_type(read_objects(spark, data_dir, ARCHIVE_FOLDER))
-    names = ["alert_type", "object_key", "line_no"]
+    firsts = profiles.first_of_each_type(_archived_lines(spark, data_dir))
+    names = ("alert_type", "object_key", "line_no")
     line = json_object({name: name for name in names}, payload="payload_json")
-    table = work.table("payload_samples", LINES, file_format="text")
-    stored = table.scan([table.replace(firsts.select(line.alias("value")), work.label)])
-    samples = stored.select(F.json_tuple("value", *names, "payload").alias(*names, "payload_json"))
-    return samples.withColumn("line_no", F.col("line_no").cast("int"))
+    stored = work.keep("payload_samples", firsts.selectExpr(f"{line} AS value"), file_format="text")
+    members = {name: fields.text(name) for name in names} | {"json": fields.json("payload")}
+    return stored.selectExpr(f"inline(array({fields.extract('value', members)}))").selectExpr(
+        "alert_type", "object_key", "int(line_no) AS line_no", "json AS payload_json"
+    )
 
 
 def raw_payload_profile(
@@ -98,24 +107,25 @@ def raw_payload_profile(
     The unreadable files are listed in ``unreadable_raw_files``, and the first documents by key
     are kept in ``raw_examples``.
     """
-    work = Workspace(spark, "raw_payload_profile", settings)
-    objects = read_objects(spark, data_dir, RAW_FOLDER)
-    documents = profiles.raw_documents(objects)
-
-    with cached(documents.drop("text")) as checked:
-
-        def keep_examples() -> list[str]:
-            first = checked.where("is_readable").orderBy("object_key").take(examples)
-            keys = [row.object_key for row in first]
-            line = json_object({"object_key": "object_key"}, document="text").alias("value")
-            chosen = documents.where(F.col("object_key").isin(keys))
-            lines = chosen.orderBy("object_key").limit(examples).select(line)
-            work.table("raw_examples", LINES, file_format="text").replace(lines, work.label)
-            return keys
-
-        unreadable = checked.where("NOT is_readable").select("object_key")
-        shown, failures, _ = together(
-            spark, keep_examples, unreadable.count, lambda: work.keep("unreadable_raw_files", unreadable)
+    work, inputs = Workspace(spark, "raw_payload_profile", settings), Inputs(spark, data_dir)
+    objects = inputs.objects(RAW_FOLDER)
+    checked = profiles.raw_documents(inputs.spread(objects, OBJECTS)).drop("text")
+    readable, unreadable = checked.where("kinds IS NOT NULL"), checked.where("kinds IS NULL")
+
+    def keep_examples() -> list[str]:
+        keys = [key for key, _ in readable.orderBy("object_key").take(examples)]
+        chosen = objects.where(f"object_key IN ({literals(keys) or 'NULL'})")
+        line = json_object({"object_key": "object_key"}, document="text")
+        lines = profiles.raw_documents(chosen).selectExpr(f"{line} AS value")
+        work.keep("raw_examples", lines.orderBy("value").limit(examples), file_format="text")
+        return keys
+
+    with cached(checked):
+        profile, failures, shown = together(
+            spark,
+            lambda: work.keep("raw_field_kinds", field_kinds(readable, "kinds")),
+            lambda: work.keep("unreadable_raw_files", unreadable.drop("kinds")).count(),
+            keep_examples,
         )
     work.report("documents", unreadable_files=failures, examples=shown)
-    return profiles.raw_profile(objects)
+    return profile

@@ -1,31 +1,45 @@
-"""Archived webhooks: lines that hold a payload, either bare or inside an envelope."""
+"""Archived webhooks: lines that hold a payload, either bare or inside an envelope.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The payload is the line's member ``payload`` if that is an object, and otherwise the line itself.
+"""
 
-from landfall.functions.documents import parse_document, shape
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import OPEN_OBJECT, object_keys, parse_document
+from landfall.functions.fields import Field, extract
+from landfall.functions.sql import Sql, let
 from landfall.functions.text import strip_blanks
 from landfall.operators.evaluation import evaluate_once
-from landfall.sources.objects import json_lines, object_lines
 
 ARCHIVE_FOLDER = "webhook-data"
 
 
-def archived_payloads(objects: DataFrame, expected: str = shape()) -> DataFrame:
-    """One row per line that is a JSON object, with its ``payload`` parsed to the given shape.
+def with_payload_json(lines: DataFrame) -> DataFrame:
+    """Add the whole payload as ``payload_json``; null if the line is no JSON object."""
+    envelope = extract("line", {"inside": fields.json("payload")})
+    unwrapped = f"""CASE
+        WHEN startswith(_envelope.inside, '{{') THEN _envelope.inside
+        WHEN _envelope IS NOT NULL THEN {strip_blanks("line")} END"""
+    return evaluate_once(lines, payload_json=let("_envelope", envelope, unwrapped))
+
+
+def payload_keys(lines: DataFrame) -> DataFrame:
+    """The lines that hold a payload, each with that payload's top-level ``keys``."""
+    wrapped = parse_document("line", f"struct<payload: {OPEN_OBJECT}>")
+    keys = f"coalesce(map_keys({wrapped}.payload), {object_keys('line')})"
+    return evaluate_once(lines, keys=keys).where("keys IS NOT NULL")
+
 
-    The payload is the line's member of that name if that is an object (``is_wrapped``), and
-    otherwise the line itself.
-    """
-    envelopes = json_lines(object_lines(objects), shape(payload=expected))
-    return evaluate_once(
-        envelopes,
-        is_wrapped=F.isnotnull("document.payload"),
-        payload=F.coalesce("document.payload", parse_document("line", expected)),
-    ).drop("document")
+def extract_payload(text: Sql, wanted: Mapping[str, Field], **outer: Field) -> Sql:
+    """A struct of the payload's ``wanted`` fields, after any ``outer`` ones of the whole line."""
+    wrapped = extract(text, outer | fields.below("payload", wanted), within="payload")
+    return f"coalesce({wrapped}, {extract(text, {**outer, **wanted})})"
 
 
-def payload_json() -> Column:
-    """The whole payload of a row of :func:`archived_payloads` as JSON."""
-    inner = F.get_json_object("line", "$.payload")
-    return F.when(F.col("is_wrapped"), inner).otherwise(strip_blanks("line"))
+def payload_values(lines: DataFrame, wanted: Mapping[str, Field]) -> DataFrame:
+    """The lines that hold a payload, with its wanted fields as further columns."""
+    found = evaluate_once(lines, _found=extract_payload("line", wanted))
+    return found.where("_found IS NOT NULL").selectExpr(*lines.columns, "_found.*")

@@ -1,65 +1,56 @@
 """What archived payloads look like, found out before a table is designed or loaded."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions import ColumnOrName
-from landfall.functions.documents import (
-    OPEN_OBJECT,
-    as_any_text,
-    is_json_object,
-    list_of,
-    parse_document,
-    shape,
-)
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import OPEN_OBJECT, parse_document
 from landfall.functions.encoding import utf8_text
 from landfall.functions.numbers import percent
+from landfall.functions.sql import Sql, literal, struct
+from landfall.functions.variants import any_text, is_sent, member
 from landfall.operators.evaluation import evaluate_once
-from landfall.operators.profile import field_kinds, field_presence, tally
+from landfall.operators.profile import field_presence, member_kinds, tally
 from landfall.operators.ranking import first_per_key
-from landfall.plans.alerts.payloads import REQUIRED_KEYS, first_trigger
-from landfall.plans.archive.payloads import archived_payloads, payload_json
+from landfall.plans.alerts.payloads import REQUIRED_KEYS, TRIGGERS
+from landfall.plans.archive.payloads import payload_keys, payload_values, with_payload_json
 
 # With this many files the standard error of a share stays below one percentage point.
 SAMPLE_FILES = 4000
 
 
-def _type_name(value: ColumnOrName) -> Column:
-    return F.coalesce(as_any_text(value), F.lit("unknown"))
+def _type_name(value: Sql) -> Sql:
+    return f"coalesce({any_text(value)}, 'unknown')"
+
+
+def _first_trigger_type(triggers: Sql) -> Sql:
+    first = f"try_variant_get({triggers}, '$[0]')"
+    return f"IF({is_sent(first)}, {_type_name(member(first, 'trigger.type'))}, NULL)"
 
 
-def field_profile(objects: DataFrame) -> DataFrame:
+def field_profile(lines: DataFrame) -> DataFrame:
     """How many payloads hold each top-level key, and whether it is optional or required."""
-    keys = F.json_object_keys(payload_json())
-    return field_presence(archived_payloads(objects), keys, REQUIRED_KEYS)
+    return field_presence(payload_keys(lines), "keys", REQUIRED_KEYS)
 
 
-def type_shares(objects: DataFrame) -> DataFrame:
+def type_shares(lines: DataFrame) -> DataFrame:
     """Number and share of payloads per alert type, and per type of their first trigger."""
-
-    def trait(dimension: str, value: ColumnOrName) -> Column:
-        return F.struct(F.lit(dimension).alias("dimension"), _type_name(value).alias("type_name"))
-
-    expected = shape("alertType", alertData=shape(triggerData=list_of(shape(trigger=shape("type")))))
-    alert_type = trait("alert_type", "payload.alertType")
-    trigger_type = trait("trigger_type", first_trigger("payload")["trigger"]["type"])
-    has_trigger = F.size("payload.alertData.triggerData") > 0
-    traits = F.when(has_trigger, F.array(alert_type, trigger_type)).otherwise(F.array(alert_type))
-    return tally(archived_payloads(objects, expected), traits).select(
-        "trait.*",
-        F.col("holders").alias("payload_count"),
-        percent("holders", "documents").alias("pct"),
+    dimensions = {
+        "alert_type": fields.value("alertType", _type_name),
+        "trigger_type": fields.value(TRIGGERS, _first_trigger_type),
+    }
+    pairs = ", ".join(struct(dimension=literal(name), type_name=name) for name in dimensions)
+    traits = f"filter(array({pairs}), _pair -> _pair.type_name IS NOT NULL)"
+    return tally(payload_values(lines, dimensions), traits).selectExpr(
+        "trait.*", "holders AS payload_count", f"{percent('holders', 'documents')} AS pct"
     )
 
 
-def first_of_each_type(objects: DataFrame) -> DataFrame:
+def first_of_each_type(lines: DataFrame) -> DataFrame:
     """The first payload of each alert type, by object key and then by line."""
     position = ["object_key", "line_no"]
-    typed = archived_payloads(objects, shape("alertType")).select(
-        _type_name("payload.alertType").alias("alert_type"), *position, "line", "is_wrapped"
-    )
+    typed = payload_values(lines, {"alert_type": fields.value("alertType", _type_name)})
     firsts = first_per_key(typed, ["alert_type"], position)
-    return firsts.select("alert_type", *position, payload_json().alias("payload_json"))
+    return with_payload_json(firsts).selectExpr("alert_type", *position, "payload_json")
 
 
 def sample_files(objects: DataFrame, files: int, total_bytes: int, target: int) -> DataFrame:
@@ -68,33 +59,20 @@ def sample_files(objects: DataFrame, files: int, total_bytes: int, target: int)
     A few large files may hold most payloads, so a file's chance of being drawn rises with its
     size. The weight undoes that. ``files`` and ``total_bytes`` describe all the objects.
     """
-    share = F.greatest(F.lit(1 / max(files, 1)), F.length("content") / max(total_bytes, 1))
-    chance = F.least(F.lit(1.0), share * target)
-    lot = F.shiftrightunsigned(F.xxhash64("object_key"), 11) / 2**53
-    return objects.where(lot < chance).withColumn("weight", 1 / chance)
-
-
-def weighted_keys(sample: DataFrame) -> DataFrame:
-    """The ``keys`` of each payload in a sample of files, with its file's key and weight."""
-    keys = F.json_object_keys(payload_json()).alias("keys")
-    return archived_payloads(sample).select("object_key", "weight", keys)
+    share = f"greatest(1 / {max(files, 1)}, length(content) / {max(total_bytes, 1)})"
+    chance = f"least(1, {share} * {target:d})"
+    lot = "shiftrightunsigned(xxhash64(object_key), 11) / pow(2, 53)"
+    return objects.where(f"{lot} < {chance}").selectExpr("*", f"1 / {chance} AS weight")
 
 
 def estimated_presence(payloads: DataFrame) -> DataFrame:
-    """The estimated percentage of all payloads that hold each key of :func:`weighted_keys`."""
-    return tally(payloads, "keys", weight="weight").select(
-        F.col("trait").alias("field"),
-        F.round(percent("holders", "documents"), 6).alias("present_pct"),
+    """The percentage of all payloads that hold each key, from a sample's weighted ``keys``."""
+    return tally(payloads, "keys", weight="weight").selectExpr(
+        "trait AS field", f"round({percent('holders', 'documents')}, 6) AS present_pct"
     )
 
 
 def raw_documents(objects: DataFrame) -> DataFrame:
-    """Each file as one ``text``, which ``is_readable`` if it is a JSON object in UTF-8."""
-    texts = objects.select("object_key", utf8_text("content").alias("text"))
-    return texts.withColumn("is_readable", is_json_object("text"))
-
-
-def raw_profile(objects: DataFrame) -> DataFrame:
-    """The kinds of value under each top-level key of files that hold one document each."""
-    parsed = evaluate_once(raw_documents(objects), members=parse_document("text", OPEN_OBJECT))
-    return field_kinds(parsed.where(F.isnotnull("members")), "members")
+    """Each file as one ``text``, with its members' ``kinds`` if it is a JSON object in UTF-8."""
+    texts = objects.selectExpr("object_key", f"{utf8_text('content')} AS text")
+    return evaluate_once(texts, kinds=member_kinds(parse_document("text", OPEN_OBJECT)))

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.numbers import percent
-from landfall.functions.times import moment, parse_month_day_year
+from landfall.functions.sql import Sql, literal, literals, named
+from landfall.functions.times import parse_month_day_year
 from landfall.operators.joins import flag_present, missing_from
 from landfall.operators.quality import labelled_union
+from landfall.operators.sequences import calendar
 from landfall.plans.attendance.records import with_parsed_times
 from landfall.schemas import DAY_PARTITION, TEXT
 
@@ -18,85 +19,111 @@ TIME_WORDS = ("date", "time", "modified", "created")
 # A sketch keeps 2**14 hashes: it is exact up to there, and has a standard error of 0.8 % beyond.
 SKETCH_BITS = 14
 
+_HAS_BOTH_TIMES = "date IS NOT NULL AND modifiedon IS NOT NULL"
+_MODIFIED_ON_ANOTHER_DAY = "date(modifiedon) != date"
 
-def day_totals(typed: DataFrame, **more: Column) -> DataFrame:
-    """Records, students and absences on each date of the typed table."""
-    return typed.groupBy("attendance_date").agg(
-        F.count("*").alias("total_records"),
-        *(column.alias(name) for name, column in more.items()),
-        F.count_distinct("student_id").alias("unique_students"),
-        F.count_if(F.col("attendance_status") == "Absent").alias("absences"),
+
+def day_totals(typed: DataFrame, first: date, **more: Sql) -> DataFrame:
+    """Records, students and absences on each date of the typed table from ``first`` on."""
+    return (
+        typed.where(f"attendance_date >= {literal(first)}")
+        .groupBy("attendance_date")
+        .agg(
+            *named(
+                total_records="count(*)",
+                **more,
+                unique_students="count(DISTINCT student_id)",
+                absences="count_if(attendance_status = 'Absent')",
+            )
+        )
     )
 
 
-def on_or_after(typed: DataFrame, first: date) -> DataFrame:
-    return typed.where(F.col("attendance_date") >= F.lit(first))
+def day_review(typed: DataFrame, first: date, last: date, is_new: Sql) -> DataFrame:
+    """The totals of every calendar day of a period; a day without records ``is_missing``."""
+    days = calendar(typed.sparkSession, first, last, "attendance_date")
+    found = day_totals(typed, first, new_records=f"count_if({is_new})")
+    review = days.join(found, "attendance_date", "left").fillna(0)
+    return review.selectExpr("*", "total_records = 0 AS is_missing")
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return rows.groupBy("id").agg(*named(row_count="count(*)")).where("row_count > 1")
+
+
+def _within(rows: DataFrame, day: Sql, first: date, last: date) -> DataFrame:
+    dated = rows.selectExpr("*", f"{day} AS check_date")
+    return dated.where(f"check_date >= {literal(first)} AND check_date <= {literal(last)}")
 
 
-def missing_days(days: DataFrame, typed: DataFrame) -> DataFrame:
-    """The ``check_date`` values of a calendar on which the typed table has no row."""
-    return missing_from(days, typed.selectExpr("attendance_date check_date"), ["check_date"])
+def missing_days(typed: DataFrame, first: date, last: date) -> DataFrame:
+    """Each ``check_date`` of a period on which the typed table has no row."""
+    days = calendar(typed.sparkSession, first, last, "check_date")
+    return missing_from(days, _within(typed, "attendance_date", first, last), ["check_date"])
 
 
 def day_status(
-    days: DataFrame, landed: DataFrame, typed: DataFrame, history: DataFrame, first: date
+    landed: DataFrame, typed: DataFrame, history: DataFrame, first: date, last: date
 ) -> DataFrame:
-    """How far each ``check_date`` of a calendar that starts on ``first`` got, and its counts."""
-    partition_date = F.expr("try_to_date(concat_ws('-', year, month, day), 'y-M-d')")
-    landed_ids = (
-        landed.where(F.col("year") >= first.year)
+    """How far each ``check_date`` of a period got from landing to load, and its counts."""
+    sightings = (
+        landed.where(f"year BETWEEN {first.year} AND {last.year}")
         .groupBy(*DAY_PARTITION.names, "id")
-        .count()
-        .withColumn("check_date", partition_date)
-        .where(F.col("check_date") >= F.lit(first))
+        .agg(*named(copies="count(*)"))
     )
+    partition_date = "try_cast(concat(year, '-', month, '-', day) AS date)"
     arrived = (
-        flag_present(landed_ids, typed, ["id"], "is_loaded")
+        flag_present(_within(sightings, partition_date, first, last), typed, ["id"], "is_loaded")
         .groupBy("check_date")
-        .agg(
-            F.sum("count").alias("landed_rows"),
-            F.count_if(~F.col("is_loaded")).alias("unloaded_ids"),
-        )
-    )
-
-    def rows_per_day(rows: DataFrame, day: str, name: str) -> DataFrame:
-        recent = rows.where(F.col(day) >= F.lit(first))
-        return recent.groupBy(F.col(day).alias("check_date")).agg(F.count("*").alias(name))
-
-    status = (
-        F.when(F.col("landed_rows") == 0, "no_partition")
-        .when(F.col("loaded_rows") == 0, "not_loaded")
-        .when(F.col("unloaded_ids") > 0, "incomplete")
-        .otherwise("ok")
+        .agg(*named(landed_rows="sum(copies)", unloaded_ids="count_if(NOT is_loaded)"))
     )
+    loaded = _within(typed, "attendance_date", first, last).groupBy("check_date")
+    older = _within(history, "date", first, last).groupBy("check_date")
+    status = """CASE
+        WHEN landed_rows = 0 THEN 'no_partition'
+        WHEN loaded_rows = 0 THEN 'not_loaded'
+        WHEN unloaded_ids > 0 THEN 'incomplete'
+        ELSE 'ok' END"""
     return (
-        days.join(arrived, "check_date", "left")
-        .join(rows_per_day(typed, "attendance_date", "loaded_rows"), "check_date", "left")
-        .join(rows_per_day(history, "date", "history_rows"), "check_date", "left")
+        calendar(typed.sparkSession, first, last, "check_date")
+        .join(arrived, "check_date", "left")
+        .join(loaded.agg(*named(loaded_rows="count(*)")), "check_date", "left")
+        .join(older.agg(*named(history_rows="count(*)")), "check_date", "left")
         .fillna(0)
-        .withColumn("status", status)
+        .selectExpr("*", f"{status} AS status")
     )
 
 
 def partition_sizes(landed: DataFrame) -> DataFrame:
     """Records and schools per landing partition. Only the one row per day is ranked."""
-    partition = DAY_PARTITION.names
-    sizes = landed.groupBy(*partition).agg(
-        F.format_string("year=%d/month=%02d/day=%02d/", *partition).alias("location"),
-        F.count("*").alias("record_count"),
-        F.count_distinct("schoolid").alias("schools"),
+    sizes = landed.groupBy(*DAY_PARTITION.names).agg(
+        *named(
+            location="format_string('year=%d/month=%02d/day=%02d/', year, month, day)",
+            record_count="count(*)",
+            schools="count(DISTINCT schoolid)",
+        )
     )
-    newest_first = Window.orderBy(*map(F.desc, partition))
-    all_of_them = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.withColumns(
-        {
-            "partition_no": F.row_number().over(newest_first),
-            "partition_count": F.count("*").over(all_of_them),
-        }
+    return sizes.selectExpr(
+        "*",
+        "row_number() OVER (ORDER BY year DESC, month DESC, day DESC) AS partition_no",
+        "count(*) OVER () AS partition_count",
+    )
+
+
+def landed_days(landed: DataFrame) -> DataFrame:
+    """Each school day that has landed: how much, how often and when."""
+    return (
+        landed.where("date IS NOT NULL")
+        .groupBy("schoolid", "date")
+        .agg(
+            *named(
+                attendance_date=parse_month_day_year("date"),
+                records="count(*)",
+                landings="count(DISTINCT landed_at)",
+                first_landed="min(landed_at)",
+                last_landed="max(landed_at)",
+            )
+        )
     )
 
 
@@ -104,11 +131,11 @@ def freshness(landed: DataFrame, typed: DataFrame, history: DataFrame, today: da
     """Size, newest date and newest change of each of the three tables."""
 
     def summary(rows: DataFrame, day: str, modified: str) -> DataFrame:
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.max(day).alias("latest_date"),
-            F.max(modified).alias("latest_modified"),
-            F.date_diff(F.lit(today), F.max(day)).alias("days_behind"),
+        return rows.selectExpr(
+            "count(*) AS row_count",
+            f"max({day}) AS latest_date",
+            f"max({modified}) AS latest_modified",
+            f"date_diff({literal(today)}, max({day})) AS days_behind",
         )
 
     summaries = {
@@ -124,48 +151,42 @@ def table_profiles(spark: SparkSession, tables: Mapping[str, DataFrame | None])
 
     def profile(rows: DataFrame | None) -> DataFrame:
         if rows is None:
-            return spark.range(1, numPartitions=1).select(F.lit(False).alias("table_exists"))
+            return spark.sql("SELECT false AS table_exists")
         name = "attendance_date" if "attendance_date" in rows.columns else "date"
-        day = parse_month_day_year(name) if rows.schema[name].dataType == TEXT else F.col(name)
+        day = parse_month_day_year(name) if rows.schema[name].dataType == TEXT else name
         timed = [column for column in rows.columns if any(word in column for word in TIME_WORDS)]
         # Each spelling of a date is parsed once, and no two of them give the same date.
-        return (
-            rows.groupBy(name)
-            .count()
-            .agg(
-                F.lit(True).alias("table_exists"),
-                F.lit(len(rows.columns)).alias("column_count"),
-                F.lit(timed).cast("array<string>").alias("time_columns"),
-                F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-                F.min(day).alias("min_date"),
-                F.max(day).alias("max_date"),
-                F.count(day).alias("unique_dates"),
-            )
+        spellings = rows.groupBy(name).agg(*named(copies="count(*)"))
+        return spellings.selectExpr(
+            "true AS table_exists",
+            f"{len(rows.columns)} AS column_count",
+            f"array({literals(timed)}) AS time_columns",
+            "coalesce(sum(copies), 0) AS row_count",
+            f"min({day}) AS min_date",
+            f"max({day}) AS max_date",
+            f"count({day}) AS unique_dates",
         )
 
     return labelled_union({name: profile(rows) for name, rows in tables.items()}, "table_name")
 
 
-def _modified_on_another_day() -> Column:
-    return F.to_date("modifiedon") != F.col("date")
-
-
 def modified_drift(history: DataFrame) -> DataFrame:
     """How many of the dated records were last changed on another day than their own."""
-    different = F.count_if(_modified_on_another_day())
-    return history.where(F.isnotnull("date") & F.isnotnull("modifiedon")).agg(
-        F.count("*").alias("total_records"),
-        different.alias("different_dates"),
-        percent(different, F.count("*")).alias("different_pct"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.min("modifiedon").alias("min_modified"),
-        F.max("modifiedon").alias("max_modified"),
+    different = f"count_if({_MODIFIED_ON_ANOTHER_DAY})"
+    return history.where(_HAS_BOTH_TIMES).selectExpr(
+        "count(*) AS total_records",
+        f"{different} AS different_dates",
+        f"{percent(different, 'count(*)')} AS different_pct",
+        "min(date) AS min_date",
+        "max(date) AS max_date",
+        "min(modifiedon) AS min_modified",
+        "max(modifiedon) AS max_modified",
     )
 
 
 def drifted(history: DataFrame) -> DataFrame:
-    return history.where(_modified_on_another_day()).select("id", "date", "modifiedon", "createdon")
+    changed = history.where(_MODIFIED_ON_ANOTHER_DAY)
+    return changed.selectExpr("id", "date", "modifiedon", "createdon")
 
 
 def edit_delays(history: DataFrame) -> DataFrame:
@@ -174,19 +195,17 @@ def edit_delays(history: DataFrame) -> DataFrame:
     This tells how far back an incremental fetch by date has to reach. The running total is
     taken over one row per number of days.
     """
-    delays = (
-        history.where(F.isnotnull("date") & F.isnotnull("modifiedon"))
-        .groupBy(F.date_diff(F.to_date("modifiedon"), "date").alias("delay_days"))
-        .agg(F.count("*").alias("records"))
+    share = percent("sum(records) OVER (ORDER BY delay_days)", "sum(records) OVER ()")
+    return (
+        history.where(_HAS_BOTH_TIMES)
+        .groupBy(*named(delay_days="date_diff(date(modifiedon), date)"))
+        .agg(*named(records="count(*)"))
+        .selectExpr("*", f"{share} AS cumulative_pct")
     )
-    by_delay = Window.orderBy("delay_days")
-    everything = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = percent(F.sum("records").over(by_delay), F.sum("records").over(everything))
-    return delays.withColumn("cumulative_pct", share)
 
 
 def modified_since(history: DataFrame, start: datetime) -> DataFrame:
-    return history.where(F.col("modifiedon") >= moment(start)).select(
+    return history.where(f"modifiedon >= {literal(start)}").selectExpr(
         "id",
         "date",
         "schoolid",
@@ -206,28 +225,30 @@ def distinct_estimates(history: DataFrame, typed: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes they meet, so neither the order nor repeats of
     rows change an estimate, and the months' sketches add up to the overall one.
     """
-    pooled = history.select("date", "studentid", "id").union(
-        typed.select("attendance_date", "student_id", "id")
+    pooled = history.selectExpr("date", "studentid", "id").union(
+        typed.selectExpr("attendance_date", "student_id", "id")
     )
     months = (
-        pooled.where(F.isnotnull("date"))
-        .groupBy(F.trunc("date", "month").alias("month"))
+        pooled.where("date IS NOT NULL")
+        .groupBy(*named(month="trunc(date, 'month')"))
         .agg(
-            F.count("*").alias("records"),
-            F.theta_sketch_agg("studentid", SKETCH_BITS).alias("students"),
-            F.theta_sketch_agg("id", SKETCH_BITS).alias("record_ids"),
+            *named(
+                records="count(*)",
+                students=f"theta_sketch_agg(studentid, {SKETCH_BITS})",
+                ids=f"theta_sketch_agg(id, {SKETCH_BITS})",
+            )
         )
-        .withColumn("month", F.substring(F.col("month").cast("string"), 1, len("YYYY-MM")))
     )
-    overall = months.agg(
-        F.lit("all"),
-        F.coalesce(F.sum("records"), F.lit(0)),
-        F.theta_union_agg("students", SKETCH_BITS),
-        F.theta_union_agg("record_ids", SKETCH_BITS),
+    monthly = months.selectExpr("left(string(month), 7) AS period", "records", "students", "ids")
+    overall = months.selectExpr(
+        "'all'",
+        "coalesce(sum(records), 0)",
+        f"theta_union_agg(students, {SKETCH_BITS})",
+        f"theta_union_agg(ids, {SKETCH_BITS})",
     )
-    return months.union(overall).select(
-        F.col("month").alias("period"),
+    return monthly.union(overall).selectExpr(
+        "period",
         "records",
-        F.theta_sketch_estimate("students").alias("students"),
-        F.theta_sketch_estimate("record_ids").alias("record_ids"),
+        "theta_sketch_estimate(students) AS students",
+        "theta_sketch_estimate(ids) AS record_ids",
     )

@@ -3,16 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from landfall.functions.documents import only_integer, parse_document
-from landfall.functions.times import EPOCH, moment
-from landfall.operators.evaluation import cached, together, totals
+from landfall.functions.documents import parse_value
+from landfall.functions.sql import literal, named
+from landfall.functions.variants import member, only_integer
+from landfall.operators.evaluation import cached, evaluate_once, together, totals, with_columns
 from landfall.operators.joins import present_in
-from landfall.operators.ranking import last_per_key
+from landfall.operators.ranking import descending, first_per_key
 from landfall.operators.sequences import with_previous
-from landfall.operators.versions import effective_changes, merged_rows, state_as_of, validity_periods
+from landfall.operators.versions import (
+    effective_changes,
+    merged_rows,
+    state_as_of,
+    validity_periods,
+)
 from landfall.plans.attendance.records import landed_to_history, with_parsed_times
 from landfall.schemas import ATTENDANCE_HISTORY, BOOLEAN, INT, TEXT, TIME, layout, pick
 from landfall.sources.tables import StoredTable
@@ -24,7 +29,7 @@ PRECEDENCE = ("modifiedon", "landed_at", *TRACKED)
 
 STATES = layout(pick(ATTENDANCE_HISTORY, "id", *TRACKED, "modifiedon"), landed_at=TIME)
 VERSIONS = layout(
-    pick(STATES, "id", *TRACKED, "landed_at"), valid_from=TIME, valid_to=TIME, is_current=BOOLEAN
+    pick(STATES, "id", *TRACKED), valid_from=TIME, landed_at=TIME, valid_to=TIME, is_current=BOOLEAN
 )
 LAKE = layout(ATTENDANCE_HISTORY, meeting=VariantType(), year=INT, month=INT)
 MERGE_ACTION = layout(action=TEXT)
@@ -39,19 +44,25 @@ def version_table(work: Workspace) -> StoredTable:
 
 
 def lake_table(work: Workspace) -> StoredTable:
-    return work.table(
-        "attendance_lake", LAKE, key=["id"], partition_by=["year", "month"], sort_by=["date", "id"]
-    )
+    return work.table("attendance_lake", LAKE, key=["id"], partition_by=["year", "month"])
+
+
+def feed_bookmarks(work: Workspace) -> StoredTable:
+    return work.table("attendance_feed_bookmarks", layout(processed_until=TIME))
 
 
 def landed_states(landed: DataFrame) -> DataFrame:
     """The tracked values of landed records, as rows of :data:`STATES`."""
-    return with_parsed_times(landed).select(*STATES.names)
+    return with_parsed_times(landed).selectExpr(*STATES.names)
 
 
 def history_states(history: DataFrame) -> DataFrame:
     """The tracked values of history rows. Without ``landed_at`` they yield to landed ones."""
-    return history.withColumn("landed_at", F.lit(None).cast(TIME)).select(*STATES.names)
+    return history.selectExpr("id", *TRACKED, "modifiedon", "CAST(NULL AS timestamp_ntz) landed_at")
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    return first_per_key(states, ["id"], descending(PRECEDENCE))
 
 
 def merge_landed(landed: DataFrame, work: Workspace) -> dict[str, int]:
@@ -61,70 +72,61 @@ def merge_landed(landed: DataFrame, work: Workspace) -> dict[str, int]:
     """
     table = history_table(work)
     stored = table.read(before=work.label)
-    source = last_per_key(landed_to_history(landed), ["id"], PRECEDENCE)
-    with cached(effective_changes(source, stored, "id", "modifiedon")) as changes:
+    newer = effective_changes(newest_states(with_parsed_times(landed)), stored, "id", "modifiedon")
+    with cached(landed_to_history(newer, keep=["is_known"])) as changes:
         load = table.upsert(merged_rows(changes, stored, "id", "modifiedon"), work.label)
-    counts = {name: F.count_if(F.col("action") == name) for name in ("updated", "inserted")}
+    counts = {action: f"count_if(action = '{action}')" for action in ("updated", "inserted")}
     return totals(table.scan([load], MERGE_ACTION), **counts)
 
 
 def periods(states: DataFrame) -> DataFrame:
     """One row of :data:`VERSIONS` for each distinct id and time of modification."""
     versions = states.withColumnRenamed("modifiedon", "valid_from")
-    return validity_periods(versions, "id", PRECEDENCE[1:]).select(*VERSIONS.names)
+    return validity_periods(versions, "id", PRECEDENCE[1:])
 
 
-def apply_versions(states: DataFrame, work: Workspace) -> None:
-    """Add versions to the stored ones. Only the ids among them get their periods cut anew."""
+def apply_versions(landed: DataFrame, work: Workspace) -> None:
+    """Add landed versions to the stored ones. Only their ids get their periods cut anew."""
     table = version_table(work)
     stored = table.read(before=work.label).withColumnRenamed("valid_from", "modifiedon")
-    affected = present_in(stored, states, ["id"]).select(*STATES.names)
-    table.upsert(periods(affected.unionByName(states)), work.label)
+    affected = present_in(stored.selectExpr(*STATES.names), landed, ["id"])
+    table.upsert(periods(affected.union(landed_states(landed))), work.label)
 
 
 def as_of(states: DataFrame, at: datetime) -> DataFrame:
     """Each record's latest version at a moment, and whether it was changed afterwards."""
     then = state_as_of(states, "id", PRECEDENCE, at)
-    return then.select("id", *TRACKED, "modifiedon", "changed_later")
+    return then.selectExpr("id", *TRACKED, "modifiedon", "changed_later")
 
 
 def changes_after(landed: DataFrame, processed_until: datetime) -> DataFrame:
     """The versions that first landed after a moment, as inserts and updates."""
-    earliness = moment(EPOCH) - F.col("landed_at")
-    first_landing = F.max(F.struct(earliness, "attendancestatus"))
-    versions = (
-        landed_states(landed)
-        .where(F.isnotnull("modifiedon"))
-        .groupBy("id", "modifiedon")
-        .agg(
-            F.min("landed_at").alias("committed_at"),
-            first_landing["attendancestatus"].alias("attendancestatus"),
-        )
-    )
+    states = landed_states(landed).where("modifiedon IS NOT NULL")
+    versions = first_per_key(states, ["id", "modifiedon"], ["landed_at", "attendancestatus DESC"])
     return (
         with_previous(versions, ["id"], "modifiedon", ["attendancestatus"])
-        .where(F.col("committed_at") > moment(processed_until))
-        .select(
+        .where(f"landed_at > {literal(processed_until)}")
+        .selectExpr(
             "id",
             "modifiedon",
-            "committed_at",
-            F.when(F.isnull("previous"), "insert").otherwise("update").alias("change_type"),
+            "landed_at AS committed_at",
+            "IF(previous IS NULL, 'insert', 'update') AS change_type",
             "attendancestatus",
-            F.col("previous.attendancestatus").alias("previous_status"),
+            "previous.attendancestatus AS previous_status",
         )
     )
 
 
 def publish_changes(landed: DataFrame, work: Workspace, start: datetime) -> DataFrame:
     """Store the changes since the last run (or since ``start``), then move the bookmark on."""
-    bookmarks = work.table("attendance_feed_bookmarks", layout(processed_until=TIME))
+    bookmarks = feed_bookmarks(work)
     earlier = bookmarks.live_loads(before=work.label)
     since = bookmarks.scan(earlier[-1:]).first().processed_until if earlier else start
     changes = changes_after(landed, since)
     feed = work.table("attendance_changes", changes.schema)
     published = feed.scan([feed.append_missing(changes, work.label, ["id", "modifiedon"])])
-    newest = F.greatest(F.max("committed_at"), moment(since)).alias("processed_until")
-    bookmarks.append(published.agg(newest), work.label)
+    newest = f"greatest(max(committed_at), {literal(since)}) AS processed_until"
+    bookmarks.append(published.selectExpr(newest), work.label)
     return published
 
 
@@ -134,12 +136,8 @@ def convert_to_lake(history: DataFrame, work: Workspace) -> DataFrame:
     The meeting time is kept as sent, and as the variant ``meeting`` for queries by field.
     """
     table = lake_table(work)
-    rows = history.withColumns(
-        {
-            "meeting": parse_document("meetingtime", "variant"),
-            "year": F.year("date"),
-            "month": F.month("date"),
-        }
+    rows = with_columns(
+        history, meeting=parse_value("meetingtime"), year="year(date)", month="month(date)"
     )
     _, expected = together(work.spark, lambda: table.replace(rows, work.label), history.count)
     lake = table.read()
@@ -152,14 +150,15 @@ def convert_to_lake(history: DataFrame, work: Workspace) -> DataFrame:
 
 def monthly_check(lake: DataFrame) -> DataFrame:
     """Rows, ids, sections and the last change of each month in the lake table."""
-    section = only_integer(F.try_variant_get("meeting", "$.sectionId", "variant"))
     return (
-        lake.select("year", "month", "id", "modifiedon", section.alias("section"))
+        evaluate_once(lake, section=only_integer(member("meeting", "sectionId")))
         .groupBy("year", "month")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count_distinct("section").alias("sections"),
-            F.max("modifiedon").alias("last_modified"),
+            *named(
+                row_count="count(*)",
+                distinct_ids="count(DISTINCT id)",
+                sections="count(DISTINCT section)",
+                last_modified="max(modifiedon)",
+            )
         )
     )

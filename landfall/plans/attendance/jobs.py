@@ -1,67 +1,63 @@
 """Entry points for attendance."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.operators.evaluation import row_count, together
-from landfall.operators.sequences import calendar
+from landfall.functions.sql import literal, quoted
+from landfall.operators.evaluation import together, with_row_count
 from landfall.operators.versions import valid_between
 from landfall.plans.attendance import checks, history, landing, pulls, warehouse
-from landfall.schemas import DAY_PARTITION, layout
+from landfall.plans.attendance.records import history_to_typed
+from landfall.schemas import DAY_PARTITION, INPUT_TABLES, LOAD_COLUMN, layout
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import find_table, read_table
-from landfall.sources.tables import LOAD_COLUMN, loaded_by
+from landfall.sources.catalog import create_external_table
+from landfall.sources.datasets import Inputs
+from landfall.sources.tables import StoredTable, loaded_by
 from landfall.sources.workspace import Workspace
 
-PROFILED_TABLES = (
-    "attendance_history",
-    "attendance_landing",
-    "period_attendance",
-    "attendance_archive",
-)
+PAGES = "attendance_pages"
+LANDED = "attendance_landing"
+TYPED = "period_attendance"
+HISTORY = "attendance_history"
+PROFILED_TABLES = (HISTORY, LANDED, TYPED, "attendance_archive")
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "attendance_pages")
+def _all_states(inputs: Inputs) -> DataFrame:
+    older = history.history_states(inputs.table(HISTORY))
+    return older.union(history.landed_states(inputs.to_parse(LANDED)))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "attendance_landing")
-
-
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "period_attendance")
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "attendance_history")
-
-
-def _all_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    older = history.history_states(_history(spark, data_dir))
-    return older.unionByName(history.landed_states(_landed(spark, data_dir)))
+def _with_new_rows_marked(table: StoredTable, work: Workspace) -> DataFrame:
+    rows = table.read(extra=LOAD_COLUMN)
+    return rows.selectExpr("* EXCEPT (load)", f"{loaded_by(work.label)} AS is_new")
 
 
 def attendance_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the paging of each pull, to see on which page it ends and for what reason."""
-    return pulls.page_walk(_pages(spark, data_dir))
+    return pulls.page_walk(Inputs(spark, data_dir).to_parse(PAGES))
 
 
 def attendance_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each pull fetched with the announced total, to find pulls that lost records."""
-    return pulls.completeness(_pages(spark, data_dir))
+    return pulls.completeness(Inputs(spark, data_dir).to_parse(PAGES))
 
 
 def attendance_fetched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's records by date, to see how far back the service really answers."""
-    return pulls.date_histogram(_pages(spark, data_dir))
+    return pulls.date_histogram(Inputs(spark, data_dir).to_parse(PAGES))
+
+
+def attendance_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the school days that the next landing will skip, with how often each has landed."""
+    return checks.landed_days(Inputs(spark, data_dir).table(LANDED))
 
 
 def attendance_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fetch run's outcome by school, and how many of its records are new."""
-    return pulls.run_summary(_pages(spark, data_dir), _landed(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    records = pulls.record_dates(inputs.to_parse(PAGES))
+    return pulls.run_outcomes(pulls.pull_days(records, inputs.table(LANDED)))
 
 
 def attendance_land_pages(
@@ -71,9 +67,8 @@ def attendance_land_pages(
 
     Returns the landed records, with their fields as text.
     """
-    work = Workspace(spark, "attendance_land_pages", settings)
-    outcome = landing.land_new_days(_pages(spark, data_dir), _landed(spark, data_dir), work)
-    work.report("landing", **outcome)
+    work, inputs = Workspace(spark, "attendance_land_pages", settings), Inputs(spark, data_dir)
+    work.report("landing", **landing.land_new_days(inputs.table(PAGES), inputs.table(LANDED), work))
     return work.own_rows(landing.landed_records(work)).drop("record_id", "extra_fields")
 
 
@@ -81,10 +76,10 @@ def attendance_resume_landing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carry on with an interrupted fetch from its ledger; returns the ledger afterwards."""
-    work = Workspace(spark, "attendance_resume_landing", settings)
-    ledger = landing.ledger_table(work).create_from(read_table(spark, data_dir, "fetch_ledger"))
-    landing.land_pending_schools(_pages(spark, data_dir), work)
-    return ledger.read(extra=LOAD_COLUMN).withColumn("is_new", loaded_by(work.label)).drop("load")
+    work, inputs = Workspace(spark, "attendance_resume_landing", settings), Inputs(spark, data_dir)
+    ledger = landing.ledger_table(work).create_from(inputs.table("fetch_ledger"))
+    work.report("schools", **landing.land_pending_schools(inputs.table(PAGES), work))
+    return _with_new_rows_marked(ledger, work)
 
 
 def attendance_warehouse_load(
@@ -94,21 +89,19 @@ def attendance_warehouse_load(
 
     Returns the whole table, with the added rows marked.
     """
-    work = Workspace(spark, "attendance_warehouse_load", settings)
-    table = warehouse.typed_table(work)
-    together(
+    work, inputs = Workspace(spark, "attendance_warehouse_load", settings), Inputs(spark, data_dir)
+    table, landed = together(
         spark,
-        lambda: table.create_from(_typed(spark, data_dir)),
-        lambda: warehouse.landing_table(work).create_from(_landed(spark, data_dir)),
+        lambda: warehouse.typed_table(work).create_from(inputs.table(TYPED)),
+        lambda: warehouse.registered_landing(inputs.table(LANDED), work),
     )
-    landed = warehouse.registered_landing(work)
     chosen = warehouse.of_partition(landed, day) if day else landed
     new = warehouse.new_in_first_partition(chosen, table.read(before=work.label))
     added = table.scan([table.append(new, work.label)])
     per_day = sorted(added.groupBy(*DAY_PARTITION.names).count().collect())
     rows = {f"{year}-{month:02d}-{of_month:02d}": count for year, month, of_month, count in per_day}
     work.report("load", rows_loaded=sum(rows.values()), rows_by_partition=rows)
-    return table.read(extra=LOAD_COLUMN).withColumn("is_new", loaded_by(work.label)).drop("load")
+    return _with_new_rows_marked(table, work)
 
 
 def attendance_daily_end_to_end(
@@ -119,22 +112,21 @@ def attendance_daily_end_to_end(
     Returns one row per day since the cut-over, and warns about each day without records.
     """
     work = Workspace(spark, "attendance_daily_end_to_end", settings)
-    table = warehouse.typed_table(work)
-    together(
+    inputs = Inputs(spark, data_dir)
+    table, failed_pulls = together(
         spark,
-        lambda: table.create_from(_typed(spark, data_dir)),
-        lambda: landing.land_identified_records(_pages(spark, data_dir), work),
+        lambda: warehouse.typed_table(work).create_from(inputs.table(TYPED)),
+        lambda: landing.land_identified_records(inputs.table(PAGES), work),
     )
-    landed = work.own_rows(landing.landed_records(work))
+    work.report("landing", failed_pulls=failed_pulls)
+    landed = landing.landed_records(work).read().where("record_id IS NOT NULL")
     table.append(warehouse.new_as_first_fetched(landed, table.read(before=work.label)), work.label)
 
-    recent = checks.on_or_after(table.read(extra=LOAD_COLUMN), settings.cutover)
-    totals = checks.day_totals(recent, new_records=F.count_if(loaded_by(work.label)))
-    days = calendar(spark, settings.cutover, settings.today, "attendance_date")
-    review = days.join(totals, "attendance_date", "left").fillna(0)
-    review = work.keep("attendance_days", review.withColumn("is_missing", F.expr("total_records = 0")))
-    for missing in review.where("is_missing").collect():
-        work.warn("missing_day", day=missing.attendance_date)
+    typed, is_new = table.read(extra=LOAD_COLUMN), loaded_by(work.label)
+    review = checks.day_review(typed, settings.cutover, settings.today, is_new)
+    review = work.keep("attendance_days", review)
+    missing = review.where("is_missing").collect()
+    work.warn("missing_day", ({"day": day.attendance_date} for day in missing))
     return review
 
 
@@ -142,11 +134,11 @@ def attendance_history_copy(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Move the past into the typed table, once; returns the copied rows and the new size."""
-    work = Workspace(spark, "attendance_history_copy", settings)
-    table = warehouse.typed_table(work).create_from(_typed(spark, data_dir))
-    past = warehouse.history_before(_history(spark, data_dir), settings.today)
-    copied = table.scan([table.append(past, "history-copy")])
-    return copied.withColumn("total_rows", row_count(table.read()))
+    work, inputs = Workspace(spark, "attendance_history_copy", settings), Inputs(spark, data_dir)
+    table = warehouse.typed_table(work).create_from(inputs.table(TYPED))
+    past = inputs.to_parse(HISTORY).where(f"date < {literal(settings.today)}")
+    copied = table.scan([table.append(history_to_typed(past), "history-copy")])
+    return with_row_count(copied, "total_rows", table.read())
 
 
 def attendance_complete_view(
@@ -156,12 +148,26 @@ def attendance_complete_view(
     *,
     view: str = "attendance_complete",
 ) -> DataFrame:
-    """Register a view that hides the cut-over between the history and the typed table."""
-    rows = warehouse.all_attendance(
-        _history(spark, data_dir), _typed(spark, data_dir), settings.cutover
-    )
-    rows.createOrReplaceTempView(view)
-    return spark.table(view)
+    """Register a view that hides the cut-over between the history and the typed table.
+
+    It lasts for the session or, with ``Settings.catalog_schema``, is kept in that schema.
+    """
+    inputs = Inputs(spark, data_dir)
+    if settings.catalog_schema:
+        schema = Workspace(spark, "attendance_complete_view", settings).create_schema()
+        kind, name = "VIEW", f"{schema}.{quoted(view)}"
+        sources = {table: f"{schema}.{table}" for table in (HISTORY, TYPED)}
+        for table, source in sources.items():
+            location = f"{inputs.folder.uri}/{table}.parquet"
+            create_external_table(spark, source, INPUT_TABLES[table], location)
+    else:
+        kind, name = "TEMPORARY VIEW", quoted(view)
+        sources = {table: quoted(f"{view}_{table}") for table in (HISTORY, TYPED)}
+        inputs.to_parse(HISTORY).createOrReplaceTempView(sources[HISTORY])
+        inputs.table(TYPED).createOrReplaceTempView(sources[TYPED])
+    query = warehouse.complete_view(sources[HISTORY], sources[TYPED], settings.cutover)
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
+    return spark.table(name)
 
 
 def attendance_merge_latest(
@@ -171,12 +177,12 @@ def attendance_merge_latest(
 
     Returns the whole table, with what the merge did to each row.
     """
-    work = Workspace(spark, "attendance_merge_latest", settings)
-    table = history.history_table(work).create_from(_history(spark, data_dir))
-    work.report("merge", **history.merge_landed(_landed(spark, data_dir), work))
-    action = F.when(loaded_by(work.label), F.col("action")).otherwise("kept").alias("action")
+    work, inputs = Workspace(spark, "attendance_merge_latest", settings), Inputs(spark, data_dir)
+    table = history.history_table(work).create_from(inputs.table(HISTORY))
+    work.report("merge", **history.merge_landed(inputs.table(LANDED), work))
+    action = f"IF({loaded_by(work.label)}, action, 'kept') AS action"
     merged = table.read(extra=layout(history.MERGE_ACTION, LOAD_COLUMN))
-    return merged.select("id", *history.TRACKED, "modifiedon", action)
+    return merged.selectExpr("id", *history.TRACKED, "modifiedon", action)
 
 
 def attendance_history_to_lake(
@@ -184,17 +190,18 @@ def attendance_history_to_lake(
 ) -> DataFrame:
     """Turn the history table into a versioned lake table, and check the copy month by month."""
     work = Workspace(spark, "attendance_history_to_lake", settings)
-    return history.monthly_check(history.convert_to_lake(_history(spark, data_dir), work))
+    lake = history.convert_to_lake(Inputs(spark, data_dir).to_parse(HISTORY), work)
+    return history.monthly_check(lake)
 
 
 def attendance_version_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep an audit table that says from when to when each version of a record was in force."""
-    work = Workspace(spark, "attendance_version_history", settings)
-    older = history.periods(history.history_states(_history(spark, data_dir)))
+    work, inputs = Workspace(spark, "attendance_version_history", settings), Inputs(spark, data_dir)
+    older = history.periods(history.history_states(inputs.table(HISTORY)))
     table = history.version_table(work).create_from(older)
-    history.apply_versions(history.landed_states(_landed(spark, data_dir)), work)
+    history.apply_versions(inputs.table(LANDED), work)
     return table.read().drop("landed_at")
 
 
@@ -202,7 +209,7 @@ def attendance_versions_between(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, days: int = 7
 ) -> DataFrame:
     """Give the audit trail of a period: all versions in force at some time in the last week."""
-    versions = history.periods(_all_states(spark, data_dir)).drop("landed_at")
+    versions = history.periods(_all_states(Inputs(spark, data_dir))).drop("landed_at")
     return valid_between(versions, settings.now - timedelta(days=days), settings.now)
 
 
@@ -210,7 +217,7 @@ def attendance_as_of(
     spark: SparkSession, data_dir: str, *, at: datetime = datetime(2025, 12, 10)
 ) -> DataFrame:
     """Travel back in time: give the records as they were known at a moment."""
-    return history.as_of(_all_states(spark, data_dir), at)
+    return history.as_of(_all_states(Inputs(spark, data_dir)), at)
 
 
 def attendance_change_feed(
@@ -218,22 +225,23 @@ def attendance_change_feed(
 ) -> DataFrame:
     """Hand on the inserts and updates landed since the last run, or at first since the cut-over."""
     work = Workspace(spark, "attendance_change_feed", settings)
-    start = datetime.combine(settings.cutover, datetime.min.time())
-    return history.publish_changes(_landed(spark, data_dir), work, start)
+    start = datetime.combine(settings.cutover, time.min)
+    return history.publish_changes(Inputs(spark, data_dir).table(LANDED), work, start)
 
 
 def attendance_changed_last_day(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, hours: int = 24
 ) -> DataFrame:
     """Give the history records edited within the last day, whichever date they are about."""
-    return checks.modified_since(_history(spark, data_dir), settings.now - timedelta(hours=hours))
+    start = settings.now - timedelta(hours=hours)
+    return checks.modified_since(Inputs(spark, data_dir).table(HISTORY), start)
 
 
 def attendance_modified_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, examples: int = 5
 ) -> DataFrame:
     """Measure how often records change off their own day, which a fetch by date would miss."""
-    rows = _history(spark, data_dir)
+    rows = Inputs(spark, data_dir).table(HISTORY)
     shown = [row.asDict() for row in checks.drifted(rows).take(examples)]
     Workspace(spark, "attendance_modified_drift", settings).report("examples", rows=shown)
     return checks.modified_drift(rows)
@@ -241,28 +249,28 @@ def attendance_modified_drift(
 
 def attendance_edit_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days after their date records settle, to size the look-back of a fetch."""
-    return checks.edit_delays(_history(spark, data_dir))
+    return checks.edit_delays(Inputs(spark, data_dir).table(HISTORY))
 
 
 def attendance_daily_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, first: date | None = None
 ) -> DataFrame:
     """Give records, students and absences per day, from the start of the month or ``first``."""
-    start = first or settings.today.replace(day=1)
-    return checks.day_totals(checks.on_or_after(_typed(spark, data_dir), start))
+    typed = Inputs(spark, data_dir).table(TYPED)
+    return checks.day_totals(typed, first or settings.today.replace(day=1))
 
 
 def attendance_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ids with several rows in the typed table, which would inflate its counts."""
-    return checks.repeated_ids(_typed(spark, data_dir))
+    return checks.repeated_ids(Inputs(spark, data_dir).table(TYPED))
 
 
 def attendance_missing_dates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the calendar days from the cut-over until today that the typed table doesn't cover."""
-    days = calendar(spark, settings.cutover, settings.today, "check_date")
-    return checks.missing_days(days, checks.on_or_after(_typed(spark, data_dir), settings.cutover))
+    typed = Inputs(spark, data_dir).table(TYPED)
+    return checks.missing_days(typed, settings.cutover, settings.today)
 
 
 def attendance_daily_run_check(
@@ -270,16 +278,11 @@ def attendance_daily_run_check(
 ) -> DataFrame:
     """Trace each day since the cut-over from landing to load, and warn where nothing landed."""
     work = Workspace(spark, "attendance_daily_run_check", settings)
-    status = checks.day_status(
-        calendar(spark, settings.cutover, settings.today, "check_date"),
-        _landed(spark, data_dir),
-        _typed(spark, data_dir),
-        _history(spark, data_dir),
-        settings.cutover,
-    )
+    tables = map(Inputs(spark, data_dir).table, (LANDED, TYPED, HISTORY))
+    status = checks.day_status(*tables, settings.cutover, settings.today)
     status = work.keep("attendance_day_status", status)
-    for missing in status.where("status = 'no_partition'").collect():
-        work.warn("no_partition", day=missing.check_date)
+    missing = status.where("status = 'no_partition'").collect()
+    work.warn("no_partition", ({"day": day.check_date} for day in missing))
     return status
 
 
@@ -287,19 +290,20 @@ def attendance_load_monitor(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how large and how fresh each attendance table is, to spot the one that lags."""
-    tables = _landed(spark, data_dir), _typed(spark, data_dir), _history(spark, data_dir)
+    tables = map(Inputs(spark, data_dir).table, (LANDED, TYPED, HISTORY))
     return checks.freshness(*tables, settings.today)
 
 
 def attendance_table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the generations of the attendance table, to decide which one covers which dates."""
-    tables = {name: find_table(spark, data_dir, name) for name in PROFILED_TABLES}
-    return checks.table_profiles(spark, tables)
+    inputs = Inputs(spark, data_dir)
+    return checks.table_profiles(spark, {name: inputs.find(name) for name in PROFILED_TABLES})
 
 
 def attendance_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of students and records per month without shuffling their ids."""
-    return checks.distinct_estimates(_history(spark, data_dir), _typed(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return checks.distinct_estimates(inputs.table(HISTORY), inputs.table(TYPED))
 
 
 def landing_partition_counts(
@@ -307,5 +311,5 @@ def landing_partition_counts(
 ) -> DataFrame:
     """Find the day folders of the landing area, newest first, with their records and schools."""
     work = Workspace(spark, "landing_partition_counts", settings)
-    table = warehouse.landing_table(work).create_from(_landed(spark, data_dir))
-    return checks.partition_sizes(table.read())
+    folders = warehouse.store_landing(Inputs(spark, data_dir).table(LANDED), work)
+    return checks.partition_sizes(folders.read())

@@ -1,12 +1,13 @@
 """Land fetched records in ``year=/month=/day=`` folders, and keep aside what can't land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from landfall.functions.sql import named
 from landfall.operators.evaluation import cached, together, totals
 from landfall.operators.joins import missing_from, present_in
+from landfall.operators.ranking import first_per_key
 from landfall.plans.attendance import pulls
-from landfall.plans.attendance.pulls import PULL
+from landfall.plans.attendance.pulls import PAGE, PULL
 from landfall.plans.attendance.records import DAY_FOLDERS, FLAT_TEXT, RECORD_ORIGIN, flat_records
 from landfall.schemas import ATTENDANCE_PAGES, FETCH_LEDGER
 from landfall.sources.tables import StoredTable
@@ -14,6 +15,9 @@ from landfall.sources.workspace import Workspace
 
 RECORDS_PER_FILE = 5000
 
+_IS_RECORD = "record_no IS NOT NULL"
+_IS_DATED = "year IS NOT NULL"
+
 
 def _day_folders(work: Workspace, name: str, file_format: str) -> StoredTable:
     return work.table(
@@ -47,15 +51,20 @@ def ledger_table(work: Workspace) -> StoredTable:
     return work.table("fetch_ledger", FETCH_LEDGER)
 
 
-def _store(marked: DataFrame, landing: DataFrame, rejected: DataFrame, work: Workspace) -> None:
+def _store(
+    landing: DataFrame, rejected: DataFrame, failed_pages: DataFrame, work: Workspace
+) -> None:
     """Write records, rejects and the pages of failed pulls, leaving out what is stored."""
-    failed = marked.where("NOT is_good").drop("is_good")
-    origin = RECORD_ORIGIN.names
+
+    def add(table: StoredTable, records: DataFrame) -> None:
+        table.append_missing(records.drop("is_readable"), work.label, RECORD_ORIGIN.names)
+
+    failed = failed_pages.dropDuplicates(PAGE)
     together(
         work.spark,
-        lambda: landed_records(work).append_missing(landing, work.label, origin),
-        lambda: rejected_records(work).append_missing(rejected, work.label, origin),
-        lambda: failed_pulls(work).append_missing(failed, work.label, pulls.PAGE),
+        lambda: add(landed_records(work), landing),
+        lambda: add(rejected_records(work), rejected),
+        lambda: failed_pulls(work).append_missing(failed, work.label, PAGE),
     )
 
 
@@ -74,43 +83,50 @@ def land_new_days(pages: DataFrame, landed: DataFrame, work: Workspace) -> dict[
     ``landed`` holds ``schoolid`` and ``date`` of records that were landed elsewhere. Returns
     the number of schools in each outcome, and of new and skipped records.
     """
-    own = landed_records(work).read(before=work.label).select("school_id", "date")
-    known_days = landed.select("schoolid", "date").union(own)
-    with cached(pulls.mark_good_pulls(pages)) as marked:
-        flat = flat_records(marked.where("is_good"))
-        with cached(pulls.mark_landed(flat, known_days)) as records:
-            new = records.where("year IS NOT NULL AND NOT is_landed").select(*FLAT_TEXT.names)
-            undated = records.where("year IS NULL").select(*FLAT_TEXT.names)
-            counts = marked.selectExpr(*PULL, "is_good", "false is_landed", "0 records").union(
-                records.selectExpr(*PULL, "true", "is_landed", "1")
-            )
-            runs = pulls.run_outcomes(counts).drop("run_at")
-            sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in runs.columns}
-
-            def store() -> None:
-                _store(marked, new, undated, work)
-                copy_to_json(work)
-
-            return together(work.spark, lambda: totals(runs, **sums), store)[0]
-
-
-def land_identified_records(pages: DataFrame, work: Workspace) -> None:
-    """Land every record of the good pulls that has a date and an integer id."""
-    is_usable = F.isnotnull("year") & F.isnotnull("record_id")
-    with cached(pulls.mark_good_pulls(pages)) as marked:
-        with cached(flat_records(marked.where("is_good"))) as records:
-            _store(marked, records.where(is_usable), records.where(~is_usable), work)
-
-
-def land_pending_schools(pages: DataFrame, work: Workspace) -> None:
+    own = landed_records(work).read(before=work.label).selectExpr("school_id", "date")
+    known = landed.selectExpr("schoolid", "date").union(own)
+    with cached(flat_records(pages)) as flat, cached(pulls.pull_days(flat, known)) as days:
+        # Counting first fills both caches, so the joins below are planned with true sizes.
+        runs = pulls.run_outcomes(days).drop("run_at")
+        outcome = totals(runs, **{name: f"coalesce(sum({name}), 0)" for name in runs.columns})
+        failed = days.where("NOT is_readable")
+        new_days = missing_from(days.where("NOT is_landed"), failed, PULL)
+        new = present_in(flat.where(_IS_DATED), new_days, [*PULL, "date"])
+        undated = missing_from(flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}"), failed, PULL)
+        _store(new, undated, present_in(pages, failed, PULL), work)
+    copy_to_json(work)
+    return outcome
+
+
+def land_identified_records(pages: DataFrame, work: Workspace) -> int:
+    """Land the good pulls' records that have a date and an integer id; counts the failed pulls."""
+    is_usable = f"({_IS_DATED} AND record_id IS NOT NULL)"
+    with (
+        cached(flat_records(pages)) as flat,
+        cached(flat.where("NOT is_readable").selectExpr(*PULL).distinct()) as failed,
+    ):
+        failures = failed.count()
+        good = missing_from(flat.where(_IS_RECORD), failed, PULL)
+        failed_pages = present_in(pages, failed, PULL)
+        _store(good.where(is_usable), good.where(f"NOT {is_usable}"), failed_pages, work)
+    return failures
+
+
+def land_pending_schools(pages: DataFrame, work: Workspace) -> dict[str, int]:
     """Land the earliest good pull of each school that the ledger lacks, and then enter it there.
 
     A school whose pulls all failed stays out of the ledger, so a later run takes it up again.
+    Returns how many schools were pending, and how many of them are done now.
     """
     ledger = ledger_table(work)
     pending = missing_from(pages, ledger.read(before=work.label), ["school_id"])
-    with cached(pulls.mark_good_pulls(pending)) as marked:
-        with cached(pulls.first_good_pulls(marked.where("is_good"))) as completing:
-            with cached(flat_records(present_in(marked, completing, PULL))) as records:
-                _store(marked, records.where("year IS NOT NULL"), records.where("year IS NULL"), work)
-            ledger.append(completing.withColumnRenamed("run_at", "completed_at"), work.label)
+    with cached(pulls.pull_sizes(pending)) as sizes:
+        schools = sizes.groupBy("school_id").agg(*named(is_done="bool_or(is_good)"))
+        outcome = totals(schools, pending="count(*)", completed="count_if(is_done)")
+        completing = first_per_key(sizes.where("is_good"), ["school_id"], ["run_at"])
+        failed_pages = present_in(pages, sizes.where("NOT is_good"), PULL)
+        with cached(flat_records(present_in(pages, completing, PULL)).where(_IS_RECORD)) as flat:
+            _store(flat.where(_IS_DATED), flat.where(f"NOT {_IS_DATED}"), failed_pages, work)
+        entries = completing.selectExpr("school_id", "run_at AS completed_at", "records")
+        ledger.append(entries, work.label)
+    return outcome

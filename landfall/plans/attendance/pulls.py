@@ -4,91 +4,49 @@ A *pull* is the pages of one school in one fetch run. It is *good* if every page
 200 and a JSON body. A body is a list of records, or an object that holds such a list.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import (
-    as_any_text,
-    as_bigint,
-    is_json,
-    list_of,
-    only_integer,
-    parse_document,
-    shape,
-)
+from pyspark.sql import DataFrame
+
+from landfall.functions.conversions import to_bigint, to_double
+from landfall.functions.documents import ANY_OBJECT, is_json, parse_document
+from landfall.functions.sql import named, struct
+from landfall.functions.text import matches
+from landfall.functions.variants import only_integer, spelling
 from landfall.operators.evaluation import evaluate_once
 from landfall.operators.joins import flag_present, lookup_join
 
 PULL = ["school_id", "run_at"]
 PAGE = [*PULL, "page"]
 
-_PAGING_SHAPE = shape("pageCount", "totalPages", "totalCount")
+_PAGING = "struct<pageCount: string, totalPages: string, totalCount: string>"
+_RECORD_COUNT = "bigint(size(array_compact(records)))"
 
 
 def school_pages(pages: DataFrame) -> DataFrame:
     """The pages that name a school; the service uses null and 0 for none."""
-    return pages.where(F.col("school_id") != 0)
-
-
-def _succeeded() -> Column:
-    return F.col("http_status") == 200
-
-
-def mark_good_pulls(pages: DataFrame) -> DataFrame:
-    """Each page once, with ``is_good`` for its whole pull."""
-    pages = school_pages(pages)
-    unreadable = pages.where(~(_succeeded() & is_json("body")))
-    marked = flag_present(pages.dropDuplicates(PAGE), unreadable, PULL, "has_failed")
-    return marked.withColumn("is_good", ~F.col("has_failed")).drop("has_failed")
+    return pages.where("school_id != 0")
 
 
 def parse_pages(pages: DataFrame, record_shape: str) -> DataFrame:
-    """Replace each page's body by ``is_readable``, ``is_list``, ``paging`` and ``records``.
+    """The school pages, with ``is_readable``, ``is_list``, ``paging`` and ``records`` for a body.
 
     ``records`` keeps a null in the place of every element that is not an object.
     """
-    records = list_of(record_shape)
-    is_list = F.rlike("body", F.lit(r"\A\s*\["))
-    as_object = shape(periodAttendanceList=records, pagingInfo=_PAGING_SHAPE)
+    records = f"array<{record_shape}>"
+    answer = f"struct<periodAttendanceList: {records}, pagingInfo: {_PAGING}>"
+    is_list = matches("body", r"\A\s*\[")
     parsed = evaluate_once(
-        pages,
-        bare=F.when(_succeeded() & is_list, parse_document("body", records)),
-        answer=F.when(_succeeded() & ~is_list, parse_document("body", as_object)),
+        school_pages(pages),
+        bare=f"IF(http_status = 200 AND {is_list}, {parse_document('body', records)}, NULL)",
+        answer=f"IF(http_status = 200 AND NOT {is_list}, {parse_document('body', answer)}, NULL)",
     )
-    is_readable = F.isnotnull("bare") | F.isnotnull("answer") | (_succeeded() & is_json("body"))
-    return parsed.withColumns(
-        {
-            "is_readable": is_readable,
-            "is_list": F.isnotnull("bare"),
-            "paging": F.col("answer.pagingInfo"),
-            "records": F.coalesce("bare", "answer.periodAttendanceList", F.array()),
-        }
-    ).drop("body", "bare", "answer")
-
-
-def record_count() -> Column:
-    """The number of records on a page of :func:`parse_pages`."""
-    return F.size(F.array_compact("records")).cast("bigint")
-
-
-def _record_keys(pages: DataFrame) -> DataFrame:
-    """``id`` and ``date`` of each record. A page without any keeps a row with null ``place``.
-
-    Bodies are reduced to these few values before repeated pages are merged, so they are
-    never shuffled.
-    """
-    keys = F.transform(
-        F.array_compact("records"),
-        lambda record: F.struct(
-            only_integer(record["id"]).alias("id"), as_any_text(record["date"]).alias("date")
-        ),
-    )
-    return (
-        parse_pages(school_pages(pages), shape("id", "date"))
-        .select(*PAGE, "is_readable", as_bigint("paging.totalCount").alias("total"), keys.alias("keys"))
-        .dropDuplicates(PAGE)
-        .select("*", F.posexplode_outer("keys").alias("place", "record"))
-        .select(*PAGE, "is_readable", "total", "place", "record.*")
+    is_json_body = f"bare IS NOT NULL OR answer IS NOT NULL OR {is_json('body')}"
+    return parsed.selectExpr(
+        *PAGE,
+        "page_size",
+        f"http_status = 200 AND ({is_json_body}) AS is_readable",
+        "bare IS NOT NULL AS is_list",
+        "answer.pagingInfo AS paging",
+        "coalesce(bare, answer.periodAttendanceList, array()) AS records",
     )
 
 
@@ -98,55 +56,101 @@ def page_walk(pages: DataFrame) -> DataFrame:
     Every page also proposes its successor and page 1. A proposed page that was never fetched
     is ``missing``, so the first reason to stop is a plain minimum and no pull is sorted.
     """
-    last_page = F.coalesce(as_bigint("paging.pageCount"), as_bigint("paging.totalPages"), F.lit(1))
-    reason = (
-        F.when(~F.col("is_readable"), "failed")
-        .when(record_count() == 0, "empty")
-        .when(~F.col("is_list") & (F.col("page") >= last_page), "last")
-        .when(F.col("is_list") & (record_count() < F.col("page_size")), "short")
-    )
-    page = F.col("page").cast("bigint")
-    fetched = parse_pages(school_pages(pages), shape()).select(
-        *PULL, page.alias("fetched"), record_count().alias("records"), reason.alias("reason")
-    )
-    is_own = F.col("page") == F.col("fetched")
+    last_page = to_double("coalesce(paging.pageCount, paging.totalPages)")
+    reason = f"""CASE
+        WHEN NOT is_readable THEN 'failed'
+        WHEN {_RECORD_COUNT} = 0 THEN 'empty'
+        WHEN NOT is_list AND page >= coalesce({last_page}, 1) THEN 'last'
+        WHEN is_list AND {_RECORD_COUNT} < page_size THEN 'short' END"""
     steps = (
-        fetched.withColumn("page", F.explode(F.array("fetched", F.col("fetched") + 1, F.lit(1))))
-        .where(F.col("page") >= 1)
+        parse_pages(pages, ANY_OBJECT)
+        .select(*PULL, *named(own="bigint(page)", records=_RECORD_COUNT, reason=reason))
+        .selectExpr("*", "explode(array(own, own + 1, 1)) AS page")
+        .where("page >= 1")
         .groupBy(*PAGE)
         .agg(
-            F.max(F.when(is_own, F.col("records"))).alias("records"),
-            F.max(F.when(is_own, F.col("reason"))).alias("reason"),
+            *named(
+                size="max(IF(page = own, records, NULL))",
+                stop="IF(bool_or(page = own), max(IF(page = own, reason, NULL)), 'missing')",
+            )
         )
-        .withColumn("reason", F.when(F.isnull("records"), "missing").otherwise(F.col("reason")))
     )
-    stop = F.min(F.when(F.isnotnull("reason"), F.col("page"))).alias("stop_page")
-    is_walked = F.col("page") <= F.col("stop_page")
+    ends = steps.groupBy(*PULL).agg(
+        *named(stop_page="int(min(IF(stop IS NULL, NULL, page)))", pages="count(size)")
+    )
     return (
-        lookup_join(steps, steps.groupBy(*PULL).agg(stop), PULL, "inner")
-        .groupBy(*PULL, F.col("stop_page").cast("int").alias("stop_page"))
+        lookup_join(steps, ends, PULL, "inner")
+        .where("page <= stop_page")
+        .groupBy(*PULL, "stop_page")
         .agg(
-            F.max(F.when(is_walked, F.col("reason"))).alias("stop_reason"),
-            F.coalesce(F.sum(F.when(is_walked, F.col("records"))), F.lit(0)).alias("records"),
-            F.count(F.when(~is_walked, F.col("records"))).alias("ignored_pages"),
+            *named(
+                stop_reason="max(stop)",
+                records="coalesce(sum(size), 0)",
+                ignored_pages="max(pages) - count(size)",
+            )
         )
     )
 
 
+def _record_keys(pages: DataFrame) -> DataFrame:
+    """Each page once, with the ``ids`` and ``dates`` of its records and the announced ``total``.
+
+    Bodies are reduced to these few values before repeated pages are merged, so they are
+    never shuffled.
+    """
+    return (
+        parse_pages(pages, "struct<id: variant, date: variant>")
+        .selectExpr(
+            *PAGE,
+            "is_readable",
+            f"{to_bigint('paging.totalCount')} AS total",
+            f"transform(array_compact(records), _it -> {only_integer('_it.id')}) AS ids",
+            f"transform(array_compact(records), _it -> {spelling('_it.date')}) AS dates",
+        )
+        .distinct()
+    )
+
+
+def record_dates(pages: DataFrame) -> DataFrame:
+    """The ``date`` of each record. A page without any keeps a row with a null ``record_no``."""
+    return _record_keys(pages).selectExpr(
+        *PAGE, "is_readable", "posexplode_outer(dates) AS (record_no, date)"
+    )
+
+
 def completeness(pages: DataFrame) -> DataFrame:
-    """Whether each pull holds as many distinct records as the service announced."""
-    starts_page = F.coalesce("place", F.lit(0)) == 0
+    """Whether each pull holds as many distinct records as the service announced.
+
+    A page becomes a row for itself, one per id and one per date, so that a single
+    aggregation makes both ids and dates distinct without gathering a pull's ids in one place.
+    """
+    page = struct(id="bigint(NULL)", date="string(NULL)", pages="1")
+    ids = f"transform(ids, _id -> {struct(id='_id', date='string(NULL)', pages='0')})"
+    dates = f"transform(array_distinct(dates), _on -> {struct(id='NULL', date='_on', pages='0')})"
     return (
         _record_keys(pages)
+        .selectExpr("*", "size(ids) AS size")
+        .selectExpr("*", f"inline(concat(array({page}), {ids}, {dates}))")
+        .groupBy(*PULL, "id", "date")
+        .agg(
+            *named(
+                all_pages="sum(pages)",
+                unreadable="sum(IF(is_readable, 0, pages))",
+                records="sum(pages * size)",
+                announced="max(total)",
+            )
+        )
         .groupBy(*PULL)
         .agg(
-            F.count_if(starts_page).alias("pages"),
-            F.count_if(starts_page & ~F.col("is_readable")).alias("failed_pages"),
-            F.count("place").alias("fetched"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.max("total").alias("total_count"),
-            (F.count_distinct("id") == F.max("total")).alias("is_complete"),
-            F.sort_array(F.collect_set("date")).alias("dates"),
+            *named(
+                pages="sum(all_pages)",
+                failed_pages="sum(unreadable)",
+                fetched="sum(records)",
+                distinct_ids="count(id)",
+                total_count="max(announced)",
+                is_complete="count(id) = max(announced)",
+                dates="sort_array(collect_list(date))",
+            )
         )
     )
 
@@ -154,61 +158,53 @@ def completeness(pages: DataFrame) -> DataFrame:
 def date_histogram(pages: DataFrame) -> DataFrame:
     """How many records each run got for each date text, and from how many schools."""
     return (
-        _record_keys(pages)
-        .where(F.isnotnull("place"))
+        record_dates(pages)
+        .where("record_no IS NOT NULL")
         .groupBy("run_at", "date")
-        .agg(F.count("*").alias("records"), F.count_distinct("school_id").alias("schools"))
+        .agg(*named(records="count(*)", schools="count(DISTINCT school_id)"))
     )
 
 
-def mark_landed(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Add ``is_landed``: whether the row's school has landed its date text already."""
-    days = landed.select(F.col("schoolid").alias("school_id"), "date")
-    return flag_present(records, days, ["school_id", "date"], "is_landed")
+def pull_sizes(pages: DataFrame) -> DataFrame:
+    """Whether each pull ``is_good``, and its number of ``records``."""
+    return (
+        parse_pages(pages, ANY_OBJECT)
+        .selectExpr(*PAGE, "is_readable", f"{_RECORD_COUNT} AS size")
+        .distinct()
+        .groupBy(*PULL)
+        .agg(*named(is_good="bool_and(is_readable)", records="sum(size)"))
+    )
 
 
-def run_outcomes(counts: DataFrame) -> DataFrame:
-    """Class each pull and total the classes per run.
+def pull_days(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The number of ``records`` per pull and date text, and whether that day ``is_landed``.
 
-    ``counts`` has any number of rows per pull, with ``is_good``, ``is_landed`` and ``records``.
+    ``records`` has the columns of :func:`record_dates`, ``landed`` has ``schoolid`` and ``date``.
     """
-    landed = F.when(F.col("is_landed"), F.col("records")).otherwise(0)
-    pulls = counts.groupBy(*PULL).agg(
-        F.bool_and("is_good").alias("is_good"),
-        F.sum(F.col("records") - landed).alias("new"),
-        F.sum(landed).alias("skipped"),
-    )
-    is_good, new, skipped = F.col("is_good"), F.col("new"), F.col("skipped")
-    return pulls.groupBy("run_at").agg(
-        F.count("*").alias("schools"),
-        F.count_if(is_good & (new > 0)).alias("with_data"),
-        F.count_if(is_good & (new + skipped == 0)).alias("without_data"),
-        F.count_if(is_good & (new == 0) & (skipped > 0)).alias("all_skipped"),
-        F.count_if(~is_good).alias("failed"),
-        F.sum(F.when(is_good, new).otherwise(0)).alias("new_records"),
-        F.sum(F.when(is_good, skipped).otherwise(0)).alias("skipped_records"),
+    days = records.groupBy(*PULL, "date").agg(
+        *named(is_readable="bool_and(is_readable)", records="count(record_no)")
     )
+    known = landed.selectExpr("schoolid AS school_id", "date")
+    return flag_present(days, known, ["school_id", "date"], "is_landed")
 
 
-def run_summary(pages: DataFrame, landed: DataFrame) -> DataFrame:
-    """What each fetch run would add to the ``landed`` records."""
-    days = (
-        _record_keys(pages)
-        .groupBy(*PULL, "date")
-        .agg(F.bool_and("is_readable").alias("is_good"), F.count("place").alias("records"))
+def run_outcomes(days: DataFrame) -> DataFrame:
+    """Class each pull of :func:`pull_days`, and total the classes per run."""
+    pulls = days.groupBy(*PULL).agg(
+        *named(
+            is_good="bool_and(is_readable)",
+            new="sum(IF(is_landed, 0, records))",
+            skipped="sum(IF(is_landed, records, 0))",
+        )
     )
-    return run_outcomes(mark_landed(days, landed))
-
-
-def first_good_pulls(pages: DataFrame) -> DataFrame:
-    """Each school's earliest good pull, with its number of ``records``."""
-    return (
-        parse_pages(school_pages(pages), shape())
-        .select(*PAGE, "is_readable", record_count().alias("records"))
-        .distinct()
-        .groupBy(*PULL)
-        .agg(F.bool_and("is_readable").alias("is_good"), F.sum("records").alias("records"))
-        .where("is_good")
-        .groupBy("school_id")
-        .agg(F.min("run_at").alias("run_at"), F.min_by("records", "run_at").alias("records"))
+    return pulls.groupBy("run_at").agg(
+        *named(
+            schools="count(*)",
+            with_data="count_if(is_good AND new > 0)",
+            without_data="count_if(is_good AND new + skipped = 0)",
+            all_skipped="count_if(is_good AND new = 0 AND skipped > 0)",
+            failed="count_if(NOT is_good)",
+            new_records="sum(IF(is_good, new, 0))",
+            skipped_records="sum(IF(is_good, skipped, 0))",
+        )
     )

@@ -1,33 +1,24 @@
 """One attendance record in its four layouts: fetched, landed, typed and history."""
 
-from collections.abc import Mapping, Sequence
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import (
-    OPEN_OBJECT,
-    as_any_text,
-    as_type,
-    is_object,
-    only_integer,
-    parse_document,
-    shape,
-)
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import MapType
+
+from landfall.functions import fields
+from landfall.functions.documents import OPEN_OBJECT
 from landfall.functions.leaves import camel_case
-from landfall.functions.text import zero_padded
+from landfall.functions.sql import Sql, let, literals, struct
 from landfall.functions.times import parse_iso_time, parse_month_day_year
-from landfall.operators.evaluation import evaluate_once
-from landfall.plans.attendance.pulls import PAGE, parse_pages
+from landfall.functions.variants import is_object, only_integer, read_as, spelling
+from landfall.operators.evaluation import evaluate_once, with_columns
+from landfall.plans.attendance.pulls import PAGE, parse_pages, school_pages
 from landfall.schemas import (
     ATTENDANCE_HISTORY,
     BIGINT,
     FLAT_RECORD,
     INT,
     PERIOD_ATTENDANCE,
-    RECORD_DETAILS,
-    RECORD_HEAD,
     RECORD_MEETING,
     TEXT,
     TIME,
@@ -39,131 +30,126 @@ DAY_FOLDERS = layout(year=TEXT, month=TEXT, day=TEXT)
 FLAT_TEXT = layout(
     RECORD_ORIGIN,
     layout(**dict.fromkeys(FLAT_RECORD.names, TEXT)),
-    layout(record_id=BIGINT, extra_fields=TEXT),
+    layout(record_id=BIGINT, extra_fields=MapType(TEXT, TEXT)),
     DAY_FOLDERS,
 )
 
 # The typed table's columns that come from a record's meeting time.
-MEETING_COLUMNS = ("section_id", "room_number", "period_from", "period_to", "start_time", "end_time")
-
-_MEETING_KEY = "meetingTime"
+_FROM_MEETING = ("section_id", "room_number", "period_from", "period_to", "start_time", "end_time")
 _MEETING_LISTS = ("semesterNumbers", "teachers", "markingPeriods")
-_TOP_LEVEL_KEYS = [*RECORD_HEAD.names, *RECORD_DETAILS.names]
-
-
-def _leaf_texts(members: str) -> Column:
-    """The members of an open object that are not objects themselves, as text."""
-    return F.transform_values(members, lambda _, value: F.when(~is_object(value), as_any_text(value)))
 
 
-def _undeclared(members: str, declared: Sequence[str]) -> Column:
-    return F.map_filter(members, lambda key, value: ~key.isin(*declared) | is_object(value))
+def _leaves(record: Sql) -> Sql:
+    """The ``name`` and ``text`` of a record's fields and of their fields, the last one first.
 
+    An object that lies deeper is kept whole, under its name with ``_json`` added.
+    """
 
-@cache
-def _flat_columns() -> Mapping[str, Column]:
-    columns = {key.lower(): F.try_element_at("texts", F.lit(key)) for key in _TOP_LEVEL_KEYS}
-    for key in RECORD_MEETING.names:
-        columns[f"meetingtime_{key.lower()}"] = F.try_element_at("meeting_texts", F.lit(key))
-
-    in_record = F.map_filter(
-        _undeclared("record", _TOP_LEVEL_KEYS),
-        lambda key, value: (key != _MEETING_KEY) | (F.isnull("meeting") & F.isnotnull(value)),
-    )
-    in_meeting = _undeclared("meeting", RECORD_MEETING.names)
-    nested = F.create_map(F.lit(_MEETING_KEY), F.to_variant_object(in_meeting))
-    extras = F.when(F.size(in_meeting) > 0, F.map_concat(in_record, nested)).otherwise(in_record)
-    columns["extra_fields"] = F.nullif(F.to_json(extras), F.lit("{}"))
-    columns["record_id"] = only_integer(F.try_element_at("record", F.lit("id")))
+    def leaf(name: Sql, value: Sql) -> Sql:
+        return struct(name=f"lower({name})", text=spelling(value))
 
-    day = parse_month_day_year(columns["date"])
-    columns["year"] = zero_padded(F.year(day), 4)
-    columns["month"] = zero_padded(F.month(day), 2)
-    columns["day"] = zero_padded(F.day(day), 2)
-    return columns
+    path = f"concat(_top.key, '_', _sub.key, IF({is_object('_sub.value')}, '_json', ''))"
+    members = f"map_entries({read_as('_top.value', OPEN_OBJECT)})"
+    nested = f"transform({members}, _sub -> {leaf(path, '_sub.value')})"
+    plain = f"array({leaf('_top.key', '_top.value')})"
+    each = f"transform(map_entries({record}), _top -> coalesce({nested}, {plain}))"
+    return f"reverse(flatten({each}))"
 
 
 def flat_records(pages: DataFrame) -> DataFrame:
-    """One row of :data:`FLAT_TEXT` per fetched record.
+    """The columns of :data:`FLAT_TEXT` for each fetched record, and if its page ``is_readable``.
 
-    Fields that the declared layout lacks are kept as JSON in ``extra_fields``. ``record_id``
-    is the id if it was sent as an integer. The folder columns are null unless the date is a
-    real ``MM-DD-YYYY``.
+    A page without records keeps a row with a null ``record_no``. Fields that the declared
+    layout lacks are in ``extra_fields``. ``record_id`` is the id if it was sent as an integer.
+    The folder columns are null unless the date is a real ``MM-DD-YYYY``.
     """
-    records = (
-        parse_pages(pages, OPEN_OBJECT)
-        .select(*PAGE, F.posexplode_outer("records").alias("place", "record"))
-        .where(F.isnotnull("record"))
-        .withColumn("record_no", F.col("place") + 1)
+    records = parse_pages(school_pages(pages).dropDuplicates(PAGE), OPEN_OBJECT).selectExpr(
+        *PAGE, "is_readable", "posexplode_outer(records) AS (place, record)"
     )
-    meeting = F.try_variant_get(F.try_element_at("record", F.lit(_MEETING_KEY)), "$", OPEN_OBJECT)
-    records = evaluate_once(records, meeting=meeting)
-    records = evaluate_once(
-        records, texts=_leaf_texts("record"), meeting_texts=_leaf_texts("meeting")
+    is_extra = f"""_leaf.name NOT IN ({literals(FLAT_RECORD.names)})
+        AND array_position(_leaves.name, _leaf.name) = _index + 1"""
+    extras = f"map_from_entries(filter(_leaves, (_leaf, _index) -> {is_extra}))"
+    columns = {
+        name: f"get(_texts, int(array_position(_names, '{name}')) - 1)"
+        for name in FLAT_RECORD.names
+    }
+    flat = let("_names", "_leaves.name", let("_texts", "_leaves.text", struct(**columns)))
+    parts = let("_leaves", _leaves("record"), struct(flat=flat, extra_fields=extras))
+    day = f"string({parse_month_day_year('parts.flat.date')})"
+    return evaluate_once(records, parts=parts, record_id=only_integer("record['id']")).selectExpr(
+        *PAGE,
+        "IF(record IS NULL, NULL, place + 1) AS record_no",
+        "parts.flat.*",
+        "record_id",
+        "parts.extra_fields",
+        *(f"split_part({day}, '-', {i}) AS {name}" for i, name in enumerate(DAY_FOLDERS.names, 1)),
+        "is_readable",
     )
-    return records.withColumns(dict(_flat_columns())).select(*FLAT_TEXT.names)
 
 
-def _as_typed(
-    rows: DataFrame, derived: Mapping[str, Column], keep: Sequence[str] = ()
-) -> DataFrame:
+def _typed_columns(**derived: Sql) -> dict[str, Sql]:
     """The typed layout: ``derived`` columns, and the others by their name without underscores."""
-    renamed = {name.replace("_", ""): name for name in PERIOD_ATTENDANCE.names}
-    plain = {old: new for old, new in renamed.items() if new not in derived}
-    casts = [f"try_cast({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in PERIOD_ATTENDANCE]
-    return rows.withColumns(dict(derived)).withColumnsRenamed(plain).selectExpr(*casts, *keep)
+    values = {name: name.replace("_", "") for name in PERIOD_ATTENDANCE.names} | derived
+    return {
+        name: f"try_cast({value} AS {PERIOD_ATTENDANCE[name].dataType.simpleString()}) AS {name}"
+        for name, value in values.items()
+    }
 
 
 def landed_to_typed(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Landed records, typed or all text, in the typed table's layout plus the ``keep`` columns."""
-    derived = {name: F.col("meetingtime_" + name.replace("_", "")) for name in MEETING_COLUMNS}
-    derived["attendance_date"] = parse_month_day_year("date")
-    derived["created_on"] = parse_iso_time("createdon")
-    derived["modified_on"] = parse_iso_time("modifiedon")
-    return _as_typed(landed, derived, keep)
+    columns = _typed_columns(
+        attendance_date=parse_month_day_year("date"),
+        created_on=parse_iso_time("createdon"),
+        modified_on=parse_iso_time("modifiedon"),
+        **{name: "meetingtime_" + name.replace("_", "") for name in _FROM_MEETING},
+    )
+    return landed.selectExpr(*columns.values(), *keep)
+
+
+def typed_from_history(names: Sequence[str]) -> tuple[Sql, list[Sql]]:
+    """How to parse a history row's ``meeting``, and how to make the named typed columns then."""
+    wanted = {
+        name: fields.typed(camel_case(name), PERIOD_ATTENDANCE[name].dataType)
+        for name in _FROM_MEETING
+        if name in names
+    }
+    columns = _typed_columns(
+        attendance_date="date",
+        **{name: f"{name}(date)" for name in DAY_FOLDERS.names},
+        **{name: f"meeting.{name}" for name in wanted},
+    )
+    return fields.extract("meetingtime", wanted), [columns[name] for name in names]
 
 
 def history_to_typed(history: DataFrame) -> DataFrame:
     """History rows in the layout of the typed table."""
-    keys = {name: camel_case(name) for name in MEETING_COLUMNS}
-    parsed = evaluate_once(history, meeting=parse_document("meetingtime", shape(*keys.values())))
-    derived = {
-        name: as_type(f"meeting.{key}", PERIOD_ATTENDANCE[name].dataType)
-        for name, key in keys.items()
-    }
-    derived["attendance_date"] = F.col("date")
-    derived |= {"year": F.year("date"), "month": F.month("date"), "day": F.day("date")}
-    return _as_typed(parsed, derived)
+    meeting, columns = typed_from_history(PERIOD_ATTENDANCE.names)
+    return evaluate_once(history, meeting=meeting).selectExpr(*columns)
 
 
 def with_parsed_times(landed: DataFrame) -> DataFrame:
-    """Landed records whose date and times are typed as in history; null where unreadable."""
-    return landed.withColumns(
-        {
-            "date": parse_month_day_year("date"),
-            "createdon": parse_iso_time("createdon"),
-            "modifiedon": parse_iso_time("modifiedon"),
-        }
+    """Landed records whose date and ``modifiedon`` are typed; null where unreadable."""
+    parsed = evaluate_once(
+        landed, _date=parse_month_day_year("date"), _modified=parse_iso_time("modifiedon")
     )
+    return with_columns(parsed, date="_date", modifiedon="_modified").drop("_date", "_modified")
 
 
-def _meeting_json() -> Column:
+def _meeting_json() -> Sql:
     """The landed ``meetingtime_`` columns nested again; null if all of them are."""
-
-    def member(key: str) -> Column:
-        value = F.col(f"meetingtime_{key.lower()}")
-        if key in _MEETING_LISTS:
-            # Landed lists may be in single quotes, which Spark's lenient parser accepts.
-            as_list = F.to_variant_object(F.from_json(value, "array<variant>"))
-            value = F.coalesce(as_list, value.cast("variant"))
-        return value.alias(key)
-
-    is_filled = F.array(*(F.isnotnull(f"meetingtime_{key.lower()}") for key in RECORD_MEETING.names))
-    nested = F.to_json(F.struct(*map(member, RECORD_MEETING.names)), {"ignoreNullFields": "false"})
-    return F.when(F.array_contains(is_filled, True), nested)
-
-
-def landed_to_history(landed: DataFrame) -> DataFrame:
-    """Landed records in the layout of the history table, followed by ``landed_at``."""
-    aligned = with_parsed_times(landed).withColumn("meetingtime", _meeting_json())
-    return aligned.select(*ATTENDANCE_HISTORY.names, "landed_at")
+    members = {key: f"meetingtime_{key.lower()}" for key in RECORD_MEETING.names}
+    is_filled = " OR ".join(f"{column} IS NOT NULL" for column in members.values())
+    for key in _MEETING_LISTS:
+        # Landed lists may be in single quotes, which Spark's lenient parser accepts.
+        as_list = f"to_variant_object(from_json({members[key]}, 'array<variant>'))"
+        members[key] = f"coalesce({as_list}, CAST({members[key]} AS variant))"
+    return f"IF({is_filled}, to_json({struct(**members)}, map('ignoreNullFields', 'false')), NULL)"
+
+
+def landed_to_history(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records of :func:`with_parsed_times` in the history table's layout, plus ``keep``."""
+    aligned = with_columns(
+        parsed, createdon=parse_iso_time("createdon"), meetingtime=_meeting_json()
+    )
+    return aligned.selectExpr(*ATTENDANCE_HISTORY.names, *keep)

@@ -1,17 +1,15 @@
-"""The typed attendance table, and the loads that feed it."""
+"""The typed attendance table, the loads that feed it, and the view that adds history to it."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.functions import quoted
+from landfall.functions.sql import Sql, literal, named
 from landfall.operators.joins import lookup_join, missing_from
-from landfall.operators.quality import labelled_union
 from landfall.operators.ranking import first_per_key
-from landfall.plans.attendance.records import history_to_typed, landed_to_typed
+from landfall.plans.attendance.records import landed_to_typed, typed_from_history
 from landfall.schemas import ATTENDANCE_LANDING, DAY_PARTITION, PERIOD_ATTENDANCE
-from landfall.sources.catalog import create_schema, publish
+from landfall.sources.catalog import publish
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
@@ -45,54 +43,53 @@ def landing_table(work: Workspace) -> StoredTable:
     return work.table("attendance_landing", ATTENDANCE_LANDING, partition_by=DAY_PARTITION.names)
 
 
-def registered_landing(work: Workspace) -> DataFrame:
-    """The landing folders as a catalog table, after registering any that are new."""
-    name = quoted(work.catalog_schema, "attendance_landing")
-    create_schema(work.spark, work.catalog_schema, f"{work.folder.uri}/catalog")
-    work.report("partitions", table=name, registered=publish(landing_table(work), name))
+def store_landing(landed: DataFrame, work: Workspace) -> StoredTable:
+    """Put the records of each school's landings that are new into the day folders."""
+    table = landing_table(work)
+    table.append_missing(landed, work.label, ["schoolid", "landed_at", *DAY_PARTITION.names])
+    return table
+
+
+def registered_landing(landed: DataFrame, work: Workspace) -> DataFrame:
+    """The landing folders as a catalog table, after storing and registering what is new."""
+    name = f"{work.create_schema()}.landing_partitions"
+    work.report("partitions", table=name, registered=publish(store_landing(landed, work), name))
     return work.spark.table(name).drop("load")
 
 
 def of_partition(landed: DataFrame, day: date) -> DataFrame:
-    return landed.where(
-        (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
-    )
+    return landed.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
 
 
 def new_in_first_partition(landed: DataFrame, typed: DataFrame) -> DataFrame:
     """What loading the partitions one by one, oldest first, would add to ``typed``.
 
     Each such load skips the ids that the table holds by then. So a new id brings all the rows
-    of its earliest partition, and one join does the work of the whole series.
+    of its earliest partition, and two joins do the work of the whole series.
     """
-    partition = F.struct(*DAY_PARTITION.names)
-    sightings = landed.select("id", partition.alias("partition")).unionByName(
-        typed.select("id"), allowMissingColumns=True
-    )
+    sighting = ["id", *DAY_PARTITION.names]
     first_partitions = (
-        sightings.groupBy("id")
-        .agg(F.min("partition").alias("first"), F.bool_or(F.isnull("partition")).alias("is_held"))
-        .where("NOT is_held")
-        .select("id", "first.*")
+        missing_from(landed.selectExpr(*sighting).distinct(), typed, ["id"])
+        .groupBy("id")
+        .agg(*named(earliest="min(struct(year, month, day))"))
+        .selectExpr("id", "earliest.*")
     )
-    new = lookup_join(landed, first_partitions, ["id", *DAY_PARTITION.names], "left_semi")
-    return landed_to_typed(new)
+    return landed_to_typed(lookup_join(landed, first_partitions, sighting, "left_semi"))
 
 
 def new_as_first_fetched(records: DataFrame, typed: DataFrame) -> DataFrame:
     """One typed row for each id of landed text records that ``typed`` lacks, as first fetched."""
-    unknown = missing_from(records, typed.select(F.col("id").alias("record_id")), ["record_id"])
     order = ["run_at", "school_id", "page", "record_no"]
-    rows = landed_to_typed(unknown, keep=order)
-    return first_per_key(rows, ["id"], order).select(*PERIOD_ATTENDANCE.names)
-
-
-def history_before(history: DataFrame, day: date) -> DataFrame:
-    """The history rows dated before a day, in the typed layout."""
-    return history_to_typed(history.where(F.col("date") < F.lit(day)))
-
-
-def all_attendance(history: DataFrame, typed: DataFrame, cutover: date) -> DataFrame:
-    """History up to the cut-over, followed by the whole typed table, with each row's origin."""
-    parts = {"history": history_before(history, cutover), "api": typed}
-    return labelled_union(parts, "origin").select("origin", *COMPLETE_COLUMNS)
+    firsts = first_per_key(landed_to_typed(records, keep=order), ["id"], order)
+    return missing_from(firsts.drop(*order), typed, ["id"])
+
+
+def complete_view(history: Sql, typed: Sql, cutover: date) -> Sql:
+    """A query of two named tables: history up to the cut-over, then the whole typed table."""
+    meeting, converted = typed_from_history(COMPLETE_COLUMNS)
+    return f"""
+        SELECT 'history' AS origin, {", ".join(converted)}
+        FROM (SELECT *, {meeting} AS meeting FROM {history} WHERE date < {literal(cutover)})
+        UNION ALL
+        SELECT 'api', {", ".join(COMPLETE_COLUMNS)} FROM {typed}
+    """

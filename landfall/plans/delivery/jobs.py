@@ -1,7 +1,6 @@
 """Entry points for delivery records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators.evaluation import cached, together
 from landfall.operators.quality import require_layout, require_values
@@ -11,16 +10,17 @@ from landfall.plans.delivery.records import COMPACT_ROWS, LAKE_ROWS, OK, with_re
 from landfall.plans.delivery.sinks import RECORD_ORIGIN
 from landfall.schemas import DELIVERY_RECORDS, TEXT, layout
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import read_table
+from landfall.sources.datasets import Inputs
 from landfall.sources.workspace import Workspace
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "delivery_records")
+def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("delivery_records").dropDuplicates(["record_id"])
 
 
-def _once_each(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["record_id"])
+def _judged_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For jobs that keep little of the records, and so merge repeats only afterwards."""
+    return records.to_json_lines(Inputs(spark, data_dir).to_parse("delivery_records"))
 
 
 def delivery_transform_records(
@@ -31,20 +31,20 @@ def delivery_transform_records(
     The Ok and failed counts of every call are kept in ``delivery_batch_results``.
     """
     work = Workspace(spark, "delivery_transform_records", settings)
-    with cached(records.to_json_lines(_once_each(_delivered(spark, data_dir)))) as judged:
+    with cached(records.to_json_lines(_distinct_records(spark, data_dir))) as judged:
         table = work.table("transformed_records", judged.schema)
         together(
             spark,
             lambda: sinks.deliver(judged, judged, table, work),
             lambda: work.keep("delivery_batch_results", records.batch_results(judged)),
         )
-    return table.read().select("record_id", "batch_id", "result", "data")
+    return table.read().selectExpr("record_id", "batch_id", "result", "data")
 
 
 def delivery_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good and failed records per call to the transformer, to find the calls gone wrong."""
-    judged = records.to_json_lines(_delivered(spark, data_dir))
-    return records.batch_results(judged.select("record_id", "batch_id", "result").distinct())
+    judged = _judged_with_repeats(spark, data_dir)
+    return records.batch_results(judged.selectExpr("record_id", "batch_id", "result").distinct())
 
 
 def delivery_decode_any(
@@ -52,10 +52,10 @@ def delivery_decode_any(
 ) -> DataFrame:
     """Deliver records of any encoding as JSON lines, so that one odd sender loses no data."""
     work = Workspace(spark, "delivery_decode_any", settings)
-    decoded = records.decode_leniently(_once_each(_delivered(spark, data_dir)))
+    decoded = records.decode_leniently(_distinct_records(spark, data_dir))
     table = work.table("decoded_records", decoded.schema)
     table.append_missing(decoded, work.label, ["record_id"])
-    return table.read().select(
+    return table.read().selectExpr(
         "record_id", "result", "encoding", "wrapped", "decoded_text", "output_json"
     )
 
@@ -65,7 +65,7 @@ def delivery_explode_triggers(
 ) -> DataFrame:
     """Build the lake table of sensor triggers, which keeps every trigger and not just the first."""
     work = Workspace(spark, "delivery_explode_triggers", settings)
-    with cached(triggers.parse_envelopes(_once_each(_delivered(spark, data_dir)))) as parsed:
+    with cached(triggers.parse_envelopes(_distinct_records(spark, data_dir))) as parsed:
         rows = triggers.trigger_rows(parsed)
         table = work.table("sensor_triggers", rows.schema)
         sinks.deliver(parsed, rows, table, work)
@@ -79,12 +79,12 @@ def delivery_compact_records(
     work = Workspace(spark, "delivery_compact_records", settings)
     table = work.table("compact_alerts", COMPACT_ROWS)
     columns = ["record_id", *COMPACT_ROWS.names]
-    with cached(records.to_compact_rows(_once_each(_delivered(spark, data_dir)))) as judged:
-        rows = with_result(judged, OK).select(*columns)
+    with cached(records.to_compact_rows(_distinct_records(spark, data_dir))) as judged:
+        rows = with_result(judged, OK).selectExpr(*columns)
         require_layout(rows, COMPACT_ROWS)
         require_values(rows, *COMPACT_ROWS.names)
         sinks.deliver(judged, rows, table, work)
-    return table.read(extra=RECORD_ORIGIN).select(*columns)
+    return table.read(extra=RECORD_ORIGIN).selectExpr(*columns)
 
 
 def dead_letter_replay(
@@ -97,17 +97,17 @@ def dead_letter_replay(
     work = Workspace(spark, "dead_letter_replay", settings)
     identity = ["record_id"]
     errors = sinks.error_folder(work)
-    failed = sinks.failed_records(records.to_json_lines(_delivered(spark, data_dir)))
-    errors.append_missing(_once_each(failed), work.label, identity)
+    failed = sinks.failed_records(_judged_with_repeats(spark, data_dir))
+    errors.append_missing(failed.dropDuplicates(identity), work.label, identity)
 
     replayed = work.keep("replayed_records", records.diagnose(errors.read()))
-    lines = replayed.select(*RECORD_ORIGIN.names, "data", F.explode("recovered").alias("text"))
-    recovered = records.to_lake_rows(lines).select(*LAKE_ROWS.names, *RECORD_ORIGIN.names)
+    lines = replayed.selectExpr(*RECORD_ORIGIN.names, "data", "explode(recovered) AS text")
+    recovered = records.to_lake_rows(lines).selectExpr(*LAKE_ROWS.names, *RECORD_ORIGIN.names)
     unresolved = work.table("unresolved_records", layout(DELIVERY_RECORDS, reason=TEXT))
-    left_over = replayed.where("NOT resolved").select(*unresolved.schema.names)
+    left_over = replayed.where("NOT resolved").selectExpr(*unresolved.schema.names)
     together(
         spark,
         lambda: sinks.lake_table(work).append_missing(recovered, work.label, identity),
         lambda: unresolved.append_missing(left_over, work.label, identity),
     )
-    return replayed.select("record_id", "reason", "recovered_lines", "bad_lines", "resolved")
+    return replayed.selectExpr("record_id", "reason", "recovered_lines", "bad_lines", "resolved")

@@ -1,25 +1,31 @@
 """Decode delivery records. These are plain projections, so they apply to streams as well."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from landfall.functions import fields
 from landfall.functions.documents import (
-    as_any_text,
-    as_text,
-    as_time,
     is_json,
     is_json_object,
     json_object,
-    member_json,
     on_one_line,
-    parse_document,
-    shape,
     with_member,
 )
-from landfall.functions.encoding import any_text, from_base64, gunzip, is_gzip, to_base64, utf8_text
-from landfall.functions.text import is_blank, split_lines, strip_blanks
+from landfall.functions.encoding import (
+    from_base64,
+    gunzip,
+    is_gzip,
+    lenient_text,
+    to_base64,
+    utf8_text,
+)
+from landfall.functions.fields import extract
+from landfall.functions.sql import Sql, named
+from landfall.functions.text import is_blank, matches, split_lines, strip_blanks
 from landfall.functions.times import iso_text, utc_now
-from landfall.operators.evaluation import evaluate_once
+from landfall.functions.variants import member, scalar_text
+from landfall.operators.evaluation import evaluate_once, with_columns
+from landfall.plans.alerts.payloads import payload_fields
+from landfall.plans.archive.payloads import extract_payload
 from landfall.schemas import TEXT, TIME, layout
 
 # What a transformer reports back for each record.
@@ -39,12 +45,12 @@ COMPACT_ROWS = layout(
 LAKE_ROWS = layout(timestamp=TIME, network_id=TEXT, device_serial=TEXT, data=TEXT)
 
 
-def result_of(is_ok: Column) -> Column:
-    return F.when(is_ok, OK).otherwise(FAILED)
+def result_of(is_ok: Sql) -> Sql:
+    return f"IF({is_ok}, '{OK}', '{FAILED}')"
 
 
 def with_result(records: DataFrame, result: str) -> DataFrame:
-    return records.where(F.col("result") == result)
+    return records.where(f"result = '{result}'")
 
 
 def with_text(records: DataFrame) -> DataFrame:
@@ -52,15 +58,23 @@ def with_text(records: DataFrame) -> DataFrame:
     return evaluate_once(records, text=utf8_text(from_base64("data")))
 
 
+def _with_bytes(records: DataFrame) -> DataFrame:
+    """Add the ``raw`` bytes of the data and, if those are complete gzip, the ``unpacked`` ones."""
+    return evaluate_once(records, raw=from_base64("data")).withColumn("unpacked", gunzip("raw"))
+
+
+def _as_line(json_text: Sql) -> Sql:
+    return to_base64(rf"concat({json_text}, '\n')")
+
+
 def to_json_lines(records: DataFrame) -> DataFrame:
     """Rewrite each record that is one JSON value as a single line; others keep their data.
 
     Only white space is touched, so no number loses a digit.
     """
     judged = evaluate_once(with_text(records), result=result_of(is_json("text")))
-    line = to_base64(F.concat(on_one_line("text"), F.lit("\n")))
-    data = F.when(F.col("result") == OK, line).otherwise(F.col("data"))
-    return judged.withColumn("data", data).drop("text")
+    data = f"IF(result = '{OK}', {_as_line(on_one_line('text'))}, data)"
+    return with_columns(judged, data=data).drop("text")
 
 
 def decode_leniently(records: DataFrame) -> DataFrame:
@@ -69,59 +83,51 @@ def decode_leniently(records: DataFrame) -> DataFrame:
     Text that isn't JSON is ``wrapped`` under ``raw_data``, and objects get ``processed_at``.
     ``data`` becomes the output as a base64 line; a record that fails keeps its own.
     """
-    raw = evaluate_once(records, raw=from_base64("data"))
-    text = F.when(is_gzip("raw"), utf8_text(gunzip("raw"))).otherwise(any_text("raw"))
-    decoded = evaluate_once(raw, decoded_text=text)
-
-    is_ok = F.isnotnull("decoded_text")
-    charset = F.when(F.isnull(utf8_text("raw")), "latin1").otherwise("utf8")
+    text = f"IF({is_gzip('raw')}, {utf8_text('unpacked')}, {lenient_text('raw')})"
     judged = evaluate_once(
-        decoded,
-        result=result_of(is_ok),
-        encoding=F.when(is_ok & is_gzip("raw"), "gzip").when(is_ok, charset),
-        wrapped=F.when(is_ok, ~is_json("decoded_text")),
+        evaluate_once(_with_bytes(records), decoded_text=text),
+        result=result_of("decoded_text IS NOT NULL"),
+        encoding=f"""CASE
+            WHEN decoded_text IS NULL THEN NULL
+            WHEN {is_gzip("raw")} THEN 'gzip'
+            WHEN is_valid_utf8(string(raw)) THEN 'utf8'
+            ELSE 'latin1' END""",
+        wrapped=f"IF(decoded_text IS NULL, NULL, NOT {is_json('decoded_text')})",
     )
     now = iso_text(utc_now())
-    is_object = F.rlike("decoded_text", F.lit(r"\A\s*\{"))
-    output = (
-        F.when(F.col("wrapped"), json_object({"raw_data": "decoded_text", "processed_at": now}))
-        .when(is_object, with_member("decoded_text", "processed_at", now))
-        .otherwise(on_one_line("decoded_text"))
-    )
-    line = to_base64(F.concat("output_json", F.lit("\n")))
-    delivered = evaluate_once(judged, output_json=output)
-    return delivered.withColumn("data", F.coalesce(line, "data")).drop("raw")
+    is_object = matches("decoded_text", r"\A\s*\{")
+    output = f"""CASE
+        WHEN wrapped THEN {json_object({"raw_data": "decoded_text", "processed_at": now})}
+        WHEN {is_object} THEN {with_member("decoded_text", "processed_at", now)}
+        ELSE {on_one_line("decoded_text")} END"""
+    delivered = evaluate_once(judged, output_json=output).drop("raw", "unpacked")
+    return with_columns(delivered, data=f"coalesce({_as_line('output_json')}, data)")
 
 
 def to_compact_rows(records: DataFrame) -> DataFrame:
     """Add ``result`` and the columns of :data:`COMPACT_ROWS`, which are never null if it is Ok.
 
     Fields are read by their full path, so copies inside ``alertData`` can't clash with them.
+    Only a record that fails keeps its ``data``.
     """
-    names = {
-        "organization_name": "organizationName",
-        "network_name": "networkName",
-        "device_serial": "deviceSerial",
+    names = ("alert_type", "organization_name", "network_name", "device_serial")
+    wanted = {
+        "timestamp": fields.text("timestamp"),
+        **fields.below("payload", payload_fields(*names)),
+        "details": fields.json("payload.alertData"),
     }
-    payload = shape("alertType", *names.values(), alertData=shape("alertType"))
-    raw = evaluate_once(records, raw=from_base64("data"))
-    texts = evaluate_once(raw, text=utf8_text(F.coalesce(gunzip("raw"), "raw")))
-    parsed = evaluate_once(texts, sent=parse_document("text", shape("timestamp", payload=payload)))
-
-    def first_text(*paths: str) -> Column:
-        return F.coalesce(*(as_any_text(f"sent.payload.{path}") for path in paths), F.lit(""))
-
-    alert_data = member_json("text", "$.payload.alertData", F.isnotnull("sent.payload.alertData"))
-    return parsed.withColumns(
-        {
-            "result": result_of(F.isnotnull("sent")),
-            "timestamp": F.coalesce(as_any_text("sent.timestamp"), iso_text("arrived_at", zone="")),
-            "alert_type": first_text("alertType", "alertData.alertType"),
-            **{column: first_text(key) for column, key in names.items()},
-            "alert_data": F.coalesce(alert_data, F.lit("{}")),
-            "raw_payload": strip_blanks("text"),
-        }
-    ).drop("raw", "text", "sent")
+    texts = evaluate_once(_with_bytes(records), text=utf8_text("coalesce(unpacked, raw)"))
+    nested_type = scalar_text(member("try_parse_json(sent.details)", "alertType"))
+    return with_columns(
+        evaluate_once(texts, sent=extract("text", wanted)),
+        data="IF(sent IS NULL, data, NULL)",
+        result=result_of("sent IS NOT NULL"),
+        timestamp=f"coalesce(sent.timestamp, {iso_text('arrived_at', zone='')})",
+        alert_type=f"coalesce(sent.alert_type, {nested_type}, '')",
+        **{name: f"coalesce(sent.{name}, '')" for name in names[1:]},
+        alert_data="coalesce(sent.details, '{}')",
+        raw_payload=strip_blanks("text"),
+    ).drop("raw", "unpacked", "text", "sent")
 
 
 def to_lake_rows(texts: DataFrame) -> DataFrame:
@@ -129,24 +135,14 @@ def to_lake_rows(texts: DataFrame) -> DataFrame:
 
     The text may be an envelope or a bare payload. A row that fails keeps its ``data``.
     """
-    keys = ("networkId", "deviceSerial")
-    expected = shape("timestamp", *keys, payload=shape(*keys))
-    parsed = evaluate_once(texts, sent=parse_document("text", expected))
-    is_ok = F.isnotnull("sent")
-
-    def payload_text(key: str) -> Column:
-        inner = as_text(f"sent.payload.{key}")
-        return F.when(F.isnotnull("sent.payload"), inner).otherwise(as_text(f"sent.{key}"))
-
-    return parsed.withColumns(
-        {
-            "result": result_of(is_ok),
-            "timestamp": as_time("sent.timestamp"),
-            "network_id": payload_text("networkId"),
-            "device_serial": payload_text("deviceSerial"),
-            "data": F.when(is_ok, strip_blanks("text")).otherwise(F.col("data")),
-        }
-    ).drop("text", "sent")
+    wanted = payload_fields("network_id", "device_serial")
+    sent = extract_payload("text", wanted, timestamp=fields.typed("timestamp", TIME))
+    return evaluate_once(texts, sent=sent).selectExpr(
+        "* EXCEPT (data, text, sent)",
+        "sent.*",
+        f"IF(sent IS NULL, data, {strip_blanks('text')}) AS data",
+        f"{result_of('sent IS NOT NULL')} AS result",
+    )
 
 
 def diagnose(failed: DataFrame) -> DataFrame:
@@ -155,29 +151,26 @@ def diagnose(failed: DataFrame) -> DataFrame:
     Adds ``reason``, the ``recovered`` lines, the counts of good and bad lines, and whether
     that has ``resolved`` the record.
     """
-    raw = evaluate_once(failed, raw=from_base64("data"))
-    reason = (
-        F.when(F.isnull("raw"), "bad_base64")
-        .when(is_gzip("raw"), "gzip")
-        .when(F.isnull(utf8_text("raw")), "not_utf8")
-        .when(is_blank(utf8_text("raw")), "blank")
-        .otherwise("not_json")
-    )
-    text = any_text(F.when(is_gzip("raw"), gunzip("raw")).otherwise(F.col("raw")))
-    lines = F.filter(split_lines(F.coalesce(text, F.lit(""))), lambda line: ~is_blank(line))
-    read = evaluate_once(raw, reason=reason, lines=lines)
-    return (
-        evaluate_once(read, recovered=F.filter("lines", is_json_object))
-        .withColumn("recovered_lines", F.size("recovered"))
-        .withColumn("bad_lines", F.size("lines") - F.size("recovered"))
-        .withColumn("resolved", F.expr("recovered_lines > 0 AND bad_lines = 0"))
-        .drop("raw", "lines")
+    reason = f"""CASE
+        WHEN raw IS NULL THEN 'bad_base64'
+        WHEN {is_gzip("raw")} THEN 'gzip'
+        WHEN NOT is_valid_utf8(string(raw)) THEN 'not_utf8'
+        WHEN {is_blank("string(raw)")} THEN 'blank'
+        ELSE 'not_json' END"""
+    text = lenient_text(f"IF({is_gzip('raw')}, unpacked, raw)")
+    lines = f"coalesce(filter({split_lines(text)}, _line -> NOT {is_blank('_line')}), array())"
+    read = evaluate_once(_with_bytes(failed), reason=reason, lines=lines)
+    objects = f"filter(lines, _line -> {is_json_object('_line')})"
+    return evaluate_once(read, recovered=objects).selectExpr(
+        "* EXCEPT (raw, unpacked, lines)",
+        "size(recovered) AS recovered_lines",
+        "size(lines) - size(recovered) AS bad_lines",
+        "size(recovered) > 0 AND size(recovered) = size(lines) AS resolved",
     )
 
 
 def batch_results(records: DataFrame) -> DataFrame:
     """How many records of each call to the transformer were Ok, and how many failed."""
     return records.groupBy("batch_id").agg(
-        F.count_if(F.col("result") == OK).alias("ok"),
-        F.count_if(F.col("result") == FAILED).alias("failed"),
+        *named(ok=f"count_if(result = '{OK}')", failed=f"count_if(result = '{FAILED}')")
     )

@@ -21,7 +21,7 @@ def error_folder(work: Workspace) -> StoredTable:
 
 
 def failed_records(judged: DataFrame) -> DataFrame:
-    return with_result(judged, FAILED).select(*DELIVERY_RECORDS.names)
+    return with_result(judged, FAILED).selectExpr(*DELIVERY_RECORDS.names)
 
 
 def result_counts(judged: DataFrame) -> dict[str, int]:

@@ -1,72 +1,83 @@
 """Unnest delivered alert envelopes into one row per sensor trigger."""
 
-from collections.abc import Mapping
-from functools import cache
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import as_text, as_time, parse_document, shape
+from landfall.functions import fields
+from landfall.functions.conversions import to_type
+from landfall.functions.fields import Field, extract
+from landfall.functions.sql import Sql, struct
 from landfall.functions.text import is_blank, split_lines
 from landfall.functions.times import from_epoch_seconds, utc_now
+from landfall.functions.variants import member, read_as
 from landfall.operators.evaluation import evaluate_once
-from landfall.plans.alerts.payloads import ALERT_SHAPE, alert_columns, trigger_columns
+from landfall.plans.alerts.payloads import TRIGGER_PATHS, TRIGGERS, payload_fields
+from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS
 from landfall.plans.delivery.records import DROPPED, OK, result_of, with_result, with_text
+from landfall.schemas import ALERT_TRIGGER, TIME
 
 # The lake table's names for columns that the alert table calls otherwise.
 LAKE_NAMES = {
     "version": "webhook_version",
     "sent_at": "alert_sent_at",
     "occurred_at": "alert_occurred_at",
-    "trigger_ts": "event_timestamp",
-    "trigger_type": "sensor_type",
-    "trigger_node_id": "node_id",
-    "trigger_sensor_value": "sensor_value",
 }
 
-_ENVELOPE = shape("timestamp", "source", "lambda_request_id", "environment", payload=ALERT_SHAPE)
-
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
-    """Add each record's non-blank ``lines``, parsed, and its ``result``.
+def _all_triggers(elements: Sql) -> Sql:
+    columns = {
+        name: to_type(member("_element", path, "string"), ALERT_TRIGGER[name].dataType)
+        for name, path in TRIGGER_PATHS.items()
+    }
+    return f"transform({read_as(elements, 'array<variant>')}, _element -> {struct(**columns)})"
 
-    A record is Ok only if all those lines are JSON objects, and Dropped if it has none.
-    """
 
-    def parse(line: Column, index: Column) -> Column:
-        sent = parse_document(line, _ENVELOPE).alias("sent")
-        return F.when(~is_blank(line), F.struct((index + 1).alias("line_no"), sent))
+def _envelope_fields() -> dict[str, Field]:
+    names = [name for name in SHOWN_PAYLOAD_COLUMNS if name not in TRIGGER_PATHS]
+    alert = fields.below("payload", payload_fields(*names))
+    return {
+        "alert_timestamp": fields.typed("timestamp", TIME),
+        "alert_source": fields.text("source"),
+        "lambda_request_id": fields.text("lambda_request_id"),
+        "environment": fields.text("environment"),
+        **{LAKE_NAMES.get(name, name): field for name, field in alert.items()},
+        "triggers": fields.value(f"payload.{TRIGGERS}", _all_triggers),
+    }
 
-    lines = F.array_compact(F.transform(split_lines("text"), parse))
-    all_read = F.forall("lines", lambda line: F.isnotnull(line["sent"]))
-    result = F.when(F.size("lines") == 0, DROPPED).otherwise(result_of(all_read))
-    return evaluate_once(with_text(records), lines=lines).withColumn("result", result).drop("text")
 
+def parse_envelopes(records: DataFrame) -> DataFrame:
+    """Add each record's non-blank ``lines``, parsed, and its ``result``.
 
-@cache
-def _lake_columns() -> Mapping[str, Column]:
-    fields = {**alert_columns("sent.payload"), **trigger_columns(F.col("element"))}
-    fields["trigger_ts"] = from_epoch_seconds(fields["trigger_ts"])
-    del fields["shared_secret"]
-    return {
-        "trigger_no": F.col("place") + 1,
-        "alert_timestamp": as_time("sent.timestamp"),
-        "alert_source": as_text("sent.source"),
-        "lambda_request_id": as_text("sent.lambda_request_id"),
-        "environment": as_text("sent.environment"),
-        **{LAKE_NAMES.get(name, name): column for name, column in fields.items()},
-        "processed_at": utc_now(),
-    }
+    A record is Ok only if all those lines are JSON objects, and Dropped if it has none. Only a
+    record that fails keeps its ``data``.
+    """
+    parsed = struct(line_no="_index + 1", sent=extract("_line", _envelope_fields()))
+    each = f"(_line, _index) -> IF({is_blank('_line')}, NULL, {parsed})"
+    lines = f"array_compact(transform({split_lines('text')}, {each}))"
+    all_read = "forall(lines, _line -> _line.sent IS NOT NULL)"
+    return evaluate_once(with_text(records), lines=lines).selectExpr(
+        "* EXCEPT (data, text)",
+        f"IF({all_read}, NULL, data) AS data",
+        f"IF(size(lines) = 0, '{DROPPED}', {result_of(all_read)}) AS result",
+    )
 
 
 def trigger_rows(parsed: DataFrame) -> DataFrame:
     """One row per trigger of the Ok records. An alert without triggers still gives one."""
-    elements = F.posexplode_outer("sent.payload.alertData.triggerData").alias("place", "element")
-    columns = _lake_columns()
     return (
         with_result(parsed, OK)
-        .select("record_id", F.inline("lines"))
-        .select("*", elements)
-        .withColumns(dict(columns))
-        .select("record_id", "line_no", *columns)
+        .selectExpr("record_id", "inline(lines)")
+        .selectExpr("record_id", "line_no", "sent.*")
+        .selectExpr("*", "posexplode_outer(triggers) AS (place, trigger)")
+        .selectExpr(
+            "record_id",
+            "line_no",
+            "place + 1 AS trigger_no",
+            "* EXCEPT (record_id, line_no, triggers, place, trigger)",
+            "trigger.condition_id",
+            f"{from_epoch_seconds('trigger.trigger_ts')} AS event_timestamp",
+            "trigger.trigger_type AS sensor_type",
+            "trigger.trigger_node_id AS node_id",
+            "trigger.trigger_sensor_value AS sensor_value",
+            f"{utc_now()} AS processed_at",
+        )
     )

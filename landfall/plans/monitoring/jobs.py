@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.monitoring import logs, metrics
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import read_table
+from landfall.sources.datasets import Inputs
 from landfall.sources.workspace import Workspace
 
 NAMES_IN_WARNING = 20
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "service_metrics")
+    return Inputs(spark, data_dir).table("service_metrics")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "service_logs")
+    return Inputs(spark, data_dir).table("service_logs")
 
 
 def service_metric_totals(
@@ -48,7 +48,7 @@ def maintenance_window_report(
     names = [row.resource for row in never_quiet.orderBy("resource").take(NAMES_IN_WARNING)]
     if names:
         count = len(names) if len(names) < NAMES_IN_WARNING else never_quiet.count()
-        work.warn("no_low_activity_hour", warehouses=count, among_them=names)
+        work.warn("no_low_activity_hour", [{"warehouses": count, "among_them": names}])
     return hours
 
 

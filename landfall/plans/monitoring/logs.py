@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from landfall.functions.sql import Sql, literal, named
 from landfall.functions.text import occurrences
 from landfall.functions.times import EPOCH, from_epoch_millis
-from landfall.operators.ranking import top_rows_per_key
+from landfall.operators.ranking import top_rows
 
 ERROR_MARK = "ERROR"
 
@@ -19,14 +19,17 @@ DELIVERY_ERRORS = {
     "InvalidRecordFormat": "transformation",
 }
 
-# What a webhook function logs when a body is null, its context is misread, or the queue refuses it.
+# What a webhook function logs for a null body, a misread context, and a queue that refuses it.
 NULL_BODY_MARK = "'NoneType' object has no attribute 'get'"
 CONTEXT_MARK, CONTEXT_EVIDENCE = "request_id", "AttributeError"
 QUEUE_MARK, QUEUE_EVIDENCE = "AccessDenied", "sqs:sendmessage"
 
+_NEWEST_FIRST = ["ts_ms DESC", "event_id DESC"]
+_LOGGED_AT = f"{from_epoch_millis('ts_ms')} AS logged_at"
 
-def _newest_first() -> list[Column]:
-    return [F.desc("ts_ms"), F.desc("event_id")]
+
+def _mentions(text: str) -> Sql:
+    return f"contains(message, {literal(text)})"
 
 
 def function_faults(events: DataFrame) -> DataFrame:
@@ -35,35 +38,36 @@ def function_faults(events: DataFrame) -> DataFrame:
     Two of the marks also occur in harmless lines, so they count only in a group whose logs
     hold the evidence for that fault as well.
     """
-    message = F.col("message")
 
-    def total(mark: str, evidence: Column | None = None) -> Column:
-        count = F.sum(occurrences(message, mark))
-        return count if evidence is None else F.when(F.bool_or(evidence), count).otherwise(0)
+    def total(mark: str, evidence: Sql = "true") -> Sql:
+        return f"IF(bool_or({evidence}), sum({occurrences('message', mark)}), 0)"
 
     return events.groupBy("log_group").agg(
-        F.count("*").alias("events"),
-        total(NULL_BODY_MARK).alias("none_body"),
-        total(CONTEXT_MARK, message.contains(CONTEXT_EVIDENCE)).alias("context_errors"),
-        total(QUEUE_MARK, message.rlike(f"(?i){QUEUE_EVIDENCE}")).alias("queue_denied"),
-        total("500").alias("count_500"),
-        total("200").alias("count_200"),
+        *named(
+            events="count(*)",
+            none_body=total(NULL_BODY_MARK),
+            context_errors=total(CONTEXT_MARK, _mentions(CONTEXT_EVIDENCE)),
+            queue_denied=total(QUEUE_MARK, f"contains(lower(message), '{QUEUE_EVIDENCE}')"),
+            count_500=total("500"),
+            count_200=total("200"),
+        )
     )
 
 
 def delivery_faults(events: DataFrame) -> DataFrame:
     """Events per log group and cause. An error that matches no known cause is ``other``."""
-    message = F.col("message")
-    matches = [F.when(message.contains(error), cause) for error, cause in DELIVERY_ERRORS.items()]
-    other = F.when(F.isnull(F.coalesce(*matches)) & message.contains(ERROR_MARK), "other")
+    is_relevant = " OR ".join(map(_mentions, [ERROR_MARK, *DELIVERY_ERRORS]))
+    known = (f"IF({_mentions(error)}, '{cause}', NULL)" for error, cause in DELIVERY_ERRORS.items())
     return (
-        events.select("log_group", "ts_ms", F.explode(F.array(*matches, other)).alias("cause"))
-        .where(F.isnotnull("cause"))
-        .groupBy("log_group", "cause")
+        events.where(is_relevant)
+        .selectExpr("*", f"explode_outer(array_compact(array({', '.join(known)}))) AS known")
+        .groupBy("log_group", *named(cause="coalesce(known, 'other')"))
         .agg(
-            F.count("*").alias("events"),
-            from_epoch_millis(F.min("ts_ms")).alias("first_seen"),
-            from_epoch_millis(F.max("ts_ms")).alias("last_seen"),
+            *named(
+                events="count(*)",
+                first_seen=from_epoch_millis("min(ts_ms)"),
+                last_seen=from_epoch_millis("max(ts_ms)"),
+            )
         )
     )
 
@@ -71,13 +75,11 @@ def delivery_faults(events: DataFrame) -> DataFrame:
 def search(events: DataFrame, text: str, start: datetime, count: int) -> DataFrame:
     """Each log group's newest events that contain a text, and how many do in all."""
     start_ms = (start - EPOCH) // timedelta(milliseconds=1)
-    found = events.where((F.col("ts_ms") >= start_ms) & F.col("message").contains(text))
-    matches = found.groupBy("log_group").agg(F.count("*").alias("matches"))
-    return (
-        top_rows_per_key(found, ["log_group"], _newest_first(), count)
-        .join(matches, "log_group")
-        .withColumn("logged_at", from_epoch_millis("ts_ms"))
-        .select("event_id", "log_group", "place", "log_stream", "logged_at", "message", "matches")
+    found = events.where(f"ts_ms >= {start_ms} AND {_mentions(text)}")
+    sizes = found.groupBy("log_group").agg(*named(matches="count(*)"))
+    newest = top_rows(found, _NEWEST_FIRST, count, per=["log_group"])
+    return newest.join(sizes, "log_group").selectExpr(
+        "event_id", "log_group", "place", "log_stream", _LOGGED_AT, "message", "matches"
     )
 
 
@@ -87,12 +89,11 @@ def tail(events: DataFrame, streams: int, per_stream: int) -> DataFrame:
     Every stream is cut to its last events first, and only those are used to rank the streams.
     """
     stream = ["log_group", "log_stream"]
-    last = top_rows_per_key(events, stream, _newest_first(), per_stream, place="event_place")
-    by_activity = Window.partitionBy("log_group").orderBy(F.desc("latest_ms"), "log_stream")
+    by_activity = "OVER (PARTITION BY log_group ORDER BY latest_ms DESC, log_stream)"
     return (
-        last.withColumn("latest_ms", F.max("ts_ms").over(Window.partitionBy(*stream)))
-        .withColumn("stream_place", F.dense_rank().over(by_activity))
-        .where(F.col("stream_place") <= streams)
-        .withColumn("logged_at", from_epoch_millis("ts_ms"))
-        .select("event_id", *stream, "stream_place", "event_place", "logged_at", "message")
+        top_rows(events, _NEWEST_FIRST, per_stream, per=stream, place="event_place")
+        .selectExpr("*", "max(ts_ms) OVER (PARTITION BY log_group, log_stream) AS latest_ms")
+        .selectExpr("*", f"dense_rank() {by_activity} AS stream_place")
+        .where(f"stream_place <= {streams:d}")
+        .selectExpr("event_id", *stream, "stream_place", "event_place", _LOGGED_AT, "message")
     )

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions.times import interval_start, moment
+from landfall.functions.numbers import denoised
+from landfall.functions.sql import Sql, literal, literals, named
+from landfall.functions.times import interval_start
 
 SERIES = ["service", "resource", "metric"]
 DATAPOINT_LENGTH = "5 minutes"
@@ -39,46 +40,42 @@ QUIET_CPU_PCT = 20
 Watched = Mapping[str, Sequence[str]]
 
 
-def _metrics_of_service(watched: Watched) -> Column:
-    pairs = [F.lit(part) for service, names in watched.items() for part in (service, list(names))]
-    return F.try_element_at(F.create_map(*pairs), "service")
+def _metrics_of_service(watched: Watched) -> Sql:
+    pairs = (f"{literal(service)}, array({literals(names)})" for service, names in watched.items())
+    return f"try_element_at(map({', '.join(pairs)}), service)"
 
 
 def watched_samples(
     samples: DataFrame, watched: Watched, start: datetime, end: datetime
 ) -> DataFrame:
     """The watched metrics' values from ``start`` up to, but not including, ``end``."""
-    return samples.where(
-        F.col("service").isin(*watched)
-        & (F.col("ts") >= moment(start))
-        & (F.col("ts") < moment(end))
-        & F.isnotnull("value")
-        & F.array_contains(_metrics_of_service(watched), F.col("metric"))
+    is_watched = " OR ".join(
+        f"service = {literal(service)} AND metric IN ({literals(names)})"
+        for service, names in watched.items()
     )
+    in_period = f"ts >= {literal(start)} AND ts < {literal(end)}"
+    return samples.where(f"({is_watched}) AND {in_period} AND value IS NOT NULL")
 
 
 def watched_series(samples: DataFrame, watched: Watched) -> DataFrame:
     """Each watched metric of each resource, whether or not the resource ever reported it."""
-    resources = samples.where(F.col("service").isin(*watched)).select("service", "resource")
-    return resources.distinct().withColumn("metric", F.explode(_metrics_of_service(watched)))
+    resources = samples.where(f"service IN ({literals(watched)})").selectExpr("service", "resource")
+    return resources.distinct().selectExpr("*", f"explode({_metrics_of_service(watched)}) metric")
 
 
 def datapoints(samples: DataFrame) -> DataFrame:
     """Number, sum and mean of the values of each series in each five minutes."""
     return (
-        samples.where(F.isnotnull("value"))
-        .groupBy(*SERIES, interval_start("ts", DATAPOINT_LENGTH).alias("window_start"))
-        .agg(F.count("*").alias("samples"), F.sum("value").alias("total"))
-        .withColumn("average", F.try_divide("total", "samples"))
+        samples.where("value IS NOT NULL")
+        .groupBy(*SERIES, *named(window_start=interval_start("ts", DATAPOINT_LENGTH)))
+        .agg(*named(samples="count(*)", total="sum(value)", average="avg(value)"))
     )
 
 
 def combine_datapoints(parts: DataFrame) -> DataFrame:
     """Merge datapoints that cover different samples of the same series and interval."""
-    return (
-        parts.groupBy(*SERIES, "window_start")
-        .agg(F.sum("samples").alias("samples"), F.sum("total").alias("total"))
-        .withColumn("average", F.try_divide("total", "samples"))
+    return parts.groupBy(*SERIES, "window_start").agg(
+        *named(samples="sum(samples)", total="sum(total)", average="sum(total) / sum(samples)")
     )
 
 
@@ -88,14 +85,15 @@ def health_totals(samples: DataFrame, start: datetime, end: datetime) -> DataFra
     A duration's datapoint is its mean, so its total adds up means; ``mean_value`` gives the
     mean of the samples themselves.
     """
-    value = F.when(F.col("metric") == "Duration", F.col("average")).otherwise(F.col("total"))
     reported = (
         datapoints(watched_samples(samples, HEALTH_METRICS, start, end))
         .groupBy(*SERIES)
         .agg(
-            F.count("*").alias("buckets"),
-            F.sum(value).alias("total"),
-            F.try_divide(F.sum("total"), F.sum("samples")).alias("mean_value"),
+            *named(
+                buckets="count(*)",
+                total="sum(IF(metric = 'Duration', average, total))",
+                mean_value="sum(total) / sum(samples)",
+            )
         )
     )
     expected = watched_series(samples, HEALTH_METRICS)
@@ -104,14 +102,11 @@ def health_totals(samples: DataFrame, start: datetime, end: datetime) -> DataFra
 
 def latest_datapoints(samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The newest datapoint of each lake metric: a sum for record counts, otherwise a mean."""
-    value = F.when(F.col("metric").contains("Records"), F.col("total")).otherwise(F.col("average"))
+    newest = "max_by(IF(contains(metric, 'Records'), total, average), window_start)"
     reported = (
         datapoints(watched_samples(samples, LAKE_METRICS, start, end))
         .groupBy(*SERIES)
-        .agg(
-            F.max("window_start").alias("bucket_start"),
-            F.max_by(value, "window_start").alias("value"),
-        )
+        .agg(*named(bucket_start="max(window_start)", value=newest))
     )
     return watched_series(samples, LAKE_METRICS).join(reported, SERIES, "left").drop("service")
 
@@ -128,37 +123,31 @@ def load_by_hour(
     Means are taken per clock hour first, so that densely sampled days don't weigh more.
     """
     connections, cpu, network = (
-        F.avg(F.when(F.col("metric") == name, F.col("mean"))) for name in LOAD_METRICS["warehouse"]
+        f"avg(IF(metric = '{name}', level, NULL))" for name in LOAD_METRICS["warehouse"]
     )
+    means = named(avg_connections=connections, avg_cpu=cpu, avg_network_mb=f"{network} / {1024**2}")
     hours = (
         watched_samples(samples, LOAD_METRICS, start, end)
-        .groupBy("resource", "metric", interval_start("ts", "1 hour").alias("hour"))
-        .agg(F.avg("value").alias("mean"))
-        .groupBy("resource", F.hour("hour").alias("hour_of_day"))
-        .agg(
-            connections.alias("avg_connections"),
-            cpu.alias("avg_cpu"),
-            (network / 1024**2).alias("avg_network_mb"),
-        )
-    )
-    is_low = (F.col("avg_connections") < quiet_connections) & (F.col("avg_cpu") < quiet_cpu_pct)
-    by_load = [F.asc_nulls_last("avg_connections"), "hour_of_day"]
-    return hours.withColumns(
-        {
-            "is_low": F.coalesce(is_low, F.lit(False)),
-            "quiet_rank": F.row_number().over(Window.partitionBy("resource").orderBy(*by_load)),
-        }
+        .groupBy("resource", "metric", *named(day="date(ts)", hour_of_day="hour(ts)"))
+        .agg(*named(level="avg(value)"))
+        .groupBy("resource", "hour_of_day")
+        .agg(*means)
     )
+    load = denoised("avg_connections")
+    is_low = f"{load} < {quiet_connections:f} AND {denoised('avg_cpu')} < {quiet_cpu_pct:f}"
+    rank = f"row_number() OVER (PARTITION BY resource ORDER BY {load} NULLS LAST, hour_of_day)"
+    return hours.selectExpr("*", f"({is_low}) IS TRUE AS is_low", f"{rank} AS quiet_rank")
 
 
 def maintenance_advice(hours: DataFrame) -> DataFrame:
     """One row per warehouse of :func:`load_by_hour`: its low, quietest and busiest hours."""
-    low_hours = F.sort_array(F.collect_list(F.when(F.col("is_low"), F.col("hour_of_day"))))
-    rank = F.when(F.isnotnull("avg_connections"), F.col("quiet_rank"))
+    rank = "IF(avg_connections IS NULL, NULL, quiet_rank)"
     return hours.groupBy("resource").agg(
-        F.bool_or("is_low").alias("has_low_hour"),
-        low_hours.alias("low_hours"),
-        F.min_by("hour_of_day", rank).alias("quietest_hour"),
-        F.max_by("hour_of_day", rank).alias("busiest_hour"),
-        F.max("avg_connections").alias("peak_connections"),
+        *named(
+            has_low_hour="bool_or(is_low)",
+            low_hours="sort_array(collect_list(IF(is_low, hour_of_day, NULL)))",
+            quietest_hour=f"min_by(hour_of_day, {rank})",
+            busiest_hour=f"max_by(hour_of_day, {rank})",
+            peak_connections="max(avg_connections)",
+        )
     )

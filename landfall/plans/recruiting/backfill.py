@@ -3,34 +3,31 @@
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import (
-    as_bigint,
-    as_text,
-    as_time,
-    json_object,
-    object_keys,
-    only_integer,
-    shape,
-)
-from landfall.functions.times import moment
-from landfall.operators.evaluation import cached
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import json_object
+from landfall.functions.sql import Sql, literal
+from landfall.functions.variants import only_integer
+from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import flag_present, missing_from, present_in
-from landfall.operators.ranking import last_per_key
-from landfall.plans.recruiting.compare import SOURCE_SCHEMA, TARGET_SCHEMA, in_schema, reconcile
-from landfall.schemas import BIGINT, RECRUITING_ROWS, TEXT, layout
+from landfall.operators.ranking import descending, first_per_key
+from landfall.plans.recruiting.compare import (
+    IS_SOURCE,
+    ROW_KEY,
+    TARGET_SCHEMA,
+    one_sided_columns,
+    reconcile,
+)
+from landfall.schemas import BIGINT, RECRUITING_ROWS, TEXT, TIME, layout
 from landfall.sources.objects import json_lines
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
 APPLICATIONS = "applications"
-ROW_KEY = ["table_name", "id"]
 RECOVERED_FIELDS = layout(status=TEXT, candidate_id=BIGINT)
 
-_APPLICATION = shape("id", "status", "applied_at", candidate=shape("id"))
-_EVENT_ENVELOPE = shape("timestamp", payload=shape(payload=shape(application=_APPLICATION)))
+_APPLICATION = "payload.payload.application"
 
 
 def target_tables(work: Workspace) -> StoredTable:
@@ -39,97 +36,87 @@ def target_tables(work: Workspace) -> StoredTable:
 
 
 def of_table(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("table_name") == name)
+    return rows.where(f"table_name = {literal(name)}")
 
 
 def _missing(source: DataFrame, target: DataFrame) -> DataFrame:
-    absent = missing_from(source, target, ROW_KEY).select(*source.columns)
-    return absent.withColumn("schema_name", F.lit(TARGET_SCHEMA))
+    return with_columns(missing_from(source, target, ROW_KEY), schema_name=literal(TARGET_SCHEMA))
 
 
 def backfill_table(rows: DataFrame, name: str, work: Workspace, dry_run: bool) -> dict[str, Any]:
     """Report how one table differs from its source, then add the rows whose id it lacks."""
     tables = target_tables(work)
-    source = of_table(in_schema(rows, SOURCE_SCHEMA), name)
+    source = of_table(rows.where(IS_SOURCE), name)
     target = of_table(tables.read(before=work.label), name)
-    found = reconcile(source.unionByName(target)).first()
-    state = found.asDict() if found else {"table_name": name, "missing_rows": 0}
+    found = reconcile(source.union(target)).collect()
+    state = found[0].asDict() if found else {"table_name": name, "missing_rows": 0}
     work.report("before", dry_run=dry_run, **state)
     if state["missing_rows"] and not dry_run:
         tables.append(_missing(source, target), work.label)
     return state
 
 
-def backfill_outcomes(source: DataFrame, target: DataFrame) -> DataFrame:
+def backfill_plan(rows: DataFrame) -> DataFrame:
     """What a backfill does to each source table, and the target's size afterwards.
 
     A table can't be backfilled if it has no twin, or if the two don't have the same columns.
     """
-    both = source.unionByName(target)
-    one_sided_columns = (
-        both.select("table_name", "schema_name", F.explode(object_keys("fields")).alias("key"))
-        .groupBy("table_name", "key")
-        .agg(F.avg((F.col("schema_name") == SOURCE_SCHEMA).cast("int")).alias("source_share"))
-        .where(F.col("source_share").isin(0, 1))
-    )
-    tables = reconcile(both).where("raw_rows > 0")
-    has_target = F.col("stream_rows") > 0
-    status = (
-        F.when(~has_target, "no_target")
-        .when(F.col("missing_rows") == 0, "complete")
-        .when(F.col("columns_differ"), "column_mismatch")
-        .otherwise("backfilled")
-    )
-    inserted = F.when(status == "backfilled", F.col("missing_rows")).otherwise(0)
-    return flag_present(tables, one_sided_columns, ["table_name"], "columns_differ").select(
-        "table_name",
-        status.alias("status"),
-        F.when(has_target, F.col("missing_rows")).alias("missing_rows"),
-        inserted.alias("inserted_rows"),
-        F.when(has_target, F.col("stream_rows") + inserted).alias("target_rows"),
+    tables = reconcile(rows).where("raw_rows > 0")
+    status = """CASE
+        WHEN stream_rows = 0 THEN 'no_target'
+        WHEN missing_rows = 0 THEN 'complete'
+        WHEN columns_differ THEN 'column_mismatch'
+        ELSE 'backfilled' END"""
+    inserted = "IF(status = 'backfilled', missing_rows, 0)"
+    return (
+        flag_present(tables, one_sided_columns(rows), ["table_name"], "columns_differ")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr(
+            "table_name",
+            "status",
+            "IF(stream_rows > 0, missing_rows, NULL) AS missing_rows",
+            f"{inserted} AS inserted_rows",
+            f"IF(stream_rows > 0, stream_rows + {inserted}, NULL) AS target_rows",
+        )
     )
 
 
 def backfill_all(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Backfill all tables that allow it in one write, and log the outcome of each."""
+    """Store the plan for each table, then backfill all that allow it in one write."""
     tables = target_tables(work)
-    source, target = in_schema(rows, SOURCE_SCHEMA), tables.read(before=work.label)
-    with cached(backfill_outcomes(source, target)) as outcomes:
-        possible = outcomes.where("status = 'backfilled'")
-        tables.append(_missing(present_in(source, possible, ["table_name"]), target), work.label)
-        return work.keep("recruiting_backfill_log", outcomes)
+    source, target = rows.where(IS_SOURCE), tables.read(before=work.label)
+    plan = work.keep("recruiting_backfill_plan", backfill_plan(source.union(target)))
+    possible = plan.where("status = 'backfilled'")
+    tables.append(present_in(_missing(source, target), possible, ["table_name"]), work.label)
+    return plan
 
 
 def latest_applications(lines: DataFrame) -> DataFrame:
     """Each application as its last event in the backup lines has it, as a row of the target."""
-    application = "document.payload.payload.application"
-    events = json_lines(lines, _EVENT_ENVELOPE).select(
-        only_integer(f"{application}.id").alias("id"),
-        as_time("document.timestamp").alias("created_at"),
-        as_time(f"{application}.applied_at").alias("applied_at"),
-        as_text(f"{application}.status").alias("status"),
-        as_bigint(f"{application}.candidate.id").alias("candidate_id"),
-        "object_key",
-        "line_no",
-    )
-    order = ["created_at", "object_key", "line_no"]
-    latest = last_per_key(events.where(F.isnotnull("id")), ["id"], order)
-    return latest.withColumns(
-        {
-            "schema_name": F.lit(TARGET_SCHEMA),
-            "table_name": F.lit(APPLICATIONS),
-            "fields": json_object({name: name for name in RECOVERED_FIELDS.names}),
-        }
-    ).select(*RECRUITING_ROWS.names, *RECOVERED_FIELDS.names)
+    wanted = {
+        "id": fields.value(f"{_APPLICATION}.id", only_integer),
+        "created_at": fields.typed("timestamp", TIME),
+        "applied_at": fields.typed(f"{_APPLICATION}.applied_at", TIME),
+        "status": fields.text(f"{_APPLICATION}.status"),
+        "candidate_id": fields.typed(f"{_APPLICATION}.candidate.id", BIGINT),
+    }
+    events = json_lines(lines, wanted).where("id IS NOT NULL")
+    latest = first_per_key(events, ["id"], descending(["created_at", "object_key", "line_no"]))
+    return with_columns(
+        latest,
+        schema_name=literal(TARGET_SCHEMA),
+        table_name=literal(APPLICATIONS),
+        fields=json_object({name: name for name in RECOVERED_FIELDS.names}),
+    ).selectExpr(*RECRUITING_ROWS.names, *RECOVERED_FIELDS.names)
 
 
 def recover_applications(lines: DataFrame, work: Workspace) -> DataFrame:
     """Add the applications that only the backup lines know, and return them."""
     tables = target_tables(work)
     stored = of_table(tables.read(before=work.label), APPLICATIONS)
-    load = tables.append(_missing(latest_applications(lines), stored), work.label)
+    load = tables.append(missing_from(latest_applications(lines), stored, ["id"]), work.label)
     return tables.scan([load], RECOVERED_FIELDS)
 
 
-def applied_between(start: datetime, end: datetime) -> Column:
-    return F.coalesce(F.col("applied_at").between(moment(start), moment(end)), F.lit(False))
+def applied_between(start: datetime, end: datetime) -> Sql:
+    return f"(applied_at >= {literal(start)} AND applied_at <= {literal(end)})"

@@ -4,14 +4,23 @@ The rows of every table come as one DataFrame, with ``schema_name``, ``table_nam
 the table's other columns as the JSON object ``fields``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import OPEN_OBJECT, object_keys, parse_document, value_kind
+from pyspark.sql import DataFrame
+
+from landfall.functions.documents import OPEN_OBJECT, object_keys, parse_document
+from landfall.functions.numbers import percent
+from landfall.functions.sql import Sql, literals, named
+from landfall.functions.text import matches
+from landfall.functions.times import interval_start
+from landfall.operators.joins import flag_present
+from landfall.operators.profile import member_kinds
 from landfall.sources.catalog import SYSTEM_SCHEMA
 
 SOURCE_SCHEMA = "raw"
 TARGET_SCHEMA = "stream"
+ROW_KEY = ["table_name", "id"]
+
+IS_SOURCE = f"schema_name = '{SOURCE_SCHEMA}'"
+IS_TARGET = f"schema_name = '{TARGET_SCHEMA}'"
 
 _COLUMN_TYPES = {
     "str": "string",
@@ -23,63 +32,62 @@ _COLUMN_TYPES = {
 }
 
 
-def in_schema(rows: DataFrame, *schemas: str) -> DataFrame:
-    return rows.where(F.col("schema_name").isin(*schemas))
-
-
-def _of(schema: str, value: Column) -> Column:
-    return F.when(F.col("schema_name") == schema, value)
+def both_sides(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{IS_SOURCE} OR {IS_TARGET}")
 
 
 def table_listing(rows: DataFrame) -> DataFrame:
     """The tables outside the system's schemas, with their field columns and sizes."""
     tables = (
-        rows.where(~F.col("schema_name").rlike(SYSTEM_SCHEMA))
-        .select("*", F.posexplode_outer(object_keys("fields")).alias("place", "key"))
+        rows.where(f"NOT {matches('schema_name', SYSTEM_SCHEMA)}")
+        .selectExpr("*", f"posexplode_outer({object_keys('fields')}) AS (place, key)")
         .groupBy("schema_name", "table_name", "key")
-        .agg(F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows_begun"))
+        .agg(*named(rows_begun="count_if(coalesce(place, 0) = 0)"))
         .groupBy("schema_name", "table_name")
-        .agg(
-            F.sort_array(F.collect_list("key")).alias("field_columns"),
-            F.sum("rows_begun").alias("row_count"),
-        )
-    )
-    number = F.row_number().over(Window.partitionBy("schema_name").orderBy("table_name"))
-    return tables.select(
-        "schema_name", "table_name", number.alias("table_no"), "field_columns", "row_count"
+        .agg(*named(field_columns="sort_array(collect_list(key))", row_count="sum(rows_begun)"))
     )
+    number = "row_number() OVER (PARTITION BY schema_name ORDER BY table_name) AS table_no"
+    return tables.selectExpr("schema_name", "table_name", number, "field_columns", "row_count")
 
 
 def column_differences(rows: DataFrame) -> DataFrame:
     """Each column's type in the source (expected) and the target (actual), and how they differ."""
-    type_names = F.create_map(*(F.lit(part) for pair in _COLUMN_TYPES.items() for part in pair))
-    members = F.explode(parse_document("fields", OPEN_OBJECT)).alias("column_name", "value")
+    type_names = literals(part for pair in _COLUMN_TYPES.items() for part in pair)
+    kinds = member_kinds(parse_document("fields", OPEN_OBJECT))
     sightings = (
-        in_schema(rows, SOURCE_SCHEMA, TARGET_SCHEMA)
-        .select("schema_name", "table_name", members)
-        .withColumn("value", value_kind("value"))
+        both_sides(rows)
+        .selectExpr("schema_name", "table_name", f"inline_outer({kinds}) AS (column_name, kind)")
+        .where("column_name IS NOT NULL")
         .distinct()
-        .withColumn("type", F.try_element_at(type_names, "value"))
+        .selectExpr("*", f"try_element_at(map({type_names}), kind) AS type")
     )
 
-    def type_in(schema: str) -> Column:
-        least, greatest = F.min(_of(schema, F.col("type"))), F.max(_of(schema, F.col("type")))
-        name = F.when(F.isnull(least), "null").when(least == greatest, least).otherwise("mixed")
-        return F.when(F.bool_or(F.col("schema_name") == schema), name)
+    def type_in(is_side: Sql) -> Sql:
+        least, greatest = (f"{end}(IF({is_side}, type, NULL))" for end in ("min", "max"))
+        name = f"IF({least} != {greatest}, 'mixed', coalesce({least}, 'null'))"
+        return f"IF(bool_or({is_side}), {name}, NULL)"
 
-    status = (
-        F.when(F.isnull("actual_type"), "missing")
-        .when(F.isnull("expected_type"), "extra")
-        .when(F.col("expected_type") != F.col("actual_type"), "type_differs")
-        .otherwise("same")
-    )
+    status = """CASE
+        WHEN actual_type IS NULL THEN 'missing'
+        WHEN expected_type IS NULL THEN 'extra'
+        WHEN expected_type != actual_type THEN 'type_differs'
+        ELSE 'same' END"""
     return (
         sightings.groupBy("table_name", "column_name")
-        .agg(
-            type_in(SOURCE_SCHEMA).alias("expected_type"),
-            type_in(TARGET_SCHEMA).alias("actual_type"),
-        )
-        .withColumn("status", status)
+        .agg(*named(expected_type=type_in(IS_SOURCE), actual_type=type_in(IS_TARGET)))
+        .selectExpr("*", f"{status} AS status")
+    )
+
+
+def one_sided_columns(rows: DataFrame) -> DataFrame:
+    """The field columns of each table that only the source or only the target has."""
+    keys = f"explode_outer({object_keys('fields')}) AS column_name"
+    return (
+        both_sides(rows)
+        .selectExpr("schema_name", "table_name", keys)
+        .groupBy("table_name", "column_name")
+        .agg(*named(is_shared=f"bool_or({IS_SOURCE}) AND bool_or({IS_TARGET})"))
+        .where("column_name IS NOT NULL AND NOT is_shared")
     )
 
 
@@ -88,27 +96,76 @@ def reconcile(rows: DataFrame) -> DataFrame:
 
     Both sides are counted per id in one aggregation, which takes the place of two anti-joins.
     """
-    sides = (SOURCE_SCHEMA, TARGET_SCHEMA)
-    per_id, sizes, ranges = [], [], []
-    for side in sides:
-        per_id.append(F.count_if(F.col("schema_name") == side).alias(f"{side}_rows"))
-        sizes.append(F.sum(f"{side}_rows").alias(f"{side}_rows"))
-        for name, extreme in ((f"{side}_earliest", F.min), (f"{side}_latest", F.max)):
-            per_id.append(extreme(_of(side, F.col("created_at"))).alias(name))
-            ranges.append(extreme(name).alias(name))
-
-    def only_in(side: str, other: str) -> Column:
-        return F.sum(F.when(F.col(f"{other}_rows") == 0, F.col(f"{side}_rows")).otherwise(0))
-
     return (
-        in_schema(rows, *sides)
-        .groupBy("table_name", "id")
-        .agg(*per_id)
+        both_sides(rows)
+        .groupBy(*ROW_KEY)
+        .agg(
+            *named(
+                raw=f"count_if({IS_SOURCE})",
+                stream=f"count_if({IS_TARGET})",
+                raw_first=f"min(created_at) FILTER (WHERE {IS_SOURCE})",
+                raw_last=f"max(created_at) FILTER (WHERE {IS_SOURCE})",
+                stream_first=f"min(created_at) FILTER (WHERE {IS_TARGET})",
+                stream_last=f"max(created_at) FILTER (WHERE {IS_TARGET})",
+            )
+        )
         .groupBy("table_name")
         .agg(
-            *sizes,
-            *ranges,
-            only_in(SOURCE_SCHEMA, TARGET_SCHEMA).alias("missing_rows"),
-            only_in(TARGET_SCHEMA, SOURCE_SCHEMA).alias("extra_rows"),
+            *named(
+                raw_rows="sum(raw)",
+                stream_rows="sum(stream)",
+                raw_earliest="min(raw_first)",
+                raw_latest="max(raw_last)",
+                stream_earliest="min(stream_first)",
+                stream_latest="max(stream_last)",
+                missing_rows="sum(IF(stream = 0, raw, 0))",
+                extra_rows="sum(IF(raw = 0, stream, 0))",
+            )
+        )
+    )
+
+
+def outages(rows: DataFrame, min_lost_pct: float) -> DataFrame:
+    """The runs of hours in which the target lost more than a share of the rows created.
+
+    Only tables that have a twin count, and an hour without any rows doesn't end a run. The runs
+    are found among one row per hour, however many rows the tables have.
+    """
+    source, target = rows.where(f"{IS_SOURCE} AND created_at IS NOT NULL"), rows.where(IS_TARGET)
+    per_table = (
+        flag_present(source.selectExpr(*ROW_KEY, "created_at"), target, ROW_KEY, "arrived")
+        .groupBy("table_name", *named(hour=interval_start("created_at", "1 hour")))
+        .agg(
+            *named(
+                created="count(*)",
+                lost="count_if(NOT arrived)",
+                first_lost="min(created_at) FILTER (WHERE NOT arrived)",
+                last_lost="max(created_at) FILTER (WHERE NOT arrived)",
+            )
+        )
+    )
+    sums = named(
+        first_lost="min(first_lost)",
+        last_lost="max(last_lost)",
+        created="sum(created)",
+        lost="sum(lost)",
+    )
+    return (
+        flag_present(per_table, target, ["table_name"], "has_twin")
+        .where("has_twin")
+        .groupBy("hour")
+        .agg(*sums)
+        .selectExpr("*", f"lost * 100 > created * {min_lost_pct:f} AS is_down")
+        .selectExpr("*", "count_if(NOT is_down) OVER (ORDER BY hour) AS run")
+        .where("is_down")
+        .groupBy("run")
+        .agg(*sums, *named(hours="count(*)"))
+        .selectExpr(
+            "first_lost",
+            "last_lost",
+            "hours",
+            "created AS raw_rows",
+            "lost AS missing_rows",
+            f"{percent('lost', 'created')} AS missing_pct",
         )
     )

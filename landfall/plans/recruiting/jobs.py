@@ -3,39 +3,40 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.functions.leaves import json_leaves
 from landfall.operators.evaluation import cached, together
-from landfall.operators.reshape import grow_columns, narrow, widen
+from landfall.operators.reshape import cells, grow_columns, widen
 from landfall.plans.recruiting import backfill, compare
 from landfall.plans.recruiting.backfill import APPLICATIONS
 from landfall.plans.webhooks.requests import RECRUITING_SOURCE, from_source
+from landfall.schemas import LOAD_COLUMN
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import read_objects, read_table
+from landfall.sources.datasets import Inputs
 from landfall.sources.objects import in_day_folders, object_lines
-from landfall.sources.tables import LOAD_COLUMN, StoredTable, loaded_by
+from landfall.sources.tables import StoredTable, loaded_by
 from landfall.sources.workspace import Workspace
 
 BACKUP_FOLDER = "recruiting-data"
+ROWS = "recruiting_rows"
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "recruiting_rows")
+    return Inputs(spark, data_dir).table(ROWS)
 
 
 def _stored_target(rows: DataFrame, work: Workspace) -> StoredTable:
-    return backfill.target_tables(work).create_from(compare.in_schema(rows, compare.TARGET_SCHEMA))
+    return backfill.target_tables(work).create_from(rows.where(compare.IS_TARGET))
 
 
 def recruiting_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an overview of the warehouse's own tables, to find where recruiting data lives."""
-    return compare.table_listing(_rows(spark, data_dir))
+    return compare.table_listing(Inputs(spark, data_dir).to_parse(ROWS))
 
 
 def recruiting_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each webhook-fed table's columns against the raw copy, ahead of a backfill."""
-    return compare.column_differences(_rows(spark, data_dir))
+    return compare.column_differences(Inputs(spark, data_dir).to_parse(ROWS))
 
 
 def recruiting_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def recruiting_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.reconcile(_rows(spark, data_dir))
 
 
+def recruiting_outage_windows(
+    spark: SparkSession, data_dir: str, *, min_lost_pct: float = 50.0
+) -> DataFrame:
+    """Find the periods in which webhooks lost most rows, to know which backups to restore."""
+    return compare.outages(_rows(spark, data_dir), min_lost_pct)
+
+
 def recruiting_backfill_applications(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, dry_run: bool = False
 ) -> DataFrame:
@@ -54,8 +62,8 @@ def recruiting_backfill_applications(
     rows = _rows(spark, data_dir)
     target = _stored_target(rows, work)
     backfill.backfill_table(rows, APPLICATIONS, work, dry_run)
-    return backfill.of_table(target.read(extra=LOAD_COLUMN), APPLICATIONS).select(
-        "id", "created_at", "applied_at", "fields", loaded_by(work.label).alias("inserted")
+    return backfill.of_table(target.read(extra=LOAD_COLUMN), APPLICATIONS).selectExpr(
+        "id", "created_at", "applied_at", "fields", f"{loaded_by(work.label)} AS inserted"
     )
 
 
@@ -67,8 +75,8 @@ def recruiting_backfill_all_tables(
     rows = _rows(spark, data_dir)
     _stored_target(rows, work)
     outcomes = backfill.backfill_all(rows, work)
-    for failed in outcomes.where("status IN ('no_target', 'column_mismatch')").collect():
-        work.warn("table_failed", table=failed.table_name, error=failed.status)
+    failed = outcomes.where("status IN ('no_target', 'column_mismatch')").collect()
+    work.warn("table_failed", ({"table": row.table_name, "error": row.status} for row in failed))
     return outcomes
 
 
@@ -85,7 +93,7 @@ def recruiting_gap_backfill(
     Returns the restored applications, and reports how many the target now holds for the gap.
     """
     work = Workspace(spark, "recruiting_gap_backfill", settings)
-    backups = read_objects(spark, data_dir, BACKUP_FOLDER)
+    backups = Inputs(spark, data_dir).objects(BACKUP_FOLDER)
     files = in_day_folders(backups, BACKUP_FOLDER, gap_start.date(), gap_end.date())
     target, staged = together(
         spark,
@@ -96,7 +104,9 @@ def recruiting_gap_backfill(
     in_gap = backfill.applied_between(gap_start, gap_end)
     covered = backfill.of_table(target.read(), APPLICATIONS).where(in_gap).count()
     work.report("verification", applications_in_gap=covered)
-    return recovered.select("id", "status", "applied_at", "candidate_id", in_gap.alias("in_gap"))
+    return recovered.selectExpr(
+        "id", "status", "applied_at", "candidate_id", f"{in_gap} IS TRUE AS in_gap"
+    )
 
 
 def recruiting_flatten_events(
@@ -107,11 +117,9 @@ def recruiting_flatten_events(
     Returns that table's cells, one per row. Without ``snake_names``, keys keep their spelling.
     """
     work = Workspace(spark, "recruiting_flatten_events", settings)
-    requests = from_source(read_table(spark, data_dir, "webhook_requests"), RECRUITING_SOURCE)
+    requests = from_source(Inputs(spark, data_dir).table("webhook_requests"), RECRUITING_SOURCE)
     leaves = json_leaves("body", snake_names).alias("leaves")
+    table = "recruiting_events" if snake_names else "recruiting_events_as_sent"
     with cached(requests.dropDuplicates(["request_id"]).select("request_id", leaves)) as parsed:
-        events = parsed.where(F.isnotnull("leaves"))
-        wide = widen(events, "leaves", grow_columns(events, "leaves"))
-        stored = work.keep("recruiting_events" if snake_names else "recruiting_events_as_sent", wide)
-    cells = F.explode("leaves").alias("column_name", "value")
-    return narrow(stored, "leaves").select("request_id", cells)
+        events = parsed.where("leaves IS NOT NULL")
+        return cells(work.keep(table, widen(events, "leaves", grow_columns(events, "leaves"))))

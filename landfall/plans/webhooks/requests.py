@@ -1,18 +1,15 @@
 """Requests of any sender. These are plain projections, so they apply to streams as well."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import (
-    absent_keys,
-    json_object,
-    object_keys,
-    only_string,
-    parse_document,
-    shape,
-)
-from landfall.functions.text import empty_to_null
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import json_object
+from landfall.functions.fields import Field, extract
+from landfall.functions.sql import Sql, literal, named, quoted
 from landfall.functions.times import iso_text
+from landfall.functions.variants import is_sent, only_string
 from landfall.operators.evaluation import evaluate_once
 from landfall.plans.alerts.payloads import REQUIRED_KEYS
 from landfall.schemas import TEXT, TIME, layout
@@ -25,81 +22,85 @@ APP_SOURCE = "app_webhook"
 REQUIRED_BY_SOURCE = {ALERT_SOURCE: REQUIRED_KEYS, APP_SOURCE: ("id", "timestamp", "type")}
 
 REQUEST_ORIGIN = layout(request_id=TEXT, received_at=TIME)
-LABEL_SHAPE = shape("action", "alertType")
 
+# No body at all stands for an empty object, as in the calls that test an endpoint.
+PAYLOAD_JSON = "IF(body != '', body, '{}')"
 
-def from_source(requests: DataFrame, source: str) -> DataFrame:
-    return requests.where(F.col("source") == source)
+# The keys by which senders say what kind of event a payload is.
+LABEL_FIELDS = {key: fields.value(key, only_string) for key in ("action", "alertType")}
+EVENT_LABEL = "coalesce(nullif(payload.action, ''), nullif(payload.alertType, ''))"
 
 
-def body_or_empty() -> Column:
-    """The body, where none at all stands for ``{}``, as in the calls that test an endpoint."""
-    return F.coalesce(empty_to_null("body"), F.lit("{}"))
+def from_source(requests: DataFrame, source: str) -> DataFrame:
+    return requests.where(f"source = {literal(source)}")
 
 
-def parse_bodies(requests: DataFrame, expected: str) -> DataFrame:
-    """Add ``payload_json``, its parsed ``payload``, and ``is_accepted`` if it is a JSON object."""
-    texts = requests.withColumn("payload_json", body_or_empty())
-    parsed = evaluate_once(texts, payload=parse_document("payload_json", expected))
-    return parsed.withColumn("is_accepted", F.isnotnull("payload"))
+def parse_bodies(requests: DataFrame, wanted: Mapping[str, Field]) -> DataFrame:
+    """Add the wanted fields as ``payload``, and ``is_accepted`` if the body is a JSON object."""
+    parsed = evaluate_once(requests, payload=extract(PAYLOAD_JSON, wanted))
+    return parsed.selectExpr("*", "payload IS NOT NULL AS is_accepted")
 
 
-def metadata(environment: str) -> dict[str, Column]:
+def metadata(environment: str) -> dict[str, Sql]:
     """What an envelope says about its request."""
     return {
         "timestamp": iso_text("received_at"),
-        "source": F.col("source"),
-        "lambda_request_id": F.col("request_id"),
-        "environment": F.lit(environment),
+        "source": "source",
+        "lambda_request_id": "request_id",
+        "environment": literal(environment),
     }
 
 
-def envelope(environment: str) -> Column:
-    """An accepted request of :func:`parse_bodies` as one line of JSON."""
-    return json_object(metadata(environment), payload="payload_json")
+def envelope(environment: str) -> Sql:
+    """An accepted request as one line of JSON."""
+    return json_object(metadata(environment), payload=PAYLOAD_JSON)
 
 
-def raw_key() -> Column:
+def raw_key() -> Sql:
     """The key under which a request's body is archived."""
-    second = F.translate(F.substring_index(iso_text("received_at"), ".", 1), "T:", "--")
-    return F.concat(F.lit("raw/"), second, F.lit("-"), "request_id", F.lit(".json"))
+    second = "translate(substring_index(string(received_at), '.', 1), ' :', '--')"
+    return f"concat('raw/', {second}, '-', request_id, '.json')"
 
 
 def raw_objects(accepted: DataFrame) -> DataFrame:
-    """The bodies of accepted requests as objects for the raw archive."""
-    return accepted.select(
-        raw_key().alias("object_key"),
-        F.col("received_at").alias("last_modified"),
-        F.col("payload_json").cast("binary").alias("content"),
+    """The bodies of accepted requests as objects for the raw archive, each with its request."""
+    return accepted.selectExpr(
+        f"{raw_key()} AS object_key",
+        "received_at AS last_modified",
+        f"binary({PAYLOAD_JSON}) AS content",
+        *REQUEST_ORIGIN.names,
     )
 
 
-def event_label() -> Column:
-    """What kind of event a payload of :data:`LABEL_SHAPE` is, by either sender's convention."""
-    action, alert_type = only_string("payload.action"), only_string("payload.alertType")
-    return F.coalesce(empty_to_null(action), empty_to_null(alert_type))
+def key_flags(keys: Iterable[str]) -> dict[str, Field]:
+    """Fields that tell whether each top-level key is there, if only with a null."""
+    return {key: fields.value(key, is_sent) for key in keys}
+
+
+def absent_keys(keys: Iterable[str]) -> Sql:
+    """An array of those keys that a ``payload`` of :func:`key_flags` lacks."""
+    absent = ", ".join(f"IF(payload.{quoted(key)}, NULL, {literal(key)})" for key in keys)
+    return f"array_compact(array({absent}))"
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add ``status`` (valid, incomplete or malformed) and the sender's ``missing_fields``."""
-    missing = absent_keys("keys", [])
-    for source, required in REQUIRED_BY_SOURCE.items():
-        is_sender = F.col("source") == source
-        missing = F.when(is_sender, absent_keys("keys", required)).otherwise(missing)
-    status = (
-        F.when(F.isnull("missing_fields"), "malformed")
-        .when(F.size("missing_fields") > 0, "incomplete")
-        .otherwise("valid")
+    required = key_flags(key for keys in REQUIRED_BY_SOURCE.values() for key in keys)
+    by_sender = " ".join(
+        f"WHEN source = {literal(source)} THEN {absent_keys(keys)}"
+        for source, keys in REQUIRED_BY_SOURCE.items()
     )
-    keyed = evaluate_once(requests, keys=object_keys(body_or_empty()))
-    return keyed.withColumn("missing_fields", missing).withColumn("status", status).drop("keys")
+    missing = f"CASE WHEN NOT is_accepted THEN NULL {by_sender} ELSE array() END"
+    status = "IF(is_accepted, IF(size(missing_fields) > 0, 'incomplete', 'valid'), 'malformed')"
+    checked = evaluate_once(parse_bodies(requests, required), missing_fields=missing)
+    return checked.selectExpr(*requests.columns, f"{status} AS status", "missing_fields")
 
 
 def failure_counts(validated: DataFrame) -> DataFrame:
     """Failed requests per source, status and missing ``field``, which is null if malformed."""
     return (
         validated.where("status != 'valid'")
-        .select("source", "status", F.explode_outer("missing_fields").alias("field"))
+        .selectExpr("source", "status", "explode_outer(missing_fields) AS field")
         .groupBy("source", "status", "field")
-        .agg(F.count("*").alias("requests"))
+        .agg(*named(requests="count(*)"))
     )

@@ -1,117 +1,102 @@
 """Screen alert requests: who sent them, whether they are new, familiar or urgent."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import (
-    absent_keys,
-    as_text,
-    as_time,
-    is_present,
-    only_string,
-    parse_document,
-    shape,
-    without_member,
-)
+import hashlib
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import without_string
+from landfall.functions.fields import Field, extract
 from landfall.functions.numbers import fahrenheit
-from landfall.functions.text import empty_to_null
+from landfall.functions.sql import Sql, literals, named
+from landfall.functions.variants import only_string, spelling
 from landfall.operators.evaluation import evaluate_once
 from landfall.operators.ranking import first_per_key
-from landfall.plans.alerts.payloads import (
-    IDENTIFYING_KEYS,
-    TRIGGERS_SHAPE,
-    first_trigger,
-    trigger_columns,
-)
+from landfall.plans.alerts.payloads import IDENTIFYING_KEYS, payload_fields
 from landfall.plans.alerts.reports import WARM_FAHRENHEIT
-from landfall.plans.webhooks.requests import REQUEST_ORIGIN, parse_bodies
+from landfall.plans.webhooks.requests import REQUEST_ORIGIN, absent_keys, key_flags, parse_bodies
 
 KNOWN_VERSION = "0.1"
+SECRET_KEY = "sharedSecret"
 
-_READING = shape(triggerData=TRIGGERS_SHAPE)
-
-
-def with_payload(requests: DataFrame, expected: str) -> DataFrame:
-    """Add the parsed ``payload``. Here an empty body is no payload, and so gives null."""
-    return evaluate_once(requests, payload=parse_document("body", expected))
-
-
-def _has_secret(secrets: Sequence[str]) -> Column:
-    return only_string("payload.sharedSecret").isin(*secrets)
+_READING = ("alert_level", "occurred_at", "trigger_type", "trigger_sensor_value")
+_IS_CRITICAL = "payload.alert_level = 'critical'"
+_CELSIUS = "IF(payload.trigger_type = 'temperature', payload.trigger_sensor_value, NULL)"
+# What the retries of an alert share: its id or, as many types have none, its body.
+_DEDUP_KEY = "IF(payload.alertId != '', 'id:' || payload.alertId, 'body:' || sha2(body, 256))"
 
 
-def _is_critical() -> Column:
-    return only_string("payload.alertLevel") == "critical"
+def _strings(*keys: str) -> dict[str, Field]:
+    return {key: fields.value(key, only_string) for key in keys}
 
 
-def _celsius() -> Column:
-    trigger = trigger_columns(first_trigger("payload"))
-    return F.when(trigger["trigger_type"] == "temperature", trigger["trigger_sensor_value"])
+def _is_among(secret: Sql, secrets: Sequence[str]) -> Sql:
+    """Compares digests, so that no secret shows in a query plan or an event log."""
+    digests = (hashlib.sha256(known.encode()).hexdigest() for known in secrets)
+    return f"sha2({secret}, 256) IN ({literals(digests) or 'NULL'})"
 
 
-def _dedup_key() -> Column:
-    """What the retries of an alert share: its id or, as many types have none, its body."""
-    by_id = F.concat(F.lit("id:"), empty_to_null(only_string("payload.alertId")))
-    return F.coalesce(by_id, F.concat(F.lit("body:"), F.sha2("body", 256)))
+def alert_payloads(requests: DataFrame, wanted: Mapping[str, Field]) -> DataFrame:
+    """The requests whose body is a JSON object, with the wanted fields as ``payload``."""
+    return evaluate_once(requests, payload=extract("body", wanted)).where("payload IS NOT NULL")
 
 
 def keyed_alerts(requests: DataFrame) -> DataFrame:
     """The requests that hold a payload, each with its ``dedup_key``."""
-    alerts = with_payload(requests, shape("alertId")).where(F.isnotnull("payload"))
-    return alerts.select(*requests.columns, _dedup_key().alias("dedup_key"))
+    alerts = alert_payloads(requests, _strings("alertId"))
+    return alerts.selectExpr(*requests.columns, f"{_DEDUP_KEY} AS dedup_key")
 
 
 def secret_verdicts(requests: DataFrame, secrets: Sequence[str]) -> DataFrame:
     """A ``verdict`` on each request's secret. Only accepted ones keep a payload, without it."""
-    verdict = (
-        F.when(F.isnull("payload"), "unreadable")
-        .when(~is_present("payload.sharedSecret"), "missing")
-        .when(_has_secret(secrets), "accepted")
-        .otherwise("wrong")
-    )
-    return with_payload(requests, shape("sharedSecret", "networkId")).select(
+
+    def judge(secret: Sql) -> Sql:
+        return f"""CASE
+            WHEN {_is_among(only_string(secret), secrets)} THEN 'accepted'
+            WHEN {spelling(secret)} IS NULL THEN 'missing'
+            ELSE 'wrong' END"""
+
+    wanted = {"verdict": fields.value(SECRET_KEY, judge), **payload_fields("network_id")}
+    cleaned = f"IF(sent.verdict = 'accepted', {without_string('body', SECRET_KEY)}, NULL)"
+    return evaluate_once(requests, sent=extract("body", wanted)).selectExpr(
         *REQUEST_ORIGIN.names,
-        verdict.alias("verdict"),
-        as_text("payload.networkId").alias("network_id"),
-        F.when(_has_secret(secrets), without_member("body", "sharedSecret")).alias("payload_json"),
+        "coalesce(sent.verdict, 'unreadable') AS verdict",
+        "sent.network_id",
+        f"{cleaned} AS payload_json",
     )
 
 
 def unfamiliar(requests: DataFrame) -> DataFrame:
     """The requests that can't be read, or have neither the known version nor the usual keys."""
-    parsed = parse_bodies(requests, shape("version"))
-    unversioned = parsed.where(~only_string("payload.version").eqNullSafe(KNOWN_VERSION))
-    is_read = F.col("is_accepted")
-    missing = F.when(is_read, absent_keys(F.json_object_keys("payload_json"), IDENTIFYING_KEYS))
-    kind = F.when(is_read, "unknown_schema").otherwise("processing_error")
+    has_usual_keys = " AND ".join(f"payload.{key}" for key in IDENTIFYING_KEYS)
     return (
-        evaluate_once(unversioned, kind=kind, missing_keys=missing)
-        .where(~is_read | (F.size("missing_keys") > 0))
-        .select(*REQUEST_ORIGIN.names, "kind", "missing_keys", "body")
+        parse_bodies(requests, _strings("version") | key_flags(IDENTIFYING_KEYS))
+        .where(f"(payload.version = '{KNOWN_VERSION}' OR {has_usual_keys}) IS NOT TRUE")
+        .selectExpr(
+            *REQUEST_ORIGIN.names,
+            "IF(is_accepted, 'unknown_schema', 'processing_error') AS kind",
+            f"IF(is_accepted, {absent_keys(IDENTIFYING_KEYS)}, NULL) AS missing_keys",
+            "body",
+        )
     )
 
 
 def notifications(requests: DataFrame, above_fahrenheit: float = WARM_FAHRENHEIT) -> DataFrame:
     """One row for each ``reason`` to tell someone: a critical level, or too high a temperature."""
-    keys = ("alertLevel", "deviceSerial", "networkName", "alertType", "occurredAt")
-    parsed = with_payload(requests, shape(*keys, alertData=_READING))
-    is_warm = F.col("degrees") > above_fahrenheit
-    reasons = F.array(F.when(_is_critical(), "critical"), F.when(is_warm, "temperature"))
-    shown_degrees = F.when(F.col("reason") == "temperature", F.col("degrees"))
+    shown = ("device_serial", "network_name", "alert_type", "occurred_at")
+    critical = f"IF({_IS_CRITICAL}, 'critical', NULL)"
+    warm = f"IF(degrees > {above_fahrenheit:f}, 'temperature', NULL)"
+    parsed = alert_payloads(requests, payload_fields(*shown, *_READING))
     return (
-        evaluate_once(parsed, degrees=fahrenheit(_celsius()))
-        .withColumn("reason", F.explode(reasons))
-        .where(F.isnotnull("reason"))
-        .select(
+        evaluate_once(parsed, degrees=fahrenheit(_CELSIUS))
+        .selectExpr("*", f"explode(array({critical}, {warm})) AS reason")
+        .where("reason IS NOT NULL")
+        .selectExpr(
             *REQUEST_ORIGIN.names,
             "reason",
-            as_text("payload.deviceSerial").alias("device_serial"),
-            as_text("payload.networkName").alias("network_name"),
-            as_text("payload.alertType").alias("alert_type"),
-            as_time("payload.occurredAt").alias("occurred_at"),
-            shown_degrees.alias("temperature_fahrenheit"),
+            *(f"payload.{name}" for name in shown),
+            "IF(reason = 'temperature', degrees, NULL) AS temperature_fahrenheit",
         )
     )
 
@@ -121,27 +106,29 @@ def device_days(requests: DataFrame, secrets: Sequence[str]) -> DataFrame:
 
     Requests are reduced to a few values before their retries are merged.
     """
-    keys = ("sharedSecret", "alertId", "alertLevel", "deviceSerial", "occurredAt")
+    wanted = _strings(SECRET_KEY, "alertId", "deviceSerial") | payload_fields(*_READING)
     authentic = (
-        with_payload(requests, shape(*keys, alertData=_READING))
-        .where(_has_secret(secrets))
-        .select(
+        alert_payloads(requests, wanted)
+        .where(_is_among(f"payload.{SECRET_KEY}", secrets))
+        .selectExpr(
             *REQUEST_ORIGIN.names,
-            _dedup_key().alias("dedup_key"),
-            only_string("payload.deviceSerial").alias("device_serial"),
-            as_time("payload.occurredAt").alias("occurred_at"),
-            _is_critical().alias("is_critical"),
-            _celsius().alias("celsius"),
+            f"{_DEDUP_KEY} AS dedup_key",
+            "payload.deviceSerial AS device_serial",
+            "payload.occurred_at",
+            f"{_IS_CRITICAL} AS is_critical",
+            f"{_CELSIUS} AS celsius",
         )
     )
     return (
         first_per_key(authentic, ["dedup_key"], ["received_at", "request_id"])
-        .where(F.isnotnull("device_serial") & F.isnotnull("occurred_at"))
-        .groupBy("device_serial", F.to_date("occurred_at").alias("alert_date"))
+        .where("device_serial IS NOT NULL AND occurred_at IS NOT NULL")
+        .groupBy("device_serial", *named(alert_date="date(occurred_at)"))
         .agg(
-            F.count("*").alias("alerts"),
-            F.count_if("is_critical").alias("critical_alerts"),
-            F.max("occurred_at").alias("last_alert"),
-            F.max("celsius").alias("max_celsius"),
+            *named(
+                alerts="count(*)",
+                critical_alerts="count_if(is_critical)",
+                last_alert="max(occurred_at)",
+                max_celsius="max(celsius)",
+            )
         )
     )

@@ -1,23 +1,22 @@
-"""Find the jobs of this package, and the SQL that states what they return."""
+"""Find the jobs of this package by name."""
 
 import inspect
-import sys
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
+    "landfall.streaming.jobs",
+    "landfall.plans.webhooks.jobs",
     "landfall.plans.alerts.jobs",
     "landfall.plans.archive.jobs",
-    "landfall.plans.attendance.jobs",
     "landfall.plans.delivery.jobs",
-    "landfall.plans.monitoring.jobs",
+    "landfall.plans.attendance.jobs",
     "landfall.plans.recruiting.jobs",
-    "landfall.plans.webhooks.jobs",
-    "landfall.streaming.jobs",
+    "landfall.plans.monitoring.jobs",
 )
 
 
@@ -29,10 +28,3 @@ def all_jobs() -> dict[str, Job]:
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
-
-
-def expected_sql(job: Job) -> str | None:
-    """DuckDB SQL for a job's result under the default settings, if SQL can state it."""
-    package = sys.modules[job.__module__].__package__
-    path = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None

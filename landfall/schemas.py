@@ -27,9 +27,9 @@ TIME = TimestampNTZType()
 
 
 def layout(*parts: StructType, **columns: DataType) -> StructType:
-    """A schema of the columns of ``parts``, followed by the named ones."""
-    inherited = [column for part in parts for column in part]
-    return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
+    """A schema of the columns of ``parts``, followed by the named ones. Each name counts once."""
+    inherited = {column.name: column.dataType for part in parts for column in part}
+    return StructType([StructField(name, kind) for name, kind in (inherited | columns).items()])
 
 
 def pick(schema: StructType, *names: str) -> StructType:
@@ -37,6 +37,9 @@ def pick(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+# Which load of a stored table a row came with.
+LOAD_COLUMN = layout(load=TEXT)
+
 WEBHOOK_REQUESTS = layout(request_id=TEXT, received_at=TIME, source=TEXT, body=TEXT)
 BUCKET_OBJECTS = layout(object_key=TEXT, last_modified=TIME, content=BYTES)
 DELIVERY_RECORDS = layout(record_id=TEXT, batch_id=BIGINT, arrived_at=TIME, data=TEXT)

@@ -1,7 +1,12 @@
 """What a deployment decides: the clock, the work folder, the secrets and the pace of streams."""
 
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+
+
+def utc_clock() -> datetime:
+    """The present moment as a naive UTC time, the form that all times here have."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,10 @@ class Settings:
         environment: Deployment name stamped on ingested rows.
         accepted_secrets: Shared secrets that authenticate an alert sender.
         continuous: Keep streams running. Otherwise they drain what is there and stop.
+        trigger_seconds: How often a continuous stream starts a batch, if not at its own pace.
         max_batch_bytes: Input that a micro-batch takes at most; the rest waits for the next.
+        max_file_delay: How much older than the newest input file a file may be when it
+            appears. A stream remembers the names of the files within this period.
         write_attempts: How often a micro-batch is tried before its stream stops.
         retry_seconds: Pause before the second attempt; it doubles with each further one.
     """
@@ -33,7 +41,9 @@ class Settings:
         default=("example-secret-a", "example-secret-b"), repr=False
     )
     continuous: bool = False
+    trigger_seconds: int | None = None
     max_batch_bytes: int = 64 * 1024**3
+    max_file_delay: timedelta = timedelta(days=3650)
     write_attempts: int = 3
     retry_seconds: float = 1.0
 

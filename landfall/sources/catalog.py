@@ -6,26 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.functions import quoted
-from landfall.schemas import layout
-from landfall.sources.tables import LOAD_COLUMN, StoredTable
+from landfall.functions.sql import Sql, literal, quoted
+from landfall.schemas import LOAD_COLUMN, layout
+from landfall.sources.tables import StoredTable
 
 # Matches the names of the warehouse's own schemas, in Python and in Spark alike.
 SYSTEM_SCHEMA = r"(?s)\A(?:information_schema(?!.)|pg.)"
 PARTITIONS_PER_STATEMENT = 500
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_literal(location)}")
-
-
 def create_external_table(
     spark: SparkSession,
-    name: str,
+    name: Sql,
     columns: StructType,
     location: str,
     partition_by: Sequence[str] = (),
@@ -35,7 +27,7 @@ def create_external_table(
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet "
-        f"{partitions} LOCATION {_literal(location)}"
+        f"{partitions} LOCATION {literal(location)}"
     )
 
 
@@ -49,10 +41,10 @@ def discover_partitions(table: StoredTable) -> list[str]:
     ]
 
 
-def publish(table: StoredTable, name: str) -> int:
+def publish(table: StoredTable, name: Sql) -> int:
     """Register an append-only table and any of its folders that are new; returns their total.
 
-    The catalog then lists complete loads only, so SQL users never see half of one.
+    The catalog then lists complete loads only, so SQL users never see an unfinished write.
     """
     if any(load.kind != "append" for load in table.loads()[1:]):
         raise ValueError(f"{table.folder.path} has replaced rows, which SQL would still show")
@@ -60,10 +52,10 @@ def publish(table: StoredTable, name: str) -> int:
     partition_by = ["load", *table.partition_by]
     create_external_table(table.spark, name, columns, table.folder.uri, partition_by)
 
-    def clause(partition: str) -> str:
+    def clause(partition: str) -> Sql:
         pairs = (part.split("=", 1) for part in partition.split("/"))
-        spec = ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in pairs)
-        return f"PARTITION ({spec}) LOCATION {_literal(partition)}"
+        spec = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in pairs)
+        return f"PARTITION ({spec}) LOCATION {literal(partition)}"
 
     clauses = [clause(partition) for partition in discover_partitions(table)]
     for start in range(0, len(clauses), PARTITIONS_PER_STATEMENT):

@@ -1,53 +1,86 @@
-"""The input tables of a data folder, as DataFrames and as streams.
-
-Table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Where there is
-none, a batch read falls back on the stored table ``<data_dir>/<name>``, so that reports can
-run on the work folder of the jobs that load.
-"""
+"""The input tables of a data folder, as DataFrames and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.schemas import INPUT_TABLES
 from landfall.settings import Settings
 from landfall.sources.folders import Folder
-from landfall.sources.objects import in_folder
+from landfall.sources.objects import in_folder, object_lines, read_files
 from landfall.sources.tables import StoredTable
 
+OBJECTS = "bucket_objects"
+
+# One task reads one Parquet row group, which has about this size.
+_ROW_GROUP_BYTES = 128 * 1024**2
+# JSON shrinks tenfold in Parquet, so even this little is worth a task of its own.
+_BYTES_WORTH_A_TASK = 256 * 1024
+
+
+class Inputs:
+    """The tables in a data folder. Table ``name`` is the first there is of:
+
+    * the Parquet file or folder ``<name>.parquet``;
+    * for ``bucket_objects``, the real files below the folder of that name;
+    * the stored table ``<name>``, so that reports can run on the work folder of the loads.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.folder = Folder(spark, data_dir)
 
-def _stored(spark: SparkSession, folder: Folder, name: str) -> DataFrame | None:
-    if name not in INPUT_TABLES or not folder.contains(name):
-        return None
-    schema = INPUT_TABLES[name]
-    key = ["id"] if "id" in schema.names else []
-    return StoredTable(spark, folder.child(name), schema, key=key).read()
+    def _entry(self, name: str) -> str:
+        is_other = not self.folder.contains(f"{name}.parquet") and self.folder.contains(name)
+        return name if is_other else f"{name}.parquet"
 
+    def table(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
+        entry, schema = self._entry(name), INPUT_TABLES[name]
+        path = self.folder.child(entry)
+        if entry != name:
+            return self.spark.read.schema(schema).parquet(path)
+        if name == OBJECTS:
+            return read_files(self.spark.read, Folder(self.spark, path))
+        return StoredTable(self.spark, path, schema, key=["id"]).read()
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    folder = Folder(spark, data_dir)
-    stored = None if folder.contains(f"{name}.parquet") else _stored(spark, folder, name)
-    if stored is not None:
-        return stored
-    return spark.read.schema(INPUT_TABLES[name]).parquet(folder.child(f"{name}.parquet"))
+    def find(self, name: str) -> DataFrame | None:
+        """Any table, with the columns that it really has; None if it doesn't exist."""
+        if self.folder.contains(f"{name}.parquet"):
+            return self.spark.read.parquet(self.folder.child(f"{name}.parquet"))
+        return self.table(name) if name in INPUT_TABLES and self.folder.contains(name) else None
 
+    def stream(self, name: str, settings: Settings) -> DataFrame:
+        """The rows of a table's files, each file once, including files added later."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = reader.option("maxFileAge", f"{settings.max_file_delay.days}d")
+        if self._entry(name) == OBJECTS:
+            return read_files(reader, Folder(self.spark, self.folder.child(OBJECTS)))
+        # A file stream takes a single file only by way of a glob pattern, hence the braces.
+        return reader.schema(INPUT_TABLES[name]).parquet(self.folder.child(f"{{{name}.parquet}}"))
 
-def read_objects(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The files in one top-level folder of the object store."""
-    return in_folder(read_table(spark, data_dir, "bucket_objects"), folder)
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal a table's rows out to idle cores ahead of costly work, such as parsing.
 
+        A table that is large enough to occupy the cores by itself is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        row_groups = size = 0
+        for file_size in self.folder.file_sizes(self._entry(name)):
+            row_groups += -(-file_size // _ROW_GROUP_BYTES)
+            size += file_size
+            if row_groups * 2 > cores:
+                return rows
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if tasks > row_groups else rows
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """Any table, with the columns that it really has; None if it doesn't exist."""
-    folder = Folder(spark, data_dir)
-    if folder.contains(f"{name}.parquet"):
-        return spark.read.parquet(folder.child(f"{name}.parquet"))
-    return _stored(spark, folder, name)
+    def to_parse(self, name: str) -> DataFrame:
+        """A table whose rows are costly to work on, see :meth:`spread`."""
+        return self.spread(self.table(name), name)
 
+    def objects(self, folder: str) -> DataFrame:
+        """The files in one top-level folder of the object store."""
+        return in_folder(self.table(OBJECTS), folder)
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
-    """The rows of an input table's files, each file once, including files added later."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    # A file stream takes a single file only by way of a glob pattern, hence the braces.
-    return reader.option("maxBytesPerTrigger", settings.max_batch_bytes).parquet(
-        f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    )
+    def lines(self, objects: DataFrame) -> DataFrame:
+        """The lines of some files, spread so that one long file doesn't hold up the rest."""
+        return self.spread(object_lines(objects), OBJECTS)

@@ -1,5 +1,7 @@
 """Folder listings and small files on whatever file system the cluster's Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -16,17 +18,28 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with its scheme, as other file system clients need it."""
-        return self._files.makeQualified(self._to_path(self.path)).toUri().toString()
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern, sorted."""
+    def matching(self, pattern: str, after: str = "") -> list[str]:
+        """The relative paths that match a glob pattern and sort behind ``after``, in order."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._to_path(self.child(pattern))) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        names = []
+        for entry in reversed(self._files.globStatus(self._to_path(self.child(pattern))) or []):
+            name = "/".join(entry.getPath().toString().split("/")[-depth:])
+            if name <= after:
+                break
+            names.append(name)
+        return names[::-1]
+
+    def file_sizes(self, name: str) -> Iterator[int]:
+        """The size of a file, or of each one below a folder; listed only as far as is read."""
+        files = self._files.listFiles(self._to_path(self.child(name)), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; an existing one is never replaced."""

@@ -1,7 +1,6 @@
 """Identity columns for stored tables: a unique ``id`` and the ``ingestion_timestamp``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landfall.functions.times import utc_now
 from landfall.operators.evaluation import totals
@@ -15,7 +14,7 @@ def _highest_id(table: StoredTable) -> int:
     """Ids rise from load to load, so the newest load that added rows holds the highest."""
     for load in reversed(table.loads()):
         if load.kind != "upsert":
-            highest = totals(table.scan([load]), id=F.max("id"))["id"]
+            highest = totals(table.scan([load]), id="max(id)")["id"]
             if highest is not None:
                 return highest
     return 0
@@ -25,8 +24,8 @@ def as_new_rows(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Add the load time and an id that the table has never used.
 
     Tasks take interleaved ids above the highest stored one. That leaves gaps, but needs no
-    counting or sorting and, unlike a hash, can't collide.
+    counting or sorting and, unlike a hash, can't collide. A repeated task takes its own again.
     """
-    row_in_task = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
-    new_id = row_in_task * _MAX_TASKS + F.spark_partition_id() + (_highest_id(table) + 1)
-    return rows.select(new_id.alias("id"), utc_now().alias("ingestion_timestamp"), "*")
+    row_in_task = f"monotonically_increasing_id() % {_MAX_ROWS_PER_TASK}"
+    new_id = f"({row_in_task}) * {_MAX_TASKS} + spark_partition_id() + {_highest_id(table) + 1}"
+    return rows.selectExpr(f"{new_id} AS id", f"{utc_now()} AS ingestion_timestamp", "*")

@@ -1,15 +1,16 @@
 """Files of an object store as rows of ``object_key``, ``last_modified`` and ``content``."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
-from landfall.functions.documents import parse_document, shape
 from landfall.functions.encoding import utf8_text
+from landfall.functions.fields import Field, extract
+from landfall.functions.sql import Sql, literal, literals, named, struct
 from landfall.functions.text import is_blank, split_lines
-from landfall.functions.times import moment, to_utc
+from landfall.functions.times import to_utc
 from landfall.operators.evaluation import evaluate_once
 from landfall.schemas import INT, TEXT, TIME, layout
 from landfall.sources.folders import Folder
@@ -17,88 +18,82 @@ from landfall.sources.folders import Folder
 LINE_ORIGIN = layout(object_key=TEXT, last_modified=TIME, line_no=INT)
 FILE_ERRORS = layout(LINE_ORIGIN, column_name=TEXT, reason=TEXT)
 
+# True on exactly one row of each file in :func:`object_lines`.
+STARTS_FILE = "line_no <= 1"
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """All non-empty files below a real folder or bucket, keyed by their relative path.
+_BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
-    ``size_bytes`` comes from the listing, so no file is opened unless ``content`` is used.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    root_length = len(unquote(urlsplit(Folder(spark, root).uri).path).rstrip("/"))
-    without_host = F.regexp_replace("path", r"\A[^:/]+:(?://[^/]*)?", "")
+
+def read_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+    """The non-empty files below a real folder or bucket, keyed by their relative path."""
+    files = reader.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
     return files.select(
-        F.substr(without_host, F.lit(root_length + 2)).alias("object_key"),
-        to_utc("modificationTime").alias("last_modified"),
-        "content",
-        F.col("length").alias("size_bytes"),
+        *named(
+            object_key=f"substring(path, {len(root.uri.rstrip('/')) + 2})",
+            last_modified=to_utc("modificationTime"),
+            content="content",
+        )
     )
 
 
 def in_folder(objects: DataFrame, folder: str) -> DataFrame:
-    return objects.where(F.col("object_key").startswith(f"{folder}/"))
-
-
-def modified_since(objects: DataFrame, start: datetime) -> DataFrame:
-    return objects.where(F.col("last_modified") >= moment(start))
-
-
-def non_empty(objects: DataFrame) -> DataFrame:
-    return objects.where(F.length("content") > 0)
+    return objects.where(f"startswith(object_key, {literal(f'{folder}/')})")
 
 
 def in_day_folders(objects: DataFrame, folder: str, first: date, last: date) -> DataFrame:
     """The objects under ``folder/YYYY/MM/DD/`` for the days from ``first`` through ``last``."""
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
     prefixes = [f"{folder}/{day:%Y/%m/%d}/" for day in days]
+    if not prefixes:
+        raise ValueError(f"the period ends on {last}, before it starts on {first}")
     # The range reaches the file scan; the list makes the selection exact.
-    in_range = F.col("object_key").between(f"{folder}/{first:%Y/%m/%d}", f"{folder}/{last:%Y/%m/%d}0")
-    day_folder = F.substring("object_key", 1, len(f"{folder}/YYYY/MM/DD/"))
-    return objects.where(in_range & day_folder.isin(prefixes))
+    behind_last = prefixes[-1].removesuffix("/") + "0"
+    return objects.where(
+        f"object_key >= {literal(prefixes[0])} AND object_key < {literal(behind_last)} "
+        f"AND substring(object_key, 1, {len(prefixes[0])}) IN ({literals(prefixes)})"
+    )
 
 
-def _numbered_lines(objects: DataFrame) -> DataFrame:
-    """Every ``line``, with its ``line_no`` from 1. An unreadable file gives a null line 0."""
-    lines = F.posexplode_outer(split_lines(utf8_text("content"))).alias("line_no", "line")
-    numbered = objects.select("*", lines).drop("content")
-    return numbered.withColumn("line_no", F.coalesce(F.col("line_no") + 1, F.lit(0)))
+def modified_since(objects: DataFrame, start: datetime) -> DataFrame:
+    return objects.where(f"last_modified >= {literal(start)}")
 
 
-def object_lines(objects: DataFrame) -> DataFrame:
-    """The non-blank lines of the UTF-8 files; ``line_no`` counts blank lines too."""
-    return _numbered_lines(objects).where(~is_blank("line"))
+def non_empty(objects: DataFrame) -> DataFrame:
+    return objects.where("length(content) > 0")
 
 
-def json_lines(lines: DataFrame, expected: str) -> DataFrame:
-    """The lines that are JSON objects, each parsed into a ``document`` of the given shape."""
-    parsed = evaluate_once(lines, document=parse_document("line", expected))
-    return parsed.where(F.isnotnull("document"))
+def object_lines(objects: DataFrame) -> DataFrame:
+    """Each non-blank ``line``, with a ``line_no`` from 1 that counts the blank ones too.
 
+    So that no file drops out of sight, a blank first line is kept as a null line 1, and a file
+    that isn't UTF-8 gives a null line 0.
+    """
+    lines = f"posexplode_outer({split_lines(utf8_text('content'))}) AS (_place, _text)"
+    return (
+        objects.selectExpr("*", lines)
+        .selectExpr(
+            "* EXCEPT (content, _place, _text)",
+            "coalesce(_place + 1, 0) AS line_no",
+            f"IF({is_blank('_text')}, NULL, _text) AS line",
+        )
+        .where(f"{STARTS_FILE} OR line IS NOT NULL")
+    )
 
-def check_files(
-    objects: DataFrame, expected: str = shape(), bad_values: Column | None = None
-) -> DataFrame:
-    """One row per file, with its number of loadable ``rows`` and a list of its ``errors``.
 
-    ``bad_values`` may name, in an array, the keys of a line's ``document`` that won't load.
-    """
+def json_lines(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """The named fields of the lines that are JSON objects, with where each line came from."""
+    parsed = evaluate_once(lines, _found=extract("line", fields)).where("_found IS NOT NULL")
+    return parsed.selectExpr(*LINE_ORIGIN.names, "_found.*")
 
-    def error(column_name: Column, reason: str) -> Column:
-        return F.struct("line_no", column_name.alias("column_name"), F.lit(reason).alias("reason"))
 
-    errors = F.when(F.col("line_no") == 0, F.array(error(F.lit(""), "bad_file"))).when(
-        F.isnull("document") & ~is_blank("line"), F.array(error(F.lit(""), "bad_line"))
-    )
-    if bad_values is not None:
-        errors = errors.otherwise(F.transform(bad_values, lambda key: error(key, "bad_value")))
-    document = F.when(~is_blank("line"), parse_document("line", expected))
-    return (
-        evaluate_once(_numbered_lines(objects), document=document)
-        .select("object_key", "last_modified", F.isnotnull("document").alias("loads"), errors.alias("found"))
-        .groupBy("object_key", "last_modified")
-        .agg(F.count_if("loads").alias("rows"), F.flatten(F.collect_list("found")).alias("errors"))
-    )
+def line_errors(is_loadable: Sql, bad_columns: Sql = "array()") -> Sql:
+    """An array of what is wrong with a row of :func:`object_lines`: column names and reasons."""
 
+    def error(column_name: Sql, reason: str) -> Sql:
+        return struct(column_name=column_name, reason=literal(reason))
 
-def file_errors(checked: DataFrame) -> DataFrame:
-    """The errors that :func:`check_files` found, one per row of :data:`FILE_ERRORS`."""
-    return checked.select("object_key", "last_modified", F.inline("errors"))
+    return f"""CASE
+        WHEN {is_loadable} THEN transform({bad_columns}, _name -> {error("_name", "bad_value")})
+        WHEN line_no = 0 THEN array({error("''", "bad_file")})
+        WHEN line IS NOT NULL THEN array({error("''", "bad_line")})
+        ELSE array() END"""

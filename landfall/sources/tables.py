@@ -1,9 +1,9 @@
-"""Tables kept as plain folders, with one sub-folder for each load.
+"""Tables kept as plain Spark output folders, with one ``load=...`` partition for each write.
 
-Spark writes every load to a new folder, and a load counts once Spark has marked that folder
-as complete. So a job that stops midway leaves the table as it was, and no file is ever
-overwritten or removed. Each load carries a label; writing the same label again does nothing,
-which makes replayed batches and rerun jobs harmless. A table takes one writer at a time.
+Every load goes to a new folder, and counts once Spark has put its ``_SUCCESS`` mark there. So a
+job that stops midway leaves the table as it was, and no file is ever overwritten or removed.
+Each load carries a label; writing the same label again does nothing, which makes replayed
+batches and rerun jobs harmless. A table takes one writer at a time.
 """
 
 import re
@@ -12,20 +12,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions import quoted
+from landfall.functions.sql import Sql, literal, named
 from landfall.operators.joins import lookup_join, missing_from
 from landfall.operators.quality import require_layout
-from landfall.schemas import TEXT, layout
+from landfall.schemas import LOAD_COLUMN, TEXT, layout
 from landfall.sources.folders import Folder
 
 LoadKind = Literal["append", "upsert", "full"]
 
 LINES = layout(value=TEXT)
-LOAD_COLUMN = layout(load=TEXT)
 NO_COLUMNS = layout()
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
@@ -43,19 +42,18 @@ class Load:
 
     @property
     def name(self) -> str:
-        """What the column ``load`` holds for the rows of this load."""
+        """What the column ``load`` holds for the rows of this load. Later loads sort behind."""
         return self.path.rsplit("/load=", 1)[1]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, and so drops from joins."""
-    nulls = F.inline(F.array(F.lit(None).cast(schema)))
-    return spark.range(1).select(nulls).where(F.lit(False))
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).where("false")
 
 
-def loaded_by(label: str) -> Column:
-    """Whether a row that was read with :data:`LOAD_COLUMN` came with the labelled load."""
-    return F.col("load").contains(f".{label}.")
+def loaded_by(label: str) -> Sql:
+    """Whether a row that was read with ``LOAD_COLUMN`` came with the labelled load."""
+    return f"contains(load, {literal(f'.{label}.')})"
 
 
 class StoredTable:
@@ -91,18 +89,17 @@ class StoredTable:
         self.sort_by = list(sort_by)
         self.file_format = file_format
         self.options = dict(options or {})
-        self._complete: dict[str, Load] = {}
+        self._loads: list[Load] = []
 
     def loads(self, prefix: str = "") -> list[Load]:
         """The complete loads whose label starts with ``prefix``, oldest first."""
-        names = self.folder.matching("load=*")
-        for name in set(names) - set(self._complete):
+        newest_known = f"load={self._loads[-1].name}" if self._loads else ""
+        for name in self.folder.matching("load=*", after=newest_known):
             parts = _LOAD_FOLDER.fullmatch(name)
             if parts and self.folder.contains(f"{name}/_SUCCESS"):
                 number, kind, label = parts.groups()
-                self._complete[name] = Load(int(number), kind, label, self.folder.child(name))
-        complete = [self._complete[name] for name in names if name in self._complete]
-        return [load for load in complete if load.label.startswith(prefix)]
+                self._loads.append(Load(int(number), kind, label, self.folder.child(name)))
+        return [load for load in self._loads if load.label.startswith(prefix)]
 
     def live_loads(self, before: str | None = None) -> list[Load]:
         """The loads that make up the table, or that did so before the load labelled ``before``."""
@@ -117,14 +114,12 @@ class StoredTable:
 
     def scan(self, loads: Sequence[Load], extra: StructType = NO_COLUMNS) -> DataFrame:
         """The rows that some loads wrote, whether or not they were replaced since."""
-        more = StructType([column for column in extra if column.name not in self.schema.names])
-        wanted = layout(self.schema, more)
+        wanted = layout(self.schema, extra).toNullable()
         if not loads:
             return no_rows(self.spark, wanted)
-        reader = self.spark.read.format(self.file_format).schema(wanted)
-        if self.partition_by or "load" in extra.names:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.load([load.path for load in loads]).selectExpr(*map(quoted, wanted.names))
+        paths = [load.path for load in loads]
+        rows = self.spark.read.load(paths, self.file_format, wanted, basePath=self.folder.path)
+        return rows.to(wanted)
 
     def read(self, before: str | None = None, extra: StructType = NO_COLUMNS) -> DataFrame:
         """The table's rows, now or as they stood before the load labelled ``before``."""
@@ -134,11 +129,17 @@ class StoredTable:
             return self.scan(live, extra)
         if not self.key:
             raise ValueError(f"{self.folder.path} has upserts and can't be read without its key")
-        keeps_load = "load" in extra.names
-        rows = self.scan(live, extra if keeps_load else layout(extra, LOAD_COLUMN))
-        newest = self.scan(upserts, LOAD_COLUMN).groupBy(*self.key).agg(F.max("load").alias("_new"))
+        rows = self.scan(live, layout(extra, LOAD_COLUMN))
+        newest = self.scan(upserts, LOAD_COLUMN).groupBy(*self.key).agg(*named(_new="max(load)"))
         current = lookup_join(rows, newest, self.key).where("_new IS NULL OR load >= _new")
-        return current.select(*(name for name in rows.columns if keeps_load or name != "load"))
+        return current.to(layout(self.schema, extra).toNullable())
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str], before: str) -> DataFrame:
+        """The rows whose ``identity`` columns match none stored before the labelled load."""
+        live = self.live_loads(before)
+        if not live:
+            return rows
+        return missing_from(rows, self.scan(live, rows.select(*identity).schema), identity)
 
     def append(self, rows: DataFrame, label: str) -> Load:
         return self._write(rows, "append", label)
@@ -147,16 +148,6 @@ class StoredTable:
         """Append the rows whose ``identity`` columns match no stored row."""
         return self.append(self.unseen(rows, identity, before=label), label)
 
-    def unseen(
-        self, rows: DataFrame, identity: Sequence[str], before: str | None = None
-    ) -> DataFrame:
-        """The rows whose ``identity`` columns match no stored row."""
-        live = self.live_loads(before)
-        if not live:
-            return rows
-        stored = self.scan(live, rows.select(*identity).schema)
-        return missing_from(rows, stored, identity).select(*rows.columns)
-
     def upsert(self, rows: DataFrame, label: str) -> Load:
         """Let ``rows`` take the place of all stored rows with their keys.
 
@@ -196,10 +187,6 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         number = loads[-1].number + 1 if loads else 1
         path = self.folder.child(f"load={number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
-        (
-            rows.write.format(self.file_format)
-            .options(**self.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(path, partitionBy=self.partition_by)
-        )
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.save(path, self.file_format, partitionBy=self.partition_by or None, **options)
         return Load(number, kind, label, path)

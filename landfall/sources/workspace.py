@@ -5,11 +5,13 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.functions.sql import Sql, literal, quoted
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.folders import Folder
 from landfall.sources.tables import NO_COLUMNS, StoredTable, no_rows
@@ -44,35 +46,36 @@ class Workspace:
 
     @property
     def label(self) -> str:
-        """The label of this run's loads. A restart gets the same one, and so skips finished loads."""
+        """The label of this run's loads. A restart gets the same, and so skips finished loads."""
         return f"{self.label_prefix}{self.settings.now:%Y%m%dT%H%M%S}"
 
-    @property
-    def catalog_schema(self) -> str:
-        digest = hashlib.sha256(self.folder.path.encode()).hexdigest()
-        return self.settings.catalog_schema or f"landfall_{digest[:12]}"
-
     def table(self, name: str, schema: StructType, **storage: Any) -> StoredTable:
         return StoredTable(self.spark, self.folder.child(name), schema, **storage)
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows as this run's content of a table, and continue from the stored copy."""
-        table = self.table(name, rows.schema)
-        return table.scan([table.replace(rows, self.label)])
+    def keep(self, name: str, rows: DataFrame, **storage: Any) -> DataFrame:
+        """Make rows the whole content of a table, and continue from the stored copy."""
+        table = self.table(name, rows.schema, **storage)
+        return table.scan([table.replace(rows, f"{self.label}-{len(table.loads())}")])
 
     def own_rows(self, table: StoredTable, extra: StructType = NO_COLUMNS) -> DataFrame:
         """What this job has written to a table, over all its runs."""
         return table.scan(table.loads(self.label_prefix), extra)
 
+    def create_schema(self) -> Sql:
+        """Create this folder's schema in the catalog if it is absent, and give its name."""
+        digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
+        schema = quoted(self.settings.catalog_schema or f"landfall_{digest[:12]}")
+        location = literal(f"{self.folder.uri}/catalog")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+        return schema
+
     def report(self, topic: str, level: int = logging.INFO, **figures: Any) -> None:
         """Log a few figures and keep them as a line of JSON under ``reports/<job>/<topic>``."""
-        line = json.dumps({"label": self.label, **figures}, default=lambda day: day.isoformat())
-        log.log(level, "%s %s: %s", self.job, topic, line)
-        self.folder.write_text(f"reports/{self.job}/{topic}/{uuid.uuid4().hex}.json", line + "\n")
+        self._record(topic, level, [figures])
 
-    def warn(self, topic: str, **figures: Any) -> None:
-        """Report something that needs a person's attention."""
-        self.report(topic, logging.WARNING, **figures)
+    def warn(self, topic: str, cases: Iterable[Mapping[str, Any]]) -> None:
+        """Report each of some cases that need a person's attention."""
+        self._record(topic, logging.WARNING, cases)
 
     def has_reported(self, topic: str) -> bool:
         return self.folder.contains(f"reports/{self.job}/{topic}")
@@ -83,3 +86,14 @@ class Workspace:
             return no_rows(self.spark, schema)
         path = self.folder.child(f"reports/{self.job}/{topic}")
         return self.spark.read.schema(schema).json(path, mode="DROPMALFORMED")
+
+    def _record(self, topic: str, level: int, cases: Iterable[Mapping[str, Any]]) -> None:
+        lines = [
+            json.dumps({"label": self.label, **case}, default=lambda time: time.isoformat())
+            for case in cases
+        ]
+        for line in lines:
+            log.log(level, "%s %s: %s", self.job, topic, line)
+        if lines:
+            name = f"reports/{self.job}/{topic}/{uuid.uuid4().hex}.json"
+            self.folder.write_text(name, "\n".join(lines) + "\n")

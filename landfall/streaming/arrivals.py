@@ -5,71 +5,72 @@ executor state, and it sends every copy of a hot key to one task. Here the strea
 tables are the memory, and copies within a batch are merged before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from landfall.functions.times import interval_start
+from landfall.operators.evaluation import cached
 from landfall.operators.joins import missing_from, present_in
-from landfall.schemas import TIME, layout
-from landfall.sources.tables import LOAD_COLUMN, Load, StoredTable
-from landfall.sources.workspace import Workspace
+from landfall.schemas import LOAD_COLUMN, TIME, layout
+from landfall.sources.tables import Load, StoredTable
 
 
 class FirstArrivals:
-    """Picks from each micro-batch the rows that the stream has not stored yet.
+    """Picks from each micro-batch the rows that have not been stored yet.
 
     Args:
         tables: Tables that between them store the ``key`` (and ``time``) of every row that
             must not be processed again.
         key: Columns that identify a row.
-        time: Time column on which copies agree. With it, a batch is compared only with the
+        time: Time of arrival, on which copies agree. With it, a batch is compared only with the
             loads that hold rows of the same hours, so its cost doesn't grow with the tables.
     """
 
-    def __init__(
-        self,
-        work: Workspace,
-        tables: Sequence[StoredTable],
-        key: Sequence[str],
-        time: str | None = None,
-    ):
-        self.work = work
+    def __init__(self, tables: Sequence[StoredTable], key: Sequence[str], time: str | None = None):
         self.tables = tables
         self.key = list(key)
         self.time = time
         self._hours_of_load: dict[Load, set[datetime]] = {}
 
-    def __call__(self, batch: DataFrame, label: str) -> DataFrame:
-        distinct = batch.dropDuplicates(self.key)
+    def distinct(self, batch: DataFrame) -> DataFrame:
+        return batch.dropDuplicates(self.key)
+
+    @contextmanager
+    def among(self, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+        """The rows whose key no batch but the labelled one has stored, cached for the writes."""
+        with cached(rows):
+            earlier = self._loads_to_compare(rows, label)
+            if not earlier:
+                yield rows
+                return
+            keys = rows.select(*self.key)
+            stored = [table.scan(earlier[table], keys.schema).select(self.key) for table in earlier]
+            # Counting the repeats gives Spark their true size, so it can broadcast a few and
+            # leave the wide rows where they are.
+            with cached(present_in(reduce(DataFrame.union, stored), keys, self.key)) as repeats:
+                yield missing_from(rows, repeats, self.key) if repeats.count() else rows
+
+    def _loads_to_compare(self, rows: DataFrame, label: str) -> dict[StoredTable, list[Load]]:
         earlier = {
-            table: [load for load in table.loads(self.work.label_prefix) if load.label != label]
-            for table in self.tables
+            table: [load for load in table.loads() if load.label != label] for table in self.tables
         }
         if self.time and any(earlier.values()):
-            hours = {hour for (hour,) in batch.select(self._hour()).distinct().collect()}
+            hour = interval_start(self.time, "1 hour")
+            hours = {start for (start,) in rows.selectExpr(hour).distinct().collect()}
             earlier = {table: self._within(hours, table, earlier[table]) for table in earlier}
-        if not any(earlier.values()):
-            return distinct
-
-        keys = batch.select(*self.key)
-        stored = [table.scan(earlier[table], keys.schema).select(*self.key) for table in earlier]
-        # Narrowing to the batch's keys first lets Spark broadcast those if the batch is small.
-        repeated = present_in(reduce(DataFrame.union, stored), keys, self.key)
-        return missing_from(distinct, repeated, self.key).select(*batch.columns)
-
-    def _hour(self) -> Column:
-        return interval_start(self.time, "1 hour").alias("hour")
+        return {table: loads for table, loads in earlier.items() if loads}
 
     def _within(self, hours: set[datetime], table: StoredTable, loads: list[Load]) -> list[Load]:
         """The loads with rows in any of the hours. Each load is looked into only once."""
-        unread = [load for load in loads if load not in self._hours_of_load]
+        unread = {load.name: load for load in loads if load not in self._hours_of_load}
         if unread:
-            rows = table.scan(unread, layout(LOAD_COLUMN, **{self.time: TIME}))
-            held = rows.select("load", self._hour()).groupBy("load").agg(F.collect_set("hour"))
-            found = dict(held.collect())
-            self._hours_of_load |= {load: set(found.get(load.name, ())) for load in unread}
+            rows = table.scan(list(unread.values()), layout(LOAD_COLUMN, **{self.time: TIME}))
+            held = rows.selectExpr("load", interval_start(self.time, "1 hour")).distinct().collect()
+            self._hours_of_load |= {load: set() for load in unread.values()}
+            for name, hour in held:
+                self._hours_of_load[unread[name]].add(hour)
         return [load for load in loads if not self._hours_of_load[load].isdisjoint(hours)]

@@ -1,14 +1,13 @@
 """Load staged files into the alert table as they appear."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.operators.evaluation import cached
-from landfall.plans.alerts.loads import append_staged
-from landfall.plans.alerts.staging import STAGING_FOLDER, SYNC_SECONDS
-from landfall.schemas import BUCKET_OBJECTS, pick
+from landfall.plans.alerts import loads
+from landfall.plans.alerts.payloads import fit_to_table
+from landfall.plans.alerts.staging import STAGING_FOLDER, SYNC_SECONDS, staged_alerts
+from landfall.plans.alerts.table import alert_table
+from landfall.sources.datasets import OBJECTS, Inputs
 from landfall.sources.objects import in_folder
-from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming.arrivals import FirstArrivals
 from landfall.streaming.runner import recent_runs, run_stream
@@ -16,39 +15,36 @@ from landfall.streaming.runner import recent_runs, run_stream
 JOB = "alert_staging_autoload"
 
 
-def loaded_files(work: Workspace) -> StoredTable:
-    return work.table("loaded_files", pick(BUCKET_OBJECTS, "object_key", "last_modified"))
+def load_new_files(inputs: Inputs, work: Workspace) -> None:
+    """Load each staged file once.
 
+    The checkpoint tracks what has been read. Each row also names its file, so a file is not
+    loaded again after a reload has taken it, or when the checkpoint is lost.
+    """
+    arrivals = FirstArrivals([alert_table(work)], ["object_key"], "last_modified")
 
-def load_new_files(objects: DataFrame, work: Workspace) -> None:
-    """Load each staged file of a stream of objects once, and then note it as loaded."""
-    tracked = loaded_files(work)
-    first_arrivals = FirstArrivals(work, [tracked], ["object_key"])
+    def write(lines: DataFrame, label: str) -> dict[str, int]:
+        with arrivals.among(fit_to_table(staged_alerts(lines)), label) as checked:
+            return loads.store(checked, work, label)
 
-    def write(batch: DataFrame, label: str) -> dict[str, int]:
-        with cached(first_arrivals(batch, label)) as files:
-            counts = append_staged(files, work, label)
-            tracked.append(files.select(*tracked.schema.names), label)
-        return counts
-
-    run_stream(in_folder(objects, STAGING_FOLDER), work, write, SYNC_SECONDS)
+    files = in_folder(inputs.stream(OBJECTS, work.settings), STAGING_FOLDER)
+    run_stream(inputs.lines(files), work, write, SYNC_SECONDS)
 
 
 def run_history(work: Workspace, count: int) -> DataFrame:
     """The newest runs of the load. It is ``failing`` if the last of them failed."""
-    last_status = F.first("status").over(Window.orderBy("place"))
-    return recent_runs(work, count).select(
-        F.lit(work.job).alias("job_name"),
-        F.when(last_status == "failed", "failing").otherwise("healthy").alias("job_state"),
+    return recent_runs(work, count).selectExpr(
+        f"'{JOB}' AS job_name",
+        "IF(first(status) OVER (ORDER BY place) = 'failed', 'failing', 'healthy') AS job_state",
         "place",
-        F.col("label").alias("batch"),
+        "label AS batch",
         "attempt",
         "status",
         "started_at",
         "ended_at",
         "duration_seconds",
-        F.col("counts.files").alias("files_loaded"),
-        F.col("counts.rows").alias("rows_loaded"),
-        F.col("counts.errors").alias("load_errors"),
-        F.col("error").alias("error_message"),
+        "counts.files AS files_loaded",
+        "counts.rows AS rows_loaded",
+        "counts.errors AS load_errors",
+        "error AS error_message",
     )

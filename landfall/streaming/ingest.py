@@ -3,16 +3,16 @@
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landfall.functions.text import zero_padded
-from landfall.operators.evaluation import cached, together
-from landfall.plans.alerts.payloads import ALERT_SHAPE, fit_to_table, payload_columns
+from landfall.functions.documents import json_object
+from landfall.functions.sql import Sql, literal, named
+from landfall.operators.evaluation import Step, together, unchanged, with_columns
+from landfall.plans.alerts.payloads import fit_to_table, payload_fields
 from landfall.plans.alerts.staging import STAGED, staged_line
 from landfall.plans.alerts.table import alert_table
 from landfall.plans.webhooks import requests, screening
-from landfall.plans.webhooks.requests import REQUEST_ORIGIN
+from landfall.plans.webhooks.requests import PAYLOAD_JSON, REQUEST_ORIGIN
 from landfall.schemas import (
     ALERT_PAYLOAD,
     BUCKET_OBJECTS,
@@ -28,19 +28,22 @@ from landfall.sources.identity import as_new_rows
 from landfall.sources.tables import LINES, StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming.arrivals import FirstArrivals
-from landfall.streaming.routing import Step, append_all, unchanged
+from landfall.streaming.routing import append_all
 from landfall.streaming.runner import run_stream
 
-ENVELOPE_COLUMNS = ("timestamp", "source", "lambda_request_id", "environment", "payload_json")
-WEBHOOKS = pick(NETWORK_ALERTS, "id", "ingestion_timestamp", *ENVELOPE_COLUMNS)
+METADATA = ("timestamp", "source", "lambda_request_id", "environment")
+WEBHOOKS = pick(NETWORK_ALERTS, "id", "ingestion_timestamp", *METADATA, "payload_json")
 WEBHOOK_NOTES = layout(REQUEST_ORIGIN, raw_key=TEXT, label=TEXT)
 SHAPE_REPORTS = layout(REQUEST_ORIGIN, kind=TEXT, missing_keys=TEXTS, body=TEXT)
 ALERT_ORIGIN = layout(layout(dedup_key=TEXT), REQUEST_ORIGIN)
 
+# Only a payload that leaves one of these columns empty can be of an unknown shape.
+_MAY_BE_UNFAMILIAR = "isnull(concat(organization_id, network_id, device_serial, alert_type))"
+
 
 def raw_archive(work: Workspace) -> StoredTable:
     """Bodies by key, many to a file: a file per request would swamp the object store."""
-    return work.table("raw_archive", BUCKET_OBJECTS, sort_by=["object_key"])
+    return work.table(f"raw_archive/{work.job}", BUCKET_OBJECTS, sort_by=["object_key"])
 
 
 def rejected_requests(work: Workspace) -> StoredTable:
@@ -69,17 +72,17 @@ def unique_alerts(work: Workspace) -> StoredTable:
 
 
 def _rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where("NOT is_accepted").select(*WEBHOOK_REQUESTS.names)
+    return parsed.where("NOT is_accepted").selectExpr(*WEBHOOK_REQUESTS.names)
 
 
-def _try_to_archive(accepted: DataFrame, work: Workspace, label: str) -> Column:
+def _try_to_archive(accepted: DataFrame, work: Workspace, label: str) -> Sql:
     """Archive the bodies and give each one's location; null if the archive can't be written."""
     try:
         load = raw_archive(work).append(requests.raw_objects(accepted), label)
     except Exception as error:
         work.report("archive_failed", logging.ERROR, label=label, error=str(error))
-        return F.lit(None).cast("string")
-    return F.concat(F.lit(f"{load.path}#"), requests.raw_key())
+        return "string(NULL)"
+    return f"concat({literal(load.path)}, '#', {requests.raw_key()})"
 
 
 def ingest_alerts(stream: DataFrame, work: Workspace) -> None:
@@ -90,26 +93,27 @@ def ingest_alerts(stream: DataFrame, work: Workspace) -> None:
     """
     table, rejects, staging = alert_table(work), rejected_requests(work), hourly_staging(work)
     unknown_shapes = shape_reports(work)
-    first_arrivals = FirstArrivals(work, [table, rejects], ["request_id"], "received_at")
-    columns = {**requests.metadata(work.settings.environment), **payload_columns("payload")}
-    staged_columns = [
-        staged_line().alias("value"),
-        F.to_date("received_at").alias("date"),
-        zero_padded(F.hour("received_at"), 2).alias("hour"),
-    ]
+    arrivals = FirstArrivals([table, rejects], ["request_id"], "received_at")
 
     def load(accepted: DataFrame, label: str) -> None:
-        alerts = accepted.withColumn("s3_raw_location", _try_to_archive(accepted, work, label))
-        staging.append(alerts.select(*staged_columns), label)
-        rows = fit_to_table(alerts).select(*STAGED.names, "payload_json", *REQUEST_ORIGIN.names)
-        table.append(as_new_rows(rows, table), label)
+        alerts = with_columns(
+            accepted,
+            **requests.metadata(work.settings.environment),
+            s3_raw_location=_try_to_archive(accepted, work, label),
+            payload_json=PAYLOAD_JSON,
+        )
+        hour = "lpad(hour(received_at), 2, '0')"
+        lines = alerts.select(*named(value=staged_line(), date="date(received_at)", hour=hour))
+        staging.append(lines, label)
+        rows = alerts.selectExpr(*STAGED.names, "payload_json", *REQUEST_ORIGIN.names)
+        table.append(as_new_rows(fit_to_table(rows), table), label)
 
     def write(batch: DataFrame, label: str) -> None:
-        parsed = requests.parse_bodies(first_arrivals(batch, label), ALERT_SHAPE)
-        with cached(parsed.withColumns(columns).drop("payload")) as flat:
+        parsed = requests.parse_bodies(arrivals.distinct(batch), payload_fields())
+        with arrivals.among(parsed.selectExpr("* EXCEPT (payload)", "payload.*"), label) as flat:
             accepted = flat.where("is_accepted")
-            unknown = screening.unfamiliar(accepted.select(*WEBHOOK_REQUESTS.names))
-            aside = {rejects: _rejects(flat), unknown_shapes: unknown}
+            suspects = accepted.where(_MAY_BE_UNFAMILIAR).selectExpr(*WEBHOOK_REQUESTS.names)
+            aside = {rejects: _rejects(flat), unknown_shapes: screening.unfamiliar(suspects)}
             together(work.spark, partial(load, accepted, label), partial(append_all, aside, label))
 
     run_stream(stream, work, write)
@@ -124,22 +128,25 @@ def ingest_webhooks(stream: DataFrame, work: Workspace, hook: Step = unchanged)
     table, rejects = webhook_table(work), rejected_requests(work)
     archive, forwarded = raw_archive(work), forwarded_envelopes(work)
     # The archive also holds the requests that the hook drops, so it is the stream's memory.
-    first_arrivals = FirstArrivals(work, [archive, rejects], ["request_id"], "received_at")
-    environment = work.settings.environment
-    notes = {"raw_key": requests.raw_key(), "label": requests.event_label()}
+    arrivals = FirstArrivals([archive, rejects], ["request_id"], "received_at")
+    envelope = json_object({name: name for name in METADATA}, payload="payload_json")
+    described = named(
+        **requests.metadata(work.settings.environment),
+        payload_json=PAYLOAD_JSON,
+        raw_key=requests.raw_key(),
+        label=requests.EVENT_LABEL,
+    )
 
     def write(batch: DataFrame, label: str) -> None:
-        parsed = requests.parse_bodies(first_arrivals(batch, label), requests.LABEL_SHAPE)
-        described = parsed.withColumns(requests.metadata(environment) | notes).drop("payload")
-        with cached(described):
-            accepted = described.where("is_accepted").drop("is_accepted", "body")
-            processed = accepted.transform(hook)
-            rows = processed.select(*ENVELOPE_COLUMNS, *WEBHOOK_NOTES.names)
+        parsed = requests.parse_bodies(arrivals.distinct(batch), requests.LABEL_FIELDS)
+        with arrivals.among(parsed, label) as new:
+            accepted = new.where("is_accepted")
+            processed = accepted.select(*described, *REQUEST_ORIGIN.names).transform(hook)
             outputs = {
                 archive: requests.raw_objects(accepted),
-                table: as_new_rows(rows, table),
-                forwarded: processed.select(requests.envelope(environment).alias("value")),
-                rejects: _rejects(described),
+                table: as_new_rows(processed, table),
+                forwarded: processed.selectExpr(f"{envelope} AS value"),
+                rejects: _rejects(new),
             }
             append_all(outputs, label)
 
@@ -149,11 +156,12 @@ def ingest_webhooks(stream: DataFrame, work: Workspace, hook: Step = unchanged)
 def keep_unique_alerts(stream: DataFrame, work: Workspace) -> None:
     """Store each alert once, flattened. A retry may come days later, so all keys are compared."""
     table = unique_alerts(work)
-    first_arrivals = FirstArrivals(work, [table], ["dedup_key"])
-    columns = {**payload_columns("payload"), "payload_json": F.col("body")}
+    arrivals = FirstArrivals([table], ["dedup_key"])
 
     def write(batch: DataFrame, label: str) -> None:
-        alerts = screening.with_payload(first_arrivals(batch, label), ALERT_SHAPE)
-        table.append(alerts.withColumns(columns).select(*table.schema.names), label)
+        alerts = screening.alert_payloads(arrivals.distinct(batch), payload_fields())
+        flat = alerts.selectExpr(*ALERT_ORIGIN.names, "payload.*", "body AS payload_json")
+        with arrivals.among(flat, label) as new:
+            table.append(new, label)
 
     run_stream(screening.keyed_alerts(stream), work, write)

@@ -5,9 +5,8 @@ running instead; with the same ``Settings.work_dir`` it resumes where it stopped
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.functions.documents import only_string
+from landfall.operators.evaluation import Step, unchanged
 from landfall.plans.alerts.reports import WARM_FAHRENHEIT
 from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS, alert_table
 from landfall.plans.delivery.records import LAKE_ROWS
@@ -16,21 +15,23 @@ from landfall.plans.webhooks import requests, screening
 from landfall.plans.webhooks.requests import ALERT_SOURCE, RECRUITING_SOURCE, REQUEST_ORIGIN
 from landfall.schemas import ALERT_METADATA, TEXT, layout
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import stream_table
+from landfall.sources.datasets import Inputs
 from landfall.sources.objects import LINE_ORIGIN
 from landfall.sources.workspace import Workspace
 from landfall.streaming import autoload, ingest, lake, upserts
-from landfall.streaming.routing import Step, route_stream, unchanged
+from landfall.streaming.routing import route_requests
 
-REQUEST_IDENTITY = {"key": ["request_id"], "time": "received_at"}
+REQUESTS = "webhook_requests"
 
 
 def _stream(work: Workspace, data_dir: str, table: str) -> DataFrame:
-    return stream_table(work.spark, data_dir, table, work.settings)
+    return Inputs(work.spark, data_dir).stream(table, work.settings)
 
 
-def _requests(work: Workspace, data_dir: str, source: str) -> DataFrame:
-    return requests.from_source(_stream(work, data_dir, "webhook_requests"), source)
+def _requests(work: Workspace, data_dir: str, source: str | None = None) -> DataFrame:
+    """The requests of one sender or of all, spread out for parsing."""
+    received = Inputs(work.spark, data_dir).spread(_stream(work, data_dir, REQUESTS), REQUESTS)
+    return requests.from_source(received, source) if source else received
 
 
 def alert_webhook_ingest(
@@ -38,10 +39,11 @@ def alert_webhook_ingest(
 ) -> DataFrame:
     """Run the main path of an alert: archive the request, stage it, and add it to the table."""
     work = Workspace(spark, "alert_webhook_ingest", settings)
-    ingest.ingest_alerts(_requests(work, data_dir, ALERT_SOURCE), work)
+    received = requests.from_source(_stream(work, data_dir, REQUESTS), ALERT_SOURCE)
+    ingest.ingest_alerts(received, work)
     about_request = ["lambda_request_id", "received_at", "source", "environment"]
     loaded = work.own_rows(alert_table(work), REQUEST_ORIGIN)
-    return loaded.select(*about_request, *SHOWN_PAYLOAD_COLUMNS, "payload_json")
+    return loaded.selectExpr(*about_request, *SHOWN_PAYLOAD_COLUMNS, "payload_json")
 
 
 def generic_webhook_ingest(
@@ -52,10 +54,10 @@ def generic_webhook_ingest(
     ``hook`` is the caller's own step between parsing and loading.
     """
     work = Workspace(spark, "generic_webhook_ingest", settings)
-    ingest.ingest_webhooks(_stream(work, data_dir, "webhook_requests"), work, hook)
+    ingest.ingest_webhooks(_stream(work, data_dir, REQUESTS), work, hook)
     about_request = ["lambda_request_id", "id", "timestamp", "source", "environment"]
     loaded = ingest.webhook_table(work).read(extra=ingest.WEBHOOK_NOTES)
-    return loaded.select(*about_request, "raw_key", "label", "payload_json")
+    return loaded.selectExpr(*about_request, "raw_key", "label", "payload_json")
 
 
 def recruiting_webhook_queue(
@@ -64,18 +66,18 @@ def recruiting_webhook_queue(
     """Put recruiting events on a durable queue; returns each request with its HTTP status."""
     work = Workspace(spark, "recruiting_webhook_queue", settings)
     received = _requests(work, data_dir, RECRUITING_SOURCE)
-    messages = requests.parse_bodies(received, requests.LABEL_SHAPE).select(
+    messages = requests.parse_bodies(received, requests.LABEL_FIELDS).selectExpr(
         *REQUEST_ORIGIN.names,
         "source",
         "is_accepted",
-        only_string("payload.action").alias("action"),
-        F.when(F.col("is_accepted"), requests.envelope(settings.environment)).alias("message"),
-        F.when(~F.col("is_accepted"), F.col("body")).alias("body"),
+        "payload.action",
+        f"IF(is_accepted, {requests.envelope(settings.environment)}, NULL) AS message",
+        "IF(is_accepted, NULL, body) AS body",
     )
     queue = work.table("recruiting_queue", layout(REQUEST_ORIGIN, action=TEXT, message=TEXT))
     refused = ingest.rejected_requests(work)
     routes = {queue: "is_accepted", refused: "NOT is_accepted"}
-    route_stream(messages, work, routes, **REQUEST_IDENTITY)
+    route_requests(messages, work, routes)
     queued = queue.read().selectExpr("request_id", "200 status_code", "action", "message")
     failed = refused.read().selectExpr("request_id", "500 status_code")
     return queued.unionByName(failed, allowMissingColumns=True)
@@ -87,7 +89,7 @@ def alert_dedup_stream(
     """Keep a table in which each alert occurs once; returns the request kept for each."""
     work = Workspace(spark, "alert_dedup_stream", settings)
     ingest.keep_unique_alerts(_requests(work, data_dir, ALERT_SOURCE), work)
-    return ingest.unique_alerts(work).read().select(*ingest.ALERT_ORIGIN.names)
+    return ingest.unique_alerts(work).read().selectExpr(*ingest.ALERT_ORIGIN.names)
 
 
 def alert_secret_check_stream(
@@ -100,7 +102,7 @@ def alert_secret_check_stream(
     accepted = work.table("authenticated_alerts", verdicts.schema)
     refused = work.table("refused_alerts", verdicts.drop("payload_json").schema)
     routes = {accepted: "verdict = 'accepted'", refused: "verdict != 'accepted'"}
-    route_stream(verdicts, work, routes, **REQUEST_IDENTITY)
+    route_requests(verdicts, work, routes)
     return accepted.read().unionByName(refused.read(), allowMissingColumns=True).drop("received_at")
 
 
@@ -115,7 +117,7 @@ def alert_threshold_stream(
     work = Workspace(spark, "alert_threshold_stream", settings)
     raised = screening.notifications(_requests(work, data_dir, ALERT_SOURCE), above_fahrenheit)
     table = work.table("notifications", raised.schema)
-    route_stream(raised, work, {table: "true"}, ["request_id", "reason"], "received_at")
+    route_requests(raised, work, {table: "true"}, key=["request_id", "reason"])
     return table.read().drop("received_at")
 
 
@@ -126,7 +128,7 @@ def unknown_schema_stream(
     work = Workspace(spark, "unknown_schema_stream", settings)
     table = ingest.shape_reports(work)
     reports = screening.unfamiliar(_requests(work, data_dir, ALERT_SOURCE))
-    route_stream(reports, work, {table: "true"}, **REQUEST_IDENTITY)
+    route_requests(reports, work, {table: "true"})
     return table.read()
 
 
@@ -138,15 +140,15 @@ def webhook_validation_stream(
     Each batch adds its failures per source and field to ``validation_failures``.
     """
     work = Workspace(spark, "webhook_validation_stream", settings)
-    checked = requests.validate(_stream(work, data_dir, "webhook_requests"))
+    checked = requests.validate(_requests(work, data_dir))
     valid = work.table("valid_requests", checked.schema)
     quarantine = work.table("quarantined_requests", checked.schema)
     failures = work.table("validation_failures", requests.failure_counts(checked).schema)
     routes = {valid: "status = 'valid'", quarantine: "status != 'valid'"}
     summaries = {failures: requests.failure_counts}
-    route_stream(checked, work, routes, **REQUEST_IDENTITY, summaries=summaries)
+    route_requests(checked, work, routes, summaries=summaries)
     stored = valid.read().unionByName(quarantine.read())
-    return stored.select("request_id", "source", "status", "missing_fields")
+    return stored.selectExpr("request_id", "source", "status", "missing_fields")
 
 
 def alert_staging_autoload(
@@ -154,8 +156,8 @@ def alert_staging_autoload(
 ) -> DataFrame:
     """Keep the alert table in step with the staging folder; returns the rows loaded from it."""
     work = Workspace(spark, autoload.JOB, settings)
-    autoload.load_new_files(_stream(work, data_dir, "bucket_objects"), work)
-    return work.own_rows(alert_table(work), LINE_ORIGIN).select(
+    autoload.load_new_files(Inputs(spark, data_dir), work)
+    return work.own_rows(alert_table(work), LINE_ORIGIN).selectExpr(
         "object_key", "line_no", "id", *ALERT_METADATA.names, *SHOWN_PAYLOAD_COLUMNS, "payload_json"
     )
 
@@ -166,7 +168,7 @@ def staging_load_history(
     """Read the run log of the staging load. Where the load has never run, it is run first."""
     work = Workspace(spark, autoload.JOB, settings)
     if not work.has_reported("runs"):
-        autoload.load_new_files(_stream(work, data_dir, "bucket_objects"), work)
+        autoload.load_new_files(Inputs(spark, data_dir), work)
     return autoload.run_history(work, count)
 
 
@@ -176,7 +178,7 @@ def delivery_lake_stream(
     """Buffer delivery records into the lake table, by ``max_batch_bytes`` or by the minute."""
     work = Workspace(spark, "delivery_lake_stream", settings)
     lake.deliver_to_lake(_stream(work, data_dir, "delivery_records"), work)
-    return work.own_rows(lake_table(work), RECORD_ORIGIN).select("record_id", *LAKE_ROWS.names)
+    return work.own_rows(lake_table(work), RECORD_ORIGIN).selectExpr("record_id", *LAKE_ROWS.names)
 
 
 def lake_schema_evolution(

@@ -1,11 +1,13 @@
 """From the stream of delivery records to lake tables."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from landfall.functions.documents import OPEN_OBJECT, as_any_text, on_one_line, parse_document, shape
-from landfall.operators.evaluation import cached, evaluate_once, row_count, together
-from landfall.operators.reshape import WIDE_BOOKKEEPING, grow_columns, narrow, wide_columns, widen
+from pyspark.sql import DataFrame
+
+from landfall.functions import fields
+from landfall.functions.documents import OPEN_OBJECT, on_one_line
+from landfall.functions.sql import Sql, let, named, struct
+from landfall.functions.variants import any_text, read_as
+from landfall.operators.evaluation import evaluate_once, together, with_row_count
+from landfall.operators.reshape import WIDE_BOOKKEEPING, cells, grow_columns, wide_columns, widen
 from landfall.plans.delivery import records, sinks
 from landfall.plans.delivery.records import LAKE_ROWS, OK, with_result
 from landfall.plans.delivery.sinks import RECORD_ORIGIN
@@ -26,15 +28,15 @@ def lake_backup(work: Workspace) -> StoredTable:
 def deliver_to_lake(stream: DataFrame, work: Workspace) -> None:
     """Write each buffer of records to the lake table and its backup, or to the error folder."""
     lake, errors, backup = sinks.lake_table(work), sinks.error_folder(work), lake_backup(work)
-    first_arrivals = FirstArrivals(work, [lake, errors], ["record_id"], "arrived_at")
+    arrivals = FirstArrivals([lake, errors], ["record_id"], "arrived_at")
 
     def write(batch: DataFrame, label: str) -> dict[str, int]:
-        texts = records.with_text(first_arrivals(batch, label))
-        with cached(records.to_lake_rows(texts)) as judged:
+        texts = records.with_text(arrivals.distinct(batch))
+        with arrivals.among(records.to_lake_rows(texts), label) as judged:
             delivered = with_result(judged, OK)
             outputs = {
-                lake: delivered.select(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
-                backup: delivered.select(on_one_line("data").alias("value")),
+                lake: delivered.selectExpr(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
+                backup: delivered.selectExpr(f"{on_one_line('data')} AS value"),
                 errors: sinks.failed_records(judged),
             }
             counts, _ = together(
@@ -53,39 +55,37 @@ def evolving_table(work: Workspace) -> StoredTable:
     return table
 
 
+def _by_lower_case_key(details: Sql) -> Sql:
+    """An object's members as a map of text. Of keys that differ only in case, any value counts."""
+    lowered = struct(key="lower(_member.key)", text=any_text("_member.value"))
+    members = f"transform(map_entries({read_as(details, OPEN_OBJECT)}), _member -> {lowered})"
+    keys = "array_distinct(_members.key)"
+    text = "array_max(filter(_members, _member -> _member.key = _key).text)"
+    as_map = f"map_from_arrays({keys}, transform({keys}, _key -> {text}))"
+    return let("_members", f"coalesce({members}, array())", as_map)
+
+
 def with_alert_fields(delivered: DataFrame) -> DataFrame:
-    """Add ``result`` and ``fields``: the members of ``alertData`` as text, by lower-cased key.
-
-    Of keys that differ only in case, the last one with a value counts.
-    """
-
-    def lowered(member: Column) -> Column:
-        return F.struct(F.lower(member["key"]).alias("key"), as_any_text(member["value"]).alias("text"))
-
-    def text_of(key: Column) -> Column:
-        texts = F.filter("members", lambda member: member["key"] == key)["text"]
-        return F.try_element_at(F.array_compact(texts), F.lit(-1))
-
-    sent = parse_document("text", shape(payload=shape(alertData=OPEN_OBJECT)))
-    parsed = evaluate_once(records.with_text(delivered), sent=sent)
-    members = F.coalesce(F.transform(F.map_entries("sent.payload.alertData"), lowered), F.array())
-    keys = F.array_distinct("members.key")
-    return evaluate_once(parsed, members=members).select(
-        *delivered.columns,
-        records.result_of(F.isnotnull("sent")).alias("result"),
-        F.map_from_arrays(keys, F.transform(keys, text_of)).alias("fields"),
+    """Add ``result`` and ``fields``, the members of ``alertData``. Failed records keep ``data``."""
+    wanted = {"fields": fields.value("payload.alertData", _by_lower_case_key)}
+    parsed = evaluate_once(records.with_text(delivered), sent=fields.extract("text", wanted))
+    return parsed.selectExpr(
+        "* EXCEPT (data, text, sent)",
+        "IF(sent IS NULL, data, NULL) AS data",
+        f"{records.result_of('sent IS NOT NULL')} AS result",
+        "sent.fields",
     )
 
 
 def evolve_lake(stream: DataFrame, work: Workspace) -> None:
     """Append records with a column for each alert field. Earlier loads are left as they are."""
     table, errors = evolving_table(work), sinks.error_folder(work)
-    first_arrivals = FirstArrivals(work, [table, errors], ["record_id"], "arrived_at")
+    arrivals = FirstArrivals([table, errors], ["record_id"], "arrived_at")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(with_alert_fields(first_arrivals(batch, label))) as judged:
-            rows = with_result(judged, OK).selectExpr(*RECORD_ORIGIN.names, "fields _fields")
-            wide = widen(rows, "_fields", grow_columns(rows, "_fields", wide_columns(table.schema)))
+        with arrivals.among(with_alert_fields(arrivals.distinct(batch)), label) as judged:
+            rows = with_result(judged, OK).selectExpr(*RECORD_ORIGIN.names, "fields")
+            wide = widen(rows, "fields", grow_columns(rows, "fields", wide_columns(table.schema)))
             append_all({table: wide, errors: sinks.failed_records(judged)}, label)
             table.schema = wide.schema
 
@@ -94,11 +94,6 @@ def evolve_lake(stream: DataFrame, work: Workspace) -> None:
 
 def column_usage(wide: DataFrame) -> DataFrame:
     """For each field column of :func:`evolving_table`, when it appeared and how full it is."""
-    cells = F.explode("fields").alias("column_name", "value")
-    return (
-        narrow(wide, "fields")
-        .select("arrived_at", cells)
-        .groupBy("column_name")
-        .agg(F.count("value").alias("filled_rows"), F.min("arrived_at").alias("first_seen"))
-        .withColumn("table_rows", row_count(wide))
-    )
+    usage = cells(wide).groupBy("column_name")
+    usage = usage.agg(*named(filled_rows="count(value)", first_seen="min(arrived_at)"))
+    return with_row_count(usage, "table_rows", wide)

@@ -1,22 +1,17 @@
-"""Send the rows of a stream to several tables, each row once."""
+"""Send the requests of a stream to several tables, each request once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.evaluation import cached, together
+from landfall.functions.sql import Sql
+from landfall.operators.evaluation import Step, together
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming.arrivals import FirstArrivals
 from landfall.streaming.runner import run_stream
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 def append_all(outputs: Mapping[StoredTable, DataFrame], label: str) -> None:
     """Append to several tables side by side."""
@@ -24,25 +19,24 @@ def append_all(outputs: Mapping[StoredTable, DataFrame], label: str) -> None:
     together(next(iter(outputs)).spark, *appends)
 
 
-def route_stream(
+def route_requests(
     stream: DataFrame,
     work: Workspace,
-    routes: Mapping[StoredTable, str],
-    key: Sequence[str],
-    time: str,
+    routes: Mapping[StoredTable, Sql],
+    key: Sequence[str] = ("request_id",),
     summaries: Mapping[StoredTable, Step] | None = None,
 ) -> None:
-    """Append each row's first arrival to the tables whose SQL condition it meets.
+    """Append each row's first arrival to the tables whose condition it meets.
 
-    The tables must have the ``key`` and ``time`` columns. Each of the ``summaries`` gets what
-    its step makes of a batch's new rows.
+    The tables must have the ``key`` columns and ``received_at``. Each of the ``summaries`` gets
+    what its step makes of a batch's new rows.
     """
-    first_arrivals = FirstArrivals(work, list(routes), key, time)
+    arrivals = FirstArrivals(list(routes), key, "received_at")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(first_arrivals(batch, label)) as rows:
+        with arrivals.among(arrivals.distinct(batch), label) as rows:
             outputs = {
-                table: rows.where(condition).select(*table.schema.names)
+                table: rows.where(condition).selectExpr(*table.schema.names)
                 for table, condition in routes.items()
             }
             outputs |= {table: step(rows) for table, step in (summaries or {}).items()}

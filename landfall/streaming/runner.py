@@ -3,15 +3,15 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from landfall.functions.times import seconds_between
+from landfall.operators.evaluation import configured
 from landfall.operators.ranking import top_rows
 from landfall.schemas import BIGINT, INT, TEXT, TIME, layout
+from landfall.settings import utc_clock
 from landfall.sources.workspace import Workspace
 
 # Stores one micro-batch under a label, and may return row counts for the run log.
@@ -28,25 +28,21 @@ RUN_LOG = layout(
 )
 
 
-def _clock() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def _write_with_retries(write: BatchWriter, batch: DataFrame, label: str, work: Workspace) -> None:
     attempts = max(work.settings.write_attempts, 1)
     for attempt in range(1, attempts + 1):
-        run = {"label": label, "attempt": attempt, "started_at": _clock()}
+        run = {"label": label, "attempt": attempt, "started_at": utc_clock()}
         try:
             counts = write(batch, label)
         except Exception as error:
             work.report(
-                "runs", logging.ERROR, **run, ended_at=_clock(), status="failed", error=str(error)
+                "runs", logging.ERROR, **run, ended_at=utc_clock(), status="failed", error=str(error)
             )
             if attempt == attempts:
                 raise
             time.sleep(work.settings.retry_seconds * 2 ** (attempt - 1))
         else:
-            work.report("runs", **run, ended_at=_clock(), status="succeeded", counts=counts)
+            work.report("runs", **run, ended_at=utc_clock(), status="succeeded", counts=counts)
             return
 
 
@@ -54,14 +50,15 @@ def run_stream(
     stream: DataFrame,
     work: Workspace,
     write: BatchWriter,
-    every_seconds: int = 5,
-    output_mode: str = "append",
+    every_seconds: int = 30,
+    state_partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch to ``write`` until the input is drained or the stream is stopped.
 
     A batch that is tried again, also after a restart, has the same rows and the same label,
     so the loads that it finished before are skipped. In continuous mode a batch starts
-    ``every_seconds``.
+    ``every_seconds``, unless the settings say otherwise. A stream that aggregates names its
+    ``state_partitions``, and hands over the rows that each batch has updated.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -70,15 +67,18 @@ def run_stream(
         _write_with_retries(write, batch, f"{work.label_prefix}{stream_id[:8]}-{batch_id}", work)
 
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update" if state_partitions else "append")
         .foreachBatch(on_batch)
         .option("checkpointLocation", work.folder.child(f"checkpoints/{work.job}"))
     )
     if work.settings.continuous:
-        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        pace = work.settings.trigger_seconds or every_seconds
+        writer = writer.trigger(processingTime=f"{pace} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    options = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with configured(work.spark, options):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -87,6 +87,6 @@ def run_stream(
 
 def recent_runs(work: Workspace, count: int = 10) -> DataFrame:
     """The newest attempts of a job's stream, numbered from 1."""
-    runs = top_rows(work.reports("runs", RUN_LOG), [F.desc("started_at")], count)
-    duration = seconds_between("started_at", "ended_at").cast("double")
-    return runs.withColumn("duration_seconds", duration)
+    runs = top_rows(work.reports("runs", RUN_LOG), ["started_at DESC"], count)
+    duration = seconds_between("started_at", "ended_at")
+    return runs.selectExpr("*", f"double({duration}) AS duration_seconds")

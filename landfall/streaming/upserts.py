@@ -1,22 +1,34 @@
 """Streams that keep one current row per key. Each batch writes only the rows that it changes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.functions.times import interval_start
-from landfall.operators.evaluation import cached
+from landfall.functions.sql import literal
+from landfall.operators.evaluation import Step, cached, totals
 from landfall.operators.joins import present_in
-from landfall.operators.ranking import last_per_key
-from landfall.plans.alerts.trends import load_lag
-from landfall.plans.attendance.history import PRECEDENCE, STATES, landed_states
-from landfall.plans.monitoring.metrics import DATAPOINT_LENGTH, SERIES, combine_datapoints, datapoints
+from landfall.operators.ranking import first_per_key
+from landfall.plans.alerts.trends import lag_by_interval
+from landfall.plans.attendance.history import STATES, landed_states, newest_states
+from landfall.plans.monitoring import metrics
+from landfall.schemas import LOAD_COLUMN
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
-from landfall.streaming.routing import Step
 from landfall.streaming.runner import run_stream
 
 # A table is rewritten as one load once readers would have to reconcile more than this many.
 MAX_LIVE_LOADS = 64
+# State that grows by 288 rows a day needs few stores, whatever the size of the cluster.
+INTERVAL_STATE_PARTITIONS = 2
+
+
+def _stored_rows(table: StoredTable, new: DataFrame, label: str) -> DataFrame:
+    """The table's row for each key of ``new``, from the files that can hold such a key."""
+    last = table.key[-1]
+    ends = totals(new, low=f"min({last})", high=f"max({last})")
+    if ends["low"] is None:
+        return table.scan([])
+    written = table.scan(table.live_loads(before=label), LOAD_COLUMN)
+    near = written.where(f"{last} >= {literal(ends['low'])} AND {last} <= {literal(ends['high'])}")
+    return first_per_key(present_in(near, new, table.key), table.key, ["load DESC"]).drop("load")
 
 
 def fold_stream(
@@ -33,8 +45,7 @@ def fold_stream(
             table.upsert(reduce_batch(batch), label)
             return
         with cached(reduce_batch(batch)) as new:
-            stored = present_in(table.read(before=label), new, table.key)
-            table.upsert(combine(stored.unionByName(new)), label)
+            table.upsert(combine(_stored_rows(table, new, label).unionByName(new)), label)
         table.compact(MAX_LIVE_LOADS)
 
     run_stream(stream, work, write)
@@ -42,39 +53,26 @@ def fold_stream(
 
 def keep_current_attendance(landed: DataFrame, work: Workspace) -> StoredTable:
     """Keep the newest version of each record, in whatever order the versions land."""
-
-    def newest(states: DataFrame) -> DataFrame:
-        return last_per_key(states, ["id"], PRECEDENCE)
-
     table = work.table("current_attendance", STATES, key=["id"])
-    fold_stream(landed_states(landed), table, work, newest, newest)
+    fold_stream(landed_states(landed), table, work, newest_states, newest_states)
     return table
 
 
 def keep_datapoints(samples: DataFrame, work: Workspace) -> StoredTable:
     """Keep a five-minute datapoint for each series; late samples are added to theirs."""
-    key = [*SERIES, "window_start"]
-    table = work.table("metric_datapoints", datapoints(samples).schema, key=key)
-    fold_stream(samples, table, work, datapoints, combine_datapoints)
+    key = [*metrics.SERIES, "window_start"]
+    table = work.table("metric_datapoints", metrics.datapoints(samples).schema, key=key)
+    fold_stream(samples, table, work, metrics.datapoints, metrics.combine_datapoints)
     return table
 
 
 def keep_load_lag(alerts: DataFrame, work: Workspace) -> StoredTable:
     """Keep the mean and the longest lag of the alerts loaded in each five minutes.
 
-    There are only 288 such intervals a day, so Spark's state can hold them all and no
+    The clock bounds the number of intervals, so Spark's state can hold them all and no
     watermark has to turn late rows away.
     """
-    lags = alerts.select(
-        interval_start("ingestion_timestamp", DATAPOINT_LENGTH).alias("window_start"),
-        load_lag().alias("lag"),
-    )
-    intervals = lags.groupBy("window_start").agg(
-        F.count("*").alias("records"),
-        F.count("lag").alias("timed_records"),
-        F.try_divide(F.sum("lag").cast("double"), F.count("lag")).alias("avg_lag_seconds"),
-        F.max("lag").cast("double").alias("max_lag_seconds"),
-    )
+    intervals = lag_by_interval(alerts, metrics.DATAPOINT_LENGTH)
     table = work.table("load_lag", intervals.schema, key=["window_start"])
 
     def write(updated: DataFrame, label: str) -> None:
@@ -84,5 +82,5 @@ def keep_load_lag(alerts: DataFrame, work: Workspace) -> StoredTable:
         table.upsert(updated, label)
         table.compact(MAX_LIVE_LOADS)
 
-    run_stream(intervals, work, write, output_mode="update")
+    run_stream(intervals, work, write, state_partitions=INTERVAL_STATE_PARTITIONS)
     return table
