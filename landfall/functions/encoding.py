@@ -13,8 +13,9 @@ from landfall.functions.sql import Sql, let
 
 def from_base64(text: Sql) -> Sql:
     """The bytes of padded base64, ignoring white space."""
+    unspaced = rf"regexp_replace({text}, r'\s', '')"
     if_padded = f"IF(length(_bytes) % 3 = 0 OR contains({text}, '='), _bytes, NULL)"
-    return let("_bytes", f"try_to_binary({text}, 'base64')", if_padded)
+    return let("_bytes", f"try_to_binary({unspaced}, 'base64')", if_padded)
 
 
 def to_base64(text: Sql) -> Sql:

@@ -15,6 +15,12 @@ from landfall.functions.sql import Sql, named, struct
 Step = Callable[[DataFrame], DataFrame]
 
 _CONFIGURING = threading.RLock()
+# A cache would keep all shuffle partitions however small, and each would become a file. They
+# are merged less than usual, because rows worth caching cost more than their size suggests.
+_WHILE_CACHING = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -35,6 +41,11 @@ def evaluate_once(rows: DataFrame, /, **columns: Sql) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct(**columns)}))")
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute rows for the side effect alone."""
+    rows.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set session options for something that reads them as it starts, then put them back."""
@@ -51,12 +62,15 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. A lost executor's share is recomputed from its lineage."""
-    # Without this, a cache keeps all shuffle partitions however small, and each becomes a file.
-    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with configured(rows.sparkSession, merge_small):
+    """Compute rows now, for several actions. A lost executor's share is recomputed from lineage.
+
+    Actions that ran side by side on an empty cache could each compute it. A full one also tells
+    Spark the true size of the rows, by which it decides whether to broadcast them.
+    """
+    with configured(rows.sparkSession, _WHILE_CACHING):
         rows.persist()
     try:
+        evaluate(rows.select())
         yield rows
     finally:
         rows.unpersist()

@@ -24,18 +24,30 @@ def lookup_join(
     return rows.join(lookup.selectExpr("inline(array(struct(*)))"), list(keys), how)
 
 
+def unclustered(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hide that a join's rows lie together by key, by giving each key a new identity.
+
+    Spark would otherwise keep a hot key in one task to save the next step its own shuffle.
+    """
+    return with_columns(joined, **{key: f"greatest({key}, {key})" for key in keys})
+
+
 def _keys_of(known: DataFrame, keys: Sequence[str]) -> DataFrame:
     return known.selectExpr(*keys).distinct()
 
 
+def _filter_by_key(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return unclustered(lookup_join(rows, _keys_of(known, keys), keys, how), keys).to(rows.schema)
+
+
 def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``known``."""
-    return lookup_join(rows, _keys_of(known, keys), keys, "left_anti").to(rows.schema)
+    return _filter_by_key(rows, known, keys, "left_anti")
 
 
 def present_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key occurs in ``known``."""
-    return lookup_join(rows, _keys_of(known, keys), keys, "left_semi").to(rows.schema)
+    return _filter_by_key(rows, known, keys, "left_semi")
 
 
 def flag_present(rows: DataFrame, known: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

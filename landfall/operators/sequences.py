@@ -65,10 +65,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     key = ", ".join(keys)
     band = f"int(sign({value}) * floor(log2(1 + abs({value}) * 1e6) * {BANDS_PER_DOUBLING}))"
+    # A band that can't be null adds no filter to the join, so both its sides share one shuffle.
     tallies = (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, value)
-        .agg(*named(copies="count(*)", band=band))
+        .agg(*named(copies="count(*)", band=f"coalesce({band}, 0)"))
     )
     bands = with_columns(
         tallies.groupBy(*keys, "band").agg(*named(size="sum(copies)")),

@@ -1,5 +1,8 @@
 """Fill the alert table from files, and repair rows that were stored incomplete."""
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from landfall.functions.fields import extract
@@ -18,6 +21,12 @@ from landfall.sources.workspace import Workspace
 
 HISTORICAL_SOURCE = "alert_webhook_historical"
 
+_COUNTS = {
+    "files": f"count_if({STARTS_FILE})",
+    "rows": "count_if(is_alert)",
+    "errors": "coalesce(sum(size(errors)), 0)",
+}
+
 
 def error_table(work: Workspace) -> StoredTable:
     """Files, lines and values that didn't load into the alert table."""
@@ -35,45 +44,37 @@ def unloaded(objects: DataFrame, work: Workspace) -> DataFrame:
     return alert_table(work).unseen(objects, ["object_key"], before=work.label)
 
 
-def store(
-    checked: DataFrame,
-    work: Workspace,
-    label: str,
-    *,
-    replace: bool = False,
-    initial: DataFrame | None = None,
-) -> dict[str, int]:
+def store(checked: DataFrame, work: Workspace, label: str, replace: bool = False) -> dict[str, int]:
     """Store the alerts and errors of cached, checked lines; counts the files, rows and errors.
 
-    A table that doesn't exist yet starts with the ``initial`` rows. With ``replace`` the alerts
-    take the place of all others at once, so readers never find the table empty.
+    With ``replace`` the alerts take the place of all others at once, so readers never find the
+    table empty.
     """
     table = alert_table(work)
-
-    def store_alerts() -> None:
-        if initial is not None:
-            table.create_from(initial)
-        columns = [*STAGED.names, "payload_json", *LINE_ORIGIN.names]
-        alerts = as_new_rows(checked.where("is_alert").selectExpr(*columns), table)
-        (table.replace if replace else table.append)(alerts, label)
-
-    def count() -> dict[str, int]:
-        return totals(
-            checked,
-            files=f"count_if({STARTS_FILE})",
-            rows="count_if(is_alert)",
-            errors="coalesce(sum(size(errors)), 0)",
-        )
-
-    return together(work.spark, count, store_alerts, lambda: record_errors(checked, work, label))[0]
+    write = table.replace if replace else table.append
+    alerts = checked.where("is_alert").selectExpr(*STAGED.names, "payload_json", *LINE_ORIGIN.names)
+    *_, counts = together(
+        work.spark,
+        lambda: write(as_new_rows(alerts, table), label),
+        lambda: record_errors(checked, work, label),
+        lambda: totals(checked, **_COUNTS),
+    )
+    return counts
 
 
 def load(
     checked: DataFrame, work: Workspace, *, replace: bool = False, initial: DataFrame | None = None
 ) -> None:
-    """Parse the lines once, :func:`store` them as this run's load and report the counts."""
-    with cached(checked):
-        work.report("load", **store(checked, work, work.label, replace=replace, initial=initial))
+    """Parse the lines once, :func:`store` them as this run's load and report the counts.
+
+    A table that doesn't exist yet is filled with the ``initial`` rows while they are parsed.
+    """
+    with ExitStack() as caches:
+        steps = [partial(caches.enter_context, cached(checked))]
+        if initial is not None:
+            steps.append(partial(alert_table(work).create_from, initial))
+        together(work.spark, *steps)
+        work.report("load", **store(checked, work, work.label, replace))
 
 
 def historical_alerts(lines: DataFrame, environment: str) -> DataFrame:

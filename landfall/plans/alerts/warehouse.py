@@ -27,9 +27,11 @@ def set_up(alerts: DataFrame, work: Workspace, now: datetime | None) -> Sql:
     spark, schema = work.spark, work.create_schema()
     table = f"{schema}.alerts"
     is_new = not work.folder.contains("catalog/alerts")
+    work.folder.make_folder("catalog/alerts")
     create_external_table(spark, table, NETWORK_ALERTS, f"{work.folder.uri}/catalog/alerts")
     absent = alerts if is_new else missing_from(alerts, spark.table(table), ["id"])
-    absent.orderBy(*SORT_ORDER).write.insertInto(table)
+    # The id lets Spark split the rows of a large load, which share their time, over many tasks.
+    absent.orderBy(*SORT_ORDER, "id").write.insertInto(table)
 
     spark.sql(f"""
         CREATE OR REPLACE VIEW {schema}.recent_alerts AS

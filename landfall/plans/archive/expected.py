@@ -6,6 +6,11 @@ _PAYLOADS = f"""payloads AS (
     SELECT CASE WHEN json_type(doc, '$.payload') = 'OBJECT' THEN doc -> '$.payload' ELSE doc END p
     FROM ({part.folder_lines("webhook-data")}) WHERE doc IS NOT NULL)"""
 
+_KIND_OF_MEMBER = """CASE json_type(member)
+    WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' WHEN 'ARRAY' THEN 'list'
+    WHEN 'OBJECT' THEN 'dict' WHEN 'NULL' THEN 'null'
+    ELSE CASE WHEN regexp_matches(member, '[.eE]') THEN 'float' ELSE 'int' END END"""
+
 BUCKET_INVENTORY = """
 SELECT CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) ELSE '' END folder,
        last_modified::DATE AS modified_date, count(*) FILTER (size > 0) AS files,
@@ -47,15 +52,23 @@ SELECT dimension, coalesce(name, 'unknown') AS type_name, count(*) AS payload_co
 FROM types GROUP BY 1, 2
 """
 
+HISTORY_DETAIL_PROFILE = f"""
+WITH {_PAYLOADS},
+typed AS (
+    SELECT coalesce(p ->> 'alertType', 'unknown') AS alert_type, p -> 'alertData' AS details,
+           count(*) OVER (PARTITION BY alert_type) AS total
+    FROM payloads)
+SELECT alert_type, field, list_sort(list(DISTINCT {_KIND_OF_MEMBER})) AS kinds,
+       count(*) AS present_count, 100 * count(*) / max(total) AS present_pct
+FROM (SELECT *, unnest(json_keys(details)) AS field, unnest(details -> '$.*') AS member FROM typed)
+GROUP BY alert_type, field
+"""
+
 RAW_PAYLOAD_PROFILE = f"""
 WITH documents AS (
     SELECT {part.json_object("text")} AS doc FROM {part.folder_files("raw")} WHERE doc IS NOT NULL),
 kinds AS (
-    SELECT field, CASE json_type(member)
-        WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' WHEN 'ARRAY' THEN 'list'
-        WHEN 'OBJECT' THEN 'dict' WHEN 'NULL' THEN 'null'
-        ELSE CASE WHEN regexp_matches(member, '[.eE]') THEN 'float' ELSE 'int' END END AS kind,
-        count(*) AS kind_count
+    SELECT field, {_KIND_OF_MEMBER} AS kind, count(*) AS kind_count
     FROM (SELECT unnest(json_keys(doc)) AS field, unnest(doc -> '$.*') AS member FROM documents)
     GROUP BY ALL)
 SELECT *, (sum(kind_count) OVER (PARTITION BY field))::BIGINT AS present_count,

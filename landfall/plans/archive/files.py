@@ -2,12 +2,15 @@
 
 import hashlib
 import re
+import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -15,9 +18,15 @@ from landfall.functions.sql import literal, named
 from landfall.functions.text import first_group
 from landfall.schemas import BIGINT, TEXT, layout
 
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COPIES = layout(source_key=TEXT, dest_key=TEXT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
 # A task spends its time waiting for a remote store, so it keeps this many files under way.
 REMOTE_COPIES_AT_ONCE = 16
+# A part of a key that is empty or only dots could lead out of the root, so it gets a "%" in
+# front. So does a part that looks as if it had got one, which keeps different keys apart.
+_UNUSABLE_NAME = re.compile(r"/(?=%*\.{0,2}(?:/|\Z))")
 
 
 def inventory(objects: DataFrame) -> DataFrame:
@@ -44,40 +53,47 @@ def moved_keys(objects: DataFrame, source_folder: str, dest_folder: str) -> Data
     return objects.selectExpr("object_key AS source_key", f"{dest_key} AS dest_key", "content")
 
 
+def _read(files: FileSystem, path: str) -> bytes:
+    try:
+        with files.open_input_file(path) as stored:
+            return stored.read()
+    except FileNotFoundError:
+        return b""
+
+
+def _copy(files: FileSystem, root: str, row: dict) -> dict:
+    path = root + _UNUSABLE_NAME.sub("/%", f"/{row['dest_key']}")
+    try:
+        stored = _read(files, path)
+        # Only an absent file is written, or one that a lost task left unfinished.
+        if stored != row["content"] and row["content"].startswith(stored):
+            files.create_dir(path.rsplit("/", 1)[0])
+            with files.open_output_stream(path, compression=None) as target:
+                target.write(row["content"])
+            stored = _read(files, path)
+    except (OSError, pa.ArrowInvalid) as error:
+        return row | {"error": str(error)}
+    if stored != row["content"]:
+        return row | {"error": "the destination holds other content"}
+    return row | {"size_bytes": len(stored), "sha256": hashlib.sha256(stored).hexdigest()}
+
+
 def write_files(objects: DataFrame, root_uri: str) -> DataFrame:
     """Store each ``content`` as the file ``dest_key`` below a root, once the result is evaluated.
 
     Gives one row of :data:`COPIES` per file: size and digest of what was read back, or the
-    error. Spark's writers can't name their files, so tasks write them through Arrow. A task
-    that is repeated writes the same bytes to the same names.
-
-    A part of a key that is empty or only dots can't be a file name and could lead out of the
-    root, so it is stored with a ``%`` in front.
+    error. A different file of the same name is left alone and reported. Spark's writers can't
+    name their files, so tasks write them through Arrow.
     """
     schema = to_arrow_schema(COPIES)
     arrow_uri = quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe=":/@")
-    at_once = REMOTE_COPIES_AT_ONCE
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(arrow_uri)
-
-        def copy(row: dict) -> dict:
-            path = root + re.sub(r"/(?=%*\.{0,2}(?:/|\Z))", "/%", f"/{row['dest_key']}")
-            try:
-                files.create_dir(path.rsplit("/", 1)[0])
-                with files.open_output_stream(path, compression=None) as target:
-                    target.write(row["content"])
-                with files.open_input_file(path) as stored:
-                    written = stored.read()
-            except (OSError, pa.ArrowInvalid) as error:
-                return row | {"error": str(error)}
-            if written != row["content"]:
-                return row | {"error": "the copy differs from its source"}
-            return row | {"size_bytes": len(written), "sha256": hashlib.sha256(written).hexdigest()}
-
-        with ThreadPoolExecutor(at_once) as pool:
+        with ThreadPoolExecutor(REMOTE_COPIES_AT_ONCE) as pool:
             for_each = map if isinstance(files, LocalFileSystem) else pool.map
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(for_each(copy, batch.to_pylist())), schema)
+                outcomes = for_each(partial(_copy, files, root), batch.to_pylist())
+                yield pa.RecordBatch.from_pylist(list(outcomes), schema)
 
     return objects.selectExpr("source_key", "dest_key", "content").mapInArrow(copy_all, COPIES)

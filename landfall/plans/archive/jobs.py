@@ -84,6 +84,11 @@ def history_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.type_shares(_archived_lines(spark, data_dir))
 
 
+def history_detail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which details each alert type brings, to see what the fixed columns leave out."""
+    return profiles.detail_profile(_archived_lines(spark, data_dir))
+
+
 def history_sample_payloads(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from landfall.functions import fields
 from landfall.functions.documents import OPEN_OBJECT, parse_document
 from landfall.functions.encoding import utf8_text
 from landfall.functions.numbers import percent
-from landfall.functions.sql import Sql, literal, struct
-from landfall.functions.variants import any_text, is_sent, member
+from landfall.functions.sql import Sql, literal, named, struct
+from landfall.functions.variants import any_text, is_sent, member, read_as
 from landfall.operators.evaluation import evaluate_once
 from landfall.operators.profile import field_presence, member_kinds, tally
 from landfall.operators.ranking import first_per_key
@@ -45,6 +45,26 @@ def type_shares(lines: DataFrame) -> DataFrame:
     )
 
 
+def detail_profile(lines: DataFrame) -> DataFrame:
+    """The members of ``alertData`` per alert type: how common each is, and its kinds of value."""
+    wanted = {
+        "alert_type": fields.value("alertType", _type_name),
+        "members": fields.value("alertData", lambda it: member_kinds(read_as(it, OPEN_OBJECT))),
+    }
+    # Every payload also counts under a null field, which gives each type's total in the same pass.
+    members = "inline(array_append(coalesce(members, array()), NULL))"
+    counts = (
+        payload_values(lines, wanted)
+        .selectExpr("alert_type", members)
+        .groupBy("alert_type", "field", "kind")
+        .agg(*named(holders="count(*)"))
+        .groupBy("alert_type", "field")
+        .agg(*named(kinds="sort_array(collect_list(kind))", present_count="sum(holders)"))
+    )
+    share = percent("present_count", "max(present_count) OVER (PARTITION BY alert_type)")
+    return counts.selectExpr("*", f"{share} AS present_pct").where("field IS NOT NULL")
+
+
 def first_of_each_type(lines: DataFrame) -> DataFrame:
     """The first payload of each alert type, by object key and then by line."""
     position = ["object_key", "line_no"]

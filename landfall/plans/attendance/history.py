@@ -44,7 +44,14 @@ def version_table(work: Workspace) -> StoredTable:
 
 
 def lake_table(work: Workspace) -> StoredTable:
-    return work.table("attendance_lake", LAKE, key=["id"], partition_by=["year", "month"])
+    """The meeting time is kept as sent, and as the variant ``meeting`` for queries by field."""
+    return work.table(
+        "attendance_lake",
+        LAKE,
+        key=["id"],
+        partition_by=["year", "month"],
+        generated={"meeting": parse_value("meetingtime")},
+    )
 
 
 def feed_bookmarks(work: Workspace) -> StoredTable:
@@ -131,14 +138,9 @@ def publish_changes(landed: DataFrame, work: Workspace, start: datetime) -> Data
 
 
 def convert_to_lake(history: DataFrame, work: Workspace) -> DataFrame:
-    """Replace the lake table by all of history, check its size and return its rows.
-
-    The meeting time is kept as sent, and as the variant ``meeting`` for queries by field.
-    """
+    """Replace the lake table by all of history, check its size and return its rows."""
     table = lake_table(work)
-    rows = with_columns(
-        history, meeting=parse_value("meetingtime"), year="year(date)", month="month(date)"
-    )
+    rows = with_columns(history, year="year(date)", month="month(date)")
     _, expected = together(work.spark, lambda: table.replace(rows, work.label), history.count)
     lake = table.read()
     copied = lake.count()

@@ -119,8 +119,7 @@ def attendance_daily_end_to_end(
         lambda: landing.land_identified_records(inputs.table(PAGES), work),
     )
     work.report("landing", failed_pulls=failed_pulls)
-    landed = landing.landed_records(work).read().where("record_id IS NOT NULL")
-    table.append(warehouse.new_as_first_fetched(landed, table.read(before=work.label)), work.label)
+    warehouse.load_fetched(landing.landed_records(work), work)
 
     typed, is_new = table.read(extra=LOAD_COLUMN), loaded_by(work.label)
     review = checks.day_review(typed, settings.cutover, settings.today, is_new)
@@ -190,7 +189,7 @@ def attendance_history_to_lake(
 ) -> DataFrame:
     """Turn the history table into a versioned lake table, and check the copy month by month."""
     work = Workspace(spark, "attendance_history_to_lake", settings)
-    lake = history.convert_to_lake(Inputs(spark, data_dir).to_parse(HISTORY), work)
+    lake = history.convert_to_lake(Inputs(spark, data_dir).table(HISTORY), work)
     return history.monthly_check(lake)
 
 

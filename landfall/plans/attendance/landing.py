@@ -86,14 +86,16 @@ def land_new_days(pages: DataFrame, landed: DataFrame, work: Workspace) -> dict[
     own = landed_records(work).read(before=work.label).selectExpr("school_id", "date")
     known = landed.selectExpr("schoolid", "date").union(own)
     with cached(flat_records(pages)) as flat, cached(pulls.pull_days(flat, known)) as days:
-        # Counting first fills both caches, so the joins below are planned with true sizes.
-        runs = pulls.run_outcomes(days).drop("run_at")
-        outcome = totals(runs, **{name: f"coalesce(sum({name}), 0)" for name in runs.columns})
         failed = days.where("NOT is_readable")
         new_days = missing_from(days.where("NOT is_landed"), failed, PULL)
         new = present_in(flat.where(_IS_DATED), new_days, [*PULL, "date"])
         undated = missing_from(flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}"), failed, PULL)
-        _store(new, undated, present_in(pages, failed, PULL), work)
+        runs = pulls.run_outcomes(days).drop("run_at")
+        _, outcome = together(
+            work.spark,
+            lambda: _store(new, undated, present_in(pages, failed, PULL), work),
+            lambda: totals(runs, **{name: f"coalesce(sum({name}), 0)" for name in runs.columns}),
+        )
     copy_to_json(work)
     return outcome
 
@@ -105,11 +107,10 @@ def land_identified_records(pages: DataFrame, work: Workspace) -> int:
         cached(flat_records(pages)) as flat,
         cached(flat.where("NOT is_readable").selectExpr(*PULL).distinct()) as failed,
     ):
-        failures = failed.count()
         good = missing_from(flat.where(_IS_RECORD), failed, PULL)
         failed_pages = present_in(pages, failed, PULL)
         _store(good.where(is_usable), good.where(f"NOT {is_usable}"), failed_pages, work)
-    return failures
+        return failed.count()
 
 
 def land_pending_schools(pages: DataFrame, work: Workspace) -> dict[str, int]:

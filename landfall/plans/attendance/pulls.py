@@ -12,7 +12,7 @@ from landfall.functions.sql import named, struct
 from landfall.functions.text import matches
 from landfall.functions.variants import only_integer, spelling
 from landfall.operators.evaluation import evaluate_once
-from landfall.operators.joins import flag_present, lookup_join
+from landfall.operators.joins import flag_present, lookup_join, unclustered
 
 PULL = ["school_id", "run_at"]
 PAGE = [*PULL, "page"]
@@ -66,7 +66,7 @@ def page_walk(pages: DataFrame) -> DataFrame:
         parse_pages(pages, ANY_OBJECT)
         .select(*PULL, *named(own="bigint(page)", records=_RECORD_COUNT, reason=reason))
         .selectExpr("*", "explode(array(own, own + 1, 1)) AS page")
-        .where("page >= 1")
+        .where("page >= 1 AND run_at IS NOT NULL")
         .groupBy(*PAGE)
         .agg(
             *named(
@@ -79,7 +79,7 @@ def page_walk(pages: DataFrame) -> DataFrame:
         *named(stop_page="int(min(IF(stop IS NULL, NULL, page)))", pages="count(size)")
     )
     return (
-        lookup_join(steps, ends, PULL, "inner")
+        unclustered(lookup_join(steps, ends, PULL, "inner"), PULL)
         .where("page <= stop_page")
         .groupBy(*PULL, "stop_page")
         .agg(

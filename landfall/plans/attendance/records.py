@@ -12,13 +12,15 @@ from landfall.functions.sql import Sql, let, literals, struct
 from landfall.functions.times import parse_iso_time, parse_month_day_year
 from landfall.functions.variants import is_object, only_integer, read_as, spelling
 from landfall.operators.evaluation import evaluate_once, with_columns
-from landfall.plans.attendance.pulls import PAGE, parse_pages, school_pages
+from landfall.plans.attendance.pulls import PAGE, parse_pages
 from landfall.schemas import (
     ATTENDANCE_HISTORY,
     BIGINT,
     FLAT_RECORD,
     INT,
     PERIOD_ATTENDANCE,
+    RECORD_DETAILS,
+    RECORD_HEAD,
     RECORD_MEETING,
     TEXT,
     TIME,
@@ -37,10 +39,19 @@ FLAT_TEXT = layout(
 # The typed table's columns that come from a record's meeting time.
 _FROM_MEETING = ("section_id", "room_number", "period_from", "period_to", "start_time", "end_time")
 _MEETING_LISTS = ("semesterNumbers", "teachers", "markingPeriods")
+# The declared fields in the order in which they are read, for a variant sorts its members.
+_USUAL_LEAVES = [
+    name.lower()
+    for name in (
+        *RECORD_HEAD.names,
+        *(f"meetingTime_{key}" for key in sorted(RECORD_MEETING.names)),
+        *RECORD_DETAILS.names,
+    )
+]
 
 
 def _leaves(record: Sql) -> Sql:
-    """The ``name`` and ``text`` of a record's fields and of their fields, the last one first.
+    """The ``name`` and ``text`` of a record's fields and of their fields.
 
     An object that lies deeper is kept whole, under its name with ``_json`` added.
     """
@@ -53,7 +64,25 @@ def _leaves(record: Sql) -> Sql:
     nested = f"transform({members}, _sub -> {leaf(path, '_sub.value')})"
     plain = f"array({leaf('_top.key', '_top.value')})"
     each = f"transform(map_entries({record}), _top -> coalesce({nested}, {plain}))"
-    return f"reverse(flatten({each}))"
+    return f"flatten({each})"
+
+
+def _declared_and_extra(leaves: Sql) -> Sql:
+    """The ``texts`` of the declared fields in their usual order, and the ``extra_fields``.
+
+    Most records have just the declared fields in that order, and need no searching. In the
+    others, the later of two fields with one name wins.
+    """
+    declared = literals(_USUAL_LEAVES)
+    text = "get(_last_first, int(array_position(_names, _name)) - 1).text"
+    is_extra = f"_leaf.name NOT IN ({declared}) AND array_position(_names, _leaf.name) = _index + 1"
+    found = struct(
+        texts=f"transform(array({declared}), _name -> {text})",
+        extra_fields=f"map_from_entries(filter(_last_first, (_leaf, _index) -> {is_extra}))",
+    )
+    searched = let("_last_first", "reverse(_leaves)", let("_names", "_last_first.name", found))
+    as_sent = struct(texts="_leaves.text", extra_fields="map()")
+    return let("_leaves", leaves, f"IF(_leaves.name = array({declared}), {as_sent}, {searched})")
 
 
 def flat_records(pages: DataFrame) -> DataFrame:
@@ -63,27 +92,23 @@ def flat_records(pages: DataFrame) -> DataFrame:
     layout lacks are in ``extra_fields``. ``record_id`` is the id if it was sent as an integer.
     The folder columns are null unless the date is a real ``MM-DD-YYYY``.
     """
-    records = parse_pages(school_pages(pages).dropDuplicates(PAGE), OPEN_OBJECT).selectExpr(
+    records = parse_pages(pages.dropDuplicates(PAGE), OPEN_OBJECT).selectExpr(
         *PAGE, "is_readable", "posexplode_outer(records) AS (place, record)"
     )
-    is_extra = f"""_leaf.name NOT IN ({literals(FLAT_RECORD.names)})
-        AND array_position(_leaves.name, _leaf.name) = _index + 1"""
-    extras = f"map_from_entries(filter(_leaves, (_leaf, _index) -> {is_extra}))"
-    columns = {
-        name: f"get(_texts, int(array_position(_names, '{name}')) - 1)"
-        for name in FLAT_RECORD.names
-    }
-    flat = let("_names", "_leaves.name", let("_texts", "_leaves.text", struct(**columns)))
-    parts = let("_leaves", _leaves("record"), struct(flat=flat, extra_fields=extras))
-    day = f"string({parse_month_day_year('parts.flat.date')})"
-    return evaluate_once(records, parts=parts, record_id=only_integer("record['id']")).selectExpr(
-        *PAGE,
-        "IF(record IS NULL, NULL, place + 1) AS record_no",
-        "parts.flat.*",
-        "record_id",
-        "parts.extra_fields",
-        *(f"split_part({day}, '-', {i}) AS {name}" for i, name in enumerate(DAY_FOLDERS.names, 1)),
-        "is_readable",
+    parts = _declared_and_extra(_leaves("record"))
+    columns = {name: f"parts.texts[{_USUAL_LEAVES.index(name)}]" for name in FLAT_RECORD.names}
+    return (
+        evaluate_once(records, parts=parts, record_id=only_integer("record.id"))
+        .selectExpr("*", f"split(string({parse_month_day_year(columns['date'])}), '-') AS pieces")
+        .selectExpr(
+            *PAGE,
+            "IF(record IS NULL, NULL, place + 1) AS record_no",
+            *(f"{value} AS {name}" for name, value in columns.items()),
+            "record_id",
+            "parts.extra_fields",
+            *(f"pieces[{place}] AS {name}" for place, name in enumerate(DAY_FOLDERS.names)),
+            "is_readable",
+        )
     )
 
 

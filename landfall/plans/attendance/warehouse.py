@@ -1,6 +1,7 @@
 """The typed attendance table, the loads that feed it, and the view that adds history to it."""
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -84,6 +85,15 @@ def new_as_first_fetched(records: DataFrame, typed: DataFrame) -> DataFrame:
     return missing_from(firsts.drop(*order), typed, ["id"])
 
 
+def load_fetched(landed: StoredTable, work: Workspace) -> None:
+    """Add the new ids of the landings since the last one that was loaded, reading no others."""
+    table = typed_table(work)
+    loaded = {load.label for load in table.live_loads(before=work.label)}
+    pending = list(takewhile(lambda load: load.label not in loaded, reversed(landed.loads())))
+    records = landed.scan(pending).where("record_id IS NOT NULL")
+    table.append(new_as_first_fetched(records, table.read(before=work.label)), work.label)
+
+
 def complete_view(history: Sql, typed: Sql, cutover: date) -> Sql:
     """A query of two named tables: history up to the cut-over, then the whole typed table."""
     meeting, converted = typed_from_history(COMPLETE_COLUMNS)

@@ -18,7 +18,7 @@ def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("delivery_records").dropDuplicates(["record_id"])
 
 
-def _judged_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _marked_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For jobs that keep little of the records, and so merge repeats only afterwards."""
     return records.to_json_lines(Inputs(spark, data_dir).to_parse("delivery_records"))
 
@@ -28,23 +28,24 @@ def delivery_transform_records(
 ) -> DataFrame:
     """Make each record a line that a JSON loader accepts, and set aside those that can't be.
 
-    The Ok and failed counts of every call are kept in ``delivery_batch_results``.
+    The Ok and failed counts of every call are kept in ``delivery_batch_results``. The job
+    ``delivery_transform_stream`` applies the same transformation to a stream.
     """
     work = Workspace(spark, "delivery_transform_records", settings)
-    with cached(records.to_json_lines(_distinct_records(spark, data_dir))) as judged:
-        table = work.table("transformed_records", judged.schema)
+    table = sinks.transformed_records(work)
+    with cached(records.to_json_lines(_distinct_records(spark, data_dir))) as marked:
         together(
             spark,
-            lambda: sinks.deliver(judged, judged, table, work),
-            lambda: work.keep("delivery_batch_results", records.batch_results(judged)),
+            lambda: sinks.deliver(marked, marked, table, work),
+            lambda: work.keep("delivery_batch_results", records.batch_results(marked)),
         )
-    return table.read().selectExpr("record_id", "batch_id", "result", "data")
+    return table.read().drop("arrived_at")
 
 
 def delivery_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good and failed records per call to the transformer, to find the calls gone wrong."""
-    judged = _judged_with_repeats(spark, data_dir)
-    return records.batch_results(judged.selectExpr("record_id", "batch_id", "result").distinct())
+    marked = _marked_with_repeats(spark, data_dir)
+    return records.batch_results(marked.selectExpr("record_id", "batch_id", "result").distinct())
 
 
 def delivery_decode_any(
@@ -79,11 +80,11 @@ def delivery_compact_records(
     work = Workspace(spark, "delivery_compact_records", settings)
     table = work.table("compact_alerts", COMPACT_ROWS)
     columns = ["record_id", *COMPACT_ROWS.names]
-    with cached(records.to_compact_rows(_distinct_records(spark, data_dir))) as judged:
-        rows = with_result(judged, OK).selectExpr(*columns)
+    with cached(records.to_compact_rows(_distinct_records(spark, data_dir))) as marked:
+        rows = with_result(marked, OK).selectExpr(*columns)
         require_layout(rows, COMPACT_ROWS)
         require_values(rows, *COMPACT_ROWS.names)
-        sinks.deliver(judged, rows, table, work)
+        sinks.deliver(marked, rows, table, work)
     return table.read(extra=RECORD_ORIGIN).selectExpr(*columns)
 
 
@@ -97,7 +98,7 @@ def dead_letter_replay(
     work = Workspace(spark, "dead_letter_replay", settings)
     identity = ["record_id"]
     errors = sinks.error_folder(work)
-    failed = sinks.failed_records(_judged_with_repeats(spark, data_dir))
+    failed = sinks.failed_records(_marked_with_repeats(spark, data_dir))
     errors.append_missing(failed.dropDuplicates(identity), work.label, identity)
 
     replayed = work.keep("replayed_records", records.diagnose(errors.read()))

@@ -72,9 +72,9 @@ def to_json_lines(records: DataFrame) -> DataFrame:
 
     Only white space is touched, so no number loses a digit.
     """
-    judged = evaluate_once(with_text(records), result=result_of(is_json("text")))
+    marked = evaluate_once(with_text(records), result=result_of(is_json("text")))
     data = f"IF(result = '{OK}', {_as_line(on_one_line('text'))}, data)"
-    return with_columns(judged, data=data).drop("text")
+    return with_columns(marked, data=data).drop("text")
 
 
 def decode_leniently(records: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def decode_leniently(records: DataFrame) -> DataFrame:
     ``data`` becomes the output as a base64 line; a record that fails keeps its own.
     """
     text = f"IF({is_gzip('raw')}, {utf8_text('unpacked')}, {lenient_text('raw')})"
-    judged = evaluate_once(
+    marked = evaluate_once(
         evaluate_once(_with_bytes(records), decoded_text=text),
         result=result_of("decoded_text IS NOT NULL"),
         encoding=f"""CASE
@@ -100,7 +100,7 @@ def decode_leniently(records: DataFrame) -> DataFrame:
         WHEN wrapped THEN {json_object({"raw_data": "decoded_text", "processed_at": now})}
         WHEN {is_object} THEN {with_member("decoded_text", "processed_at", now)}
         ELSE {on_one_line("decoded_text")} END"""
-    delivered = evaluate_once(judged, output_json=output).drop("raw", "unpacked")
+    delivered = evaluate_once(marked, output_json=output).drop("raw", "unpacked")
     return with_columns(delivered, data=f"coalesce({_as_line('output_json')}, data)")
 
 

@@ -15,21 +15,25 @@ def lake_table(work: Workspace) -> StoredTable:
     return work.table("delivery_lake", LAKE_ROWS)
 
 
+def transformed_records(work: Workspace) -> StoredTable:
+    return work.table("transformed_records", layout(DELIVERY_RECORDS, result=TEXT))
+
+
 def error_folder(work: Workspace) -> StoredTable:
     """The records that this job could not process, just as they were delivered."""
     return work.table(f"delivery_errors/{work.job}", DELIVERY_RECORDS)
 
 
-def failed_records(judged: DataFrame) -> DataFrame:
-    return with_result(judged, FAILED).selectExpr(*DELIVERY_RECORDS.names)
+def failed_records(marked: DataFrame) -> DataFrame:
+    return with_result(marked, FAILED).selectExpr(*DELIVERY_RECORDS.names)
 
 
-def result_counts(judged: DataFrame) -> dict[str, int]:
-    return dict(judged.groupBy("result").count().collect())
+def result_counts(marked: DataFrame) -> dict[str, int]:
+    return dict(marked.groupBy("result").count().collect())
 
 
-def deliver(judged: DataFrame, rows: DataFrame, table: StoredTable, work: Workspace) -> None:
-    """Store the ``rows`` made from judged records, set the failed ones aside, and report.
+def deliver(marked: DataFrame, rows: DataFrame, table: StoredTable, work: Workspace) -> None:
+    """Store the ``rows`` made from marked records, set the failed ones aside, and report.
 
     Records that an earlier run stored are not stored again.
     """
@@ -37,7 +41,7 @@ def deliver(judged: DataFrame, rows: DataFrame, table: StoredTable, work: Worksp
     *_, counts = together(
         work.spark,
         lambda: table.append_missing(rows, work.label, identity),
-        lambda: error_folder(work).append_missing(failed_records(judged), work.label, identity),
-        lambda: result_counts(judged),
+        lambda: error_folder(work).append_missing(failed_records(marked), work.label, identity),
+        lambda: result_counts(marked),
     )
     work.report("results", **counts)

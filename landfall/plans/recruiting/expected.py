@@ -77,7 +77,7 @@ WHERE table_name = 'applications'
 """
 
 RECRUITING_BACKFILL_ALL_TABLES = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, CASE
         WHEN stream_rows = 0 THEN 'no_target' WHEN missing_rows = 0 THEN 'complete'
         WHEN table_name IN (SELECT table_name FROM ({RECRUITING_SCHEMA_DIFF})
@@ -87,7 +87,7 @@ WITH judged AS (
 SELECT table_name, outcome AS status, CASE WHEN stream_rows > 0 THEN missing_rows END missing_rows,
        CASE WHEN outcome = 'backfilled' THEN missing_rows ELSE 0 END AS inserted_rows,
        nullif(stream_rows, 0) + inserted_rows AS target_rows
-FROM judged
+FROM marked
 """
 
 RECRUITING_GAP_BACKFILL = f"""

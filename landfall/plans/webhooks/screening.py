@@ -51,13 +51,13 @@ def keyed_alerts(requests: DataFrame) -> DataFrame:
 def secret_verdicts(requests: DataFrame, secrets: Sequence[str]) -> DataFrame:
     """A ``verdict`` on each request's secret. Only accepted ones keep a payload, without it."""
 
-    def judge(secret: Sql) -> Sql:
+    def verdict(secret: Sql) -> Sql:
         return f"""CASE
             WHEN {_is_among(only_string(secret), secrets)} THEN 'accepted'
             WHEN {spelling(secret)} IS NULL THEN 'missing'
             ELSE 'wrong' END"""
 
-    wanted = {"verdict": fields.value(SECRET_KEY, judge), **payload_fields("network_id")}
+    wanted = {"verdict": fields.value(SECRET_KEY, verdict), **payload_fields("network_id")}
     cleaned = f"IF(sent.verdict = 'accepted', {without_string('body', SECRET_KEY)}, NULL)"
     return evaluate_once(requests, sent=extract("body", wanted)).selectExpr(
         *REQUEST_ORIGIN.names,

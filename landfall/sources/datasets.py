@@ -1,5 +1,7 @@
 """The input tables of a data folder, as DataFrames and as streams."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.schemas import INPUT_TABLES
@@ -10,8 +12,9 @@ from landfall.sources.tables import StoredTable
 
 OBJECTS = "bucket_objects"
 
-# One task reads one Parquet row group, which has about this size.
+# A task reads whole Parquet row groups. Their usual size, and the least that Spark gives a task:
 _ROW_GROUP_BYTES = 128 * 1024**2
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # JSON shrinks tenfold in Parquet, so even this little is worth a task of its own.
 _BYTES_WORTH_A_TASK = 256 * 1024
 
@@ -63,15 +66,17 @@ class Inputs:
 
         A table that is large enough to occupy the cores by itself is not shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        row_groups = size = 0
-        for file_size in self.folder.file_sizes(self._entry(name)):
-            row_groups += -(-file_size // _ROW_GROUP_BYTES)
+        entry, cores = self._entry(name), self.spark.sparkContext.defaultParallelism
+        readers = size = 0
+        for file_size in self.folder.file_sizes(entry):
+            readers += ceil(file_size / _ROW_GROUP_BYTES)
             size += file_size
-            if row_groups * 2 > cores:
+            if readers * 2 > cores:
                 return rows
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > row_groups else rows
+        if size > _SMALLEST_SPLIT_BYTES and (row_groups := self.folder.row_groups(entry)):
+            readers = min(row_groups, ceil(size / _SMALLEST_SPLIT_BYTES))
+        return rows.repartition(tasks) if 0 < readers * 2 <= tasks else rows
 
     def to_parse(self, name: str) -> DataFrame:
         """A table whose rows are costly to work on, see :meth:`spread`."""

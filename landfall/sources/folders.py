@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -41,6 +42,17 @@ class Folder:
         while files.hasNext():
             yield files.next().getLen()
 
+    def row_groups(self, name: str) -> int | None:
+        """The number of row groups in a Parquet file; None for a folder."""
+        path = self._to_path(self.child(name))
+        if self._files.isDirectory(path):
+            return None
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), path).getBlocks().size()
+
+    def make_folder(self, name: str) -> None:
+        self._files.mkdirs(self._to_path(self.child(name)))
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; an existing one is never replaced."""
         stream = self._files.create(self._to_path(self.child(name)), False)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, literal, named
+from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import lookup_join, missing_from
 from landfall.operators.quality import require_layout
 from landfall.schemas import LOAD_COLUMN, TEXT, layout
@@ -65,6 +66,8 @@ class StoredTable:
         key: The non-null columns by which an upsert replaces rows.
         partition_by: Columns that split each load into sub-folders.
         sort_by: Columns that order the rows within each file.
+        generated: Columns that are computed from the others as they are written, and so are
+            not shuffled.
         file_format: ``parquet``, ``json``, or ``text`` for a table of :data:`LINES`.
         options: Options for Spark's writer.
     """
@@ -78,6 +81,7 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        generated: Mapping[str, Sql] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str | int] | None = None,
     ):
@@ -87,6 +91,7 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.generated = dict(generated or {})
         self.file_format = file_format
         self.options = dict(options or {})
         self._loads: list[Load] = []
@@ -179,10 +184,12 @@ class StoredTable:
         for load in loads:
             if load.label == label:
                 return load
-        require_layout(rows, self.schema)
         if self.partition_by:
             # Gathers small partitions into few files, and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.generated:
+            rows = with_columns(rows, **self.generated)
+        require_layout(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         number = loads[-1].number + 1 if loads else 1

@@ -6,7 +6,7 @@ tables are the memory, and copies within a batch are merged before the shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from functools import reduce
 
@@ -18,6 +18,8 @@ from landfall.operators.joins import missing_from, present_in
 from landfall.schemas import LOAD_COLUMN, TIME, layout
 from landfall.sources.tables import Load, StoredTable
 
+LoadsByTable = dict[StoredTable, list[Load]]
+
 
 class FirstArrivals:
     """Picks from each micro-batch the rows that have not been stored yet.
@@ -40,29 +42,30 @@ class FirstArrivals:
         return batch.dropDuplicates(self.key)
 
     @contextmanager
-    def among(self, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-        """The rows whose key no batch but the labelled one has stored, cached for the writes."""
-        with cached(rows):
-            earlier = self._loads_to_compare(rows, label)
+    def among(self, rows: DataFrame, label: str, reused: bool = True) -> Iterator[DataFrame]:
+        """The rows whose key no batch but the labelled one has stored; cached if ``reused``."""
+        earlier = {
+            table: loads
+            for table in self.tables
+            if (loads := [load for load in table.loads() if load.label != label])
+        }
+        with cached(rows) if reused or earlier else nullcontext():
+            if earlier and self.time:
+                earlier = self._of_same_hours(rows, earlier)
             if not earlier:
                 yield rows
                 return
             keys = rows.select(*self.key)
             stored = [table.scan(earlier[table], keys.schema).select(self.key) for table in earlier]
-            # Counting the repeats gives Spark their true size, so it can broadcast a few and
-            # leave the wide rows where they are.
+            # If the repeats are few, Spark broadcasts them and the wide rows stay where they are.
             with cached(present_in(reduce(DataFrame.union, stored), keys, self.key)) as repeats:
                 yield missing_from(rows, repeats, self.key) if repeats.count() else rows
 
-    def _loads_to_compare(self, rows: DataFrame, label: str) -> dict[StoredTable, list[Load]]:
-        earlier = {
-            table: [load for load in table.loads() if load.label != label] for table in self.tables
-        }
-        if self.time and any(earlier.values()):
-            hour = interval_start(self.time, "1 hour")
-            hours = {start for (start,) in rows.selectExpr(hour).distinct().collect()}
-            earlier = {table: self._within(hours, table, earlier[table]) for table in earlier}
-        return {table: loads for table, loads in earlier.items() if loads}
+    def _of_same_hours(self, rows: DataFrame, loads: LoadsByTable) -> LoadsByTable:
+        hour = interval_start(self.time, "1 hour")
+        hours = {start for (start,) in rows.selectExpr(hour).distinct().collect()}
+        near = {table: self._within(hours, table, loads[table]) for table in loads}
+        return {table: found for table, found in near.items() if found}
 
     def _within(self, hours: set[datetime], table: StoredTable, loads: list[Load]) -> list[Load]:
         """The loads with rows in any of the hours. Each load is looked into only once."""

@@ -33,9 +33,11 @@ def load_new_files(inputs: Inputs, work: Workspace) -> None:
 
 def run_history(work: Workspace, count: int) -> DataFrame:
     """The newest runs of the load. It is ``failing`` if the last of them failed."""
+    pace = work.settings.trigger_seconds or SYNC_SECONDS
     return recent_runs(work, count).selectExpr(
         f"'{JOB}' AS job_name",
         "IF(first(status) OVER (ORDER BY place) = 'failed', 'failing', 'healthy') AS job_state",
+        f"max(started_at) OVER (ORDER BY place) + INTERVAL {pace:d} SECONDS AS next_due_at",
         "place",
         "label AS batch",
         "attempt",

@@ -161,7 +161,7 @@ def keep_unique_alerts(stream: DataFrame, work: Workspace) -> None:
     def write(batch: DataFrame, label: str) -> None:
         alerts = screening.alert_payloads(arrivals.distinct(batch), payload_fields())
         flat = alerts.selectExpr(*ALERT_ORIGIN.names, "payload.*", "body AS payload_json")
-        with arrivals.among(flat, label) as new:
+        with arrivals.among(flat, label, reused=False) as new:
             table.append(new, label)
 
     run_stream(screening.keyed_alerts(stream), work, write)

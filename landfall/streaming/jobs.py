@@ -10,7 +10,7 @@ from landfall.operators.evaluation import Step, unchanged
 from landfall.plans.alerts.reports import WARM_FAHRENHEIT
 from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS, alert_table
 from landfall.plans.delivery.records import LAKE_ROWS
-from landfall.plans.delivery.sinks import RECORD_ORIGIN, lake_table
+from landfall.plans.delivery.sinks import RECORD_ORIGIN, lake_table, transformed_records
 from landfall.plans.webhooks import requests, screening
 from landfall.plans.webhooks.requests import ALERT_SOURCE, RECRUITING_SOURCE, REQUEST_ORIGIN
 from landfall.schemas import ALERT_METADATA, TEXT, layout
@@ -172,6 +172,15 @@ def staging_load_history(
     return autoload.run_history(work, count)
 
 
+def delivery_transform_stream(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn delivery records into loadable JSON lines as they arrive, setting failures aside."""
+    work = Workspace(spark, "delivery_transform_stream", settings)
+    lake.transform_records(_stream(work, data_dir, "delivery_records"), work)
+    return transformed_records(work).read().drop("arrived_at")
+
+
 def delivery_lake_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

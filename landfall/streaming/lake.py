@@ -1,12 +1,14 @@
 """From the stream of delivery records to lake tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from landfall.functions import fields
 from landfall.functions.documents import OPEN_OBJECT, on_one_line
 from landfall.functions.sql import Sql, let, named, struct
 from landfall.functions.variants import any_text, read_as
-from landfall.operators.evaluation import evaluate_once, together, with_row_count
+from landfall.operators.evaluation import Step, evaluate_once, together, unchanged, with_row_count
 from landfall.operators.reshape import WIDE_BOOKKEEPING, cells, grow_columns, wide_columns, widen
 from landfall.plans.delivery import records, sinks
 from landfall.plans.delivery.records import LAKE_ROWS, OK, with_result
@@ -25,28 +27,49 @@ def lake_backup(work: Workspace) -> StoredTable:
     return work.table("lake_backup", LINES, file_format="text", options={"compression": "gzip"})
 
 
-def deliver_to_lake(stream: DataFrame, work: Workspace) -> None:
-    """Write each buffer of records to the lake table and its backup, or to the error folder."""
-    lake, errors, backup = sinks.lake_table(work), sinks.error_folder(work), lake_backup(work)
-    arrivals = FirstArrivals([lake, errors], ["record_id"], "arrived_at")
+def _deliver(
+    stream: DataFrame,
+    work: Workspace,
+    decode: Step,
+    table: StoredTable,
+    outputs: Mapping[StoredTable, Step],
+) -> None:
+    """Decode each new record, write the outputs, set failures aside and count the results."""
+    errors = sinks.error_folder(work)
+    arrivals = FirstArrivals([table, errors], ["record_id"], "arrived_at")
+    steps = {**outputs, errors: sinks.failed_records}
 
     def write(batch: DataFrame, label: str) -> dict[str, int]:
-        texts = records.with_text(arrivals.distinct(batch))
-        with arrivals.among(records.to_lake_rows(texts), label) as judged:
-            delivered = with_result(judged, OK)
-            outputs = {
-                lake: delivered.selectExpr(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
-                backup: delivered.selectExpr(f"{on_one_line('data')} AS value"),
-                errors: sinks.failed_records(judged),
-            }
+        with arrivals.among(decode(arrivals.distinct(batch)), label) as decoded:
+            rows = {output: step(decoded) for output, step in steps.items()}
             counts, _ = together(
-                work.spark, lambda: sinks.result_counts(judged), lambda: append_all(outputs, label)
+                work.spark, lambda: sinks.result_counts(decoded), lambda: append_all(rows, label)
             )
             return counts
 
     run_stream(stream, work, write, BUFFER_SECONDS)
 
 
+def transform_records(stream: DataFrame, work: Workspace) -> None:
+    """Store each record with its result, as a JSON line if it is Ok."""
+    table = sinks.transformed_records(work)
+    _deliver(stream, work, records.to_json_lines, table, {table: unchanged})
+
+
+def deliver_to_lake(stream: DataFrame, work: Workspace) -> None:
+    """Write each buffer of records to the lake table and its backup, or to the error folder."""
+
+    def delivered(*columns: Sql) -> Step:
+        return lambda decoded: with_result(decoded, OK).selectExpr(*columns)
+
+    lake = sinks.lake_table(work)
+    outputs = {
+        lake: delivered(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
+        lake_backup(work): delivered(f"{on_one_line('data')} AS value"),
+    }
+    _deliver(stream, work, lambda new: records.to_lake_rows(records.with_text(new)), lake, outputs)
+
+
 def evolving_table(work: Workspace) -> StoredTable:
     """The table of alert fields. Its newest load has every column so far, and gives the schema."""
     table = work.table("alert_fields", layout(RECORD_ORIGIN, WIDE_BOOKKEEPING))
@@ -83,10 +106,10 @@ def evolve_lake(stream: DataFrame, work: Workspace) -> None:
     arrivals = FirstArrivals([table, errors], ["record_id"], "arrived_at")
 
     def write(batch: DataFrame, label: str) -> None:
-        with arrivals.among(with_alert_fields(arrivals.distinct(batch)), label) as judged:
-            rows = with_result(judged, OK).selectExpr(*RECORD_ORIGIN.names, "fields")
+        with arrivals.among(with_alert_fields(arrivals.distinct(batch)), label) as marked:
+            rows = with_result(marked, OK).selectExpr(*RECORD_ORIGIN.names, "fields")
             wide = widen(rows, "fields", grow_columns(rows, "fields", wide_columns(table.schema)))
-            append_all({table: wide, errors: sinks.failed_records(judged)}, label)
+            append_all({table: wide, errors: sinks.failed_records(marked)}, label)
             table.schema = wide.schema
 
     run_stream(stream, work, write, BUFFER_SECONDS)

@@ -32,14 +32,16 @@ def route_requests(
     what its step makes of a batch's new rows.
     """
     arrivals = FirstArrivals(list(routes), key, "received_at")
+    summaries = summaries or {}
+    reused = len(routes) + len(summaries) > 1
 
     def write(batch: DataFrame, label: str) -> None:
-        with arrivals.among(arrivals.distinct(batch), label) as rows:
+        with arrivals.among(arrivals.distinct(batch), label, reused) as rows:
             outputs = {
                 table: rows.where(condition).selectExpr(*table.schema.names)
                 for table, condition in routes.items()
             }
-            outputs |= {table: step(rows) for table, step in (summaries or {}).items()}
+            outputs |= {table: step(rows) for table, step in summaries.items()}
             append_all(outputs, label)
 
     run_stream(stream, work, write)

@@ -35,9 +35,8 @@ def _write_with_retries(write: BatchWriter, batch: DataFrame, label: str, work:
         try:
             counts = write(batch, label)
         except Exception as error:
-            work.report(
-                "runs", logging.ERROR, **run, ended_at=utc_clock(), status="failed", error=str(error)
-            )
+            run |= {"ended_at": utc_clock(), "status": "failed", "error": str(error)}
+            work.report("runs", logging.ERROR, **run)
             if attempt == attempts:
                 raise
             time.sleep(work.settings.retry_seconds * 2 ** (attempt - 1))

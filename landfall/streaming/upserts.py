@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from landfall.functions.sql import literal
-from landfall.operators.evaluation import Step, cached, totals
+from landfall.operators.evaluation import Step, cached, evaluate, totals
 from landfall.operators.joins import present_in
 from landfall.operators.ranking import first_per_key
 from landfall.plans.alerts.trends import lag_by_interval
@@ -78,7 +78,7 @@ def keep_load_lag(alerts: DataFrame, work: Workspace) -> StoredTable:
     def write(updated: DataFrame, label: str) -> None:
         if any(load.label == label for load in table.loads()):
             # Spark commits a batch's state only when the batch's rows are consumed.
-            updated.write.format("noop").mode("append").save()
+            evaluate(updated)
         table.upsert(updated, label)
         table.compact(MAX_LIVE_LOADS)
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,3 +46,20 @@ def work(tmp_path) -> Path:
 @pytest.fixture
 def settings(work) -> Settings:
     return Settings(work_dir=str(work), retry_seconds=0)
+
+
+@pytest.fixture(scope="session")
+def start_ahead(request):
+    """Start a function for each job ``name`` that a test is selected with, side by side.
+
+    One job on a few rows leaves most cores idle.
+    """
+    pool = ThreadPoolExecutor(5)
+
+    def start(test, run):
+        items = [item for item in request.session.items if item.function is test]
+        names = dict.fromkeys(item.callspec.params["name"] for item in items)
+        return {name: pool.submit(run, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

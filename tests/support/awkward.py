@@ -43,12 +43,12 @@ PAYLOADS = [
     alert("3", [trigger("21.125")], sharedSecret="example-secret-b"),
     alert("4", [trigger(21.111)], occurredAt="2025-12-15T23:30:00-05:00"),
     alert("5", [trigger("n/a", nodeId="node-x", ts="soon")], occurredAt="2025-02-30T00:00:00Z"),
-    alert("6", [trigger(30, "Temperature", nodeId=2**63, ts=1e30)], sharedSecret="EXAMPLE-SECRET-A"),
+    alert("6", [trigger(30, "Temperature", nodeId=2**63, ts=1e30)]),
     alert("7", [None, trigger(30)], sharedSecret=None, networkTags=None),
     alert("8", ["text", trigger(30)], sharedSecret=ABSENT, deviceTags=["😀", 'q"\\']),
     alert("9", [{"conditionId": "12", "trigger": None}], sharedSecret=5, organizationId=81),
     alert("10", [{"conditionId": 1.5, "trigger": "off"}], deviceName=" \t", networkName=" pad "),
-    alert("11", [], deviceName="é😀" * 150, version="0.1-and-much-more"),
+    alert("11", [], deviceName="é😀" * 150, version="0.1-and-more", sharedSecret="EXAMPLE-SECRET-A"),
     alert("12", {"trigger": {}}, deviceName="[1]", networkName="{brace", deviceModel=["M"]),
     alert("13", ABSENT, deviceName={"x": 1}, deviceModel=True, deviceMac=12345678.5),
     alert("", alertData={"Bytes": "1", "bytes": None, "up": None, "a.b `c`": [1], "${x}": 1}),
@@ -72,13 +72,19 @@ EVENTS = [
 ]
 
 
+def pack(content: bytes) -> bytes:
+    """Gzip without the time in its header, so that the rows are the same on every call."""
+    return gzip.compress(content, mtime=0)
+
+
 def webhook_requests() -> list[dict]:
     bodies = [None, "", " \n", *NOT_OBJECTS]
     sent = [(body, "alert_webhook") for body in [*PAYLOADS, *PAYLOADS[14:19], *bodies]]
     sent += [(json.dumps(alert("18"), indent=2).replace("\n", "\r\n"), "alert_webhook")]
     sent += [(body, "recruiting_webhook") for body in [*EVENTS, *bodies]]
-    sent += [({"id": None, "timestamp": "", "type": "t"}, "app_webhook"), ({"ID": 1}, "app_webhook")]
-    sent += [(None, "app_webhook"), ({"x": 1}, "other"), ("[]", "other"), (alert(), "Alert_Webhook")]
+    app_bodies = [{"id": None, "timestamp": "", "type": "t"}, {"ID": 1}, None]
+    sent += [(body, "app_webhook") for body in app_bodies]
+    sent += [({"x": 1}, "other"), ("[]", "other"), (alert(), "Alert_Webhook")]
     rows = [request(number, body, source) for number, (body, source) in enumerate(sent)]
     return rows + rows[::4]
 
@@ -93,7 +99,8 @@ def bucket_objects() -> list[dict]:
         staged(),
         staged(),
         staged(device_name=" ", alert_type="é" * 300, organization_id=81, network_tags=["a", "é"]),
-        staged(condition_id="", trigger_sensor_value="19.5", started_alerting="false", payload=None),
+        staged(condition_id="", trigger_sensor_value="19.5", started_alerting="false"),
+        staged(payload=None),
         staged(condition_id="x", trigger_sensor_value="NaN", started_alerting=1, payload="text"),
         staged(occurred_at="2025-12-15", sent_at=17, trigger_ts=[1], trigger_node_id=2**63),
         staged(device_name=ABSENT, Device_Name="case", payload=ABSENT, alert_config_id=1.5),
@@ -101,7 +108,8 @@ def bucket_objects() -> list[dict]:
         {},
     ]
     latin = '{"device_name": "é"}\n'.encode("latin-1")
-    packed = gzip.compress(as_lines(*lines, "", "cut {"))
+    packed = pack(as_lines(*lines, "", "cut {"))
+    indented = [json.dumps(payload, indent=2).encode() for payload in PAYLOADS]
     gap = [
         _application(1, "2025-12-06T10:00:00Z", status="held"),
         _application(70, "2025-12-06T10:00:00Z", status="old", applied_at="2025-12-06T09:00:00Z"),
@@ -117,7 +125,7 @@ def bucket_objects() -> list[dict]:
     return [
         stored_file("webhook-data/a/wrapped.json", as_lines("", *map(envelope, PAYLOADS))),
         stored_file("webhook-data/a/Bare é.json", as_lines(*PAYLOADS, " ", end="\r\n")),
-        stored_file("webhook-data/b/odd.json", as_lines(*NOT_OBJECTS, envelope([1]), envelope(None))),
+        stored_file("webhook-data/b/odd", as_lines(*NOT_OBJECTS, envelope([1]), envelope(None))),
         stored_file("webhook-data/b/unended.json.gz", as_text(alert(alertType=" x ")).encode()),
         stored_file("webhook-data/b/latin.json", as_lines(alert()) + latin),
         stored_file("webhook-data/b/empty.json", b""),
@@ -130,13 +138,13 @@ def bucket_objects() -> list[dict]:
         stored_file("copy-job/d.json", b"", at(13)),
         stored_file("copy-job/e.json", as_lines("old {"), at(11, 23, 59, 59, 999999)),
         stored_file("backup/a.gz", packed),
-        stored_file("backup/two-members.gz", gzip.compress(as_lines(staged())) * 2),
+        stored_file("backup/two-members.gz", pack(as_lines(staged())) * 2),
         stored_file("backup/cut.gz", packed[:-5]),
-        stored_file("backup/latin.gz", gzip.compress(as_lines(staged()) + latin)),
+        stored_file("backup/latin.gz", pack(as_lines(staged()) + latin)),
         stored_file("backup/plain.gz", as_lines(staged())),
         stored_file("backup/empty.gz", b""),
-        *(stored_file(f"raw/{n}.json", json.dumps(p, indent=2).encode()) for n, p in enumerate(PAYLOADS)),
-        stored_file("raw/numbers.json", b'{"a": 1.0, "b": 1e2, "c": -0, "d": 100.00, "version": 1}'),
+        *(stored_file(f"raw/{number}.json", content) for number, content in enumerate(indented)),
+        stored_file("raw/numbers", b'{"a": 1.0, "b": 1e2, "c": -0, "d": 100.00, "version": 1}'),
         stored_file("raw/0-list.json", b"[1]"),
         stored_file("raw/0-latin.json", latin),
         stored_file("recruiting-data/2025/12/05/00/a.json", as_lines(*gap, "cut {")),
@@ -158,11 +166,11 @@ def delivery_records() -> list[dict]:
         as_lines(envelope(alert()), "not json"),
         json.dumps(envelope(alert(n=10**30)), indent=1).encode(),
         b" { } ",
-        gzip.compress(line),
-        gzip.compress(line * 2 + b"[1]"),
-        gzip.compress(line)[:-4],
-        gzip.compress(b""),
-        gzip.compress('{"a": "é"}'.encode("latin-1")),
+        pack(line),
+        pack(line * 2 + b"[1]"),
+        pack(line)[:-4],
+        pack(b""),
+        pack('{"a": "é"}'.encode("latin-1")),
         '{"a": "é"}\n'.encode("latin-1"),
         b"\xef\xbb\xbf{}",
         b" \n\t",
@@ -327,12 +335,14 @@ def service_metrics() -> list[dict]:
         for place, time in enumerate(times)
         for value in (place + 0.1, place * 3.0, None)
     ]
-    hours = [at(12, 17, 59), at(12, 18), at(13, 18), at(13, 18, 30), at(14, 2), at(14, 3), at(19, 18)]
+    hours = [at(12, 17, 59), at(12, 18), at(13, 18), at(13, 18, 30), at(14, 2)]
     for name, load in (("calm", 1.0), ("busy", 50.0)):
-        rows += [sample("warehouse", "DatabaseConnections", t, load + t.minute, name) for t in hours]
-        rows += [sample("warehouse", "CPUUtilization", t, load, name) for t in (*hours[:5], at(15))]
+        for time in (*hours, at(14, 3), at(19, 18)):
+            rows.append(sample("warehouse", "DatabaseConnections", time, load + time.minute, name))
+        rows += [sample("warehouse", "CPUUtilization", t, load, name) for t in (*hours, at(15))]
     rows += [sample("warehouse", "NetworkReceiveThroughput", at(15, 7), 2.0**21, "calm")]
-    rows += [sample("delivery", "Other", CLOCKS_FORWARD, 1.0, "y"), sample("function", "", at(1), None, "z")]
+    rows += [sample("delivery", "Other", CLOCKS_FORWARD, 1.0, "y")]
+    rows += [sample("function", "", at(1), None, "z")]
     return rows + rows[::7]
 
 

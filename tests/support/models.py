@@ -338,6 +338,9 @@ def delivery_transform_records(rows: Rows, folder: Path) -> None:
     assert_same_rows([read_line(row) if row["result"] == "Ok" else row for row in rows], expected)
 
 
+delivery_transform_stream = delivery_transform_records
+
+
 def delivery_decode_any(rows: Rows, folder: Path) -> None:
     def without_time(value: object) -> str | None:
         return canonical(value | {"processed_at": ""} if isinstance(value, dict) else value)

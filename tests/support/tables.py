@@ -3,16 +3,13 @@
 import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from importlib import import_module
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.registry import all_jobs
 from landfall.schemas import INPUT_TABLES
 
 Rows = list[dict]
@@ -21,8 +18,11 @@ Rows = list[dict]
 def add_file(folder: Path, name: str, rows: Sequence[dict]) -> None:
     """Add a file to an input table. Columns that a row doesn't name are null."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never meets half a file.
+    hidden = folder / f"{name}.parquet" / "_writing"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, hidden)
+    hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> Path:
@@ -40,19 +40,6 @@ def rows_of(result: DataFrame) -> Rows:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
-def expected_sql(job_name: str) -> str | None:
-    area = all_jobs()[job_name].__module__.removesuffix(".jobs")
-    return getattr(import_module(f"{area}.expected"), job_name.upper(), None)
-
-
-def run_sql(sql: str, folder: Path) -> pa.Table:
-    with duckdb.connect(config={"threads": 2}) as database:
-        for name in INPUT_TABLES:
-            path = folder / f"{name}.parquet"
-            database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
-        return pa.table(database.sql(sql))
-
-
 def _is_same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-9)

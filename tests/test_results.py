@@ -1,13 +1,12 @@
 """Every job against its SQL or its Python model: on sample data, awkward rows and no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.registry import all_jobs
-from tests.support import awkward, models
-from tests.support.tables import assert_same_rows, expected_sql, rows_of, run_sql, write_tables
+from tests.support import awkward
+from tests.support.expectations import assert_expected_rows
+from tests.support.tables import rows_of, write_tables
 
 JOBS = all_jobs()
 
@@ -21,26 +20,17 @@ def folder(request, sample_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folder):
-    """The selected jobs, started side by side because each one leaves most cores idle."""
-
+def results(spark, folder, start_ahead):
     def run(name):
         result = JOBS[name](spark, str(folder))
         return result.schema, rows_of(result)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    return start_ahead(test_job_gives_the_expected_rows, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_the_expected_rows(name, folder, results):
     schema, rows = results[name].result()
-    if sql := expected_sql(name):
-        expected = run_sql(sql, folder)
-        assert schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
-        assert_same_rows(rows, expected.to_pylist())
-    else:
-        getattr(models, name)(rows, folder)
+    if expected_schema := assert_expected_rows(name, rows, folder):
+        expected = from_arrow_schema(expected_schema, prefer_timestamp_ntz=True)
+        assert schema.simpleString() == expected.simpleString()
