@@ -28,9 +28,7 @@ _PARSERS = {datetime: _utc_time, date: date.fromisoformat}
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("settings")
     group.add_argument("--work-dir", help="shared folder for tables, checkpoints and reports")
-    group.add_argument(
-        "--now", type=_utc_time, default=utc_clock(), help="give a stopped run's time to finish it"
-    )
+    group.add_argument("--now", type=_utc_time, default=utc_clock(), help="default: the clock")
     group.add_argument("--cutover", type=date.fromisoformat, default=DEFAULTS.cutover)
     group.add_argument("--environment", default=DEFAULTS.environment)
     group.add_argument("--catalog-schema", help="schema for registered tables and views")
@@ -39,7 +37,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     )
     group.add_argument("--continuous", action="store_true", help="keep a stream running")
     group.add_argument("--trigger-seconds", type=int, help="pace of a continuous stream")
-    group.add_argument("--max-batch-bytes", type=int, default=DEFAULTS.max_batch_bytes)
+    group.add_argument("--max-batch-bytes", type=int, help="input of a micro-batch, at most")
 
 
 def _settings(given: argparse.Namespace) -> Settings:

@@ -3,8 +3,8 @@
 import secrets
 from collections.abc import Mapping
 
-from landfall.functions.sql import Sql, literal, struct
-from landfall.functions.text import matches, occurrences, strip_blanks
+from landfall.functions.sql import Sql, let, literal, struct
+from landfall.functions.text import first_group, matches, strip_blanks, without_line_breaks
 from landfall.functions.variants import read_as
 
 ANY_OBJECT = "struct<>"
@@ -16,8 +16,8 @@ _STRICT_SYNTAX = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'damage')"""
-_ASCII_ESCAPE = r"\\u00[4-7]"
-_WITH_COMMA = r"{0}\s*,|,\s*{0}|{0}"
+_ESCAPED_LETTER = r"\\u00[4-7]"
+_HAS_MEMBER = r'\A\{\s*"'
 _LOSSLESS_OUTPUT = r"""map(
     'ignoreNullFields', 'false',
     'timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS\'Z\'')"""
@@ -66,11 +66,11 @@ def object_keys(text: Sql) -> Sql:
 
 def on_one_line(json_text: Sql) -> Sql:
     """Valid JSON without line breaks. They only occur between tokens, so no value changes."""
-    return strip_blanks(rf"replace(replace({json_text}, '\n'), '\r')")
+    return f"trim({without_line_breaks(json_text)})"
 
 
 def _unclosed_object(values: Mapping[str, Sql]) -> Sql:
-    return f"btrim(to_json({struct(**values)}, {_LOSSLESS_OUTPUT}), '}}')"
+    return first_group(f"to_json({struct(**values)}, {_LOSSLESS_OUTPUT})", r"(?s)(.*)\}")
 
 
 def json_object(values: Mapping[str, Sql], **documents: Sql) -> Sql:
@@ -91,15 +91,19 @@ def without_string(object_text: Sql, key: str) -> Sql:
     might do so in escapes, is the object rebuilt.
     """
     member = rf'"{key}"\s*:\s*"(?:[^"\\]++|\\.)*+"'
-    cut = f"regexp_replace({object_text}, {literal(_WITH_COMMA.format(member))}, '')"
-    is_plain = f"{occurrences(object_text, key)} = 1 AND NOT {matches(object_text, _ASCII_ESCAPE)}"
-    return f"IF({is_plain}, {cut}, {_rebuilt_without(object_text, key)})"
+    before_another, as_last = rf"{member}\s*,", rf"(?:,\s*)?{member}"
+    return f"""CASE
+        WHEN regexp_count({object_text}, '{key}') != 1 OR {matches(object_text, _ESCAPED_LETTER)}
+            THEN {_rebuilt_without(object_text, key)}
+        WHEN {matches(object_text, before_another)}
+            THEN regexp_replace({object_text}, {literal(before_another)}, '')
+        ELSE regexp_replace({object_text}, {literal(as_last)}, '') END"""
 
 
 def with_member(object_text: Sql, key: str, value: Sql) -> Sql:
     """A JSON object on one line, with a top-level key added or replaced."""
     has_key = f"array_contains(json_object_keys({object_text}), {literal(key)})"
     others = f"IF({has_key}, {_rebuilt_without(object_text, key)}, {on_one_line(object_text)})"
-    before_first_key = literal(r'\A(?=\s*")')
-    continued = f"regexp_replace(substring({others}, 2), {before_first_key}, ',')"
-    return f"concat({_unclosed_object({key: value})}, {continued})"
+    comma = f"IF({matches('_others', _HAS_MEMBER)}, ',', '')"
+    joined = f"concat({_unclosed_object({key: value})}, {comma}, substring(_others, 2))"
+    return let("_others", strip_blanks(others), joined)

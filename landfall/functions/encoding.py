@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from landfall.functions.sql import Sql, let
+from landfall.functions.text import without_line_breaks
 
 
 def from_base64(text: Sql) -> Sql:
     """The bytes of padded base64, ignoring white space."""
     unspaced = rf"regexp_replace({text}, r'\s', '')"
-    if_padded = f"IF(length(_bytes) % 3 = 0 OR contains({text}, '='), _bytes, NULL)"
-    return let("_bytes", f"try_to_binary({unspaced}, 'base64')", if_padded)
+    if_padded = "IF(octet_length(_code) % 4 = 0, try_to_binary(_code, 'base64'), NULL)"
+    return let("_code", unspaced, if_padded)
 
 
 def to_base64(text: Sql) -> Sql:
     """UTF-8 text as base64 without line breaks."""
-    return rf"replace(base64(binary({text})), '\r\n')"
+    return without_line_breaks(f"base64(binary({text}))")
 
 
 def utf8_text(data: Sql) -> Sql:

@@ -23,8 +23,7 @@ _STEP = re.compile(r"[^.\[]+|\[0\]")
 # Read as a string, a list, an object or a number in E notation can't be told from a string
 # that only looks like one. Those few values are looked up again as variants, which cost more.
 _NESTED_OR_EXPONENT = r"\A(?:[\[{]|-?\d\.\d+E)"
-_NESTED = r"\A[\[{]"
-_STRING_LIKE_NESTED = r'"(?:[\[{]|\\u00[57][bB])'
+_STRING_LIKE_OBJECT = r'"(?:\{|\\u007[bB])'
 
 
 @dataclass(frozen=True)
@@ -76,8 +75,8 @@ def json(path: str) -> Field:
     """A value of any kind as compact JSON; null if it is absent or null."""
 
     def convert(found: Found) -> Sql:
-        is_nested = matches(found.value, _NESTED)
-        is_sure = f"{is_nested} AND NOT {matches(found.document, _STRING_LIKE_NESTED)}"
+        may_be_string = matches(found.document, _STRING_LIKE_OBJECT)
+        is_sure = f"startswith({found.value}, '{{') AND NOT {may_be_string}"
         exact = f"to_json({found.as_variant()})"
         return f"IF(isnull({found.value}) OR {is_sure}, {found.value}, {exact})"
 

@@ -20,7 +20,13 @@ def is_blank(text: Sql) -> Sql:
 
 
 def strip_blanks(text: Sql) -> Sql:
-    return f"btrim({text}, '{_BLANKS}')"
+    """Like ``btrim`` with the blank characters, which is several times slower on long text."""
+    return first_group(text, rf"(?s)\A[{_BLANKS}]*+((?:.*[^{_BLANKS}])?)")
+
+
+def without_line_breaks(text: Sql) -> Sql:
+    """Text without CR and LF. Splitting finds them much faster than ``replace`` does."""
+    return rf"array_join(split(array_join(split({text}, '\n'), ''), '\r'), '')"
 
 
 def fit_text(text: Sql, length: int) -> Sql:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from landfall.functions.leaves import snake_case
-from landfall.functions.sql import literal, literals, quoted
-from landfall.schemas import LOAD_COLUMN, TEXT, TEXTS, layout
+from landfall.functions.sql import literal, literals, quoted, struct
+from landfall.schemas import LOAD_COLUMN, TEXT, layout
 
 MAX_WIDE_COLUMNS = 1000
 
-# Beside its columns, a wide row lists the keys it came with and holds those without a column.
-WIDE_BOOKKEEPING = layout(_keys=TEXTS, _overflow=MapType(TEXT, TEXT))
+# What the columns of a wide row can't show: keys without a column, and keys sent with a null.
+WIDE_BOOKKEEPING = layout(_rest=MapType(TEXT, TEXT))
 _RESERVED_NAMES = ("", *WIDE_BOOKKEEPING.names, *LOAD_COLUMN.names)
 
 
@@ -69,28 +69,24 @@ def widen(rows: DataFrame, entries: str, columns: Sequence[str]) -> DataFrame:
     has_column = f"_key IN ({literals(columns)})" if columns else "false"
     return rows.selectExpr(
         *others,
-        f"map_keys({entries})",
-        f"map_filter({entries}, (_key, _value) -> NOT {has_column})",
+        f"map_filter({entries}, (_key, _value) -> _value IS NULL OR NOT {has_column})",
         *(f"try_element_at({entries}, {literal(name)})" for name in columns),
-    ).toDF(*others, *WIDE_BOOKKEEPING.names, *columns)
+    ).toDF(*others, "_rest", *columns)
 
 
 def wide_columns(wide: StructType) -> list[str]:
     """The columns that :func:`widen` made from keys."""
-    return wide.names[wide.names.index("_overflow") + 1 :]
+    return wide.names[wide.names.index("_rest") + 1 :]
 
 
 def cells(wide: DataFrame) -> DataFrame:
     """A ``column_name`` and ``value`` for each key that a row of :func:`widen` came with."""
-    others = wide.columns[: wide.columns.index("_keys")]
+    others = wide.columns[: wide.columns.index("_rest")]
     columns = wide_columns(wide.schema)
     # The names come from the data, so the columns are addressed by position.
     plain = [f"_column{place}" for place in range(len(columns))]
-    places = [f"{literal(name)}, {place}" for place, name in enumerate(columns)]
-    in_column = f"get(_values, map({', '.join(places)})[column_name])" if columns else "NULL"
-    return (
-        wide.toDF(*others, *WIDE_BOOKKEEPING.names, *plain)
-        .selectExpr(*others, "_keys", "_overflow", f"array({', '.join(plain)}) AS _values")
-        .selectExpr("*", "explode(_keys) AS column_name")
-        .selectExpr(*others, "column_name", f"coalesce({in_column}, _overflow[column_name]) value")
+    pairs = ", ".join(struct(key=literal(name), value=it) for name, it in zip(columns, plain))
+    filled = f"filter(array({pairs}), _cell -> _cell.value IS NOT NULL)" if columns else "array()"
+    return wide.toDF(*others, "_rest", *plain).selectExpr(
+        *others, f"inline(concat({filled}, map_entries(_rest))) AS (column_name, value)"
     )

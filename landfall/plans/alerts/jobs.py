@@ -64,7 +64,7 @@ def alert_backup_load(
     work, inputs = Workspace(spark, "alert_backup_load", settings), Inputs(spark, data_dir)
     files = loads.unloaded(inputs.objects(BACKUP_FOLDER), work)
     checked = staging.staged_alerts(inputs.lines(files.withColumn("content", gunzip("content"))))
-    loads.load(checked, work, initial=inputs.table("network_alerts"))
+    loads.load(checked, work, initial=inputs.spread_table("network_alerts"))
     table = alert_table(work)
     added = work.own_rows(table, LINE_ORIGIN).selectExpr(
         "object_key",
@@ -89,10 +89,10 @@ def alert_table_reload(
     """Rebuild the alert table from the staged files, as after a faulty load, and check it."""
     work, inputs = Workspace(spark, "alert_table_reload", settings), Inputs(spark, data_dir)
     checked = fit_to_table(staging.staged_alerts(inputs.lines(inputs.objects(STAGING_FOLDER))))
-    loads.load(checked, work, replace=True, initial=inputs.table("network_alerts"))
+    loads.load(checked, work, replace=True, initial=inputs.spread_table("network_alerts"))
     table = alert_table(work)
     check = reports.load_check(table.read())
-    compared = with_row_count(check, "rows_removed", table.read(before=work.label))
+    compared = with_row_count(check, "rows_removed", table.read(before=work.run))
     return compared.selectExpr("rows_removed", *check.columns)
 
 
@@ -101,9 +101,9 @@ def alert_field_backfill(
 ) -> DataFrame:
     """Fill in alerts that were stored with their raw payload only; returns the whole table."""
     work = Workspace(spark, "alert_field_backfill", settings)
-    table = alert_table(work).create_from(_alerts(spark, data_dir))
+    table = alert_table(work).create_from(Inputs(spark, data_dir).spread_table("network_alerts"))
     work.report("repair", **loads.repair_fields(work))
-    repaired = f"{loaded_by(work.label)} AS repaired"
+    repaired = f"{loaded_by(work.run)} AS repaired"
     return table.read(extra=LOAD_COLUMN).selectExpr("id", repaired, *SHOWN_PAYLOAD_COLUMNS)
 
 

@@ -41,7 +41,7 @@ def record_errors(checked: DataFrame, work: Workspace, label: str) -> None:
 
 def unloaded(objects: DataFrame, work: Workspace) -> DataFrame:
     """The files from which no earlier run has put rows into the alert table."""
-    return alert_table(work).unseen(objects, ["object_key"], before=work.label)
+    return alert_table(work).unseen(objects, ["object_key"])
 
 
 def store(checked: DataFrame, work: Workspace, label: str, replace: bool = False) -> dict[str, int]:
@@ -53,12 +53,14 @@ def store(checked: DataFrame, work: Workspace, label: str, replace: bool = False
     table = alert_table(work)
     write = table.replace if replace else table.append
     alerts = checked.where("is_alert").selectExpr(*STAGED.names, "payload_json", *LINE_ORIGIN.names)
-    *_, counts = together(
+    numbered, counts, _ = together(
         work.spark,
-        lambda: write(as_new_rows(alerts, table), label),
-        lambda: record_errors(checked, work, label),
+        lambda: as_new_rows(alerts, table),
         lambda: totals(checked, **_COUNTS),
+        lambda: record_errors(checked, work, label),
     )
+    # Its alerts mark a file as loaded, so they come last.
+    write(numbered, label)
     return counts
 
 
@@ -108,7 +110,7 @@ def refilled(alerts: DataFrame) -> DataFrame:
 def repair_fields(work: Workspace) -> dict[str, int]:
     """Refill the unfilled rows of the stored table. Only these rows are written again."""
     table = alert_table(work)
-    candidates = unfilled(table.read(before=work.label, extra=LINE_ORIGIN))
+    candidates = unfilled(table.read(extra=LINE_ORIGIN))
 
     def repair() -> int:
         return table.scan([table.upsert(refilled(candidates), work.label)]).count()

@@ -16,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.functions.sql import literal, named
 from landfall.functions.text import first_group
-from landfall.schemas import BIGINT, TEXT, layout
+from landfall.functions.times import utc_now
+from landfall.schemas import BIGINT, TEXT, layout, pick
+from landfall.sources.tables import StoredTable
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COPIES = layout(source_key=TEXT, dest_key=TEXT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
 # A task spends its time waiting for a remote store, so it keeps this many files under way.
 REMOTE_COPIES_AT_ONCE = 16
+# The file systems that Arrow has a client for.
+_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 # A part of a key that is empty or only dots could lead out of the root, so it gets a "%" in
 # front. So does a part that looks as if it had got one, which keeps different keys apart.
 _UNUSABLE_NAME = re.compile(r"/(?=%*\.{0,2}(?:/|\Z))")
@@ -53,6 +57,29 @@ def moved_keys(objects: DataFrame, source_folder: str, dest_folder: str) -> Data
     return objects.selectExpr("object_key AS source_key", f"{dest_key} AS dest_key", "content")
 
 
+def pack_files(objects: DataFrame, store: StoredTable, label: str) -> DataFrame:
+    """Store the files as rows of a table of objects, and give :data:`COPIES` of all it holds.
+
+    This suits files that are too many and too small to be worth a request each.
+    """
+    rows = objects.selectExpr(
+        "dest_key AS object_key", f"{utc_now()} AS last_modified", "content", "source_key"
+    )
+    store.append_missing(rows, label, ["object_key"])
+    return store.read(extra=pick(COPIES, "source_key")).selectExpr(
+        "source_key",
+        "object_key AS dest_key",
+        "bigint(length(content)) AS size_bytes",
+        "sha2(content, 256) AS sha256",
+        "string(NULL) AS error",
+    )
+
+
+def takes_single_files(root_uri: str) -> bool:
+    """Whether :func:`write_files` can reach a store."""
+    return root_uri.split(":")[0] in _ARROW_SCHEMES
+
+
 def _read(files: FileSystem, path: str) -> bytes:
     try:
         with files.open_input_file(path) as stored:

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions import fields
 from landfall.functions.documents import json_object
-from landfall.functions.sql import literals
-from landfall.operators.evaluation import cached, together, totals
+from landfall.functions.sql import literal, literals
+from landfall.operators.evaluation import cached, together, totals, with_columns
 from landfall.operators.joins import missing_from
 from landfall.operators.profile import field_kinds
 from landfall.plans.archive import files, profiles
 from landfall.plans.archive.payloads import ARCHIVE_FOLDER, payload_keys
+from landfall.schemas import BUCKET_OBJECTS, TEXT, layout
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import OBJECTS, Inputs
 from landfall.sources.folders import Folder
 from landfall.sources.objects import non_empty
+from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
 RAW_FOLDER = "raw"
 COPY_FOLDER = "historical"
 
+_STORE = layout(store=TEXT)
+
 
 def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
@@ -36,21 +40,28 @@ def history_archive_copy(
     settings: Settings = DEFAULTS,
     *,
     destination: str | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Copy the archive's files unchanged into ``historical/`` of another store.
 
     Returns size and digest of each copy as read back. A file that fails is recorded, and the
-    next run tries it again. The default destination is ``store`` in the work folder.
+    next run tries it again. The default destination is ``store`` in the work folder. If
+    ``packed``, or where only Spark can reach the store, the files become rows of a table there.
     """
     work, inputs = Workspace(spark, "history_archive_copy", settings), Inputs(spark, data_dir)
     root = Folder(spark, destination or work.folder.child("store")).uri
     manifest = work.table("archive_copies", files.COPIES, key=["source_key"])
     archive = inputs.spread(non_empty(inputs.objects(ARCHIVE_FOLDER)), OBJECTS)
-    done = manifest.read(before=work.label).where("error IS NULL")
     wanted = files.moved_keys(archive, ARCHIVE_FOLDER, COPY_FOLDER)
-    outcomes = files.write_files(missing_from(wanted, done, ["source_key"]), root)
-    tried = manifest.scan([manifest.upsert(outcomes, work.label)])
-    work.report("copy", **totals(tried, copied="count(sha256)", errors="count(error)"))
+    done = manifest.read(extra=_STORE).where(f"error IS NULL AND store = {literal(root)}")
+    if packed or not files.takes_single_files(root):
+        held = files.pack_files(wanted, StoredTable(spark, root, BUCKET_OBJECTS), work.label)
+        outcomes = missing_from(held, done, ["source_key"])
+    else:
+        outcomes = files.write_files(missing_from(wanted, done, ["source_key"]), root)
+    load = manifest.upsert(with_columns(outcomes, store=literal(root)), work.label)
+    counts = totals(manifest.scan([load]), copied="count(sha256)", errors="count(error)")
+    work.report("copy", **counts)
     return manifest.read().where("error IS NULL").drop("error")
 
 

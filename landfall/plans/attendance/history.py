@@ -78,7 +78,7 @@ def merge_landed(landed: DataFrame, work: Workspace) -> dict[str, int]:
     Only the ids that change are written. Returns the numbers of updated and inserted rows.
     """
     table = history_table(work)
-    stored = table.read(before=work.label)
+    stored = table.read()
     newer = effective_changes(newest_states(with_parsed_times(landed)), stored, "id", "modifiedon")
     with cached(landed_to_history(newer, keep=["is_known"])) as changes:
         load = table.upsert(merged_rows(changes, stored, "id", "modifiedon"), work.label)
@@ -95,7 +95,7 @@ def periods(states: DataFrame) -> DataFrame:
 def apply_versions(landed: DataFrame, work: Workspace) -> None:
     """Add landed versions to the stored ones. Only their ids get their periods cut anew."""
     table = version_table(work)
-    stored = table.read(before=work.label).withColumnRenamed("valid_from", "modifiedon")
+    stored = table.read().withColumnRenamed("valid_from", "modifiedon")
     affected = present_in(stored.selectExpr(*STATES.names), landed, ["id"])
     table.upsert(periods(affected.union(landed_states(landed))), work.label)
 
@@ -127,11 +127,12 @@ def changes_after(landed: DataFrame, processed_until: datetime) -> DataFrame:
 def publish_changes(landed: DataFrame, work: Workspace, start: datetime) -> DataFrame:
     """Store the changes since the last run (or since ``start``), then move the bookmark on."""
     bookmarks = feed_bookmarks(work)
-    earlier = bookmarks.live_loads(before=work.label)
+    earlier = bookmarks.live_loads(before=work.run)
     since = bookmarks.scan(earlier[-1:]).first().processed_until if earlier else start
     changes = changes_after(landed, since)
     feed = work.table("attendance_changes", changes.schema)
-    published = feed.scan([feed.append_missing(changes, work.label, ["id", "modifiedon"])])
+    feed.append_missing(changes, work.label, ["id", "modifiedon"])
+    published = feed.scan(feed.loads(work.run))
     newest = f"greatest(max(committed_at), {literal(since)}) AS processed_until"
     bookmarks.append(published.selectExpr(newest), work.label)
     return published

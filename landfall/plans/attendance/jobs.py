@@ -25,27 +25,27 @@ PROFILED_TABLES = (HISTORY, LANDED, TYPED, "attendance_archive")
 
 def _all_states(inputs: Inputs) -> DataFrame:
     older = history.history_states(inputs.table(HISTORY))
-    return older.union(history.landed_states(inputs.to_parse(LANDED)))
+    return older.union(history.landed_states(inputs.spread_table(LANDED)))
 
 
 def _with_new_rows_marked(table: StoredTable, work: Workspace) -> DataFrame:
     rows = table.read(extra=LOAD_COLUMN)
-    return rows.selectExpr("* EXCEPT (load)", f"{loaded_by(work.label)} AS is_new")
+    return rows.selectExpr("* EXCEPT (load)", f"{loaded_by(work.run)} AS is_new")
 
 
 def attendance_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the paging of each pull, to see on which page it ends and for what reason."""
-    return pulls.page_walk(Inputs(spark, data_dir).to_parse(PAGES))
+    return pulls.page_walk(Inputs(spark, data_dir).spread_table(PAGES))
 
 
 def attendance_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each pull fetched with the announced total, to find pulls that lost records."""
-    return pulls.completeness(Inputs(spark, data_dir).to_parse(PAGES))
+    return pulls.completeness(Inputs(spark, data_dir).spread_table(PAGES))
 
 
 def attendance_fetched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's records by date, to see how far back the service really answers."""
-    return pulls.date_histogram(Inputs(spark, data_dir).to_parse(PAGES))
+    return pulls.date_histogram(Inputs(spark, data_dir).spread_table(PAGES))
 
 
 def attendance_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def attendance_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fetch run's outcome by school, and how many of its records are new."""
     inputs = Inputs(spark, data_dir)
-    records = pulls.record_dates(inputs.to_parse(PAGES))
+    records = pulls.record_dates(inputs.spread_table(PAGES))
     return pulls.run_outcomes(pulls.pull_days(records, inputs.table(LANDED)))
 
 
@@ -96,7 +96,7 @@ def attendance_warehouse_load(
         lambda: warehouse.registered_landing(inputs.table(LANDED), work),
     )
     chosen = warehouse.of_partition(landed, day) if day else landed
-    new = warehouse.new_in_first_partition(chosen, table.read(before=work.label))
+    new = warehouse.new_in_first_partition(chosen, table.read())
     added = table.scan([table.append(new, work.label)])
     per_day = sorted(added.groupBy(*DAY_PARTITION.names).count().collect())
     rows = {f"{year}-{month:02d}-{of_month:02d}": count for year, month, of_month, count in per_day}
@@ -121,7 +121,7 @@ def attendance_daily_end_to_end(
     work.report("landing", failed_pulls=failed_pulls)
     warehouse.load_fetched(landing.landed_records(work), work)
 
-    typed, is_new = table.read(extra=LOAD_COLUMN), loaded_by(work.label)
+    typed, is_new = table.read(extra=LOAD_COLUMN), loaded_by(work.run)
     review = checks.day_review(typed, settings.cutover, settings.today, is_new)
     review = work.keep("attendance_days", review)
     missing = review.where("is_missing").collect()
@@ -135,7 +135,7 @@ def attendance_history_copy(
     """Move the past into the typed table, once; returns the copied rows and the new size."""
     work, inputs = Workspace(spark, "attendance_history_copy", settings), Inputs(spark, data_dir)
     table = warehouse.typed_table(work).create_from(inputs.table(TYPED))
-    past = inputs.to_parse(HISTORY).where(f"date < {literal(settings.today)}")
+    past = inputs.spread_table(HISTORY).where(f"date < {literal(settings.today)}")
     copied = table.scan([table.append(history_to_typed(past), "history-copy")])
     return with_row_count(copied, "total_rows", table.read())
 
@@ -162,7 +162,7 @@ def attendance_complete_view(
     else:
         kind, name = "TEMPORARY VIEW", quoted(view)
         sources = {table: quoted(f"{view}_{table}") for table in (HISTORY, TYPED)}
-        inputs.to_parse(HISTORY).createOrReplaceTempView(sources[HISTORY])
+        inputs.spread_table(HISTORY).createOrReplaceTempView(sources[HISTORY])
         inputs.table(TYPED).createOrReplaceTempView(sources[TYPED])
     query = warehouse.complete_view(sources[HISTORY], sources[TYPED], settings.cutover)
     spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
@@ -177,9 +177,9 @@ def attendance_merge_latest(
     Returns the whole table, with what the merge did to each row.
     """
     work, inputs = Workspace(spark, "attendance_merge_latest", settings), Inputs(spark, data_dir)
-    table = history.history_table(work).create_from(inputs.table(HISTORY))
+    table = history.history_table(work).create_from(inputs.spread_table(HISTORY))
     work.report("merge", **history.merge_landed(inputs.table(LANDED), work))
-    action = f"IF({loaded_by(work.label)}, action, 'kept') AS action"
+    action = f"IF({loaded_by(work.run)}, action, 'kept') AS action"
     merged = table.read(extra=layout(history.MERGE_ACTION, LOAD_COLUMN))
     return merged.selectExpr("id", *history.TRACKED, "modifiedon", action)
 

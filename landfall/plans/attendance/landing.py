@@ -1,5 +1,7 @@
 """Land fetched records in ``year=/month=/day=`` folders, and keep aside what can't land."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from landfall.functions.sql import named
@@ -19,24 +21,18 @@ _IS_RECORD = "record_no IS NOT NULL"
 _IS_DATED = "year IS NOT NULL"
 
 
-def _day_folders(work: Workspace, name: str, file_format: str) -> StoredTable:
-    return work.table(
-        name,
-        FLAT_TEXT,
-        partition_by=DAY_FOLDERS.names,
-        sort_by=RECORD_ORIGIN.names,
-        file_format=file_format,
-        options={"maxRecordsPerFile": RECORDS_PER_FILE},
-    )
+def _day_folders(work: Workspace, name: str, **storage: Any) -> StoredTable:
+    options = {"maxRecordsPerFile": RECORDS_PER_FILE}
+    return work.table(name, FLAT_TEXT, partition_by=DAY_FOLDERS.names, options=options, **storage)
 
 
 def landed_records(work: Workspace) -> StoredTable:
-    return _day_folders(work, "landed_records", "parquet")
+    return _day_folders(work, "landed_records", sort_by=RECORD_ORIGIN.names)
 
 
 def landed_json(work: Workspace) -> StoredTable:
     """A copy of the landed records, under its own root so that no reader meets two formats."""
-    return _day_folders(work, "landed_records_json", "json")
+    return _day_folders(work, "landed_records_json", file_format="json", regroup=False)
 
 
 def rejected_records(work: Workspace) -> StoredTable:
@@ -83,7 +79,7 @@ def land_new_days(pages: DataFrame, landed: DataFrame, work: Workspace) -> dict[
     ``landed`` holds ``schoolid`` and ``date`` of records that were landed elsewhere. Returns
     the number of schools in each outcome, and of new and skipped records.
     """
-    own = landed_records(work).read(before=work.label).selectExpr("school_id", "date")
+    own = landed_records(work).read().selectExpr("school_id", "date")
     known = landed.selectExpr("schoolid", "date").union(own)
     with cached(flat_records(pages)) as flat, cached(pulls.pull_days(flat, known)) as days:
         failed = days.where("NOT is_readable")
@@ -120,7 +116,7 @@ def land_pending_schools(pages: DataFrame, work: Workspace) -> dict[str, int]:
     Returns how many schools were pending, and how many of them are done now.
     """
     ledger = ledger_table(work)
-    pending = missing_from(pages, ledger.read(before=work.label), ["school_id"])
+    pending = missing_from(pages, ledger.read(), ["school_id"])
     with cached(pulls.pull_sizes(pending)) as sizes:
         schools = sizes.groupBy("school_id").agg(*named(is_done="bool_or(is_good)"))
         outcome = totals(schools, pending="count(*)", completed="count_if(is_done)")

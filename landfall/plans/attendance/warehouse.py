@@ -88,10 +88,10 @@ def new_as_first_fetched(records: DataFrame, typed: DataFrame) -> DataFrame:
 def load_fetched(landed: StoredTable, work: Workspace) -> None:
     """Add the new ids of the landings since the last one that was loaded, reading no others."""
     table = typed_table(work)
-    loaded = {load.label for load in table.live_loads(before=work.label)}
+    loaded = {load.label for load in table.live_loads()}
     pending = list(takewhile(lambda load: load.label not in loaded, reversed(landed.loads())))
     records = landed.scan(pending).where("record_id IS NOT NULL")
-    table.append(new_as_first_fetched(records, table.read(before=work.label)), work.label)
+    table.append(new_as_first_fetched(records, table.read()), work.label)
 
 
 def complete_view(history: Sql, typed: Sql, cutover: date) -> Sql:

@@ -20,7 +20,7 @@ def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _marked_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For jobs that keep little of the records, and so merge repeats only afterwards."""
-    return records.to_json_lines(Inputs(spark, data_dir).to_parse("delivery_records"))
+    return records.to_json_lines(Inputs(spark, data_dir).spread_table("delivery_records"))
 
 
 def delivery_transform_records(
@@ -102,7 +102,7 @@ def dead_letter_replay(
     errors.append_missing(failed.dropDuplicates(identity), work.label, identity)
 
     replayed = work.keep("replayed_records", records.diagnose(errors.read()))
-    lines = replayed.selectExpr(*RECORD_ORIGIN.names, "data", "explode(recovered) AS text")
+    lines = replayed.selectExpr(*RECORD_ORIGIN.names, "NULL AS data", "explode(recovered) AS text")
     recovered = records.to_lake_rows(lines).selectExpr(*LAKE_ROWS.names, *RECORD_ORIGIN.names)
     unresolved = work.table("unresolved_records", layout(DELIVERY_RECORDS, reason=TEXT))
     left_over = replayed.where("NOT resolved").selectExpr(*unresolved.schema.names)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from landfall.operators.evaluation import together
 from landfall.plans.delivery.records import FAILED, LAKE_ROWS, with_result
-from landfall.schemas import DELIVERY_RECORDS, TEXT, TIME, layout
+from landfall.schemas import BIGINT, DELIVERY_RECORDS, TEXT, TIME, layout
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
 RECORD_ORIGIN = layout(record_id=TEXT, arrived_at=TIME)
+TRANSFORMED = layout(RECORD_ORIGIN, batch_id=BIGINT, result=TEXT, data=TEXT)
 
 
 def lake_table(work: Workspace) -> StoredTable:
@@ -16,7 +17,7 @@ def lake_table(work: Workspace) -> StoredTable:
 
 
 def transformed_records(work: Workspace) -> StoredTable:
-    return work.table("transformed_records", layout(DELIVERY_RECORDS, result=TEXT))
+    return work.table("transformed_records", TRANSFORMED)
 
 
 def error_folder(work: Workspace) -> StoredTable:

@@ -47,7 +47,7 @@ def backfill_table(rows: DataFrame, name: str, work: Workspace, dry_run: bool) -
     """Report how one table differs from its source, then add the rows whose id it lacks."""
     tables = target_tables(work)
     source = of_table(rows.where(IS_SOURCE), name)
-    target = of_table(tables.read(before=work.label), name)
+    target = of_table(tables.read(), name)
     found = reconcile(source.union(target)).collect()
     state = found[0].asDict() if found else {"table_name": name, "missing_rows": 0}
     work.report("before", dry_run=dry_run, **state)
@@ -84,10 +84,10 @@ def backfill_plan(rows: DataFrame) -> DataFrame:
 def backfill_all(rows: DataFrame, work: Workspace) -> DataFrame:
     """Store the plan for each table, then backfill all that allow it in one write."""
     tables = target_tables(work)
-    source, target = rows.where(IS_SOURCE), tables.read(before=work.label)
-    plan = work.keep("recruiting_backfill_plan", backfill_plan(source.union(target)))
+    source, at_start = rows.where(IS_SOURCE), tables.read(before=work.run)
+    plan = work.keep("recruiting_backfill_plan", backfill_plan(source.union(at_start)))
     possible = plan.where("status = 'backfilled'")
-    tables.append(present_in(_missing(source, target), possible, ["table_name"]), work.label)
+    tables.append(present_in(_missing(source, tables.read()), possible, ["table_name"]), work.label)
     return plan
 
 
@@ -113,9 +113,9 @@ def latest_applications(lines: DataFrame) -> DataFrame:
 def recover_applications(lines: DataFrame, work: Workspace) -> DataFrame:
     """Add the applications that only the backup lines know, and return them."""
     tables = target_tables(work)
-    stored = of_table(tables.read(before=work.label), APPLICATIONS)
-    load = tables.append(missing_from(latest_applications(lines), stored, ["id"]), work.label)
-    return tables.scan([load], RECOVERED_FIELDS)
+    stored = of_table(tables.read(), APPLICATIONS)
+    tables.append(missing_from(latest_applications(lines), stored, ["id"]), work.label)
+    return tables.scan(tables.loads(work.run), RECOVERED_FIELDS)
 
 
 def applied_between(start: datetime, end: datetime) -> Sql:

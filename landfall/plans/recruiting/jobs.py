@@ -13,7 +13,7 @@ from landfall.plans.webhooks.requests import RECRUITING_SOURCE, from_source
 from landfall.schemas import LOAD_COLUMN
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import Inputs
-from landfall.sources.objects import in_day_folders, object_lines
+from landfall.sources.objects import in_day_folders
 from landfall.sources.tables import StoredTable, loaded_by
 from landfall.sources.workspace import Workspace
 
@@ -31,12 +31,12 @@ def _stored_target(rows: DataFrame, work: Workspace) -> StoredTable:
 
 def recruiting_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an overview of the warehouse's own tables, to find where recruiting data lives."""
-    return compare.table_listing(Inputs(spark, data_dir).to_parse(ROWS))
+    return compare.table_listing(Inputs(spark, data_dir).spread_table(ROWS))
 
 
 def recruiting_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each webhook-fed table's columns against the raw copy, ahead of a backfill."""
-    return compare.column_differences(Inputs(spark, data_dir).to_parse(ROWS))
+    return compare.column_differences(Inputs(spark, data_dir).spread_table(ROWS))
 
 
 def recruiting_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def recruiting_backfill_applications(
     target = _stored_target(rows, work)
     backfill.backfill_table(rows, APPLICATIONS, work, dry_run)
     return backfill.of_table(target.read(extra=LOAD_COLUMN), APPLICATIONS).selectExpr(
-        "id", "created_at", "applied_at", "fields", f"{loaded_by(work.label)} AS inserted"
+        "id", "created_at", "applied_at", "fields", f"{loaded_by(work.run)} AS inserted"
     )
 
 
@@ -93,12 +93,13 @@ def recruiting_gap_backfill(
     Returns the restored applications, and reports how many the target now holds for the gap.
     """
     work = Workspace(spark, "recruiting_gap_backfill", settings)
-    backups = Inputs(spark, data_dir).objects(BACKUP_FOLDER)
+    inputs = Inputs(spark, data_dir)
+    backups = inputs.objects(BACKUP_FOLDER)
     files = in_day_folders(backups, BACKUP_FOLDER, gap_start.date(), gap_end.date())
     target, staged = together(
         spark,
-        lambda: _stored_target(_rows(spark, data_dir), work),
-        lambda: work.keep("recruiting_staged_lines", object_lines(files)),
+        lambda: _stored_target(inputs.table(ROWS), work),
+        lambda: work.keep("recruiting_staged_lines", inputs.lines(files)),
     )
     recovered = backfill.recover_applications(staged, work)
     in_gap = backfill.applied_between(gap_start, gap_end)

@@ -12,7 +12,7 @@ def device_dashboard_from_requests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh the table behind the device dashboard, without going through the alert table."""
-    received = Inputs(spark, data_dir).to_parse("webhook_requests")
+    received = Inputs(spark, data_dir).spread_table("webhook_requests")
     alerts = requests.from_source(received, requests.ALERT_SOURCE)
     work = Workspace(spark, "device_dashboard_from_requests", settings)
     return work.keep("device_dashboard", screening.device_days(alerts, settings.accepted_secrets))
@@ -20,6 +20,6 @@ def device_dashboard_from_requests(
 
 def webhook_validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which required fields each sender leaves out, to take that up with the sender."""
-    validated = requests.validate(Inputs(spark, data_dir).to_parse("webhook_requests"))
+    validated = requests.validate(Inputs(spark, data_dir).spread_table("webhook_requests"))
     verdicts = validated.selectExpr("request_id", "source", "status", "missing_fields").distinct()
     return requests.failure_counts(verdicts)

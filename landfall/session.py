@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_CONFIG = {
+STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Used where neither the cluster nor the caller says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON text shrinks tenfold in a shuffle, so a small block is still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording the Python call site of every expression triples the time to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single page or file can have a megabyte, and gzip grows thirtyfold when it is unpacked.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -23,11 +27,15 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``.
 
-    The jobs give the same results in any session; these settings only make them faster.
+    The jobs give the same results in any session; these settings only save time and memory.
     """
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config("spark.driver.host", "127.0.0.1")
-    return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    for option, value in SQL_DEFAULTS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark

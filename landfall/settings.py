@@ -14,8 +14,8 @@ class Settings:
     """Settings shared by all jobs. The defaults fit the sample snapshot of December 2025.
 
     Attributes:
-        now: The UTC moment that reports look back from. It also identifies a batch run:
-            starting a job again with the same ``now`` and ``work_dir`` finishes that run.
+        now: The UTC moment that reports look back from. It also identifies a batch run: a job
+            marks as new the rows that it has loaded with this ``now``.
         cutover: First day on which the typed attendance table replaces the history table.
         work_dir: Shared folder for tables, checkpoints and reports. If unset, each run gets
             a new folder under ``spark.checkpoint.dir``.
@@ -26,6 +26,7 @@ class Settings:
         continuous: Keep streams running. Otherwise they drain what is there and stop.
         trigger_seconds: How often a continuous stream starts a batch, if not at its own pace.
         max_batch_bytes: Input that a micro-batch takes at most; the rest waits for the next.
+            If unset, it grows with the number of cores.
         max_file_delay: How much older than the newest input file a file may be when it
             appears. A stream remembers the names of the files within this period.
         write_attempts: How often a micro-batch is tried before its stream stops.
@@ -42,7 +43,7 @@ class Settings:
     )
     continuous: bool = False
     trigger_seconds: int | None = None
-    max_batch_bytes: int = 64 * 1024**3
+    max_batch_bytes: int | None = None
     max_file_delay: timedelta = timedelta(days=3650)
     write_attempts: int = 3
     retry_seconds: float = 1.0

@@ -17,6 +17,8 @@ _ROW_GROUP_BYTES = 128 * 1024**2
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # JSON shrinks tenfold in Parquet, so even this little is worth a task of its own.
 _BYTES_WORTH_A_TASK = 256 * 1024
+# A cluster that grows on demand has hardly any cores yet when a stream starts.
+_ASSUMED_CORES = 64
 
 
 class Inputs:
@@ -31,9 +33,17 @@ class Inputs:
         self.spark = spark
         self.folder = Folder(spark, data_dir)
 
+    def _look_for(self, name: str) -> str | None:
+        if self.folder.contains(f"{name}.parquet"):
+            return f"{name}.parquet"
+        if name == OBJECTS:
+            return name if self.folder.contains(name) else None
+        return name if name in INPUT_TABLES and self.folder.matching(f"{name}/load=*") else None
+
     def _entry(self, name: str) -> str:
-        is_other = not self.folder.contains(f"{name}.parquet") and self.folder.contains(name)
-        return name if is_other else f"{name}.parquet"
+        if entry := self._look_for(name):
+            return entry
+        raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""
@@ -47,19 +57,25 @@ class Inputs:
 
     def find(self, name: str) -> DataFrame | None:
         """Any table, with the columns that it really has; None if it doesn't exist."""
-        if self.folder.contains(f"{name}.parquet"):
-            return self.spark.read.parquet(self.folder.child(f"{name}.parquet"))
-        return self.table(name) if name in INPUT_TABLES and self.folder.contains(name) else None
+        entry = self._look_for(name)
+        if entry == name:
+            return self.table(name)
+        return self.spark.read.parquet(self.folder.child(entry)) if entry else None
 
     def stream(self, name: str, settings: Settings) -> DataFrame:
         """The rows of a table's files, each file once, including files added later."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes)
+        cores = max(self.spark.sparkContext.defaultParallelism, _ASSUMED_CORES)
+        batch_bytes = settings.max_batch_bytes or 2 * _ROW_GROUP_BYTES * cores
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", f"{settings.max_file_delay.days}d")
-        if self._entry(name) == OBJECTS:
+        entry = self._entry(name)
+        if entry == OBJECTS:
             return read_files(reader, Folder(self.spark, self.folder.child(OBJECTS)))
+        if entry == name:
+            raise ValueError(f"{name} is a stored table, which can't be read as a stream")
         # A file stream takes a single file only by way of a glob pattern, hence the braces.
-        return reader.schema(INPUT_TABLES[name]).parquet(self.folder.child(f"{{{name}.parquet}}"))
+        return reader.schema(INPUT_TABLES[name]).parquet(self.folder.child(f"{{{entry}}}"))
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal a table's rows out to idle cores ahead of costly work, such as parsing.
@@ -78,7 +94,7 @@ class Inputs:
             readers = min(row_groups, ceil(size / _SMALLEST_SPLIT_BYTES))
         return rows.repartition(tasks) if 0 < readers * 2 <= tasks else rows
 
-    def to_parse(self, name: str) -> DataFrame:
+    def spread_table(self, name: str) -> DataFrame:
         """A table whose rows are costly to work on, see :meth:`spread`."""
         return self.spread(self.table(name), name)
 

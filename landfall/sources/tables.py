@@ -2,8 +2,8 @@
 
 Every load goes to a new folder, and counts once Spark has put its ``_SUCCESS`` mark there. So a
 job that stops midway leaves the table as it was, and no file is ever overwritten or removed.
-Each load carries a label; writing the same label again does nothing, which makes replayed
-batches and rerun jobs harmless. A table takes one writer at a time.
+Each load carries a label; writing the same label again does nothing, which makes a replayed
+micro-batch harmless. A table takes one writer at a time.
 """
 
 import re
@@ -52,9 +52,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).where("false")
 
 
-def loaded_by(label: str) -> Sql:
-    """Whether a row that was read with ``LOAD_COLUMN`` came with the labelled load."""
-    return f"contains(load, {literal(f'.{label}.')})"
+def loaded_by(run: str) -> Sql:
+    """Whether a row that was read with ``LOAD_COLUMN`` came with a load labelled ``<run>-...``."""
+    return f"contains(load, {literal(f'.{run}-')})"
 
 
 class StoredTable:
@@ -65,6 +65,7 @@ class StoredTable:
             readers see those only if they ask for them as ``extra``.
         key: The non-null columns by which an upsert replaces rows.
         partition_by: Columns that split each load into sub-folders.
+        regroup: Whether rows must first be brought together by those columns.
         sort_by: Columns that order the rows within each file.
         generated: Columns that are computed from the others as they are written, and so are
             not shuffled.
@@ -80,6 +81,7 @@ class StoredTable:
         *,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        regroup: bool = True,
         sort_by: Sequence[str] = (),
         generated: Mapping[str, Sql] | None = None,
         file_format: str = "parquet",
@@ -90,6 +92,7 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.regroup = regroup
         self.sort_by = list(sort_by)
         self.generated = dict(generated or {})
         self.file_format = file_format
@@ -107,10 +110,10 @@ class StoredTable:
         return [load for load in self._loads if load.label.startswith(prefix)]
 
     def live_loads(self, before: str | None = None) -> list[Load]:
-        """The loads that make up the table, or that did so before the load labelled ``before``."""
+        """The loads that make up the table, or that did so ``before`` a label or a run."""
         live: list[Load] = []
         for load in self.loads():
-            if load.label == before:
+            if before and f"{load.label}-".startswith(f"{before}-"):
                 break
             if load.kind == "full":
                 live.clear()
@@ -127,7 +130,7 @@ class StoredTable:
         return rows.to(wanted)
 
     def read(self, before: str | None = None, extra: StructType = NO_COLUMNS) -> DataFrame:
-        """The table's rows, now or as they stood before the load labelled ``before``."""
+        """The table's rows, now or as they stood ``before`` a label or a run."""
         live = self.live_loads(before)
         upserts = [load for load in live[1:] if load.kind == "upsert"]
         if not upserts:
@@ -139,9 +142,9 @@ class StoredTable:
         current = lookup_join(rows, newest, self.key).where("_new IS NULL OR load >= _new")
         return current.to(layout(self.schema, extra).toNullable())
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str], before: str) -> DataFrame:
-        """The rows whose ``identity`` columns match none stored before the labelled load."""
-        live = self.live_loads(before)
+    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The rows whose ``identity`` columns match no stored row."""
+        live = self.live_loads()
         if not live:
             return rows
         return missing_from(rows, self.scan(live, rows.select(*identity).schema), identity)
@@ -151,7 +154,7 @@ class StoredTable:
 
     def append_missing(self, rows: DataFrame, label: str, identity: Sequence[str]) -> Load:
         """Append the rows whose ``identity`` columns match no stored row."""
-        return self.append(self.unseen(rows, identity, before=label), label)
+        return self.append(self.unseen(rows, identity), label)
 
     def upsert(self, rows: DataFrame, label: str) -> Load:
         """Let ``rows`` take the place of all stored rows with their keys.
@@ -184,7 +187,7 @@ class StoredTable:
         for load in loads:
             if load.label == label:
                 return load
-        if self.partition_by:
+        if self.partition_by and self.regroup:
             # Gathers small partitions into few files, and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.generated:

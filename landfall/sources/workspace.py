@@ -30,24 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """One run of a job in its work folder. Jobs that share a folder share its tables by name."""
+    """One attempt at a job in its work folder. Jobs that share a folder share its tables by name.
+
+    Attributes:
+        run: Names the job and its ``now``. All attempts at a run report its rows as theirs, so
+            one that finishes a stopped run gives the same result as an undisturbed one.
+        label: The label of this attempt's loads. An attempt goes by what the tables hold, never
+            by what an earlier one meant to write, and so also loads input that has come since.
+    """
 
     def __init__(self, spark: SparkSession, job: str, settings: Settings = DEFAULTS):
+        attempt = uuid.uuid4().hex[:12]
+        path = settings.work_dir or f"{shared_folder(spark)}/landfall/{job}-{attempt}"
         self.spark = spark
         self.job = job
         self.settings = settings
-        path = settings.work_dir or f"{shared_folder(spark)}/landfall/{job}-{uuid.uuid4().hex[:12]}"
         self.folder = Folder(spark, path)
-
-    @property
-    def label_prefix(self) -> str:
-        """What the labels of all this job's loads start with."""
-        return f"{self.job}-"
-
-    @property
-    def label(self) -> str:
-        """The label of this run's loads. A restart gets the same, and so skips finished loads."""
-        return f"{self.label_prefix}{self.settings.now:%Y%m%dT%H%M%S}"
+        self.run = f"{job}-{settings.now:%Y%m%dT%H%M%S}"
+        self.label = f"{self.run}-{attempt}"
 
     def table(self, name: str, schema: StructType, **storage: Any) -> StoredTable:
         return StoredTable(self.spark, self.folder.child(name), schema, **storage)
@@ -55,11 +55,11 @@ class Workspace:
     def keep(self, name: str, rows: DataFrame, **storage: Any) -> DataFrame:
         """Make rows the whole content of a table, and continue from the stored copy."""
         table = self.table(name, rows.schema, **storage)
-        return table.scan([table.replace(rows, f"{self.label}-{len(table.loads())}")])
+        return table.scan([table.replace(rows, self.label)])
 
     def own_rows(self, table: StoredTable, extra: StructType = NO_COLUMNS) -> DataFrame:
         """What this job has written to a table, over all its runs."""
-        return table.scan(table.loads(self.label_prefix), extra)
+        return table.scan(table.loads(f"{self.job}-"), extra)
 
     def create_schema(self) -> Sql:
         """Create this folder's schema in the catalog if it is absent, and give its name."""

@@ -117,7 +117,7 @@ def alert_threshold_stream(
     work = Workspace(spark, "alert_threshold_stream", settings)
     raised = screening.notifications(_requests(work, data_dir, ALERT_SOURCE), above_fahrenheit)
     table = work.table("notifications", raised.schema)
-    route_requests(raised, work, {table: "true"}, key=["request_id", "reason"])
+    route_requests(raised, work, {table: "true"}, key=["request_id", "reason"], every_seconds=2)
     return table.read().drop("received_at")
 
 

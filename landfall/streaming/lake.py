@@ -84,7 +84,8 @@ def _by_lower_case_key(details: Sql) -> Sql:
     members = f"transform(map_entries({read_as(details, OPEN_OBJECT)}), _member -> {lowered})"
     keys = "array_distinct(_members.key)"
     text = "array_max(filter(_members, _member -> _member.key = _key).text)"
-    as_map = f"map_from_arrays({keys}, transform({keys}, _key -> {text}))"
+    merged = f"map_from_arrays({keys}, transform({keys}, _key -> {text}))"
+    as_map = f"IF(size({keys}) = size(_members), map_from_entries(_members), {merged})"
     return let("_members", f"coalesce({members}, array())", as_map)
 
 

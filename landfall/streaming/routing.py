@@ -10,7 +10,7 @@ from landfall.operators.evaluation import Step, together
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming.arrivals import FirstArrivals
-from landfall.streaming.runner import run_stream
+from landfall.streaming.runner import USUAL_SECONDS, run_stream
 
 
 def append_all(outputs: Mapping[StoredTable, DataFrame], label: str) -> None:
@@ -25,6 +25,7 @@ def route_requests(
     routes: Mapping[StoredTable, Sql],
     key: Sequence[str] = ("request_id",),
     summaries: Mapping[StoredTable, Step] | None = None,
+    every_seconds: int = USUAL_SECONDS,
 ) -> None:
     """Append each row's first arrival to the tables whose condition it meets.
 
@@ -44,4 +45,4 @@ def route_requests(
             outputs |= {table: step(rows) for table, step in summaries.items()}
             append_all(outputs, label)
 
-    run_stream(stream, work, write)
+    run_stream(stream, work, write, every_seconds)

@@ -17,6 +17,8 @@ from landfall.sources.workspace import Workspace
 # Stores one micro-batch under a label, and may return row counts for the run log.
 BatchWriter = Callable[[DataFrame, str], Mapping[str, int] | None]
 
+USUAL_SECONDS = 30
+
 RUN_LOG = layout(
     label=TEXT,
     attempt=INT,
@@ -49,7 +51,7 @@ def run_stream(
     stream: DataFrame,
     work: Workspace,
     write: BatchWriter,
-    every_seconds: int = 30,
+    every_seconds: int = USUAL_SECONDS,
     state_partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch to ``write`` until the input is drained or the stream is stopped.
@@ -63,7 +65,7 @@ def run_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batches count from 0 again under a new checkpoint; the stream's id tells them apart.
         stream_id = work.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        _write_with_retries(write, batch, f"{work.label_prefix}{stream_id[:8]}-{batch_id}", work)
+        _write_with_retries(write, batch, f"{work.job}-{stream_id[:8]}-{batch_id}", work)
 
     writer = (
         stream.writeStream.outputMode("update" if state_partitions else "append")

@@ -168,8 +168,9 @@ def alert_history_load(rows: Rows, folder: Path) -> None:
 def history_sample_payloads(rows: Rows, folder: Path) -> None:
     firsts = {}
     for place, payload in sorted(archived(folder), key=lambda found: list(found[0].values())):
-        name = "unknown" if payload.get("alertType") is None else payload["alertType"]
-        firsts.setdefault(name, place | {"alert_type": name, "payload_json": canonical(payload)})
+        sent = payload.get("alertType")
+        name = "unknown" if sent is None else sent if isinstance(sent, str) else compact(sent)
+        firsts.setdefault(name, {"alert_type": name, **place, "payload_json": canonical(payload)})
     assert_same_rows(respelt(rows, "payload_json"), firsts.values())
 
 
@@ -189,7 +190,7 @@ def alert_backup_load(rows: Rows, folder: Path) -> None:
     names += ["alert_type", "occurred_at", "started_alerting"]
     names += ["trigger_type", "trigger_sensor_value"]
     expected = [
-        place | size | {name: SHOWN.get(name, to_text)(line.get(name)) for name in names}
+        place | {name: SHOWN.get(name, to_text)(line.get(name)) for name in names} | size
         for place, line in lines
     ]
     assert_same_rows(rows, expected)
@@ -368,7 +369,7 @@ def delivery_decode_any(rows: Rows, folder: Path) -> None:
 
 def delivery_compact_records(rows: Rows, folder: Path) -> None:
     def first_text(*values: object) -> str:
-        return next((to_text(value) for value in values if value is not None), "")
+        return next((text for text in map(to_text, values) if text is not None), "")
 
     expected = []
     for row, data in deliveries(folder):

@@ -52,12 +52,12 @@ def _sort_key(row: dict) -> list[str]:
 
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
-    """The rows must be equal in any order, repeats included; doubles up to rounding noise."""
+    """Rows may come in any order, columns may not. Doubles are equal up to rounding noise."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     unmatched = []
     for row in actual:
         for place, other in enumerate(expected):
-            if row.keys() == other.keys() and all(_is_same(row[n], other[n]) for n in row):
+            if list(row) == list(other) and all(_is_same(row[n], other[n]) for n in row):
                 del expected[place]
                 break
         else:

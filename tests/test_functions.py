@@ -107,7 +107,7 @@ def test_a_member_is_removed_from_the_top_level_only(apply):
 
 
 def test_a_member_is_added_or_replaced(apply):
-    texts = ["{}", " {\n} ", '{ "a": "}"}', '{"at": 1, "b": {"at": 2}}', '{"at": 1}']
+    texts = ["{}", "\t{\n} ", '\t{ "a": "}"}', '{"at": 1, "b": {"at": 2}}', '{"at": 1}']
     changed = apply(lambda value: documents.with_member(value, "at", "'now'"), texts)
     assert list(map(json.loads, changed)) == [json.loads(sent) | {"at": "now"} for sent in texts]
 
@@ -156,6 +156,10 @@ def test_text_is_fitted_by_characters(check):
     check(lambda value: text.fit_text(value, 3), cases)
 
 
+def test_blanks_are_stripped_from_the_ends_only(check):
+    check(text.strip_blanks, {"\t a \n😀\r\n": "a \n😀", " \n": "", "": "", "\f": "\f", None: None})
+
+
 def test_base64_must_be_padded_but_may_hold_white_space(check):
     wrong = dict.fromkeys(["YQ", "YQ=", "YWI", "Y", "YQ==YQ==", "YQ===", "!!!!", "-_-_", None])
     right = {"YQ==": b"a", "YQ= =": b"a", " Y W\r\nI=\n": b"ab", "YWJj": b"abc", "": b""}

@@ -36,7 +36,7 @@ from tests.support.rows import (
     table_row,
     typed,
 )
-from tests.support.stored import live_files, reports, stored_rows, stored_values
+from tests.support.stored import live_files, reports, stored_rows, stored_values, table_sizes
 from tests.support.tables import add_file, assert_same_rows, rows_of, write_tables
 
 
@@ -109,6 +109,15 @@ def test_the_copy_finishes_cut_files_and_spares_others(spark, given, settings, w
     }
 
 
+def test_the_archive_can_also_be_packed_into_a_second_store(spark, given, settings, data, tmp_path):
+    folder = given(bucket_objects=awkward.bucket_objects())
+    archive.history_archive_copy(spark, folder, settings)
+    store = str(tmp_path / "packed")
+    copy = archive.history_archive_copy(spark, folder, settings, packed=True, destination=store)
+    assert_expected_rows("history_archive_copy", rows_of(copy), data)
+    assert len(stored_rows(tmp_path / "packed")) == copy.count()
+
+
 def test_a_sample_is_accurate_although_one_file_holds_a_third(spark, given, settings, data, work):
     def small(number):
         return {"always": 1} | {f"every{n}": 1 for n in (2, 3, 10) if number % n == 0}
@@ -144,6 +153,12 @@ def test_delivery_records_are_ok_dropped_or_set_aside(spark, given, settings, wo
     assert stored_values(work / "unresolved_records", "data") == [row["data"] for row in sent[1:]]
 
 
+def test_a_record_of_very_many_lines_is_replayed(spark, given, settings, work):
+    folder = given(delivery_records=[delivery(1, as_lines(*[alert()] * 20000))])
+    assert deliveries.dead_letter_replay(spark, folder, settings).first().recovered_lines == 20000
+    assert table_sizes(work)["delivery_lake"] == 20000
+
+
 def test_landing_sorts_records_into_day_folders(spark, given, settings, work, monkeypatch):
     monkeypatch.setattr(landing, "RECORDS_PER_FILE", 2)
     new = [record(n, "01-05-2026") for n in range(2)] + [record(2, "01-05-2026", checkIn={"at": 1})]
@@ -176,6 +191,19 @@ def test_a_later_run_takes_up_a_school_that_failed(spark, given, settings, next_
     assert stored_values(work / "landed_records", "school_id") == [1, 2]
 
 
+def test_pages_that_arrive_during_a_stop_are_landed(spark, data, work, settings, break_table):
+    write_tables(data, {"attendance_pages": [page(1, 1, [record(1)])]})
+    attendance.attendance_resume_landing(spark, str(data), settings)
+    add_file(data, "attendance_pages", [page(2, 1, [record(2)])])
+    break_table("fetch_ledger", times=1)
+    with pytest.raises(ConnectionError):
+        attendance.attendance_resume_landing(spark, str(data), settings)
+    add_file(data, "attendance_pages", [page(3, 1, [record(3)])])
+    attendance.attendance_resume_landing(spark, str(data), settings)
+    assert stored_values(work / "landed_records", "school_id") == [1, 2, 3]
+    assert stored_values(work / "fetch_ledger", "school_id") == [1, 2, 3]
+
+
 def test_the_typed_table_is_loaded_by_day_or_whole(spark, given, settings, next_day, data, work):
     folder = given(attendance_landing=[landed(1, on=10), landed(2, on=11)])
     one_day = attendance.attendance_warehouse_load(spark, folder, settings, day=date(2025, 12, 11))
@@ -240,7 +268,11 @@ def test_the_complete_view_can_be_kept_in_the_catalog(spark, given, settings):
 def test_distinct_estimates_hold_beyond_the_size_of_a_sketch(spark, given, data):
     history = [past(n // 2, on=1 + n % 8, studentid=n % 40000) for n in range(120000)]
     estimates = attendance.attendance_distinct_estimates(spark, given(attendance_history=history))
-    models.attendance_distinct_estimates(rows_of(estimates), data)
+    once = rows_of(estimates)
+    models.attendance_distinct_estimates(once, data)
+    add_file(data, "attendance_history", history[::-3])
+    repeated = rows_of(attendance.attendance_distinct_estimates(spark, str(data)))
+    assert_same_rows([row | {"records": 120000} for row in repeated], once)
 
 
 def test_a_dry_run_only_counts(spark, given, settings, work):

@@ -112,6 +112,14 @@ def test_real_files_can_be_loaded_and_reports_read_the_work_folder(spark, data,
     assert alert_type_summary(spark, str(work)).first().alert_count == 4
 
 
+def test_an_absent_table_is_an_error_and_not_an_empty_result(spark, data, settings):
+    (data / "network_alerts").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="network_alerts"):
+        alert_type_summary(spark, str(data))
+    with pytest.raises(FileNotFoundError, match="bucket_objects"):
+        alert_staging_autoload(spark, str(data), settings)
+
+
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, data):
     cores = spark.sparkContext.defaultParallelism
     if cores < 2:
@@ -119,5 +127,5 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, data):
     for name, files in (("one", 1), ("many", cores)):
         rows = spark.range(20000, numPartitions=files).selectExpr("sha2(string(id), 256) AS body")
         rows.write.parquet(str(data / name / "webhook_requests.parquet"))
-        plan = explained(Inputs(spark, str(data / name)).to_parse("webhook_requests"))
+        plan = explained(Inputs(spark, str(data / name)).spread_table("webhook_requests"))
         assert ("Exchange" in plan) == (files == 1)

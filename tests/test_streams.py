@@ -15,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from landfall.plans.alerts.jobs import alert_table_reload
 from landfall.plans.alerts.staging import STAGED
 from landfall.schemas import NETWORK_ALERTS
-from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming import jobs, lake, upserts
 from tests.support.rows import (
@@ -35,24 +34,6 @@ from tests.support.tables import add_file, write_tables
 REQUESTS = [request(1, alert()), request(2, {"hello": 1}, day=16), request(3, "{cut")]
 
 
-@pytest.fixture
-def break_table(monkeypatch):
-    """Make the next writes to a table fail."""
-    write = StoredTable._write
-
-    def install(name, times):
-        failures = iter(range(times))
-
-        def failing(table, *arguments):
-            if name in table.folder.path and next(failures, None) is not None:
-                raise ConnectionError(f"{name} is down")
-            return write(table, *arguments)
-
-        monkeypatch.setattr(StoredTable, "_write", failing)
-
-    return install
-
-
 def test_an_alert_is_archived_staged_and_loaded(spark, data, work, settings, tmp_path):
     add_file(data, "webhook_requests", REQUESTS)
     jobs.alert_webhook_ingest(spark, str(data), settings)
