@@ -1,4 +1,4 @@
-"""Operations on the order of a key's rows that never sort the whole key in one task."""
+"""Operations on the order of a key's rows that sort slices of the key, not all of it at once."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -52,18 +52,18 @@ def with_next(
     return _with_neighbour("lead", "next", rows, keys, time, carried)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each key's non-null values; keys must not be null.
+def median_and_maximum(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` and the ``maximum`` of each key's non-null values.
 
     Spark's ``median`` holds all of a key's values in one task's memory. Here a logarithmic
     histogram finds the one or two bands, each about 1 % wide, that hold the middle ranks, and
-    only their distinct values are sorted.
+    only their distinct values are sorted. Keys must not be null.
     """
 
     def holds_middle(ranks_before: str, size: str) -> Sql:
         return f"{ranks_before} * 2 <= total AND ({ranks_before} + {size}) * 2 >= total"
 
-    key = ", ".join(keys)
+    of_key = f"PARTITION BY {', '.join(keys)}"
     band = f"int(sign({value}) * floor(log2(1 + abs({value}) * 1e6) * {BANDS_PER_DOUBLING}))"
     # A band that can't be null adds no filter to the join, so both its sides share one shuffle.
     tallies = (
@@ -72,17 +72,19 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .agg(*named(copies="count(*)", band=f"coalesce({band}, 0)"))
     )
     bands = with_columns(
-        tallies.groupBy(*keys, "band").agg(*named(size="sum(copies)")),
-        below=f"sum(size) OVER (PARTITION BY {key} ORDER BY band) - size",
-        total=f"sum(size) OVER (PARTITION BY {key})",
+        tallies.groupBy(*keys, "band").agg(*named(size="sum(copies)", top=f"max({value})")),
+        below=f"sum(size) OVER ({of_key} ORDER BY band) - size",
+        total=f"sum(size) OVER ({of_key})",
+        highest=f"max(top) OVER ({of_key})",
     )
     middle_bands = bands.where(holds_middle("below", "size"))
+    so_far = f"OVER ({of_key} ORDER BY {value})"
     ranked = with_columns(
         lookup_join(tallies, middle_bands, [*keys, "band"], "inner"),
-        lesser=f"below + sum(copies) OVER (PARTITION BY {key}, band ORDER BY {value}) - copies",
+        lesser=f"min(below) {so_far} + sum(copies) {so_far} - copies",
     )
     middle = ranked.where(holds_middle("lesser", "copies"))
-    return middle.groupBy(*keys).agg(*named(**{name: f"double(avg({value}))"}))
+    return middle.groupBy(*keys).agg(*named(median=f"avg({value})", maximum="max(highest)"))
 
 
 def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from landfall.functions.fields import Field, extract
 from landfall.functions.sql import Sql, named
 from landfall.functions.text import is_blank
 from landfall.functions.times import interval_start
-from landfall.functions.variants import spelling
+from landfall.functions.variants import is_object, spelling
 from landfall.operators.evaluation import evaluate_once, with_row_count
 from landfall.operators.ranking import top_rows
 from landfall.plans.alerts.payloads import TAG_COLUMNS
@@ -30,6 +30,11 @@ def staged_line() -> Sql:
     return json_object({name: name for name in STAGED.names}, payload="payload_json")
 
 
+def _tags(value: Sql) -> Sql:
+    """Tags may be staged as their JSON text or as the list itself."""
+    return f"IF({is_object(value)}, NULL, {spelling(value)})"
+
+
 def _checked(lines: DataFrame, texts: Mapping[str, Field]) -> DataFrame:
     """The ``texts`` and typed columns of each line, with ``is_alert`` and its ``errors``."""
     as_sent = {name: fields.value(name, spelling) for name in _TYPES}
@@ -56,7 +61,7 @@ def staged_alerts(lines: DataFrame) -> DataFrame:
     A value that won't convert becomes null and is listed as an error; its row stays.
     """
     texts = {name: fields.text(name) for name in STAGED.names if name not in _TYPES}
-    texts |= {name: fields.value(name, spelling) for name in TAG_COLUMNS}
+    texts |= {name: fields.value(name, _tags) for name in TAG_COLUMNS}
     return _checked(lines, {**texts, "payload_json": fields.json("payload")})
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from landfall.functions.sql import named
 from landfall.functions.times import interval_start, seconds_between
 from landfall.operators.ranking import first_per_key
-from landfall.operators.sequences import exact_median, with_previous
+from landfall.operators.sequences import median_and_maximum, with_previous
 from landfall.plans.alerts.reports import IS_TEMPERATURE
 
 # Seconds from an alert's occurrence to its load; negative if the sender's clock is ahead.
@@ -91,22 +91,21 @@ def alert_frequency(alerts: DataFrame) -> DataFrame:
     moment = [*series, "occurred_at"]
     known = alerts.where(" AND ".join(f"{name} IS NOT NULL" for name in moment))
     distinct = known.selectExpr(*moment).distinct()
-    gap = seconds_between("previous.occurred_at", "occurred_at")
-    spaced = with_previous(distinct, series, "occurred_at").selectExpr(*moment, f"{gap} AS gap")
     activity = (
-        spaced.groupBy(*series, *named(day="date(occurred_at)", hour="hour(occurred_at)"))
-        .agg(*named(alerts="count(*)", gap="max(gap)"))
+        distinct.groupBy(*series, *named(day="date(occurred_at)", hour="hour(occurred_at)"))
+        .agg(*named(alerts="count(*)"))
         .groupBy(*series)
         .agg(
             *named(
                 alerts="sum(alerts)",
                 active_days="count(DISTINCT day)",
                 busiest_hour_alerts="max(alerts)",
-                longest_gap="double(max(gap))",
             )
         )
     )
-    medians = exact_median(spaced, series, "gap", "median_gap_seconds")
-    return activity.join(medians, series, "left").selectExpr(
-        "* EXCEPT (longest_gap)", "longest_gap AS max_gap_seconds"
+    gap = f"double({seconds_between('previous.occurred_at', 'occurred_at')}) AS gap"
+    gaps = with_previous(distinct, series, "occurred_at").selectExpr(*series, gap)
+    spacing = median_and_maximum(gaps, series, "gap")
+    return activity.join(spacing, series, "left").withColumnsRenamed(
+        {"median": "median_gap_seconds", "maximum": "max_gap_seconds"}
     )

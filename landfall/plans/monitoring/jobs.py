@@ -9,8 +9,6 @@ from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import Inputs
 from landfall.sources.workspace import Workspace
 
-NAMES_IN_WARNING = 20
-
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("service_metrics")
@@ -45,10 +43,7 @@ def maintenance_window_report(
     hours = metrics.load_by_hour(_samples(spark, data_dir), start, settings.now)
     hours = work.keep("warehouse_load_by_hour", hours)
     never_quiet = metrics.maintenance_advice(hours).where("NOT has_low_hour").select("resource")
-    names = [row.resource for row in never_quiet.orderBy("resource").take(NAMES_IN_WARNING)]
-    if names:
-        count = len(names) if len(names) < NAMES_IN_WARNING else never_quiet.count()
-        work.warn("no_low_activity_hour", [{"warehouses": count, "among_them": names}])
+    work.warn_of_rows("no_low_activity_hour", never_quiet)
     return hours
 
 

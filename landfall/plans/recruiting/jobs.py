@@ -70,13 +70,16 @@ def recruiting_backfill_applications(
 def recruiting_backfill_all_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Copy the missed rows of every raw table, and warn about each table where that can't work."""
+    """Copy the missed rows of every raw table, and warn of the tables where that can't work.
+
+    The outcome for each table is kept in ``recruiting_backfill_plan``.
+    """
     work = Workspace(spark, "recruiting_backfill_all_tables", settings)
     rows = _rows(spark, data_dir)
     _stored_target(rows, work)
     outcomes = backfill.backfill_all(rows, work)
-    failed = outcomes.where("status IN ('no_target', 'column_mismatch')").collect()
-    work.warn("table_failed", ({"table": row.table_name, "error": row.status} for row in failed))
+    failed = outcomes.where("status IN ('no_target', 'column_mismatch')")
+    work.warn_of_rows("table_failed", failed.selectExpr("table_name", "status AS error"))
     return outcomes
 
 

@@ -1,5 +1,6 @@
 """Folder listings and small files on whatever file system the cluster's Spark can reach."""
 
+import os
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path on a Hadoop-compatible file system. It offers no way to remove anything."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.path = os.fspath(path).rstrip("/")
         self._jvm = spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())

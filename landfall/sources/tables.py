@@ -174,10 +174,13 @@ class StoredTable:
             self.replace(rows, "initial")
         return self
 
-    def compact(self, beyond_loads: int = 1, extra: StructType = NO_COLUMNS) -> None:
-        """Rewrite the table as one load if it consists of more than ``beyond_loads``."""
+    def compact(self, beyond_loads: int = 1) -> None:
+        """Rewrite the table, with its extra columns, as one load if it has more than so many."""
         live = self.live_loads()
         if len(live) > beyond_loads:
+            reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
+            found = reader.load([load.path for load in live], self.file_format)
+            extra = found.drop("load", *self.schema.names).schema
             self.replace(self.read(extra=extra), f"compaction-{live[-1].number}")
 
     def _write(self, rows: DataFrame, kind: LoadKind, label: str) -> Load:

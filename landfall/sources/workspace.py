@@ -18,6 +18,8 @@ from landfall.sources.tables import NO_COLUMNS, StoredTable, no_rows
 
 log = logging.getLogger("landfall")
 
+ROWS_IN_WARNING = 100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster offers to all its machines."""
@@ -77,6 +79,12 @@ class Workspace:
         """Report each of some cases that need a person's attention."""
         self._record(topic, logging.WARNING, cases)
 
+    def warn_of_rows(self, topic: str, stored: DataFrame) -> None:
+        """Warn of the first few of some stored rows, and say how many more there are."""
+        first = [row.asDict() for row in stored.orderBy(*stored.columns).take(ROWS_IN_WARNING)]
+        more = stored.count() - len(first) if len(first) == ROWS_IN_WARNING else 0
+        self.warn(topic, [*first, {"more": more}] if more else first)
+
     def has_reported(self, topic: str) -> bool:
         return self.folder.contains(f"reports/{self.job}/{topic}")
 

@@ -100,7 +100,7 @@ def bucket_objects() -> list[dict]:
         staged(),
         staged(device_name=" ", alert_type="é" * 300, organization_id=81, network_tags=["a", "é"]),
         staged(condition_id="", trigger_sensor_value="19.5", started_alerting="false"),
-        staged(payload=None),
+        staged(payload=None, network_tags={"not": "a list"}),
         staged(condition_id="x", trigger_sensor_value="NaN", started_alerting=1, payload="text"),
         staged(occurred_at="2025-12-15", sent_at=17, trigger_ts=[1], trigger_node_id=2**63),
         staged(device_name=ABSENT, Device_Name="case", payload=ABSENT, alert_config_id=1.5),

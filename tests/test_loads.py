@@ -290,7 +290,7 @@ def test_a_table_that_cannot_be_backfilled_is_left_alone(spark, given, settings,
     rows += [table_row("stream", "fits", 1, {"a": 1}), table_row("stream", "differs", 1, {"b": 1})]
     recruiting.recruiting_backfill_all_tables(spark, given(recruiting_rows=rows), settings)
     assert stored_values(work / "recruiting_stream", "table_name") == ["differs", "fits", "fits"]
-    assert reports(work, "table_failed") == [{"table": "differs", "error": "column_mismatch"}]
+    assert reports(work, "table_failed") == [{"table_name": "differs", "error": "column_mismatch"}]
 
 
 def test_catalog_schemas_are_compared_and_backfilled(spark, work):
@@ -331,4 +331,4 @@ def test_flattened_events_have_a_column_per_name(spark, given, settings, work):
 
 def test_a_warehouse_without_a_quiet_hour_is_named(spark, given, settings, work):
     maintenance_window_report(spark, given(service_metrics=awkward.service_metrics()), settings)
-    assert reports(work, "no_low_activity_hour") == [{"warehouses": 1, "among_them": ["busy"]}]
+    assert reports(work, "no_low_activity_hour") == [{"resource": "busy"}]

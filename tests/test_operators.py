@@ -71,9 +71,10 @@ def test_exact_median_matches_python(spark):
         groups[key] = [draws[key % 4]() for _ in range(1000 if key < 4 else key // 4)]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = spark.createDataFrame(rows, "key int, value double")
-    medians = sequences.exact_median(values, ["key"], "value", "median")
+    found = sequences.median_and_maximum(values, ["key"], "value").collect()
     expected = {key: statistics.median(values) for key, values in groups.items()}
-    assert dict(medians.collect()) == pytest.approx(expected, rel=1e-12)
+    assert {row.key: row.median for row in found} == pytest.approx(expected, rel=1e-12)
+    assert all(row.maximum == max(groups[row.key]) for row in found)
 
 
 def test_a_hot_join_key_is_split_even_if_the_next_step_groups_by_it(spark, skewed):

@@ -15,6 +15,7 @@ from landfall.sources.workspace import Workspace, shared_folder
 from landfall.streaming.jobs import alert_staging_autoload
 from tests.support.plans import explained
 from tests.support.rows import alert, as_lines, staged
+from tests.support.stored import reports
 
 NAMES = layout(id=BIGINT, name=TEXT)
 
@@ -36,12 +37,13 @@ def test_loads_append_upsert_and_replace(spark, table):
     assert content(table.read()) == ""
     table.append(names(spark, (0, 3), "a"), "first")
     table.upsert(names(spark, (2, 4), "b"), "second")
-    table.append(names(spark, (3, 5), "c"), "third")
+    table.append(names(spark, (3, 5), "c").selectExpr("*", "'file' AS origin"), "third")
     assert content(table.read()) == "aabbcc"
     assert content(table.read(before="second")) == "aaa"
 
     table.compact()
     assert content(table.read()) == "aabbcc" and len(table.live_loads()) == 1
+    assert table.read(extra=layout(origin=TEXT)).where("origin = 'file'").count() == 2
     table.replace(names(spark, (0, 1), "d"), "fourth")
     assert content(table.read()) == "d"
 
@@ -87,6 +89,11 @@ def test_the_catalog_shows_complete_loads_only(spark, settings):
     assert content(spark.table(name).select("id", "name")) == "aab"
 
 
+def test_a_long_warning_says_how_many_rows_it_leaves_out(spark, settings, work):
+    Workspace(spark, "test", settings).warn_of_rows("many", spark.range(103))
+    assert reports(work, "many")[-2:] == [{"id": 99}, {"more": 3}]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -109,7 +116,7 @@ def test_real_files_can_be_loaded_and_reports_read_the_work_folder(spark, data,
     alert_staging_autoload(spark, str(data), settings)
     put("copy-job/2.json", as_lines(staged()))
     assert alert_staging_autoload(spark, str(data), settings).count() == 2
-    assert alert_type_summary(spark, str(work)).first().alert_count == 4
+    assert alert_type_summary(spark, work).first().alert_count == 4
 
 
 def test_an_absent_table_is_an_error_and_not_an_empty_result(spark, data, settings):

@@ -106,6 +106,7 @@ def test_a_failed_queue_write_is_tried_again(spark, data, work, settings, break_
 
 
 def test_no_secret_is_stored(spark, data, work, settings):
+    # These secrets are made up for the test.
     bodies = [alert(sharedSecret="hush-right"), alert(sharedSecret="hush-wrong"), '{"s":"hush-']
     add_file(data, "webhook_requests", [request(n, body) for n, body in enumerate(bodies)])
     own_secret = replace(settings, accepted_secrets=("hush-right",))
