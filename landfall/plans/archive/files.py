@@ -26,8 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COPIES = layout(source_key=TEXT, dest_key=TEXT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
 # A task spends its time waiting for a remote store, so it keeps this many files under way.
 REMOTE_COPIES_AT_ONCE = 16
-# The file systems that Arrow has a client for.
-_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 # A part of a key that is empty or only dots could lead out of the root, so it gets a "%" in
 # front. So does a part that looks as if it had got one, which keeps different keys apart.
 _UNUSABLE_NAME = re.compile(r"/(?=%*\.{0,2}(?:/|\Z))")
@@ -75,9 +73,17 @@ def pack_files(objects: DataFrame, store: StoredTable, label: str) -> DataFrame:
     )
 
 
-def takes_single_files(root_uri: str) -> bool:
-    """Whether :func:`write_files` can reach a store."""
-    return root_uri.split(":")[0] in _ARROW_SCHEMES
+def _open_store(root_uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe=":/@"))
+
+
+def why_unreachable(root_uri: str) -> str | None:
+    """What keeps :func:`write_files` from a store, such as a missing HDFS library; else None."""
+    try:
+        _open_store(root_uri)
+    except (OSError, pa.ArrowException) as error:
+        return str(error)
+    return None
 
 
 def _read(files: FileSystem, path: str) -> bytes:
@@ -113,10 +119,9 @@ def write_files(objects: DataFrame, root_uri: str) -> DataFrame:
     name their files, so tasks write them through Arrow.
     """
     schema = to_arrow_schema(COPIES)
-    arrow_uri = quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe=":/@")
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(arrow_uri)
+        files, root = _open_store(root_uri)
         with ThreadPoolExecutor(REMOTE_COPIES_AT_ONCE) as pool:
             for_each = map if isinstance(files, LocalFileSystem) else pool.map
             for batch in batches:

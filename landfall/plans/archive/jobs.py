@@ -54,7 +54,10 @@ def history_archive_copy(
     archive = inputs.spread(non_empty(inputs.objects(ARCHIVE_FOLDER)), OBJECTS)
     wanted = files.moved_keys(archive, ARCHIVE_FOLDER, COPY_FOLDER)
     done = manifest.read(extra=_STORE).where(f"error IS NULL AND store = {literal(root)}")
-    if packed or not files.takes_single_files(root):
+    if not packed and (reason := files.why_unreachable(root)):
+        work.warn("packed_instead", [{"store": root, "reason": reason}])
+        packed = True
+    if packed:
         held = files.pack_files(wanted, StoredTable(spark, root, BUCKET_OBJECTS), work.label)
         outcomes = missing_from(held, done, ["source_key"])
     else:

@@ -13,6 +13,7 @@ import pytest
 
 from landfall.plans.alerts import jobs as alerts
 from landfall.plans.archive import jobs as archive
+from landfall.plans.archive.files import why_unreachable
 from landfall.plans.attendance import jobs as attendance
 from landfall.plans.attendance import landing
 from landfall.plans.delivery import jobs as deliveries
@@ -118,6 +119,18 @@ def test_the_archive_can_also_be_packed_into_a_second_store(spark, given, settin
     assert len(stored_rows(tmp_path / "packed")) == copy.count()
 
 
+def test_the_copy_is_packed_where_only_spark_reaches_the_store(
+    spark, given, settings, data, work, monkeypatch
+):
+    assert why_unreachable("elsewhere://store") and not why_unreachable(work.as_uri())
+    monkeypatch.setattr(archive.files, "why_unreachable", lambda _: "no client")
+    folder = given(bucket_objects=awkward.bucket_objects())
+    copy = rows_of(archive.history_archive_copy(spark, folder, settings))
+    assert_expected_rows("history_archive_copy", copy, data)
+    assert len(stored_rows(work / "store")) == len(copy)
+    assert reports(work, "packed_instead")[0]["reason"] == "no client"
+
+
 def test_a_sample_is_accurate_although_one_file_holds_a_third(spark, given, settings, data, work):
     def small(number):
         return {"always": 1} | {f"every{n}": 1 for n in (2, 3, 10) if number % n == 0}
