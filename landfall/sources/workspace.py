@@ -3,7 +3,6 @@
 import hashlib
 import json
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -22,13 +21,9 @@ ROWS_IN_WARNING = 100
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster offers to all its machines."""
+    """The folder that all machines share: that for checkpoints or, if unset, the warehouse."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir or Settings.work_dir to a shared folder")
-    return tempfile.gettempdir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 class Workspace:
