@@ -22,6 +22,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. For hashes this is several times faster than ``unique``."""
+    values = np.sort(values, axis=None)
+    return values[starts_run(values)]
+
+
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of an unsliced Arrow array with 64-bit offsets, without a copy."""
     if not len(values):

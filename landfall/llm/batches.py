@@ -62,14 +62,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def with_computed(
-    rows: DataFrame,
+def computed(
     source: Column,
     schema: str,
     compute: Callable[[pa.Array], Columns],
     chunk_size: int = CHUNK_SIZE,
-) -> DataFrame:
-    """Add the columns that ``compute`` gives for each chunk of ``source``.
+) -> Column:
+    """A struct of the columns that ``compute`` gives for each chunk of ``source``.
 
     Only ``source`` is sent to Python, and nothing is shuffled.
     """
@@ -77,12 +76,19 @@ def with_computed(
     arrow_schema = to_arrow_schema(members)
 
     @F.arrow_udf(members)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch, chunk_size):
                 yield _as_batch(compute(chunk), arrow_schema).to_struct_array()
 
-    return with_struct(rows, computed(source))
+    return in_chunks(source)
+
+
+def with_computed(
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns]
+) -> DataFrame:
+    """Add the columns of :func:`computed`, in place of any that have their names."""
+    return with_struct(rows, computed(source, schema, compute))
 
 
 def map_batches(

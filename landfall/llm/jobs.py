@@ -2,13 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.sql import Sql
 from landfall.llm.bpe import round_trip
 from landfall.llm.decontamination import find_contamination
+from landfall.llm.jaccard import similarity_components
+from landfall.llm.labels import in_fold
+from landfall.llm.language import identify_language, learn_languages
 from landfall.llm.licenses import scan_licenses
+from landfall.llm.quality import learn_quality, score_quality
 from landfall.llm.tables import corpus_table, documents
 from landfall.llm.token_counts import count_tokens
+from landfall.llm.toxicity import TOXIC_SCORE, learn_toxicity, score_toxicity
 from landfall.llm.vocabulary import load_vocabulary
 
+GOOD_SCORE = 0.7
+
+
+def _predictions(scored: DataFrame, held_out: Sql, threshold: float) -> DataFrame:
+    predicted = f"int(score >= {threshold}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is. The labels of a third are held out, to judge the scores by."""
+    docs, held_out = documents(spark, data_dir), in_fold(1, 3)
+    model = learn_toxicity(docs, corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return _predictions(score_toxicity(docs, model), held_out, TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is. The labels of a quarter are held out, to judge the scores by."""
+    docs, held_out = documents(spark, data_dir), in_fold(2, 4)
+    model = learn_quality(docs, corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return _predictions(score_quality(docs, model), held_out, GOOD_SCORE)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A fifth are held out, to judge the predictions by."""
+    docs, held_out = documents(spark, data_dir), in_fold(0, 5)
+    identified = identify_language(docs, learn_languages(docs.where(f"NOT {held_out}")))
+    return identified.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "lang_pred", "score", "size(spans) AS n_spans"
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of exact and near copies that each document belongs to."""
+    return similarity_components(documents(spark, data_dir))
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""

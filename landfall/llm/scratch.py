@@ -2,6 +2,7 @@
 
 import uuid
 from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,19 +10,29 @@ from landfall.sources.workspace import shared_folder
 
 
 class Scratch:
-    """A new folder below ``spark.checkpoint.dir``, which goes when the application ends."""
+    """A new folder of its own below ``spark.checkpoint.dir``.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
-        self.path = f"{shared_folder(spark)}/landfall/{purpose}-{uuid.uuid4().hex}"
         self._numbers = count(1)
-        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not files.exists(folder) and files.mkdirs(folder):
-            files.deleteOnExit(folder)
+        self._path = f"{shared_folder(spark)}/landfall/{purpose}-{uuid.uuid4().hex}"
+        self._folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._files.exists(self._folder) or not self._files.mkdirs(self._folder):
+            raise OSError(f"{self._path} can't be made as a new folder")
+        self._files.deleteOnExit(self._folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._folder, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and continue from the files, without their lineage."""
-        path = f"{self.path}/{next(self._numbers)}"
+        path = f"{self._path}/{next(self._numbers)}"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
