@@ -51,8 +51,9 @@ class Texts:
         """The entry at each word, at the next and so on. Past a text's end it is -1."""
         places = np.arange(len(self.entry))
         left = self.offsets[1:][owners(self.offsets)] - places
-        shifts = range(max(WIDTHS))
-        return np.array([np.where(shift < left, np.roll(self.entry, -shift), -1) for shift in shifts])
+        return np.array(
+            [np.where(n < left, np.roll(self.entry, -n), -1) for n in range(max(WIDTHS))]
+        )
 
 
 class ConvNet:

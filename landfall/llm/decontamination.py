@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.sql import Sql, let, named, quoted, struct
 from landfall.llm.batches import text_or_empty
 from landfall.llm.scratch import Scratch
-from landfall.operators.evaluation import evaluate_once
+from landfall.operators.evaluation import evaluate_once, with_columns
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -161,8 +161,10 @@ def find_contamination(
         # Repeated rows become one here, and are counted.
         .groupBy("id", "text_hash", "n_words", "place", "is_first", "fingerprint", "around")
         .agg(*named(copies="count(*)"))
-        .withColumn("fingerprint", F.expr("IF(around IS NULL, xxhash64(id, text_hash), fingerprint)"))
     )
+    # Many documents begin alike, so a first row that is no hit gets a key of its own for the join.
+    spread = "IF(around IS NULL, xxhash64(id, text_hash), fingerprint)"
+    seeds = with_columns(seeds, fingerprint=spread)
 
     extended = evaluate_once(
         seeds.join(index, "fingerprint", "left"),

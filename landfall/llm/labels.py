@@ -11,6 +11,6 @@ def in_fold(remainder: int, folds: int, doc_id: str = "doc_id") -> Sql:
 
 
 def one_label_each(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``id``: that of most of its rows, 1 in a tie. Nulls don't vote."""
+    """One ``label`` of 0 or 1 per ``id``: that of most of its non-null rows, 1 in a tie."""
     votes = labels.selectExpr(f"{quoted(doc_id)} AS id", f"double({quoted(label)}) AS vote")
     return votes.dropna().groupBy("id").agg(*named(label="int(avg(vote) >= 0.5)"))

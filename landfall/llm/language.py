@@ -197,7 +197,8 @@ def _identified(model: LanguageModel, text: str, penalty: float) -> Column:
         return model.identify(texts.to_pylist(), penalty)
 
     # Each word has a score per language, so many languages call for smaller chunks.
-    return computed(utf8(text), _IDENTIFIED, identify, CHUNK_SIZE // (1 + len(model.languages) // 16))
+    chunk_size = CHUNK_SIZE // (1 + len(model.languages) // 16)
+    return computed(utf8(text), _IDENTIFIED, identify, chunk_size)
 
 
 def identify_language(

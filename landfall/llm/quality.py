@@ -49,7 +49,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the ``chances`` of good quality at rising ridge scores, the ``knots``."""
+    """Ridge ``weights``, and the ``chances`` of good quality at some ridge scores, the knots."""
 
     features: FourierFeatures
     weights: np.ndarray

@@ -140,8 +140,9 @@ class RegionJoin:
     def _placed(self, large: DataFrame) -> DataFrame:
         """A row for each member and each cell that it belongs in."""
         large = large.selectExpr("*", f"ceil(load / {self.task_shingles}) AS slices")
+        draw = named(draw=f"pmod(xxhash64(key, region), {_PIVOTS})")
         pivots = (
-            large.groupBy("region", "slices", *named(draw=f"pmod(xxhash64(key, region), {_PIVOTS})"))
+            large.groupBy("region", "slices", *draw)
             .agg(*named(pivot="min_by(struct(id, shingles), xxhash64(region, key))"))
             .selectExpr("region", "explode(sequence(0L, slices - 1)) AS slice", "draw", "pivot.*")
         )

@@ -106,10 +106,12 @@ def split_words(texts: Sequence[bytes], digits: bool = False) -> Words:
 
     points, text_offsets = code_points(texts)
     script = per_character(points, classify, np.uint8)
-    before = np.roll(script, 1)
-    inside, was_inside = script != _NO_WORD, before != _NO_WORD
-    continues = inside & was_inside & ((script == before) | (script == MARK) | (before == MARK))
-    start, end = np.flatnonzero(inside & ~continues), np.flatnonzero(was_inside & ~continues)
+    marks = np.flatnonzero(script == MARK)
+    base = np.maximum.accumulate(np.where(np.diff(marks, prepend=-2) > 1, marks, 0)) - 1
+    script[marks] = np.maximum(script[base], MARK)
+    before, inside = np.roll(script, 1), script != _NO_WORD
+    start = np.flatnonzero((script != before) & inside)
+    end = np.flatnonzero((script != before) & (before != _NO_WORD))
 
     buffers = [None, pa.py_buffer(offsets_of(end - start) * 4), pa.py_buffer(points[inside])]
     spellings = pa.Array.from_buffers(pa.large_binary(), len(start), buffers).dictionary_encode()
