@@ -10,6 +10,8 @@ from landfall.llm.arrays import offsets_of, owners, ranges, sigmoid
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+# Pooling keeps this many maxima of each filter, which tells a stray word from repeated abuse.
+MAXIMA = 2
 EMBEDDING_ROWS = 2**16
 EMBEDDING_SIZE = 8
 
@@ -57,7 +59,7 @@ class Texts:
 
 
 class ConvNet:
-    """Word vectors, filters of several widths, the maximum of each over the text, and a logit."""
+    """Word vectors, filters of several widths, the maxima of each over the text, and a logit."""
 
     def __init__(self, evidence_size: int, random: np.random.Generator):
         widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
@@ -69,8 +71,8 @@ class ConvNet:
         filters[:, :evidence_size] += 1 / (evidence_size * widths)
         self.filters = (filters * self.in_width).astype(np.float32)
         self.embeddings = np.zeros((EMBEDDING_ROWS, EMBEDDING_SIZE), np.float32)
-        self.biases = np.zeros(len(widths))
-        self.weights = np.full(len(widths), 0.1)
+        self.biases = np.zeros((MAXIMA, len(widths)))
+        self.weights = np.full((MAXIMA, len(widths)), 0.1 / MAXIMA)
         self.intercept = np.array([-3.0])
 
     def _vectors(self, texts: Texts) -> np.ndarray:
@@ -79,41 +81,46 @@ class ConvNet:
         return np.pad(np.hstack([texts.evidence, learned]), ((0, 1), (0, 0)))
 
     def _winners(self, texts: Texts, vectors: np.ndarray) -> np.ndarray:
-        """The entries of each filter's best window, by place in the window, text and filter."""
+        """The entries of the best windows, by place in the window, text, rank and filter."""
         windows = texts.windows()
         responses = (vectors @ self.filters[0]).take(windows[0], axis=0)
         for filters, entries in zip(self.filters[1:], windows[1:], strict=True):
             responses += (vectors @ filters).take(entries, axis=0)
-        winners = np.full((len(windows), len(texts.offsets) - 1, len(self.biases)), -1)
+        winners = np.full((len(windows), len(texts.offsets) - 1, *self.weights.shape), -1)
+        each_filter = np.arange(responses.shape[1])
         for text, (start, end) in enumerate(pairwise(texts.offsets.tolist())):
-            if start < end:
-                winners[:, text] = windows[:, start + responses[start:end].argmax(axis=0)]
+            for rank in range(min(MAXIMA, end - start)):
+                best = start + responses[start:end].argmax(axis=0)
+                winners[:, text, rank], responses[best, each_filter] = windows[:, best], -np.inf
         return winners
 
     def _pooled(self, winning_vectors: np.ndarray) -> np.ndarray:
-        responses = np.einsum("ptfv,pvf->tf", winning_vectors, self.filters, dtype=float)
+        responses = np.einsum("ptrfv,pvf->trf", winning_vectors, self.filters, dtype=float)
         return np.maximum(responses + self.biases, 0)
 
+    def _output(self, pooled: np.ndarray) -> np.ndarray:
+        return np.tensordot(pooled, self.weights) + self.intercept
+
     def logits(self, texts: Texts) -> np.ndarray:
         vectors = self._vectors(texts)
-        return self._pooled(vectors[self._winners(texts, vectors)]) @ self.weights + self.intercept
+        return self._output(self._pooled(vectors[self._winners(texts, vectors)]))
 
     def gradients(self, texts: Texts, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean logistic loss, by the name of the parameter."""
         vectors = self._vectors(texts)
         winners = self._winners(texts, vectors)
         pooled = self._pooled(vectors[winners])
-        at_logit = (sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
-        at_pooled = np.outer(at_logit, self.weights) * (pooled > 0)
-        at_vector = np.einsum("tf,pvf->ptfv", at_pooled, self.filters[:, -EMBEDDING_SIZE:])
+        at_logit = (sigmoid(self._output(pooled)) - labels) / len(labels)
+        at_pooled = np.multiply.outer(at_logit, self.weights) * (pooled > 0)
+        at_vector = np.einsum("trf,pvf->ptrfv", at_pooled, self.filters[:, -EMBEDDING_SIZE:])
         at_embeddings = np.zeros_like(self.embeddings)
         rows = texts.slots[winners[winners >= 0]] % EMBEDDING_ROWS
         np.add.at(at_embeddings, rows, at_vector[winners >= 0][:, None] / rows.shape[1])
         return {
             "embeddings": at_embeddings,
-            "filters": np.einsum("ptfv,tf->pvf", vectors[winners], at_pooled) * self.in_width,
+            "filters": np.einsum("ptrfv,trf->pvf", vectors[winners], at_pooled) * self.in_width,
             "biases": at_pooled.sum(axis=0),
-            "weights": at_logit @ pooled,
+            "weights": np.tensordot(at_logit, pooled, 1),
             "intercept": at_logit.sum(keepdims=True),
         }
 
