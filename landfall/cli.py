@@ -38,6 +38,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--continuous", action="store_true", help="keep a stream running")
     group.add_argument("--trigger-seconds", type=int, help="pace of a continuous stream")
     group.add_argument("--max-batch-bytes", type=int, help="input of a micro-batch, at most")
+    group.add_argument("--state-partitions", type=int, help="state stores of a new stream")
 
 
 def _settings(given: argparse.Namespace) -> Settings:
@@ -51,6 +52,7 @@ def _settings(given: argparse.Namespace) -> Settings:
         continuous=given.continuous,
         trigger_seconds=given.trigger_seconds,
         max_batch_bytes=given.max_batch_bytes,
+        state_partitions=given.state_partitions,
     )
 
 
@@ -62,7 +64,9 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
     kind = next(iter(typing.get_args(option.annotation)), option.annotation)
-    if kind is bool:
+    if typing.get_origin(option.annotation) is tuple:
+        parser.add_argument(flag, type=kind, nargs="+", default=option.default)
+    elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
     elif kind in (int, float, str, date, datetime):
         parse = _PARSERS.get(kind, kind)

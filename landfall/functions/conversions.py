@@ -2,17 +2,21 @@
 
 from pyspark.sql.types import DataType
 
-from landfall.functions.sql import Sql
+from landfall.functions.sql import Sql, let
 from landfall.functions.text import first_group
 from landfall.functions.times import parse_iso_time
 
 _WHOLE_NUMBER = r"\A\s*([+-]?\d+)(?:\.0*)?\s*\z"
+_WITH_EXPONENT = r"\A\s*([+-]?\d++\.?\d*[eE][+-]?\d{1,3})\s*\z"
 _NUMBER = r"\A\s*([+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 
 
 def to_bigint(text: Sql) -> Sql:
-    """A whole number that fits 64 bits. Fractions are not cut off but give null."""
-    return f"try_cast({first_group(text, _WHOLE_NUMBER)} AS bigint)"
+    """A whole number that fits 64 bits, however it is spelt. Fractions give null."""
+    whole = "try_cast(try_cast(_number AS decimal(38, 18)) AS bigint)"
+    if_same = f"IF(double({whole}) = try_cast(_number AS double), {whole}, NULL)"
+    by_value = let("_number", f"nullif({first_group(text, _WITH_EXPONENT)}, '')", if_same)
+    return f"coalesce(try_cast({first_group(text, _WHOLE_NUMBER)} AS bigint), {by_value})"
 
 
 def to_double(text: Sql) -> Sql:

@@ -7,17 +7,19 @@ which of two clashing names wins, and numbers keep their digits, so the walk run
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LEAVES = MapType(StringType(), StringType())
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?!\A)(?=[A-Z][a-z])")
 
 
@@ -34,13 +36,20 @@ def camel_case(name: str) -> str:
 
 def _compact(value: object) -> str:
     """Compact JSON of a parsed value whose numbers were kept as the bytes they were sent in."""
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    tokens, pending = [], [value]
+    while pending:
+        match pending.pop():
+            case bytes(token):
+                tokens.append(token.decode())
+            case list(items):
+                inner = [part for item in items for part in (b",", item)]
+                pending += reversed([b"[", *inner[1:], b"]"])
+            case dict(members):
+                inner = [part for key, item in members.items() for part in (b",", key, b":", item)]
+                pending += reversed([b"{", *inner[1:], b"}"])
+            case scalar:
+                tokens.append(json.dumps(scalar, ensure_ascii=False))
+    return "".join(tokens)
 
 
 def _storable(text: str) -> str:
@@ -48,14 +57,42 @@ def _storable(text: str) -> str:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
-def _walk(members: dict, prefix: str = "") -> Iterator[tuple[str, str | None]]:
-    for key, value in members.items():
-        if isinstance(value, dict):
-            yield from _walk(value, f"{prefix}{key}_")
-        elif value is None:
-            yield prefix + key, None
+def _walk(root: dict) -> Iterator[tuple[str, str | None]]:
+    """The path and text of each leaf in the order sent. It uses a stack, so any depth will do."""
+    pending = [("", iter(root.items()))]
+    while pending:
+        prefix, members = pending[-1]
+        for key, value in members:
+            if isinstance(value, dict):
+                pending.append((f"{prefix}{key}_", iter(value.items())))
+                break
+            text = value if value is None or isinstance(value, str) else _compact(value)
+            yield prefix + key, text and _storable(text)
         else:
-            yield prefix + key, _storable(value if isinstance(value, str) else _compact(value))
+            pending.pop()
+
+
+def _parsed(texts: pa.Array) -> Iterator[object]:
+    """Each text's JSON value, with numbers as the bytes they were sent in; None if it has none."""
+    # int() refuses NaN and Infinity, which Python would otherwise take for JSON.
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+    for text in texts.to_pylist():
+        try:
+            yield decoder.decode(text) if text else None
+        except (ValueError, RecursionError):
+            yield None
+
+
+def _flattener(rename: Callable[[str], str]) -> Callable[[object], list | None]:
+    """A function from an object to its leaves by name. Of two with one name the later wins."""
+    name_of = cache(lambda path: _storable(rename(path)))
+
+    def leaves_of(root: object) -> list[tuple[str, str | None]] | None:
+        if not isinstance(root, dict):
+            return None
+        return list({name_of(path): text for path, text in _walk(root)}.items())
+
+    return leaves_of
 
 
 def json_leaves(column: str, snake_names: bool = True) -> Column:
@@ -64,26 +101,22 @@ def json_leaves(column: str, snake_names: bool = True) -> Column:
     Lists stay whole, as compact JSON. Of two leaves with one name the later wins.
     """
 
-    @F.arrow_udf(MapType(StringType(), StringType()))
+    @F.arrow_udf(_LEAVES)
+    def leaves_of_all(texts: pa.Array) -> pa.Array:
+        leaves_of = _flattener(snake_case if snake_names else str)
+        return pa.array(map(leaves_of, _parsed(texts)), pa.map_(pa.string(), pa.string()))
+
+    return leaves_of_all(column)
+
+
+def listed_leaves(column: str, key: str) -> Column:
+    """The leaves by lower-case path of each item of a list: the document, or its member ``key``."""
+
+    @F.arrow_udf(ArrayType(_LEAVES))
     def leaves_of_all(texts: pa.Array) -> pa.Array:
-        # int() refuses NaN and Infinity, which Python would otherwise take for JSON.
-        decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
-        names: dict[str, str] = {}
-
-        def name_of(path: str) -> str:
-            if path not in names:
-                names[path] = _storable(snake_case(path) if snake_names else path)
-            return names[path]
-
-        def leaves_of(document: str | None) -> list[tuple[str, str | None]] | None:
-            try:
-                root = decoder.decode(document or "")
-                if not isinstance(root, dict):
-                    return None
-                return list({name_of(path): value for path, value in _walk(root)}.items())
-            except (ValueError, RecursionError):
-                return None
-
-        return pa.array(map(leaves_of, texts.to_pylist()), pa.map_(pa.string(), pa.string()))
+        leaves_of = _flattener(str.lower)
+        found = (root.get(key) if isinstance(root, dict) else root for root in _parsed(texts))
+        lists = [list(map(leaves_of, it)) if isinstance(it, list) else None for it in found]
+        return pa.array(lists, pa.list_(pa.map_(pa.string(), pa.string())))
 
     return leaves_of_all(column)

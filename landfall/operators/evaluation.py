@@ -1,7 +1,6 @@
 """Control over how often, and how much at a time, Spark evaluates a plan."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.sql import Sql, named, struct
+from landfall.session import session_with
 
 Step = Callable[[DataFrame], DataFrame]
 
-_CONFIGURING = threading.RLock()
 # A cache would keep all shuffle partitions however small, and each would become a file. They
 # are merged less than usual, because rows worth caching cost more than their size suggests.
 _WHILE_CACHING = {
@@ -46,18 +45,10 @@ def evaluate(rows: DataFrame) -> None:
     rows.write.save(format="noop", mode="append")
 
 
-@contextmanager
-def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set session options for something that reads them as it starts, then put them back."""
-    with _CONFIGURING:
-        before = {name: spark.conf.get(name) for name in options}
-        try:
-            for name, value in options.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be planned with the options of another session."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 @contextmanager
@@ -67,8 +58,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Actions that ran side by side on an empty cache could each compute it. A full one also tells
     Spark the true size of the rows, by which it decides whether to broadcast them.
     """
-    with configured(rows.sparkSession, _WHILE_CACHING):
-        rows.persist()
+    in_session(rows, session_with(rows.sparkSession, _WHILE_CACHING)).persist()
     try:
         evaluate(rows.select())
         yield rows

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.sql import Sql
+from landfall.functions.sql import Sql, named
 
 
 def descending(columns: Sequence[str]) -> list[Sql]:
@@ -35,3 +35,11 @@ def top_rows(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
     """For each key, the whole row that sorts first by ``order``."""
     return top_rows(rows, order, 1, per=keys, place="_place").drop("_place")
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that is greatest ``by`` some columns. It works on streams too."""
+    values = dict.fromkeys(name for name in (*by, *rows.columns) if name not in keys)
+    greatest = rows.groupBy(*keys).agg(*named(_row=f"max(struct({', '.join(values)}))"))
+    # A generator hides that the rows are sorted by key, over which Spark fails to cache a batch.
+    return greatest.selectExpr(*keys, "inline(array(_row))").select(*rows.columns)

@@ -1,92 +1,76 @@
-"""Between nested, key-value and flat forms of a row."""
-
-from collections.abc import Iterator, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
-
-from landfall.functions.leaves import snake_case
-from landfall.functions.sql import literal, literals, quoted, struct
-from landfall.schemas import LOAD_COLUMN, TEXT, layout
-
-MAX_WIDE_COLUMNS = 1000
-
-# What the columns of a wide row can't show: keys without a column, and keys sent with a null.
-WIDE_BOOKKEEPING = layout(_rest=MapType(TEXT, TEXT))
-_RESERVED_NAMES = ("", *WIDE_BOOKKEEPING.names, *LOAD_COLUMN.names)
-
-
-def flatten_structs(
-    rows: DataFrame, separator: str = "_", snake_names: bool = False, as_text: bool = False
-) -> DataFrame:
-    """Replace struct columns by one column per leaf, named by its path.
-
-    Arrays and maps stay whole. If two leaves get the same name, ignoring case as Spark does,
-    the later one wins. With ``as_text`` every leaf becomes text, arrays and maps as JSON.
-    """
-
-    def leaves(name: str, value: Column, kind: DataType) -> Iterator[tuple[str, Column]]:
-        if isinstance(kind, StructType):
-            for child in kind:
-                yield from leaves(name + separator + child.name, value[child.name], child.dataType)
-            return
-        if as_text:
-            is_nested = isinstance(kind, ArrayType | MapType)
-            value = F.to_json(value) if is_nested else value.cast("string")
-        yield snake_case(name) if snake_names else name, value
-
-    flat = {
-        name.lower(): value.alias(name)
-        for column in rows.schema
-        for name, value in leaves(column.name, F.col(quoted(column.name)), column.dataType)
-    }
-    return rows.select(*flat.values())
-
-
-def grow_columns(
-    rows: DataFrame, entries: str, known: Sequence[str] = (), limit: int = MAX_WIDE_COLUMNS
-) -> list[str]:
-    """The ``known`` column names, followed by new ones for keys of the map column ``entries``.
-
-    The most frequent keys get a column first. None is made beyond ``limit`` columns, or under
-    a name that Spark could not tell from another; :func:`widen` still keeps those values.
-    """
-    names = rows.selectExpr(f"explode(map_keys({entries})) AS name").groupBy("name").count()
-    others = [name for name in rows.columns if name != entries]
-    taken = {name.lower() for name in [*_RESERVED_NAMES, *known, *others]}
-    added = []
-    for name, _ in names.orderBy(F.desc("count"), "name").take(limit):
-        if name.lower() not in taken and len(known) + len(added) < limit:
-            taken.add(name.lower())
-            added.append(name)
-    return [*known, *sorted(added)]
+"""Between a map of text and a wide row with a column for each of its keys.
 
+The row's own columns get a leading underscore, which leaves their plain names to the keys. A key
+whose name Spark still couldn't tell from another column gets ``~2``, ``~3`` and so on added.
+"""
 
-def widen(rows: DataFrame, entries: str, columns: Sequence[str]) -> DataFrame:
-    """Spread a map of text over the given columns, without a shuffle and without loss."""
-    others = [name for name in rows.columns if name != entries]
-    has_column = f"_key IN ({literals(columns)})" if columns else "false"
-    return rows.selectExpr(
-        *others,
-        f"map_filter({entries}, (_key, _value) -> _value IS NULL OR NOT {has_column})",
-        *(f"try_element_at({entries}, {literal(name)})" for name in columns),
-    ).toDF(*others, "_rest", *columns)
+import re
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from landfall.functions.sql import literal, literals
+from landfall.schemas import TEXTS, layout
+
+# A null in a column can't show whether its key was sent, so such keys are listed.
+_NULL_KEYS = "_null_keys"
+_SUFFIX = re.compile(r"~\d+\Z")
+
+
+def wide_layout(own: StructType) -> StructType:
+    """The columns of a wide table that has met no key yet."""
+    return layout(**{f"_{column.name}": column.dataType for column in own}, **{_NULL_KEYS: TEXTS})
 
 
 def wide_columns(wide: StructType) -> list[str]:
     """The columns that :func:`widen` made from keys."""
-    return wide.names[wide.names.index("_rest") + 1 :]
+    return wide.names[wide.names.index(_NULL_KEYS) + 1 :]
+
+
+def _key_of(column: str) -> str:
+    return _SUFFIX.sub("", column)
+
+
+def _folded(name: str) -> str:
+    """What all names have in common that Spark may take for the same."""
+    return name.lower().replace("i\u0307", "i").upper()
+
+
+def grow_columns(rows: DataFrame, entries: str, known: Sequence[str] = ()) -> list[str]:
+    """The ``known`` column names, followed by one for each new key of the map ``entries``."""
+    keys = {key for (key,) in rows.selectExpr(f"explode(map_keys({entries}))").distinct().collect()}
+    columns = list(known)
+    taken = set(map(_folded, ["", *wide_layout(rows.drop(entries).schema).names, *known]))
+    for key in sorted(keys - set(map(_key_of, known))):
+        column = key
+        if _folded(key) in taken or _SUFFIX.search(key):
+            column = next(f"{key}~{n}" for n in count(2) if _folded(f"{key}~{n}") not in taken)
+        taken.add(_folded(column))
+        columns.append(column)
+    return columns
+
+
+def widen(rows: DataFrame, entries: str, columns: Sequence[str]) -> DataFrame:
+    """Spread a map of text over the columns of :func:`grow_columns`, without a shuffle."""
+    own = rows.drop(entries).schema
+    return rows.selectExpr(
+        *own.names,
+        f"map_keys(map_filter({entries}, (_key, _value) -> _value IS NULL))",
+        *(f"try_element_at({entries}, {literal(_key_of(name))})" for name in columns),
+    ).toDF(*wide_layout(own).names, *columns)
 
 
 def cells(wide: DataFrame) -> DataFrame:
     """A ``column_name`` and ``value`` for each key that a row of :func:`widen` came with."""
-    others = wide.columns[: wide.columns.index("_rest")]
-    columns = wide_columns(wide.schema)
+    own = [name[1:] for name in wide.columns[: wide.columns.index(_NULL_KEYS)]]
+    keys = list(map(_key_of, wide_columns(wide.schema)))
     # The names come from the data, so the columns are addressed by position.
-    plain = [f"_column{place}" for place in range(len(columns))]
-    pairs = ", ".join(struct(key=literal(name), value=it) for name, it in zip(columns, plain))
-    filled = f"filter(array({pairs}), _cell -> _cell.value IS NOT NULL)" if columns else "array()"
-    return wide.toDF(*others, "_rest", *plain).selectExpr(
-        *others, f"inline(concat({filled}, map_entries(_rest))) AS (column_name, value)"
+    plain = [f"_column{place}" for place in range(len(keys))]
+    as_cells = "array<struct<column_name: string, value: string>>"
+    every = f"CAST(arrays_zip(array({literals(keys)}), array({', '.join(plain)})) AS {as_cells})"
+    empty = f"CAST(arrays_zip({_NULL_KEYS}, array()) AS {as_cells})"
+    return wide.toDF(*own, _NULL_KEYS, *plain).selectExpr(
+        *own, f"inline(filter({every}, _cell -> _cell.value IS NOT NULL) || {empty})"
     )

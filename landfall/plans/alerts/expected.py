@@ -171,3 +171,23 @@ SELECT device_serial, alert_type, count(*) AS alerts, count(DISTINCT occurred_at
        max(n) AS busiest_hour_alerts, median(gap) AS median_gap_seconds, max(gap) AS max_gap_seconds
 FROM spaced GROUP BY ALL
 """
+
+_SENT = part.alert_columns("payload")
+ALERT_LIVE_VIEWS = f"""
+WITH held AS (
+    SELECT [1, 2, 3] AS stages, occurred_at, trigger_type, trigger_sensor_value FROM network_alerts
+    UNION ALL
+    SELECT [2, 3, 5], {_SENT["occurred_at"]}, {_SENT["trigger_type"]},
+           {_SENT["trigger_sensor_value"]}
+    FROM (SELECT if(json_type(doc, '$.payload') = 'OBJECT', (doc -> '$.payload'), doc) AS payload
+          FROM ({part.folder_lines("webhook-data")}) WHERE doc IS NOT NULL)
+    UNION ALL
+    SELECT [3, 4, 5], {part.time_at("doc", "occurred_at")}, {part.text_at("doc", "trigger_type")},
+           {part.double_at("doc", "trigger_sensor_value")}
+    FROM ({part.folder_lines("copy-job")}) WHERE doc IS NOT NULL)
+SELECT range::INT AS stage, count(stages) AS total_records,
+       count(*) FILTER (occurred_at >= '2025-12-12 18:00:00') AS recent_rows,
+       count(*) FILTER (trigger_type = 'temperature') AS temperature_rows,
+       avg(trigger_sensor_value) FILTER (trigger_type = 'temperature') AS avg_celsius
+FROM range(1, 6) LEFT JOIN held ON list_contains(stages, range) GROUP BY 1
+"""

@@ -1,26 +1,29 @@
 """Entry points for the alert table."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.encoding import gunzip
-from landfall.operators.evaluation import with_row_count
+from landfall.operators.evaluation import cached, with_row_count
 from landfall.plans.alerts import loads, reports, staging, trends, warehouse
-from landfall.plans.alerts.payloads import fit_to_table
 from landfall.plans.alerts.reports import RECENT_DAYS
-from landfall.plans.alerts.staging import STAGING_FOLDER
-from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS, alert_table
-from landfall.plans.archive.payloads import ARCHIVE_FOLDER
+from landfall.plans.alerts.table import (
+    SHOWN_PAYLOAD_COLUMNS,
+    adopt_alerts,
+    alert_table,
+    restart_from,
+)
+from landfall.plans.archive.payloads import ARCHIVE_FOLDER, BACKUP_FOLDER
 from landfall.schemas import LOAD_COLUMN
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import Inputs
-from landfall.sources.objects import LINE_ORIGIN, in_folder, modified_since, non_empty
+from landfall.sources.objects import in_folder, modified_since, non_empty
+from landfall.sources.stages import STAGING_FOLDER
 from landfall.sources.tables import loaded_by
 from landfall.sources.workspace import Workspace
 
-BACKUP_FOLDER = "backup"
-
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("network_alerts")
@@ -34,8 +37,36 @@ def alert_warehouse_setup(
     With ``rolling``, the view of recent alerts follows the clock instead of ``settings.now``.
     """
     work = Workspace(spark, "alert_warehouse_setup", settings)
-    schema = warehouse.set_up(_alerts(spark, data_dir), work, None if rolling else settings.now)
-    return warehouse.describe(spark, schema)
+    adopt_alerts(Inputs(spark, data_dir), work, in_order=True)
+    return warehouse.describe(spark, warehouse.set_up(work, None if rolling else settings.now))
+
+
+def alert_live_views(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the alert table anew under its views, and note what they show after each stage.
+
+    The stages are: the given table; the archive added; the staged files added; a reload from
+    those alone; the archive added again. The views are created once, before the first.
+    """
+    work, inputs = Workspace(spark, "alert_live_views", settings), Inputs(spark, data_dir)
+    schema, noted = warehouse.set_up(work, settings.now), []
+
+    def note() -> None:
+        row = warehouse.figures(spark, schema).selectExpr(f"{len(noted) + 1} AS stage", "*")
+        noted.append(work.keep(f"alert_stage_figures/{len(noted) + 1}", row))
+
+    restart_from(inputs, work)
+    note()
+    archive = inputs.lines(inputs.objects(ARCHIVE_FOLDER))
+    with (
+        cached(loads.historical_alerts(archive, settings.environment)) as past,
+        cached(loads.fitted_alerts(inputs.lines(loads.all_staged_files(inputs, work)))) as staged,
+    ):
+        for checked, replace in (past, False), (staged, False), (staged, True), (past, False):
+            work.report("load", **loads.store(checked, work, f"{work.label}-{len(noted)}", replace))
+            note()
+    return reduce(DataFrame.union, noted)
 
 
 def alert_history_load(
@@ -48,7 +79,7 @@ def alert_history_load(
     work, inputs = Workspace(spark, "alert_history_load", settings), Inputs(spark, data_dir)
     files = loads.unloaded(non_empty(inputs.objects(ARCHIVE_FOLDER)), work)
     loads.load(loads.historical_alerts(inputs.lines(files), settings.environment), work)
-    return work.own_rows(alert_table(work), LINE_ORIGIN).selectExpr(
+    return loads.loaded_from(ARCHIVE_FOLDER, work).selectExpr(
         "object_key", "line_no", "source", "environment", *SHOWN_PAYLOAD_COLUMNS, "payload_json"
     )
 
@@ -64,9 +95,8 @@ def alert_backup_load(
     work, inputs = Workspace(spark, "alert_backup_load", settings), Inputs(spark, data_dir)
     files = loads.unloaded(inputs.objects(BACKUP_FOLDER), work)
     checked = staging.staged_alerts(inputs.lines(files.withColumn("content", gunzip("content"))))
-    loads.load(checked, work, initial=inputs.spread_table("network_alerts"))
-    table = alert_table(work)
-    added = work.own_rows(table, LINE_ORIGIN).selectExpr(
+    loads.load(checked, work, initial=inputs)
+    added = loads.loaded_from(BACKUP_FOLDER, work).selectExpr(
         "object_key",
         "line_no",
         "lambda_request_id",
@@ -80,7 +110,7 @@ def alert_backup_load(
         "trigger_type",
         "trigger_sensor_value",
     )
-    return with_row_count(added, "total_rows", table.read())
+    return with_row_count(added, "total_rows", alert_table(work).read())
 
 
 def alert_table_reload(
@@ -88,8 +118,8 @@ def alert_table_reload(
 ) -> DataFrame:
     """Rebuild the alert table from the staged files, as after a faulty load, and check it."""
     work, inputs = Workspace(spark, "alert_table_reload", settings), Inputs(spark, data_dir)
-    checked = fit_to_table(staging.staged_alerts(inputs.lines(inputs.objects(STAGING_FOLDER))))
-    loads.load(checked, work, replace=True, initial=inputs.spread_table("network_alerts"))
+    checked = loads.fitted_alerts(inputs.lines(loads.all_staged_files(inputs, work)))
+    loads.load(checked, work, replace=True, initial=inputs)
     table = alert_table(work)
     check = reports.load_check(table.read())
     compared = with_row_count(check, "rows_removed", table.read(before=work.run))
@@ -101,7 +131,7 @@ def alert_field_backfill(
 ) -> DataFrame:
     """Fill in alerts that were stored with their raw payload only; returns the whole table."""
     work = Workspace(spark, "alert_field_backfill", settings)
-    table = alert_table(work).create_from(Inputs(spark, data_dir).spread_table("network_alerts"))
+    table = adopt_alerts(Inputs(spark, data_dir), work)
     work.report("repair", **loads.repair_fields(work))
     repaired = f"{loaded_by(work.run)} AS repaired"
     return table.read(extra=LOAD_COLUMN).selectExpr("id", repaired, *SHOWN_PAYLOAD_COLUMNS)
@@ -127,7 +157,7 @@ def staging_load_errors(
 def staging_sync_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each five-minute sync takes from staging, and the table size it leads to."""
     inputs = Inputs(spark, data_dir)
-    lines = inputs.lines(inputs.objects(STAGING_FOLDER))
+    lines = inputs.lines(inputs.objects_with_empty(STAGING_FOLDER))
     return staging.sync_cycles(lines, inputs.table("network_alerts"))
 
 

@@ -1,7 +1,7 @@
 """Fill the alert table from files, and repair rows that were stored incomplete."""
 
 from contextlib import ExitStack
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -9,13 +9,15 @@ from landfall.functions.fields import extract
 from landfall.functions.sql import literal, named
 from landfall.functions.times import iso_text, utc_now
 from landfall.operators.evaluation import cached, evaluate_once, together, totals
-from landfall.plans.alerts.payloads import payload_fields
-from landfall.plans.alerts.staging import STAGED
-from landfall.plans.alerts.table import alert_table
+from landfall.plans.alerts.payloads import fit_to_table, payload_fields
+from landfall.plans.alerts.staging import STAGED, staged_alerts
+from landfall.plans.alerts.table import ORIGIN, adopt_alerts, alert_table
 from landfall.plans.archive.payloads import extract_payload, with_payload_json
 from landfall.schemas import ALERT_PAYLOAD
+from landfall.sources.datasets import Inputs
 from landfall.sources.identity import as_new_rows
-from landfall.sources.objects import FILE_ERRORS, LINE_ORIGIN, STARTS_FILE, line_errors
+from landfall.sources.objects import FILE_ERRORS, LINE_ORIGIN, STARTS_FILE, in_folder, line_errors
+from landfall.sources.stages import STAGING_FOLDER
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
@@ -44,6 +46,25 @@ def unloaded(objects: DataFrame, work: Workspace) -> DataFrame:
     return alert_table(work).unseen(objects, ["object_key"])
 
 
+def loaded_from(folder: str, work: Workspace) -> DataFrame:
+    """The rows that the table holds from one folder of the store, with their file and line."""
+    return in_folder(alert_table(work).read(extra=LINE_ORIGIN), folder)
+
+
+def all_staged_files(inputs: Inputs, work: Workspace) -> DataFrame:
+    """The staged files of the input, and those that an ingest into this work folder has written."""
+    own = Inputs(work.spark, work.folder.path)
+    ingested = [] if own.folder.uri == inputs.folder.uri else own.ingested(STAGING_FOLDER)
+    if ingested and not inputs.has_objects(STAGING_FOLDER):
+        return own.objects(STAGING_FOLDER)
+    return reduce(DataFrame.unionByName, ingested, inputs.objects(STAGING_FOLDER))
+
+
+def fitted_alerts(lines: DataFrame) -> DataFrame:
+    """Staged lines, checked for :func:`load` and fitted to the table's columns."""
+    return fit_to_table(staged_alerts(lines))
+
+
 def store(checked: DataFrame, work: Workspace, label: str, replace: bool = False) -> dict[str, int]:
     """Store the alerts and errors of cached, checked lines; counts the files, rows and errors.
 
@@ -65,16 +86,16 @@ def store(checked: DataFrame, work: Workspace, label: str, replace: bool = False
 
 
 def load(
-    checked: DataFrame, work: Workspace, *, replace: bool = False, initial: DataFrame | None = None
+    checked: DataFrame, work: Workspace, *, replace: bool = False, initial: Inputs | None = None
 ) -> None:
     """Parse the lines once, :func:`store` them as this run's load and report the counts.
 
-    A table that doesn't exist yet is filled with the ``initial`` rows while they are parsed.
+    Meanwhile the table adopts the alerts that the ``initial`` input holds.
     """
     with ExitStack() as caches:
         steps = [partial(caches.enter_context, cached(checked))]
         if initial is not None:
-            steps.append(partial(alert_table(work).create_from, initial))
+            steps.append(partial(adopt_alerts, initial, work))
         together(work.spark, *steps)
         work.report("load", **store(checked, work, work.label, replace))
 
@@ -110,7 +131,7 @@ def refilled(alerts: DataFrame) -> DataFrame:
 def repair_fields(work: Workspace) -> dict[str, int]:
     """Refill the unfilled rows of the stored table. Only these rows are written again."""
     table = alert_table(work)
-    candidates = unfilled(table.read(extra=LINE_ORIGIN))
+    candidates = unfilled(table.read(extra=ORIGIN))
 
     def repair() -> int:
         return table.scan([table.upsert(refilled(candidates), work.label)]).count()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from landfall.functions import fields
 from landfall.functions.fields import Field
 from landfall.functions.leaves import camel_case
+from landfall.functions.sql import Sql, let
 from landfall.functions.text import fit_text
 from landfall.schemas import ALERT_HEADER, ALERT_PAYLOAD, ALERT_RULE, ALERT_TEXT_LENGTHS
 
@@ -31,13 +32,19 @@ PAYLOAD_PATHS = {
 }
 
 
+def _tag_list(tags: Sql) -> Sql:
+    """A list as compact JSON, no tags as an empty list, and anything else as null."""
+    as_list = "CASE WHEN startswith(_json, '[') THEN _json WHEN _json = 'null' THEN '[]' END"
+    return let("_json", f"coalesce(to_json({tags}), 'null')", as_list)
+
+
 def payload_fields(*columns: str) -> dict[str, Field]:
     """How to read some payload columns, or all 29."""
 
     def field(name: str) -> Field:
         path = PAYLOAD_PATHS[name]
         if name in TAG_COLUMNS:
-            return fields.value(path, lambda tags: f"nvl(nullif(to_json({tags}), 'null'), '[]')")
+            return fields.value(path, _tag_list)
         return fields.typed(path, ALERT_PAYLOAD[name].dataType)
 
     return {name: field(name) for name in columns or ALERT_PAYLOAD.names}

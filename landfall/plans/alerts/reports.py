@@ -25,6 +25,13 @@ RECENT_COLUMNS = (
     "occurred_at",
     "ingestion_timestamp",
 )
+FILL_CHECKS = {
+    "with_device_name": "count(device_name)",
+    "with_alert_type": "count(alert_type)",
+    "with_sensor_value": "count(trigger_sensor_value)",
+    "earliest": "min(occurred_at)",
+    "latest": "max(occurred_at)",
+}
 
 
 def occurred_since(alerts: DataFrame, start: datetime) -> DataFrame:
@@ -107,14 +114,7 @@ def column_quality(alerts: DataFrame) -> DataFrame:
 
 def load_check(alerts: DataFrame) -> DataFrame:
     """One row that shows whether a load filled the columns that reports depend on."""
-    return alerts.selectExpr(
-        "count(*) AS total_records",
-        "count(device_name) AS with_device_name",
-        "count(alert_type) AS with_alert_type",
-        "count(trigger_sensor_value) AS with_sensor_value",
-        "min(occurred_at) AS earliest",
-        "max(occurred_at) AS latest",
-    )
+    return alerts.select(*named(total_records="count(*)", **FILL_CHECKS))
 
 
 def received_since(alerts: DataFrame, start: datetime) -> DataFrame:

@@ -18,7 +18,6 @@ from landfall.plans.alerts.payloads import TAG_COLUMNS
 from landfall.schemas import ALERT_METADATA, ALERT_PAYLOAD, TEXT, layout
 from landfall.sources.objects import LINE_ORIGIN, STARTS_FILE, line_errors
 
-STAGING_FOLDER = "copy-job"
 SYNC_SECONDS = 300
 
 STAGED = layout(ALERT_METADATA, ALERT_PAYLOAD)

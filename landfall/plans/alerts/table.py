@@ -1,13 +1,62 @@
 """The stored alert table."""
 
-from landfall.schemas import ALERT_PAYLOAD, NETWORK_ALERTS
-from landfall.sources.tables import StoredTable
+from landfall.functions.sql import Sql
+from landfall.operators.joins import missing_from
+from landfall.schemas import ALERT_PAYLOAD, BIGINT, NETWORK_ALERTS, TEXT, layout
+from landfall.sources.catalog import point_at_loads
+from landfall.sources.datasets import Inputs
+from landfall.sources.identity import with_free_ids
+from landfall.sources.objects import LINE_ORIGIN
+from landfall.sources.tables import INITIAL, StoredTable
 from landfall.sources.workspace import Workspace
 
+ALERTS = "network_alerts"
 SORT_ORDER = ("ingestion_timestamp", "occurred_at")
 # The payload columns that jobs return: all but the sender's secret.
 SHOWN_PAYLOAD_COLUMNS = [name for name in ALERT_PAYLOAD.names if name != "shared_secret"]
+# Beside its 37 columns a row stores the file and line, or the request, that it came from.
+ORIGIN = layout(LINE_ORIGIN, request_id=TEXT)
+
+_GIVEN_ID = layout(given_id=BIGINT)
+
+
+def catalog_name(work: Workspace) -> Sql:
+    return f"{work.schema}.alerts"
 
 
 def alert_table(work: Workspace) -> StoredTable:
-    return work.table("network_alerts", NETWORK_ALERTS, key=["id"], sort_by=SORT_ORDER)
+    """Once the table is in the catalog, SQL users see each of its loads as soon as it is done."""
+
+    def show(table: StoredTable) -> None:
+        if work.spark.catalog.tableExists(catalog_name(work)):
+            point_at_loads(table, catalog_name(work))
+
+    return work.table(ALERTS, NETWORK_ALERTS, key=["id"], sort_by=SORT_ORDER, after_write=show)
+
+
+def adopt_alerts(inputs: Inputs, work: Workspace, in_order: bool = False) -> StoredTable:
+    """Add the given alerts that the stored table has never had, whatever was loaded before them.
+
+    An alert keeps its id unless a load has used that meanwhile. Each file is sorted;
+    ``in_order`` also orders the files.
+    """
+    table = alert_table(work)
+    if inputs.folder.uri == work.folder.uri and inputs.look_for(ALERTS) in (ALERTS, None):
+        return table
+    alerts = inputs.table(ALERTS) if in_order else inputs.spread_table(ALERTS)
+    alerts = alerts.selectExpr("*", "id AS given_id")
+    if table.loads():
+        alerts = missing_from(alerts, table.scan(table.loads(INITIAL), _GIVEN_ID), _GIVEN_ID.names)
+        if alerts.isEmpty():
+            return table
+        alerts = with_free_ids(alerts, table)
+    # The id lets Spark split the rows of a large load, which share their time, over many tasks.
+    alerts = alerts.orderBy(*SORT_ORDER, "id") if in_order else alerts
+    table.append(alerts, f"{INITIAL}-{len(table.loads())}")
+    return table
+
+
+def restart_from(inputs: Inputs, work: Workspace) -> None:
+    """Let the given alerts take the place of all stored ones."""
+    table, alerts = alert_table(work), inputs.spread_table(ALERTS)
+    table.replace(alerts.selectExpr("*", "id AS given_id"), f"{INITIAL}-{len(table.loads())}")

@@ -7,31 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.numbers import fahrenheit
 from landfall.functions.sql import Sql, literal, literals
 from landfall.functions.times import utc_now
-from landfall.operators.joins import missing_from
 from landfall.operators.quality import labelled_union
 from landfall.plans.alerts.reports import IS_TEMPERATURE, RECENT_COLUMNS, RECENT_DAYS
-from landfall.plans.alerts.table import SORT_ORDER
+from landfall.plans.alerts.table import alert_table, catalog_name
 from landfall.schemas import NETWORK_ALERTS
-from landfall.sources.catalog import create_external_table
+from landfall.sources.catalog import create_external_table, point_at_loads
 from landfall.sources.workspace import Workspace
 
 OBJECTS = ("alerts", "recent_alerts", "temperature_alerts")
 
 
-def set_up(alerts: DataFrame, work: Workspace, now: datetime | None) -> Sql:
-    """Create what is absent, add the alerts that the table lacks, and renew both views.
+def set_up(work: Workspace, now: datetime | None) -> Sql:
+    """Declare the stored alert table in the catalog unless it is there, and renew both views.
 
-    The view of recent alerts looks back from ``now`` or, without it, from when it is queried.
-    Returns the schema's name.
+    From then on they follow every load. The view of recent alerts looks back from ``now`` or,
+    without it, from when it is queried. Returns the schema's name.
     """
-    spark, schema = work.spark, work.create_schema()
-    table = f"{schema}.alerts"
-    is_new = not work.folder.contains("catalog/alerts")
-    work.folder.make_folder("catalog/alerts")
-    create_external_table(spark, table, NETWORK_ALERTS, f"{work.folder.uri}/catalog/alerts")
-    absent = alerts if is_new else missing_from(alerts, spark.table(table), ["id"])
-    # The id lets Spark split the rows of a large load, which share their time, over many tasks.
-    absent.orderBy(*SORT_ORDER, "id").write.insertInto(table)
+    spark, schema, table = work.spark, work.create_schema(), catalog_name(work)
+    work.folder.make_folder("catalog/no_alerts")
+    create_external_table(spark, table, NETWORK_ALERTS, f"{work.folder.uri}/catalog/no_alerts")
+    point_at_loads(alert_table(work), table)
 
     spark.sql(f"""
         CREATE OR REPLACE VIEW {schema}.recent_alerts AS
@@ -64,3 +59,13 @@ def describe(spark: SparkSession, schema: Sql) -> DataFrame:
         )
 
     return labelled_union({name: entry(f"{schema}.{name}") for name in OBJECTS}, "object_name")
+
+
+def figures(spark: SparkSession, schema: Sql) -> DataFrame:
+    """One row that says what the table and both views show just now."""
+    return spark.sql(f"""
+        SELECT (SELECT count(*) FROM {schema}.alerts) AS total_records,
+               (SELECT count(*) FROM {schema}.recent_alerts) AS recent_rows, *
+        FROM (SELECT count(*) AS temperature_rows, avg(temperature_celsius) AS avg_celsius
+              FROM {schema}.temperature_alerts)
+    """)

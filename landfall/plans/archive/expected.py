@@ -77,3 +77,12 @@ SELECT *, (sum(kind_count) OVER (PARTITION BY field))::BIGINT AS present_count,
        bool_or(kind = 'dict') OVER (PARTITION BY field) AS is_nested
 FROM kinds
 """
+
+BUCKET_PREFIX_LISTING = """
+SELECT *, count(*) FILTER (size_bytes > 0) OVER (PARTITION BY prefix) AS prefix_files,
+       (sum(size_bytes) OVER (PARTITION BY prefix))::BIGINT AS prefix_bytes
+FROM (SELECT regexp_extract(object_key, '^(raw|backup|webhook-data|copy-job/2025/12/19)/') prefix,
+             object_key, octet_length(content) AS size_bytes
+      FROM bucket_objects)
+WHERE prefix <> ''
+"""

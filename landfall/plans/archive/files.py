@@ -1,12 +1,10 @@
 """Take stock of stored files and copy them, without looking inside."""
 
 import hashlib
-import re
 import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -18,6 +16,7 @@ from landfall.functions.sql import literal, named
 from landfall.functions.text import first_group
 from landfall.functions.times import utc_now
 from landfall.schemas import BIGINT, TEXT, layout, pick
+from landfall.sources.stores import open_store, path_of
 from landfall.sources.tables import StoredTable
 
 # Executors then need no installed copy of this package.
@@ -26,17 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COPIES = layout(source_key=TEXT, dest_key=TEXT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
 # A task spends its time waiting for a remote store, so it keeps this many files under way.
 REMOTE_COPIES_AT_ONCE = 16
-# A part of a key that is empty or only dots could lead out of the root, so it gets a "%" in
-# front. So does a part that looks as if it had got one, which keeps different keys apart.
-_UNUSABLE_NAME = re.compile(r"/(?=%*\.{0,2}(?:/|\Z))")
 
 
-def inventory(objects: DataFrame) -> DataFrame:
+def inventory(listing: DataFrame) -> DataFrame:
     """Files and bytes per top-level folder and day of modification."""
     folder = first_group("object_key", r"\A([^/]*)/")
     return (
-        objects.selectExpr("object_key", "last_modified", "length(content) AS size")
-        .groupBy(*named(folder=folder, modified_date="date(last_modified)"))
+        listing.groupBy(*named(folder=folder, modified_date="date(last_modified)"))
         .agg(
             *named(
                 files="count_if(size > 0)",
@@ -49,6 +44,19 @@ def inventory(objects: DataFrame) -> DataFrame:
     )
 
 
+def prefix_totals(listing: DataFrame) -> DataFrame:
+    return listing.groupBy("prefix").agg(
+        *named(prefix_files="count_if(size > 0)", prefix_bytes="sum(size)")
+    )
+
+
+def with_prefix_totals(listing: DataFrame) -> DataFrame:
+    """Each listed object with the number and size of the non-empty ones under its prefix."""
+    objects = listing.selectExpr("prefix", "object_key", "size AS size_bytes")
+    # There is one row for each prefix that the caller has named.
+    return objects.join(prefix_totals(listing).hint("broadcast"), "prefix")
+
+
 def moved_keys(objects: DataFrame, source_folder: str, dest_folder: str) -> DataFrame:
     """Each object of a folder with the ``dest_key`` of the same relative path in another."""
     dest_key = f"concat({literal(dest_folder)}, substring(object_key, {len(source_folder) + 1}))"
@@ -73,33 +81,20 @@ def pack_files(objects: DataFrame, store: StoredTable, label: str) -> DataFrame:
     )
 
 
-def _open_store(root_uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe=":/@"))
-
-
-def why_unreachable(root_uri: str) -> str | None:
-    """What keeps :func:`write_files` from a store, such as a missing HDFS library; else None."""
-    try:
-        _open_store(root_uri)
-    except (OSError, pa.ArrowException) as error:
-        return str(error)
-    return None
-
-
-def _read(files: FileSystem, path: str) -> bytes:
+def _read(files: FileSystem, path: str) -> bytes | None:
     try:
         with files.open_input_file(path) as stored:
             return stored.read()
     except FileNotFoundError:
-        return b""
+        return None
 
 
 def _copy(files: FileSystem, root: str, row: dict) -> dict:
-    path = root + _UNUSABLE_NAME.sub("/%", f"/{row['dest_key']}")
+    path = path_of(root, row["dest_key"])
     try:
         stored = _read(files, path)
         # Only an absent file is written, or one that a lost task left unfinished.
-        if stored != row["content"] and row["content"].startswith(stored):
+        if stored != row["content"] and row["content"].startswith(stored or b""):
             files.create_dir(path.rsplit("/", 1)[0])
             with files.open_output_stream(path, compression=None) as target:
                 target.write(row["content"])
@@ -116,12 +111,14 @@ def write_files(objects: DataFrame, root_uri: str) -> DataFrame:
 
     Gives one row of :data:`COPIES` per file: size and digest of what was read back, or the
     error. A different file of the same name is left alone and reported. Spark's writers can't
-    name their files, so tasks write them through Arrow.
+    name their files, so tasks write them through Arrow. If that can't reach the store, this
+    raises at once.
     """
+    open_store(root_uri)
     schema = to_arrow_schema(COPIES)
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_store(root_uri)
+        files, root = open_store(root_uri)
         with ThreadPoolExecutor(REMOTE_COPIES_AT_ONCE) as pool:
             for_each = map if isinstance(files, LocalFileSystem) else pool.map
             for batch in batches:

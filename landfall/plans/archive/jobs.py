@@ -9,16 +9,17 @@ from landfall.operators.evaluation import cached, together, totals, with_columns
 from landfall.operators.joins import missing_from
 from landfall.operators.profile import field_kinds
 from landfall.plans.archive import files, profiles
-from landfall.plans.archive.payloads import ARCHIVE_FOLDER, payload_keys
+from landfall.plans.archive.payloads import ARCHIVE_FOLDER, BACKUP_FOLDER, payload_keys
 from landfall.schemas import BUCKET_OBJECTS, TEXT, layout
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import OBJECTS, Inputs
 from landfall.sources.folders import Folder
 from landfall.sources.objects import non_empty
+from landfall.sources.stages import RAW_FOLDER, STAGING_FOLDER
+from landfall.sources.stores import list_files
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
-RAW_FOLDER = "raw"
 COPY_FOLDER = "historical"
 
 _STORE = layout(store=TEXT)
@@ -31,7 +32,34 @@ def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the object store, to see which folders receive files and how many."""
-    return files.inventory(Inputs(spark, data_dir).table(OBJECTS))
+    return files.inventory(Inputs(spark, data_dir).listing([""]))
+
+
+def bucket_prefix_listing(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    store: str | None = None,
+    prefixes: tuple[str, ...] = (),
+) -> DataFrame:
+    """List the objects under some key prefixes with their sizes, to see what a load would read.
+
+    ``store`` is the location of real files, if not that of the data folder. The default prefixes
+    are the raw documents, the backups, the archive and today's staging. Warns of each prefix
+    that holds nothing.
+    """
+    work = Workspace(spark, "bucket_prefix_listing", settings)
+    usual = RAW_FOLDER, BACKUP_FOLDER, ARCHIVE_FOLDER, f"{STAGING_FOLDER}/{settings.today:%Y/%m/%d}"
+    wanted = list(dict.fromkeys(prefixes)) or [f"{folder}/" for folder in usual]
+    if store:
+        listing = list_files(spark, Folder(spark, store).uri, wanted)
+    else:
+        listing = Inputs(spark, data_dir).listing(wanted)
+    listing = work.keep("prefix_listing", listing)
+    found = {row.prefix for row in files.prefix_totals(listing).collect()}
+    work.warn("empty_prefix", ({"prefix": prefix} for prefix in wanted if prefix not in found))
+    return files.with_prefix_totals(listing)
 
 
 def history_archive_copy(
@@ -46,7 +74,8 @@ def history_archive_copy(
 
     Returns size and digest of each copy as read back. A file that fails is recorded, and the
     next run tries it again. The default destination is ``store`` in the work folder. If
-    ``packed``, or where only Spark can reach the store, the files become rows of a table there.
+    ``packed``, the files become rows of a table there; that also suits a store which only Spark
+    can reach, and where the job would otherwise stop.
     """
     work, inputs = Workspace(spark, "history_archive_copy", settings), Inputs(spark, data_dir)
     root = Folder(spark, destination or work.folder.child("store")).uri
@@ -54,9 +83,6 @@ def history_archive_copy(
     archive = inputs.spread(non_empty(inputs.objects(ARCHIVE_FOLDER)), OBJECTS)
     wanted = files.moved_keys(archive, ARCHIVE_FOLDER, COPY_FOLDER)
     done = manifest.read(extra=_STORE).where(f"error IS NULL AND store = {literal(root)}")
-    if not packed and (reason := files.why_unreachable(root)):
-        work.warn("packed_instead", [{"store": root, "reason": reason}])
-        packed = True
     if packed:
         held = files.pack_files(wanted, StoredTable(spark, root, BUCKET_OBJECTS), work.label)
         outcomes = missing_from(held, done, ["source_key"])
@@ -83,8 +109,9 @@ def history_sampled_profile(
     """Estimate how common each field is while parsing only a few thousand archive files."""
     work, inputs = Workspace(spark, "history_sampled_profile", settings), Inputs(spark, data_dir)
     archive = inputs.objects(ARCHIVE_FOLDER)
-    whole = totals(archive, files="count(*)", size="coalesce(sum(length(content)), 0)")
-    sample = profiles.sample_files(archive, whole["files"], whole["size"], sample_files)
+    mean = "coalesce(avg(size), 0)" if inputs.store else str(profiles.USUAL_FILE_BYTES)
+    whole = totals(archive, files="count(*)", mean=mean)
+    sample = profiles.sample_files(archive, whole["files"], whole["mean"], sample_files)
     payloads = work.keep("sampled_payload_keys", payload_keys(inputs.lines(sample)).drop("line"))
     drawn = totals(
         payloads, files_sampled="count(DISTINCT object_key)", payloads_sampled="count(*)"

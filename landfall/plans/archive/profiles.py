@@ -16,6 +16,8 @@ from landfall.plans.archive.payloads import payload_keys, payload_values, with_p
 
 # With this many files the standard error of a share stays below one percentage point.
 SAMPLE_FILES = 4000
+# Stands in for the mean size of the files where only their content could tell it.
+USUAL_FILE_BYTES = 4096
 
 
 def _type_name(value: Sql) -> Sql:
@@ -73,14 +75,13 @@ def first_of_each_type(lines: DataFrame) -> DataFrame:
     return with_payload_json(firsts).selectExpr("alert_type", *position, "payload_json")
 
 
-def sample_files(objects: DataFrame, files: int, total_bytes: int, target: int) -> DataFrame:
+def sample_files(objects: DataFrame, files: int, mean_bytes: float, target: int) -> DataFrame:
     """A repeatable sample of one to two times ``target`` files, each with its ``weight``.
 
     A few large files may hold most payloads, so a file's chance of being drawn rises with its
-    size. The weight undoes that. ``files`` and ``total_bytes`` describe all the objects.
+    size. The weight undoes that. ``files`` and ``mean_bytes`` describe all the objects.
     """
-    share = f"greatest(1 / {max(files, 1)}, length(content) / {max(total_bytes, 1)})"
-    chance = f"least(1, {share} * {target:d})"
+    chance = f"least(1, greatest(1, size / {max(mean_bytes, 1)}) * {target:d} / {max(files, 1)})"
     lot = "shiftrightunsigned(xxhash64(object_key), 11) / pow(2, 53)"
     return objects.where(f"{lot} < {chance}").selectExpr("*", f"1 / {chance} AS weight")
 

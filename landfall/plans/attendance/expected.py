@@ -319,3 +319,53 @@ SELECT year, month, day, printf('year=%d/month=%02d/day=%02d/', year, month, day
        count(*) OVER () AS partition_count
 FROM attendance_landing GROUP BY year, month, day
 """
+
+ATTENDANCE_NIGHTLY_LOADS = f"""
+WITH {_FETCHED},
+usable AS (
+    SELECT id, run_at::DATE AS night, {part.month_day_year("date")} AS attendance_date,
+           night = min(night) OVER (PARTITION BY school_id, date) AS is_landed
+    FROM records WHERE is_good AND id IS NOT NULL AND attendance_date IS NOT NULL),
+decided AS (
+    SELECT *, is_landed AND id NOT IN (SELECT id FROM period_attendance) AND 1 = rank()
+        OVER (PARTITION BY id, is_landed ORDER BY night, attendance_date) AS is_loaded
+    FROM usable),
+counted AS (
+    SELECT night, attendance_date, count(*) FILTER (is_landed) AS landed_rows,
+           count(*) FILTER (NOT is_landed) skipped_rows, count(*) FILTER (is_loaded) loaded_rows
+    FROM decided GROUP BY ALL)
+SELECT counted.*, (sum(landed_rows) OVER so_far)::BIGINT AS partition_rows,
+       (coalesce(at_start, 0) + sum(loaded_rows) OVER so_far)::BIGINT AS table_rows
+FROM counted
+LEFT JOIN (SELECT attendance_date, count(*) AS at_start FROM period_attendance GROUP BY ALL)
+USING (attendance_date)
+WINDOW so_far AS (PARTITION BY attendance_date ORDER BY night)
+"""
+
+
+def _merged(version: int, period: str) -> str:
+    """The common table ``v<version>``, from the one before it and the rows landed in a period."""
+    return f"""
+new{version} AS (
+    SELECT id, date, attendancestatus, modifiedon FROM {LANDED_STATES} WHERE landed_at {period}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_STATE_FIRST}) = 1),
+v{version} AS (
+    SELECT new.*, 'updated' AS action FROM v{version - 1} old
+    JOIN new{version} new ON new.id = old.id AND new.modifiedon > old.modifiedon
+    UNION ALL
+    SELECT *, 'inserted' FROM new{version} ANTI JOIN v{version - 1} USING (id)
+    UNION ALL
+    SELECT * REPLACE ('kept' AS action) FROM v{version - 1} old
+    ANTI JOIN new{version} new ON new.id = old.id AND new.modifiedon > old.modifiedon)"""
+
+
+ATTENDANCE_LAKE_TIME_TRAVEL = f"""
+WITH v0 AS (
+    SELECT id, date, attendancestatus, modifiedon, 'kept' AS action FROM attendance_history),
+{_merged(1, "< '2025-12-09'")}, {_merged(2, ">= '2025-12-09'")}
+SELECT version, date, count(*) AS row_count,
+       count(*) FILTER (attendancestatus = 'Absent') AS absences, max(modifiedon) AS last_modified,
+       count(*) FILTER (action = 'inserted') inserted, count(*) FILTER (action = 'updated') updated
+FROM (SELECT 0 AS version, * FROM v0 UNION ALL SELECT 1, * FROM v1 UNION ALL SELECT 2, * FROM v2)
+GROUP BY ALL
+"""

@@ -1,6 +1,9 @@
 """Attendance over time. Most records are edited after their day, so versions matter."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
@@ -19,7 +22,7 @@ from landfall.operators.versions import (
     validity_periods,
 )
 from landfall.plans.attendance.records import landed_to_history, with_parsed_times
-from landfall.schemas import ATTENDANCE_HISTORY, BOOLEAN, INT, TEXT, TIME, layout, pick
+from landfall.schemas import ATTENDANCE_HISTORY, BOOLEAN, INT, LOAD_COLUMN, TEXT, TIME, layout, pick
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
@@ -60,7 +63,7 @@ def feed_bookmarks(work: Workspace) -> StoredTable:
 
 def landed_states(landed: DataFrame) -> DataFrame:
     """The tracked values of landed records, as rows of :data:`STATES`."""
-    return with_parsed_times(landed).selectExpr(*STATES.names)
+    return with_parsed_times(landed.where("id IS NOT NULL")).selectExpr(*STATES.names)
 
 
 def history_states(history: DataFrame) -> DataFrame:
@@ -72,16 +75,21 @@ def newest_states(states: DataFrame) -> DataFrame:
     return first_per_key(states, ["id"], descending(PRECEDENCE))
 
 
-def merge_landed(landed: DataFrame, work: Workspace) -> dict[str, int]:
-    """Upsert each id's newest landed record into the stored history table.
+def _with_month(history: DataFrame) -> DataFrame:
+    return with_columns(history, year="year(date)", month="month(date)")
+
+
+def merge_landed(landed: DataFrame, table: StoredTable, label: str) -> dict[str, int]:
+    """Upsert each id's newest landed record into the stored history table or the lake table.
 
     Only the ids that change are written. Returns the numbers of updated and inserted rows.
     """
-    table = history_table(work)
-    stored = table.read()
-    newer = effective_changes(newest_states(with_parsed_times(landed)), stored, "id", "modifiedon")
+    stored = table.read().selectExpr(*ATTENDANCE_HISTORY.names)
+    newest = newest_states(with_parsed_times(landed.where("id IS NOT NULL")))
+    newer = effective_changes(newest, stored, "id", "modifiedon")
     with cached(landed_to_history(newer, keep=["is_known"])) as changes:
-        load = table.upsert(merged_rows(changes, stored, "id", "modifiedon"), work.label)
+        rows = merged_rows(changes, stored, "id", "modifiedon")
+        load = table.upsert(_with_month(rows) if table.partition_by else rows, label)
     counts = {action: f"count_if(action = '{action}')" for action in ("updated", "inserted")}
     return totals(table.scan([load], MERGE_ACTION), **counts)
 
@@ -107,8 +115,12 @@ def as_of(states: DataFrame, at: datetime) -> DataFrame:
 
 
 def changes_after(landed: DataFrame, processed_until: datetime) -> DataFrame:
-    """The versions that first landed after a moment, as inserts and updates."""
-    states = landed_states(landed).where("modifiedon IS NOT NULL")
+    """The versions that first landed after a moment, as inserts and updates.
+
+    Only the ids that have landed since then are looked at.
+    """
+    changed = present_in(landed, landed.where(f"landed_at > {literal(processed_until)}"), ["id"])
+    states = landed_states(changed).where("modifiedon IS NOT NULL")
     versions = first_per_key(states, ["id", "modifiedon"], ["landed_at", "attendancestatus DESC"])
     return (
         with_previous(versions, ["id"], "modifiedon", ["attendancestatus"])
@@ -138,11 +150,11 @@ def publish_changes(landed: DataFrame, work: Workspace, start: datetime) -> Data
     return published
 
 
-def convert_to_lake(history: DataFrame, work: Workspace) -> DataFrame:
+def convert_to_lake(history: DataFrame, work: Workspace, label: str) -> DataFrame:
     """Replace the lake table by all of history, check its size and return its rows."""
     table = lake_table(work)
-    rows = with_columns(history, year="year(date)", month="month(date)")
-    _, expected = together(work.spark, lambda: table.replace(rows, work.label), history.count)
+    rows = _with_month(history)
+    _, expected = together(work.spark, lambda: table.replace(rows, label), history.count)
     lake = table.read()
     copied = lake.count()
     work.report("conversion", history_rows=expected, lake_rows=copied)
@@ -151,6 +163,40 @@ def convert_to_lake(history: DataFrame, work: Workspace) -> DataFrame:
     return lake
 
 
+def build_versions(history: DataFrame, merges: Sequence[DataFrame], work: Workspace) -> list[str]:
+    """Convert history to the lake table and do each merge; returns the label of each version.
+
+    The labels stay the same until the last is written, so a run that follows a stop carries on.
+    """
+    table = lake_table(work)
+    finished = sum(load.label.endswith(f"-v{len(merges)}") for load in table.loads(work.job))
+    labels = [f"{work.job}-{finished}-v{version}" for version in range(len(merges) + 1)]
+    if not table.loads(labels[0]):
+        convert_to_lake(history, work, labels[0])
+    for landed, label in zip(merges, labels[1:], strict=True):
+        if not table.loads(label):
+            work.report("merge", **merge_landed(landed, table, label))
+    return labels
+
+
+def version_summaries(lake: StoredTable, labels: Sequence[str]) -> DataFrame:
+    """Each date's figures as the table stood after each labelled load, and what that one did."""
+
+    def summary(version: int, label: str, following: str | None) -> DataFrame:
+        rows = lake.read(before=following, extra=layout(MERGE_ACTION, LOAD_COLUMN))
+        is_own = f"contains(load, {literal(f'.{label}.')})"
+        figures = named(
+            row_count="count(*)",
+            absences="count_if(attendancestatus = 'Absent')",
+            last_modified="max(modifiedon)",
+            inserted=f"count_if({is_own} AND action = 'inserted')",
+            updated=f"count_if({is_own} AND action = 'updated')",
+        )
+        return rows.groupBy("date").agg(*figures).selectExpr(f"{version} AS version", "*")
+
+    return reduce(DataFrame.union, map(summary, count(), labels, [*labels[1:], None]))
+
+
 def monthly_check(lake: DataFrame) -> DataFrame:
     """Rows, ids, sections and the last change of each month in the lake table."""
     return (

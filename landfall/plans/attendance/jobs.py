@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.sql import literal, quoted
 from landfall.operators.evaluation import together, with_row_count
 from landfall.operators.versions import valid_between
-from landfall.plans.attendance import checks, history, landing, pulls, warehouse
+from landfall.plans.attendance import checks, history, landing, nights, pulls, warehouse
 from landfall.plans.attendance.records import history_to_typed
 from landfall.schemas import DAY_PARTITION, INPUT_TABLES, LOAD_COLUMN, layout
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.catalog import create_external_table
 from landfall.sources.datasets import Inputs
-from landfall.sources.tables import StoredTable, loaded_by
+from landfall.sources.stages import landed_records
+from landfall.sources.tables import INITIAL, StoredTable, loaded_by
 from landfall.sources.workspace import Workspace
 
 PAGES = "attendance_pages"
@@ -68,8 +69,9 @@ def attendance_land_pages(
     Returns the landed records, with their fields as text.
     """
     work, inputs = Workspace(spark, "attendance_land_pages", settings), Inputs(spark, data_dir)
-    work.report("landing", **landing.land_new_days(inputs.table(PAGES), inputs.table(LANDED), work))
-    return work.own_rows(landing.landed_records(work)).drop("record_id", "extra_fields")
+    outcome = landing.land_new_days(inputs.spread_table(PAGES), inputs.table(LANDED), work)
+    work.report("landing", **outcome)
+    return work.own_rows(landed_records(work.folder)).drop("record_id", "extra_fields")
 
 
 def attendance_resume_landing(
@@ -78,7 +80,7 @@ def attendance_resume_landing(
     """Carry on with an interrupted fetch from its ledger; returns the ledger afterwards."""
     work, inputs = Workspace(spark, "attendance_resume_landing", settings), Inputs(spark, data_dir)
     ledger = landing.ledger_table(work).create_from(inputs.table("fetch_ledger"))
-    work.report("schools", **landing.land_pending_schools(inputs.table(PAGES), work))
+    work.report("schools", **landing.land_pending_schools(inputs.spread_table(PAGES), work))
     return _with_new_rows_marked(ledger, work)
 
 
@@ -93,10 +95,9 @@ def attendance_warehouse_load(
     table, landed = together(
         spark,
         lambda: warehouse.typed_table(work).create_from(inputs.table(TYPED)),
-        lambda: warehouse.registered_landing(inputs.table(LANDED), work),
+        lambda: warehouse.landing_folders(inputs, work, day),
     )
-    chosen = warehouse.of_partition(landed, day) if day else landed
-    new = warehouse.new_in_first_partition(chosen, table.read())
+    new = warehouse.new_in_first_partition(landed, table.read())
     added = table.scan([table.append(new, work.label)])
     per_day = sorted(added.groupBy(*DAY_PARTITION.names).count().collect())
     rows = {f"{year}-{month:02d}-{of_month:02d}": count for year, month, of_month, count in per_day}
@@ -116,10 +117,10 @@ def attendance_daily_end_to_end(
     table, failed_pulls = together(
         spark,
         lambda: warehouse.typed_table(work).create_from(inputs.table(TYPED)),
-        lambda: landing.land_identified_records(inputs.table(PAGES), work),
+        lambda: landing.land_identified_records(inputs.spread_table(PAGES), work),
     )
     work.report("landing", failed_pulls=failed_pulls)
-    warehouse.load_fetched(landing.landed_records(work), work)
+    warehouse.load_fetched(landed_records(work.folder), work)
 
     typed, is_new = table.read(extra=LOAD_COLUMN), loaded_by(work.run)
     review = checks.day_review(typed, settings.cutover, settings.today, is_new)
@@ -129,15 +130,33 @@ def attendance_daily_end_to_end(
     return review
 
 
+def attendance_nightly_loads(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, night: date | None = None
+) -> DataFrame:
+    """Land and load all pending nights in their order, or one ``night``.
+
+    A night skips the school days that have landed before it. Returns the log of all nights so
+    far: for each date what was landed, skipped and loaded, and the sizes afterwards.
+    """
+    work, inputs = Workspace(spark, "attendance_nightly_loads", settings), Inputs(spark, data_dir)
+    warehouse.typed_table(work).create_from(inputs.table(TYPED))
+    pages = inputs.spread_table(PAGES)
+    nights.run_pending_nights(pages.where(nights.fetched_on(night)) if night else pages, work)
+    return nights.night_log(work).read()
+
+
 def attendance_history_copy(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Move the past into the typed table, once; returns the copied rows and the new size."""
+    """Move the past into the typed table, each row once; returns all copied rows and the size."""
     work, inputs = Workspace(spark, "attendance_history_copy", settings), Inputs(spark, data_dir)
     table = warehouse.typed_table(work).create_from(inputs.table(TYPED))
     past = inputs.spread_table(HISTORY).where(f"date < {literal(settings.today)}")
-    copied = table.scan([table.append(history_to_typed(past), "history-copy")])
-    return with_row_count(copied, "total_rows", table.read())
+    if table.loads(f"{work.job}-"):
+        table.append(warehouse.not_yet_copied(past, work.own_rows(table)), work.label)
+    else:
+        table.append(history_to_typed(past), work.label)
+    return with_row_count(work.own_rows(table), "total_rows", table.read())
 
 
 def attendance_complete_view(
@@ -170,15 +189,18 @@ def attendance_complete_view(
 
 
 def attendance_merge_latest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, lake: bool = False
 ) -> DataFrame:
-    """Bring the history table up to date with what has landed.
+    """Bring the history table, or its ``lake`` table, up to date with what has landed.
 
     Returns the whole table, with what the merge did to each row.
     """
     work, inputs = Workspace(spark, "attendance_merge_latest", settings), Inputs(spark, data_dir)
-    table = history.history_table(work).create_from(inputs.spread_table(HISTORY))
-    work.report("merge", **history.merge_landed(inputs.table(LANDED), work))
+    if not lake:
+        table = history.history_table(work).create_from(inputs.spread_table(HISTORY))
+    elif not (table := history.lake_table(work)).loads():
+        history.convert_to_lake(inputs.table(HISTORY), work, INITIAL)
+    work.report("merge", **history.merge_landed(inputs.table(LANDED), table, work.label))
     action = f"IF({loaded_by(work.run)}, action, 'kept') AS action"
     merged = table.read(extra=layout(history.MERGE_ACTION, LOAD_COLUMN))
     return merged.selectExpr("id", *history.TRACKED, "modifiedon", action)
@@ -189,10 +211,24 @@ def attendance_history_to_lake(
 ) -> DataFrame:
     """Turn the history table into a versioned lake table, and check the copy month by month."""
     work = Workspace(spark, "attendance_history_to_lake", settings)
-    lake = history.convert_to_lake(Inputs(spark, data_dir).table(HISTORY), work)
+    lake = history.convert_to_lake(Inputs(spark, data_dir).table(HISTORY), work, work.label)
     return history.monthly_check(lake)
 
 
+def attendance_lake_time_travel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Convert history to the lake table, merge twice, and read each version back by date.
+
+    Version 1 adds what landed before the cut-over, version 2 the rest.
+    """
+    work = Workspace(spark, "attendance_lake_time_travel", settings)
+    inputs, is_early = Inputs(spark, data_dir), f"landed_at < {literal(settings.cutover)}"
+    merges = [inputs.table(LANDED).where(period) for period in (is_early, f"NOT {is_early}")]
+    labels = history.build_versions(inputs.table(HISTORY), merges, work)
+    return history.version_summaries(history.lake_table(work), labels)
+
+
 def attendance_version_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -310,5 +346,4 @@ def landing_partition_counts(
 ) -> DataFrame:
     """Find the day folders of the landing area, newest first, with their records and schools."""
     work = Workspace(spark, "landing_partition_counts", settings)
-    folders = warehouse.store_landing(Inputs(spark, data_dir).table(LANDED), work)
-    return checks.partition_sizes(folders.read())
+    return checks.partition_sizes(warehouse.landing_folders(Inputs(spark, data_dir), work))

@@ -1,6 +1,7 @@
 """Land fetched records in ``year=/month=/day=`` folders, and keep aside what can't land."""
 
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -10,33 +11,18 @@ from landfall.operators.joins import missing_from, present_in
 from landfall.operators.ranking import first_per_key
 from landfall.plans.attendance import pulls
 from landfall.plans.attendance.pulls import PAGE, PULL
-from landfall.plans.attendance.records import DAY_FOLDERS, FLAT_TEXT, RECORD_ORIGIN, flat_records
-from landfall.schemas import ATTENDANCE_PAGES, FETCH_LEDGER
+from landfall.plans.attendance.records import flat_records, parse_records
+from landfall.schemas import ATTENDANCE_PAGES, FETCH_LEDGER, PAGE_RECORD, pick
+from landfall.sources.stages import landed_json, landed_records
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
-RECORDS_PER_FILE = 5000
-
 _IS_RECORD = "record_no IS NOT NULL"
 _IS_DATED = "year IS NOT NULL"
 
 
-def _day_folders(work: Workspace, name: str, **storage: Any) -> StoredTable:
-    options = {"maxRecordsPerFile": RECORDS_PER_FILE}
-    return work.table(name, FLAT_TEXT, partition_by=DAY_FOLDERS.names, options=options, **storage)
-
-
-def landed_records(work: Workspace) -> StoredTable:
-    return _day_folders(work, "landed_records", sort_by=RECORD_ORIGIN.names)
-
-
-def landed_json(work: Workspace) -> StoredTable:
-    """A copy of the landed records, under its own root so that no reader meets two formats."""
-    return _day_folders(work, "landed_records_json", file_format="json", regroup=False)
-
-
 def rejected_records(work: Workspace) -> StoredTable:
-    return work.table("rejected_records", FLAT_TEXT)
+    return work.table("rejected_records", landed_records(work.folder).schema)
 
 
 def failed_pulls(work: Workspace) -> StoredTable:
@@ -47,26 +33,56 @@ def ledger_table(work: Workspace) -> StoredTable:
     return work.table("fetch_ledger", FETCH_LEDGER)
 
 
-def _store(
-    landing: DataFrame, rejected: DataFrame, failed_pages: DataFrame, work: Workspace
-) -> None:
-    """Write records, rejects and the pages of failed pulls, leaving out what is stored."""
+def _page_counts(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(*PAGE).agg(*named(copies="count(*)"))
+
+
+@contextmanager
+def _each_once(pages: DataFrame, counts: DataFrame) -> Iterator[DataFrame]:
+    """The pages without repeats. If those are few, no other page's body is shuffled."""
+    with cached(counts.where("copies > 1")) as repeated:
+        merged = present_in(pages, repeated, PAGE).dropDuplicates(PAGE)
+        yield missing_from(pages, repeated, PAGE).unionByName(merged)
+
 
-    def add(table: StoredTable, records: DataFrame) -> None:
-        table.append_missing(records.drop("is_readable"), work.label, RECORD_ORIGIN.names)
+@contextmanager
+def unhandled(
+    pages: DataFrame, work: Workspace, unit: Sequence[str] = PULL
+) -> Iterator[DataFrame | None]:
+    """The pages of each ``unit`` with a page that is new to this job; None if there is none.
 
-    failed = failed_pages.dropDuplicates(PAGE)
+    This goes by the keys alone. They are noted as handled once the block has ended well.
+    """
+    handled = work.table(f"handled_pages/{work.job}", pick(ATTENDANCE_PAGES, *PAGE))
+    pages = pulls.school_pages(pages)
+    with ExitStack() as caches:
+        if handled.loads():
+            new = handled.unseen(pages.drop("body"), PAGE).select(*unit).distinct()
+            pages = present_in(pages, caches.enter_context(cached(new)), unit)
+        counts = caches.enter_context(cached(_page_counts(pages)))
+        if handled.loads() and counts.isEmpty():
+            yield None
+            return
+        yield caches.enter_context(_each_once(pages, counts))
+        handled.append_missing(counts.drop("copies"), work.label, PAGE)
+
+
+def _add(table: StoredTable, records: DataFrame, work: Workspace) -> None:
+    table.append_missing(records.drop("is_readable"), work.label, PAGE_RECORD.names)
+
+
+def _set_aside(rejected: DataFrame, failed_pages: DataFrame, work: Workspace) -> None:
+    """Write rejected records and the pages of failed pulls, leaving out what is stored."""
     together(
         work.spark,
-        lambda: add(landed_records(work), landing),
-        lambda: add(rejected_records(work), rejected),
-        lambda: failed_pulls(work).append_missing(failed, work.label, PAGE),
+        lambda: _add(rejected_records(work), rejected, work),
+        lambda: failed_pulls(work).append_missing(failed_pages, work.label, PAGE),
     )
 
 
 def copy_to_json(work: Workspace) -> None:
     """Give every load of landed records its JSON twin, if it has none yet."""
-    source, copy = landed_records(work), landed_json(work)
+    source, copy = landed_records(work.folder), landed_json(work.folder)
     copied = {load.label for load in copy.loads()}
     for load in source.loads():
         if load.label not in copied:
@@ -74,56 +90,87 @@ def copy_to_json(work: Workspace) -> None:
 
 
 def land_new_days(pages: DataFrame, landed: DataFrame, work: Workspace) -> dict[str, int]:
-    """Land the good pulls, but for the days that their school has landed before.
+    """Land the good pulls that are new, but for the days that their school has landed before.
 
     ``landed`` holds ``schoolid`` and ``date`` of records that were landed elsewhere. Returns
     the number of schools in each outcome, and of new and skipped records.
     """
-    own = landed_records(work).read().selectExpr("school_id", "date")
-    known = landed.selectExpr("schoolid", "date").union(own)
-    with cached(flat_records(pages)) as flat, cached(pulls.pull_days(flat, known)) as days:
-        failed = days.where("NOT is_readable")
-        new_days = missing_from(days.where("NOT is_landed"), failed, PULL)
-        new = present_in(flat.where(_IS_DATED), new_days, [*PULL, "date"])
-        undated = missing_from(flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}"), failed, PULL)
-        runs = pulls.run_outcomes(days).drop("run_at")
-        _, outcome = together(
-            work.spark,
-            lambda: _store(new, undated, present_in(pages, failed, PULL), work),
-            lambda: totals(runs, **{name: f"coalesce(sum({name}), 0)" for name in runs.columns}),
-        )
-    copy_to_json(work)
-    return outcome
-
-
-def land_identified_records(pages: DataFrame, work: Workspace) -> int:
-    """Land the good pulls' records that have a date and an integer id; counts the failed pulls."""
+    area = landed_records(work.folder)
+    with unhandled(pages, work) as pages:
+        if pages is None:
+            return {"schools": 0}
+        # A pull whose last page comes late must not be kept out by its own first ones.
+        own = missing_from(area.read().selectExpr(*PULL, "date").distinct(), pages, PULL)
+        known = landed.selectExpr("schoolid", "date").union(own.drop("run_at"))
+        flat = flat_records(parse_records(pages))
+        with cached(flat), cached(pulls.pull_days(flat, known)) as days:
+            failed = days.where("NOT is_readable")
+            new_days = missing_from(days.where("NOT is_landed"), failed, PULL)
+            new = present_in(flat.where(_IS_DATED), new_days, [*PULL, "date"])
+            undated = missing_from(flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}"), failed, PULL)
+            runs = pulls.run_outcomes(days).drop("run_at")
+            *_, outcome = together(
+                work.spark,
+                lambda: _add(area, new, work),
+                lambda: _set_aside(undated, present_in(pages, failed, PULL), work),
+                lambda: totals(runs, **{name: f"nvl(sum({name}), 0)" for name in runs.columns}),
+            )
+        copy_to_json(work)
+        return outcome
+
+
+@contextmanager
+def identified(pages: DataFrame, work: Workspace) -> Iterator[tuple[DataFrame, Callable[[], int]]]:
+    """The good pulls' records that have a date and an integer id, and a step for all else.
+
+    That step sets the other records and the failed pulls aside, and counts the latter.
+    """
     is_usable = f"({_IS_DATED} AND record_id IS NOT NULL)"
     with (
-        cached(flat_records(pages)) as flat,
+        cached(flat_records(parse_records(pages))) as flat,
         cached(flat.where("NOT is_readable").selectExpr(*PULL).distinct()) as failed,
     ):
-        good = missing_from(flat.where(_IS_RECORD), failed, PULL)
-        failed_pages = present_in(pages, failed, PULL)
-        _store(good.where(is_usable), good.where(f"NOT {is_usable}"), failed_pages, work)
-        return failed.count()
+        good = missing_from(flat.where(_IS_RECORD), failed, PULL).drop("is_readable")
+
+        def set_aside() -> int:
+            _set_aside(good.where(f"NOT {is_usable}"), present_in(pages, failed, PULL), work)
+            return failed.count()
+
+        yield good.where(is_usable), set_aside
+
+
+def land_identified_records(pages: DataFrame, work: Workspace) -> int:
+    """Land the :func:`identified` records of the pulls that are new; counts the failed pulls."""
+    with unhandled(pages, work) as pages:
+        if pages is None:
+            return 0
+        with identified(pages, work) as (usable, set_aside):
+            area = landed_records(work.folder)
+            return together(work.spark, set_aside, lambda: _add(area, usable, work))[0]
 
 
 def land_pending_schools(pages: DataFrame, work: Workspace) -> dict[str, int]:
     """Land the earliest good pull of each school that the ledger lacks, and then enter it there.
 
-    A school whose pulls all failed stays out of the ledger, so a later run takes it up again.
-    Returns how many schools were pending, and how many of them are done now.
+    A school whose pulls all failed stays out of the ledger, so a later pull can complete it.
+    Returns how many pending schools had new pulls, and how many of them are done now.
     """
     ledger = ledger_table(work)
-    pending = missing_from(pages, ledger.read(), ["school_id"])
-    with cached(pulls.pull_sizes(pending)) as sizes:
-        schools = sizes.groupBy("school_id").agg(*named(is_done="bool_or(is_good)"))
-        outcome = totals(schools, pending="count(*)", completed="count_if(is_done)")
-        completing = first_per_key(sizes.where("is_good"), ["school_id"], ["run_at"])
-        failed_pages = present_in(pages, sizes.where("NOT is_good"), PULL)
-        with cached(flat_records(present_in(pages, completing, PULL)).where(_IS_RECORD)) as flat:
-            _store(flat.where(_IS_DATED), flat.where(f"NOT {_IS_DATED}"), failed_pages, work)
-        entries = completing.selectExpr("school_id", "run_at AS completed_at", "records")
-        ledger.append(entries, work.label)
-    return outcome
+    with unhandled(missing_from(pages, ledger.read(), ["school_id"]), work) as pages:
+        if pages is None:
+            return {"pending": 0, "completed": 0}
+        with cached(parse_records(pages)) as parsed, cached(pulls.pull_sizes(parsed)) as sizes:
+            schools = sizes.groupBy("school_id").agg(*named(is_done="bool_or(is_good)"))
+            completing = first_per_key(sizes.where("is_good"), ["school_id"], ["run_at"])
+            failed_pages = present_in(pages, sizes.where("NOT is_good"), PULL)
+            with cached(flat_records(present_in(parsed, completing, PULL))) as flat:
+                undated = flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}")
+                *_, outcome = together(
+                    work.spark,
+                    lambda: _add(landed_records(work.folder), flat.where(_IS_DATED), work),
+                    lambda: _set_aside(undated, failed_pages, work),
+                    lambda: totals(schools, pending="count(*)", completed="count_if(is_done)"),
+                )
+            entries = completing.selectExpr("school_id", "run_at AS completed_at", "records")
+            ledger.append(entries, work.label)
+        return outcome

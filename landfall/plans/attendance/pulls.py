@@ -16,6 +16,7 @@ from landfall.operators.joins import flag_present, lookup_join, unclustered
 
 PULL = ["school_id", "run_at"]
 PAGE = [*PULL, "page"]
+RECORDS_KEY = "periodAttendanceList"
 
 _PAGING = "struct<pageCount: string, totalPages: string, totalCount: string>"
 _RECORD_COUNT = "bigint(size(array_compact(records)))"
@@ -27,12 +28,12 @@ def school_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, record_shape: str) -> DataFrame:
-    """The school pages, with ``is_readable``, ``is_list``, ``paging`` and ``records`` for a body.
+    """The school pages, with ``is_readable``, ``is_list``, ``paging`` and ``records`` of the body.
 
     ``records`` keeps a null in the place of every element that is not an object.
     """
     records = f"array<{record_shape}>"
-    answer = f"struct<periodAttendanceList: {records}, pagingInfo: {_PAGING}>"
+    answer = f"struct<{RECORDS_KEY}: {records}, pagingInfo: {_PAGING}>"
     is_list = matches("body", r"\A\s*\[")
     parsed = evaluate_once(
         school_pages(pages),
@@ -43,10 +44,11 @@ def parse_pages(pages: DataFrame, record_shape: str) -> DataFrame:
     return parsed.selectExpr(
         *PAGE,
         "page_size",
+        "body",
         f"http_status = 200 AND ({is_json_body}) AS is_readable",
         "bare IS NOT NULL AS is_list",
         "answer.pagingInfo AS paging",
-        "coalesce(bare, answer.periodAttendanceList, array()) AS records",
+        f"coalesce(bare, answer.{RECORDS_KEY}, array()) AS records",
     )
 
 
@@ -165,15 +167,10 @@ def date_histogram(pages: DataFrame) -> DataFrame:
     )
 
 
-def pull_sizes(pages: DataFrame) -> DataFrame:
-    """Whether each pull ``is_good``, and its number of ``records``."""
-    return (
-        parse_pages(pages, ANY_OBJECT)
-        .selectExpr(*PAGE, "is_readable", f"{_RECORD_COUNT} AS size")
-        .distinct()
-        .groupBy(*PULL)
-        .agg(*named(is_good="bool_and(is_readable)", records="sum(size)"))
-    )
+def pull_sizes(parsed: DataFrame) -> DataFrame:
+    """Whether each pull ``is_good``, and its number of ``records``, from distinct parsed pages."""
+    sizes = named(is_good="bool_and(is_readable)", records=f"sum({_RECORD_COUNT})")
+    return parsed.groupBy(*PULL).agg(*sizes)
 
 
 def pull_days(records: DataFrame, landed: DataFrame) -> DataFrame:

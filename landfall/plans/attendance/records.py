@@ -3,39 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import MapType
 
 from landfall.functions import fields
 from landfall.functions.documents import OPEN_OBJECT
-from landfall.functions.leaves import camel_case
+from landfall.functions.leaves import camel_case, listed_leaves
 from landfall.functions.sql import Sql, let, literals, struct
+from landfall.functions.text import matches, occurrences
 from landfall.functions.times import parse_iso_time, parse_month_day_year
 from landfall.functions.variants import is_object, only_integer, read_as, spelling
 from landfall.operators.evaluation import evaluate_once, with_columns
-from landfall.plans.attendance.pulls import PAGE, parse_pages
+from landfall.plans.attendance.pulls import PAGE, RECORDS_KEY, parse_pages
 from landfall.schemas import (
     ATTENDANCE_HISTORY,
-    BIGINT,
+    DAY_FOLDERS,
     FLAT_RECORD,
-    INT,
     PERIOD_ATTENDANCE,
     RECORD_DETAILS,
     RECORD_HEAD,
     RECORD_MEETING,
-    TEXT,
-    TIME,
-    layout,
-)
-
-RECORD_ORIGIN = layout(school_id=BIGINT, run_at=TIME, page=INT, record_no=INT)
-DAY_FOLDERS = layout(year=TEXT, month=TEXT, day=TEXT)
-FLAT_TEXT = layout(
-    RECORD_ORIGIN,
-    layout(**dict.fromkeys(FLAT_RECORD.names, TEXT)),
-    layout(record_id=BIGINT, extra_fields=MapType(TEXT, TEXT)),
-    DAY_FOLDERS,
 )
 
+# A number whose spelling a variant would change: with a fraction or an exponent, or minus zero.
+_RESPELT_NUMBER = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?\d++[.eE])'
 # The typed table's columns that come from a record's meeting time.
 _FROM_MEETING = ("section_id", "room_number", "period_from", "period_to", "start_time", "end_time")
 _MEETING_LISTS = ("semesterNumbers", "teachers", "markingPeriods")
@@ -51,15 +40,12 @@ _USUAL_LEAVES = [
 
 
 def _leaves(record: Sql) -> Sql:
-    """The ``name`` and ``text`` of a record's fields and of their fields.
-
-    An object that lies deeper is kept whole, under its name with ``_json`` added.
-    """
+    """The ``name`` and ``text`` of a record's fields and of their fields."""
 
     def leaf(name: Sql, value: Sql) -> Sql:
         return struct(name=f"lower({name})", text=spelling(value))
 
-    path = f"concat(_top.key, '_', _sub.key, IF({is_object('_sub.value')}, '_json', ''))"
+    path = "concat(_top.key, '_', _sub.key)"
     members = f"map_entries({read_as('_top.value', OPEN_OBJECT)})"
     nested = f"transform({members}, _sub -> {leaf(path, '_sub.value')})"
     plain = f"array({leaf('_top.key', '_top.value')})"
@@ -85,17 +71,38 @@ def _declared_and_extra(leaves: Sql) -> Sql:
     return let("_leaves", leaves, f"IF(_leaves.name = array({declared}), {as_sent}, {searched})")
 
 
-def flat_records(pages: DataFrame) -> DataFrame:
+def parse_records(pages: DataFrame) -> DataFrame:
+    """Each page with its ``records``, and with its ``odd_body`` if they don't show it faithfully.
+
+    Variants sort keys and respell numbers, and SQL can descend only so far. None of that matters
+    while the only objects are the records, their meeting times and the answer around them.
+    """
+    per_record = f"IF(_record IS NULL, 0, 1 + int({is_object('_record.meetingTime')}))"
+    around = "int(NOT is_list) + int(paging IS NOT NULL)"
+    usual = f"aggregate(records, {around}, (_sum, _record) -> _sum + {per_record})"
+    is_odd = f"{occurrences('body', '{')} > {usual} OR {matches('body', _RESPELT_NUMBER)}"
+    return parse_pages(pages, OPEN_OBJECT).selectExpr(
+        *PAGE, "is_readable", "records", f"IF(is_readable AND ({is_odd}), body, NULL) AS odd_body"
+    )
+
+
+def flat_records(parsed: DataFrame) -> DataFrame:
     """The columns of :data:`FLAT_TEXT` for each fetched record, and if its page ``is_readable``.
 
     A page without records keeps a row with a null ``record_no``. Fields that the declared
     layout lacks are in ``extra_fields``. ``record_id`` is the id if it was sent as an integer.
-    The folder columns are null unless the date is a real ``MM-DD-YYYY``.
+    The folder columns are null unless the date is a real ``MM-DD-YYYY``. Only the odd bodies of
+    :func:`parse_records` are sent to Python, which flattens any depth and keeps values as sent.
     """
-    records = parse_pages(pages.dropDuplicates(PAGE), OPEN_OBJECT).selectExpr(
-        *PAGE, "is_readable", "posexplode_outer(records) AS (place, record)"
+    walked = listed_leaves("odd_body", RECORDS_KEY).alias("walked")
+    records = (
+        parsed.select("*", walked)
+        .selectExpr("*", "posexplode_outer(arrays_zip(records, coalesce(walked, array())))")
+        .select(*PAGE, "is_readable", "pos", "col.*")
+        .toDF(*PAGE, "is_readable", "place", "record", "walked")
     )
-    parts = _declared_and_extra(_leaves("record"))
+    as_walked = "CAST(map_entries(walked) AS array<struct<name: string, text: string>>)"
+    parts = _declared_and_extra(f"coalesce({as_walked}, {_leaves('record')})")
     columns = {name: f"parts.texts[{_USUAL_LEAVES.index(name)}]" for name in FLAT_RECORD.names}
     return (
         evaluate_once(records, parts=parts, record_id=only_integer("record.id"))

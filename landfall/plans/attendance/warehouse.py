@@ -1,16 +1,20 @@
 """The typed attendance table, the loads that feed it, and the view that adds history to it."""
 
+import hashlib
 from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from landfall.functions.sql import Sql, literal, named
-from landfall.operators.joins import lookup_join, missing_from
+from landfall.operators.joins import lookup_join, missing_from, present_in
 from landfall.operators.ranking import first_per_key
-from landfall.plans.attendance.records import landed_to_typed, typed_from_history
-from landfall.schemas import ATTENDANCE_LANDING, DAY_PARTITION, PERIOD_ATTENDANCE
-from landfall.sources.catalog import publish
+from landfall.plans.attendance.records import history_to_typed, landed_to_typed, typed_from_history
+from landfall.schemas import ATTENDANCE_LANDING, DAY_PARTITION, PERIOD_ATTENDANCE, TEXT, layout
+from landfall.sources.catalog import publish, register_folders
+from landfall.sources.datasets import LANDING, Inputs
+from landfall.sources.folders import Folder
+from landfall.sources.stages import LANDED_RECORDS, as_landing, landed_records
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
@@ -40,26 +44,59 @@ def typed_table(work: Workspace) -> StoredTable:
     )
 
 
-def landing_table(work: Workspace) -> StoredTable:
-    return work.table("attendance_landing", ATTENDANCE_LANDING, partition_by=DAY_PARTITION.names)
+def of_partition(landed: DataFrame, day: date | None) -> DataFrame:
+    if day is None:
+        return landed
+    return landed.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
 
 
-def store_landing(landed: DataFrame, work: Workspace) -> StoredTable:
-    """Put the records of each school's landings that are new into the day folders."""
-    table = landing_table(work)
-    table.append_missing(landed, work.label, ["schoolid", "landed_at", *DAY_PARTITION.names])
-    return table
+def _catalog_name(area: Folder, work: Workspace) -> Sql:
+    """Each landing area gets a table of its own, because a table's folders have one root."""
+    return f"{work.create_schema()}.landing_{hashlib.sha256(area.uri.encode()).hexdigest()[:8]}"
 
 
-def registered_landing(landed: DataFrame, work: Workspace) -> DataFrame:
-    """The landing folders as a catalog table, after storing and registering what is new."""
-    name = f"{work.create_schema()}.landing_partitions"
-    work.report("partitions", table=name, registered=publish(store_landing(landed, work), name))
-    return work.spark.table(name).drop("load")
+def registered(area: StoredTable, work: Workspace) -> DataFrame:
+    """Stored day folders as a catalog table, after registering those that are new."""
+    name = _catalog_name(area.folder, work)
+    work.report("partitions", table=name, registered=publish(area, name))
+    return work.spark.table(name)
 
 
-def of_partition(landed: DataFrame, day: date) -> DataFrame:
-    return landed.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
+def _registered_in_place(area: Folder, work: Workspace, day: date | None) -> DataFrame:
+    values = [f"{{{n},{n:02d}}}" for n in day.timetuple()[:3]] if day else ["*"] * 3
+    pattern = "/".join(map("{}={}".format, DAY_PARTITION.names, values))
+    name = _catalog_name(area, work)
+    added = register_folders(work.spark, name, ATTENDANCE_LANDING, area, pattern)
+    work.report("partitions", table=name, registered=added)
+    return work.spark.table(name)
+
+
+def _sorted_into_folders(flat: DataFrame, work: Workspace) -> DataFrame:
+    """Copy the rows of flat files into day folders, once for each version of each file."""
+    schema = layout(ATTENDANCE_LANDING, source_file=TEXT)
+    area = work.table("landing_folders", schema, partition_by=DAY_PARTITION.names)
+    version = "_metadata.file_size, unix_micros(_metadata.file_modification_time)"
+    flat = flat.selectExpr("*", f"concat_ws(' ', _metadata.file_path, {version}) AS source_file")
+    had_rows = bool(area.loads())
+    area.append_missing(flat, work.label, ["source_file", *DAY_PARTITION.names])
+    folders = registered(area, work)
+    return present_in(folders, flat, ["source_file"]) if had_rows else folders
+
+
+def landing_folders(inputs: Inputs, work: Workspace, day: date | None = None) -> DataFrame:
+    """The records in all ``year=/month=/day=`` folders or in one ``day``'s, by way of the catalog.
+
+    Folders are registered and read where they lie. Only flat files, which have none, are copied.
+    """
+    entry = inputs.entry(LANDING)
+    area = Folder(work.spark, inputs.folder.child(entry))
+    if entry == LANDED_RECORDS:
+        landed = as_landing(registered(landed_records(inputs.folder), work))
+    elif area.matching("year=*"):
+        landed = _registered_in_place(area, work, day)
+    else:
+        landed = _sorted_into_folders(of_partition(inputs.table(LANDING), day), work)
+    return of_partition(landed, day).selectExpr(*ATTENDANCE_LANDING.names)
 
 
 def new_in_first_partition(landed: DataFrame, typed: DataFrame) -> DataFrame:
@@ -94,6 +131,16 @@ def load_fetched(landed: StoredTable, work: Workspace) -> None:
     table.append(new_as_first_fetched(records, table.read()), work.label)
 
 
+def not_yet_copied(past: DataFrame, copied: DataFrame) -> DataFrame:
+    """History rows in the typed layout, for the ids that have more of them than were ``copied``.
+
+    So a repeat is copied, but a row that was merely edited since isn't copied a second time.
+    """
+    lacking = past.select("id").exceptAll(copied.select("id"))
+    wanted, held = (present_in(rows, lacking, ["id"]) for rows in (past, copied))
+    return history_to_typed(wanted).exceptAll(held)
+
+
 def complete_view(history: Sql, typed: Sql, cutover: date) -> Sql:
     """A query of two named tables: history up to the cut-over, then the whole typed table."""
     meeting, converted = typed_from_history(COMPLETE_COLUMNS)

@@ -46,7 +46,9 @@ def integer_at(doc: str, path: str) -> str:
 
 
 def bigint_at(doc: str, path: str) -> str:
-    return rf"try_cast(regexp_extract({doc} ->> '$.{path}', '^(-?\d+)(\.0)?$', 1) AS BIGINT)"
+    digits = rf"try_cast(regexp_extract({doc} ->> '$.{path}', '^(-?\d+)(\.0)?$', 1) AS BIGINT)"
+    power = rf"try_cast(regexp_extract({doc} ->> '$.{path}', '^-?[\d.]+[eE].+') AS DOUBLE)"
+    return f"coalesce({digits}, CASE WHEN {power} % 1 = 0 THEN try_cast({power} AS BIGINT) END)"
 
 
 def double_at(doc: str, path: str) -> str:
@@ -62,7 +64,8 @@ def time_at(doc: str, path: str) -> str:
 
 
 def tags_at(doc: str, path: str) -> str:
-    return f"coalesce(nullif(({doc} -> '$.{path}')::VARCHAR, 'null'), '[]')"
+    return f"""CASE coalesce(json_type({doc}, '$.{path}'), 'NULL')
+        WHEN 'ARRAY' THEN ({doc} -> '$.{path}')::VARCHAR WHEN 'NULL' THEN '[]' END"""
 
 
 def fahrenheit(celsius: str) -> str:

@@ -72,13 +72,6 @@ def datapoints(samples: DataFrame) -> DataFrame:
     )
 
 
-def combine_datapoints(parts: DataFrame) -> DataFrame:
-    """Merge datapoints that cover different samples of the same series and interval."""
-    return parts.groupBy(*SERIES, "window_start").agg(
-        *named(samples="sum(samples)", total="sum(total)", average="sum(total) / sum(samples)")
-    )
-
-
 def health_totals(samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The total of each health metric, 0 where nothing came in.
 

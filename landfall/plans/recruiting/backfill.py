@@ -5,10 +5,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from landfall.functions import fields
 from landfall.functions.documents import json_object
 from landfall.functions.sql import Sql, literal
-from landfall.functions.variants import only_integer
 from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import flag_present, missing_from, present_in
 from landfall.operators.ranking import descending, first_per_key
@@ -19,7 +17,8 @@ from landfall.plans.recruiting.compare import (
     one_sided_columns,
     reconcile,
 )
-from landfall.schemas import BIGINT, RECRUITING_ROWS, TEXT, TIME, layout
+from landfall.plans.recruiting.events import APPLICATION_FIELDS, SENT_AT
+from landfall.schemas import BIGINT, RECRUITING_ROWS, TEXT, layout
 from landfall.sources.objects import json_lines
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
@@ -27,8 +26,6 @@ from landfall.sources.workspace import Workspace
 APPLICATIONS = "applications"
 RECOVERED_FIELDS = layout(status=TEXT, candidate_id=BIGINT)
 
-_APPLICATION = "payload.payload.application"
-
 
 def target_tables(work: Workspace) -> StoredTable:
     """The webhook-fed tables. Sorting keeps each one's rows together, for scans of just one."""
@@ -93,13 +90,7 @@ def backfill_all(rows: DataFrame, work: Workspace) -> DataFrame:
 
 def latest_applications(lines: DataFrame) -> DataFrame:
     """Each application as its last event in the backup lines has it, as a row of the target."""
-    wanted = {
-        "id": fields.value(f"{_APPLICATION}.id", only_integer),
-        "created_at": fields.typed("timestamp", TIME),
-        "applied_at": fields.typed(f"{_APPLICATION}.applied_at", TIME),
-        "status": fields.text(f"{_APPLICATION}.status"),
-        "candidate_id": fields.typed(f"{_APPLICATION}.candidate.id", BIGINT),
-    }
+    wanted = APPLICATION_FIELDS | {"created_at": SENT_AT}
     events = json_lines(lines, wanted).where("id IS NOT NULL")
     latest = first_per_key(events, ["id"], descending(["created_at", "object_key", "line_no"]))
     return with_columns(

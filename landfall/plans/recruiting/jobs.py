@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.leaves import json_leaves
-from landfall.operators.evaluation import cached, together
+from landfall.operators.evaluation import cached, together, with_columns
 from landfall.operators.reshape import cells, grow_columns, widen
 from landfall.plans.recruiting import backfill, compare
 from landfall.plans.recruiting.backfill import APPLICATIONS
@@ -13,7 +13,6 @@ from landfall.plans.webhooks.requests import RECRUITING_SOURCE, from_source
 from landfall.schemas import LOAD_COLUMN
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.datasets import Inputs
-from landfall.sources.objects import in_day_folders
 from landfall.sources.tables import StoredTable, loaded_by
 from landfall.sources.workspace import Workspace
 
@@ -97,8 +96,7 @@ def recruiting_gap_backfill(
     """
     work = Workspace(spark, "recruiting_gap_backfill", settings)
     inputs = Inputs(spark, data_dir)
-    backups = inputs.objects(BACKUP_FOLDER)
-    files = in_day_folders(backups, BACKUP_FOLDER, gap_start.date(), gap_end.date())
+    files = inputs.objects(BACKUP_FOLDER, days=(gap_start.date(), gap_end.date()))
     target, staged = together(
         spark,
         lambda: _stored_target(inputs.table(ROWS), work),
@@ -119,11 +117,20 @@ def recruiting_flatten_events(
     """Store recruiting webhooks as a flat table with a column for every field that occurs.
 
     Returns that table's cells, one per row. Without ``snake_names``, keys keep their spelling.
+    Bodies that can't be read as an object are kept in ``unreadable_events``.
     """
     work = Workspace(spark, "recruiting_flatten_events", settings)
     requests = from_source(Inputs(spark, data_dir).table("webhook_requests"), RECRUITING_SOURCE)
     leaves = json_leaves("body", snake_names).alias("leaves")
     table = "recruiting_events" if snake_names else "recruiting_events_as_sent"
-    with cached(requests.dropDuplicates(["request_id"]).select("request_id", leaves)) as parsed:
-        events = parsed.where("leaves IS NOT NULL")
-        return cells(work.keep(table, widen(events, "leaves", grow_columns(events, "leaves"))))
+    parsed = requests.dropDuplicates(["request_id"]).select("request_id", "body", leaves)
+    with cached(with_columns(parsed, body="IF(leaves IS NULL, body, NULL)")) as parsed:
+        events = parsed.where("leaves IS NOT NULL").drop("body")
+        unreadable = parsed.where("leaves IS NULL").drop("leaves")
+        wide, failures = together(
+            spark,
+            lambda: work.keep(table, widen(events, "leaves", grow_columns(events, "leaves"))),
+            lambda: work.keep("unreadable_events", unreadable).count(),
+        )
+    work.report("events", unreadable=failures)
+    return cells(wide)

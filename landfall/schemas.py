@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -169,6 +170,15 @@ FLAT_RECORD = layout(
     _as_columns(RECORD_MEETING, "meetingtime_"),
     _as_columns(RECORD_DETAILS),
 )
+# A fetched record as it lands: where it came from, its fields as text, and its folders.
+PAGE_RECORD = layout(school_id=BIGINT, run_at=TIME, page=INT, record_no=INT)
+DAY_FOLDERS = layout(year=TEXT, month=TEXT, day=TEXT)
+FLAT_TEXT = layout(
+    PAGE_RECORD,
+    layout(**dict.fromkeys(FLAT_RECORD.names, TEXT)),
+    layout(record_id=BIGINT, extra_fields=MapType(TEXT, TEXT)),
+    DAY_FOLDERS,
+)
 ATTENDANCE_PAGES = layout(
     school_id=BIGINT, run_at=TIME, page=INT, page_size=INT, http_status=INT, body=TEXT
 )

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from landfall.settings import Settings
+
 STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build wide plans.
@@ -20,6 +22,14 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
+# State lives on disk, and a batch checkpoints only what it has changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def build_session(
@@ -39,3 +49,21 @@ def build_session(
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
     return spark
+
+
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other options. The original is left as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in options.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def stream_session(spark: SparkSession, settings: Settings) -> SparkSession:
+    """A session for one stream, because Spark takes the options of its state from there."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.sparkContext.master.startswith("local"):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    options = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+    options["spark.sql.shuffle.partitions"] = str(settings.state_partitions or partitions)
+    return session_with(spark, options)

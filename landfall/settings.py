@@ -27,8 +27,10 @@ class Settings:
         trigger_seconds: How often a continuous stream starts a batch, if not at its own pace.
         max_batch_bytes: Input that a micro-batch takes at most; the rest waits for the next.
             If unset, it grows with the number of cores.
-        max_file_delay: How much older than the newest input file a file may be when it
-            appears. A stream remembers the names of the files within this period.
+        max_file_delay: If set, a stream forgets the names of files that are this much older than
+            its newest, and skips any such file that appears. If unset, every file is read.
+        state_partitions: Into how many stores a stream divides its state, which is fixed by its
+            first start. If unset, the session's shuffle partitions.
         write_attempts: How often a micro-batch is tried before its stream stops.
         retry_seconds: Pause before the second attempt; it doubles with each further one.
     """
@@ -44,7 +46,8 @@ class Settings:
     continuous: bool = False
     trigger_seconds: int | None = None
     max_batch_bytes: int | None = None
-    max_file_delay: timedelta = timedelta(days=3650)
+    max_file_delay: timedelta | None = None
+    state_partitions: int | None = None
     write_attempts: int = 3
     retry_seconds: float = 1.0
 

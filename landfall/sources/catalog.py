@@ -2,18 +2,22 @@
 
 import re
 from collections.abc import Sequence
+from itertools import batched, chain
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, literal, quoted
 from landfall.schemas import LOAD_COLUMN, layout
+from landfall.sources.folders import Folder
 from landfall.sources.tables import StoredTable
 
 # Matches the names of the warehouse's own schemas, in Python and in Spark alike.
 SYSTEM_SCHEMA = r"(?s)\A(?:information_schema(?!.)|pg.)"
 PARTITIONS_PER_STATEMENT = 500
 
+_NEWEST_LOAD = "newest_load"
+
 
 def create_external_table(
     spark: SparkSession,
@@ -31,37 +35,64 @@ def create_external_table(
     )
 
 
-def discover_partitions(table: StoredTable) -> list[str]:
-    """The ``load=.../column=value/...`` folders of a table, found without opening a file."""
-    below_load = "".join(f"/{column}=*" for column in table.partition_by)
-    return [
-        partition
-        for load in table.live_loads()
-        for partition in table.folder.matching(f"load={load.name}{below_load}")
-    ]
+def _add_partitions(spark: SparkSession, name: Sql, folders: Sequence[str]) -> int:
+    def clause(folder: str) -> Sql:
+        pairs = (part.split("=", 1) for part in folder.split("/"))
+        spec = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in pairs)
+        return f"PARTITION ({spec}) LOCATION {literal(folder)}"
+
+    for some in batched(folders, PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, some))}")
+    return len(folders)
+
+
+def _unpadded(partition: str) -> str:
+    return re.sub(r"=0+(?=\d)", "=", partition)
+
+
+def register_folders(
+    spark: SparkSession, name: Sql, columns: StructType, root: Folder, pattern: str
+) -> int:
+    """Register the folders that match ``column=value/...`` where they lie; counts the new ones."""
+    partition_by = [part.split("=")[0] for part in pattern.split("/")]
+    create_external_table(spark, name, columns, root.uri, partition_by)
+    known = {_unpadded(spec) for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    # Folders that were registered before may have gained files.
+    spark.catalog.refreshTable(name)
+    new = [folder for folder in root.matching(pattern) if _unpadded(folder) not in known]
+    return _add_partitions(spark, name, new)
 
 
 def publish(table: StoredTable, name: Sql) -> int:
-    """Register an append-only table and any of its folders that are new; returns their total.
+    """Register an append-only table and the folders of its new loads; counts those folders.
 
     The catalog then lists complete loads only, so SQL users never see an unfinished write.
     """
-    if any(load.kind != "append" for load in table.loads()[1:]):
+    spark, loads = table.spark, table.loads()
+    if any(load.kind != "append" or load.merges for load in loads[1:]):
         raise ValueError(f"{table.folder.path} has replaced rows, which SQL would still show")
     columns = layout(table.schema, LOAD_COLUMN)
-    partition_by = ["load", *table.partition_by]
-    create_external_table(table.spark, name, columns, table.folder.uri, partition_by)
+    create_external_table(spark, name, columns, table.folder.uri, ["load", *table.partition_by])
 
-    def clause(partition: str) -> Sql:
-        pairs = (part.split("=", 1) for part in partition.split("/"))
-        spec = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in pairs)
-        return f"PARTITION ({spec}) LOCATION {literal(partition)}"
+    done = int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_NEWEST_LOAD, 0))
+    below_load = "".join(f"/{column}=*" for column in table.partition_by)
+    new = (f"load={load.name}{below_load}" for load in loads if load.number > done)
+    added = _add_partitions(spark, name, list(chain.from_iterable(map(table.folder.matching, new))))
+    if added:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_NEWEST_LOAD} = {loads[-1].number})")
+    return added
 
-    clauses = [clause(partition) for partition in discover_partitions(table)]
-    for start in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
-        some = " ".join(clauses[start : start + PARTITIONS_PER_STATEMENT])
-        table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {some}")
-    return len(clauses)
+
+def point_at_loads(table: StoredTable, name: Sql) -> None:
+    """Make a catalog table show just the live loads of a stored one, in a single step.
+
+    SQL can't leave out rows that an upsert has replaced, so such a table is compacted first.
+    """
+    if any(load.kind == "upsert" for load in table.live_loads()):
+        table.compact()
+    if endings := [load.name.rpartition(".")[2] for load in table.live_loads()]:
+        location = f"{table.folder.uri}/load=*.{{{','.join(endings)}}}"
+        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
 
 
 def user_schemas(spark: SparkSession) -> list[str]:

@@ -1,16 +1,34 @@
 """The input tables of a data folder, as DataFrames and as streams."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from landfall.functions.sql import literal, literals
 from landfall.schemas import INPUT_TABLES
+from landfall.session import stream_session
 from landfall.settings import Settings
+from landfall.sources import stages
 from landfall.sources.folders import Folder
-from landfall.sources.objects import in_folder, object_lines, read_files
-from landfall.sources.tables import StoredTable
+from landfall.sources.objects import (
+    day_folders,
+    in_folder,
+    in_subfolders,
+    object_lines,
+    read_files,
+    stream_files,
+    with_size,
+)
+from landfall.sources.stages import LANDED_RECORDS, RAW_FOLDER, STAGING_FOLDER
+from landfall.sources.stores import LISTING, list_files
+from landfall.sources.tables import StoredTable, TableFolder
 
 OBJECTS = "bucket_objects"
+LANDING = "attendance_landing"
 
 # A task reads whole Parquet row groups. Their usual size, and the least that Spark gives a task:
 _ROW_GROUP_BYTES = 128 * 1024**2
@@ -19,6 +37,23 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _BYTES_WORTH_A_TASK = 256 * 1024
 # A cluster that grows on demand has hardly any cores yet when a stream starts.
 _ASSUMED_CORES = 64
+# Spark has no word for an unlimited age. This is longer than the calendar.
+_ANY_AGE_DAYS = 10**8
+
+
+def _stream_reader(session: SparkSession, settings: Settings) -> DataStreamReader:
+    cores = max(session.sparkContext.defaultParallelism, _ASSUMED_CORES)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    delay = settings.max_file_delay
+    return session.readStream.options(
+        maxBytesPerTrigger=settings.max_batch_bytes or 2 * _ROW_GROUP_BYTES * cores,
+        maxFileAge=f"{ceil(delay.total_seconds())}s" if delay else f"{_ANY_AGE_DAYS}d",
+    )
+
+
+def stream_of(table: StoredTable, settings: Settings) -> DataFrame:
+    """The rows of a stored table, and those that are added later."""
+    return table.stream(_stream_reader(stream_session(table.spark, settings), settings))
 
 
 class Inputs:
@@ -26,65 +61,75 @@ class Inputs:
 
     * the Parquet file or folder ``<name>.parquet``;
     * for ``bucket_objects``, the real files below the folder of that name;
-    * the stored table ``<name>``, so that reports can run on the work folder of the loads.
+    * for ``attendance_landing``, the records that a landing job has stored;
+    * the stored table ``<name>``.
+
+    The objects also include the files that an ingest has staged and the bodies that it has
+    archived. So the work folder of one job can be the data folder of the next.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folder = Folder(spark, data_dir)
+        self.folder = TableFolder(spark, data_dir)
 
-    def _look_for(self, name: str) -> str | None:
+    def look_for(self, name: str) -> str | None:
+        """The file or folder that holds a table."""
         if self.folder.contains(f"{name}.parquet"):
             return f"{name}.parquet"
         if name == OBJECTS:
             return name if self.folder.contains(name) else None
+        if name == LANDING and self.folder.contains(LANDED_RECORDS):
+            return LANDED_RECORDS
         return name if name in INPUT_TABLES and self.folder.matching(f"{name}/load=*") else None
 
-    def _entry(self, name: str) -> str:
-        if entry := self._look_for(name):
+    def entry(self, name: str) -> str:
+        if entry := self.look_for(name):
             return entry
         raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
 
+    def _stored(self, name: str) -> StoredTable:
+        return self.folder.table(name, INPUT_TABLES[name], key=["id"])
+
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
-        entry, schema = self._entry(name), INPUT_TABLES[name]
-        path = self.folder.child(entry)
-        if entry != name:
-            return self.spark.read.schema(schema).parquet(path)
-        if name == OBJECTS:
-            return read_files(self.spark.read, Folder(self.spark, path))
-        return StoredTable(self.spark, path, schema, key=["id"]).read()
+        """A table with its declared schema. For the object store, see :meth:`objects`."""
+        entry = self.entry(name)
+        if entry == LANDED_RECORDS:
+            return stages.as_landing(stages.landed_records(self.folder).read())
+        if entry == name:
+            return self._stored(name).read()
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder.child(entry))
 
     def find(self, name: str) -> DataFrame | None:
         """Any table, with the columns that it really has; None if it doesn't exist."""
-        entry = self._look_for(name)
-        if entry == name:
-            return self.table(name)
-        return self.spark.read.parquet(self.folder.child(entry)) if entry else None
+        entry = self.look_for(name)
+        if entry == f"{name}.parquet":
+            return self.spark.read.parquet(self.folder.child(entry))
+        return self.table(name) if entry else None
 
     def stream(self, name: str, settings: Settings) -> DataFrame:
         """The rows of a table's files, each file once, including files added later."""
-        cores = max(self.spark.sparkContext.defaultParallelism, _ASSUMED_CORES)
-        batch_bytes = settings.max_batch_bytes or 2 * _ROW_GROUP_BYTES * cores
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        # By default Spark skips a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", f"{settings.max_file_delay.days}d")
-        entry = self._entry(name)
-        if entry == OBJECTS:
-            return read_files(reader, Folder(self.spark, self.folder.child(OBJECTS)))
+        entry = self.entry(name)
+        if entry == LANDED_RECORDS:
+            return stages.as_landing(stream_of(stages.landed_records(self.folder), settings))
         if entry == name:
-            raise ValueError(f"{name} is a stored table, which can't be read as a stream")
+            return stream_of(self._stored(name), settings)
+        return self._parquet_stream(name, stream_session(self.spark, settings), settings)
+
+    def _parquet_stream(self, name: str, session: SparkSession, settings: Settings) -> DataFrame:
+        reader = _stream_reader(session, settings).schema(INPUT_TABLES[name])
+        if self.folder.matching(f"{self.entry(name)}/*=*"):
+            return reader.parquet(self.folder.child(f"{name}.parquet"))
         # A file stream takes a single file only by way of a glob pattern, hence the braces.
-        return reader.schema(INPUT_TABLES[name]).parquet(self.folder.child(f"{{{entry}}}"))
+        return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal a table's rows out to idle cores ahead of costly work, such as parsing.
 
         A table that is large enough to occupy the cores by itself is not shuffled.
         """
-        entry, cores = self._entry(name), self.spark.sparkContext.defaultParallelism
+        entry, cores = self.look_for(name), self.spark.sparkContext.defaultParallelism
         readers = size = 0
-        for file_size in self.folder.file_sizes(entry):
+        for file_size in self.folder.file_sizes(entry) if entry else ():
             readers += ceil(file_size / _ROW_GROUP_BYTES)
             size += file_size
             if readers * 2 > cores:
@@ -98,9 +143,65 @@ class Inputs:
         """A table whose rows are costly to work on, see :meth:`spread`."""
         return self.spread(self.table(name), name)
 
-    def objects(self, folder: str) -> DataFrame:
-        """The files in one top-level folder of the object store."""
-        return in_folder(self.table(OBJECTS), folder)
+    @property
+    def store(self) -> Folder | None:
+        """The object store, if it consists of real files."""
+        is_real = self.look_for(OBJECTS) == OBJECTS
+        return Folder(self.spark, self.folder.child(OBJECTS)) if is_real else None
+
+    def ingested(self, folder: str) -> list[DataFrame]:
+        """What ingests have left here for one top-level folder of the object store."""
+        if folder == STAGING_FOLDER and self.folder.contains(stages.STAGED_ALERTS):
+            return [stages.staged_objects(self.folder)]
+        archives = stages.raw_archives(self.folder) if folder == RAW_FOLDER else []
+        return [with_size(archive.read()) for archive in archives]
+
+    def has_objects(self, folder: str) -> bool:
+        return bool(self.look_for(OBJECTS) or self.ingested(folder))
+
+    def objects(self, folder: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """The files in a top-level folder, or in its ``YYYY/MM/DD`` folders of some ``days``.
+
+        Of real files only those folders are listed, and Spark leaves out the empty files.
+        """
+        below = day_folders(folder, *days) if days else [folder]
+        parts = self.ingested(folder)
+        if store := self.store:
+            parts.append(read_files(self.spark, store, list(filter(store.contains, below))))
+        elif self.look_for(OBJECTS) or not parts:
+            parts.append(with_size(self.table(OBJECTS)))
+        found = reduce(DataFrame.unionByName, parts)
+        return in_subfolders(found, below) if days else in_folder(found, folder)
+
+    def objects_with_empty(self, folder: str) -> DataFrame:
+        """The :meth:`objects` of a folder, including real files of no bytes."""
+        if not self.store:
+            return self.objects(folder)
+        empty = self.listing([f"{folder}/"]).where("size = 0")
+        empty = empty.selectExpr("* EXCEPT (prefix)", "X'' AS content")
+        return self.objects(folder).unionByName(empty)
+
+    def staging_stream(self, settings: Settings) -> DataFrame:
+        """Each file of the staging folder once, including files added later."""
+        session = stream_session(self.spark, settings)
+        staged = stages.staged_stream(self.folder, _stream_reader(session, settings))
+        if store := self.store:
+            reader = _stream_reader(session, settings)
+            return staged.unionByName(stream_files(reader, store, f"{{{STAGING_FOLDER}}}"))
+        if not self.look_for(OBJECTS) and self.ingested(STAGING_FOLDER):
+            return staged
+        # Unlike a store, a table can list a key twice.
+        listed = in_folder(self._parquet_stream(OBJECTS, session, settings), STAGING_FOLDER)
+        return staged.unionByName(with_size(listed).dropDuplicates(["object_key"]))
+
+    def listing(self, prefixes: Sequence[str]) -> DataFrame:
+        """Key, time and size of the store's objects under each prefix; no real file is opened."""
+        if store := self.store:
+            return list_files(self.spark, store.uri, prefixes)
+        is_wanted = " OR ".join(f"startswith(object_key, {literal(it)})" for it in prefixes)
+        matching = f"filter(array({literals(prefixes)}), _it -> startswith(object_key, _it))"
+        objects = with_size(self.table(OBJECTS)).where(is_wanted or "false")
+        return objects.selectExpr("*", f"explode({matching}) AS prefix").to(LISTING)
 
     def lines(self, objects: DataFrame) -> DataFrame:
         """The lines of some files, spread so that one long file doesn't hold up the rest."""

@@ -26,6 +26,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
+    def modified(self) -> int:
+        """When an entry was last added, in epoch milliseconds; 0 if the store doesn't say."""
+        return self._files.getFileStatus(self._to_path(self.path)).getModificationTime()
+
     def matching(self, pattern: str, after: str = "") -> list[str]:
         """The relative paths that match a glob pattern and sort behind ``after``, in order."""
         depth = pattern.count("/") + 1
@@ -43,6 +47,10 @@ class Folder:
         while files.hasNext():
             yield files.next().getLen()
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._files.getContentSummary(self._to_path(self.child(name))).getLength()
+
     def row_groups(self, name: str) -> int | None:
         """The number of row groups in a Parquet file; None for a folder."""
         path = self._to_path(self.child(name))

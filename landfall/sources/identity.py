@@ -3,29 +3,41 @@
 from pyspark.sql import DataFrame
 
 from landfall.functions.times import utc_now
-from landfall.operators.evaluation import totals
-from landfall.sources.tables import StoredTable
+from landfall.operators.evaluation import totals, with_columns
+from landfall.operators.joins import flag_present
+from landfall.sources.tables import INITIAL, StoredTable
 
-_MAX_TASKS = 2**22
 _MAX_ROWS_PER_TASK = 2**33
 
 
 def _highest_id(table: StoredTable) -> int:
-    """Ids rise from load to load, so the newest load that added rows holds the highest."""
-    for load in reversed(table.loads()):
+    """New ids rise from load to load, so no load before the newest that made some has a higher."""
+    highest = 0
+    for load in reversed(table.live_loads()):
         if load.kind != "upsert":
-            highest = totals(table.scan([load]), id="max(id)")["id"]
-            if highest is not None:
-                return highest
-    return 0
+            found = totals(table.scan([load]), id="max(id)")["id"]
+            highest = max(highest, found or 0)
+            if found is not None and not load.label.startswith(INITIAL):
+                break
+    return highest
 
 
 def as_new_rows(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Add the load time and an id that the table has never used.
+    """Add the load time and an id above all that the table holds.
 
-    Tasks take interleaved ids above the highest stored one. That leaves gaps, but needs no
-    counting or sorting and, unlike a hash, can't collide. A repeated task takes its own again.
+    Tasks take the ids in turn. That leaves gaps where their sizes differ, but needs no counting
+    or sorting and, unlike a hash, can't collide. A repeated task takes its own again.
     """
+    tasks = max(rows.select().rdd.getNumPartitions(), 1)
     row_in_task = f"monotonically_increasing_id() % {_MAX_ROWS_PER_TASK}"
-    new_id = f"({row_in_task}) * {_MAX_TASKS} + spark_partition_id() + {_highest_id(table) + 1}"
-    return rows.selectExpr(f"{new_id} AS id", f"{utc_now()} AS ingestion_timestamp", "*")
+    new_id = f"({row_in_task}) * {tasks} + spark_partition_id() + {_highest_id(table) + 1}"
+    # Should Spark plan more tasks for the write than it did just now, they are joined.
+    return rows.coalesce(tasks).selectExpr(f"{new_id} id", f"{utc_now()} ingestion_timestamp", "*")
+
+
+def with_free_ids(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Rows that bring their own ids. Those that the table has used are moved above all others."""
+    ends = totals(rows, low="coalesce(min(id), 0)", high="coalesce(max(id), 0)")
+    shift = max(ends["high"], _highest_id(table)) - ends["low"] + 1
+    marked = flag_present(rows, table.read(), ["id"], "_is_taken")
+    return with_columns(marked, id=f"IF(_is_taken, id + {shift}, id)").drop("_is_taken")

@@ -1,9 +1,9 @@
-"""Files of an object store as rows of ``object_key``, ``last_modified`` and ``content``."""
+"""Stored files as rows of ``object_key``, ``last_modified``, ``content`` and ``size``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from landfall.functions.encoding import utf8_text
@@ -12,8 +12,9 @@ from landfall.functions.sql import Sql, literal, literals, named, struct
 from landfall.functions.text import is_blank, split_lines
 from landfall.functions.times import to_utc
 from landfall.operators.evaluation import evaluate_once
-from landfall.schemas import INT, TEXT, TIME, layout
+from landfall.schemas import BUCKET_OBJECTS, INT, TEXT, TIME, layout
 from landfall.sources.folders import Folder
+from landfall.sources.tables import no_rows
 
 LINE_ORIGIN = layout(object_key=TEXT, last_modified=TIME, line_no=INT)
 FILE_ERRORS = layout(LINE_ORIGIN, column_name=TEXT, reason=TEXT)
@@ -24,28 +25,58 @@ STARTS_FILE = "line_no <= 1"
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
-    """The non-empty files below a real folder or bucket, keyed by their relative path."""
-    files = reader.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+def _as_objects(files: DataFrame, root: Folder, key_prefix: str) -> DataFrame:
+    """All but the content comes from the listing, so a filter on it spares opening the file."""
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return files.select(
         *named(
-            object_key=f"substring(path, {len(root.uri.rstrip('/')) + 2})",
-            last_modified=to_utc("modificationTime"),
+            object_key=f"{literal(key_prefix)} || substr({path}, {len(root.uri.rstrip('/')) + 2})",
+            last_modified=to_utc("_metadata.file_modification_time"),
             content="content",
+            size="_metadata.file_size",
         )
     )
 
 
+def read_files(
+    spark: SparkSession, root: Folder, folders: Sequence[str], key_prefix: str = ""
+) -> DataFrame:
+    """The non-empty files in some folders of a real store, keyed by their path below its root."""
+    if not folders:
+        return with_size(no_rows(spark, BUCKET_OBJECTS))
+    paths = list(map(root.child, folders))
+    files = spark.read.load(paths, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _as_objects(files, root, key_prefix)
+
+
+def stream_files(
+    reader: DataStreamReader, root: Folder, pattern: str, key_prefix: str = ""
+) -> DataFrame:
+    """Like :func:`read_files`, as a stream from the folders that match a pattern now or later."""
+    files = reader.load(root.child(pattern), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _as_objects(files, root, key_prefix)
+
+
+def with_size(listed: DataFrame) -> DataFrame:
+    """Add ``size`` to objects that are rows of a table. It can't be had without their content."""
+    return listed.selectExpr("*", "bigint(length(content)) AS size")
+
+
 def in_folder(objects: DataFrame, folder: str) -> DataFrame:
     return objects.where(f"startswith(object_key, {literal(f'{folder}/')})")
 
 
-def in_day_folders(objects: DataFrame, folder: str, first: date, last: date) -> DataFrame:
-    """The objects under ``folder/YYYY/MM/DD/`` for the days from ``first`` through ``last``."""
-    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    prefixes = [f"{folder}/{day:%Y/%m/%d}/" for day in days]
-    if not prefixes:
+def day_folders(folder: str, first: date, last: date) -> list[str]:
+    """``folder/YYYY/MM/DD`` for the days from ``first`` through ``last``."""
+    if last < first:
         raise ValueError(f"the period ends on {last}, before it starts on {first}")
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [f"{folder}/{day:%Y/%m/%d}" for day in days]
+
+
+def in_subfolders(objects: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The objects in some folders, whose names are in order and equally long."""
+    prefixes = [f"{folder}/" for folder in folders]
     # The range reaches the file scan; the list makes the selection exact.
     behind_last = prefixes[-1].removesuffix("/") + "0"
     return objects.where(
@@ -59,7 +90,7 @@ def modified_since(objects: DataFrame, start: datetime) -> DataFrame:
 
 
 def non_empty(objects: DataFrame) -> DataFrame:
-    return objects.where("length(content) > 0")
+    return objects.where("size > 0")
 
 
 def object_lines(objects: DataFrame) -> DataFrame:
@@ -72,7 +103,7 @@ def object_lines(objects: DataFrame) -> DataFrame:
     return (
         objects.selectExpr("*", lines)
         .selectExpr(
-            "* EXCEPT (content, _place, _text)",
+            "* EXCEPT (content, size, _place, _text)",
             "coalesce(_place + 1, 0) AS line_no",
             f"IF({is_blank('_text')}, NULL, _text) AS line",
         )

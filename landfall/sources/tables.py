@@ -8,19 +8,20 @@ micro-batch harmless. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from landfall.functions.sql import Sql, literal, named
+from landfall.functions.sql import Sql, literal, literals, named
 from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import lookup_join, missing_from
 from landfall.operators.quality import require_layout
-from landfall.schemas import LOAD_COLUMN, TEXT, layout
+from landfall.schemas import LOAD_COLUMN, TEXT, layout, pick
 from landfall.sources.folders import Folder
 
 LoadKind = Literal["append", "upsert", "full"]
@@ -28,18 +29,30 @@ LoadKind = Literal["append", "upsert", "full"]
 LINES = layout(value=TEXT)
 NO_COLUMNS = layout()
 
+# How the label starts of a load that copies the given table of the same name.
+INITIAL = "initial"
+# The folders of the loads that bring new rows, as opposed to changed or merged ones.
+ADDING_LOADS = "load=*.{append,full}.*"
+# So many loads of a stream become one, unless together they are too large to count as small.
+LOADS_PER_MERGE = 32
+MOST_MERGED_BYTES = 8 * 1024**3
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_LOAD_FOLDER = re.compile(rf"load=(\d+)\.(append|upsert|full)\.({_LABEL.pattern})\.\w+")
+_LOAD_FOLDER = re.compile(rf"load=(\d+)\.(append|upsert|full)(?:-(\d+))?\.({_LABEL.pattern})\.\w+")
 
 
 @dataclass(frozen=True)
 class Load:
-    """One complete write. ``full`` replaces all earlier rows, ``upsert`` those of its keys."""
+    """One complete write. ``full`` replaces all earlier rows, ``upsert`` those of its keys.
+
+    A load that ``merges`` so many before it holds their rows, and takes their place.
+    """
 
     number: int
     kind: LoadKind
     label: str
     path: str
+    merges: int = 0
 
     @property
     def name(self) -> str:
@@ -71,6 +84,7 @@ class StoredTable:
             not shuffled.
         file_format: ``parquet``, ``json``, or ``text`` for a table of :data:`LINES`.
         options: Options for Spark's writer.
+        after_write: What to do whenever a load is complete.
     """
 
     def __init__(
@@ -86,6 +100,7 @@ class StoredTable:
         generated: Mapping[str, Sql] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str | int] | None = None,
+        after_write: Callable[["StoredTable"], None] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -97,16 +112,24 @@ class StoredTable:
         self.generated = dict(generated or {})
         self.file_format = file_format
         self.options = dict(options or {})
+        self.after_write = after_write
         self._loads: list[Load] = []
+        self._written_at = 0
 
     def loads(self, prefix: str = "") -> list[Load]:
-        """The complete loads whose label starts with ``prefix``, oldest first."""
-        newest_known = f"load={self._loads[-1].name}" if self._loads else ""
-        for name in self.folder.matching("load=*", after=newest_known):
-            parts = _LOAD_FOLDER.fullmatch(name)
-            if parts and self.folder.contains(f"{name}/_SUCCESS"):
-                number, kind, label = parts.groups()
-                self._loads.append(Load(int(number), kind, label, self.folder.child(name)))
+        """The complete loads whose label starts with ``prefix``, oldest first.
+
+        The folder isn't listed again while its last change is this object's own write.
+        """
+        if not self._written_at or self._written_at != self.folder.modified():
+            known = list(self._loads)
+            for name in self.folder.matching("load=*", f"load={known[-1].name}" if known else ""):
+                parts = _LOAD_FOLDER.fullmatch(name)
+                if parts and self.folder.contains(f"{name}/_SUCCESS"):
+                    number, kind, merges, label = parts.groups("0")
+                    path = self.folder.child(name)
+                    known.append(Load(int(number), kind, label, path, int(merges)))
+            self._loads = known
         return [load for load in self._loads if load.label.startswith(prefix)]
 
     def live_loads(self, before: str | None = None) -> list[Load]:
@@ -115,8 +138,8 @@ class StoredTable:
         for load in self.loads():
             if before and f"{load.label}-".startswith(f"{before}-"):
                 break
-            if load.kind == "full":
-                live.clear()
+            while live and (load.kind == "full" or live[-1].number >= load.number - load.merges):
+                live.pop()
             live.append(load)
         return live
 
@@ -126,12 +149,18 @@ class StoredTable:
         if not loads:
             return no_rows(self.spark, wanted)
         paths = [load.path for load in loads]
-        rows = self.spark.read.load(paths, self.file_format, wanted, basePath=self.folder.path)
-        return rows.to(wanted)
+        return self.spark.read.load(paths, self.file_format, wanted, **self._root()).to(wanted)
+
+    def _root(self) -> dict[str, str]:
+        """Makes Spark read folder names as columns, unless the table has its own ``load``."""
+        has_own = "load" in map(str.lower, self.schema.names)
+        return {} if has_own else {"basePath": self.folder.path}
 
     def read(self, before: str | None = None, extra: StructType = NO_COLUMNS) -> DataFrame:
         """The table's rows, now or as they stood ``before`` a label or a run."""
-        live = self.live_loads(before)
+        return self._current(self.live_loads(before), extra)
+
+    def _current(self, live: Sequence[Load], extra: StructType) -> DataFrame:
         upserts = [load for load in live[1:] if load.kind == "upsert"]
         if not upserts:
             return self.scan(live, extra)
@@ -142,6 +171,32 @@ class StoredTable:
         current = lookup_join(rows, newest, self.key).where("_new IS NULL OR load >= _new")
         return current.to(layout(self.schema, extra).toNullable())
 
+    def is_streamed(self, name: Sql) -> Sql:
+        """Whether a stream that starts now must take the files that it finds in a named load.
+
+        It must not if the load has been replaced, or was given up before it was complete.
+        """
+        loads = self.loads()
+        complete = {f"load={load.name}" for load in loads}
+        unfinished = [
+            folder
+            for folder in self.folder.matching(ADDING_LOADS)
+            if folder not in complete and self.folder.matching(f"{folder}/[^_.]*")
+        ]
+        next_load = f"load={loads[-1].number + 1 if loads else 1:09d}"
+        if unfinished and unfinished[-1] > next_load:
+            raise RuntimeError(f"finish or repeat the write to {self.folder.child(unfinished[-1])}")
+        start = max((it.name for it in loads if it.kind == "full" and not it.merges), default="")
+        given_up = literals([folder.removeprefix("load=") for folder in unfinished] or [""])
+        return f"{name} >= {literal(start)} AND {name} NOT IN ({given_up})"
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """The rows that loads have added and will add. Upserts don't show."""
+        stored = [name for name in self.schema.names if name not in self.partition_by]
+        found = layout(pick(self.schema, *stored), LOAD_COLUMN, self.schema)
+        rows = reader.load(self.folder.child(ADDING_LOADS), self.file_format, found, **self._root())
+        return rows.where(self.is_streamed("load")).select(*self.schema.names)
+
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows whose ``identity`` columns match no stored row."""
         live = self.live_loads()
@@ -169,27 +224,56 @@ class StoredTable:
         return self._write(rows, "full", label)
 
     def create_from(self, rows: DataFrame) -> "StoredTable":
-        """Fill the table with ``rows``, unless it exists already."""
-        if not self.loads():
-            self.replace(rows, "initial")
+        """Fill the table with ``rows``, unless it has been filled before."""
+        loads = self.loads()
+        if not loads:
+            self.replace(rows, INITIAL)
+        elif all(load.kind != "full" for load in loads):
+            raise ValueError(f"{self.folder.path} was added to before it got its first rows")
         return self
 
-    def compact(self, beyond_loads: int = 1) -> None:
-        """Rewrite the table, with its extra columns, as one load if it has more than so many."""
-        live = self.live_loads()
-        if len(live) > beyond_loads:
-            reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
-            found = reader.load([load.path for load in live], self.file_format)
-            extra = found.drop("load", *self.schema.names).schema
-            self.replace(self.read(extra=extra), f"compaction-{live[-1].number}")
+    def compact(self) -> None:
+        """Rewrite the whole table, with its extra columns, as one load."""
+        if len(live := self.live_loads()) > 1:
+            self._merge(live, "full", "compaction-")
+
+    def merge_small_loads(self, prefix: str) -> None:
+        """Make one load of the newest, if they are alike and their labels start with ``prefix``.
 
-    def _write(self, rows: DataFrame, kind: LoadKind, label: str) -> Load:
+        Merged loads wait for as many of their own size. So readers meet few loads, a row is
+        rewritten only a few times in all, and older loads are left alone.
+        """
+        while len(newest := self.live_loads()[-LOADS_PER_MERGE:]) == LOADS_PER_MERGE:
+            alike = {(load.label.startswith(prefix), load.kind, load.merges) for load in newest}
+            if alike != {(True, newest[0].kind, newest[0].merges)}:
+                return
+            if sum(self.folder.size(f"load={load.name}") for load in newest) > MOST_MERGED_BYTES:
+                return
+            self._merge(newest, newest[0].kind, prefix)
+
+    def _merge(self, newest: Sequence[Load], kind: LoadKind, prefix: str) -> None:
+        reader = self.spark.read.options(mergeSchema=True, **self._root())
+        found = reader.load([load.path for load in newest], self.file_format).schema
+        extra = StructType([it for it in found if it.name not in ("load", *self.schema.names)])
+        merges = newest[-1].number - newest[0].number + 1 + newest[0].merges
+        self._write(self._current(newest, extra), kind, f"{prefix}upto{newest[-1].number}", merges)
+
+    def _write(self, rows: DataFrame, kind: LoadKind, label: str, merges: int = 0) -> Load:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
         loads = self.loads()
-        for load in loads:
-            if load.label == label:
-                return load
+        load = next((load for load in loads if load.label == label), None)
+        if load is None:
+            number = loads[-1].number + 1 if loads else 1
+            name = f"{number:09d}.{kind}{-merges or ''}.{label}.{uuid.uuid4().hex[:8]}"
+            load = Load(number, kind, label, self.folder.child(f"load={name}"), merges)
+            self._save(rows, load.path)
+            self._loads, self._written_at = [*loads, load], self.folder.modified()
+        if self.after_write:
+            self.after_write(self)
+        return load
+
+    def _save(self, rows: DataFrame, path: str) -> None:
         if self.partition_by and self.regroup:
             # Gathers small partitions into few files, and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -198,8 +282,20 @@ class StoredTable:
         require_layout(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        number = loads[-1].number + 1 if loads else 1
-        path = self.folder.child(f"load={number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(path, self.file_format, partitionBy=self.partition_by or None, **options)
-        return Load(number, kind, label, path)
+
+
+class TableFolder(Folder):
+    """A folder of stored tables. Each is opened once, so that all its users know its loads."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._spark = spark
+        self._tables: dict[str, StoredTable] = {}
+
+    def table(self, name: str, schema: StructType, **storage: Any) -> StoredTable:
+        if name not in self._tables:
+            table = StoredTable(self._spark, self.child(name), schema, **storage)
+            self._tables.setdefault(name, table)
+        return self._tables[name]

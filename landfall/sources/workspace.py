@@ -1,5 +1,6 @@
 """The shared folder in which a job keeps its tables, stream checkpoints and reports."""
 
+import copy
 import hashlib
 import json
 import logging
@@ -12,13 +13,10 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, literal, quoted
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.folders import Folder
-from landfall.sources.tables import NO_COLUMNS, StoredTable, no_rows
+from landfall.sources.tables import NO_COLUMNS, StoredTable, TableFolder, no_rows
 
 log = logging.getLogger("landfall")
 
-ROWS_IN_WARNING = 100
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share: that for checkpoints or, if unset, the warehouse."""
@@ -42,12 +40,31 @@ class Workspace:
         self.spark = spark
         self.job = job
         self.settings = settings
-        self.folder = Folder(spark, path)
-        self.run = f"{job}-{settings.now:%Y%m%dT%H%M%S}"
-        self.label = f"{self.run}-{attempt}"
+        self.folder = TableFolder(spark, path)
+        self._attempt = attempt
+
+    @property
+    def run(self) -> str:
+        return f"{self.job}-{self.settings.now:%Y%m%dT%H%M%S}"
+
+    @property
+    def label(self) -> str:
+        return f"{self.run}-{self._attempt}"
+
+    @property
+    def schema(self) -> Sql:
+        """The name of this folder's schema in the catalog."""
+        digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
+        return quoted(self.settings.catalog_schema or f"landfall_{digest[:12]}")
+
+    def step(self, job: str) -> "Workspace":
+        """The same folder, for a part of the work that has its own name, checkpoint and reports."""
+        part = copy.copy(self)
+        part.job = job
+        return part
 
     def table(self, name: str, schema: StructType, **storage: Any) -> StoredTable:
-        return StoredTable(self.spark, self.folder.child(name), schema, **storage)
+        return self.folder.table(name, schema, **storage)
 
     def keep(self, name: str, rows: DataFrame, **storage: Any) -> DataFrame:
         """Make rows the whole content of a table, and continue from the stored copy."""
@@ -55,16 +72,15 @@ class Workspace:
         return table.scan([table.replace(rows, self.label)])
 
     def own_rows(self, table: StoredTable, extra: StructType = NO_COLUMNS) -> DataFrame:
-        """What this job has written to a table, over all its runs."""
-        return table.scan(table.loads(f"{self.job}-"), extra)
+        """What this job has added to a table over all its runs, unless it was replaced since."""
+        own = [load for load in table.live_loads() if load.label.startswith(f"{self.job}-")]
+        return table.scan(own, extra)
 
     def create_schema(self) -> Sql:
         """Create this folder's schema in the catalog if it is absent, and give its name."""
-        digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
-        schema = quoted(self.settings.catalog_schema or f"landfall_{digest[:12]}")
         location = literal(f"{self.folder.uri}/catalog")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
-        return schema
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {location}")
+        return self.schema
 
     def report(self, topic: str, level: int = logging.INFO, **figures: Any) -> None:
         """Log a few figures and keep them as a line of JSON under ``reports/<job>/<topic>``."""
@@ -74,11 +90,12 @@ class Workspace:
         """Report each of some cases that need a person's attention."""
         self._record(topic, logging.WARNING, cases)
 
-    def warn_of_rows(self, topic: str, stored: DataFrame) -> None:
-        """Warn of the first few of some stored rows, and say how many more there are."""
-        first = [row.asDict() for row in stored.orderBy(*stored.columns).take(ROWS_IN_WARNING)]
-        more = stored.count() - len(first) if len(first) == ROWS_IN_WARNING else 0
-        self.warn(topic, [*first, {"more": more}] if more else first)
+    def warn_of_rows(self, topic: str, cases: DataFrame) -> None:
+        """Store a warning for each of any number of rows, and log how many there are and where."""
+        path = self.folder.child(f"reports/{self.job}/{topic}/{uuid.uuid4().hex}")
+        cases.selectExpr(f"{literal(self.label)} AS label", "*").write.json(path)
+        if count := self.spark.read.text(path).count():
+            log.warning("%s %s: %d cases in %s", self.job, topic, count, path)
 
     def has_reported(self, topic: str) -> bool:
         return self.folder.contains(f"reports/{self.job}/{topic}")
@@ -88,7 +105,7 @@ class Workspace:
         if not self.has_reported(topic):
             return no_rows(self.spark, schema)
         path = self.folder.child(f"reports/{self.job}/{topic}")
-        return self.spark.read.schema(schema).json(path, mode="DROPMALFORMED")
+        return self.spark.read.json(path, schema, mode="DROPMALFORMED", recursiveFileLookup=True)
 
     def _record(self, topic: str, level: int, cases: Iterable[Mapping[str, Any]]) -> None:
         lines = [

@@ -1,79 +1,17 @@
-"""Let each row of a stream through once, however late a copy of it arrives.
+"""Let each row of a stream through once, however late a copy of it arrives."""
 
-``dropDuplicates`` on a stream either forgets keys at a watermark or keeps all of them in
-executor state, and it sends every copy of a hot key to one task. Here the stream's own output
-tables are the memory, and copies within a batch are merged before the shuffle.
-"""
-
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from datetime import datetime
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.times import interval_start
-from landfall.operators.evaluation import cached
-from landfall.operators.joins import missing_from, present_in
-from landfall.schemas import LOAD_COLUMN, TIME, layout
-from landfall.sources.tables import Load, StoredTable
-
-LoadsByTable = dict[StoredTable, list[Load]]
+SALTS = 64
 
 
-class FirstArrivals:
-    """Picks from each micro-batch the rows that have not been stored yet.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key.
 
-    Args:
-        tables: Tables that between them store the ``key`` (and ``time``) of every row that
-            must not be processed again.
-        key: Columns that identify a row.
-        time: Time of arrival, on which copies agree. With it, a batch is compared only with the
-            loads that hold rows of the same hours, so its cost doesn't grow with the tables.
+    The keys stay in Spark's state store without a watermark, so a batch looks up only its own.
+    The copies of a hot key are first thinned out in many tasks, and only a few of them meet.
     """
-
-    def __init__(self, tables: Sequence[StoredTable], key: Sequence[str], time: str | None = None):
-        self.tables = tables
-        self.key = list(key)
-        self.time = time
-        self._hours_of_load: dict[Load, set[datetime]] = {}
-
-    def distinct(self, batch: DataFrame) -> DataFrame:
-        return batch.dropDuplicates(self.key)
-
-    @contextmanager
-    def among(self, rows: DataFrame, label: str, reused: bool = True) -> Iterator[DataFrame]:
-        """The rows whose key no batch but the labelled one has stored; cached if ``reused``."""
-        earlier = {
-            table: loads
-            for table in self.tables
-            if (loads := [load for load in table.loads() if load.label != label])
-        }
-        with cached(rows) if reused or earlier else nullcontext():
-            if earlier and self.time:
-                earlier = self._of_same_hours(rows, earlier)
-            if not earlier:
-                yield rows
-                return
-            keys = rows.select(*self.key)
-            stored = [table.scan(earlier[table], keys.schema).select(self.key) for table in earlier]
-            # If the repeats are few, Spark broadcasts them and the wide rows stay where they are.
-            with cached(present_in(reduce(DataFrame.union, stored), keys, self.key)) as repeats:
-                yield missing_from(rows, repeats, self.key) if repeats.count() else rows
-
-    def _of_same_hours(self, rows: DataFrame, loads: LoadsByTable) -> LoadsByTable:
-        hour = interval_start(self.time, "1 hour")
-        hours = {start for (start,) in rows.selectExpr(hour).distinct().collect()}
-        near = {table: self._within(hours, table, loads[table]) for table in loads}
-        return {table: found for table, found in near.items() if found}
-
-    def _within(self, hours: set[datetime], table: StoredTable, loads: list[Load]) -> list[Load]:
-        """The loads with rows in any of the hours. Each load is looked into only once."""
-        unread = {load.name: load for load in loads if load not in self._hours_of_load}
-        if unread:
-            rows = table.scan(list(unread.values()), layout(LOAD_COLUMN, **{self.time: TIME}))
-            held = rows.selectExpr("load", interval_start(self.time, "1 hour")).distinct().collect()
-            self._hours_of_load |= {load: set() for load in unread.values()}
-            for name, hour in held:
-                self._hours_of_load[unread[name]].add(hour)
-        return [load for load in loads if not self._hours_of_load[load].isdisjoint(hours)]
+    salted = stream.selectExpr("*", f"spark_partition_id() % {SALTS} AS _salt")
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))

@@ -1,16 +1,23 @@
 """Load staged files into the alert table as they appear."""
 
+from datetime import datetime
+from functools import cache
+
 from pyspark.sql import DataFrame
 
+from landfall.functions.sql import literal
+from landfall.operators.evaluation import cached, totals
+from landfall.operators.joins import missing_from
 from landfall.plans.alerts import loads
-from landfall.plans.alerts.payloads import fit_to_table
-from landfall.plans.alerts.staging import STAGING_FOLDER, SYNC_SECONDS, staged_alerts
+from landfall.plans.alerts.staging import SYNC_SECONDS
 from landfall.plans.alerts.table import alert_table
-from landfall.sources.datasets import OBJECTS, Inputs
-from landfall.sources.objects import in_folder
+from landfall.sources.datasets import Inputs
+from landfall.sources.objects import LINE_ORIGIN, in_folder
+from landfall.sources.stages import STAGING_FOLDER
+from landfall.sources.tables import Load
 from landfall.sources.workspace import Workspace
-from landfall.streaming.arrivals import FirstArrivals
-from landfall.streaming.runner import recent_runs, run_stream
+from landfall.streaming.ingest import IS_STAGED_BY_INGEST
+from landfall.streaming.runner import recent_runs, run_stream, stream_prefix
 
 JOB = "alert_staging_autoload"
 
@@ -19,16 +26,32 @@ def load_new_files(inputs: Inputs, work: Workspace) -> None:
     """Load each staged file once.
 
     The checkpoint tracks what has been read. Each row also names its file, so a file is not
-    loaded again after a reload has taken it, or when the checkpoint is lost.
+    loaded again after a reload has taken it, or when the checkpoint is lost. Only a batch with
+    files as old as those has to look into the table.
     """
-    arrivals = FirstArrivals([alert_table(work)], ["object_key"], "last_modified")
+    table = alert_table(work)
+
+    def taken_by(others: tuple[Load, ...]) -> DataFrame:
+        return in_folder(table.scan(others, LINE_ORIGIN), STAGING_FOLDER)
+
+    @cache
+    def newest_taken_by(others: tuple[Load, ...]) -> datetime | None:
+        return totals(taken_by(others), time="max(last_modified)")["time"] if others else None
 
-    def write(lines: DataFrame, label: str) -> dict[str, int]:
-        with arrivals.among(fit_to_table(staged_alerts(lines)), label) as checked:
+    def write(checked: DataFrame, label: str) -> dict[str, int]:
+        own = stream_prefix(label)
+        others = tuple(load for load in table.live_loads() if not load.label.startswith(own))
+        newest = newest_taken_by(others)
+        if not newest or checked.where(f"last_modified <= {literal(newest)}").isEmpty():
             return loads.store(checked, work, label)
+        with cached(missing_from(checked, taken_by(others), ["object_key"])) as new:
+            return loads.store(new, work, label)
 
-    files = in_folder(inputs.stream(OBJECTS, work.settings), STAGING_FOLDER)
-    run_stream(inputs.lines(files), work, write, SYNC_SECONDS)
+    files = inputs.staging_stream(work.settings)
+    if inputs.folder.uri == work.folder.uri:
+        files = files.where(f"NOT {IS_STAGED_BY_INGEST}")
+    checked = loads.fitted_alerts(inputs.lines(files))
+    run_stream(checked, work, write, SYNC_SECONDS, [table, loads.error_table(work)])
 
 
 def run_history(work: Workspace, count: int) -> DataFrame:

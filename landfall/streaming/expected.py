@@ -84,3 +84,28 @@ FROM (SELECT *, (epoch_us(ingestion_timestamp) - epoch_us(occurred_at)) / 1e6 AS
       FROM network_alerts)
 GROUP BY ALL
 """
+
+ALERT_PATH_END_TO_END = f"""
+SELECT date_trunc('hour', sent.received_at)::TIMESTAMP AS received_hour, count(*) AS requests,
+       count(*) - count(lambda_request_id) AS rejected, count(lambda_request_id) AS archived,
+       archived AS staged, archived AS loaded, archived AS reloaded,
+       count({_fitted("device_name")}) AS with_device_name,
+       count({_fitted("alert_type")}) AS with_alert_type,
+       count(trigger_sensor_value) AS with_sensor_value,
+       min(occurred_at) AS earliest, max(occurred_at) AS latest
+FROM (SELECT DISTINCT request_id, received_at FROM webhook_requests
+      WHERE source = 'alert_webhook') sent
+LEFT JOIN (SELECT *, request_id AS lambda_request_id FROM {ALERTS}) USING (request_id)
+GROUP BY 1
+"""
+
+RECRUITING_QUEUE_LOAD = f"""
+SELECT {part.integer_at("application", "id")} AS id,
+       {part.text_at("application", "status")} AS status,
+       {part.time_at("application", "applied_at")} AS applied_at,
+       {part.bigint_at("application", "candidate.id")} AS candidate_id, request_id, received_at
+FROM (SELECT *, {part.json_object("body")} -> '$.payload.application' AS application
+      FROM webhook_requests WHERE source = 'recruiting_webhook')
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, request_id DESC) = 1
+"""

@@ -15,8 +15,6 @@ from landfall.plans.webhooks import requests, screening
 from landfall.plans.webhooks.requests import PAYLOAD_JSON, REQUEST_ORIGIN
 from landfall.schemas import (
     ALERT_PAYLOAD,
-    BUCKET_OBJECTS,
-    DATE,
     NETWORK_ALERTS,
     TEXT,
     TEXTS,
@@ -25,12 +23,17 @@ from landfall.schemas import (
     pick,
 )
 from landfall.sources.identity import as_new_rows
+from landfall.sources.stages import STAGED_ALERTS, hourly_staging, raw_archive
 from landfall.sources.tables import LINES, StoredTable
 from landfall.sources.workspace import Workspace
-from landfall.streaming.arrivals import FirstArrivals
-from landfall.streaming.routing import append_all
+from landfall.streaming.arrivals import first_arrivals
+from landfall.streaming.routing import append_all, route_requests
 from landfall.streaming.runner import run_stream
 
+ALERT_JOB = "alert_webhook_ingest"
+# Whether a staged file comes from that job, which loads its rows itself.
+IS_STAGED_BY_INGEST = f"contains(object_key, '.append.{ALERT_JOB}-')"
+
 METADATA = ("timestamp", "source", "lambda_request_id", "environment")
 WEBHOOKS = pick(NETWORK_ALERTS, "id", "ingestion_timestamp", *METADATA, "payload_json")
 WEBHOOK_NOTES = layout(REQUEST_ORIGIN, raw_key=TEXT, label=TEXT)
@@ -41,11 +44,6 @@ ALERT_ORIGIN = layout(layout(dedup_key=TEXT), REQUEST_ORIGIN)
 _MAY_BE_UNFAMILIAR = "isnull(concat(organization_id, network_id, device_serial, alert_type))"
 
 
-def raw_archive(work: Workspace) -> StoredTable:
-    """Bodies by key, many to a file: a file per request would swamp the object store."""
-    return work.table(f"raw_archive/{work.job}", BUCKET_OBJECTS, sort_by=["object_key"])
-
-
 def rejected_requests(work: Workspace) -> StoredTable:
     return work.table(f"rejected_requests/{work.job}", WEBHOOK_REQUESTS)
 
@@ -54,9 +52,8 @@ def shape_reports(work: Workspace) -> StoredTable:
     return work.table(f"shape_reports/{work.job}", SHAPE_REPORTS)
 
 
-def hourly_staging(work: Workspace) -> StoredTable:
-    schema = layout(LINES, date=DATE, hour=TEXT)
-    return work.table("staged_alerts", schema, partition_by=["date", "hour"], file_format="text")
+def recruiting_queue(work: Workspace) -> StoredTable:
+    return work.table("recruiting_queue", layout(REQUEST_ORIGIN, action=TEXT, message=TEXT))
 
 
 def webhook_table(work: Workspace) -> StoredTable:
@@ -78,22 +75,23 @@ def _rejects(parsed: DataFrame) -> DataFrame:
 def _try_to_archive(accepted: DataFrame, work: Workspace, label: str) -> Sql:
     """Archive the bodies and give each one's location; null if the archive can't be written."""
     try:
-        load = raw_archive(work).append(requests.raw_objects(accepted), label)
+        load = raw_archive(work.folder, work.job).append(requests.raw_objects(accepted), label)
     except Exception as error:
         work.report("archive_failed", logging.ERROR, label=label, error=str(error))
         return "string(NULL)"
     return f"concat({literal(load.path)}, '#', {requests.raw_key()})"
 
 
-def ingest_alerts(stream: DataFrame, work: Workspace) -> None:
-    """Archive, stage and load alert requests.
+def ingest_alerts(stream: DataFrame, work: Workspace, into_table: bool = True) -> None:
+    """Archive and stage alert requests, and load them unless that is left to the staging load.
 
     The table keeps each payload too, so the load goes on without the archive. It does not go
     on without staging, from which the table can be rebuilt.
     """
-    table, rejects, staging = alert_table(work), rejected_requests(work), hourly_staging(work)
-    unknown_shapes = shape_reports(work)
-    arrivals = FirstArrivals([table, rejects], ["request_id"], "received_at")
+    table, rejects = alert_table(work), rejected_requests(work)
+    staging, unknown_shapes = hourly_staging(work.folder), shape_reports(work)
+    # A load may start on the staged files before the first request has come.
+    work.folder.make_folder(STAGED_ALERTS)
 
     def load(accepted: DataFrame, label: str) -> None:
         alerts = with_columns(
@@ -105,18 +103,19 @@ def ingest_alerts(stream: DataFrame, work: Workspace) -> None:
         hour = "lpad(hour(received_at), 2, '0')"
         lines = alerts.select(*named(value=staged_line(), date="date(received_at)", hour=hour))
         staging.append(lines, label)
-        rows = alerts.selectExpr(*STAGED.names, "payload_json", *REQUEST_ORIGIN.names)
-        table.append(as_new_rows(fit_to_table(rows), table), label)
+        if into_table:
+            rows = alerts.selectExpr(*STAGED.names, "payload_json", "request_id")
+            table.append(as_new_rows(fit_to_table(rows), table), label)
 
-    def write(batch: DataFrame, label: str) -> None:
-        parsed = requests.parse_bodies(arrivals.distinct(batch), payload_fields())
-        with arrivals.among(parsed.selectExpr("* EXCEPT (payload)", "payload.*"), label) as flat:
-            accepted = flat.where("is_accepted")
-            suspects = accepted.where(_MAY_BE_UNFAMILIAR).selectExpr(*WEBHOOK_REQUESTS.names)
-            aside = {rejects: _rejects(flat), unknown_shapes: screening.unfamiliar(suspects)}
-            together(work.spark, partial(load, accepted, label), partial(append_all, aside, label))
+    def write(flat: DataFrame, label: str) -> None:
+        accepted = flat.where("is_accepted")
+        suspects = accepted.where(_MAY_BE_UNFAMILIAR).selectExpr(*WEBHOOK_REQUESTS.names)
+        aside = {rejects: _rejects(flat), unknown_shapes: screening.unfamiliar(suspects)}
+        together(work.spark, partial(load, accepted, label), partial(append_all, aside, label))
 
-    run_stream(stream, work, write)
+    parsed = requests.parse_bodies(first_arrivals(stream, ["request_id"]), payload_fields())
+    flat = parsed.selectExpr("* EXCEPT (payload)", "payload.*")
+    run_stream(flat, work, write, merged=[table, rejects, unknown_shapes])
 
 
 def ingest_webhooks(stream: DataFrame, work: Workspace, hook: Step = unchanged) -> None:
@@ -126,9 +125,7 @@ def ingest_webhooks(stream: DataFrame, work: Workspace, hook: Step = unchanged)
     drop rows or change values, and what it returns is loaded and forwarded.
     """
     table, rejects = webhook_table(work), rejected_requests(work)
-    archive, forwarded = raw_archive(work), forwarded_envelopes(work)
-    # The archive also holds the requests that the hook drops, so it is the stream's memory.
-    arrivals = FirstArrivals([archive, rejects], ["request_id"], "received_at")
+    archive, forwarded = raw_archive(work.folder, work.job), forwarded_envelopes(work)
     envelope = json_object({name: name for name in METADATA}, payload="payload_json")
     described = named(
         **requests.metadata(work.settings.environment),
@@ -137,31 +134,43 @@ def ingest_webhooks(stream: DataFrame, work: Workspace, hook: Step = unchanged)
         label=requests.EVENT_LABEL,
     )
 
-    def write(batch: DataFrame, label: str) -> None:
-        parsed = requests.parse_bodies(arrivals.distinct(batch), requests.LABEL_FIELDS)
-        with arrivals.among(parsed, label) as new:
-            accepted = new.where("is_accepted")
-            processed = accepted.select(*described, *REQUEST_ORIGIN.names).transform(hook)
-            outputs = {
-                archive: requests.raw_objects(accepted),
-                table: as_new_rows(processed, table),
-                forwarded: processed.selectExpr(f"{envelope} AS value"),
-                rejects: _rejects(new),
-            }
-            append_all(outputs, label)
-
-    run_stream(stream, work, write)
+    def write(new: DataFrame, label: str) -> None:
+        accepted = new.where("is_accepted")
+        processed = accepted.select(*described, *REQUEST_ORIGIN.names).transform(hook)
+        outputs = {
+            archive: requests.raw_objects(accepted),
+            table: as_new_rows(processed, table),
+            forwarded: processed.selectExpr(f"{envelope} AS value"),
+            rejects: _rejects(new),
+        }
+        append_all(outputs, label)
+
+    parsed = requests.parse_bodies(first_arrivals(stream, ["request_id"]), requests.LABEL_FIELDS)
+    run_stream(parsed, work, write, merged=[archive, table, rejects])
+
+
+def queue_recruiting_events(stream: DataFrame, work: Workspace) -> None:
+    """Queue each request in its envelope, and keep the unreadable ones aside."""
+    messages = requests.parse_bodies(stream, requests.LABEL_FIELDS).selectExpr(
+        *REQUEST_ORIGIN.names,
+        "source",
+        "is_accepted",
+        "payload.action",
+        f"IF(is_accepted, {requests.envelope(work.settings.environment)}, NULL) AS message",
+        "IF(is_accepted, NULL, body) AS body",
+    )
+    routes = {recruiting_queue(work): "is_accepted", rejected_requests(work): "NOT is_accepted"}
+    route_requests(messages, work, routes)
 
 
 def keep_unique_alerts(stream: DataFrame, work: Workspace) -> None:
-    """Store each alert once, flattened. A retry may come days later, so all keys are compared."""
+    """Store each alert once, flattened, although a retry may come days later."""
     table = unique_alerts(work)
-    arrivals = FirstArrivals([table], ["dedup_key"])
 
-    def write(batch: DataFrame, label: str) -> None:
-        alerts = screening.alert_payloads(arrivals.distinct(batch), payload_fields())
+    def write(new: DataFrame, label: str) -> None:
+        alerts = screening.alert_payloads(new, payload_fields())
         flat = alerts.selectExpr(*ALERT_ORIGIN.names, "payload.*", "body AS payload_json")
-        with arrivals.among(flat, label, reused=False) as new:
-            table.append(new, label)
+        table.append(flat, label)
 
-    run_stream(screening.keyed_alerts(stream), work, write)
+    firsts = first_arrivals(screening.keyed_alerts(stream), ["dedup_key"])
+    run_stream(firsts, work, write, merged=[table])

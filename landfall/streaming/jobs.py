@@ -4,19 +4,24 @@ Each one drains its input and returns what it has stored. With ``Settings.contin
 running instead; with the same ``Settings.work_dir`` it resumes where it stopped.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.evaluation import Step, unchanged
+from landfall.functions.times import parse_iso_time
+from landfall.operators.evaluation import Step, together, unchanged
+from landfall.plans.alerts import loads
+from landfall.plans.alerts.reconcile import stage_counts
 from landfall.plans.alerts.reports import WARM_FAHRENHEIT
-from landfall.plans.alerts.table import SHOWN_PAYLOAD_COLUMNS, alert_table
+from landfall.plans.alerts.table import ORIGIN, SHOWN_PAYLOAD_COLUMNS, alert_table
 from landfall.plans.delivery.records import LAKE_ROWS
 from landfall.plans.delivery.sinks import RECORD_ORIGIN, lake_table, transformed_records
 from landfall.plans.webhooks import requests, screening
-from landfall.plans.webhooks.requests import ALERT_SOURCE, RECRUITING_SOURCE, REQUEST_ORIGIN
-from landfall.schemas import ALERT_METADATA, TEXT, layout
+from landfall.plans.webhooks.requests import ALERT_SOURCE, RECRUITING_SOURCE
+from landfall.schemas import ALERT_METADATA
 from landfall.settings import DEFAULTS, Settings
-from landfall.sources.datasets import Inputs
-from landfall.sources.objects import LINE_ORIGIN
+from landfall.sources.datasets import Inputs, stream_of
+from landfall.sources.stages import STAGING_FOLDER, raw_archive
 from landfall.sources.workspace import Workspace
 from landfall.streaming import autoload, ingest, lake, upserts
 from landfall.streaming.routing import route_requests
@@ -38,14 +43,42 @@ def alert_webhook_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the main path of an alert: archive the request, stage it, and add it to the table."""
-    work = Workspace(spark, "alert_webhook_ingest", settings)
+    work = Workspace(spark, ingest.ALERT_JOB, settings)
     received = requests.from_source(_stream(work, data_dir, REQUESTS), ALERT_SOURCE)
     ingest.ingest_alerts(received, work)
-    about_request = ["lambda_request_id", "received_at", "source", "environment"]
-    loaded = work.own_rows(alert_table(work), REQUEST_ORIGIN)
+    # After a reload the table has these alerts from their staged files.
+    is_own = f"request_id IS NOT NULL OR {ingest.IS_STAGED_BY_INGEST}"
+    loaded = alert_table(work).read(extra=ORIGIN).where(is_own)
+    received_at = f"{parse_iso_time('timestamp')} AS received_at"
+    about_request = ["lambda_request_id", received_at, "source", "environment"]
     return loaded.selectExpr(*about_request, *SHOWN_PAYLOAD_COLUMNS, "payload_json")
 
 
+def alert_path_end_to_end(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Prove the alert path: stage the requests, load those files, reload, and reconcile by hour.
+
+    The table is filled from the staged files alone. The job always drains its input and stops.
+    """
+    work = Workspace(spark, "alert_path_end_to_end", replace(settings, continuous=False))
+    received = requests.from_source(_stream(work, data_dir, REQUESTS), ALERT_SOURCE)
+    ingest.ingest_alerts(received, work, into_table=False)
+
+    staged, table = Inputs(spark, work.folder.path), alert_table(work)
+    autoload.load_new_files(staged, work.step("alert_path_load"))
+    loaded, lines = table.read(), staged.lines(staged.objects(STAGING_FOLDER))
+    loads.load(loads.fitted_alerts(lines), work, replace=True)
+    return stage_counts(
+        requests=requests.from_source(Inputs(spark, data_dir).table(REQUESTS), ALERT_SOURCE),
+        rejected=ingest.rejected_requests(work).read(),
+        archived=raw_archive(work.folder, work.job).read(),
+        staged_lines=lines,
+        loaded=loaded,
+        reloaded=table.read(),
+    )
+
+
 def generic_webhook_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, hook: Step = unchanged
 ) -> DataFrame:
@@ -65,24 +98,33 @@ def recruiting_webhook_queue(
 ) -> DataFrame:
     """Put recruiting events on a durable queue; returns each request with its HTTP status."""
     work = Workspace(spark, "recruiting_webhook_queue", settings)
-    received = _requests(work, data_dir, RECRUITING_SOURCE)
-    messages = requests.parse_bodies(received, requests.LABEL_FIELDS).selectExpr(
-        *REQUEST_ORIGIN.names,
-        "source",
-        "is_accepted",
-        "payload.action",
-        f"IF(is_accepted, {requests.envelope(settings.environment)}, NULL) AS message",
-        "IF(is_accepted, NULL, body) AS body",
-    )
-    queue = work.table("recruiting_queue", layout(REQUEST_ORIGIN, action=TEXT, message=TEXT))
-    refused = ingest.rejected_requests(work)
-    routes = {queue: "is_accepted", refused: "NOT is_accepted"}
-    route_requests(messages, work, routes)
+    ingest.queue_recruiting_events(_requests(work, data_dir, RECRUITING_SOURCE), work)
+    queue, refused = ingest.recruiting_queue(work), ingest.rejected_requests(work)
     queued = queue.read().selectExpr("request_id", "200 status_code", "action", "message")
     failed = refused.read().selectExpr("request_id", "500 status_code")
     return queued.unionByName(failed, allowMissingColumns=True)
 
 
+def recruiting_queue_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Queue recruiting events, and keep each application's latest state from that queue."""
+    work = Workspace(spark, "recruiting_queue_load", settings)
+
+    def fill_queue() -> None:
+        received = _requests(work, data_dir, RECRUITING_SOURCE)
+        ingest.queue_recruiting_events(received, work.step("recruiting_webhook_queue"))
+
+    def load_queued() -> DataFrame:
+        queued = stream_of(ingest.recruiting_queue(work), settings)
+        return upserts.keep_applications(queued, work).read()
+
+    if settings.continuous:
+        return together(spark, load_queued, fill_queue)[0]
+    fill_queue()
+    return load_queued()
+
+
 def alert_dedup_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -157,7 +199,7 @@ def alert_staging_autoload(
     """Keep the alert table in step with the staging folder; returns the rows loaded from it."""
     work = Workspace(spark, autoload.JOB, settings)
     autoload.load_new_files(Inputs(spark, data_dir), work)
-    return work.own_rows(alert_table(work), LINE_ORIGIN).selectExpr(
+    return loads.loaded_from(STAGING_FOLDER, work).selectExpr(
         "object_key", "line_no", "id", *ALERT_METADATA.names, *SHOWN_PAYLOAD_COLUMNS, "payload_json"
     )
 
@@ -220,5 +262,6 @@ def delivery_lag_stream(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Maintain a freshness series: how long the alerts of each five minutes took to be loaded."""
-    work = Workspace(spark, "delivery_lag_stream", settings)
+    few_stores = replace(settings, state_partitions=upserts.INTERVAL_STATE_PARTITIONS)
+    work = Workspace(spark, "delivery_lag_stream", few_stores)
     return upserts.keep_load_lag(_stream(work, data_dir, "network_alerts"), work).read()

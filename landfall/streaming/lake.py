@@ -9,14 +9,13 @@ from landfall.functions.documents import OPEN_OBJECT, on_one_line
 from landfall.functions.sql import Sql, let, named, struct
 from landfall.functions.variants import any_text, read_as
 from landfall.operators.evaluation import Step, evaluate_once, together, unchanged, with_row_count
-from landfall.operators.reshape import WIDE_BOOKKEEPING, cells, grow_columns, wide_columns, widen
+from landfall.operators.reshape import cells, grow_columns, wide_columns, wide_layout, widen
 from landfall.plans.delivery import records, sinks
 from landfall.plans.delivery.records import LAKE_ROWS, OK, with_result
 from landfall.plans.delivery.sinks import RECORD_ORIGIN
-from landfall.schemas import layout
 from landfall.sources.tables import LINES, StoredTable
 from landfall.sources.workspace import Workspace
-from landfall.streaming.arrivals import FirstArrivals
+from landfall.streaming.arrivals import first_arrivals
 from landfall.streaming.routing import append_all
 from landfall.streaming.runner import run_stream
 
@@ -28,32 +27,24 @@ def lake_backup(work: Workspace) -> StoredTable:
 
 
 def _deliver(
-    stream: DataFrame,
-    work: Workspace,
-    decode: Step,
-    table: StoredTable,
-    outputs: Mapping[StoredTable, Step],
+    stream: DataFrame, work: Workspace, decode: Step, outputs: Mapping[StoredTable, Step]
 ) -> None:
     """Decode each new record, write the outputs, set failures aside and count the results."""
-    errors = sinks.error_folder(work)
-    arrivals = FirstArrivals([table, errors], ["record_id"], "arrived_at")
-    steps = {**outputs, errors: sinks.failed_records}
+    steps = {**outputs, sinks.error_folder(work): sinks.failed_records}
 
-    def write(batch: DataFrame, label: str) -> dict[str, int]:
-        with arrivals.among(decode(arrivals.distinct(batch)), label) as decoded:
-            rows = {output: step(decoded) for output, step in steps.items()}
-            counts, _ = together(
-                work.spark, lambda: sinks.result_counts(decoded), lambda: append_all(rows, label)
-            )
-            return counts
+    def write(decoded: DataFrame, label: str) -> dict[str, int]:
+        rows = {output: step(decoded) for output, step in steps.items()}
+        counts, _ = together(
+            work.spark, lambda: sinks.result_counts(decoded), lambda: append_all(rows, label)
+        )
+        return counts
 
-    run_stream(stream, work, write, BUFFER_SECONDS)
+    run_stream(decode(first_arrivals(stream, ["record_id"])), work, write, BUFFER_SECONDS, steps)
 
 
 def transform_records(stream: DataFrame, work: Workspace) -> None:
     """Store each record with its result, as a JSON line if it is Ok."""
-    table = sinks.transformed_records(work)
-    _deliver(stream, work, records.to_json_lines, table, {table: unchanged})
+    _deliver(stream, work, records.to_json_lines, {sinks.transformed_records(work): unchanged})
 
 
 def deliver_to_lake(stream: DataFrame, work: Workspace) -> None:
@@ -62,17 +53,16 @@ def deliver_to_lake(stream: DataFrame, work: Workspace) -> None:
     def delivered(*columns: Sql) -> Step:
         return lambda decoded: with_result(decoded, OK).selectExpr(*columns)
 
-    lake = sinks.lake_table(work)
     outputs = {
-        lake: delivered(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
+        sinks.lake_table(work): delivered(*LAKE_ROWS.names, *RECORD_ORIGIN.names),
         lake_backup(work): delivered(f"{on_one_line('data')} AS value"),
     }
-    _deliver(stream, work, lambda new: records.to_lake_rows(records.with_text(new)), lake, outputs)
+    _deliver(stream, work, lambda new: records.to_lake_rows(records.with_text(new)), outputs)
 
 
 def evolving_table(work: Workspace) -> StoredTable:
     """The table of alert fields. Its newest load has every column so far, and gives the schema."""
-    table = work.table("alert_fields", layout(RECORD_ORIGIN, WIDE_BOOKKEEPING))
+    table = work.table("alert_fields", wide_layout(RECORD_ORIGIN))
     if loads := table.loads():
         table.schema = work.spark.read.parquet(loads[-1].path).schema
     return table
@@ -104,16 +94,15 @@ def with_alert_fields(delivered: DataFrame) -> DataFrame:
 def evolve_lake(stream: DataFrame, work: Workspace) -> None:
     """Append records with a column for each alert field. Earlier loads are left as they are."""
     table, errors = evolving_table(work), sinks.error_folder(work)
-    arrivals = FirstArrivals([table, errors], ["record_id"], "arrived_at")
 
-    def write(batch: DataFrame, label: str) -> None:
-        with arrivals.among(with_alert_fields(arrivals.distinct(batch)), label) as marked:
-            rows = with_result(marked, OK).selectExpr(*RECORD_ORIGIN.names, "fields")
-            wide = widen(rows, "fields", grow_columns(rows, "fields", wide_columns(table.schema)))
-            append_all({table: wide, errors: sinks.failed_records(marked)}, label)
-            table.schema = wide.schema
+    def write(marked: DataFrame, label: str) -> None:
+        rows = with_result(marked, OK).selectExpr(*RECORD_ORIGIN.names, "fields")
+        wide = widen(rows, "fields", grow_columns(rows, "fields", wide_columns(table.schema)))
+        append_all({table: wide, errors: sinks.failed_records(marked)}, label)
+        table.schema = wide.schema
 
-    run_stream(stream, work, write, BUFFER_SECONDS)
+    marked = with_alert_fields(first_arrivals(stream, ["record_id"]))
+    run_stream(marked, work, write, BUFFER_SECONDS, [table, errors])
 
 
 def column_usage(wide: DataFrame) -> DataFrame:

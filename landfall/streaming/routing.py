@@ -9,7 +9,7 @@ from landfall.functions.sql import Sql
 from landfall.operators.evaluation import Step, together
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
-from landfall.streaming.arrivals import FirstArrivals
+from landfall.streaming.arrivals import first_arrivals
 from landfall.streaming.runner import USUAL_SECONDS, run_stream
 
 
@@ -29,20 +29,15 @@ def route_requests(
 ) -> None:
     """Append each row's first arrival to the tables whose condition it meets.
 
-    The tables must have the ``key`` columns and ``received_at``. Each of the ``summaries`` gets
-    what its step makes of a batch's new rows.
+    Each of the ``summaries`` gets what its step makes of a batch's new rows.
     """
-    arrivals = FirstArrivals(list(routes), key, "received_at")
     summaries = summaries or {}
-    reused = len(routes) + len(summaries) > 1
-
-    def write(batch: DataFrame, label: str) -> None:
-        with arrivals.among(arrivals.distinct(batch), label, reused) as rows:
-            outputs = {
-                table: rows.where(condition).selectExpr(*table.schema.names)
-                for table, condition in routes.items()
-            }
-            outputs |= {table: step(rows) for table, step in summaries.items()}
-            append_all(outputs, label)
-
-    run_stream(stream, work, write, every_seconds)
+
+    def write(rows: DataFrame, label: str) -> None:
+        outputs = {
+            table: rows.where(condition).selectExpr(*table.schema.names)
+            for table, condition in routes.items()
+        }
+        append_all(outputs | {table: step(rows) for table, step in summaries.items()}, label)
+
+    run_stream(first_arrivals(stream, key), work, write, every_seconds, [*routes, *summaries])

@@ -2,16 +2,18 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import MapType
 
 from landfall.functions.times import seconds_between
-from landfall.operators.evaluation import configured
+from landfall.operators.evaluation import cached, in_session
 from landfall.operators.ranking import top_rows
 from landfall.schemas import BIGINT, INT, TEXT, TIME, layout
 from landfall.settings import utc_clock
+from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 
 # Stores one micro-batch under a label, and may return row counts for the run log.
@@ -29,13 +31,27 @@ RUN_LOG = layout(
     error=TEXT,
 )
 
+_running: set[StreamingQuery] = set()
+
+
+def running_streams() -> list[StreamingQuery]:
+    """The streams under way. Each has its own session, so ``spark.streams`` doesn't list them."""
+    return list(_running)
+
+
+def stream_prefix(label: str) -> str:
+    """How the labels start of all batches that share a checkpoint with the labelled one."""
+    return label.rstrip("0123456789")
+
 
 def _write_with_retries(write: BatchWriter, batch: DataFrame, label: str, work: Workspace) -> None:
     attempts = max(work.settings.write_attempts, 1)
     for attempt in range(1, attempts + 1):
         run = {"label": label, "attempt": attempt, "started_at": utc_clock()}
         try:
-            counts = write(batch, label)
+            # Spark commits a batch's state as it computes the rows, so that happens just once.
+            with cached(batch):
+                counts = write(batch, label)
         except Exception as error:
             run |= {"ended_at": utc_clock(), "status": "failed", "error": str(error)}
             work.report("runs", logging.ERROR, **run)
@@ -52,23 +68,30 @@ def run_stream(
     work: Workspace,
     write: BatchWriter,
     every_seconds: int = USUAL_SECONDS,
-    state_partitions: int | None = None,
+    merged: Iterable[StoredTable] = (),
 ) -> None:
     """Hand each micro-batch to ``write`` until the input is drained or the stream is stopped.
 
     A batch that is tried again, also after a restart, has the same rows and the same label,
     so the loads that it finished before are skipped. In continuous mode a batch starts
-    ``every_seconds``, unless the settings say otherwise. A stream that aggregates names its
-    ``state_partitions``, and hands over the rows that each batch has updated.
+    ``every_seconds``, unless the settings say otherwise. A stream that aggregates hands over
+    the rows that each batch has updated. The small loads of the ``merged`` tables are joined.
     """
 
+    def write_and_merge(batch: DataFrame, label: str) -> Mapping[str, int] | None:
+        counts = write(batch, label)
+        for table in merged:
+            table.merge_small_loads(stream_prefix(label))
+        return counts
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batches count from 0 again under a new checkpoint; the stream's id tells them apart.
         stream_id = work.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        _write_with_retries(write, batch, f"{work.job}-{stream_id[:8]}-{batch_id}", work)
+        label = f"{work.job}-{stream_id[:8]}-{batch_id}"
+        _write_with_retries(write_and_merge, in_session(batch, work.spark), label, work)
 
     writer = (
-        stream.writeStream.outputMode("update" if state_partitions else "append")
+        stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", work.folder.child(f"checkpoints/{work.job}"))
     )
@@ -77,12 +100,12 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{pace} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    options = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with configured(work.spark, options):
-        query = writer.start()
+    query = writer.start()
+    _running.add(query)
     try:
         query.awaitTermination()
     finally:
+        _running.discard(query)
         query.stop()
 
 

@@ -1,86 +1,55 @@
-"""Streams that keep one current row per key. Each batch writes only the rows that it changes."""
+"""Streams that keep one current row per key.
+
+The rows are aggregated in Spark's state store without a watermark, so any of them may be late. A
+batch reads no table, and writes only the rows that it has changed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.sql import literal
-from landfall.operators.evaluation import Step, cached, evaluate, totals
-from landfall.operators.joins import present_in
-from landfall.operators.ranking import first_per_key
+from landfall.operators.ranking import greatest_per_key
 from landfall.plans.alerts.trends import lag_by_interval
-from landfall.plans.attendance.history import STATES, landed_states, newest_states
+from landfall.plans.attendance.history import PRECEDENCE, landed_states
 from landfall.plans.monitoring import metrics
-from landfall.schemas import LOAD_COLUMN
+from landfall.plans.recruiting.events import queued_applications
 from landfall.sources.tables import StoredTable
 from landfall.sources.workspace import Workspace
 from landfall.streaming.runner import run_stream
 
-# A table is rewritten as one load once readers would have to reconcile more than this many.
-MAX_LIVE_LOADS = 64
 # State that grows by 288 rows a day needs few stores, whatever the size of the cluster.
 INTERVAL_STATE_PARTITIONS = 2
 
 
-def _stored_rows(table: StoredTable, new: DataFrame, label: str) -> DataFrame:
-    """The table's row for each key of ``new``, from the files that can hold such a key."""
-    last = table.key[-1]
-    ends = totals(new, low=f"min({last})", high=f"max({last})")
-    if ends["low"] is None:
-        return table.scan([])
-    written = table.scan(table.live_loads(before=label), LOAD_COLUMN)
-    near = written.where(f"{last} >= {literal(ends['low'])} AND {last} <= {literal(ends['high'])}")
-    return first_per_key(present_in(near, new, table.key), table.key, ["load DESC"]).drop("load")
-
-
-def fold_stream(
-    stream: DataFrame, table: StoredTable, work: Workspace, reduce_batch: Step, combine: Step
-) -> None:
-    """Reduce each batch to a row per key, and combine that with the table's row for the key.
+def _keep(name: str, aggregated: DataFrame, key: Sequence[str], work: Workspace) -> StoredTable:
+    table = work.table(name, aggregated.schema, key=key)
 
-    The table is the only state. So a row may be any amount late, and the number of keys is
-    not limited by the executors' memory.
-    """
+    def write(changed: DataFrame, label: str) -> None:
+        table.upsert(changed, label)
 
-    def write(batch: DataFrame, label: str) -> None:
-        if not table.live_loads(before=label):
-            table.upsert(reduce_batch(batch), label)
-            return
-        with cached(reduce_batch(batch)) as new:
-            table.upsert(combine(_stored_rows(table, new, label).unionByName(new)), label)
-        table.compact(MAX_LIVE_LOADS)
-
-    run_stream(stream, work, write)
+    run_stream(aggregated, work, write, merged=[table])
+    return table
 
 
 def keep_current_attendance(landed: DataFrame, work: Workspace) -> StoredTable:
     """Keep the newest version of each record, in whatever order the versions land."""
-    table = work.table("current_attendance", STATES, key=["id"])
-    fold_stream(landed_states(landed), table, work, newest_states, newest_states)
-    return table
+    newest = greatest_per_key(landed_states(landed), ["id"], PRECEDENCE)
+    return _keep("current_attendance", newest, ["id"], work)
+
+
+def keep_applications(queued: DataFrame, work: Workspace) -> StoredTable:
+    """Keep each application as its latest event has it, in whatever order the events come."""
+    latest = greatest_per_key(queued_applications(queued), ["id"], ["received_at", "request_id"])
+    return _keep("recruiting_applications", latest, ["id"], work)
 
 
 def keep_datapoints(samples: DataFrame, work: Workspace) -> StoredTable:
     """Keep a five-minute datapoint for each series; late samples are added to theirs."""
     key = [*metrics.SERIES, "window_start"]
-    table = work.table("metric_datapoints", metrics.datapoints(samples).schema, key=key)
-    fold_stream(samples, table, work, metrics.datapoints, metrics.combine_datapoints)
-    return table
+    return _keep("metric_datapoints", metrics.datapoints(samples), key, work)
 
 
 def keep_load_lag(alerts: DataFrame, work: Workspace) -> StoredTable:
-    """Keep the mean and the longest lag of the alerts loaded in each five minutes.
-
-    The clock bounds the number of intervals, so Spark's state can hold them all and no
-    watermark has to turn late rows away.
-    """
+    """Keep the mean and the longest lag of the alerts loaded in each five minutes."""
     intervals = lag_by_interval(alerts, metrics.DATAPOINT_LENGTH)
-    table = work.table("load_lag", intervals.schema, key=["window_start"])
-
-    def write(updated: DataFrame, label: str) -> None:
-        if any(load.label == label for load in table.loads()):
-            # Spark commits a batch's state only when the batch's rows are consumed.
-            evaluate(updated)
-        table.upsert(updated, label)
-        table.compact(MAX_LIVE_LOADS)
-
-    run_stream(intervals, work, write, state_partitions=INTERVAL_STATE_PARTITIONS)
-    return table
+    return _keep("load_lag", intervals, ["window_start"], work)

@@ -44,7 +44,7 @@ PAYLOADS = [
     alert("4", [trigger(21.111)], occurredAt="2025-12-15T23:30:00-05:00"),
     alert("5", [trigger("n/a", nodeId="node-x", ts="soon")], occurredAt="2025-02-30T00:00:00Z"),
     alert("6", [trigger(30, "Temperature", nodeId=2**63, ts=1e30)]),
-    alert("7", [None, trigger(30)], sharedSecret=None, networkTags=None),
+    alert("7", [None, trigger(30)], sharedSecret=None, networkTags=None, deviceTags="lobby"),
     alert("8", ["text", trigger(30)], sharedSecret=ABSENT, deviceTags=["😀", 'q"\\']),
     alert("9", [{"conditionId": "12", "trigger": None}], sharedSecret=5, organizationId=81),
     alert("10", [{"conditionId": 1.5, "trigger": "off"}], deviceName=" \t", networkName=" pad "),

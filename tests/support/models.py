@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 from landfall.schemas import ALERT_METADATA, ALERT_PAYLOAD, ALERT_TEXT_LENGTHS
@@ -70,6 +71,8 @@ def to_time(value: object) -> datetime | None:
 
 
 def to_bigint(value: object) -> int | None:
+    if re.fullmatch(r"-?[\d.]+[eE][-+]?\d+", to_text(value) or ""):
+        value = f"{Decimal(to_text(value)):f}"
     whole = re.fullmatch(r"(-?\d+)(\.0*)?", to_text(value) or "")
     return int(whole[1]) if whole and -(2**63) <= int(whole[1]) < 2**63 else None
 
@@ -103,7 +106,8 @@ def alert_columns(payload: dict) -> dict:
     for name, convert in SHOWN.items():
         key = re.sub("_(.)", lambda part: part[1].upper(), name.removeprefix("trigger_"))
         if name.endswith("_tags"):
-            columns[name] = "[]" if payload.get(key) is None else compact(payload[key])
+            tags = [] if payload.get(key) is None else payload[key]
+            columns[name] = compact(tags) if isinstance(tags, list) else None
         elif name.startswith("trigger_"):
             columns[name] = convert(dig(first, "trigger", key))
         elif name.startswith(("alert_config", "started")):

@@ -1,10 +1,23 @@
-"""Query plans as text."""
+"""Query plans as text, and the options to make them under."""
 
 import io
 import re
-from contextlib import redirect_stdout
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def explained(rows: DataFrame, mode: str = "formatted") -> str:

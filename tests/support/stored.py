@@ -2,19 +2,20 @@
 
 import gzip
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 
 def live_files(table: Path) -> list[Path]:
-    """The data files of a table's complete loads, from the last full one on."""
-    files = []
+    """The data files of a table's complete loads, without the replaced and the merged ones."""
+    loads = {}
     for mark in sorted(table.glob("load=*/_SUCCESS")):
-        if ".full." in mark.parent.name:
-            files.clear()
-        files += sorted(mark.parent.rglob("part-*"))
-    return files
+        number, kind, merges = re.match(r"load=(\d+)\.([a-z]+)-?(\d*)", mark.parent.name).groups()
+        first = 0 if kind == "full" else int(number) - int(merges or 0)
+        loads = {n: load for n, load in loads.items() if n < first} | {int(number): mark.parent}
+    return [file for load in loads.values() for file in sorted(load.rglob("part-*"))]
 
 
 def _json_lines(file: Path) -> list[dict]:
@@ -48,6 +49,6 @@ def table_sizes(work: Path) -> dict[str, int]:
 
 def reports(work: Path, topic: str) -> list[dict]:
     """What has been reported on a topic, oldest first and without the labels."""
-    files = sorted(work.glob(f"reports/*/{topic}/*.json"), key=lambda file: file.stat().st_mtime_ns)
+    files = sorted(work.glob(f"reports/*/{topic}/**/*.json"), key=lambda it: it.stat().st_mtime_ns)
     lines = [line for file in files for line in _json_lines(file)]
     return [{key: value for key, value in line.items() if key != "label"} for line in lines]

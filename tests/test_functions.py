@@ -143,6 +143,8 @@ def test_conversions_take_no_guesses(check):
     wrong = dict.fromkeys(["", "x", "NaN", "Infinity", "1d", "0x1", "١", None])
     check(conversions.to_double, wrong | {"1": 1.0, "-.5": -0.5, " 2e3 ": 2000.0})
     whole = {"7": 7, "-7.0": -7, "7.5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    whole |= {"1e3": 1000, "1.0E7": 10**7, "1e10": 10**10, "-150e-1": -15, "0e0": 0}
+    whole |= dict.fromkeys(["15e-1", "1e19", "1e-30", "1e999999999"])
     check(conversions.to_bigint, wrong | whole)
     check(conversions.to_boolean, wrong | {"true": True, "false": False, "yes": None, "1": None})
 

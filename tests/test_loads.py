@@ -13,18 +13,18 @@ import pytest
 
 from landfall.plans.alerts import jobs as alerts
 from landfall.plans.archive import jobs as archive
-from landfall.plans.archive.files import why_unreachable
 from landfall.plans.attendance import jobs as attendance
-from landfall.plans.attendance import landing
 from landfall.plans.delivery import jobs as deliveries
 from landfall.plans.monitoring.jobs import maintenance_window_report
 from landfall.plans.recruiting import compare, warehouse
 from landfall.plans.recruiting import jobs as recruiting
+from landfall.sources import stages
 from landfall.sources.catalog import user_schemas
 from tests.support import awkward, models
 from tests.support.expectations import assert_expected_rows
 from tests.support.rows import (
     alert,
+    answer,
     as_lines,
     at,
     delivery,
@@ -32,6 +32,7 @@ from tests.support.rows import (
     page,
     past,
     record,
+    request,
     staged,
     stored_file,
     table_row,
@@ -56,7 +57,7 @@ def test_setting_up_the_warehouse_twice_changes_nothing(spark, given, settings,
     folder = given(network_alerts=awkward.network_alerts())
     first = rows_of(alerts.alert_warehouse_setup(spark, folder, settings))
     assert_same_rows(rows_of(alerts.alert_warehouse_setup(spark, folder, settings)), first)
-    files = sorted((work / "catalog/alerts").glob("part-*"))
+    files = live_files(work / "network_alerts")
     stored = [row for file in files for row in spark.read.parquet(str(file)).collect()]
     times = [(row.ingestion_timestamp, row.occurred_at or datetime.min) for row in stored]
     assert times == sorted(times)
@@ -119,16 +120,14 @@ def test_the_archive_can_also_be_packed_into_a_second_store(spark, given, settin
     assert len(stored_rows(tmp_path / "packed")) == copy.count()
 
 
-def test_the_copy_is_packed_where_only_spark_reaches_the_store(
-    spark, given, settings, data, work, monkeypatch
-):
-    assert why_unreachable("elsewhere://store") and not why_unreachable(work.as_uri())
-    monkeypatch.setattr(archive.files, "why_unreachable", lambda _: "no client")
-    folder = given(bucket_objects=awkward.bucket_objects())
-    copy = rows_of(archive.history_archive_copy(spark, folder, settings))
-    assert_expected_rows("history_archive_copy", copy, data)
-    assert len(stored_rows(work / "store")) == len(copy)
-    assert reports(work, "packed_instead")[0]["reason"] == "no client"
+def test_the_copy_is_never_packed_unasked(spark, given, settings, data, tmp_path):
+    mount = "fs.viewfs.mounttable.remote.link./store"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, (tmp_path / "mounted").as_uri())
+    folder, store = given(bucket_objects=awkward.bucket_objects()), "viewfs://remote/store/copies"
+    with pytest.raises(OSError, match="can't reach the single files of viewfs"):
+        archive.history_archive_copy(spark, folder, settings, destination=store)
+    copy = archive.history_archive_copy(spark, folder, settings, destination=store, packed=True)
+    assert_expected_rows("history_archive_copy", rows_of(copy), data)
 
 
 def test_a_sample_is_accurate_although_one_file_holds_a_third(spark, given, settings, data, work):
@@ -173,7 +172,7 @@ def test_a_record_of_very_many_lines_is_replayed(spark, given, settings, work):
 
 
 def test_landing_sorts_records_into_day_folders(spark, given, settings, work, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_FILE", 2)
+    monkeypatch.setattr(stages, "RECORDS_PER_FILE", 2)
     new = [record(n, "01-05-2026") for n in range(2)] + [record(2, "01-05-2026", checkIn={"at": 1})]
     pages = [
         page(1, 1, [*new, record(3, "12-10-2025"), record(4, "someday")]),
@@ -345,3 +344,29 @@ def test_flattened_events_have_a_column_per_name(spark, given, settings, work):
 def test_a_warehouse_without_a_quiet_hour_is_named(spark, given, settings, work):
     maintenance_window_report(spark, given(service_metrics=awkward.service_metrics()), settings)
     assert reports(work, "no_low_activity_hour") == [{"resource": "busy"}]
+
+
+def test_every_key_of_wide_and_deep_events_gets_a_column(spark, given, settings, work):
+    def nested(depth):
+        return '{"top": 1, "a":' + '{"a":' * depth + "[" * depth + "]" * depth + "}" * (depth + 1)
+
+    wide = dict.fromkeys([*(f"k{n}" for n in range(1005)), "load", "request_id"], "x")
+    bodies = [wide, nested(1100), nested(200_000)]
+    sent = [request(n, body, "recruiting_webhook") for n, body in enumerate(bodies)]
+    cells = recruiting.recruiting_flatten_events(spark, given(webhook_requests=sent), settings)
+    deep = {"top": "1", "_".join("a" * 1101): "[" * 1100 + "]" * 1100}
+    assert {row.column_name: row.value for row in cells.collect()} == wide | deep
+    assert set(wide | deep) < set(stored_rows(work / "recruiting_events")[0])
+    assert stored_values(work / "unreadable_events", "body") == bodies[2:]
+
+
+def test_attendance_is_flattened_to_any_depth_and_keeps_values_as_sent(spark, given, settings, work):
+    odd = """{"id": 1, "date": "12-15-2025", "minutesLate": 1.0, "a": {"b": {"c": {"D": true}}},
+        "meetingTime": {"teacher": {"name": "Ada"}, "teachers": [{"z": 2.50, "a": 1}]}}"""
+    pages = [page(1, 1, f"[7, {odd}]"), page(1, 2, answer([record(2, meetingTime={"x": {"y": 1}})]))]
+    attendance.attendance_land_pages(spark, given(attendance_pages=pages), settings)
+    first, second = stored_rows(work / "landed_records")
+    assert dict(first["extra_fields"]) == {"a_b_c_d": "true", "meetingtime_teacher_name": "Ada"}
+    assert (first["record_no"], first["minuteslate"]) == (2, "1.0")
+    assert first["meetingtime_teachers"] == '[{"z":2.50,"a":1}]'
+    assert second["extra_fields"] == [("meetingtime_x_y", "1")]

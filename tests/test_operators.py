@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from landfall.operators import joins, quality, reshape, sequences
-from landfall.operators.evaluation import cached, configured, together
+from landfall.operators.evaluation import cached, together
 from landfall.operators.ranking import top_rows
 from landfall.schemas import BIGINT, TEXT, layout
-from tests.support.plans import final_plan
+from tests.support.plans import configured, final_plan
 
 SHUFFLE_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -92,24 +92,14 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "TakeOrderedAndProject" in final_plan(top_rows(skewed, ["time DESC"], 2))
 
 
-def test_structs_are_flattened_and_the_later_name_wins(spark):
-    nested = spark.sql("""SELECT 1 AS studentId, 'early' AS meetingTime_roomID,
-        named_struct('roomID', 7, 'teachers', array('a'), 'x.y', named_struct('on', true))
-        AS meetingTime""")
-    assert reshape.flatten_structs(nested, snake_names=True, as_text=True).first().asDict() == {
-        "student_id": "1",
-        "meeting_time_room_id": "7",
-        "meeting_time_teachers": '["a"]',
-        "meeting_time_x.y_on": "true",
-    }
-    assert reshape.flatten_structs(nested).first()["meetingTime_teachers"] == ["a"]
-
-
-def test_keys_beyond_the_column_limit_lose_no_value(spark):
-    maps = {1: {"a": "1", "A": "2", "b": None}, 2: {"a": "3", "b": "4", "c": "5", "id": "6"}, 3: {}}
+def test_every_key_gets_a_column_that_spark_can_tell_from_the_others(spark):
+    awkward = {"A": "2", "b": None, "id": "3", "_id": "4", "": "5", "a~2": "6", "x.`y`": "7"}
+    maps = {1: {"a": "1", **awkward}, 2: {"a": "8", "b": "9"}, 3: {}}
     rows = spark.createDataFrame(maps.items(), "id int, entries map<string, string>")
-    wide = reshape.widen(rows, "entries", reshape.grow_columns(rows, "entries", limit=2))
-    assert reshape.wide_columns(wide.schema) == ["a", "b"]
+    wide = reshape.widen(rows, "entries", reshape.grow_columns(rows, "entries", known=["a"]))
+    names = ["a", "~2", "A~2", "_id~2", "a~2~2", "b", "id", "x.`y`"]
+    assert reshape.wide_columns(wide.schema) == names
+    assert reshape.grow_columns(rows, "entries", names) == names
     expected = {(key, *entry) for key, entries in maps.items() for entry in entries.items()}
     assert set(map(tuple, reshape.cells(wide).collect())) == expected
 
@@ -125,10 +115,10 @@ def test_rows_that_do_not_fit_a_table_are_refused(spark):
         quality.require_values(rows, "id", "name")
 
 
-def test_a_cache_and_its_options_do_not_outlive_an_error(spark):
-    option = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    rows, before = spark.range(3), spark.conf.get(option)
+def test_a_cache_changes_no_option_and_does_not_outlive_an_error(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    rows = spark.range(3)
     with pytest.raises(ZeroDivisionError), cached(rows):
+        assert rows.storageLevel.useMemory
         together(spark, rows.count, lambda: 1 / 0)
-    assert not rows.is_cached
-    assert spark.conf.get(option) == before
+    assert not rows.storageLevel.useMemory

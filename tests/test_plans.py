@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from landfall.operators.evaluation import configured
 from landfall.registry import all_jobs
-from tests.support.plans import executed_scans, explained, final_plan
+from tests.support.plans import configured, executed_scans, explained, final_plan
 
 JOBS = all_jobs()
 

@@ -7,7 +7,7 @@ import pytest
 
 from landfall.plans.alerts.jobs import alert_history_load, alert_type_summary
 from landfall.schemas import BIGINT, TEXT, TIME, layout
-from landfall.sources import catalog
+from landfall.sources import catalog, tables
 from landfall.sources.datasets import Inputs
 from landfall.sources.identity import as_new_rows
 from landfall.sources.tables import StoredTable
@@ -74,6 +74,33 @@ def test_new_ids_never_repeat_stored_ones(spark, work):
     for label, count in enumerate((300, 0, 300)):
         table.append(as_new_rows(spark.range(count, numPartitions=3).drop("id"), table), str(label))
     assert table.read().select("id").distinct().count() == 601
+    assert table.read().selectExpr("max(id)").first()[0] == 605
+
+
+def test_a_table_that_was_added_to_first_is_not_silently_left_unfilled(spark, table):
+    table.append(names(spark, (0, 1), "a"), "first")
+    with pytest.raises(ValueError, match="first rows"):
+        table.create_from(names(spark, (1, 2), "b"))
+
+
+def test_small_loads_are_merged_without_touching_older_ones(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
+    base = table.append(names(spark, (0, 6), "a"), "base")
+    for batch, name in enumerate("bcdef"):
+        table.upsert(names(spark, (batch, batch + 2), name), f"stream-{batch}")
+        table.merge_small_loads("stream-")
+    assert content(table.read()) == "bcdeff" and content(table.read(before="stream-2")) == "bccaaa"
+    oldest, merged, newest = StoredTable(spark, table.folder.path, NAMES).live_loads()
+    assert oldest == base and [table.scan([load]).count() for load in (merged, newest)] == [5, 2]
+
+
+def test_a_writer_lists_its_folder_only_after_another_has_written(spark, table, monkeypatch):
+    table.append(names(spark, (0, 1), "a"), "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(table.folder, "matching", pytest.fail)
+        table.append(names(spark, (1, 2), "b"), "second")
+    StoredTable(spark, table.folder.path, NAMES).append(names(spark, (2, 3), "c"), "other")
+    assert content(table.read()) == "abc"
 
 
 def test_the_catalog_shows_complete_loads_only(spark, settings):
@@ -85,23 +112,23 @@ def test_the_catalog_shows_complete_loads_only(spark, settings):
     spark.range(1).write.parquet(str(unfinished))
     assert catalog.publish(table, name) == 1
     table.append(names(spark, (2, 3), "b"), "second")
-    assert catalog.publish(table, name) == 2
+    assert [catalog.publish(table, name), catalog.publish(table, name)] == [1, 0]
     assert content(spark.table(name).select("id", "name")) == "aab"
 
 
-def test_a_long_warning_says_how_many_rows_it_leaves_out(spark, settings, work):
-    Workspace(spark, "test", settings).warn_of_rows("many", spark.range(103))
-    assert reports(work, "many")[-2:] == [{"id": 99}, {"more": 3}]
+def test_every_row_of_a_long_warning_is_stored(spark, settings, work, caplog):
+    Workspace(spark, "test", settings).warn_of_rows("many", spark.range(130))
+    assert sorted(case["id"] for case in reports(work, "many")) == list(range(130))
+    assert "130 cases in" in caplog.text
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_the_shared_folder_comes_from_the_configuration():
     def session(folder):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
+        options = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+        return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(getCheckpointDir=str))
 
     assert shared_folder(session("hdfs:///shared")) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session(None))
+    assert shared_folder(session(None)) == "hdfs:///warehouse"
 
 
 def test_real_files_can_be_loaded_and_reports_read_the_work_folder(spark, data, work, settings):

@@ -15,26 +15,29 @@ from pyspark.errors import StreamingQueryException
 from landfall.plans.alerts.jobs import alert_table_reload
 from landfall.plans.alerts.staging import STAGED
 from landfall.schemas import NETWORK_ALERTS
+from landfall.sources import tables
 from landfall.sources.workspace import Workspace
-from landfall.streaming import jobs, lake, upserts
+from landfall.streaming import jobs, lake
+from landfall.streaming.runner import running_streams
 from tests.support.rows import (
     alert,
     as_lines,
     at,
     delivery,
     envelope,
+    landed,
     request,
     sample,
     staged,
     stored_file,
 )
 from tests.support.stored import live_files, reports, stored_rows, stored_values
-from tests.support.tables import add_file, write_tables
+from tests.support.tables import add_file
 
 REQUESTS = [request(1, alert()), request(2, {"hello": 1}, day=16), request(3, "{cut")]
 
 
-def test_an_alert_is_archived_staged_and_loaded(spark, data, work, settings, tmp_path):
+def test_an_alert_is_archived_staged_and_loaded(spark, data, work, settings):
     add_file(data, "webhook_requests", REQUESTS)
     jobs.alert_webhook_ingest(spark, str(data), settings)
 
@@ -53,9 +56,7 @@ def test_an_alert_is_archived_staged_and_loaded(spark, data, work, settings, tmp
         ("date=2025-12-15", "hour=12"),
         ("date=2025-12-16", "hour=12"),
     ]
-    objects = [stored_file(f"copy-job/{n}", file.read_bytes()) for n, file in enumerate(files)]
-    source = write_tables(tmp_path / "staged", {"bucket_objects": objects})
-    alert_table_reload(spark, str(source), settings)
+    alert_table_reload(spark, str(work), settings)
     rebuilt = stored_rows(work / "network_alerts")
     assert {tuple(row[name] for name in STAGED.names) for row in rebuilt} == {
         tuple(row[name] for name in STAGED.names) for row in alerts
@@ -144,8 +145,7 @@ def test_a_file_is_read_however_old_it_is_when_it_appears(spark, data, settings)
     seen = set(data.rglob("*"))
     add_file(data, "webhook_requests", [request(2, "[]")])
     (late,) = set(data.rglob("*")) - seen
-    month_ago = time.time() - 30 * 86400
-    os.utime(late, (month_ago, month_ago))
+    os.utime(late, (0, 0))
     assert jobs.unknown_schema_stream(spark, str(data), settings).count() == 2
 
 
@@ -161,19 +161,19 @@ def test_the_lake_has_a_gzip_backup_and_an_error_folder(spark, data, work, setti
 
 def test_new_fields_add_columns_and_leave_old_files_alone(spark, data, work, settings):
     files = []
-    for number, details in enumerate([{"Speed": 1}, {"colour": "red"}]):
+    for number, details in enumerate([{"Speed": 1}, {"load": "red", "record_id": "own"}]):
         sent = as_lines(envelope(alert(alertData=details)))
         add_file(data, "delivery_records", [delivery(number, sent)])
         jobs.lake_schema_evolution(spark, str(data), settings)
         files.append(set(live_files(work / "alert_fields")))
     assert files[0] < files[1]
     table = lake.evolving_table(Workspace(spark, "test", settings)).read()
-    rows = table.select("record_id", "speed", "colour").orderBy("record_id").collect()
-    assert list(map(tuple, rows)) == [("d0", "1", None), ("d1", None, "red")]
+    rows = table.select("_record_id", "speed", "load", "record_id").orderBy("_record_id").collect()
+    assert list(map(tuple, rows)) == [("d0", "1", None, None), ("d1", None, "red", "own")]
 
 
 def test_late_samples_still_count_after_a_compaction(spark, data, work, settings, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_LIVE_LOADS", 1)
+    monkeypatch.setattr(tables, "LOADS_PER_MERGE", 2)
     for value in (1.0, None, 2.0, 6.0):
         add_file(data, "service_metrics", [sample("function", "Errors", at(1), value)])
     points = jobs.metric_windows_stream(spark, str(data), replace(settings, max_batch_bytes=1))
@@ -197,5 +197,26 @@ def test_a_continuous_stream_picks_up_new_files(spark, data, work, settings):
             add_file(data, "webhook_requests", [request(2, alert(alertLevel="critical"))])
             wait_for(["r1", "r2"])
         finally:
-            for stream in spark.streams.active:
+            for stream in running_streams():
                 stream.stop()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (jobs.alert_dedup_stream, "webhook_requests", lambda n: request(n, alert(str(n)))),
+        (jobs.attendance_upsert_stream, "attendance_landing", landed),
+    ],
+)
+def test_a_batch_reads_no_stored_row_and_changes_no_option(
+    spark, data, settings, monkeypatch, job, table, row
+):
+    def scan_afterwards(*given, scan=tables.StoredTable.scan):
+        assert not running_streams()
+        return scan(*given)
+
+    monkeypatch.setattr(tables.StoredTable, "scan", scan_afterwards)
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    for batch in range(4):
+        add_file(data, table, [row(0), row(batch)])
+    assert job(spark, str(data), replace(settings, max_batch_bytes=1)).count() == 4
