@@ -29,16 +29,16 @@ class Vocabulary:
     byte_ids: np.ndarray
     merges: np.ndarray
     specials: dict[str, int]
-    piece_pattern: regex.Pattern
+    piece_pattern: str
 
     def pieces(self, text: bytes) -> list[str]:
         """Cut a text into pieces that no token crosses. A special string is a piece of its own."""
         decoded = text.decode(errors="replace")
         present = sorted((name for name in self.specials if name in decoded), key=len, reverse=True)
         separator = f"({'|'.join(map(regex.escape, present))})"
-        pieces = []
+        pieces, pattern = [], regex.compile(self.piece_pattern)
         for place, part in enumerate(regex.split(separator, decoded) if present else [decoded]):
-            pieces += [part] if place % 2 else self.piece_pattern.findall(part, concurrent=False)
+            pieces += [part] if place % 2 else pattern.findall(part, concurrent=False)
         return pieces
 
 
@@ -54,14 +54,12 @@ def _too_new() -> str:
     return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) or r"\p{Cn}"
 
 
-def _piece_pattern() -> regex.Pattern:
+def _piece_pattern() -> str:
     """The pieces of byte-level BPE: contractions, letters, digits, other signs and white space."""
     new = _too_new()
     letter, digit = rf"[A-Za-z[\p{{L}}--[{new}]]]", rf"[\p{{N}}--[{new}]]"
     sign = rf"[[^\s\p{{L}}\p{{N}}]{new}]"
-    return regex.compile(
-        rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{sign}+|\s+(?!\S)|\s+", regex.VERSION1
-    )
+    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{sign}+|\s+(?!\S)|\s+"
 
 
 def _byte_alphabet() -> str:
