@@ -1,6 +1,7 @@
 """Run NumPy code over a DataFrame in chunks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, quoted
+from landfall.llm.arrays import offsets_of
+from landfall.operators.evaluation import in_session
+from landfall.session import session_with
 
 # The arrays that describe a chunk of text take some fifty times its size.
-CHUNK_SIZE = 2 * 1024**2
+CHUNK_SIZE = 1024**2
 _LEAST_ROW_SIZE = 512
-_SLICES_OF_SUM = 16
+_NUMBERS_PER_SLICE = 2**13
+# Spark's own batches hold thousands of rows, which is too many where rows are whole documents.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
@@ -29,11 +38,16 @@ def utf8(column: str) -> Column:
     return F.expr(f"binary({text_or_empty(column)})")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which reads and hands to Python a few at a time."""
+    return in_session(rows, session_with(rows.sparkSession, _SMALL_BATCHES))
+
+
 def chunks(values: pa.Array, limit: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes or list items. No value is cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = np.maximum(measure(values).fill_null(0).to_numpy(), _LEAST_ROW_SIZE)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
     for start, length in zip(starts, np.diff(starts, append=len(values)), strict=True):
         yield values.slice(start, length)
 
@@ -114,6 +128,7 @@ def summed(
 
     Executors add them up slice by slice, so one array arrives however many partitions there are.
     """
+    count = prod(shape) // _NUMBERS_PER_SLICE + 1
 
     def packed(slices: dict[int, np.ndarray]) -> Iterator[Columns]:
         for place, values in slices.items():
@@ -129,13 +144,13 @@ def summed(
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part = np.zeros(shape, dtype)
         add(part, batches)
-        return packed(dict(enumerate(np.array_split(part.ravel(), _SLICES_OF_SUM))))
+        return packed(dict(enumerate(np.array_split(part.ravel(), count))))
 
     schema = "place int, size bigint, data binary"
     parts = map_batches(rows, schema, of_partition).repartition("place")
     sums = map_batches(parts, schema, lambda batches: packed(unpacked(batches)))
     total = np.zeros(shape, dtype)
-    slices = np.array_split(total.ravel(), _SLICES_OF_SUM)
-    for place, values in unpacked(sums.toArrow().to_batches()).items():
+    slices = np.array_split(total.ravel(), count)
+    for place, values in unpacked(in_small_batches(sums).toArrow().to_batches()).items():
         slices[place] += values
     return total

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.llm.batches import in_small_batches
 from landfall.sources.workspace import shared_folder
 
 
@@ -34,5 +35,5 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and continue from the files, without their lineage."""
         path = f"{self._path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        in_small_batches(rows).write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
