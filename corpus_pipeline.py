@@ -7,6 +7,7 @@ count whole however long they are, and a null in a column that a stage doesn't n
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.llm.batches import in_small_batches
 from landfall.llm.bpe import round_trip
 from landfall.llm.decontamination import drop_contaminated
 from landfall.llm.jaccard import drop_near_copies
@@ -22,7 +23,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A row whose ``lang`` is null teaches nothing, but is judged like any other. Repeats stay.
     """
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(in_small_batches(docs), learn_languages(docs))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A tie stays, as does every other text if no document has a label. Repeats stay.
     """
-    return keep_good(docs, learn_quality(docs, corpus_table(spark, sf_dir, "labels")))
+    model = learn_quality(docs, corpus_table(spark, sf_dir, "labels"))
+    return keep_good(in_small_batches(docs), model)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens. Repeats stay, and other columns are left behind.
     """
-    return round_trip(docs.select("doc_id", "text"), load_vocabulary()).selectExpr(
+    return round_trip(in_small_batches(docs), load_vocabulary()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",
