@@ -6,12 +6,14 @@ often toxic texts than others hold each hash. A training text sees only the evid
 folds, so the network learns how far that can be trusted in new texts.
 
 Raw text comes without a language tag, so languages are found by clustering word beginnings. The
-threshold of each is calibrated on folds that the network wasn't trained on.
+network learns from a bounded sample; the threshold of each language is then calibrated on all
+labelled texts that it hasn't learned from.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.sql import named, quoted
 from landfall.llm.arrays import distinct, owners, sigmoid
-from landfall.llm.batches import utf8, with_computed
+from landfall.llm.batches import Columns, in_small_batches, utf8, with_computed
 from landfall.llm.convnet import ConvNet, Texts
 from landfall.llm.labels import one_label_each
 from landfall.llm.words import split_words
@@ -42,7 +44,8 @@ _CLUSTERS = 24
 _CLUSTERING_ROUNDS = 10
 # Clusters whose centres have this cosine are one language.
 _SAME_LANGUAGE = 0.8
-_THRESHOLD_SHIFTS = np.linspace(-8, 8, 321)
+# Logits are counted at these values, of which one becomes each threshold.
+LOGITS = np.linspace(-16, 16, 321)
 _TEXTS_AT_ONCE = 256
 
 
@@ -70,21 +73,52 @@ def _nearest(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (profiles @ centres.T).argmax(axis=1)
 
 
+def _rounded(logits: np.ndarray) -> np.ndarray:
+    """The place of the nearest value in ``LOGITS``."""
+    return np.searchsorted((LOGITS[1:] + LOGITS[:-1]) / 2, logits)
+
+
+def calibrated_threshold(tally: np.ndarray, prior: float) -> float:
+    """The threshold of least logistic loss, given the clean and the toxic texts at each logit.
+
+    The fewer the texts, the closer it stays to ``prior``.
+    """
+    (clean, toxic), above = tally, LOGITS - LOGITS[:, None]
+    loss = np.logaddexp(0, above) @ clean + np.logaddexp(0, -above) @ toxic
+    return LOGITS[np.argmin(loss + (LOGITS - prior) ** 2)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``evidence`` of each slot, the network, and each language's centre and threshold."""
+    """What has been learned.
+
+    Attributes:
+        evidence: How strongly each slot speaks for a toxic text.
+        languages: The centre of each language's profiles.
+        tallies: By language and label, how many unseen texts had each of the ``LOGITS``.
+    """
 
     evidence: np.ndarray
     network: ConvNet
     languages: np.ndarray
-    thresholds: np.ndarray
+    tallies: np.ndarray
 
-    def score(self, texts: Sequence[bytes]) -> np.ndarray:
+    @cached_property
+    def thresholds(self) -> np.ndarray:
+        overall = calibrated_threshold(self.tallies.sum(axis=0), 0.0)
+        return np.array([calibrated_threshold(tally, overall) for tally in self.tallies])
+
+    def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The language and the logit of each text; minus infinity if it has no word."""
         hashed = _hashed(texts)
         hashed.evidence[:] = self.evidence[hashed.slots]
-        threshold = self.thresholds[_nearest(_profiles(hashed), self.languages)]
-        odds = self.network.logits(hashed) - threshold + np.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
-        return (sigmoid(odds) * (np.diff(hashed.offsets) > 0)).round(9)
+        logits = np.where(np.diff(hashed.offsets) > 0, self.network.logits(hashed), -np.inf)
+        return _nearest(_profiles(hashed), self.languages), logits
+
+    def score(self, texts: Sequence[bytes]) -> np.ndarray:
+        language, logits = self.judge(texts)
+        at_threshold = np.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
+        return sigmoid(logits - self.thresholds[language] + at_threshold).round(9)
 
 
 def _fill_in_evidence(folds: list[Texts], labels: list[np.ndarray]) -> np.ndarray:
@@ -119,13 +153,6 @@ def _find_languages(profiles: np.ndarray) -> np.ndarray:
     return centres
 
 
-def calibrated_threshold(logits: np.ndarray, labels: np.ndarray, prior: float) -> float:
-    """The threshold of least logistic loss. The fewer the texts, the closer it is to ``prior``."""
-    margins = (logits - prior - _THRESHOLD_SHIFTS[:, None]) * (2 * labels - 1)
-    loss = np.logaddexp(0, -margins).sum(axis=1) + _THRESHOLD_SHIFTS**2 / 4
-    return prior + _THRESHOLD_SHIFTS[loss.argmin()]
-
-
 def fit_toxicity(
     texts: Sequence[bytes], labels: Sequence[int], steps: int = 300, seed: int = 0
 ) -> ToxicityModel:
@@ -136,7 +163,9 @@ def fit_toxicity(
     folds = [_hashed([texts[place] for place in fold]) for fold in members]
     evidence = _fill_in_evidence(folds, [labels[fold] for fold in members])
     if not texts:
-        return ToxicityModel(evidence, network, np.zeros((1, _PROFILE_SIZE)), np.array([np.inf]))
+        network.intercept[:] = -np.inf
+        no_tallies = np.zeros((1, 2, len(LOGITS)))
+        return ToxicityModel(evidence, network, np.zeros((1, _PROFILE_SIZE)), no_tallies)
 
     profiles = np.concatenate(list(map(_profiles, folds)))
     languages = _find_languages(profiles)
@@ -147,20 +176,17 @@ def fit_toxicity(
     unseen = np.concatenate(members[-_CALIBRATION_FOLDS:])
     batches = np.array_split(unseen, len(unseen) // _TEXTS_AT_ONCE + 1)
     logits = np.concatenate([network.logits(hashed.take(batch)) for batch in batches])
-    labels, language = labels[unseen], _nearest(profiles[unseen], languages)
-    overall = calibrated_threshold(logits, labels, 0.0)
-    thresholds = [
-        calibrated_threshold(logits[language == number], labels[language == number], overall)
-        for number in range(len(languages))
-    ]
-    return ToxicityModel(evidence, network, languages, np.array(thresholds))
+    tallies = np.zeros((len(languages), 2, len(LOGITS)))
+    cells = _nearest(profiles[unseen], languages), labels[unseen], _rounded(logits)
+    # These folds also stand for the others, so that the whole sample counts at its true size.
+    np.add.at(tallies, cells, _FOLDS / _CALIBRATION_FOLDS)
+    return ToxicityModel(evidence, network, languages, tallies)
 
 
 def _draw_sample(
     texts: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int
-) -> tuple[list[bytes], list[int]]:
-    """Distinct whole texts in the order of their hashes, with half the allowance for each class."""
-    texts = texts.withColumn("key", F.xxhash64("text"))
+) -> tuple[dict[int, int], bool]:
+    """The label of each drawn ``key``, and whether any is left. Each class gets half the room."""
     labelled = (
         texts.selectExpr("id", "key", "length(text) AS size")
         .join(labels, "id")
@@ -168,15 +194,29 @@ def _draw_sample(
         .agg(*named(size="max(size)", label="max(label)"))
     )
     classes = (labelled.where(f"label = {n}").orderBy("key").limit(most_texts // 2) for n in (0, 1))
+    candidates = sorted(reduce(DataFrame.union, classes).collect())
     label_of, room = {}, [most_bytes // 2] * 2
-    for key, size, label in sorted(reduce(DataFrame.union, classes).collect()):
+    for key, size, label in candidates:
         if size <= room[label]:
             label_of[key] = label
             room[label] -= size
-    keys = texts.sparkSession.createDataFrame(pa.table({"key": pa.array(label_of, pa.int64())}))
-    drawn = texts.join(F.broadcast(keys), "key").select("key", "text").dropDuplicates(["key"])
-    drawn = sorted(drawn.collect())
-    return [bytes(row.text) for row in drawn], [label_of[row.key] for row in drawn]
+    largest_class = max(Counter(label_of.values()).values(), default=0)
+    return label_of, len(label_of) < len(candidates) or largest_class == most_texts // 2
+
+
+def _calibrated(model: ToxicityModel, texts: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model with further labelled texts in its tallies."""
+
+    def judge(chunk: pa.Array) -> Columns:
+        language, logits = model.judge(chunk.to_pylist())
+        return language, _rounded(logits)
+
+    judged = with_computed(texts, F.col("text"), "language int, logit int", judge)
+    counts = judged.join(labels, "id").groupBy("language", "label", "logit").count()
+    tallies = model.tallies.copy()
+    for language, label, logit, count in in_small_batches(counts).collect():
+        tallies[language, label, logit] += count
+    return replace(model, tallies=tallies)
 
 
 def learn_toxicity(
@@ -191,14 +231,22 @@ def learn_toxicity(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on a sample of the labelled documents, of at most ``most_texts`` and ``most_bytes``.
+    """Fit on a sample of at most ``most_texts`` and ``most_bytes``, and calibrate on all labels.
 
-    The sample is drawn by hash from all of them, and holds each text once and whole. Null ids and
-    labels are ignored, repeated labels vote, and a text is toxic if any of its copies is.
+    The sample is drawn by hash from all labelled documents, and holds each text once and whole.
+    Null ids and labels are ignored, repeated labels vote, and a drawn text is toxic if any of its
+    copies is.
     """
     texts = docs.select(quoted(doc_id), utf8(text)).toDF("id", "text")
-    sample = _draw_sample(texts, one_label_each(labels, doc_id, label), most_texts, most_bytes)
-    return fit_toxicity(*sample, steps, seed)
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    labels = one_label_each(labels, doc_id, label)
+    label_of, has_rest = _draw_sample(texts, labels, most_texts, most_bytes)
+    keys = pa.table({"key": pa.array(label_of, pa.int64())})
+    keys = F.broadcast(docs.sparkSession.createDataFrame(keys))
+    drawn = sorted(texts.join(keys, "key").select("key", "text").dropDuplicates(["key"]).collect())
+    sample = [bytes(row.text) for row in drawn], [label_of[row.key] for row in drawn]
+    model = fit_toxicity(*sample, steps, seed)
+    return _calibrated(model, texts.join(keys, "key", "left_anti"), labels) if has_rest else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

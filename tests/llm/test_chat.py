@@ -1,4 +1,4 @@
-"""Chat formatting. The turns, their attachments and the forged markers are made up for the tests."""
+"""Chat formatting. The turns, attachments and forged markers are made up for the tests."""
 
 import random
 import re
@@ -70,7 +70,7 @@ def test_adjacent_parts_cannot_forge_a_marker(spark):
 
 def test_any_text_and_role_can_be_read_back(spark):
     chance = random.Random(1)
-    fragments = ["<", "|", ">", "\\", "<|im_end|>\n", "<|im_start|>", "\n", "é", "$1", "%", "+", " "]
+    fragments = [*"<|>\\\né%+ ", "$1", "<|im_end|>\n", "<|im_start|>"]
     forged = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(300)]
     texts = [*forged, *ODD_TEXTS, LONG_TEXT]
     roles = [chance.choice(["assistant", "user", None, forged[n % 300]]) for n in range(len(texts))]
@@ -90,7 +90,7 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
 
 
 def test_no_messages_give_no_rows_and_no_plan_uses_python(spark):
-    messages = spark.range(4).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
+    messages = spark.range(4).selectExpr("id % 2 conv_id", "id turn", "'a' role", "string(id) text")
     assert read_back(messages.where("turn < 0")).collect() == []
-    plan = explained(read_back(messages.selectExpr("turn % 2 conv_id", "* EXCEPT (conv_id)")), "simple")
+    plan = explained(read_back(messages), "simple")
     assert not re.search("Python|Arrow", plan) and plan.count("Exchange") == 1

@@ -49,7 +49,7 @@ def assert_exact(spark, texts, items, window=13):
 def test_every_shared_window_is_found_and_no_shorter_passage(spark):
     item = made_up_words(60, "item")
     texts = [
-        " ".join(made_up_words(start % 3, start) + item[start : start + length] + ["end"] * (start % 2))
+        " ".join(["begin"] * (start % 3) + item[start : start + length] + ["end"] * (start % 2))
         for start in range(48)
         for length in (12, 13)
     ]

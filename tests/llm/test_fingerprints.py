@@ -25,8 +25,8 @@ def test_order_does_not_count_but_repeats_do(spark):
     different = ["one\ntwo", "one\none\ntwo", "one two\ntwo", "One\ntwo\ntwo", "one\n" * 65536, ""]
     first, second, *others = fingerprints_of(spark, same + different)
     assert first == second and len({first, *others}) == 1 + len(different)
-    by_blank_lines = fingerprints_of(spark, ["a\nb\n\nc", "c\n\na\nb", "b\na\n\nc"], separator="\n\n")
-    assert by_blank_lines[0] == by_blank_lines[1] != by_blank_lines[2]
+    blocks = fingerprints_of(spark, ["a\nb\n\nc", "c\n\na\nb", "b\na\n\nc"], separator="\n\n")
+    assert blocks[0] == blocks[1] != blocks[2]
 
 
 def test_a_fingerprint_is_the_sum_of_those_of_its_paragraphs(spark):
@@ -37,8 +37,8 @@ def test_a_fingerprint_is_the_sum_of_those_of_its_paragraphs(spark):
 
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
     stored = fingerprint_documents(docs_of(spark, ["a\nb\nb"])).drop("text")
-    inserted = stored.selectExpr(fingerprints.after_insertion("fingerprint", literal("c\nd")) + " it")
-    updated = inserted.selectExpr(fingerprints.after_deletion("it", "'b'"))
+    inserted = stored.selectExpr(fingerprints.after_insertion("fingerprint", literal("c\nd")))
+    updated = inserted.toDF("it").selectExpr(fingerprints.after_deletion("it", "'b'"))
     assert list(updated.first()) == fingerprints_of(spark, ["d\nc\nb\na"])
 
 
@@ -57,7 +57,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
 def test_a_group_has_the_fingerprint_of_all_its_texts(spark):
     docs = docs_of(spark, ["a\nb", "b", None, "c"], source=["x", "x", "x", None])
     groups = fingerprints.fingerprint_groups(fingerprint_documents(docs), ["source"])
-    assert dict(groups.collect()) == dict(zip(["x", None], fingerprints_of(spark, ["b\nb\na", "c"])))
+    named, unnamed = fingerprints_of(spark, ["b\nb\na", "c"])
+    assert dict(groups.collect()) == {"x": named, None: unnamed}
 
 
 def test_odd_and_long_texts_count_whole(spark):

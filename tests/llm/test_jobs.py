@@ -42,7 +42,8 @@ def test_job_gives_the_rows_of_its_sql(spark, sample_dir, job):
 
 def test_tokens_are_those_of_the_library(spark, sample_dir, docs):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
-    results = (by_id(job(spark, str(sample_dir))) for job in (jobs.token_round_trip, jobs.token_counts))
+    both = jobs.token_round_trip, jobs.token_counts
+    results = (by_id(job(spark, str(sample_dir))) for job in both)
     for doc, encoded, counted in zip(docs, *results, strict=True):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         assert encoded["ids_sha256"] == sha256(",".join(map(str, ids)).encode()).hexdigest()
@@ -65,7 +66,8 @@ def test_license_phrases_are_found_at_all_their_places(spark, sample_dir, docs):
         assert (row["n_words"], row["n_base"]) == (len(words), len(found))
         assert row["first_word"] == min(starts, default=None)
         assert row["last_word"] == max(starts, default=None)
-        assert row["base_labels"] == ",".join(labels) and set(labels) <= set(row["labels"].split(","))
+        assert row["base_labels"] == ",".join(labels)
+        assert set(labels) <= set(row["labels"].split(","))
     assert any("gpl-3" in row["labels"] for row in rows)
 
 

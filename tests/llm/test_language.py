@@ -41,7 +41,8 @@ def test_words_end_where_the_script_changes_but_keep_their_marks():
     texts = ["", "Céдом, 12x 漢字かな", "😀X"]
     words = split_words([text.encode() for text in texts])
     assert words.offsets.tolist() == [0, 0, 5, 6]
-    assert list(zip(words.start, words.end)) == [(0, 3), (3, 6), (10, 11), (12, 14), (14, 16), (1, 2)]
+    assert words.start.tolist() == [0, 3, 10, 12, 14, 1]
+    assert words.end.tolist() == [3, 6, 11, 14, 16, 2]
     whole = words.affix_hashes([None])[words.entry, 0]
     assert whole[2] == whole[5] and len(set(whole)) == 5
 

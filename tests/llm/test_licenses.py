@@ -17,7 +17,8 @@ def matches(template, text):
 def random_region(chance, depth=0):
     """Some markup, and a pattern for the same words when each is one letter."""
     markup, pattern = [], ""
-    for kind in chance.choices(["word", "any", "optional"], [4, 1, 2 - depth], k=chance.randint(1, 3)):
+    kinds = chance.choices(["word", "any", "optional"], [4, 1, 2 - depth], k=chance.randint(1, 3))
+    for kind in kinds:
         if kind == "word":
             part = piece = chance.choice("abc")
         elif kind == "any":

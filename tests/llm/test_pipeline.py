@@ -10,6 +10,12 @@ from tests.llm.corpus import CLASHING_NAMES
 from tests.support.tables import read_rows
 
 
+def turned_round(text):
+    """With the inner words of each line in reverse order, prose stays prose but is no copy."""
+    lines = map(str.split, text.split("\n"))
+    return "\n".join(" ".join(words[:1] + words[-2:0:-1] + words[1:][-1:]) for words in lines)
+
+
 def write_corpus(folder, sample_dir, docs):
     schema = pq.read_schema(sample_dir / "documents.parquet")
     schema = pa.schema([*schema, *((name, pa.string()) for name in CLASHING_NAMES)])
@@ -25,12 +31,7 @@ def outcomes(spark, sample_dir, tmp_path_factory):
     docs = read_rows(sample_dir, "documents")
     good = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"]}
     prose = [doc["text"] for doc in docs if doc["doc_id"] in good and doc["lang"] == "en"]
-    # With the words between its ends turned round, a line is still prose but no longer a copy.
-    fresh = [
-        "\n".join(" ".join(w[:1] + w[-2:0:-1] + w[1:][-1:]) for w in map(str.split, text.split("\n")))
-        for text in prose
-        if 1500 < len(text) < 2500
-    ]
+    fresh = [turned_round(text) for text in prose if 1500 < len(text) < 2500]
     item = max((row["text"] for row in read_rows(sample_dir, "benchmark")), key=len)
     planted = [
         (-9, "clean", fresh[0]),

@@ -23,7 +23,8 @@ def example(number):
     words = made_up_words(20 + number * 7 % 150, number)
     if number % 2 == 0:
         return " ".join(f"{word}." if n % 9 == 8 else word for n, word in enumerate(words)) + "."
-    return [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:5] * 9))][number % 3]
+    junk = " | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:5] * 9))
+    return junk[number % 3]
 
 
 @pytest.fixture(scope="module")

@@ -56,7 +56,8 @@ def test_odd_and_long_texts_are_encoded_decoded_and_counted(spark):
     for text, row in zip(texts, rows, strict=True):
         assert row["token_ids"] == library_ids(text)
         assert row["decoded"] == (text or "")
-        assert (row["n_tokens"], row["n_bytes"]) == (len(row["token_ids"]), len(row["decoded"].encode()))
+        assert row["n_tokens"] == len(row["token_ids"])
+        assert row["n_bytes"] == len(row["decoded"].encode())
 
 
 def test_ids_that_are_no_whole_text_decode_as_in_the_library(spark):

@@ -70,10 +70,9 @@ def test_wider_filters_learn_the_order_of_words():
 
 
 def test_a_threshold_follows_its_language_as_far_as_the_examples_go():
-    logits, labels = np.array([1.0, 5.0]), np.array([0, 1])
-    many = toxicity.calibrated_threshold(logits.repeat(500), labels.repeat(500), prior=0.0)
-    assert 0 < toxicity.calibrated_threshold(logits, labels, 0.0) < many == pytest.approx(3, abs=0.1)
-    assert toxicity.calibrated_threshold(logits[:0], labels[:0], 0.5) == 0.5
+    pair = np.isclose(toxicity.LOGITS, [[1], [5]])
+    none, few, many = (toxicity.calibrated_threshold(pair * n, prior=0.5) for n in (0, 4, 5000))
+    assert none == pytest.approx(0.5) and none < few < many == pytest.approx(3)
 
 
 def test_new_forms_of_insults_are_found_in_both_languages(spark, model):
@@ -91,14 +90,17 @@ def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     assert scores[-2] < TOXIC_SCORE <= scores[-1]
 
 
-def test_the_sample_keeps_within_its_bounds_and_holds_whole_texts_once(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, labels, *_: (texts, labels))
-    texts = [example(number % 60) for number in range(180)]
+@pytest.mark.parametrize("bound", [{"most_texts": 32}, {"most_bytes": 12_000}])
+def test_the_sample_is_bounded_but_all_labels_calibrate(spark, monkeypatch, bound):
+    samples, fit = [], toxicity.fit_toxicity
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *it: samples.append(it[0]) or fit(*it))
+    texts = list(map(example, range(180)))
     labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(180)], LABELS)
-    drawn, classes = learn_toxicity(docs_of(spark, texts), labels, most_texts=20)
-    assert (len(set(drawn)), sum(classes)) == (20, 10) and set(map(bytes.decode, drawn)) < set(texts)
-    drawn, _ = learn_toxicity(docs_of(spark, texts), labels, most_bytes=3000)
-    assert 2000 < sum(map(len, drawn)) <= 3000
+    model = learn_toxicity(docs_of(spark, texts), labels, steps=5, **bound)
+    (drawn,) = samples
+    assert 30 <= len(drawn) <= 34 and sum(map(len, drawn)) <= 12_000
+    assert set(map(bytes.decode, drawn)) < set(texts)
+    assert model.tallies.sum() == pytest.approx(len(texts), abs=6)
 
 
 def test_without_labels_nothing_is_toxic(spark):
