@@ -4,4 +4,4 @@ from landfall.session import build_session
 from landfall.settings import Settings
 
 __all__ = ["Settings", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,7 +1,7 @@
 """Follow the requests of each hour through the stages of the alert path."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -44,4 +44,7 @@ def stage_counts(
         _by_hour(loaded, stamped_at, {"loaded": "count(*)"}),
         _by_hour(reloaded, stamped_at, {"reloaded": "count(*)", **FILL_CHECKS}),
     ]
-    return reduce(lambda left, right: left.join(right, "received_hour", "full"), stages).fillna(0)
+    # Each stage brings one row per hour, which is null but for its own figures.
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stages)
+    figures = named(**{name: f"max({name})" for name in stacked.columns[1:]})
+    return stacked.groupBy("received_hour").agg(*figures).fillna(0)

@@ -17,7 +17,8 @@ def lake_table(work: Workspace) -> StoredTable:
 
 
 def transformed_records(work: Workspace) -> StoredTable:
-    return work.table("transformed_records", TRANSFORMED)
+    """The batch job and the stream each have their own, as neither knows what the other took."""
+    return work.table(f"transformed_records/{work.job}", TRANSFORMED)
 
 
 def error_folder(work: Workspace) -> StoredTable:

@@ -1,7 +1,7 @@
 """Find the jobs of this package by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in map(import_module, JOB_MODULES)
+        for module in map(import_module, modules)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -35,6 +35,8 @@ _ROW_GROUP_BYTES = 128 * 1024**2
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # JSON shrinks tenfold in Parquet, so even this little is worth a task of its own.
 _BYTES_WORTH_A_TASK = 256 * 1024
+# Pages repeat the same keys for every record, and so shrink this many times more.
+_FURTHER_SHRINKING = {"attendance_pages": 6}
 # A cluster that grows on demand has hardly any cores yet when a stream starts.
 _ASSUMED_CORES = 64
 # Spark has no word for an unlimited age. This is longer than the calendar.
@@ -134,7 +136,7 @@ class Inputs:
             size += file_size
             if readers * 2 > cores:
                 return rows
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        tasks = min(cores, size * _FURTHER_SHRINKING.get(name, 1) // _BYTES_WORTH_A_TASK)
         if size > _SMALLEST_SPLIT_BYTES and (row_groups := self.folder.row_groups(entry)):
             readers = min(row_groups, ceil(size / _SMALLEST_SPLIT_BYTES))
         return rows.repartition(tasks) if 0 < readers * 2 <= tasks else rows

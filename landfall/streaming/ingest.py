@@ -90,6 +90,8 @@ def ingest_alerts(stream: DataFrame, work: Workspace, into_table: bool = True) -
     """
     table, rejects = alert_table(work), rejected_requests(work)
     staging, unknown_shapes = hourly_staging(work.folder), shape_reports(work)
+    if staging.loads() != staging.loads(f"{work.job}-"):
+        raise ValueError(f"another job stages alerts in {work.folder.path}; both would double them")
     # A load may start on the staged files before the first request has come.
     work.folder.make_folder(STAGED_ALERTS)
 

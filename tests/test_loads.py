@@ -360,10 +360,11 @@ def test_every_key_of_wide_and_deep_events_gets_a_column(spark, given, settings,
     assert stored_values(work / "unreadable_events", "body") == bodies[2:]
 
 
-def test_attendance_is_flattened_to_any_depth_and_keeps_values_as_sent(spark, given, settings, work):
+def test_attendance_is_flattened_to_any_depth_with_values_as_sent(spark, given, settings, work):
     odd = """{"id": 1, "date": "12-15-2025", "minutesLate": 1.0, "a": {"b": {"c": {"D": true}}},
         "meetingTime": {"teacher": {"name": "Ada"}, "teachers": [{"z": 2.50, "a": 1}]}}"""
-    pages = [page(1, 1, f"[7, {odd}]"), page(1, 2, answer([record(2, meetingTime={"x": {"y": 1}})]))]
+    deep = answer([record(2, meetingTime={"x": {"y": 1}})])
+    pages = [page(1, 1, f"[7, {odd}]"), page(1, 2, deep)]
     attendance.attendance_land_pages(spark, given(attendance_pages=pages), settings)
     first, second = stored_rows(work / "landed_records")
     assert dict(first["extra_fields"]) == {"a_b_c_d": "true", "meetingtime_teacher_name": "Ada"}

@@ -62,7 +62,7 @@ GROWING_INPUT = {
 def fragile(tmp_path_factory):
     """A folder in which a job crashes right after its first write to each table.
 
-    The crash also leaves the files of an unfinished load behind.
+    The crash also leaves the files of an unfinished load behind. Streams merge every two loads.
     """
     root, write, crashed = tmp_path_factory.mktemp("fragile"), StoredTable._write, set()
 
@@ -76,6 +76,7 @@ def fragile(tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_write", write_and_crash)
+        patch.setattr("landfall.sources.tables.LOADS_PER_MERGE", 2)
         yield root
 
 

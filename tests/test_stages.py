@@ -78,7 +78,8 @@ def test_loads_before_and_after_a_reload_give_the_same_rows(spark, given, settin
     loads = streams.alert_webhook_ingest, alerts.alert_history_load, alerts.alert_backup_load
 
     def run_all():
-        ingested, *others = (rows_of(it(spark, folder, settings).drop("total_rows")) for it in loads)
+        results = (load(spark, folder, settings).drop("total_rows") for load in loads)
+        ingested, *others = map(rows_of, results)
         return [respelt(ingested, "payload_json"), *others]
 
     before = run_all()
@@ -96,7 +97,8 @@ def test_given_alerts_join_a_table_that_has_rows_and_the_views_follow(
         return spark.table("live.temperature_alerts").count()
 
     unfilled = {"ingestion_timestamp": at(1), "payload_json": as_lines(alert()).decode()}
-    folder = given(webhook_requests=REQUESTS, network_alerts=[{"id": n} | unfilled for n in range(9)])
+    older = [{"id": number} | unfilled for number in range(9)]
+    folder = given(webhook_requests=REQUESTS, network_alerts=older)
     settings = replace(settings, catalog_schema="live")
     streams.alert_webhook_ingest(spark, folder, settings)
     alerts.alert_warehouse_setup(spark, folder, settings)
@@ -114,6 +116,8 @@ def test_later_requests_flow_through_the_alert_path(spark, given, settings, data
     add_file(data, "webhook_requests", [REQUESTS[0], request(3, alert()), request(4, "{cut")])
     rows = rows_of(streams.alert_path_end_to_end(spark, folder, settings))
     assert_expected_rows("alert_path_end_to_end", rows, data)
+    with pytest.raises(ValueError, match="another job stages"):
+        streams.alert_webhook_ingest(spark, folder, settings)
 
 
 def test_a_stream_waits_for_an_unfinished_load_and_skips_one_given_up(spark, given, settings, work):
@@ -158,8 +162,8 @@ def test_other_jobs_run_on_what_has_landed(spark, given, settings, work, tmp_pat
     attendance.attendance_land_pages(spark, given(attendance_pages=pages), settings)
     add_file(work, "period_attendance", [])
     second = replace(settings, work_dir=str(tmp_path / "second"))
-    counts = attendance.landing_partition_counts(spark, work, second).select("month", "record_count")
-    assert sorted(counts.collect()) == [(1, 1), (12, 2)]
+    counts = attendance.landing_partition_counts(spark, work, second)
+    assert sorted(counts.select("month", "record_count").collect()) == [(1, 1), (12, 2)]
     loaded = attendance.attendance_warehouse_load(spark, work, second, day=date(2026, 1, 5))
     assert loaded.select("id", "section_id", "minutes_late").collect() == [(1, 50, 0)]
     assert list(table_sizes(tmp_path / "second")) == ["period_attendance"]
@@ -179,8 +183,9 @@ def test_day_folders_are_read_in_place_and_pruned(spark, data, settings, work):
     assert re.search(r"PartitionFilters: .*day#\d+ = 9", explained(one_day))
     assert [row.id for row in one_day.collect()] == [1]
     land(9, 3)
-    counts = attendance.landing_partition_counts(spark, data, settings).select("day", "record_count")
-    assert sorted(counts.collect()) == [(9, 2), (10, 1)] and table_sizes(work) == {}
+    counts = attendance.landing_partition_counts(spark, data, settings)
+    assert sorted(counts.select("day", "record_count").collect()) == [(9, 2), (10, 1)]
+    assert table_sizes(work) == {}
     assert [report["registered"] for report in reports(work, "partitions")] == [1, 1]
     assert len(upserted(spark, data)) == 3
 
@@ -232,6 +237,7 @@ def test_the_lake_table_takes_a_merge_and_keeps_its_earlier_state(spark, given,
     attendance.attendance_merge_latest(spark, folder, settings, lake=True)
     lake = history.lake_table(Workspace(spark, "test", settings))
     shown = "id", "attendancestatus", "meeting:sectionId::int"
-    assert sorted(lake.read().selectExpr(*shown).collect()) == [(1, "Absent", 51), (2, "Present", 50)]
+    merged = lake.read().selectExpr(*shown)
+    assert sorted(merged.collect()) == [(1, "Absent", 51), (2, "Present", 50)]
     earlier = lake.read(before="attendance_merge_latest")
     assert earlier.selectExpr(*shown).collect() == [(1, "Present", 50)]
