@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sql import named
 from landfall.llm.scratch import Scratch
+from landfall.operators.joins import lookup_join
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -16,13 +17,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = lookup_join(edges, _least_neighbours(edges), ["high"], "inner")
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the higher neighbours of each node to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    joined = lookup_join(edges, _least_neighbours(edges).toDF("low", "least"), ["low"])
     return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 

@@ -26,6 +26,7 @@ from landfall.llm.neighbourhoods import first_regions
 from landfall.llm.regions import RegionJoin, with_load
 from landfall.llm.scratch import Scratch
 from landfall.llm.shingles import Similarity, set_digest
+from landfall.operators.joins import lookup_join
 
 _SIEVE_WORDS = 2**19
 _SETS = "id bigint, n_shingles bigint, key bigint, key_rest bigint, shingles array<bigint>"
@@ -68,7 +69,7 @@ def _join(
     linkable = sets.where(takes_part).drop("shingles")
     classes = linkable.groupBy(digest).agg(*named(class_id="min(id)"))
     alone = sets.where(f"NOT ({takes_part})").drop("shingles").withColumn("class_id", F.col("id"))
-    membership = scratch.keep(linkable.join(classes, digest).unionByName(alone))
+    membership = scratch.keep(lookup_join(linkable, classes, digest).unionByName(alone))
 
     members = (
         membership.where(f"{takes_part} AND id = class_id")

@@ -23,6 +23,7 @@ from landfall.llm.arrays import starts_run
 from landfall.llm.batches import Columns, map_batches, summed, text_chunks
 from landfall.llm.scratch import Scratch
 from landfall.llm.shingles import Similarity, set_digest
+from landfall.operators.joins import lookup_join
 
 _COUNTERS = 2**21
 # A prefix is longer than it must be by one in so many shingles, to tell links from coincidences.
@@ -124,7 +125,7 @@ def first_regions(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
     pivots = frequent.groupBy("shingle").agg(*named(pivot="min(key)", holders="count(*)"))
     columns = "key", "needed", "pivot"
     ties = (
-        frequent.join(pivots.where("holders > 1"), "shingle")
+        lookup_join(frequent, pivots.where("holders > 1"), ["shingle"], "inner")
         .select(*columns)
         .union(shared.where("pivot IS NOT NULL").select(*columns))
         .groupBy(*columns)

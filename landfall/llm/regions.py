@@ -21,6 +21,7 @@ from landfall.llm.batches import Columns, map_batches
 from landfall.llm.scratch import Scratch
 from landfall.llm.shingles import Similarity
 from landfall.llm.voronoi import WORTHWHILE, compare, least_connected, leaves, place
+from landfall.operators.joins import lookup_join
 
 _PIVOTS = 32
 _LINKS_PER_BATCH = 10_000
@@ -78,7 +79,7 @@ def _join_in_task(
 def with_load(members: DataFrame) -> DataFrame:
     """Add the ``load`` of each member's region, and drop the regions of a single member."""
     loads = members.groupBy("region").agg(*named(load="sum(weight)", members="count(*)"))
-    return members.join(loads.where("members > 1").drop("members"), "region")
+    return lookup_join(members, loads.where("members > 1").drop("members"), ["region"], "inner")
 
 
 def _pairs_left(placed: DataFrame, *keys: str) -> DataFrame:
