@@ -11,7 +11,7 @@ from landfall.operators.joins import missing_from, present_in
 from landfall.operators.ranking import first_per_key
 from landfall.plans.attendance import pulls
 from landfall.plans.attendance.pulls import PAGE, PULL
-from landfall.plans.attendance.records import flat_records, parse_records
+from landfall.plans.attendance.records import exact_records, flat_records, parse_records
 from landfall.schemas import ATTENDANCE_PAGES, FETCH_LEDGER, PAGE_RECORD, pick
 from landfall.sources.stages import landed_json, landed_records
 from landfall.sources.tables import StoredTable
@@ -67,6 +67,18 @@ def unhandled(
         handled.append_missing(counts.drop("copies"), work.label, PAGE)
 
 
+@contextmanager
+def _flattened(parsed: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
+    """The cached records of parsed pages. Only a page with an odd one is read a second time."""
+    with cached(flat_records(parsed)) as flat:
+        odd, usual = flat.where("is_odd"), flat.drop("is_odd")
+        if not odd.count():
+            yield usual
+            return
+        with cached(exact_records(present_in(pages, odd, PAGE))) as exact:
+            yield missing_from(usual, exact, PAGE).unionByName(exact)
+
+
 def _add(table: StoredTable, records: DataFrame, work: Workspace) -> None:
     table.append_missing(records.drop("is_readable"), work.label, PAGE_RECORD.names)
 
@@ -102,8 +114,10 @@ def land_new_days(pages: DataFrame, landed: DataFrame, work: Workspace) -> dict[
         # A pull whose last page comes late must not be kept out by its own first ones.
         own = missing_from(area.read().selectExpr(*PULL, "date").distinct(), pages, PULL)
         known = landed.selectExpr("schoolid", "date").union(own.drop("run_at"))
-        flat = flat_records(parse_records(pages))
-        with cached(flat), cached(pulls.pull_days(flat, known)) as days:
+        with (
+            _flattened(parse_records(pages), pages) as flat,
+            cached(pulls.pull_days(flat, known)) as days,
+        ):
             failed = days.where("NOT is_readable")
             new_days = missing_from(days.where("NOT is_landed"), failed, PULL)
             new = present_in(flat.where(_IS_DATED), new_days, [*PULL, "date"])
@@ -127,7 +141,7 @@ def identified(pages: DataFrame, work: Workspace) -> Iterator[tuple[DataFrame, C
     """
     is_usable = f"({_IS_DATED} AND record_id IS NOT NULL)"
     with (
-        cached(flat_records(parse_records(pages))) as flat,
+        _flattened(parse_records(pages), pages) as flat,
         cached(flat.where("NOT is_readable").selectExpr(*PULL).distinct()) as failed,
     ):
         good = missing_from(flat.where(_IS_RECORD), failed, PULL).drop("is_readable")
@@ -163,7 +177,7 @@ def land_pending_schools(pages: DataFrame, work: Workspace) -> dict[str, int]:
             schools = sizes.groupBy("school_id").agg(*named(is_done="bool_or(is_good)"))
             completing = first_per_key(sizes.where("is_good"), ["school_id"], ["run_at"])
             failed_pages = present_in(pages, sizes.where("NOT is_good"), PULL)
-            with cached(flat_records(present_in(parsed, completing, PULL))) as flat:
+            with _flattened(present_in(parsed, completing, PULL), pages) as flat:
                 undated = flat.where(f"{_IS_RECORD} AND NOT {_IS_DATED}")
                 *_, outcome = together(
                     work.spark,

@@ -8,9 +8,9 @@ from landfall.functions import fields
 from landfall.functions.documents import OPEN_OBJECT
 from landfall.functions.leaves import camel_case, listed_leaves
 from landfall.functions.sql import Sql, let, literals, struct
-from landfall.functions.text import matches, occurrences
+from landfall.functions.text import matches
 from landfall.functions.times import parse_iso_time, parse_month_day_year
-from landfall.functions.variants import is_object, only_integer, read_as, spelling
+from landfall.functions.variants import only_integer, read_as, spelling
 from landfall.operators.evaluation import evaluate_once, with_columns
 from landfall.plans.attendance.pulls import PAGE, RECORDS_KEY, parse_pages
 from landfall.schemas import (
@@ -72,37 +72,14 @@ def _declared_and_extra(leaves: Sql) -> Sql:
 
 
 def parse_records(pages: DataFrame) -> DataFrame:
-    """Each page with its ``records``, and with its ``odd_body`` if they don't show it faithfully.
-
-    Variants sort keys and respell numbers, and SQL can descend only so far. None of that matters
-    while the only objects are the records, their meeting times and the answer around them.
-    """
-    per_record = f"IF(_record IS NULL, 0, 1 + int({is_object('_record.meetingTime')}))"
-    around = "int(NOT is_list) + int(paging IS NOT NULL)"
-    usual = f"aggregate(records, {around}, (_sum, _record) -> _sum + {per_record})"
-    is_odd = f"{occurrences('body', '{')} > {usual} OR {matches('body', _RESPELT_NUMBER)}"
+    """Each page with its ``records``, and whether those may have ``respelt`` a number."""
     return parse_pages(pages, OPEN_OBJECT).selectExpr(
-        *PAGE, "is_readable", "records", f"IF(is_readable AND ({is_odd}), body, NULL) AS odd_body"
+        *PAGE, "is_readable", "records", f"{matches('body', _RESPELT_NUMBER)} AS respelt"
     )
 
 
-def flat_records(parsed: DataFrame) -> DataFrame:
-    """The columns of :data:`FLAT_TEXT` for each fetched record, and if its page ``is_readable``.
-
-    A page without records keeps a row with a null ``record_no``. Fields that the declared
-    layout lacks are in ``extra_fields``. ``record_id`` is the id if it was sent as an integer.
-    The folder columns are null unless the date is a real ``MM-DD-YYYY``. Only the odd bodies of
-    :func:`parse_records` are sent to Python, which flattens any depth and keeps values as sent.
-    """
-    walked = listed_leaves("odd_body", RECORDS_KEY).alias("walked")
-    records = (
-        parsed.select("*", walked)
-        .selectExpr("*", "posexplode_outer(arrays_zip(records, coalesce(walked, array())))")
-        .select(*PAGE, "is_readable", "pos", "col.*")
-        .toDF(*PAGE, "is_readable", "place", "record", "walked")
-    )
-    as_walked = "CAST(map_entries(walked) AS array<struct<name: string, text: string>>)"
-    parts = _declared_and_extra(f"coalesce({as_walked}, {_leaves('record')})")
+def _flat_columns(records: DataFrame, leaves: Sql, *more: Sql) -> DataFrame:
+    parts = _declared_and_extra(leaves)
     columns = {name: f"parts.texts[{_USUAL_LEAVES.index(name)}]" for name in FLAT_RECORD.names}
     return (
         evaluate_once(records, parts=parts, record_id=only_integer("record.id"))
@@ -115,10 +92,40 @@ def flat_records(parsed: DataFrame) -> DataFrame:
             "parts.extra_fields",
             *(f"pieces[{place}] AS {name}" for place, name in enumerate(DAY_FOLDERS.names)),
             "is_readable",
+            *more,
         )
     )
 
 
+def flat_records(parsed: DataFrame) -> DataFrame:
+    """The columns of ``FLAT_TEXT`` for each fetched record, and if its page ``is_readable``.
+
+    A page without records keeps a row with a null ``record_no``. Fields that the declared
+    layout lacks are in ``extra_fields``. ``record_id`` is the id if it was sent as an integer.
+    The folder columns are null unless the date is a real ``MM-DD-YYYY``.
+
+    This stays in the JVM, where variants sort keys and respell numbers, and SQL descends only
+    two levels. A record for which that may matter ``is_odd``, and needs :func:`exact_records`.
+    """
+    records = parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) (place, record)")
+    has_object = "contains(concat_ws('', parts.texts, map_values(parts.extra_fields)), '{')"
+    return _flat_columns(records, _leaves("record"), f"respelt OR {has_object} AS is_odd")
+
+
+def exact_records(pages: DataFrame) -> DataFrame:
+    """Like :func:`flat_records`, by way of Python: to any depth, and with all values as sent."""
+    walked = listed_leaves("body", RECORDS_KEY).alias("walked")
+    records = (
+        parse_pages(pages, OPEN_OBJECT)
+        .select("*", walked)
+        .selectExpr("*", "posexplode_outer(arrays_zip(records, coalesce(walked, array())))")
+        .select(*PAGE, "is_readable", "pos", "col.*")
+        .toDF(*PAGE, "is_readable", "place", "record", "walked")
+    )
+    leaves = "CAST(map_entries(walked) AS array<struct<name: string, text: string>>)"
+    return _flat_columns(records, leaves)
+
+
 def _typed_columns(**derived: Sql) -> dict[str, Sql]:
     """The typed layout: ``derived`` columns, and the others by their name without underscores."""
     values = {name: name.replace("_", "") for name in PERIOD_ATTENDANCE.names} | derived
