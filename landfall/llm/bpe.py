@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.sql import quoted
-from landfall.llm.arrays import flat_bytes, offsets_of, owners, ranges
+from landfall.llm.arrays import flat_bytes, offsets_of, owners, ranges, starts_run
 from landfall.llm.batches import utf8, with_computed
 from landfall.llm.vocabulary import Vocabulary
 
@@ -40,6 +40,9 @@ class Codec:
         self.sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.rank_of_key = np.append(order, self.no_rank).astype(np.int32)
         self.spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+        data, offsets = flat_bytes(self.spellings)
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[data[offsets[left + 1] - 1], data[offsets[right]]] = True
 
     @staticmethod
     def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -81,8 +84,11 @@ class Codec:
         cut = [pa.array(self.vocabulary.pieces(t), pa.large_string()) for t in texts.to_pylist()]
         pieces = pa.concat_arrays(cut).dictionary_encode()
         data, offsets = flat_bytes(pieces.dictionary)
-        ids, piece = self.merge(self.vocabulary.byte_ids[data], owners(offsets).astype(np.int32))
-        lengths = np.bincount(piece, minlength=len(pieces.dictionary))
+        # A very long piece would take many rounds, so it is cut where no merge joins two bytes.
+        piece = owners(offsets)
+        is_cut = starts_run(piece) | ~self.joins[np.roll(data, 1), data]
+        ids, part = self.merge(self.vocabulary.byte_ids[data], is_cut.cumsum(dtype=np.int32) - 1)
+        lengths = np.bincount(piece[is_cut][part], minlength=len(pieces.dictionary))
         starts = offsets_of(lengths)
         for special, number in self.vocabulary.specials.items():
             if (entry := pc.index(pieces.dictionary, special).as_py()) >= 0:

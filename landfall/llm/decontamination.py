@@ -73,10 +73,11 @@ def _winnow(texts: DataFrame, shortest: dict[int, int]) -> DataFrame:
 
 def _surroundings(window: int) -> Sql:
     """The words of all windows that hold the gram at ``place``: backwards, and from there on."""
-    reach = f"least(place, {window} - gram)"
+    longest = f"least({window}, 2 * gram - 1)"
+    reach = f"least(place, {longest} - gram)"
     return struct(
         before=f"reverse(slice(words, place - {reach} + 1, {reach}))",
-        onward=f"slice(words, place + 1, {window})",
+        onward=f"slice(words, place + 1, {longest})",
     )
 
 

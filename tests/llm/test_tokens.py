@@ -4,6 +4,7 @@ import json
 import os
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -49,8 +50,9 @@ def test_every_character_is_classed_as_the_library_does():
 
 
 def test_odd_and_long_texts_are_encoded_decoded_and_counted(spark):
-    unbroken = "".join(random.Random(1).choices("acgt", k=20_000))
-    texts = [*ODD_TEXTS, LONG_TEXT, unbroken]
+    alphabets = "acgt", ascii_lowercase
+    unbroken = ("".join(random.Random(1).choices(letters, k=200_000)) for letters in alphabets)
+    texts = [*ODD_TEXTS, LONG_TEXT, *unbroken]
     encoded = bpe.encode(docs_of(spark, texts), VOCABULARY)
     rows = by_id(count_tokens(bpe.decode(encoded, VOCABULARY), VOCABULARY))
     for text, row in zip(texts, rows, strict=True):
