@@ -6,6 +6,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,10 @@ class Workspace:
         digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
         return quoted(self.settings.catalog_schema or f"landfall_{digest[:12]}")
 
-    def step(self, job: str) -> "Workspace":
+    def step(self, job: str, **settings: Any) -> "Workspace":
         """The same folder, for a part of the work that has its own name, checkpoint and reports."""
         part = copy.copy(self)
-        part.job = job
+        part.job, part.settings = job, replace(self.settings, **settings)
         return part
 
     def table(self, name: str, schema: StructType, **storage: Any) -> StoredTable:

@@ -5,11 +5,12 @@ running instead; with the same ``Settings.work_dir`` it resumes where it stopped
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.times import parse_iso_time
-from landfall.operators.evaluation import Step, together, unchanged
+from landfall.operators.evaluation import Step, unchanged
 from landfall.plans.alerts import loads
 from landfall.plans.alerts.reconcile import stage_counts
 from landfall.plans.alerts.reports import WARM_FAHRENHEIT
@@ -25,6 +26,7 @@ from landfall.sources.stages import STAGING_FOLDER, raw_archive
 from landfall.sources.workspace import Workspace
 from landfall.streaming import autoload, ingest, lake, upserts
 from landfall.streaming.routing import route_requests
+from landfall.streaming.runner import side_by_side
 
 REQUESTS = "webhook_requests"
 
@@ -111,18 +113,18 @@ def recruiting_queue_load(
     """Queue recruiting events, and keep each application's latest state from that queue."""
     work = Workspace(spark, "recruiting_queue_load", settings)
 
-    def fill_queue() -> None:
-        received = _requests(work, data_dir, RECRUITING_SOURCE)
-        ingest.queue_recruiting_events(received, work.step("recruiting_webhook_queue"))
-
-    def load_queued() -> DataFrame:
-        queued = stream_of(ingest.recruiting_queue(work), settings)
-        return upserts.keep_applications(queued, work).read()
+    def fill_queue(continuous: bool) -> None:
+        step = work.step("recruiting_webhook_queue", continuous=continuous)
+        ingest.queue_recruiting_events(_requests(step, data_dir, RECRUITING_SOURCE), step)
 
+    # Catching up first also finishes any write to the queue that a stop has cut short.
+    fill_queue(continuous=False)
+    queued = stream_of(ingest.recruiting_queue(work), settings)
+    table = upserts.keep_applications(queued, work.step(work.job, continuous=False))
     if settings.continuous:
-        return together(spark, load_queued, fill_queue)[0]
-    fill_queue()
-    return load_queued()
+        keep_loading = partial(upserts.keep_applications, queued, work)
+        side_by_side(work, partial(fill_queue, continuous=True), keep_loading)
+    return table.read()
 
 
 def alert_dedup_stream(

@@ -3,7 +3,9 @@
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import MapType
@@ -13,7 +15,7 @@ from landfall.operators.evaluation import cached, in_session
 from landfall.operators.ranking import top_rows
 from landfall.schemas import BIGINT, INT, TEXT, TIME, layout
 from landfall.settings import utc_clock
-from landfall.sources.tables import StoredTable
+from landfall.sources.tables import StoredTable, TableFolder
 from landfall.sources.workspace import Workspace
 
 # Stores one micro-batch under a label, and may return row counts for the run log.
@@ -31,7 +33,7 @@ RUN_LOG = layout(
     error=TEXT,
 )
 
-_running: set[StreamingQuery] = set()
+_running: dict[StreamingQuery, TableFolder] = {}
 
 
 def running_streams() -> list[StreamingQuery]:
@@ -39,6 +41,21 @@ def running_streams() -> list[StreamingQuery]:
     return list(_running)
 
 
+def side_by_side(work: Workspace, *runs: Callable[[], object]) -> None:
+    """Run some continuous streams of one job. When one of them ends or fails, so do the others."""
+    with ThreadPoolExecutor(len(runs)) as pool:
+        started = [pool.submit(inheritable_thread_target(work.spark)(run)) for run in runs]
+        try:
+            ended, _ = wait(started, return_when=FIRST_COMPLETED)
+        finally:
+            while wait(started, timeout=1).not_done:
+                for query, folder in list(_running.items()):
+                    if folder is work.folder:
+                        query.stop()
+    for run in ended:
+        run.result()
+
+
 def stream_prefix(label: str) -> str:
     """How the labels start of all batches that share a checkpoint with the labelled one."""
     return label.rstrip("0123456789")
@@ -101,11 +118,11 @@ def run_stream(
     else:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    _running.add(query)
+    _running[query] = work.folder
     try:
         query.awaitTermination()
     finally:
-        _running.discard(query)
+        del _running[query]
         query.stop()
 
 

@@ -181,24 +181,36 @@ def test_late_samples_still_count_after_a_compaction(spark, data, work, settings
     assert len(stored_rows(work / "metric_datapoints")) == 1
 
 
-def test_a_continuous_stream_picks_up_new_files(spark, data, work, settings):
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        (jobs.alert_threshold_stream, "alert_webhook", "notifications"),
+        (jobs.recruiting_queue_load, "recruiting_webhook", "recruiting_applications"),
+    ],
+)
+def test_a_continuous_stream_picks_up_new_files(spark, data, work, settings, job, source, table):
+    def send(number):
+        body = alert(alertLevel="critical", payload={"application": {"id": number}})
+        add_file(data, "webhook_requests", [request(number, body, source)])
+
     def wait_for(request_ids):
         deadline = time.monotonic() + 120
-        while stored_values(work / "notifications", "request_id") != request_ids:
+        while stored_values(work / table, "request_id") != request_ids:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.1)
 
-    add_file(data, "webhook_requests", [request(1, alert(alertLevel="critical"))])
+    send(1)
     always_on = replace(settings, continuous=True, trigger_seconds=1)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(jobs.alert_threshold_stream, spark, str(data), always_on)
+        running = pool.submit(job, spark, str(data), always_on)
         try:
             wait_for(["r1"])
-            add_file(data, "webhook_requests", [request(2, alert(alertLevel="critical"))])
+            send(2)
             wait_for(["r1", "r2"])
         finally:
-            for stream in running_streams():
+            for stream in running_streams()[:1]:
                 stream.stop()
+    assert running_streams() == []
 
 
 @pytest.mark.parametrize(
