@@ -7,14 +7,15 @@ count whole however long they are, and a null in a column that a stage doesn't n
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.cli import main
 from landfall.llm.batches import in_small_batches
 from landfall.llm.bpe import round_trip
 from landfall.llm.decontamination import drop_contaminated
 from landfall.llm.jaccard import drop_near_copies
 from landfall.llm.language import keep_identified, learn_languages
 from landfall.llm.quality import keep_good, learn_quality
-from landfall.llm.scratch import Scratch
-from landfall.llm.tables import corpus_table, documents
+from landfall.llm.stages import resume_stages, run_stages
+from landfall.llm.tables import corpus_table
 from landfall.llm.vocabulary import load_vocabulary
 
 
@@ -73,9 +74,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, each stored as Parquet for the next."""
-    docs, scratch = documents(spark, sf_dir), Scratch(spark, "corpus")
-    for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder, each stored as Parquet for the next.
+
+    With a shared ``work_dir`` those outputs stay there, and a stopped run carries on after its
+    last finished stage.
+    """
+    if work_dir:
+        return resume_stages(spark, STAGES, sf_dir, work_dir)
+    return run_stages(spark, STAGES, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
