@@ -153,7 +153,7 @@ def format_conversations(
     last. Equal turns are ordered by role and content, and repeated rows are repeated turns. Long
     texts stay whole, an empty table stays empty and other columns are ignored. Turns are rendered
     where they are read and shuffled once. As the result holds a conversation in one value, its
-    text must be under 2 GB; beyond that, use :func:`render_turns`.
+    text must be under 2 GB; :func:`format_sections` takes conversations of any length.
     """
     order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, rendered, pieces"
     earlier = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -197,6 +197,21 @@ def format_conversations(
     )
 
 
+def format_sections(messages: DataFrame, turns_per_section: int, **template) -> DataFrame:
+    """Like :func:`format_conversations`, with an example for each ``section`` of a conversation.
+
+    Section 0 holds the turns numbered from 0 to under ``turns_per_section``, and so on; null turns
+    form a last one, which is null. Sections go to different tasks, so one conversation may hold
+    any share of the rows. Their texts in order are the text of the whole conversation, and places
+    count from the start of each.
+    """
+    if turns_per_section < 1:
+        raise ValueError(f"a section needs at least one turn, not {turns_per_section}")
+    key = struct(conv_id="conv_id", section=f"floor(turn / {turns_per_section})")
+    sections = messages.selectExpr(f"{key} AS conv_id", "turn", "role", "parts")
+    return format_conversations(sections, **template).selectExpr("conv_id.*", "* EXCEPT (conv_id)")
+
+
 def parsed_turns(formatted: Sql) -> Sql:
     """The ``role`` and unescaped ``text`` of each turn, read back from a formatted conversation."""
     turns = f"array_remove(split({formatted}, {literal(rf'\Q{TURN_END}\E')}), '')"

@@ -89,6 +89,24 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     assert [turn.text for turn in found.turns] == list("aabcd") and found.learned == ["a", "a"]
 
 
+def test_the_sections_of_a_long_conversation_make_up_its_whole_text(spark):
+    roles = ["user", "assistant"]
+    rows = [(1, turn, roles[turn % 2], f"<|{turn}é") for turn in range(-1, 250)]
+    rows += [(1, None, "assistant", "last"), (None, 0, "user", None), (None, 0, "user", None)]
+    messages = chat.with_text_parts(with_clashing_columns(spark.createDataFrame(rows, PLAIN)))
+    found = chat.format_sections(messages, 100)
+    found = found.selectExpr("*", f"{chat.learned_texts('formatted', 'loss_spans')} AS learned")
+    nameless, *sections = found.orderBy("conv_id", found.section.asc_nulls_last()).collect()
+    whole = read_back(messages.where("conv_id = 1")).first()
+
+    assert (nameless.conv_id, nameless.section, nameless.n_turns) == (None, 0, 2)
+    sizes = {section.section: section.n_turns for section in sections}
+    assert sizes == {-1: 1, 0: 100, 1: 100, 2: 50, None: 1}
+    assert "".join(section.formatted for section in sections) == whole.formatted
+    assert [text for section in sections for text in section.learned] == whole.learned
+    assert chat.format_sections(messages.where("turn < -1"), 100).collect() == []
+
+
 def test_no_messages_give_no_rows_and_no_plan_uses_python(spark):
     messages = spark.range(4).selectExpr("id % 2 conv_id", "id turn", "'a' role", "string(id) text")
     assert read_back(messages.where("turn < 0")).collect() == []
