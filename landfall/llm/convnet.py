@@ -105,6 +105,15 @@ class ConvNet:
         vectors = self._vectors(texts)
         return self._output(self._pooled(vectors[self._winners(texts, vectors)]))
 
+    def _at_embeddings(self, slots: np.ndarray, at_vectors: np.ndarray) -> np.ndarray:
+        """Share out the gradient of each word's vector among the embeddings of its slots."""
+        total = np.zeros_like(self.embeddings)
+        cells = slots.reshape(-1, 1) % EMBEDDING_ROWS * EMBEDDING_SIZE + np.arange(EMBEDDING_SIZE)
+        shares = (at_vectors / slots.shape[1]).repeat(slots.shape[1], axis=0)
+        # NumPy scatters quickly only between flat arrays of one type.
+        np.add.at(total.ravel(), cells.ravel(), shares.astype(total.dtype).ravel())
+        return total
+
     def gradients(self, texts: Texts, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean logistic loss, by the name of the parameter."""
         vectors = self._vectors(texts)
@@ -113,11 +122,9 @@ class ConvNet:
         at_logit = (sigmoid(self._output(pooled)) - labels) / len(labels)
         at_pooled = np.multiply.outer(at_logit, self.weights) * (pooled > 0)
         at_vector = np.einsum("trf,pvf->ptrfv", at_pooled, self.filters[:, -EMBEDDING_SIZE:])
-        at_embeddings = np.zeros_like(self.embeddings)
-        rows = texts.slots[winners[winners >= 0]] % EMBEDDING_ROWS
-        np.add.at(at_embeddings, rows, at_vector[winners >= 0][:, None] / rows.shape[1])
+        is_word = winners >= 0
         return {
-            "embeddings": at_embeddings,
+            "embeddings": self._at_embeddings(texts.slots[winners[is_word]], at_vector[is_word]),
             "filters": np.einsum("ptrfv,trf->pvf", vectors[winners], at_pooled) * self.in_width,
             "biases": at_pooled.sum(axis=0),
             "weights": np.tensordot(at_logit, pooled, 1),
