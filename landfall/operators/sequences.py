@@ -10,29 +10,31 @@ from landfall.functions.times import interval_start
 from landfall.operators.evaluation import with_columns
 from landfall.operators.joins import lookup_join
 
-TIME_SLICE = "10 minutes"
+TIME_SLICES = ("1 second", "1 hour")
 BANDS_PER_DOUBLING = 64
 
 
 def _with_neighbour(
     shift: str, name: str, rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str]
 ) -> DataFrame:
-    """Find neighbours within slices of time first, and then across the slices.
+    """Find neighbours within each second first, then within each hour, then across the hours.
 
-    Only the first and last row of each slice meet the rest of their key, so the clock and
-    not the amount of data bounds that window.
+    Only the first and last row of a slice go on to the next level. The others are settled, and
+    stay with their slice. So the clock and not the amount of data bounds every window: it holds
+    a million rows of a second at most, 7,200 of an hour, and 48 for each day of the whole key.
     """
     neighbour = f"{shift}(struct({', '.join([time, *carried])}))"
-    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {time})"
-    across_slices = f"OVER (PARTITION BY {', '.join(keys)}, _inside ORDER BY {time})"
-    is_inside = f"isnotnull(lag({time}) {in_slice}) AND isnotnull(lead({time}) {in_slice})"
-    return (
-        rows.selectExpr("*", f"{interval_start(time, TIME_SLICE)} AS _slice")
-        .selectExpr(
-            "*", f"{neighbour} {in_slice} AS _near", f"IF({is_inside}, _slice, NULL) AS _inside"
+    found = rows.selectExpr("*", f"NULL AS {name}", "NULL AS _settled_in")
+    for length in (*TIME_SLICES, None):
+        own_slice = interval_start(time, length) if length else "NULL"
+        over = f"OVER (PARTITION BY {', '.join(keys)}, _settled_in, _slice ORDER BY {time})"
+        is_inside = f"isnotnull(lag({time}) {over}) AND isnotnull(lead({time}) {over})"
+        found = found.selectExpr("*", f"{own_slice} AS _slice").selectExpr(
+            *rows.columns,
+            f"coalesce({name}, {neighbour} {over}) AS {name}",
+            f"coalesce(_settled_in, IF({is_inside}, _slice, NULL)) AS _settled_in",
         )
-        .selectExpr(*rows.columns, f"coalesce(_near, {neighbour} {across_slices}) AS {name}")
-    )
+    return found.drop("_settled_in")
 
 
 def with_previous(

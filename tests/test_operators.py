@@ -42,6 +42,7 @@ def test_neighbours_match_a_plain_sort(spark):
     chance, start = random.Random(3), datetime(2025, 1, 1)
     offsets = {"dense": chance.sample(range(4000), 600), "single": [5]}
     offsets |= {"sparse": chance.sample(range(10**7), 40), "edges": [0, 599, 600, 1200, 1201]}
+    offsets |= {"burst": [3597 + step / 50 for step in chance.sample(range(300), 60)]}
     times = {key: [start + timedelta(seconds=s) for s in sorted(it)] for key, it in offsets.items()}
     rows = spark.createDataFrame(
         [(key, time) for key in times for time in times[key]], "key string, time timestamp_ntz"
@@ -59,6 +60,15 @@ def test_neighbours_of_a_hot_key_are_found_in_many_tasks(skewed):
     assert largest_share(sequences.with_previous(skewed, ["key"], "time")) < 0.15
 
 
+def test_a_burst_of_a_hot_key_is_spread_over_many_tasks_too(skewed):
+    in_five_minutes = "timestampadd(MILLISECOND, id * 10, TIMESTAMP_NTZ '2025-01-01') AS time"
+    burst = skewed.selectExpr("key", "id", in_five_minutes)
+    found = sequences.with_previous(burst, ["key"], "time", ["id"])
+    assert largest_share(found) < 0.15
+    ids, before = zip(*sorted(found.where("key = 0").select("id", "previous.id").collect()))
+    assert before == (None, *ids[:-1])
+
+
 def test_exact_median_matches_python(spark):
     chance, groups = random.Random(5), defaultdict(list)
     draws = [
