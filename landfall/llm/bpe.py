@@ -81,8 +81,8 @@ class Codec:
         return symbols[order], piece[order]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        cut = [pa.array(self.vocabulary.pieces(t), pa.large_string()) for t in texts.to_pylist()]
-        pieces = pa.concat_arrays(cut).dictionary_encode()
+        cut = self.vocabulary.cut(texts.to_pylist())
+        pieces = cut.values.dictionary_encode()
         data, offsets = flat_bytes(pieces.dictionary)
         # A very long piece would take many rounds, so it is cut where no merge joins two bytes.
         piece = owners(offsets)
@@ -95,7 +95,7 @@ class Codec:
                 ids[starts[entry]], lengths[entry] = number, 1
 
         entries = pieces.indices.to_numpy()
-        text_offsets = offsets_of(lengths[entries])[offsets_of(list(map(len, cut)))]
+        text_offsets = offsets_of(lengths[entries])[cut.offsets.to_numpy()]
         in_order = ids[ranges(starts[entries], lengths[entries])]
         return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), in_order)
 

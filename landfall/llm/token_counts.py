@@ -7,9 +7,11 @@ that is popped while still intact is one merge, and so one token fewer than ther
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from landfall.llm.arrays import offsets_of
 from landfall.llm.batches import Columns, utf8, with_computed
 from landfall.llm.vocabulary import Vocabulary
 
@@ -73,8 +75,11 @@ class PieceCounts(dict):
         return done
 
 
-class _Counter:
-    """Builds its tables in the task, because the vocabulary is smaller to send."""
+class TokenCounter:
+    """Gives the bytes and tokens of each text of a chunk.
+
+    It builds its tables in the task, because the vocabulary is smaller to send.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -83,9 +88,13 @@ class _Counter:
     def __call__(self, chunk: pa.Array) -> Columns:
         if self.counts is None:
             self.counts = PieceCounts(self.vocabulary)
-        texts, count_of = chunk.to_pylist(), self.counts.__getitem__
-        tokens = [sum(map(count_of, self.vocabulary.pieces(text))) for text in texts]
-        return list(map(len, texts)), tokens
+        texts = chunk.to_pylist()
+        cut = self.vocabulary.cut(texts)
+        pieces = cut.values.dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self.counts.__getitem__, different), np.int64, len(different))
+        tokens_before = offsets_of(counts[pieces.indices.to_numpy()])
+        return list(map(len, texts)), np.diff(tokens_before[cut.offsets.to_numpy()])
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -95,4 +104,5 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     Repeated rows stay repeated and an empty table stays empty. Other columns are kept, unless a
     result column has their name.
     """
-    return with_computed(docs, utf8(text), "n_bytes bigint, n_tokens bigint", _Counter(vocabulary))
+    counter = TokenCounter(vocabulary)
+    return with_computed(docs, utf8(text), "n_bytes bigint, n_tokens bigint", counter)

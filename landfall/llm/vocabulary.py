@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary, and the cutting of a text into the pieces that are merged."""
+"""A byte-level BPE vocabulary, read from a file of the ``tokenizers`` library."""
 
 import json
 import os
@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
+
+from landfall.llm.pieces import Cutter
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -22,44 +21,14 @@ class Vocabulary:
         byte_ids: The id of each single byte.
         merges: A row of left id, right id and merged id for each rank.
         specials: The ids of the strings that stay whole wherever a text holds them.
-        piece_pattern: What cuts the text between those strings.
+        cut: What cuts texts into the pieces that are merged.
     """
 
     tokens: list[bytes]
     byte_ids: np.ndarray
     merges: np.ndarray
     specials: dict[str, int]
-    piece_pattern: str
-
-    def pieces(self, text: bytes) -> list[str]:
-        """Cut a text into pieces that no token crosses. A special string is a piece of its own."""
-        decoded = text.decode(errors="replace")
-        present = sorted((name for name in self.specials if name in decoded), key=len, reverse=True)
-        separator = f"({'|'.join(map(regex.escape, present))})"
-        pieces, pattern = [], regex.compile(self.piece_pattern)
-        for place, part in enumerate(regex.split(separator, decoded) if present else [decoded]):
-            pieces += [part] if place % 2 else pattern.findall(part, concurrent=False)
-        return pieces
-
-
-def _too_new() -> str:
-    """The letters and digits that ``regex`` knows but Unicode 16 doesn't, as character ranges.
-
-    The ``tokenizers`` library takes them for other signs. Arrow has the tables of that version.
-    """
-    planes = "".join(map(chr, range(0x40000)))
-    known = pa.array(regex.findall(r"[\p{L}\p{N}]", planes))
-    points = np.array(list(map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())))
-    runs = np.split(points, np.flatnonzero(np.diff(points, prepend=0) > 1))[1:]
-    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) or r"\p{Cn}"
-
-
-def _piece_pattern() -> str:
-    """The pieces of byte-level BPE: contractions, letters, digits, other signs and white space."""
-    new = _too_new()
-    letter, digit = rf"[A-Za-z[\p{{L}}--[{new}]]]", rf"[\p{{N}}--[{new}]]"
-    sign = rf"[[^\s\p{{L}}\p{{N}}]{new}]"
-    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{sign}+|\s+(?!\S)|\s+"
+    cut: Cutter
 
 
 def _byte_alphabet() -> str:
@@ -103,4 +72,4 @@ def load_vocabulary(path: str | os.PathLike | None = None) -> Vocabulary:
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     byte_ids = np.array([ids[character] for character in alphabet], np.int32)
     by_rank = np.array(merges, np.int32).reshape(-1, 3)
-    return Vocabulary(tokens, byte_ids, by_rank, specials, _piece_pattern())
+    return Vocabulary(tokens, byte_ids, by_rank, specials, Cutter(specials))

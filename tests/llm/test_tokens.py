@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from itertools import product
 from pathlib import Path
 from string import ascii_lowercase
 
@@ -13,16 +14,19 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from landfall.llm import bpe
-from landfall.llm.token_counts import PieceCounts, count_tokens
+from landfall.llm.token_counts import TokenCounter, count_tokens
 from landfall.llm.vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, assert_takes_any_table, by_id, docs_of
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 LIBRARY = Tokenizer.from_file(str(FOLDER / DEFAULT_FILE))
 VOCABULARY = load_vocabulary()
-CODEC, COUNTS = bpe.Codec(VOCABULARY), PieceCounts(VOCABULARY)
+CODEC, COUNTER = bpe.Codec(VOCABULARY), TokenCounter(VOCABULARY)
 
-FRAGMENTS = st.sampled_from(["a", "aa", "'s", "'", " ", "  ", "\n", "0", "é", "<|endoftext|>", "-"])
+CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S"]
+FRAGMENTS = st.sampled_from(
+    ["a", "aa", "'", " ", "  ", "\n", "\u3000", "0", "é", "<|endoftext|>", "-", *CONTRACTIONS]
+)
 TEXTS = st.text() | st.lists(FRAGMENTS, max_size=40).map("".join)
 
 
@@ -30,23 +34,34 @@ def library_ids(text):
     return LIBRARY.encode(text or "", add_special_tokens=False).ids
 
 
+def library_pieces(text):
+    return [text[start:end] for _, (start, end) in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=8))
 def test_any_texts_get_the_ids_and_counts_of_the_library(texts):
     expected = list(map(library_ids, texts))
-    encoded = CODEC.encode(pa.array([text.encode() for text in texts]))
+    chunk = pa.array([text.encode() for text in texts])
+    encoded = CODEC.encode(chunk)
     assert encoded.to_pylist() == expected
     assert CODEC.decode(encoded) == texts
-    counts = [sum(COUNTS[piece] for piece in VOCABULARY.pieces(text.encode())) for text in texts]
-    assert counts == list(map(len, expected))
+    _, counts = COUNTER(chunk)
+    assert counts.tolist() == list(map(len, expected))
+
+
+def test_all_short_texts_are_cut_as_by_the_library_whatever_stands_next_to_them():
+    texts = ["".join(each) for size in range(6) for each in product("'slre1 \n", repeat=size)]
+    random.Random(3).shuffle(texts)
+    cut = VOCABULARY.cut([text.encode() for text in texts])
+    assert cut.to_pylist() == list(map(library_pieces, texts))
 
 
 def test_every_character_is_classed_as_the_library_does():
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     for start in range(0, len(points), 4096):
         text = "".join(f"a{chr(point)}1{chr(point)}!" for point in points[start : start + 4096])
-        expected = [text[a:b] for _, (a, b) in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
-        assert VOCABULARY.pieces(text.encode()) == expected
+        assert VOCABULARY.cut([text.encode()]).to_pylist() == [library_pieces(text)]
 
 
 def test_odd_and_long_texts_are_encoded_decoded_and_counted(spark):
