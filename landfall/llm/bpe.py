@@ -51,11 +51,13 @@ class Codec:
     def _ranks(self, symbols: np.ndarray, piece: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of some places."""
         following = np.minimum(places + 1, len(symbols) - 1)
-        keys = self._keys(symbols[places], symbols[following])
+        # Pairs repeat so much that it pays to search for each only once.
+        pairs = pa.array(self._keys(symbols[places], symbols[following])).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self.sorted_keys, keys)
+        ranks = np.where(self.sorted_keys[found] == keys, self.rank_of_key[found], self.no_rank)
         is_pair = (following > places) & (piece[following] == piece[places])
-        is_known = self.sorted_keys[found] == keys
-        return np.where(is_pair & is_known, self.rank_of_key[found], self.no_rank)
+        return np.where(is_pair, ranks.take(pairs.indices.to_numpy()), self.no_rank)
 
     def merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge to the end. ``piece`` numbers each symbol's piece, before and afterwards."""
