@@ -18,10 +18,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, literal, literals, named
-from landfall.operators.evaluation import with_columns
+from landfall.operators.evaluation import in_session, with_columns
 from landfall.operators.joins import lookup_join, missing_from
 from landfall.operators.quality import require_layout
 from landfall.schemas import LOAD_COLUMN, TEXT, layout, pick
+from landfall.session import session_with
 from landfall.sources.folders import Folder
 
 LoadKind = Literal["append", "upsert", "full"]
@@ -37,6 +38,11 @@ ADDING_LOADS = "load=*.{append,full}.*"
 LOADS_PER_MERGE = 32
 MOST_MERGED_BYTES = 8 * 1024**3
 
+# By default a task sorts all its rows by folder before it writes any, and in memory they take
+# many times the compressed size by which they were dealt out. With a file open for each folder,
+# rows pass straight through. Only a task that meets so many folders sorts the rest.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _LOAD_FOLDER = re.compile(rf"load=(\d+)\.(append|upsert|full)(?:-(\d+))?\.({_LABEL.pattern})\.\w+")
 
@@ -282,6 +288,8 @@ class StoredTable:
         require_layout(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        elif self.partition_by:
+            rows = in_session(rows, session_with(rows.sparkSession, _WITHOUT_SORTING))
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(path, self.file_format, partitionBy=self.partition_by or None, **options)
 

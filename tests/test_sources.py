@@ -16,6 +16,7 @@ from landfall.streaming.jobs import alert_staging_autoload
 from tests.support.plans import explained
 from tests.support.rows import alert, as_lines, staged
 from tests.support.stored import reports
+from tests.support.tasks import measure_writes
 
 NAMES = layout(id=BIGINT, name=TEXT)
 
@@ -68,6 +69,23 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
     assert content(table.read()) == "bbb"
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_rows_go_to_their_folders_without_being_held(spark, work, tmp_path, file_format):
+    table = StoredTable(spark, str(work), NAMES, partition_by=["name"], file_format=file_format)
+    rows = spark.range(6).selectExpr("id", "IF(id % 2 = 0, 'a', 'b') AS name")
+    writes = measure_writes(spark, tmp_path / "log", lambda: table.append(rows, "first"))
+    assert writes.rows == 6 and writes.held_bytes == 0
+    assert content(table.read()) == "ababab"
+
+
+def test_a_task_with_many_folders_writes_each_one_whole(spark, work):
+    table = StoredTable(spark, str(work), NAMES, partition_by=["name"], regroup=False)
+    rows = spark.range(150, numPartitions=1).selectExpr("id", "'n' || nullif(id % 50, 0) AS name")
+    table.append(rows, "first")
+    assert sorted(table.read().collect()) == rows.collect()
+    assert len(list(work.rglob("*.parquet"))) == 50
+
+
 def test_new_ids_never_repeat_stored_ones(spark, work):
     table = StoredTable(spark, str(work), layout(id=BIGINT, ingestion_timestamp=TIME))
     table.create_from(spark.sql("SELECT 5L AS id, localtimestamp() AS ingestion_timestamp"))

@@ -7,6 +7,7 @@ import re
 import shutil
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,7 @@ from tests.support.rows import (
 )
 from tests.support.stored import reports, stored_values, table_sizes
 from tests.support.tables import add_file, assert_same_rows, rows_of, write_tables
+from tests.support.tasks import measure_writes
 
 REQUESTS = [request(1, alert()), request(2, alert("2"), day=16)]
 
@@ -241,3 +243,11 @@ def test_the_lake_table_takes_a_merge_and_keeps_its_earlier_state(spark, given,
     assert sorted(merged.collect()) == [(1, "Absent", 51), (2, "Present", 50)]
     earlier = lake.read(before="attendance_merge_latest")
     assert earlier.selectExpr(*shown).collect() == [(1, "Present", 50)]
+
+
+def test_converting_to_the_lake_holds_no_month_in_memory(spark, given, settings, tmp_path):
+    days = [date(2025, 11, 3), date(2025, 12, 1), None]
+    folder = given(attendance_history=[past(n, date=days[n % 3]) for n in range(30)])
+    convert = partial(attendance.attendance_history_to_lake, spark, folder, settings)
+    writes = measure_writes(spark, tmp_path / "log", convert)
+    assert writes.rows == 30 and writes.held_bytes == 0
