@@ -6,7 +6,7 @@ The requests, files and records are made up for the tests.
 import re
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -251,3 +251,13 @@ def test_converting_to_the_lake_holds_no_month_in_memory(spark, given, settings,
     convert = partial(attendance.attendance_history_to_lake, spark, folder, settings)
     writes = measure_writes(spark, tmp_path / "log", convert)
     assert writes.rows == 30 and writes.held_bytes == 0
+
+
+def test_merging_into_the_lake_holds_no_month_in_memory(spark, given, settings, tmp_path):
+    edits = [landed(1, landed_at=datetime(2025, 12, 8)), landed(3, landed_at=datetime(2025, 12, 9))]
+    folder = given(attendance_history=[past(1), past(2)], attendance_landing=edits)
+    travel = partial(attendance.attendance_lake_time_travel, spark, folder, settings)
+    writes = measure_writes(spark, tmp_path / "log", travel)
+    assert writes.rows == 4 and writes.held_bytes == 0
+    lake = history.lake_table(Workspace(spark, "test", settings))
+    assert [lake.scan([load]).count() for load in lake.loads()] == [2, 1, 1]
