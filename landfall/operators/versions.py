@@ -1,12 +1,14 @@
 """Records that change over time: newest-wins merges, validity periods and past states."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from landfall.functions.sql import literal, named
-from landfall.operators.evaluation import with_columns
+from landfall.operators.evaluation import Step, cached, with_columns
 from landfall.operators.joins import lookup_join
 from landfall.operators.ranking import descending, first_per_key
 from landfall.operators.sequences import with_next
@@ -16,29 +18,49 @@ def effective_changes(source: DataFrame, target: DataFrame, key: str, modified:
     """The rows of ``source``, one per key, that a merge into ``target`` would apply.
 
     ``is_known`` tells updates from inserts. An update needs a strictly later ``modified``
-    than some stored row of its key, so a null on either side never updates.
+    than some stored row of its key, so a null on either side never updates. It ``is_partial``
+    if the key also has stored rows that it doesn't replace.
     """
-    stored = target.groupBy(key).agg(*named(_oldest=f"min({modified})", is_known="true"))
-    matched = with_columns(lookup_join(source, stored, [key]), is_known="isnotnull(is_known)")
-    return matched.where(f"NOT is_known OR {modified} > _oldest").drop("_oldest")
+    stored = target.groupBy(key).agg(
+        *named(
+            _oldest=f"min({modified})",
+            _newest=f"IF(every({modified} IS NOT NULL), max({modified}), NULL)",
+            is_known="true",
+        )
+    )
+    matched = with_columns(
+        lookup_join(source, stored, [key]),
+        is_known="isnotnull(is_known)",
+        is_partial=f"isnotnull(is_known) AND ({modified} > _newest) IS NOT TRUE",
+    )
+    return matched.where(f"NOT is_known OR {modified} > _oldest").drop("_oldest", "_newest")
 
 
-def merged_rows(changes: DataFrame, target: DataFrame, key: str, modified: str) -> DataFrame:
+@contextmanager
+def merged_rows(
+    changes: DataFrame, target: DataFrame, key: str, modified: str, look_up: Step
+) -> Iterator[DataFrame]:
     """What the keys in :func:`effective_changes` hold after the merge.
 
     ``action`` is ``inserted``, ``updated``, or ``kept`` for a stored row that shares its key
     with an updated one but is not older than the change itself.
+
+    Only kept rows need more of ``target`` than key and time, and ``look_up`` must give its rows
+    for their keys. Those are cached while the context lasts, so Spark knows when they are few,
+    and then picks the rows out without a shuffle.
     """
-    values = f"struct({', '.join(name for name in target.columns if name != key)})"
-    is_newer = f"_new.{modified} > {modified}"
-    updates = changes.where("is_known").selectExpr(key, f"{values} AS _new")
-    rewritten = lookup_join(target, updates, [key], "inner").selectExpr(
-        key,
-        f"IF({is_newer}, _new, {values}) AS _row",
-        f"IF({is_newer}, 'updated', 'kept') AS action",
-    )
-    inserted = changes.where("NOT is_known").selectExpr(key, values, "'inserted'")
-    return rewritten.union(inserted).selectExpr(key, "_row.*", "action")
+    columns = [key, *(name for name in target.columns if name != key)]
+    times = target.selectExpr(key, f"{modified} AS _stored")
+    matched = lookup_join(times, changes.where("is_known"), [key], "inner")
+    with cached(changes.where("is_partial").selectExpr(key, f"{modified} AS _changed")) as partial:
+        sharing = lookup_join(look_up(partial), partial, [key], "inner")
+        actions = {
+            "inserted": changes.where("NOT is_known"),
+            "updated": matched.where(f"{modified} > _stored"),
+            "kept": sharing.where(f"(_changed > {modified}) IS NOT TRUE"),
+        }
+        parts = (rows.selectExpr(*columns, f"'{name}' AS action") for name, rows in actions.items())
+        yield reduce(DataFrame.union, parts)
 
 
 def validity_periods(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:

@@ -87,8 +87,10 @@ def merge_landed(landed: DataFrame, table: StoredTable, label: str) -> dict[str,
     stored = table.read().selectExpr(*ATTENDANCE_HISTORY.names)
     newest = newest_states(with_parsed_times(landed.where("id IS NOT NULL")))
     newer = effective_changes(newest, stored, "id", "modifiedon")
-    with cached(landed_to_history(newer, keep=["is_known"])) as changes:
-        rows = merged_rows(changes, stored, "id", "modifiedon")
+    with (
+        cached(landed_to_history(newer, keep=["is_known", "is_partial"])) as changes,
+        merged_rows(changes, stored, "id", "modifiedon", table.look_up) as rows,
+    ):
         load = table.upsert(_with_month(rows) if table.partition_by else rows, label)
     counts = {action: f"count_if(action = '{action}')" for action in ("updated", "inserted")}
     return totals(table.scan([load], MERGE_ACTION), **counts)

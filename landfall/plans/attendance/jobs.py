@@ -10,6 +10,7 @@ from landfall.operators.versions import valid_between
 from landfall.plans.attendance import checks, history, landing, nights, pulls, warehouse
 from landfall.plans.attendance.records import history_to_typed
 from landfall.schemas import DAY_PARTITION, INPUT_TABLES, LOAD_COLUMN, layout
+from landfall.session import sorting_session
 from landfall.settings import DEFAULTS, Settings
 from landfall.sources.catalog import create_external_table
 from landfall.sources.datasets import Inputs
@@ -34,6 +35,12 @@ def _with_new_rows_marked(table: StoredTable, work: Workspace) -> DataFrame:
     return rows.selectExpr("* EXCEPT (load)", f"{loaded_by(work.run)} AS is_new")
 
 
+def _for_merging(inputs: Inputs, job: str, settings: Settings) -> tuple[Workspace, DataFrame]:
+    """A job's workspace and the landed records, both read in pieces that a task can sort."""
+    session = sorting_session(inputs.spark, inputs.size(HISTORY, LANDED))
+    return Workspace(session, job, settings), Inputs(session, inputs.folder.path).table(LANDED)
+
+
 def attendance_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the paging of each pull, to see on which page it ends and for what reason."""
     return pulls.page_walk(Inputs(spark, data_dir).spread_table(PAGES))
@@ -195,12 +202,13 @@ def attendance_merge_latest(
 
     Returns the whole table, with what the merge did to each row.
     """
-    work, inputs = Workspace(spark, "attendance_merge_latest", settings), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    work, landed = _for_merging(inputs, "attendance_merge_latest", settings)
     if not lake:
         table = history.history_table(work).create_from(inputs.spread_table(HISTORY))
     elif not (table := history.lake_table(work)).loads():
         history.convert_to_lake(inputs.table(HISTORY), work, INITIAL)
-    work.report("merge", **history.merge_landed(inputs.table(LANDED), table, work.label))
+    work.report("merge", **history.merge_landed(landed, table, work.label))
     action = f"IF({loaded_by(work.run)}, action, 'kept') AS action"
     merged = table.read(extra=layout(history.MERGE_ACTION, LOAD_COLUMN))
     return merged.selectExpr("id", *history.TRACKED, "modifiedon", action)
@@ -222,9 +230,9 @@ def attendance_lake_time_travel(
 
     Version 1 adds what landed before the cut-over, version 2 the rest.
     """
-    work = Workspace(spark, "attendance_lake_time_travel", settings)
     inputs, is_early = Inputs(spark, data_dir), f"landed_at < {literal(settings.cutover)}"
-    merges = [inputs.table(LANDED).where(period) for period in (is_early, f"NOT {is_early}")]
+    work, landed = _for_merging(inputs, "attendance_lake_time_travel", settings)
+    merges = [landed.where(period) for period in (is_early, f"NOT {is_early}")]
     labels = history.build_versions(inputs.table(HISTORY), merges, work)
     return history.version_summaries(history.lake_table(work), labels)
 

@@ -1,6 +1,7 @@
 """A Spark session suited to the jobs of this package."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark deals rows out by their compressed size. To sort records, a task needs some twenty times
+# the bytes that they take in Parquet, and five times those in a shuffle.
+_SORTED_FILE_BYTES = 8 * 1024**2
+_MOST_SORTED_BYTES = {
+    "spark.sql.files.maxPartitionBytes": _SORTED_FILE_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * _SORTED_FILE_BYTES,
+}
 
 
 def build_session(
@@ -59,6 +67,19 @@ def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     return copy
 
 
+def sorting_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A session for sorts and joins by key, in which more input makes more tasks, not larger."""
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    options = {
+        name: str(min(to_bytes(spark.conf.get(name)), most))
+        for name, most in _MOST_SORTED_BYTES.items()
+    }
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = ceil(input_bytes / _SORTED_FILE_BYTES)
+    options["spark.sql.shuffle.partitions"] = str(max(partitions, needed))
+    return session_with(spark, options)
+
+
 def stream_session(spark: SparkSession, settings: Settings) -> SparkSession:
     """A session for one stream, because Spark takes the options of its state from there."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

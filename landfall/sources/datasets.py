@@ -89,6 +89,10 @@ class Inputs:
             return entry
         raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
 
+    def size(self, *names: str) -> int:
+        """The bytes in the files of some tables. One that doesn't exist has none."""
+        return sum(self.folder.size(entry) for name in names if (entry := self.look_for(name)))
+
     def _stored(self, name: str) -> StoredTable:
         return self.folder.table(name, INPUT_TABLES[name], key=["id"])
 

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from landfall.functions.sql import Sql, literal, literals, named
-from landfall.operators.evaluation import in_session, with_columns
-from landfall.operators.joins import lookup_join, missing_from
+from landfall.operators.evaluation import Step, in_session, unchanged, with_columns
+from landfall.operators.joins import lookup_join, missing_from, present_in
 from landfall.operators.quality import require_layout
 from landfall.schemas import LOAD_COLUMN, TEXT, layout, pick
 from landfall.session import session_with
@@ -166,13 +166,20 @@ class StoredTable:
         """The table's rows, now or as they stood ``before`` a label or a run."""
         return self._current(self.live_loads(before), extra)
 
-    def _current(self, live: Sequence[Load], extra: StructType) -> DataFrame:
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The table's rows with some keys. Other rows are dropped before upserts are resolved."""
+        live = self.live_loads()
+        return self._current(live, NO_COLUMNS, lambda rows: present_in(rows, keys, self.key))
+
+    def _current(
+        self, live: Sequence[Load], extra: StructType, choose: Step = unchanged
+    ) -> DataFrame:
         upserts = [load for load in live[1:] if load.kind == "upsert"]
         if not upserts:
-            return self.scan(live, extra)
+            return choose(self.scan(live, extra))
         if not self.key:
             raise ValueError(f"{self.folder.path} has upserts and can't be read without its key")
-        rows = self.scan(live, layout(extra, LOAD_COLUMN))
+        rows = choose(self.scan(live, layout(extra, LOAD_COLUMN)))
         newest = self.scan(upserts, LOAD_COLUMN).groupBy(*self.key).agg(*named(_new="max(load)"))
         current = lookup_join(rows, newest, self.key).where("_new IS NULL OR load >= _new")
         return current.to(layout(self.schema, extra).toNullable())

@@ -15,7 +15,7 @@ class Writes(NamedTuple):
     held_bytes: int
 
 
-def measure_writes(spark: SparkSession, log_dir: Path, job: Callable[[], object]) -> Writes:
+def task_metrics(spark: SparkSession, log_dir: Path, job: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf()
     options.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -33,9 +33,12 @@ def measure_writes(spark: SparkSession, log_dir: Path, job: Callable[[], object]
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (log_dir / "events").read_bytes().splitlines())
+    return [task for event in events if (task := event.get("Task Metrics"))]
+
+
+def measure_writes(spark: SparkSession, log_dir: Path, job: Callable[[], object]) -> Writes:
     tasks = [
         Writes(task["Output Metrics"]["Records Written"], task["Peak Execution Memory"])
-        for event in events
-        if (task := event.get("Task Metrics"))
+        for task in task_metrics(spark, log_dir, job)
     ]
     return Writes(sum(it.rows for it in tasks), max(it.held_bytes for it in tasks if it.rows))
